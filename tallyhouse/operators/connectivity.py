@@ -1,0 +1,81 @@
+"""Who is linked to whom through chains of shared groups.
+
+Both operators work on memberships, distinct rows of a member ``id`` and the columns of a group.
+They never form the pairs of a group, so their cost is linear in memberships at any group size.
+Memberships are read many times and should be stored or materialized.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.propagation import both_ways
+from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.skew import MAX_KEY_ROWS, as_lookup, salted_joiner
+from tallyhouse.scratch import materialize, materialize_and_count
+
+
+def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """Distinct undirected edges between two columns, without loops."""
+    ends = rows.select(F.greatest(one, other).alias("src"), F.least(one, other).alias("dst"))
+    return ends.where("src <> dst").distinct()
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """For each vertex, the ``leader`` with the lowest hash among itself and its neighbours."""
+    choices = both_ways(links).select("src", F.explode(F.array("src", "dst")).alias("choice"))
+    leader = F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("leader")
+    return choices.groupBy(F.col("src").alias("id")).agg(leader)
+
+
+def connected_components(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each ``id`` with its ``component_id`` (the smallest member) and ``component_size``.
+
+    A group is first linked as a star around its smallest member. The graph is then contracted
+    until no edge is left, which takes a logarithmic number of ever smaller steps whatever its
+    diameter (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    centres = as_lookup(memberships.groupBy(*group).agg(F.min("id").alias("centre")))
+    stars = _links(memberships.join(centres, list(group)), "id", "centre")
+    links, remaining = materialize_and_count(stars)
+    steps = [memberships.select("id").distinct().withColumn("leader", F.col("id"))]
+    while remaining:
+        leaders = materialize(_leaders(links, seed=len(steps)))
+        steps.append(leaders)
+        renamed = links.join(leaders.toDF("src", "one"), "src").join(
+            leaders.toDF("dst", "other"), "dst"
+        )
+        links, remaining = materialize_and_count(_links(renamed, "one", "other"))
+
+    roots = steps.pop()
+    for step in reversed(steps):
+        followed = step.join(roots.toDF("leader", "root"), "leader", "left")
+        roots = followed.select("id", F.coalesce("root", "leader").alias("leader"))
+    roots = materialize(roots)
+    components = roots.groupBy("leader").agg(
+        F.min("id").alias("component_id"), F.count("*").alias("component_size")
+    )
+    return roots.join(as_lookup(components), "leader").drop("leader")
+
+
+def nearest_source(
+    memberships: DataFrame, group: Sequence[str], sources: DataFrame, max_rows: int = MAX_KEY_ROWS
+) -> DataFrame:
+    """Each reachable ``id`` with its ``hops`` to the nearest ``source_id``, the smallest of equals.
+
+    This is a breadth-first search that runs until a level is empty. A neighbour of one level can
+    only lie in the level before, the same or the next, so older levels are not read again.
+    """
+    to_groups = salted_joiner(memberships, ["id"], group, max_rows)
+    to_members = salted_joiner(memberships, group, ["id"], max_rows)
+    nearest = F.min("source_id").alias("source_id")
+    frontier, size = materialize_and_count(sources.selectExpr("id", "id AS source_id"))
+    levels = [frontier]
+    while size:
+        reached_groups = to_groups(levels[-1]).groupBy(*group).agg(nearest)
+        reached = to_members(reached_groups).groupBy("id").agg(nearest)
+        unvisited = reached.join(union_all(levels[-2:]).select("id"), "id", "left_anti")
+        frontier, size = materialize_and_count(unvisited)
+        levels.append(frontier)
+    return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))

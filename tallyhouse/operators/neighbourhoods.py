@@ -1,0 +1,99 @@
+"""Exact counts of what lies within two steps of each vertex, without listing the paths.
+
+Edges are rows of ``src`` and ``dst`` with each pair once, and should be stored or materialized.
+Vertices are numbered densely, and each neighbour set is kept as a sparse bitmap with one row per
+64-bit word. Unions and intersections of sets are then joins on the word, up to 64 vertices a row.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.bitmaps import single_bit
+from tallyhouse.operators.propagation import both_ways
+from tallyhouse.operators.skew import salted_joiner, spread
+from tallyhouse.scratch import materialize
+
+WORD_BITS = 64
+# Every arc into a vertex fetches all its words, so hubs are divided earlier than other hot keys.
+MAX_ARCS = 2_048
+
+
+def _bitmaps(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vertices with their ``degree``, and their neighbours as ``word`` and ``bits``."""
+    arcs = both_ways(edges.select("src", "dst"))
+    # Vertices with the same smallest neighbour tend to share others, and so get to share words.
+    vertices = materialize(
+        arcs.groupBy(F.col("src").alias("id"))
+        .agg(F.count("*").alias("degree"), F.min(F.least("src", "dst")).alias("anchor"))
+        .orderBy("anchor", "id")
+        .select("id", "degree", F.monotonically_increasing_id().alias("number"))
+    )
+    words = (
+        arcs.join(vertices.selectExpr("id AS dst", "number"), "dst")
+        .groupBy(F.col("src").alias("id"), F.expr(f"number div {WORD_BITS}").alias("word"))
+        .agg(F.bit_or(single_bit(F.col("number") % WORD_BITS)).alias("bits"))
+    )
+    return vertices.drop("number"), materialize(words)
+
+
+def _with_words_of_dst(arcs: DataFrame, words: DataFrame, max_arcs: int) -> DataFrame:
+    """Repeat each arc for every word of the vertex that it leads to."""
+    stored = materialize(spread(arcs, ["src", "dst"]))
+    return salted_joiner(stored, ["dst"], ["src"], max_arcs)(words.withColumnRenamed("id", "dst"))
+
+
+def two_hop_reach(edges: DataFrame, max_arcs: int = MAX_ARCS) -> DataFrame:
+    """Each ``id`` with its ``degree`` and the number of vertices exactly two steps away.
+
+    A vertex's best-connected neighbour is never expanded: its degree is added, and its bitmap is
+    only probed. So a hub that links everyone costs no more than any other vertex.
+    """
+    vertices, words = _bitmaps(edges)
+    arcs = both_ways(edges.select("src", "dst"))
+    hubs = materialize(
+        arcs.join(vertices.toDF("dst", "degree"), "dst")
+        .groupBy("src")
+        .agg(F.max_by("dst", "degree").alias("hub"), F.max("degree").alias("hub_degree"))
+    )
+    loops = vertices.selectExpr("id AS src", "id AS dst")
+    other_arcs = arcs.unionByName(loops).join(hubs, "src").where("dst <> hub")
+    beyond_hub = F.expr("bit_count(bits & ~coalesce(hub_bits, 0L))")
+    reach = (
+        _with_words_of_dst(other_arcs, words, max_arcs)
+        .groupBy("src", "hub", "hub_degree", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .join(words.toDF("hub", "word", "hub_bits"), ["hub", "word"], "left")
+        .groupBy(F.col("src").alias("id"))
+        .agg((F.max("hub_degree") + F.sum(beyond_hub)).alias("within_two"))
+    )
+    return vertices.join(reach, "id").selectExpr(
+        "id", "degree", "within_two - degree - 1 AS second_hop"
+    )
+
+
+def triangle_counts(edges: DataFrame, max_arcs: int = MAX_ARCS) -> DataFrame:
+    """Each ``id`` with its ``degree`` and the number of ``triangles`` that it is part of.
+
+    An edge lies in as many triangles as its ends have common neighbours. These are found by probing
+    the better-connected end with the words of the other.
+    """
+    vertices, words = _bitmaps(edges)
+    towards_smaller = (
+        both_ways(edges.select("src", "dst"))
+        .join(vertices.toDF("src", "src_degree"), "src")
+        .join(vertices.toDF("dst", "dst_degree"), "dst")
+        .where("src_degree > dst_degree OR (src_degree = dst_degree AND src > dst)")
+        .select("src", "dst")
+    )
+    common = F.bit_count(F.col("bits").bitwiseAND(F.col("src_bits")))
+    sides = (
+        _with_words_of_dst(towards_smaller, words, max_arcs)
+        .join(words.toDF("src", "word", "src_bits"), ["src", "word"])
+        .select(F.explode(F.array("src", "dst")).alias("id"), common.alias("common"))
+        .groupBy("id")
+        .agg(F.sum("common").alias("sides"))
+    )
+    # A triangle meets each of its corners with two sides.
+    return vertices.join(sides, "id", "left").selectExpr(
+        "id", "degree", "coalesce(sides, 0L) div 2 AS triangles"
+    )

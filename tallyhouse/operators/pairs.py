@@ -1,0 +1,108 @@
+"""Edges between members that occur in the same group.
+
+The edges of a group are by definition its pairs, so their number cannot be reduced. What can be
+bounded is the share that one task takes: a large group is cut into blocks, and every combination
+of two blocks becomes a tile of its own. Pairs are summed into edges inside the task that forms
+them, and are never shuffled one by one.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.skew import hot_keys, spread
+from tallyhouse.scratch import materialize
+
+# Members per block. A tile holds at most two blocks, so about a quarter of a million pairs.
+BLOCK_SIZE = 512
+
+
+def _pairs(members: DataFrame, group: Sequence[str], member: str, block_size: int) -> DataFrame:
+    """Each pair in a group once, as structs: the ``subject`` has a greater id than the ``object``."""
+    members = materialize(members)
+    fields = [name for name in members.columns if name not in group]
+    large = hot_keys(members, group, block_size)
+    blocks = F.lit(1)
+    if large is not None:
+        members, blocks = members.join(large, list(group), "left"), F.coalesce("pieces", blocks)
+    placed = members.select(
+        *group,
+        F.struct(*fields, F.pmod(F.xxhash64(member), blocks).alias("_block")).alias("member"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+    ).withColumns(
+        {"low": F.least("member._block", "other"), "high": F.greatest("member._block", "other")}
+    )
+    tile = [*group, "low", "high"]
+    belongs_here = F.expr("low = high OR subject._block <> object._block")
+    return (
+        spread(placed, tile)
+        .groupBy(*tile)
+        .agg(F.collect_list("member").alias("members"))
+        .withColumn("subject", F.explode("members"))
+        .withColumn("object", F.explode("members"))
+        .where((F.col("subject")[member] > F.col("object")[member]) & belongs_here)
+        .select("subject", "object")
+    )
+
+
+def encounters(
+    members: DataFrame,
+    member: str,
+    group: str,
+    side: str,
+    measure: str,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Sum up how two members met, separately for meetings on the ``same_side`` and the others.
+
+    ``members`` is unique by group and member. The result has ``src`` (the greater id), ``dst``,
+    ``same_side`` (false if either side is null), the number of ``groups``, and each one's summed
+    measure as ``src_total`` and ``dst_total``.
+    """
+    first, second = F.col("subject"), F.col("object")
+    return (
+        _pairs(members.select(group, member, side, measure), [group], member, block_size)
+        .groupBy(
+            first[member].alias("src"),
+            second[member].alias("dst"),
+            F.coalesce(first[side] == second[side], F.lit(False)).alias("same_side"),
+        )
+        .agg(
+            F.count("*").alias("groups"),
+            F.sum(first[measure]).alias("src_total"),
+            F.sum(second[measure]).alias("dst_total"),
+        )
+    )
+
+
+def same_side_edges(
+    rows: DataFrame,
+    member: str,
+    group: str,
+    side: str,
+    counted: Column | None = None,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Edges from ``src`` to a smaller ``dst``, weighted by the groups in which they share a side.
+
+    Rows may repeat. Two members who share several sides of a group count it once, on the first.
+    ``counted`` marks rows that an earlier call has seen; the weights are then only what the other
+    rows add to that call's.
+    """
+    seen = F.when(F.lit(False) if counted is None else counted, F.col(side))
+    members = (
+        rows.groupBy(group, member)
+        .agg(F.sort_array(F.collect_set(side)).alias("sides"), F.collect_set(seen).alias("seen"))
+        .select("*", F.posexplode("sides").alias("index", side))
+        .select(group, side, member, "seen", F.slice("sides", 1, F.col("index")).alias("earlier"))
+    )
+    already_counted = F.arrays_overlap("subject.earlier", "object.earlier") | F.arrays_overlap(
+        "subject.seen", "object.seen"
+    )
+    return (
+        _pairs(members, [group, side], member, block_size)
+        .where(~already_counted)
+        .groupBy(F.col("subject")[member].alias("src"), F.col("object")[member].alias("dst"))
+        .agg(F.count("*").alias("weight"))
+    )

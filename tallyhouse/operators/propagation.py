@@ -1,0 +1,71 @@
+"""Values that flow along the edges of a weighted, undirected graph.
+
+Edges are rows of ``src``, ``dst`` and ``weight`` with each pair once. They are read many times,
+so they should be stored or materialized. Vertices without edges are left to the caller.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.skew import MAX_KEY_ROWS, as_lookup, salted_joiner
+from tallyhouse.scratch import materialize
+
+# State is stored this often. Between stores the shuffled edges are reused, but the plan grows.
+ITERATIONS_PER_STORE = 5
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge in both directions."""
+    return edges.unionByName(edges.withColumns({"src": F.col("dst"), "dst": F.col("src")}))
+
+
+def _iterate(
+    arcs: DataFrame,
+    state: DataFrame,
+    gather: Callable[[DataFrame], DataFrame],
+    iterations: int,
+    max_rows: int,
+) -> DataFrame:
+    """Repeatedly attach each vertex's state to its arcs and ``gather`` these into the next one."""
+    along_arcs = salted_joiner(arcs, ["src"], ["dst"], max_rows)
+    for done in range(1, iterations + 1):
+        state = gather(along_arcs(state.withColumnRenamed("id", "src").hint("shuffle_hash")))
+        if done % ITERATIONS_PER_STORE == 0 or done == iterations:
+            state = materialize(state)
+    return state
+
+
+def pagerank(
+    edges: DataFrame, iterations: int, damping: float = 0.85, max_rows: int = MAX_KEY_ROWS
+) -> DataFrame:
+    """The ``score`` of each ``id``. Scores start at 1 and keep adding up to the vertex count."""
+    arcs = both_ways(edges)
+    strength = as_lookup(arcs.groupBy("src").agg(F.sum("weight").alias("strength")))
+    shares = materialize(
+        arcs.join(strength, "src").selectExpr("src", "dst", "weight / strength AS share")
+    )
+    vertex = F.col("dst").alias("id")
+    score = (1 - damping + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
+    start = strength.select(F.col("src").alias("id"), F.lit(1.0).alias("score"))
+    return _iterate(
+        shares, start, lambda sent: sent.groupBy(vertex).agg(score), iterations, max_rows
+    )
+
+
+def label_propagation(edges: DataFrame, iterations: int, max_rows: int = MAX_KEY_ROWS) -> DataFrame:
+    """The community ``label`` of each ``id``.
+
+    All vertices at once take the label with the most weight among their neighbours, and the
+    smallest of equals, so the outcome does not depend on partitioning.
+    """
+    vertex, votes = F.col("dst").alias("id"), F.sum("weight").alias("votes")
+    winner = F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label")
+
+    def elect(sent: DataFrame) -> DataFrame:
+        return sent.groupBy(vertex, "label").agg(votes).groupBy("id").agg(winner)
+
+    arcs = both_ways(edges)
+    start = arcs.select("src").distinct().selectExpr("src AS id", "src AS label")
+    return _iterate(arcs, start, elect, iterations, max_rows)

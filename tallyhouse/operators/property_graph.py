@@ -1,0 +1,69 @@
+"""A property graph as two tables: typed vertices and typed edges, each with JSON properties."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.json import json_object
+
+Properties = Sequence[Column | str]
+
+
+def as_vertices(rows: DataFrame, identifier: str, kind: str, properties: Properties) -> DataFrame:
+    """One vertex of type ``kind`` per row."""
+    return rows.select(
+        F.col(identifier).cast("string").alias("identifier"),
+        F.lit(kind).alias("type"),
+        json_object(*properties).alias("properties"),
+    )
+
+
+def as_edges(
+    rows: DataFrame,
+    source: tuple[str, str],
+    target: tuple[str, str],
+    kind: Column | str,
+    properties: Properties = (),
+) -> DataFrame:
+    """One edge per row. Each end is given as its identifier column and its vertex type."""
+    (subject_id, subject_type), (object_id, object_type) = source, target
+    return rows.select(
+        F.col(subject_id).cast("string").alias("subject_identifier"),
+        F.lit(subject_type).alias("subject_type"),
+        F.col(object_id).cast("string").alias("object_identifier"),
+        F.lit(object_type).alias("object_type"),
+        F.lit(kind).alias("edge_type"),
+        json_object(*properties).alias("properties"),
+    )
+
+
+def outgoing_edges(
+    vertices: DataFrame, edges: DataFrame, object_type: str, described_by: Mapping[str, Column]
+) -> DataFrame:
+    """Edges that lead to ``object_type``, each with columns that describe its subject.
+
+    ``described_by`` is evaluated on the vertices before the join, so a vertex's JSON is read once
+    and not once per edge.
+    """
+    subjects = vertices.select(
+        F.col("identifier").alias("subject_identifier"),
+        F.col("type").alias("subject_type"),
+        *[value.alias(name) for name, value in described_by.items()],
+    )
+    leading_there = edges.where(F.col("object_type") == object_type)
+    return leading_there.join(subjects, ["subject_identifier", "subject_type"])
+
+
+def dangling_ends(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``identifier`` and ``type`` that edges use but no vertex has, with its ``edge_count``."""
+    ends = [
+        F.struct(F.col(f"{end}_identifier").alias("identifier"), F.col(f"{end}_type").alias("type"))
+        for end in ("subject", "object")
+    ]
+    used = (
+        edges.select(F.inline(F.array(*ends)))
+        .groupBy("identifier", "type")
+        .agg(F.count("*").alias("edge_count"))
+    )
+    return used.join(vertices, ["identifier", "type"], "left_anti")
