@@ -1,0 +1,108 @@
+"""Audits to run before loading. In ``strict`` mode a finding fails the job."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.catalog import job
+from tallyhouse.operators.quality import (
+    duplicate_keys,
+    enum_violations,
+    key_report,
+    orphans,
+    require_none,
+)
+from tallyhouse.operators.rows import union_labelled
+from tallyhouse.plans.games.model import LINE_KEY, game_sides, read_line_points
+from tallyhouse.sources.raw import read_source
+
+INTENDED_KEYS = {
+    "player_seasons": ("player_name", "season"),
+    "teams": ("team_id",),
+    "games": ("game_id",),
+    "game_details": LINE_KEY,
+    "web_events": ("user_id", "event_time"),
+}
+
+# Guard, forward and centre.
+START_POSITIONS = ("G", "F", "C")
+
+
+@job
+def game_detail_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """List the box-score keys that occur more than once, and whether their rows disagree."""
+    return duplicate_keys(read_source(spark, source, "game_details"), LINE_KEY)
+
+
+@job
+def primary_key_audit(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+    """Check the intended key of each input, and whether a date could replace the fact's game id."""
+    inputs = {name: read_source(spark, source, name) for name in INTENDED_KEYS}
+    reports = {name: key_report(inputs[name], key) for name, key in INTENDED_KEYS.items()}
+    lines = inputs["game_details"].select(*LINE_KEY).distinct().join(inputs["games"], "game_id")
+    reports["fact_by_date"] = key_report(lines, ["game_date_est", "team_id", "player_id"])
+    audit = union_labelled(reports, "check_name")
+    if strict:
+        require_none(audit.where("NOT passed"), "intended keys are null or repeated")
+    return audit
+
+
+@job
+def start_position_enum_audit(
+    spark: SparkSession,
+    source: str,
+    column: str = "start_position",
+    labels: tuple[str, ...] = START_POSITIONS,
+    strict: bool = False,
+) -> DataFrame:
+    """Report the values of a coded box-score column that lie outside its allowed labels."""
+    audit = (
+        enum_violations(read_source(spark, source, "game_details"), column, labels)
+        .groupBy(F.col(column).alias("value"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct("game_id").alias("game_count"))
+    )
+    if strict:
+        require_none(audit, f"{column} has values other than {', '.join(labels)}")
+    return audit
+
+
+@job
+def orphan_reference_audit(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+    """List the ids that refer to nothing, whose rows the fact drops or whose edges dangle."""
+    details, games, teams = (
+        read_source(spark, source, name) for name in ("game_details", "games", "teams")
+    )
+    both_teams = F.array_distinct(F.array("home_team_id", "visitor_team_id"))
+    named_teams = games.select(F.explode(both_teams).alias("team_id"))
+    checks = {
+        "detail_without_game": orphans(details, "game_id", games, "game_id"),
+        "detail_without_team": orphans(details, "team_id", teams, "team_id"),
+        "game_without_team": orphans(named_teams, "team_id", teams, "team_id"),
+        "game_without_detail": orphans(games, "game_id", details, "game_id"),
+    }
+    audit = union_labelled(checks, "check_name")
+    if strict:
+        require_none(audit, "ids refer to rows that do not exist")
+    return audit
+
+
+@job
+def box_score_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Compare each side's recorded score with the sum of its players' points."""
+    lines = read_line_points(spark, source)
+    totals = lines.groupBy("game_id", "team_id").agg(F.sum("pts").alias("line_points"))
+    recorded, summed = F.col("points_for"), F.col("line_points")
+    status = (
+        F.when(recorded.isNull(), "no_score")
+        .when(summed.isNull(), "no_lines")
+        .when(recorded == summed, "match")
+        .otherwise("mismatch")
+    )
+    sides = game_sides(read_source(spark, source, "games"))
+    return sides.join(totals, ["game_id", "team_id"], "left").select(
+        "game_id",
+        "side",
+        "team_id",
+        recorded.alias("recorded_points"),
+        summed,
+        status.alias("status"),
+    )
