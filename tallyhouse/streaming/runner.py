@@ -1,0 +1,90 @@
+"""Connecting streams to tables, and replaying stored rows as a stream."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from tallyhouse.filesystem import FileSystem
+from tallyhouse.operators.calendar import time_bounds
+from tallyhouse.sources.tables import Table, Warehouse
+
+Writer = Callable[[DataFrame, Warehouse], DataStreamWriter]
+
+DELIVERIES = 3
+
+
+def arriving_files(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+    """A stream of the Parquet files that appear anywhere under ``inbox``."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
+
+
+def batch_writer(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    store: Callable[[DataFrame, int], None],
+) -> DataStreamWriter:
+    """A writer that reduces each batch with ``prepare`` and hands the cached result to ``store``.
+
+    Progress is saved in the warehouse under ``name``. After a crash the last batch comes again
+    with the same number, which ``store`` must be able to take.
+    """
+
+    def process(batch: DataFrame, number: int) -> None:
+        changes = prepare(batch).persist()
+        try:
+            store(changes, number)
+        finally:
+            changes.unpersist()
+
+    progress = f"{warehouse.folder}/streams/{name}/progress"
+    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(process)
+
+
+def add_batch_once(
+    table: Table,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    increments: DataFrame,
+    number: int,
+) -> None:
+    """Merge increments that must not count twice. The batch number is published along with them."""
+    if number > table.progress.get("last_batch", -1):
+        table.merge(increments, combine, progress={"last_batch": number})
+
+
+def in_time_order(rows: DataFrame, time: str, count: int = DELIVERIES) -> list[DataFrame]:
+    """Cut rows into ``count`` consecutive spans of the days in their non-null column ``time``."""
+    first, last = time_bounds(rows, time).first()
+    if first is None:
+        return [rows]
+    day, span = F.to_date(time), (last.date() - first.date()).days + 1
+    cuts = [F.date_add(F.lit(first.date()), span * part // count) for part in range(count + 1)]
+    return [rows.where((day >= start) & (day < end)) for start, end in zip(cuts, cuts[1:])]
+
+
+def in_any_order(rows: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
+    """Deal all rows into ``count`` parts by their hash, which tears related rows apart."""
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
+    return [rows.where(part == number) for number in range(count)]
+
+
+def replay(
+    deliveries: Sequence[DataFrame], warehouse: Warehouse, name: str, writer: Writer
+) -> None:
+    """Land each delivery as files, and start the stream until it has caught up.
+
+    The stream stops after every delivery and restarts from its saved progress, as a scheduled one
+    does. Deliveries that an earlier replay landed in this warehouse are not landed again.
+    """
+    spark, inbox = warehouse.spark, f"{warehouse.folder}/streams/{name}/inbox"
+    files = FileSystem(spark, inbox)
+    for number, rows in enumerate(deliveries):
+        folder = f"{inbox}/delivery-{number}"
+        if "_SUCCESS" not in files.names_in(folder):
+            rows.write.parquet(folder)
+        stream = arriving_files(spark, inbox, rows.schema)
+        writer(stream, warehouse).trigger(availableNow=True).start().awaitTermination()
