@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arrays import array_total, concat_arrays, element
 from tallyhouse.functions.dates import month_start
 
+LONGEST_MONTH = 31
+
 
 def daily_metric(activity: DataFrame, key: str, aggregate: Column) -> DataFrame:
     """One ``value`` per key and ``date``."""
@@ -20,25 +22,24 @@ def daily_metric(activity: DataFrame, key: str, aggregate: Column) -> DataFrame:
 
 
 def monthly_arrays(
-    daily: DataFrame, key: str, metric: str, through: date | None = None, idle: float | None = 0.0
+    amounts: DataFrame, key: str, metric: str, through: date | None = None, idle: float | None = 0.0
 ) -> DataFrame:
-    """Fold daily values into arrays that end at ``through``, or else at the end of their month.
+    """Sum each row's ``value`` into the slot of its ``date``, in a single shuffle.
 
-    Days without a value hold ``idle``. Null there makes a patch for ``overlay_slots``.
+    Arrays end at ``through``, or else with their month. Days without a row hold ``idle``; null
+    there makes a patch for ``overlay_slots``.
     """
     if through is not None:
-        daily = daily.where(F.col("date") <= through)
-    entry = F.struct(F.dayofmonth("date"), F.col("value").cast("double"))
-    months = daily.groupBy(key, month_start(F.col("date")).alias("month_start")).agg(
-        F.map_from_entries(F.collect_list(entry)).alias("_by_day")
-    )
-    last_day = F.least(F.last_day("month_start"), F.lit(through))
-    slots = F.transform(
-        F.sequence(F.lit(1), F.dayofmonth(last_day)),
-        lambda day: F.coalesce(F.try_element_at("_by_day", day), F.lit(idle)),
-    )
-    return months.select(
-        key, "month_start", F.lit(metric).alias("metric_name"), slots.alias("metric_array")
+        amounts = amounts.where(F.col("date") <= through)
+    # A fixed sum per day keeps this a compiled hash aggregate, which collecting a list would not.
+    sums = [F.expr(f"sum(if(day = {day}, value, NULL))") for day in range(1, LONGEST_MONTH + 1)]
+    filler = F.lit(idle)
+    slots = F.array(*[F.coalesce(total, filler) for total in sums])
+    length = F.dayofmonth(F.least(F.last_day("month_start"), F.lit(through)))
+    return (
+        amounts.withColumns({"day": F.dayofmonth("date"), "value": F.col("value").cast("double")})
+        .groupBy(key, month_start(F.col("date")).alias("month_start"))
+        .agg(F.lit(metric).alias("metric_name"), F.slice(slots, 1, length).alias("metric_array"))
     )
 
 

@@ -26,7 +26,7 @@ def dedup_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
     ranking = [*order, *(name for name in rows.columns if name not in {*keys, *order})]
     if not ranking:
         return rows.distinct()
-    greatest_first = Window.partitionBy(*keys).orderBy(F.struct(*ranking).desc())
+    greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, ranking))
     ranked = rows.withColumn("_rank", F.row_number().over(greatest_first))
     return ranked.where("_rank = 1").drop("_rank")
 

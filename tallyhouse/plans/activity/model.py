@@ -12,9 +12,9 @@ from tallyhouse.sources.tables import TableSpec
 
 AS_OF = date(2023, 1, 31)
 
-# Each metric as an aggregate over one user's hits on one day.
+# Each metric counts, per user and day, the distinct values of a column, or the hits if it has none.
 SITE_HITS = "site_hits"
-METRICS = {SITE_HITS: "count(*)", "distinct_urls": "count(DISTINCT url)"}
+METRICS = {SITE_HITS: None, "distinct_urls": "url", "distinct_hosts": "host"}
 
 # The number of days behind each count of active users.
 ACTIVITY_SPANS = {"daily_active": 1, "weekly_active": 7, "monthly_active": 31}
@@ -61,11 +61,20 @@ def latest_day(hits: DataFrame) -> date | None:
     return time_bounds(hits, "date").first().last_date
 
 
+def _amounts(hits: DataFrame, metric: str) -> DataFrame:
+    """Rows whose ``value`` adds up to the metric of their user and day."""
+    column = METRICS[metric]
+    if column is None:
+        return hits.withColumn("value", F.lit(1))
+    values = hits.select("user_id", "date", column).distinct()
+    return values.withColumn("value", F.isnotnull(column).cast("int"))
+
+
 def user_metric(hits: DataFrame, metric: str) -> DataFrame:
     """One of the ``METRICS`` per user and day."""
-    return daily_metric(hits, "user_id", F.expr(METRICS[metric]))
+    return daily_metric(_amounts(hits, metric), "user_id", F.sum("value"))
 
 
 def user_arrays(hits: DataFrame, metric: str, through: date | None = None) -> DataFrame:
     """Rows of ``array_metrics`` for one metric, up to a day or over whole months."""
-    return monthly_arrays(user_metric(hits, metric), "user_id", metric, through)
+    return monthly_arrays(_amounts(hits, metric), "user_id", metric, through)

@@ -69,7 +69,7 @@ def teammate_edges_writer(details: DataFrame, warehouse: Warehouse) -> DataStrea
         unseen = entries.join(rosters.read(), list(LINE_KEY), "left_anti")
         rosters.append(unseen.withColumn("batch", F.lit(number)))
         known, counted = rosters.read(), F.col("batch") < number
-        touched = known.join(known.where(~counted).select("game_id").distinct(), "game_id")
+        touched = known.join(known.where(~counted), "game_id", "left_semi")
         gains = same_side_edges(touched, "player_id", "game_id", "team_id", counted)
         add_batch_once(edges, combine, gains.toDF(*TEAMMATE_EDGES.columns), number)
 
