@@ -30,19 +30,28 @@ class FileSystem:
 
     def create_text(self, folder: str, name: str, text: str) -> None:
         """Create a file that appears complete or not at all. Fail if the name is taken."""
-        draft = self._path(f"{folder}/.{uuid.uuid4().hex}.draft")
-        target = self._path(f"{folder}/{name}")
-        stream = self._hadoop.create(draft, False)
+        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._hadoop.exists(target) or not self._hadoop.rename(draft, target):
-            raise FileExistsError(f"{folder}/{name}")
+        self.move(draft, f"{folder}/{name}")
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not taken."""
+        if self._hadoop.exists(self._path(target)):
+            raise FileExistsError(target)
+        if not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def make_folder(self, folder: str) -> None:
+        """Make a folder and its parents, unless they exist."""
+        self._hadoop.mkdirs(self._path(folder))
 
     def temporary_folder(self, parent: str, label: str) -> str:
         """Make a uniquely named folder in ``parent`` that goes away when the application ends."""
         folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-        self._hadoop.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._hadoop.deleteOnExit(self._path(folder))
         return folder

@@ -14,11 +14,13 @@ def build_fact(
     on: str,
     dimensions: Mapping[str, Column],
     measures: Mapping[str, Column],
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Join deduplicated lines to their header and name the results. Lines without one drop out."""
+    """Join lines to their header and name the results. Lines without one drop out."""
     return lines.join(header, on).select(
         *[value.alias(f"dim_{name}") for name, value in dimensions.items()],
         *[value.alias(f"m_{name}") for name, value in measures.items()],
+        *keep,
     )
 
 

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.propagation import both_ways
+from tallyhouse.operators.graph.pairs import both_ways
 from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.skew import MAX_KEY_ROWS, as_lookup, salted_joiner
+from tallyhouse.operators.skew import MAX_KEY_ROWS, as_lookup, repeated_join
 from tallyhouse.scratch import materialize, materialize_and_count
 
 
@@ -67,15 +67,17 @@ def nearest_source(
     This is a breadth-first search that runs until a level is empty. A neighbour of one level can
     only lie in the level before, the same or the next, so older levels are not read again.
     """
-    to_groups = salted_joiner(memberships, ["id"], group, max_rows)
-    to_members = salted_joiner(memberships, group, ["id"], max_rows)
     nearest = F.min("source_id").alias("source_id")
     frontier, size = materialize_and_count(sources.selectExpr("id", "id AS source_id"))
     levels = [frontier]
-    while size:
-        reached_groups = to_groups(levels[-1]).groupBy(*group).agg(nearest)
-        reached = to_members(reached_groups).groupBy("id").agg(nearest)
-        unvisited = reached.join(union_all(levels[-2:]).select("id"), "id", "left_anti")
-        frontier, size = materialize_and_count(unvisited)
-        levels.append(frontier)
+    with (
+        repeated_join(memberships, ["id"], group, max_rows) as to_groups,
+        repeated_join(memberships, group, ["id"], max_rows) as to_members,
+    ):
+        while size:
+            reached_groups = to_groups(levels[-1]).groupBy(*group).agg(nearest)
+            reached = to_members(reached_groups).groupBy("id").agg(nearest)
+            unvisited = reached.join(union_all(levels[-2:]).select("id"), "id", "left_anti")
+            frontier, size = materialize_and_count(unvisited)
+            levels.append(frontier)
     return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))

@@ -60,3 +60,11 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> Data
     """The first ``limit`` rows, numbered from 1 in ``position``. No task holds more than that."""
     best = rows.orderBy(*order).limit(limit)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+
+
+def top_rows_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
+) -> DataFrame:
+    """Each key's first ``limit`` rows, with their ``position``. Tasks drop the rest unshuffled."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= limit)

@@ -4,7 +4,8 @@ Every operator here gives the same rows as its plain counterpart. Thresholds onl
 work is divided.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +48,15 @@ def skew_profile(rows: DataFrame, keys: Sequence[str], top: int) -> DataFrame:
     )
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
-    """Keys with over ``max_rows`` rows and the ``pieces`` each needs, or None if there are none."""
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_rows).cast("int").alias("pieces"))
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], max_size: int, size: Column | None = None
+) -> DataFrame | None:
+    """Keys larger than ``max_size`` and the ``pieces`` that each needs, or None if there are none.
+
+    A key's ``size`` is an aggregate, by default its number of rows.
+    """
+    pieces = F.ceil((F.count("*") if size is None else size) / max_size).cast("int")
+    sizes = rows.groupBy(*keys).agg(pieces.alias("pieces"))
     hot, found = materialize_and_count(sizes.where("pieces > 1"))
     return hot if found else None
 
@@ -79,27 +86,57 @@ def outlier_split_join(
     return ordinary.unionByName(rows.join(outliers, on))
 
 
-def salted_joiner(
-    rows: DataFrame, keys: Sequence[str], varying: Sequence[str], max_rows: int = MAX_KEY_ROWS
-) -> Callable[[DataFrame], DataFrame]:
-    """A function that inner-joins ``rows`` to another frame on ``keys``, as often as needed.
+class _Salting:
+    """Cuts the hot keys of ``rows`` into pieces, and copies a join partner's rows to each piece."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], varying: Sequence[str], max_rows: int):
+        self._keys, self._hot = list(keys), hot_keys(rows, keys, max_rows)
+        self._pieces = F.coalesce("pieces", F.lit(1))
+        self.on = self._keys if self._hot is None else [*keys, "_salt"]
+        self.rows = self._with_salt(rows, F.pmod(F.hash(*varying), self._pieces))
 
-    Hot keys are looked for once. Their rows are cut into pieces by a hash of the ``varying``
-    columns, and the other frame's rows for those keys, and no others, are copied to each piece.
+    def partner(self, other: DataFrame) -> DataFrame:
+        return self._with_salt(other, F.explode(F.sequence(F.lit(0), self._pieces - 1)))
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if self._hot is None:
+            return rows
+        return rows.join(self._hot, self._keys, "left").withColumn("_salt", salt).drop("pieces")
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    varying: Sequence[str],
+    max_rows: int = MAX_KEY_ROWS,
+) -> DataFrame:
+    """Inner join that divides the hot keys of ``rows`` by a hash of its ``varying`` columns.
+
+    The rows of ``other`` are copied for those keys only. ``rows`` is read twice.
     """
-    on = list(keys)
-    hot = hot_keys(rows, keys, max_rows)
-    if hot is None:
-        return lambda other: rows.join(other, on)
+    salting = _Salting(rows, keys, varying, max_rows)
+    return salting.rows.join(salting.partner(other), salting.on).drop("_salt")
+
 
-    pieces = F.coalesce("pieces", F.lit(1))
+@contextmanager
+def repeated_join(
+    rows: DataFrame, keys: Sequence[str], varying: Sequence[str], max_rows: int = MAX_KEY_ROWS
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A salted join of ``rows`` to a series of frames that are each unique by ``keys``.
+
+    ``rows`` is shuffled once and stays cached during the block, so only the other side moves.
+    """
+    salting = _Salting(rows, keys, varying, max_rows)
+    placed = spread(salting.rows, salting.on).persist()
 
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        return frame.join(hot, on, "left").withColumn("_salt", salt).drop("pieces")
+    def join(other: DataFrame) -> DataFrame:
+        return placed.join(salting.partner(other).hint("shuffle_hash"), salting.on).drop("_salt")
 
-    divided = salted(rows, F.pmod(F.hash(*varying), pieces))
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    return lambda other: divided.join(salted(other, every_salt), [*on, "_salt"]).drop("_salt")
+    try:
+        yield join
+    finally:
+        placed.unpersist()
 
 
 def salted_aggregate(

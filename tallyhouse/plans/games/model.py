@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import clock_minutes, has_marker
 from tallyhouse.operators.facts import build_fact
 from tallyhouse.operators.rows import dedup_by_key
-from tallyhouse.sources.raw import BOX_SCORE_COUNTS, read_source
+from tallyhouse.sources.raw import BOX_SCORE_COUNTS, SOURCE_COLUMNS, read_source
 from tallyhouse.sources.tables import TableSpec
 
 LINE_KEY = ("game_id", "team_id", "player_id")
+# Which of a line's rows counts: the one with the most points, then the greatest in table order.
+LINE_RANKING = (
+    "pts",
+    *(name for name in SOURCE_COLUMNS["game_details"] if name not in {*LINE_KEY, "pts"}),
+)
 
 # The codes with which a comment says why a player was out.
 ABSENCE_MARKERS = {"did_not_play": "DNP", "did_not_dress": "DND", "not_with_team": "NWT"}
@@ -37,20 +42,15 @@ GAME_FACT = TableSpec(
 )
 
 
-def best_lines(
-    details: DataFrame, columns: Sequence[str] | None = None, key: Sequence[str] = LINE_KEY
-) -> DataFrame:
-    """One row per key: the one with the most points, then the greatest in table order.
+def best_lines(details: DataFrame, columns: Sequence[str] = LINE_RANKING) -> DataFrame:
+    """One row per line, the greatest by ``LINE_RANKING``, with at least the wanted ``columns``.
 
-    Columns after the last of the wanted ``columns`` could only break ties between rows that agree
-    in everything wanted, so they are neither read nor shuffled.
+    Columns that rank after the last wanted one could only break ties between rows that agree in
+    everything wanted, so they are neither read nor shuffled.
     """
-    ranking = ["pts", *(name for name in details.columns if name not in {*key, "pts"})]
-    if columns is not None:
-        needed = [ranking.index(name) for name in columns if name not in key]
-        ranking = ranking[: max(needed, default=0) + 1]
-    kept = [name for name in details.columns if name in {*key, *ranking}]
-    return dedup_by_key(details.select(kept), key, ranking)
+    needed = [LINE_RANKING.index(name) for name in columns if name not in LINE_KEY]
+    ranking = LINE_RANKING[: max(needed, default=0) + 1]
+    return dedup_by_key(details.select(*LINE_KEY, *ranking), LINE_KEY, ranking)
 
 
 def read_line_points(spark: SparkSession, source: str) -> DataFrame:
@@ -96,8 +96,8 @@ def fact_dimensions() -> dict[str, Column]:
     }
 
 
-def game_fact(lines: DataFrame, games: DataFrame) -> DataFrame:
-    """The rows of the fact table for deduplicated ``lines``. Those of unknown games drop out."""
+def game_fact(lines: DataFrame, games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A fact row for each of the ``lines`` whose game is known, plus the raw columns to ``keep``."""
     measures = {"minutes": clock_minutes(F.col("min"))}
     measures |= {count: F.col(count) for count in BOX_SCORE_COUNTS}
-    return build_fact(lines, games, "game_id", fact_dimensions(), measures)
+    return build_fact(lines, games, "game_id", fact_dimensions(), measures, keep)

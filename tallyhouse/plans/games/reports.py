@@ -106,7 +106,7 @@ def custom_measure_by_player(
 @job
 def shared_fact_rollups(spark: SparkSession, source: str, view: str = "game_lines") -> DataFrame:
     """Prepare the lines once as a cached view, and total them by season, team, player and overall."""
-    levels = {"season": "season", "team": "team_id", "player": "player_id", "all": "NULL"}
+    levels = {"season": "season", "team": "team_id", "player": "player_id"}
     lines = _with_game(read_line_points(spark, source), source).select(*LINE_KEY, "season", "pts")
     totals = [
         F.count("*").alias("line_count"),
@@ -115,9 +115,10 @@ def shared_fact_rollups(spark: SparkSession, source: str, view: str = "game_line
     ]
     with shared_view(lines, view):
         rollups = {
-            level: spark.table(view).groupBy(F.expr(f"bigint({group}) AS group_id")).agg(*totals)
+            level: spark.table(view).groupBy(F.col(group).alias("group_id")).agg(*totals)
             for level, group in levels.items()
         }
+        rollups["all"] = spark.table(view).agg(F.lit(None).alias("group_id"), *totals)
         return materialize(union_labelled(rollups, "level"))
 
 

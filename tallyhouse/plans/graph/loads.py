@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.json import json_text
-from tallyhouse.operators.property_graph import dangling_ends, outgoing_edges
+from tallyhouse.operators.graph.properties import dangling_ends, outgoing_edges
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.games.model import read_teams
 from tallyhouse.plans.graph.model import (

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import distinct_values
-from tallyhouse.operators.pairs import encounters
-from tallyhouse.operators.property_graph import as_edges, as_vertices
+from tallyhouse.operators.graph.pairs import Grouping, encounters
+from tallyhouse.operators.graph.properties import as_edges, as_vertices
 from tallyhouse.operators.rows import union_all
-from tallyhouse.plans.games.model import best_lines
 from tallyhouse.sources.tables import TableSpec
 
 # The kinds of vertex and edge that the graph accepts.
@@ -15,6 +14,10 @@ VERTEX_TYPES = ("player", "team", "game")
 PLAYER_EDGE_TYPES = ("plays_against", "shares_team")
 MEMBERSHIP_EDGE_TYPES = {"plays_in": "game", "plays_on": "team"}
 
+# Stored edges tell sides apart by the team's abbreviation, teammate analyses by its id.
+MEETINGS = Grouping(member="player_id", group="game_id", side="team_abbreviation")
+ROSTERS = Grouping(member="player_id", group="game_id", side="team_id")
+
 VERTICES = TableSpec(
     name="vertices",
     columns={"identifier": "string", "type": "string", "properties": "string"},
@@ -67,10 +70,8 @@ def player_vertices(details: DataFrame) -> DataFrame:
 
 def player_edges(details: DataFrame) -> DataFrame:
     """An edge for every two players and way they met, from the greater id to the smaller."""
-    appearances = best_lines(details, ["team_abbreviation"], key=("game_id", "player_id"))
-    met = encounters(appearances, "player_id", "game_id", "team_abbreviation", "pts")
     return as_edges(
-        met,
+        encounters(details, MEETINGS, "pts", order=["pts", "team_id", "team_abbreviation"]),
         ("src", "player"),
         ("dst", "player"),
         F.when(F.col("same_side"), "shares_team").otherwise("plays_against"),

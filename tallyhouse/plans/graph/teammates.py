@@ -3,66 +3,51 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
-from tallyhouse.operators.connectivity import connected_components, nearest_source
-from tallyhouse.operators.neighbourhoods import triangle_counts, two_hop_reach
-from tallyhouse.operators.pairs import same_side_edges
-from tallyhouse.operators.propagation import both_ways, label_propagation, pagerank
+from tallyhouse.operators.graph.connectivity import connected_components, nearest_source
+from tallyhouse.operators.graph.group_graph import GroupGraph, group_graph
+from tallyhouse.operators.graph.neighbours import strongest_neighbours, two_hop_reach
+from tallyhouse.operators.graph.propagation import label_propagation, pagerank
+from tallyhouse.operators.graph.triangles import triangle_counts
 from tallyhouse.operators.running import first_rows
 from tallyhouse.operators.skew import as_lookup
+from tallyhouse.plans.graph.model import ROSTERS
 from tallyhouse.scratch import materialize, materialize_and_count
 from tallyhouse.sources.raw import read_source
 
-ROSTER = ("game_id", "team_id")
+ROSTER_KEY = (ROSTERS.group, ROSTERS.side)
 
 
-def _teammates(details: DataFrame) -> DataFrame:
-    """Stored edges between teammates, weighted by their shared games."""
-    return materialize(same_side_edges(details, "player_id", *ROSTER))
+def _teammates(spark: SparkSession, source: str) -> GroupGraph:
+    return group_graph(read_source(spark, source, "game_details"), ROSTERS)
 
 
-def _rosters(details: DataFrame) -> DataFrame:
-    """Stored memberships of players in the rosters of games."""
-    return materialize(details.selectExpr("player_id AS id", *ROSTER).distinct())
-
-
-def _for_every_player(details: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per player, with nulls for those whom ``results`` leave out."""
-    players = details.select("player_id").distinct()
-    return players.join(results.withColumnRenamed("id", "player_id"), "player_id", "left")
+def _memberships(details: DataFrame) -> DataFrame:
+    return materialize(details.selectExpr("player_id AS id", *ROSTER_KEY).distinct())
 
 
 @job
 def top_teammates(spark: SparkSession, source: str, top: int = 3) -> DataFrame:
     """Find each player's most frequent teammates."""
-    arcs = both_ways(_teammates(read_source(spark, source, "game_details")))
-    closest_first = Window.partitionBy("src").orderBy(F.desc("weight"), "dst")
-    return (
-        arcs.withColumn("position", F.row_number().over(closest_first))
-        .where(F.col("position") <= top)
-        .selectExpr("src AS player_id", "position", "dst AS teammate_id", "weight AS shared_games")
+    return strongest_neighbours(_teammates(spark, source), top).selectExpr(
+        "src AS player_id", "position", "dst AS teammate_id", "weight AS shared_games"
     )
 
 
 @job
 def teammates_two_hop_reach(spark: SparkSession, source: str) -> DataFrame:
     """Count each player's teammates, and the further players reached through one of them."""
-    details = read_source(spark, source, "game_details")
-    return _for_every_player(details, two_hop_reach(_teammates(details))).selectExpr(
-        "player_id", "coalesce(degree, 0) AS teammates", "coalesce(second_hop, 0) AS second_hop"
-    )
+    return two_hop_reach(_teammates(spark, source)).toDF("player_id", "teammates", "second_hop")
 
 
 @job
 def teammate_triangles(spark: SparkSession, source: str) -> DataFrame:
     """Measure how many of each player's teammates are teammates of each other."""
-    details = read_source(spark, source, "game_details")
-    counts = _for_every_player(details, triangle_counts(_teammates(details))).fillna(0)
-    return counts.selectExpr(
-        "player_id",
+    return triangle_counts(_teammates(spark, source)).selectExpr(
+        "id AS player_id",
         "degree AS teammates",
         "triangles",
         "coalesce(try_divide(2 * triangles, degree * (degree - 1)), 0) AS clustering",
@@ -72,8 +57,8 @@ def teammate_triangles(spark: SparkSession, source: str) -> DataFrame:
 @job
 def teammate_components(spark: SparkSession, source: str) -> DataFrame:
     """Find the groups of players that are connected by any chain of teammates."""
-    rosters = _rosters(read_source(spark, source, "game_details"))
-    return connected_components(rosters, ROSTER).withColumnRenamed("id", "player_id")
+    memberships = _memberships(read_source(spark, source, "game_details"))
+    return connected_components(memberships, ROSTER_KEY).withColumnRenamed("id", "player_id")
 
 
 @job
@@ -82,29 +67,24 @@ def teammate_separation(spark: SparkSession, source: str, top_share: float = 0.0
     details = read_source(spark, source, "game_details")
     best_games = details.groupBy(F.col("player_id").alias("id")).agg(F.max("pts").alias("best"))
     players, player_count = materialize_and_count(best_games)
-    # In binary floating point a product can land just above a whole number and be rounded up.
+    # In binary floating point the product can land just above a whole number.
     source_count = math.ceil(Fraction(str(top_share)) * player_count)
     scorers = first_rows(players, [F.desc_nulls_last("best"), "id"], source_count)
-    reached = nearest_source(_rosters(details), ROSTER, scorers)
+    reached = nearest_source(_memberships(details), ROSTER_KEY, scorers)
     return players.join(reached, "id", "left").selectExpr("id AS player_id", "hops", "source_id")
 
 
 @job
 def player_pagerank(spark: SparkSession, source: str, iterations: int = 20) -> DataFrame:
     """Score each player's centrality among teammates, weighted by shared games."""
-    details = read_source(spark, source, "game_details")
-    # A player without teammates passes their score to themselves, and so keeps it at 1.
-    return _for_every_player(details, pagerank(_teammates(details), iterations)).fillna(1.0)
+    return pagerank(_teammates(spark, source), iterations).withColumnRenamed("id", "player_id")
 
 
 @job
 def teammate_communities(spark: SparkSession, source: str, iterations: int = 10) -> DataFrame:
     """Find communities of players who often played together, by spreading labels."""
-    details = read_source(spark, source, "game_details")
-    labels = label_propagation(_teammates(details), iterations)
-    sizes = as_lookup(labels.groupBy("label").agg(F.count("*").alias("size")))
-    return _for_every_player(details, labels.join(sizes, "label")).selectExpr(
-        "player_id",
-        "coalesce(label, player_id) AS community_id",
-        "coalesce(size, 1) AS community_size",
+    labels = label_propagation(_teammates(spark, source), iterations)
+    sizes = as_lookup(labels.groupBy("label").count())
+    return labels.join(sizes, "label").selectExpr(
+        "id AS player_id", "label AS community_id", "count AS community_size"
     )

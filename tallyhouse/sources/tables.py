@@ -186,12 +186,10 @@ class Table:
 
     def _scan(self, folders: Folders) -> DataFrame:
         paths = [f"{self.folder}/{folder}" for listed in folders.values() for folder in listed]
-        columns = self.spec.columns
-        if not paths:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
-            return self.spark.range(0).selectExpr(*nulls)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder)
-        return reader.parquet(*paths).selectExpr(*[f"`{name}`" for name in columns])
+        reader = self.spark.read.schema(ddl(self.spec.columns))
+        if paths:
+            reader = reader.option("basePath", self.folder)
+        return reader.parquet(*paths).selectExpr(*[f"`{name}`" for name in self.spec.columns])
 
 
 class Warehouse:

@@ -22,14 +22,8 @@ from tallyhouse.plans.activity.model import (
 )
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import TableSpec, Warehouse
-from tallyhouse.streaming.runner import (
-    DELIVERIES,
-    Writer,
-    add_batch_once,
-    batch_writer,
-    in_time_order,
-    replay,
-)
+from tallyhouse.streaming.replay import DELIVERIES, Writer, in_time_order, replay
+from tallyhouse.streaming.sinks import add_batch_once, batch_writer
 
 # A user's day has one row, plus one for each earlier date on which hits arrived ahead of it.
 DAILY_SITE_HITS = TableSpec(
@@ -146,7 +140,7 @@ def _replayed(
 ) -> DataFrame:
     events = read_source(spark, source, "web_events").select("user_id", "event_time", "received_at")
     tables = Warehouse(spark, warehouse)
-    replay(in_time_order(events, "received_at", deliveries), tables, spec.name, writer)
+    replay(events, in_time_order(events, "received_at", deliveries), tables, spec.name, writer)
     return tables.table(spec).read()
 
 

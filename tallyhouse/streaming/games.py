@@ -1,5 +1,6 @@
 """Streams over box-score lines, which repeat, get revised and arrive in any order."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,27 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.catalog import job
-from tallyhouse.operators.pairs import same_side_edges
-from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, best_lines, game_fact
-from tallyhouse.sources.raw import SOURCE_COLUMNS, read_source
+from tallyhouse.operators.graph.pairs import large_sides, same_side_edges
+from tallyhouse.operators.rows import dedup_by_key
+from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, LINE_RANKING, game_fact
+from tallyhouse.plans.graph.model import ROSTERS
+from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import TableSpec, Warehouse
-from tallyhouse.streaming.runner import (
-    DELIVERIES,
-    add_batch_once,
-    batch_writer,
-    in_any_order,
-    replay,
-)
+from tallyhouse.streaming.replay import DELIVERIES, in_any_order, replay
+from tallyhouse.streaming.sinks import add_batch_once, batch_writer
 
-# The best raw row of each line so far. The fact lacks some of the columns that decide this.
-BEST_LINES = TableSpec(
-    name="best_game_lines",
-    columns=SOURCE_COLUMNS["game_details"] | {"season": "int"},
-    partition_by=("season",),
-)
+# The raw columns that help to decide between revisions but have no copy in the fact. The stream
+# stores them beside the fact's own columns, where other readers of the table do not see them.
+TIE_BREAKERS = ("team_abbreviation", "comment", "min")
+STREAMED_FACT = replace(GAME_FACT, columns=GAME_FACT.columns | dict.fromkeys(TIE_BREAKERS, "string"))
 
 # Who is listed for whom in each game, and the batch that first said so.
-ROSTERS = TableSpec("rosters", dict.fromkeys([*LINE_KEY, "batch"], "bigint"))
+ROSTER_ENTRIES = TableSpec("roster_entries", dict.fromkeys([*LINE_KEY, "batch"], "bigint"))
 
 TEAMMATE_EDGES = TableSpec(
     name="teammate_edges",
@@ -36,22 +32,27 @@ TEAMMATE_EDGES = TableSpec(
 )
 
 
+def _stored_name(raw: str) -> str:
+    return next(name for name in (f"dim_{raw}", f"m_{raw}", raw) if name in STREAMED_FACT.columns)
+
+
 def game_fact_writer(details: DataFrame, warehouse: Warehouse, games: DataFrame) -> DataStreamWriter:
-    """Let each batch compete with the stored lines, and refresh the fact for the seasons touched.
+    """Let each batch compete with the stored lines of the seasons that it touches.
 
     The greatest row wins whenever it arrives, so a repeated batch changes nothing.
     """
-    lines, fact = warehouse.table(BEST_LINES), warehouse.table(GAME_FACT)
+    fact, ranking = warehouse.table(STREAMED_FACT), list(map(_stored_name, LINE_RANKING))
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.join(games.select("game_id", "season"), "game_id")
+    def combine(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+        return dedup_by_key(stored.unionByName(arrivals), GAME_FACT.key, ranking)
 
-    def store(arrivals: DataFrame, _: int) -> None:
-        seasons = lines.merge(arrivals, lambda stored, new: best_lines(stored.unionByName(new)))
-        if seasons:
-            fact.replace_partitions(game_fact(lines.read(seasons).drop("season"), games), seasons)
-
-    return batch_writer(details, warehouse, GAME_FACT.name, prepare, store)
+    return batch_writer(
+        details,
+        warehouse,
+        GAME_FACT.name,
+        prepare=lambda batch: game_fact(batch, games, keep=TIE_BREAKERS),
+        store=lambda arrivals, _: fact.merge(arrivals, combine),
+    )
 
 
 def teammate_edges_writer(details: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -59,7 +60,7 @@ def teammate_edges_writer(details: DataFrame, warehouse: Warehouse) -> DataStrea
 
     Only the games that a batch adds to are paired again.
     """
-    rosters, edges = warehouse.table(ROSTERS), warehouse.table(TEAMMATE_EDGES)
+    rosters, edges = warehouse.table(ROSTER_ENTRIES), warehouse.table(TEAMMATE_EDGES)
 
     def combine(stored: DataFrame, gains: DataFrame) -> DataFrame:
         both = stored.unionByName(gains)
@@ -70,11 +71,15 @@ def teammate_edges_writer(details: DataFrame, warehouse: Warehouse) -> DataStrea
         rosters.append(unseen.withColumn("batch", F.lit(number)))
         known, counted = rosters.read(), F.col("batch") < number
         touched = known.join(known.where(~counted), "game_id", "left_semi")
-        gains = same_side_edges(touched, "player_id", "game_id", "team_id", counted)
+        gains = same_side_edges(touched, ROSTERS, large_sides(touched, ROSTERS), counted)
         add_batch_once(edges, combine, gains.toDF(*TEAMMATE_EDGES.columns), number)
 
     return batch_writer(
-        details.select(*LINE_KEY), warehouse, TEAMMATE_EDGES.name, DataFrame.distinct, store
+        details,
+        warehouse,
+        TEAMMATE_EDGES.name,
+        prepare=lambda batch: batch.select(*LINE_KEY).distinct(),
+        store=store,
     )
 
 
@@ -85,7 +90,7 @@ def stream_game_fact_upsert(
     """Keep the game fact current from a stream of box-score lines with repeats and revisions."""
     details, tables = read_source(spark, source, "game_details"), Warehouse(spark, warehouse)
     writer = partial(game_fact_writer, games=read_source(spark, source, "games"))
-    replay(in_any_order(details, deliveries), tables, GAME_FACT.name, writer)
+    replay(details, in_any_order(details, deliveries), tables, GAME_FACT.name, writer)
     return tables.table(GAME_FACT).read()
 
 
@@ -95,6 +100,6 @@ def stream_teammate_edges(
 ) -> DataFrame:
     """Keep teammate edges and their game counts current as box-score lines arrive."""
     entries = read_source(spark, source, "game_details").select(*LINE_KEY)
-    tables = Warehouse(spark, warehouse)
-    replay(in_any_order(entries, deliveries), tables, TEAMMATE_EDGES.name, teammate_edges_writer)
+    delivery, tables = in_any_order(entries, deliveries), Warehouse(spark, warehouse)
+    replay(entries, delivery, tables, TEAMMATE_EDGES.name, teammate_edges_writer)
     return tables.table(TEAMMATE_EDGES).read()
