@@ -46,7 +46,8 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = all_jobs()
     for function in (load_seasons, load_days, *jobs.values()):
         text = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(function.__name__, help=text.splitlines()[0], description=text)
+        summary = text.splitlines()[0]
+        command = commands.add_parser(function.__name__, help=summary, description=text)
         command.set_defaults(function=function)
         _add_options(command, function)
         if function.__name__ in jobs:

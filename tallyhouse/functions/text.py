@@ -8,16 +8,14 @@ DECIMAL = r"[0-9]++(?:\.[0-9]++)?"
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def has_marker(text: Column, marker: str) -> Column:
-    """Whether the text contains ``marker``, case-sensitively. False for null text."""
-    return F.coalesce(text.contains(marker), F.lit(False))
+def has_marker(text: Column, marker: str, without_text: bool | None = False) -> Column:
+    """Whether the text contains ``marker``, case-sensitively. Null text gives ``without_text``."""
+    return F.coalesce(text.contains(marker), F.lit(without_text))
 
 
 def clock_minutes(text: Column) -> Column:
     """``M:S`` or ``M`` as fractional minutes. Any other text gives null."""
-    minutes, seconds = (
-        F.split_part(text, F.lit(":"), F.lit(position)) for position in (1, 2)
-    )
+    minutes, seconds = (F.split_part(text, F.lit(":"), F.lit(position)) for position in (1, 2))
     fraction = F.when(seconds == "", 0.0).otherwise(seconds.try_cast("double") / 60)
     well_formed = text.rlike(rf"\A{DECIMAL}(?::{DECIMAL})?\z")
     return F.when(well_formed, minutes.try_cast("double") + fraction)

@@ -69,11 +69,8 @@ def cumulate_step(
     previous: DataFrame, rows: DataFrame, shape: Cumulation, period: int
 ) -> DataFrame:
     """The snapshot of ``period``, from the ``previous`` one and that period's ``rows``."""
-    arrivals = (
-        rows.where(F.col(shape.period) == period)
-        .select(*shape.keys, F.struct(shape.entry().alias("_entry"), *shape.attributes).alias("_new"))
-        .distinct()
-    )
+    packed = F.struct(shape.entry().alias("_entry"), *shape.attributes).alias("_new")
+    arrivals = rows.where(F.col(shape.period) == period).select(*shape.keys, packed).distinct()
     new = F.col("_new")
     merged = {
         name: F.coalesce(new[name], name) if shape.newest_wins else F.coalesce(name, new[name])

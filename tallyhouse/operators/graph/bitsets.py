@@ -1,4 +1,4 @@
-"""Sets of vertices as sparse bitmaps: rows of a set's ``id``, a ``word`` number and its 64 ``bits``.
+"""Sets of vertices as sparse bitmaps: rows of a set's ``id``, a ``word`` and its 64 ``bits``.
 
 Unions and intersections are then joins and aggregations on the word. They handle up to 64 vertices
 a row, and no row grows with the size of a set.
@@ -28,7 +28,7 @@ def bit_positions(graph: GroupGraph) -> DataFrame:
 
 
 def unions(picks: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each value of the first column of ``picks``, the union of the sets named in the second."""
+    """For each owner in the first column of ``picks``, the union of the sets in the second."""
     chosen = picks.toDF("owner", "id").join(sets, "id")
     return chosen.groupBy(F.col("owner").alias("id"), "word").agg(F.bit_or("bits").alias("bits"))
 

@@ -37,7 +37,7 @@ class Crowds:
         return self.links.join(per_cohort.withColumnRenamed("cohort", "other"), "other")
 
     def annotate(self, arcs: DataFrame) -> DataFrame:
-        """Add the ``cohort`` of ``src``, the ``other`` of ``dst`` and the crowds ``shared``, or nulls."""
+        """Add each arc's ``cohort`` and ``other`` and the crowds ``shared``, null where none."""
         cohorts = self.members.select("id", "cohort")
         return (
             arcs.join(cohorts.toDF("src", "cohort"), "src", "left")
@@ -48,7 +48,7 @@ class Crowds:
 
 @dataclass(frozen=True)
 class GroupGraph:
-    """All ``vertices`` (``id`` and a ``home`` side), the ``arcs`` in both directions, and any crowds."""
+    """All ``vertices`` (``id`` and a ``home`` side), ``arcs`` in both directions, and crowds."""
 
     vertices: DataFrame
     arcs: DataFrame
@@ -91,10 +91,9 @@ def _summarise(rows: DataFrame, shape: Grouping) -> Crowds:
     between = both_ways(same_side_edges(delegates, shape, large_sides(delegates, shape)))
     within = cohorts.selectExpr("cohort AS src", "cohort AS dst", "own AS weight")
     links = between.unionByName(within).toDF("cohort", "other", "shared")
-    return Crowds(
-        members=materialize(signed.join(cohorts, ["signature", "own"]).select("id", "cohort", "own")),
-        links=materialize(links.join(cohorts.selectExpr("cohort AS other", "size"), "other")),
-    )
+    links = links.join(cohorts.selectExpr("cohort AS other", "size"), "other")
+    members = signed.join(cohorts, ["signature", "own"]).select("id", "cohort", "own")
+    return Crowds(materialize(members), materialize(links))
 
 
 def group_graph(rows: DataFrame, shape: Grouping) -> GroupGraph:

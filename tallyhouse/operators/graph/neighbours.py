@@ -57,7 +57,7 @@ def _with_crowd_sets(
 
 
 def two_hop_reach(graph: GroupGraph, max_readers: int = MAX_READERS) -> DataFrame:
-    """Each ``id`` with its ``degree`` and its ``second_hop``, the vertices exactly two steps away."""
+    """Each ``id`` with its ``degree`` and ``second_hop``, the vertices exactly two steps away."""
     positions, arcs = bit_positions(graph), graph.arcs.select("src", "dst")
     picks = arcs.union(positions.select("id", "id"))
     sets = unions(arcs, positions)

@@ -26,7 +26,7 @@ def _iterate(
 
 
 def _received_in_crowds(crowds: Crowds, offers: DataFrame) -> DataFrame:
-    """The ``amount`` that each ``id`` gets if everyone gives their ``offer`` once per shared crowd."""
+    """The ``amount`` that each ``id`` gets if all give their ``offer`` once per shared crowd."""
     totals = crowds.members.join(offers, "id").groupBy("cohort").agg(F.sum("offer").alias("total"))
     pooled = crowds.along_links(totals).groupBy("cohort").agg(F.expr("sum(shared * total) AS pool"))
     members = crowds.to_members(pooled).join(offers, "id")
@@ -69,7 +69,8 @@ def _with_crowd_votes(crowds: Crowds, labels: DataFrame, votes: DataFrame) -> Da
     """
     held = crowds.members.join(labels, "id")
     counts = crowds.along_links(held.groupBy("cohort", "label").count())
-    pools = materialize(counts.groupBy("cohort", "label").agg(F.expr("sum(shared * count) AS pool")))
+    pool = F.expr("sum(shared * count) AS pool")
+    pools = materialize(counts.groupBy("cohort", "label").agg(pool))
     strongest = top_rows_per_key(pools, ["cohort"], [F.desc("pool"), "label"], 2)
     candidates = crowds.to_members(strongest).selectExpr("id", "label", "0L AS votes")
     total = F.expr("votes + coalesce(pool - if(label = held, own, 0), 0) AS votes")
@@ -82,7 +83,9 @@ def _with_crowd_votes(crowds: Crowds, labels: DataFrame, votes: DataFrame) -> Da
     )
 
 
-def label_propagation(graph: GroupGraph, iterations: int, max_rows: int = MAX_KEY_ROWS) -> DataFrame:
+def label_propagation(
+    graph: GroupGraph, iterations: int, max_rows: int = MAX_KEY_ROWS
+) -> DataFrame:
     """The community ``label`` of each ``id``, which starts as the id itself.
 
     All vertices at once take the label with the most weight among their neighbours, and the

@@ -56,7 +56,7 @@ def outgoing_edges(
 
 
 def dangling_ends(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``identifier`` and ``type`` that edges use but no vertex has, with its ``edge_count``."""
+    """Each ``identifier`` and ``type`` that no vertex has, with the ``edge_count`` using it."""
     ends = [
         F.struct(F.col(f"{end}_identifier").alias("identifier"), F.col(f"{end}_type").alias("type"))
         for end in ("subject", "object")

@@ -17,7 +17,7 @@ from tallyhouse.scratch import materialize
 def _walks_along_arcs(
     arcs: DataFrame, degrees: DataFrame, positions: DataFrame, max_readers: int
 ) -> DataFrame:
-    """An arc starts one walk per common neighbour of its ends. The smaller end probes the larger."""
+    """An arc starts a walk per common neighbour of its ends. The smaller end probes the larger."""
     neighbours = materialize(unions(arcs.select("src", "dst"), positions))
     towards_smaller = (
         arcs.join(degrees.toDF("src", "src_degree"), "src")
@@ -61,7 +61,8 @@ def _walks_with_more_crowd_steps(arcs: DataFrame, crowds: Crowds) -> DataFrame:
         .agg(apex_count)
         .selectExpr("cohort", "(size - int(cohort = other)) * (apexes - 2) AS walks")
     )
-    per_cohort = as_apex.unionByName(over_links).groupBy("cohort").agg(F.sum("walks").alias("walks"))
+    walks = F.sum("walks").alias("walks")
+    per_cohort = as_apex.unionByName(over_links).groupBy("cohort").agg(walks)
     return as_base.selectExpr("src AS id", "2 * apexes AS walks").unionByName(
         crowds.to_members(per_cohort).select("id", "walks")
     )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def clustered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
+def clustered(
+    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+) -> DataFrame:
     """Arrange rows so that a partitioned write gives few, large, sorted files.
 
     Rebalancing gathers each partition's rows as ``repartition`` would, but splits a large one among

@@ -44,9 +44,9 @@ def monthly_arrays(
 
 
 def metric_array_step(
-    stored: DataFrame, daily: DataFrame, key: str, metric: str, day: date
+    stored: DataFrame, amounts: DataFrame, key: str, metric: str, day: date
 ) -> DataFrame:
-    """One month of one metric, with the slot of ``day`` set from the ``daily`` values.
+    """One month of one metric, with the slot of ``day`` set to the sum of that day's ``value``.
 
     All arrays come out equally long. If an old day is loaded again, the later slots stay.
     """
@@ -59,7 +59,8 @@ def metric_array_step(
         known = element(F.col("metric_array"), slot)
         return F.coalesce(F.when(slot == day.day, F.col("value")).otherwise(known), F.lit(0.0))
 
-    joined = arrays.join(daily.where(F.col("date") == day), key, "full")
+    today = daily_metric(amounts.where(F.col("date") == day), key, F.sum("value"))
+    joined = arrays.join(today, key, "full")
     return joined.withColumn("_slots", slots).select(
         key,
         month.alias("month_start"),

@@ -83,7 +83,9 @@ def running_totals(
     return ordinary.unionByName(large)
 
 
-def first_rows(rows: DataFrame, order: Order, count: int, max_rows: int = MAX_KEY_ROWS) -> DataFrame:
+def first_rows(
+    rows: DataFrame, order: Order, count: int, max_rows: int = MAX_KEY_ROWS
+) -> DataFrame:
     """The first ``count`` rows in a total ``order``, even if they are too many for one task."""
     if count <= max_rows:
         return rows.orderBy(*order).limit(count)

@@ -93,7 +93,8 @@ def scd2_step(
         .when(old == new, F.array(version(old, start, period, "unchanged")))
         .otherwise(F.array(closed, version(new, F.lit(period), period, "changed")))
     )
-    advanced = opened.join(current, list(shape.keys), "full").select(*shape.keys, F.inline(versions))
+    compared = opened.join(current, list(shape.keys), "full")
+    advanced = compared.select(*shape.keys, F.inline(versions))
     historical = dimension.where(~is_open).withColumn("branch", F.lit("historical"))
     return (
         advanced.unionByName(historical.select(*advanced.columns))

@@ -1,6 +1,7 @@
 """Hits that reach the warehouse after their day has been loaded."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import job
 from tallyhouse.functions.arrays import array_total, concat_arrays
 from tallyhouse.functions.dates import month_start
-from tallyhouse.operators.datelist import datelist_snapshot, datelists, merge_datelists
+from tallyhouse.operators.datelist import datelists, merge_datelists
 from tallyhouse.operators.metric_arrays import monthly_arrays, overlay_slots
-from tallyhouse.plans.activity.loads import loaded_through
+from tallyhouse.plans.activity.loads import ensure_datelists, ensure_metric
 from tallyhouse.plans.activity.model import (
     ARRAY_METRICS,
     AS_OF,
@@ -20,6 +21,7 @@ from tallyhouse.plans.activity.model import (
     with_text_ids,
 )
 from tallyhouse.scratch import materialize
+from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import Table, Warehouse
 
 
@@ -30,11 +32,13 @@ def merge_recounts(arrays: Table, users: Table, recounts: DataFrame, as_of: date
     Slots are set to it and not increased, so merging the same days again changes nothing.
     """
     patches = monthly_arrays(recounts, "user_id", SITE_HITS, as_of, idle=None)
-    arrays.merge(patches, lambda stored, changes: overlay_slots(stored, changes, "user_id"))
-
     days = datelists(with_text_ids(recounts.where(F.col("date") <= as_of)), "user_id")
-    merged = merge_datelists(users.partition(as_of), days, "user_id")
-    users.replace_partitions(merged.withColumn("date", F.lit(as_of)), [[as_of]])
+    lists = merge_datelists(users.partition(as_of), days, "user_id")
+    concurrently(
+        recounts.sparkSession,
+        lambda: arrays.merge(patches, partial(overlay_slots, key="user_id")),
+        lambda: users.replace_partitions(lists.withColumn("date", F.lit(as_of)), [[as_of]]),
+    )
 
 
 def _state(arrays: Table, users: Table, as_of: date, age: str) -> DataFrame:
@@ -67,12 +71,11 @@ def late_events_restatement(
         .agg(F.count("*").alias("value"), F.count_if(is_late).alias("late"))
     )
     on_time = days.where("value > late").withColumn("value", F.expr("value - late"))
-    if loaded_through(arrays, SITE_HITS) is None:
-        initial = monthly_arrays(on_time, "user_id", SITE_HITS, as_of)
-        arrays.replace_partitions(initial, progress={SITE_HITS: str(as_of)})
-    if not users.has_partition(as_of):
-        initial = datelist_snapshot(with_text_ids(on_time), "user_id", as_of)
-        users.replace_partitions(initial, [[as_of]])
+    concurrently(
+        spark,
+        lambda: ensure_metric(arrays, on_time, SITE_HITS, as_of),
+        lambda: ensure_datelists(users, on_time, as_of),
+    )
 
     before = _state(arrays, users, as_of, "old")
     merge_recounts(arrays, users, days.where("late > 0"), as_of)

@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import job
 from tallyhouse.operators.datelist import datelist_backfill, datelist_snapshot, datelist_step
 from tallyhouse.operators.layout import clustered
-from tallyhouse.operators.metric_arrays import metric_array_step
+from tallyhouse.operators.metric_arrays import metric_array_step, monthly_arrays
 from tallyhouse.plans.activity.model import (
     ARRAY_METRICS,
     AS_OF,
     SITE_HITS,
     USERS_CUMULATED,
     latest_day,
+    metric_amounts,
     read_hits,
-    user_arrays,
-    user_metric,
     with_text_ids,
 )
+from tallyhouse.session import concurrently
 from tallyhouse.sources.raw import check_sources
 from tallyhouse.sources.tables import MissingLoadError, Table, Warehouse
 
@@ -48,24 +48,25 @@ def advance_datelists(users: Table, hits: DataFrame, day: date) -> None:
     users.replace_partitions(snapshot, [[day]])
 
 
-def rebuild_metric(arrays: Table, hits: DataFrame, metric: str, through: date) -> None:
-    """Store one metric's arrays up to a day from all history. Other metrics are not touched."""
-    arrays.replace_partitions(user_arrays(hits, metric, through), progress={metric: str(through)})
+def rebuild_metric(arrays: Table, amounts: DataFrame, metric: str, through: date) -> None:
+    """Store one metric's arrays up to a day from all its ``amounts``. Others are not touched."""
+    rows = monthly_arrays(amounts, "user_id", metric, through)
+    arrays.replace_partitions(rows, progress={metric: str(through)})
 
 
-def ensure_metric(arrays: Table, hits: DataFrame, metric: str, through: date) -> None:
-    """Build a metric from all history, unless it is stored already."""
-    if loaded_through(arrays, metric) is None:
-        rebuild_metric(arrays, hits, metric, through)
+def ensure_metric(arrays: Table, amounts: DataFrame, metric: str, through: date) -> None:
+    """Build a metric from all history, unless it is stored up to that day already."""
+    if (loaded_through(arrays, metric) or date.min) < through:
+        rebuild_metric(arrays, amounts, metric, through)
 
 
-def upsert_metric_day(arrays: Table, hits: DataFrame, metric: str, day: date) -> None:
+def upsert_metric_day(arrays: Table, amounts: DataFrame, metric: str, day: date) -> None:
     """Set one day's slot of a stored metric. Only that month of it is read and rewritten."""
     complete = loaded_through(arrays, metric)
     if complete is None:
         raise MissingLoadError(f"{arrays.spec.name} has not been loaded for {metric}")
     month = [[day.replace(day=1), metric]]
-    updated = metric_array_step(arrays.read(month), user_metric(hits, metric), "user_id", metric, day)
+    updated = metric_array_step(arrays.read(month), amounts, "user_id", metric, day)
     bookmark = day if day == complete + ONE_DAY else complete
     arrays.replace_partitions(updated, month, progress={metric: str(bookmark)})
 
@@ -88,9 +89,13 @@ def load_days(
     check_sources(spark, source, ["web_events"])
     hits, tables = read_hits(spark, source), Warehouse(spark, warehouse)
     users, arrays = tables.table(USERS_CUMULATED), tables.table(ARRAY_METRICS)
+    amounts = metric_amounts(hits, SITE_HITS)
     if bootstrap:
-        ensure_datelists(users, hits, first - ONE_DAY)
-        ensure_metric(arrays, hits, SITE_HITS, first - ONE_DAY)
+        concurrently(
+            spark,
+            lambda: ensure_datelists(users, hits, first - ONE_DAY),
+            lambda: ensure_metric(arrays, amounts, SITE_HITS, first - ONE_DAY),
+        )
 
     written: list[Write] = []
     days = [first + ONE_DAY * offset for offset in range((last - first).days + 1)]
@@ -98,7 +103,7 @@ def load_days(
         if table is users and not users.has_partition(day):
             advance_datelists(users, hits, day)
         elif table is arrays and day > (loaded_through(arrays, SITE_HITS) or date.min):
-            upsert_metric_day(arrays, hits, SITE_HITS, day)
+            upsert_metric_day(arrays, amounts, SITE_HITS, day)
         else:
             continue
         written.append((table.spec.name, day))
@@ -138,9 +143,10 @@ def array_metrics_daily_upsert(
     spark: SparkSession, source: str, day: date = date(2023, 1, 4), warehouse: str | None = None
 ) -> DataFrame:
     """Upsert one day's hit counts into the stored monthly arrays, and return the whole table."""
-    hits, arrays = read_hits(spark, source), Warehouse(spark, warehouse).table(ARRAY_METRICS)
-    ensure_metric(arrays, hits, SITE_HITS, day - ONE_DAY)
-    upsert_metric_day(arrays, hits, SITE_HITS, day)
+    amounts = metric_amounts(read_hits(spark, source), SITE_HITS)
+    arrays = Warehouse(spark, warehouse).table(ARRAY_METRICS)
+    ensure_metric(arrays, amounts, SITE_HITS, day - ONE_DAY)
+    upsert_metric_day(arrays, amounts, SITE_HITS, day)
     return arrays.read()
 
 
@@ -151,7 +157,7 @@ def array_metrics_backfill(
     """Build and store all monthly hit arrays, up to the latest day with a hit."""
     hits, arrays = read_hits(spark, source), Warehouse(spark, warehouse).table(ARRAY_METRICS)
     if through := latest_day(hits):
-        rebuild_metric(arrays, hits, SITE_HITS, through)
+        rebuild_metric(arrays, metric_amounts(hits, SITE_HITS), SITE_HITS, through)
     return arrays.read()
 
 
@@ -165,8 +171,8 @@ def array_metrics_add_metric(
 ) -> DataFrame:
     """Add another metric to the stored arrays, without changing the schema or the hit counts."""
     hits, arrays = read_hits(spark, source), Warehouse(spark, warehouse).table(ARRAY_METRICS)
-    ensure_metric(arrays, hits, SITE_HITS, as_of)
-    rebuild_metric(arrays, hits, metric, as_of)
+    ensure_metric(arrays, metric_amounts(hits, SITE_HITS), SITE_HITS, as_of)
+    rebuild_metric(arrays, metric_amounts(hits, metric), metric, as_of)
     return arrays.read()
 
 

@@ -61,7 +61,7 @@ def latest_day(hits: DataFrame) -> date | None:
     return time_bounds(hits, "date").first().last_date
 
 
-def _amounts(hits: DataFrame, metric: str) -> DataFrame:
+def metric_amounts(hits: DataFrame, metric: str) -> DataFrame:
     """Rows whose ``value`` adds up to the metric of their user and day."""
     column = METRICS[metric]
     if column is None:
@@ -72,9 +72,9 @@ def _amounts(hits: DataFrame, metric: str) -> DataFrame:
 
 def user_metric(hits: DataFrame, metric: str) -> DataFrame:
     """One of the ``METRICS`` per user and day."""
-    return daily_metric(_amounts(hits, metric), "user_id", F.sum("value"))
+    return daily_metric(metric_amounts(hits, metric), "user_id", F.sum("value"))
 
 
 def user_arrays(hits: DataFrame, metric: str, through: date | None = None) -> DataFrame:
     """Rows of ``array_metrics`` for one metric, up to a day or over whole months."""
-    return monthly_arrays(_amounts(hits, metric), "user_id", metric, through)
+    return monthly_arrays(metric_amounts(hits, metric), "user_id", metric, through)

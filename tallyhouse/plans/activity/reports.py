@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
@@ -32,7 +32,6 @@ from tallyhouse.plans.activity.model import (
     ACTIVITY_SPANS,
     AS_OF,
     SITE_HITS,
-    latest_day,
     read_hits,
     user_arrays,
     user_metric,
@@ -107,13 +106,17 @@ def user_retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
 @job
 def array_metrics_daily_totals(spark: SparkSession, source: str) -> DataFrame:
     """Sum the monthly hit arrays over all users, and turn the sums back into daily rows."""
-    hits = read_hits(spark, source)
-    arrays = user_arrays(hits, SITE_HITS, latest_day(hits))
-    return arrays_to_daily(sum_arrays(arrays, ["metric_name", "month_start"]), ["metric_name"])
+    arrays = user_arrays(read_hits(spark, source), SITE_HITS)
+    days = arrays_to_daily(sum_arrays(arrays, ["metric_name", "month_start"]), ["metric_name"])
+    busy_day = F.when(F.col("value") > 0, F.col("date"))
+    latest = F.max(busy_day).over(Window.partitionBy("metric_name"))
+    return days.withColumn("latest", latest).where("date <= latest").drop("latest")
 
 
 @job
-def array_length_audit(spark: SparkSession, source: str, as_of: date = date(2023, 1, 4)) -> DataFrame:
+def array_length_audit(
+    spark: SparkSession, source: str, as_of: date = date(2023, 1, 4)
+) -> DataFrame:
     """Count the monthly hit arrays by length. A second length in a month means a faulty load."""
     return array_lengths(user_arrays(read_hits(spark, source), SITE_HITS, as_of), ["month_start"])
 

@@ -14,9 +14,11 @@ log = logging.getLogger(__name__)
 
 
 @job
-def game_fact_load(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def game_fact_load(
+    spark: SparkSession, source: str, null_flags: bool = False, warehouse: str | None = None
+) -> DataFrame:
     """Deduplicate box-score lines, add their game, derive flags and minutes, and store the fact."""
-    details = read_source(spark, source, "game_details")
+    details, games = read_source(spark, source, "game_details"), read_source(spark, source, "games")
     keys = key_report(details, LINE_KEY).first()
     log.info(
         "game_details has %d rows; %d keys repeat, and their %d surplus rows are left out",
@@ -25,5 +27,5 @@ def game_fact_load(spark: SparkSession, source: str, warehouse: str | None = Non
         keys.surplus_rows,
     )
     fact = Warehouse(spark, warehouse).table(GAME_FACT)
-    fact.overwrite(game_fact(best_lines(details), read_source(spark, source, "games")))
+    fact.overwrite(game_fact(best_lines(details), games, null_flags=null_flags))
     return fact.read()

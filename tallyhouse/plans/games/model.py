@@ -81,8 +81,12 @@ def game_sides(games: DataFrame) -> DataFrame:
     return games.select("*", F.inline(F.array(home, away)))
 
 
-def fact_dimensions() -> dict[str, Column]:
-    """The fact's dimensions, as expressions over a line joined to its game."""
+def fact_dimensions(null_flags: bool = False) -> dict[str, Column]:
+    """The fact's dimensions, as expressions over a line joined to its game.
+
+    A line without a comment has false absence flags, or unknown ones with ``null_flags``.
+    """
+    comment, unstated = F.col("comment"), None if null_flags else False
     return {
         "game_id": F.col("game_id"),
         "game_date": F.col("game_date_est"),
@@ -92,12 +96,14 @@ def fact_dimensions() -> dict[str, Column]:
         "player_name": F.col("player_name"),
         "start_position": F.col("start_position"),
         "is_playing_at_home": F.col("team_id") == F.col("home_team_id"),
-        **{name: has_marker(F.col("comment"), code) for name, code in ABSENCE_MARKERS.items()},
+        **{name: has_marker(comment, code, unstated) for name, code in ABSENCE_MARKERS.items()},
     }
 
 
-def game_fact(lines: DataFrame, games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """A fact row for each of the ``lines`` whose game is known, plus the raw columns to ``keep``."""
+def game_fact(
+    lines: DataFrame, games: DataFrame, keep: Sequence[str] = (), null_flags: bool = False
+) -> DataFrame:
+    """A fact row for each of the ``lines`` whose game is known, plus raw columns to ``keep``."""
     measures = {"minutes": clock_minutes(F.col("min"))}
     measures |= {count: F.col(count) for count in BOX_SCORE_COUNTS}
-    return build_fact(lines, games, "game_id", fact_dimensions(), measures, keep)
+    return build_fact(lines, games, "game_id", fact_dimensions(null_flags), measures, keep)

@@ -57,7 +57,7 @@ def _with_game(lines: DataFrame, source: str) -> DataFrame:
 
 @job
 def player_absence_report(spark: SparkSession, source: str) -> DataFrame:
-    """Rank players, at home and away, by the share of games in which they were not with the team."""
+    """Rank players, at home and away, by how often they were not with their team."""
     by, flag = ["player_name", "is_playing_at_home"], "not_with_team"
     dimensions = {name: value for name, value in fact_dimensions().items() if name in {*by, flag}}
     fact = build_fact(
@@ -105,7 +105,7 @@ def custom_measure_by_player(
 
 @job
 def shared_fact_rollups(spark: SparkSession, source: str, view: str = "game_lines") -> DataFrame:
-    """Prepare the lines once as a cached view, and total them by season, team, player and overall."""
+    """Cache the lines once as a view, and total them by season, team, player and overall."""
     levels = {"season": "season", "team": "team_id", "player": "player_id"}
     lines = _with_game(read_line_points(spark, source), source).select(*LINE_KEY, "season", "pts")
     totals = [

@@ -12,6 +12,7 @@ from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.games.model import read_teams
 from tallyhouse.plans.graph.model import (
     EDGES,
+    MEETING_FIGURES,
     MEMBERSHIP_EDGE_TYPES,
     PLAYER_EDGE_TYPES,
     VERTEX_TYPES,
@@ -19,6 +20,7 @@ from tallyhouse.plans.graph.model import (
     game_vertices,
     membership_edges,
     player_edges,
+    player_meetings,
     player_vertices,
     team_vertices,
 )
@@ -26,7 +28,9 @@ from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Table, Warehouse
 
 
-def read_vertices(spark: SparkSession, source: str, types: Iterable[str] = VERTEX_TYPES) -> DataFrame:
+def read_vertices(
+    spark: SparkSession, source: str, types: Iterable[str] = VERTEX_TYPES
+) -> DataFrame:
     """The vertices of the given types, derived from the raw inputs."""
     builders = {
         "player": lambda: player_vertices(read_source(spark, source, "game_details")),
@@ -49,7 +53,7 @@ def graph_vertices_load(
     types: tuple[str, ...] = VERTEX_TYPES,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Store player, team and game vertices with JSON properties, leaving other types as they are."""
+    """Store player, team and game vertices with JSON properties, replacing only the given types."""
     vertices = Warehouse(spark, warehouse).table(VERTICES)
     return _replace_types(vertices, read_vertices(spark, source, types), types)
 
@@ -83,13 +87,14 @@ def graph_neighbour_report(spark: SparkSession, source: str) -> DataFrame:
         "games_to_points_ratio": games / F.when(points == 0, 1).otherwise(points),
     }
     edges = outgoing_edges(player_vertices(details), player_edges(details), "player", subject)
+    figures = ("subject_points", "num_games")
     return edges.select(
         "subject_identifier",
         "player_name",
         "object_identifier",
         "edge_type",
         "games_to_points_ratio",
-        F.json_tuple(properties, "subject_points", "num_games").alias("subject_points", "num_games"),
+        F.json_tuple(properties, *figures).alias(*figures),
     )
 
 
@@ -98,3 +103,19 @@ def graph_dangling_ends(spark: SparkSession, source: str) -> DataFrame:
     """List the games and teams that membership edges lead to although they have no vertex."""
     edges = membership_edges(read_source(spark, source, "game_details"))
     return dangling_ends(read_vertices(spark, source), edges)
+
+
+@job
+def graph_outgoing_totals(
+    spark: SparkSession, source: str, skip_namesakes: bool = True
+) -> DataFrame:
+    """Merge each player's outgoing edges of one type into a single row of totals.
+
+    Two lines with the same name, or one without a name, could be one person under two ids. Unless
+    told otherwise, such meetings are left out.
+    """
+    meetings = player_meetings(read_source(spark, source, "game_details"), skip_namesakes)
+    return meetings.groupBy(F.col("src").alias("player_id"), "edge_type").agg(
+        F.max("dst").alias("greatest_partner_id"),
+        *[F.sum(figure).alias(figure) for figure in MEETING_FIGURES],
+    )

@@ -9,8 +9,9 @@ totals AS (
     FROM game_details GROUP BY player_id
 )"""
 
-_MEETINGS = f"""
-appearances AS {greatest_rows("game_details", "game_id, player_id", ("pts",))},
+_APPEARANCES = f"appearances AS {greatest_rows('game_details', 'game_id, player_id', ('pts',))}"
+
+_MEETINGS = f"""{_APPEARANCES},
 meetings AS (
     SELECT a.player_id AS src, b.player_id AS dst,
            if(a.team_abbreviation = b.team_abbreviation, 'shares_team', 'plays_against') AS kind,
@@ -89,6 +90,17 @@ SELECT team_id::VARCHAR, 'team', count(DISTINCT player_id)
 FROM game_details ANTI JOIN teams USING (team_id) GROUP BY team_id
 """
 
+GRAPH_OUTGOING_TOTALS = f"""
+WITH {_APPEARANCES}
+SELECT a.player_id,
+       if(a.team_abbreviation = b.team_abbreviation, 'shares_team', 'plays_against') AS edge_type,
+       max(b.player_id) AS greatest_partner_id, count(*) AS num_games,
+       sum(a.pts)::BIGINT AS subject_points, sum(b.pts)::BIGINT AS object_points
+FROM appearances AS a JOIN appearances AS b USING (game_id)
+WHERE a.player_id > b.player_id AND a.player_name <> b.player_name
+GROUP BY ALL
+"""
+
 TOP_TEAMMATES = f"""
 WITH {TEAMMATES}
 SELECT src AS player_id,

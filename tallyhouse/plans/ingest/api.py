@@ -13,6 +13,7 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.json import list_field, parse_whole, typed_field
 from tallyhouse.operators.rows import dedup_by_key, upsert
 from tallyhouse.scratch import materialize
+from tallyhouse.session import concurrently
 from tallyhouse.sources.raw import SOURCE_COLUMNS, read_source
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.sources.web import Client, fetch_all
@@ -62,7 +63,7 @@ def store_responses(
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add each reply's parsed ``document``, or a ``reject_reason``. Only rejects keep their body."""
+    """Add each reply's parsed ``document``, or a ``reject_reason``. Only rejects keep a body."""
     status, body = F.col("http_status"), F.col("body")
     document = F.when((status == 200) & body.rlike(r"\A\s*\{"), parse_whole(body))
     reason = (
@@ -110,9 +111,12 @@ def api_box_scores_flatten(
     """Turn stored replies into one typed row per box-score line, and quarantine unusable ones."""
     tables = Warehouse(spark, warehouse)
     parsed = materialize(parse_responses(read_source(spark, source, "api_responses")))
-    tables.table(REJECTED_RESPONSES).overwrite(parsed.where("reject_reason IS NOT NULL"))
-    lines = tables.table(BOX_SCORES)
-    lines.overwrite(box_score_lines(parsed))
+    lines, rejects = tables.table(BOX_SCORES), tables.table(REJECTED_RESPONSES)
+    concurrently(
+        spark,
+        lambda: lines.overwrite(box_score_lines(parsed)),
+        lambda: rejects.overwrite(parsed.where("reject_reason IS NOT NULL")),
+    )
     return lines.read()
 
 

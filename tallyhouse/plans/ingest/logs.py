@@ -7,6 +7,7 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.dates import strict_timestamp
 from tallyhouse.functions.text import csv_fields, whole_number
 from tallyhouse.scratch import materialize
+from tallyhouse.session import concurrently
 from tallyhouse.sources.raw import SOURCE_COLUMNS, read_source
 from tallyhouse.sources.tables import TableSpec, Warehouse
 
@@ -15,7 +16,10 @@ LOG_FIELDS = ("user_id", "event_time", "host", "url", "referrer")
 
 LOGGED_EVENTS = TableSpec(
     name="logged_events",
-    columns={"line_id": "bigint"} | {name: SOURCE_COLUMNS["web_events"][name] for name in LOG_FIELDS},
+    columns={
+        "line_id": "bigint",
+        **{name: SOURCE_COLUMNS["web_events"][name] for name in LOG_FIELDS},
+    },
     key=("line_id",),
 )
 
@@ -59,7 +63,10 @@ def event_log_ingest(spark: SparkSession, source: str, warehouse: str | None = N
     rejected = F.isnotnull("reject_reason")
     lines = parse_log_lines(read_source(spark, source, "event_log_lines"))
     parsed = materialize(lines.withColumn("raw_line", F.when(rejected, F.col("raw_line"))))
-    events.overwrite(parsed.where(~rejected))
-    rejects.overwrite(parsed.where(rejected))
+    concurrently(
+        spark,
+        lambda: events.overwrite(parsed.where(~rejected)),
+        lambda: rejects.overwrite(parsed.where(rejected)),
+    )
     reasons = rejects.read().select("line_id", "reject_reason")
     return events.read().unionByName(reasons, allowMissingColumns=True)

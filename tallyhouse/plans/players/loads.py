@@ -27,6 +27,7 @@ from tallyhouse.plans.players.model import (
     read_corrections,
     read_seasons,
 )
+from tallyhouse.session import concurrently
 from tallyhouse.sources.raw import check_sources
 from tallyhouse.sources.tables import Table, Warehouse
 
@@ -88,8 +89,11 @@ def load_seasons(
     seasons, tables = read_seasons(spark, source), Warehouse(spark, warehouse)
     players, scd = tables.table(PLAYERS), tables.table(PLAYER_SCD)
     if bootstrap:
-        ensure_snapshot(players, seasons, CAREER, first - 1)
-        ensure_versions(scd, seasons, first - 1)
+        concurrently(
+            spark,
+            lambda: ensure_snapshot(players, seasons, CAREER, first - 1),
+            lambda: ensure_versions(scd, seasons, first - 1),
+        )
 
     written: list[Write] = []
     for season, table in product(range(first, last + 1), (players, scd)):
@@ -159,8 +163,11 @@ def player_scd_incremental(
     """Advance the stored type-2 dimension by one season, and tell what happened to each row."""
     seasons, tables = read_seasons(spark, source), Warehouse(spark, warehouse)
     players, scd = tables.table(PLAYERS), tables.table(PLAYER_SCD)
-    ensure_versions(scd, seasons, season - 1)
-    ensure_snapshot(players, seasons, CAREER, season)
+    concurrently(
+        spark,
+        lambda: ensure_versions(scd, seasons, season - 1),
+        lambda: ensure_snapshot(players, seasons, CAREER, season),
+    )
     return advance_versions(scd, players, season)
 
 
@@ -176,7 +183,8 @@ def player_scd_restatement(
         uncorrected = scd.partition(season)
     restate_versions(scd, seasons, read_corrections(spark, source), season)
     unchanged = uncorrected.withColumn("restated", F.lit(False))
-    return scd.partition(season).join(unchanged, VERSIONS.columns, "left").fillna({"restated": True})
+    compared = scd.partition(season).join(unchanged, VERSIONS.columns, "left")
+    return compared.fillna({"restated": True})
 
 
 @job

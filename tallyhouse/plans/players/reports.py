@@ -64,7 +64,9 @@ def player_history_unnest(spark: SparkSession, source: str, season: int = 2000)
 
 
 @job
-def player_change_streaks(spark: SparkSession, source: str, through: int = LAST_SEASON) -> DataFrame:
+def player_change_streaks(
+    spark: SparkSession, source: str, through: int = LAST_SEASON
+) -> DataFrame:
     """Flag each season in which a player's class or activity changed, and number the runs."""
     states = yearly_states(read_seasons(spark, source), through)
     return streak_ids(states, VERSIONS).orderBy("player_name", "current_season")

@@ -51,7 +51,7 @@ def user_churn_model(
     cutoffs = [F.lit(as_of - horizon * back) for back in range(training_periods + 1)]
     cutoff = F.col("cutoff")
     features = _features(F.col("known"), cutoff)
-    returned = F.exists("dates_active", lambda day: F.datediff(day, cutoff).between(1, horizon_days))
+    returned = F.exists("dates_active", lambda day: day.between(cutoff + 1, cutoff + horizon_days))
     users = materialize(
         datelists(hits, "user_id")
         .withColumn("cutoff", F.explode(F.array(*cutoffs)))

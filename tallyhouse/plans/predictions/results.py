@@ -53,7 +53,7 @@ def home_win_model(
 ) -> DataFrame:
     """Learn from earlier seasons how the two teams' form predicts a home win."""
     games = read_source(spark, source, "games").where("home_team_wins IN (0, 1)")
-    form = materialize(team_form(games).select("team_id", "game_date_est", F.struct(*FORM).alias("f")))
+    form = materialize(team_form(games)).select("team_id", "game_date_est", F.struct(*FORM))
     for side in ("home", "visitor"):
         keys = [f"{side}_team_id", "game_date_est"]
         games = games.join(form.toDF(*keys, side), keys, "left")

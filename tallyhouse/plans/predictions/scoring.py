@@ -33,9 +33,8 @@ def next_season_points_model(
     scored_seasons = read_seasons(spark, source).where(F.isnotnull("pts") & (year <= season + 1))
     following = F.when(F.lead(year).over(career) == year + 1, F.lead("pts").over(career))
     features = _features()
-    seasons = materialize(
-        distinct_periods(scored_seasons, SCORING_CAREER).withColumns({**features, "label": following})
-    )
+    played = distinct_periods(scored_seasons, SCORING_CAREER)
+    seasons = materialize(played.withColumns({**features, "label": following}))
     scored = linear_predictions(
         examples=seasons.where((year < season) & F.isnotnull("label")),
         cases=seasons.where(year == season),

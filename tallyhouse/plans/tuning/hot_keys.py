@@ -56,7 +56,9 @@ def salted_host_totals(spark: SparkSession, source: str, salts: int = 1024) -> D
 
 
 @job
-def skewed_hit_enrichment(spark: SparkSession, source: str, outlier_share: float = 0.01) -> DataFrame:
+def skewed_hit_enrichment(
+    spark: SparkSession, source: str, outlier_share: float = 0.01
+) -> DataFrame:
     """Join every hit to its user's profile, without shuffling the hits of outlier users."""
     hits = read_hits(spark, source).select("user_id", "event_time", "date")
     users = hits.groupBy("user_id").agg(

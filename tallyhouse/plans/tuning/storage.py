@@ -1,6 +1,7 @@
 """Jobs that lay tables out in buckets, partitions and sorted files, and measure the outcome."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallyhouse.operators.layout import clustered, partition_layout
 from tallyhouse.operators.rows import union_labelled, upsert
 from tallyhouse.plans.games.model import read_line_points
 from tallyhouse.plans.players.model import read_corrections, read_seasons
+from tallyhouse.session import concurrently
 from tallyhouse.sources.bucketed import write_bucketed
 from tallyhouse.sources.files import folder_size, read_files, write_files
 from tallyhouse.sources.raw import SOURCE_COLUMNS, read_source
@@ -54,13 +56,17 @@ def bucketed_game_join(
     folders, suffix = Warehouse(spark, warehouse), uuid.uuid4().hex[:8]
 
     def bucketed(rows: DataFrame, name: str) -> DataFrame:
-        return write_bucketed(rows, f"{name}_{suffix}", folders.new_folder(name), "game_id", buckets)
+        folder = folders.new_folder(name)
+        return write_bucketed(rows, f"{name}_{suffix}", folder, "game_id", buckets)
 
     def points_of(team: str) -> Column:
         return F.sum(F.when(F.col("team_id") == F.col(team), F.col("pts")))
 
-    games = bucketed(read_source(spark, source, "games"), "games_bucketed")
-    lines = bucketed(read_line_points(spark, source), "lines_bucketed")
+    games, lines = concurrently(
+        spark,
+        lambda: bucketed(read_source(spark, source, "games"), "games_bucketed"),
+        lambda: bucketed(read_line_points(spark, source), "lines_bucketed"),
+    )
     return (
         lines.join(games.hint("merge"), "game_id")
         .groupBy("game_id", "season")
@@ -106,19 +112,18 @@ def sort_order_size_comparison(
         "local_sort": events.sortWithinPartitions(*EVENT_SORT_ORDER),
         "global_sort": events.orderBy(*EVENT_SORT_ORDER),
     }
-    contents, sizes = {}, {}
-    for layout, rows in layouts.items():
+
+    def stored(layout: str) -> DataFrame:
         folder = folders.new_folder(f"events_{layout}")
-        write_files(rows, folder, "parquet")
-        contents[layout] = read_files(spark, folder, "parquet", events.schema).agg(*_event_counts())
-        sizes[layout] = folder_size(spark, folder)
+        write_files(layouts[layout], folder, "parquet")
+        size = folder_size(spark, folder).first().asDict()
+        figures = [F.lit(value).cast("long").alias(name) for name, value in size.items()]
+        return read_files(spark, folder, "parquet", events.schema).agg(*_event_counts(), *figures)
 
+    copies = concurrently(spark, *[partial(stored, layout) for layout in layouts])
     unsorted_bytes = F.max(F.when(F.col("layout") == "unsorted", F.col("total_bytes")))
-    return (
-        union_labelled(contents, "layout")
-        .join(union_labelled(sizes, "layout"), "layout")
-        .withColumn("size_ratio", F.col("total_bytes") / unsorted_bytes.over(Window.partitionBy()))
-    )
+    ratio = F.col("total_bytes") / unsorted_bytes.over(Window.partitionBy())
+    return union_labelled(dict(zip(layouts, copies)), "layout").withColumn("size_ratio", ratio)
 
 
 @job
@@ -130,7 +135,7 @@ def season_partition_maintenance(
     drop: int = 1996,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Start a table of the seasons before ``add``, then add, correct and drop one partition each."""
+    """Start a table of earlier seasons, then add, correct and drop one partition each."""
     averages = Warehouse(spark, warehouse).table(SEASON_AVERAGES)
     seasons = read_seasons(spark, source).select(*SEASON_AVERAGES.columns).distinct()
     season = F.col("season")

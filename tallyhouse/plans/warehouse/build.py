@@ -64,8 +64,9 @@ def build_warehouse(
     """
     check_sources(spark, source, INPUTS)
     target = Warehouse(spark, warehouse)
-    loads = {target.table(spec): rows for spec, rows in _contents(spark, source, last_season, last_day)}
-    staged = concurrently(spark, [partial(table.stage, rows) for table, rows in loads.items()])
+    contents = _contents(spark, source, last_season, last_day)
+    loads = {target.table(spec): rows for spec, rows in contents}
+    staged = concurrently(spark, *[partial(table.stage, rows) for table, rows in loads.items()])
     for table, folders in zip(loads, staged):
         table.publish(folders, {SITE_HITS: str(last_day)} if table.spec is ARRAY_METRICS else None)
     return list(loads)

@@ -1,6 +1,6 @@
 """Starting a Spark session and keeping it busy. Jobs work with any other session too."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -28,7 +28,7 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle.
 
     All of them have ended when this returns their results or raises the first one's error.

@@ -154,8 +154,9 @@ class Table:
 
     def drop_partition(self, *values: Any) -> None:
         """Take one partition out of the table."""
-        dropped = _partition(values)
-        self.publish({p: folders for p, folders in self._live.items() if p != dropped}, self.progress)
+        remaining = dict(self._live)
+        remaining.pop(_partition(values), None)
+        self.publish(remaining, self.progress)
 
     def drop(self) -> None:
         """Take all rows and bookmarks out of the table."""

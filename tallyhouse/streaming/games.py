@@ -20,7 +20,9 @@ from tallyhouse.streaming.sinks import add_batch_once, batch_writer
 # The raw columns that help to decide between revisions but have no copy in the fact. The stream
 # stores them beside the fact's own columns, where other readers of the table do not see them.
 TIE_BREAKERS = ("team_abbreviation", "comment", "min")
-STREAMED_FACT = replace(GAME_FACT, columns=GAME_FACT.columns | dict.fromkeys(TIE_BREAKERS, "string"))
+STREAMED_FACT = replace(
+    GAME_FACT, columns={**GAME_FACT.columns, **dict.fromkeys(TIE_BREAKERS, "string")}
+)
 
 # Who is listed for whom in each game, and the batch that first said so.
 ROSTER_ENTRIES = TableSpec("roster_entries", dict.fromkeys([*LINE_KEY, "batch"], "bigint"))
@@ -36,7 +38,9 @@ def _stored_name(raw: str) -> str:
     return next(name for name in (f"dim_{raw}", f"m_{raw}", raw) if name in STREAMED_FACT.columns)
 
 
-def game_fact_writer(details: DataFrame, warehouse: Warehouse, games: DataFrame) -> DataStreamWriter:
+def game_fact_writer(
+    details: DataFrame, warehouse: Warehouse, games: DataFrame
+) -> DataStreamWriter:
     """Let each batch compete with the stored lines of the seasons that it touches.
 
     The greatest row wins whenever it arrives, so a repeated batch changes nothing.

@@ -32,7 +32,9 @@ def in_any_order(rows: DataFrame, count: int = DELIVERIES) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), F.lit(count))
 
 
-def replay(rows: DataFrame, delivery: Column, warehouse: Warehouse, name: str, writer: Writer) -> None:
+def replay(
+    rows: DataFrame, delivery: Column, warehouse: Warehouse, name: str, writer: Writer
+) -> None:
     """Land the rows as files, one numbered ``delivery`` at a time, and let the stream catch up.
 
     The stream stops after every delivery and restarts from its saved progress, as a scheduled one

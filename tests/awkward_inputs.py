@@ -1,11 +1,11 @@
-"""Small raw inputs full of edge cases. All of it, the corrupt text too, is made up for the tests."""
+"""Small raw inputs full of edge cases. All of it, corrupt text too, is made up for the tests."""
 
 import json
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from tallyhouse.sources.raw import BOX_SCORE_COUNTS, PLAYER_ATTRIBUTES
+from tallyhouse.sources.raw import BOX_SCORE_COUNTS, PLAYER_ATTRIBUTES, SOURCE_COLUMNS
 
 NAMES = ["ada", "Ada", "ada ", "bo", "Žed", "😀 cy", "￮ di", 'e"d', "", "fay", "gus", "hal"]
 POINTS = [None, 0.0, 9.9, 10.0, 10.5, 15.0, 15.1, 20.0, 21.0]
@@ -13,7 +13,11 @@ COMMENTS = [
     *[None] * 6,
     *["", " ", "DNP - rest", "dnp", "NWT, DND", 'said "NWT"\\', "a\r\nb\n", "#é😀", "\\N", "null"],
 ]
-MINUTES = [None, "", "31:05", "31", "31.0:05", "7:5.5", ":30", "12:", "1:2:3", "-5", "٣", "9\n", "1e2"]
+MINUTES = [
+    *["31:05", "31", "31.0:05", "7:5.5"],
+    *[None, "", ":30", "12:", "1:2:3", "-5", "٣", "9\n", "1e2"],
+]
+ATTRIBUTES = [None, None, "", "Sta", "sta", " Sta"]
 USERS = [None, 0, 7, 2**63, 2**63 + 1, 10**38 - 1, 10**38 - 2, -3, 44, 45, 46]
 
 LOG_LINES = [
@@ -57,7 +61,7 @@ def _seasons(rng):
             "gp": rng.choice([None, 82]),
             "weight": rng.choice([None, 200]),
             **{key: rng.choice(POINTS) for key in ("pts", "reb", "ast")},
-            **{key: rng.choice([None, None, "", "Sta", "sta", " Sta"]) for key in PLAYER_ATTRIBUTES},
+            **{key: rng.choice(ATTRIBUTES) for key in PLAYER_ATTRIBUTES},
         }
         for name in NAMES
         for season in rng.sample(years, rng.randint(1, 8))
@@ -162,13 +166,16 @@ def _responses(rng):
         return some({**ids, "player_name": rng.choice([None, *NAMES]), "min": rng.choice(MINUTES)})
 
     def game():
-        keys = ("season", "home_team_id", "visitor_team_id", "pts_home", "pts_away", "home_team_wins")
         lines = rng.choice([[line(), None, line(), 5], [line()], [line()], [], None, line(), "[]"])
-        head = {"game_id": rng.choice([1, 2, 3, 77, 78, "2", None]), "game_date_est": rng.choice(dates)}
-        return some({**head, **{key: rng.choice(numbers) for key in keys}, "lines": lines})
+        choices = {"game_id": [1, 2, 3, 77, 78, "2", None], "game_date_est": dates}
+        fields = {key: rng.choice(choices.get(key, numbers)) for key in SOURCE_COLUMNS["games"]}
+        return some({**fields, "lines": lines})
+
+    def reply():
+        return json.dumps({"games": [game(), game(), None, [], game()]}, indent=1)
 
     good = json.dumps({"games": [game() for _ in range(8)], "next": None})
-    bodies = [json.dumps({"games": [game(), game(), None, [], game()]}, indent=1) for _ in range(20)]
+    bodies = [reply() for _ in range(20)]
     bodies += [None, "", "<html>", "null", "{}", '{"games": {}}', '{"games": []}', f"[{good}]"]
     bodies += [f" \n{good}\n", good[:-1], good + "x", good + good, f"{good},1", f"{good}]"]
     bodies += [good.replace('"', "'")]
