@@ -14,6 +14,7 @@ from tallyhouse.catalog import Job, all_jobs
 from tallyhouse.operators.quality import DataQualityError
 from tallyhouse.plans.activity.loads import load_days
 from tallyhouse.plans.players.loads import load_seasons
+from tallyhouse.plans.warehouse.views import query
 from tallyhouse.session import build_session
 from tallyhouse.sources.raw import SourceError
 from tallyhouse.sources.tables import MissingLoadError
@@ -39,18 +40,17 @@ def _add_options(parser: argparse.ArgumentParser, function: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per range loader and job, described by its docstring."""
+    """A command for each range loader, for SQL and for each job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    jobs = all_jobs()
-    for function in (load_seasons, load_days, *jobs.values()):
+    for function in (load_seasons, load_days, query, *all_jobs().values()):
         text = inspect.getdoc(function).replace("``", "")
         summary = text.splitlines()[0]
         command = commands.add_parser(function.__name__, help=summary, description=text)
         command.set_defaults(function=function)
         _add_options(command, function)
-        if function.__name__ in jobs:
+        if inspect.signature(function).return_annotation is DataFrame:
             command.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 

@@ -69,6 +69,19 @@ def enum_violations(rows: DataFrame, column: str, labels: Sequence[str]) -> Data
     return rows.where(_outside(column, labels))
 
 
+def rule_report(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Test named SQL conditions in one pass. A row for which one is null does not count for it."""
+    verdicts = [
+        F.struct(
+            F.lit(name).alias("rule"),
+            F.count(F.expr(condition)).alias("checked_rows"),
+            F.count_if(~F.expr(condition)).alias("failed_rows"),
+        )
+        for name, condition in rules.items()
+    ]
+    return rows.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+
+
 def orphans(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Each non-null ``missing_id`` in ``column`` that ``parent`` lacks, with its ``row_count``.
 

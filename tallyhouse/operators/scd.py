@@ -8,6 +8,7 @@ Snapshots hold one row per entity and period, so every window here is bounded by
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -52,8 +53,8 @@ def streak_ids(snapshots: DataFrame, shape: Versioning) -> DataFrame:
     return change_flags(snapshots, shape).withColumn("streak_identifier", streak)
 
 
-def scd2_backfill(snapshots: DataFrame, shape: Versioning, as_of: int) -> DataFrame:
-    """The whole dimension as of a period, from all snapshots up to it, in one shuffle."""
+def scd2_backfill(snapshots: DataFrame, shape: Versioning, as_of: int | date) -> DataFrame:
+    """The whole dimension as of a period, in one shuffle. A gap in periods ends no version."""
     return (
         streak_ids(snapshots.where(F.col(shape.as_of) <= as_of), shape)
         .groupBy(*shape.keys, "streak_identifier", *shape.tracked)

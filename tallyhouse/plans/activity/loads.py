@@ -30,10 +30,10 @@ ONE_DAY = timedelta(days=1)
 Write = tuple[str, date]
 
 
-def loaded_through(arrays: Table, metric: str) -> date | None:
-    """The day up to which a metric is stored without a gap, if it is stored at all."""
+def loaded_through(arrays: Table, metric: str) -> date:
+    """The day up to which a metric is stored, or the earliest possible date if it is not."""
     bookmark = arrays.progress.get(metric)
-    return date.fromisoformat(bookmark) if bookmark else None
+    return date.fromisoformat(bookmark) if bookmark else date.min
 
 
 def ensure_datelists(users: Table, hits: DataFrame, day: date) -> None:
@@ -51,24 +51,24 @@ def advance_datelists(users: Table, hits: DataFrame, day: date) -> None:
 def rebuild_metric(arrays: Table, amounts: DataFrame, metric: str, through: date) -> None:
     """Store one metric's arrays up to a day from all its ``amounts``. Others are not touched."""
     rows = monthly_arrays(amounts, "user_id", metric, through)
-    arrays.replace_partitions(rows, progress={metric: str(through)})
+    outdated = [(month, name) for month, name in arrays.partitions if name == metric]
+    arrays.replace_partitions(rows, outdated, progress={metric: str(through)})
 
 
 def ensure_metric(arrays: Table, amounts: DataFrame, metric: str, through: date) -> None:
     """Build a metric from all history, unless it is stored up to that day already."""
-    if (loaded_through(arrays, metric) or date.min) < through:
+    if loaded_through(arrays, metric) < through:
         rebuild_metric(arrays, amounts, metric, through)
 
 
 def upsert_metric_day(arrays: Table, amounts: DataFrame, metric: str, day: date) -> None:
     """Set one day's slot of a stored metric. Only that month of it is read and rewritten."""
     complete = loaded_through(arrays, metric)
-    if complete is None:
-        raise MissingLoadError(f"{arrays.spec.name} has not been loaded for {metric}")
+    if complete < day - ONE_DAY:
+        raise MissingLoadError(f"{arrays.spec.name} has no {metric} for {day - ONE_DAY}")
     month = [[day.replace(day=1), metric]]
     updated = metric_array_step(arrays.read(month), amounts, "user_id", metric, day)
-    bookmark = day if day == complete + ONE_DAY else complete
-    arrays.replace_partitions(updated, month, progress={metric: str(bookmark)})
+    arrays.replace_partitions(updated, month, progress={metric: str(max(day, complete))})
 
 
 def load_days(
@@ -102,7 +102,7 @@ def load_days(
     for day, table in product(days, (users, arrays)):
         if table is users and not users.has_partition(day):
             advance_datelists(users, hits, day)
-        elif table is arrays and day > (loaded_through(arrays, SITE_HITS) or date.min):
+        elif table is arrays and day > loaded_through(arrays, SITE_HITS):
             upsert_metric_day(arrays, amounts, SITE_HITS, day)
         else:
             continue

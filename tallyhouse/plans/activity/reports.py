@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.calendar import fill_gaps, time_bounds
 from tallyhouse.operators.datelist import (
     MONTH_DAYS,
     WEEK_DAYS,
@@ -26,8 +25,10 @@ from tallyhouse.operators.metric_arrays import (
     array_lengths,
     arrays_to_daily,
     month_over_month,
+    monthly_arrays,
     sum_arrays,
 )
+from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.activity.model import (
     ACTIVITY_SPANS,
     AS_OF,
@@ -37,7 +38,7 @@ from tallyhouse.plans.activity.model import (
     user_metric,
     with_text_ids,
 )
-from tallyhouse.sources.raw import read_source
+from tallyhouse.scratch import materialize
 
 
 def _snapshot(spark: SparkSession, source: str, as_of: date) -> DataFrame:
@@ -64,26 +65,6 @@ def active_days_histogram(spark: SparkSession, source: str, as_of: date = AS_OF)
     return frequency_histogram(_snapshot(spark, source, as_of), [WEEK_DAYS, MONTH_DAYS])
 
 
-@job
-def event_time_bounds(spark: SparkSession, source: str) -> DataFrame:
-    """Give each host's earliest and latest event, to see how fresh its feed is."""
-    return time_bounds(read_source(spark, source, "web_events"), "event_time", by=["host"])
-
-
-@job
-def event_calendar_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Show the traffic of every day from the first event to the last, so that gaps stand out."""
-    events = read_source(spark, source, "web_events").where("event_time IS NOT NULL")
-    days = events.groupBy(F.to_date("event_time").alias("date")).agg(
-        F.count("*").alias("hits"),
-        F.count_if(F.isnull("user_id")).alias("anonymous_hits"),
-        F.count_distinct("user_id").alias("active_users"),
-        F.min("event_time").alias("first_event_time"),
-        F.max("event_time").alias("last_event_time"),
-    )
-    return fill_gaps(days, "date").fillna(0)
-
-
 @job
 def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
     """Count daily, weekly and monthly active users exactly, for every day."""
@@ -121,6 +102,21 @@ def array_length_audit(
     return array_lengths(user_arrays(read_hits(spark, source), SITE_HITS, as_of), ["month_start"])
 
 
+@job
+def host_metric_arrays(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+    """Reduce each host's traffic from known users to monthly arrays of daily hits and visitors."""
+    visits = read_hits(spark, source).groupBy("host", "date", "user_id").count()
+    days = materialize(
+        visits.where(F.col("date") <= as_of)
+        .groupBy("host", "date")
+        .agg(F.sum("count").alias(SITE_HITS), F.count("*").alias("unique_visitors"))
+    )
+    return union_all(
+        monthly_arrays(days.withColumnRenamed(metric, "value"), "host", metric, as_of)
+        for metric in (SITE_HITS, "unique_visitors")
+    )
+
+
 @job
 def user_month_over_month(spark: SparkSession, source: str) -> DataFrame:
     """Compare each user's monthly hits with the month before, and find their peak day."""

@@ -13,7 +13,8 @@ daily AS (
 _LAST_DAY = "(SELECT max(day) FROM daily)"
 
 
-def _dates(first: str, last: str) -> str:
+def spine(first: str, last: str) -> str:
+    """An expression that gives a row for every date from ``first`` through ``last``."""
     return f"unnest(generate_series({first}, {last}, INTERVAL 1 DAY))::DATE"
 
 
@@ -24,7 +25,7 @@ def arrays_through(last: str, value: str = "hits", metric: str = "site_hits") ->
            list(coalesce({value}, 0)::DOUBLE ORDER BY day) AS metric_array
     FROM (
         SELECT user_id, month_start,
-               {_dates("month_start", f"least(last_day(month_start), {last})")} AS day
+               {spine("month_start", f"least(last_day(month_start), {last})")} AS day
         FROM (SELECT DISTINCT user_id, month_start FROM daily WHERE day <= {last})
     ) AS slots
     LEFT JOIN daily USING (user_id, day)
@@ -35,7 +36,7 @@ USERS_CUMULATED_BACKFILL = f"""
 WITH {DAILY}
 SELECT user_id::VARCHAR AS user_id, list(day ORDER BY day DESC) AS dates_active, date
 FROM (
-    SELECT *, {_dates("greatest(day, DATE '2023-01-01')", "DATE '2023-01-31'")} AS date FROM daily
+    SELECT *, {spine("greatest(day, DATE '2023-01-01')", "DATE '2023-01-31'")} AS date FROM daily
 )
 GROUP BY user_id, date
 """
@@ -124,27 +125,13 @@ FROM cells LEFT JOIN flags ON days_active = if(span_days = 7, days_active_week,
 GROUP BY span_days, days_active
 """
 
-EVENT_TIME_BOUNDS = """
-SELECT host, min(event_time) AS first_event_time, max(event_time) AS last_event_time
-FROM web_events GROUP BY host
-"""
-
-EVENT_CALENDAR_COVERAGE = f"""
-SELECT date, count(event_time) AS hits, count(event_time) - count(user_id) AS anonymous_hits,
-       count(DISTINCT user_id) AS active_users,
-       min(event_time) AS first_event_time, max(event_time) AS last_event_time
-FROM (SELECT {_dates("min(event_time)::DATE", "max(event_time)::DATE")} AS date FROM web_events)
-LEFT JOIN web_events ON event_time::DATE = date
-GROUP BY date
-"""
-
 ROLLING_ACTIVE_USERS = f"""
 WITH {DAILY}
 SELECT date, count(DISTINCT user_id) FILTER (day = date) AS daily_active,
        count(DISTINCT user_id) FILTER (day > date - 7) AS weekly_active,
        count(DISTINCT user_id) AS monthly_active,
        daily_active / nullif(monthly_active, 0) AS stickiness
-FROM (SELECT {_dates("min(day)", "max(day)")} AS date FROM daily)
+FROM (SELECT {spine("min(day)", "max(day)")} AS date FROM daily)
 LEFT JOIN daily ON day BETWEEN date - 30 AND date
 GROUP BY date
 """
@@ -154,7 +141,7 @@ presence AS (
     SELECT user_id, first_day, day, hits IS NOT NULL AS active,
            lag(hits) OVER (PARTITION BY user_id ORDER BY day) IS NOT NULL AS was_active
     FROM (
-        SELECT user_id, min(day) AS first_day, {_dates("min(day)", _LAST_DAY)} AS day
+        SELECT user_id, min(day) AS first_day, {spine("min(day)", _LAST_DAY)} AS day
         FROM daily GROUP BY user_id
     )
     LEFT JOIN daily USING (user_id, day)
@@ -181,7 +168,7 @@ ARRAY_METRICS_DAILY_TOTALS = f"""
 WITH {DAILY}
 SELECT 'site_hits' AS metric_name, day AS date, coalesce(sum(hits), 0)::DOUBLE AS value
 FROM (
-    SELECT {_dates("month_start", f"least(last_day(month_start), {_LAST_DAY})")} AS day
+    SELECT {spine("month_start", f"least(last_day(month_start), {_LAST_DAY})")} AS day
     FROM (SELECT DISTINCT month_start FROM daily)
 )
 LEFT JOIN daily USING (day)
@@ -225,3 +212,19 @@ results AS (
 SELECT results.*, results.mean_value / nullif(control.mean_value, 0) AS ratio_to_control
 FROM results LEFT JOIN (FROM results WHERE variant = 'control') AS control USING (metric_name)
 """
+
+HOST_METRIC_ARRAYS = f"""
+WITH counted AS (
+    SELECT host, event_time::DATE AS day, count(*) AS hits, count(DISTINCT user_id) AS visitors
+    FROM web_events WHERE user_id IS NOT NULL AND event_time < '2023-02-01' GROUP BY ALL
+),
+slots AS (
+    SELECT host, month_start, {spine("month_start", "last_day(month_start)")} AS date
+    FROM (SELECT DISTINCT host, date_trunc('month', day)::DATE AS month_start FROM counted)
+)
+SELECT slots.host, month_start, unnest(['site_hits', 'unique_visitors']) AS metric_name,
+       unnest([list(coalesce(hits, 0)::DOUBLE ORDER BY date),
+               list(coalesce(visitors, 0)::DOUBLE ORDER BY date)]) AS metric_array
+FROM slots LEFT JOIN counted ON slots.host IS NOT DISTINCT FROM counted.host AND day = date
+GROUP BY slots.host, month_start
+"""

@@ -10,6 +10,7 @@ from tallyhouse.operators.quality import (
     key_report,
     orphans,
     require_none,
+    rule_report,
 )
 from tallyhouse.operators.rows import union_labelled
 from tallyhouse.plans.games.model import LINE_KEY, game_sides, read_line_points
@@ -26,6 +27,16 @@ INTENDED_KEYS = {
 # Guard, forward and centre.
 START_POSITIONS = ("G", "F", "C")
 
+# What the rules of the game imply for every box-score row.
+BOX_SCORE_RULES = {
+    "field_goals_were_attempted": "fgm <= fga",
+    "three_pointers_were_attempted": "fg3m <= fg3a",
+    "free_throws_were_attempted": "ftm <= fta",
+    "three_pointers_are_field_goals": "fg3m <= fgm",
+    "rebounds_add_up": "reb = bigint(oreb) + dreb",
+    "points_add_up": "pts = 2 * bigint(fgm) + fg3m + ftm",
+}
+
 
 @job
 def game_detail_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -65,6 +76,15 @@ def start_position_enum_audit(
     return audit
 
 
+@job
+def box_score_rule_audit(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+    """Count the box-score rows whose figures contradict each other, rule by rule."""
+    audit = rule_report(read_source(spark, source, "game_details"), BOX_SCORE_RULES)
+    if strict:
+        require_none(audit.where("failed_rows > 0"), "box scores contradict themselves")
+    return audit
+
+
 @job
 def orphan_reference_audit(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """List the ids that refer to nothing, whose rows the fact drops or whose edges dangle."""

@@ -1,5 +1,6 @@
 """The audits in DuckDB SQL."""
 
+from tallyhouse.plans.activity.sql import spine
 from tallyhouse.plans.games.sql import LINE_POINTS
 
 GAME_DETAIL_DUPLICATES = """
@@ -78,3 +79,62 @@ SELECT game_id, side, team_id, recorded_points, sum(pts)::BIGINT AS line_points,
 FROM sides LEFT JOIN lines USING (game_id, team_id)
 GROUP BY game_id, side, team_id, recorded_points
 """
+
+BOX_SCORE_RULE_AUDIT = """
+WITH rules(position, rule) AS (
+    VALUES (1, 'field_goals_were_attempted'), (2, 'three_pointers_were_attempted'),
+           (3, 'free_throws_were_attempted'), (4, 'three_pointers_are_field_goals'),
+           (5, 'rebounds_add_up'), (6, 'points_add_up')
+),
+verdicts AS (
+    SELECT unnest(range(1, 7)) AS position,
+           unnest([fgm > fga, fg3m > fg3a, ftm > fta, fg3m > fgm, reb <> oreb + dreb,
+                   pts <> 2 * (fgm - fg3m) + 3 * fg3m + ftm]) AS failed
+    FROM game_details
+)
+SELECT rule, count(failed) AS checked_rows, count(*) FILTER (failed) AS failed_rows
+FROM rules LEFT JOIN verdicts USING (position) GROUP BY rule
+"""
+
+EVENT_TIME_BOUNDS = """
+SELECT host, min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM web_events GROUP BY host
+"""
+
+EVENT_CALENDAR_COVERAGE = f"""
+SELECT date, count(event_time) AS hits, count(event_time) - count(user_id) AS anonymous_hits,
+       count(DISTINCT user_id) AS active_users,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM (SELECT {spine("min(event_time)::DATE", "max(event_time)::DATE")} AS date FROM web_events)
+LEFT JOIN web_events ON event_time::DATE = date
+GROUP BY date
+"""
+
+EVENT_ARRIVAL_LAG = """
+SELECT DISTINCT days_late, count(*) OVER (PARTITION BY days_late) AS hits,
+       cume_dist() OVER (ORDER BY days_late) AS share_arrived
+FROM (SELECT (received_at::DATE - event_time::DATE)::INT AS days_late FROM web_events)
+WHERE days_late IS NOT NULL
+"""
+
+DAILY_VOLUME_AUDIT = f"""
+WITH counted AS (
+    SELECT host, event_time::DATE AS day, count(*) AS hits
+    FROM web_events WHERE event_time IS NOT NULL GROUP BY ALL
+),
+calendar AS (
+    SELECT host, {spine("min(day)", "(SELECT max(day) FROM counted)")} AS date
+    FROM counted GROUP BY host
+),
+days AS (
+    SELECT calendar.*, coalesce(hits, 0) AS hits
+    FROM calendar
+    LEFT JOIN counted ON calendar.host IS NOT DISTINCT FROM counted.host AND day = date
+)
+SELECT now.host, now.date, now.hits, avg(earlier.hits) AS expected_hits,
+       abs(now.hits - expected_hits) > expected_hits / 2 AS is_unusual
+FROM days AS now
+LEFT JOIN days AS earlier
+  ON earlier.host IS NOT DISTINCT FROM now.host AND now.date - earlier.date IN (7, 14, 21, 28)
+GROUP BY now.host, now.date, now.hits
+"""

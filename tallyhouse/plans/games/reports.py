@@ -1,6 +1,7 @@
 """Reports on box scores and results."""
 
 from collections.abc import Sequence
+from datetime import date
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,11 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.arrays import array_total, element
 from tallyhouse.functions.measures import PythonMeasure
 from tallyhouse.functions.numbers import ratio_of_sums, sum_or_zero
+from tallyhouse.functions.text import clock_minutes
 from tallyhouse.operators.facts import build_fact, flag_rate, shared_view
-from tallyhouse.operators.rows import top_rows, union_labelled
+from tallyhouse.operators.rows import dedup_by_key, top_rows, union_labelled
 from tallyhouse.operators.running import running_totals
-from tallyhouse.operators.scd import version_at
+from tallyhouse.operators.scd import Versioning, scd2_backfill, version_at
 from tallyhouse.operators.skew import as_lookup
 from tallyhouse.plans.games.model import (
     LINE_KEY,
@@ -29,6 +31,8 @@ from tallyhouse.sources.raw import read_source
 
 # Each shooting percentage with its makes and attempts.
 SHOTS = {"fg_pct": ("fgm", "fga"), "fg3_pct": ("fg3m", "fg3a"), "ft_pct": ("ftm", "fta")}
+# The customary part of a scoring attempt that one free throw stands for.
+FREE_THROW_WEIGHT = 0.44
 
 
 def net_total(credits: Sequence[str], debits: Sequence[str]) -> PythonMeasure:
@@ -187,6 +191,41 @@ def player_season_shooting(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
+def player_efficiency_ratings(spark: SparkSession, source: str, minutes: int = 36) -> DataFrame:
+    """Rate each player's season by output per time on court and by points per scoring attempt."""
+    counts = ["pts", "reb", "ast"]
+    lines = _with_game(_lines(spark, source, [*counts, "min", "fga", "fta"]), source)
+    played = F.col("played")
+    rates = [
+        (minutes * ratio_of_sums(F.col(count), played)).alias(f"{count}_per_{minutes}")
+        for count in counts
+    ]
+    attempts = F.col("fga") + FREE_THROW_WEIGHT * F.col("fta")
+    return (
+        lines.withColumn("played", clock_minutes(F.col("min")))
+        .groupBy("player_id", "season")
+        .agg(
+            F.sum(played).alias("minutes_played"),
+            *rates,
+            ratio_of_sums(F.col("pts"), 2 * attempts).alias("true_shooting_pct"),
+        )
+    )
+
+
+@job
+def player_team_stints(spark: SparkSession, source: str) -> DataFrame:
+    """Trace which team each player was listed for from when to when, as a type-2 history.
+
+    Of several teams on one day, that of the last game counts, and then the greatest id.
+    """
+    stints = Versioning(("player_id",), ("team_id",), "game_date_est", "first_game", "last_game")
+    listed = read_source(spark, source, "game_details").select(*LINE_KEY).distinct()
+    dated = _with_game(listed, source).select(*LINE_KEY, "game_date_est")
+    days = dedup_by_key(dated, ["player_id", "game_date_est"])
+    return scd2_backfill(days, stints, date.max).drop("game_date_est")
+
+
 @job
 def player_rolling_form(spark: SparkSession, source: str, games: int = 5) -> DataFrame:
     """Track each player's running points and their mean over the last few games."""

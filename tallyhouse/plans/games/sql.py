@@ -131,3 +131,29 @@ SELECT team_id, season, count(*) FILTER (won) AS wins, count(*) FILTER (NOT won)
 FROM sides
 GROUP BY team_id, season
 """
+
+PLAYER_EFFICIENCY_RATINGS = f"""
+SELECT dim_player_id AS player_id, dim_season AS season, sum(m_minutes) AS minutes_played,
+       36 * sum(m_pts + 0 * m_minutes) / nullif(sum(m_minutes + 0 * m_pts), 0) AS pts_per_36,
+       36 * sum(m_reb + 0 * m_minutes) / nullif(sum(m_minutes + 0 * m_reb), 0) AS reb_per_36,
+       36 * sum(m_ast + 0 * m_minutes) / nullif(sum(m_minutes + 0 * m_ast), 0) AS ast_per_36,
+       sum(m_pts + 0 * m_fga * m_fta) / nullif(sum(2 * m_fga + 0.88 * m_fta + 0 * m_pts), 0)::DOUBLE
+           AS true_shooting_pct
+FROM ({GAME_FACT_LOAD})
+GROUP BY dim_player_id, dim_season
+"""
+
+PLAYER_TEAM_STINTS = """
+WITH days AS (
+    SELECT player_id, game_date_est AS day, last(team_id ORDER BY game_id, team_id) AS team_id
+    FROM game_details JOIN games USING (game_id)
+    GROUP BY player_id, day
+)
+SELECT player_id, team_id, min(day) AS first_game, max(day) AS last_game
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY day)
+              - row_number() OVER (PARTITION BY player_id, team_id ORDER BY day) AS island
+    FROM days
+)
+GROUP BY player_id, team_id, island
+"""

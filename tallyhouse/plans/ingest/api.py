@@ -126,7 +126,7 @@ def games_upsert_from_api(
 ) -> DataFrame:
     """Upsert each game's latest fetched result into the stored games, and tell what was done."""
     games = Warehouse(spark, warehouse).table(GAMES)
-    if not games.is_loaded:
+    if not games.partitions:
         games.overwrite(read_source(spark, source, "games"))
     updates = latest_games(parse_responses(read_source(spark, source, "api_responses")))
     merged = materialize(upsert(games.read(), updates, GAMES.key, RESULT_FIELDS))

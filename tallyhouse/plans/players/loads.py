@@ -14,6 +14,7 @@ from tallyhouse.operators.cumulative import (
 )
 from tallyhouse.operators.rows import upsert
 from tallyhouse.operators.scd import scd2_restate, scd2_step
+from tallyhouse.operators.skew import as_lookup
 from tallyhouse.plans.players.model import (
     CAREER,
     LAST_SEASON,
@@ -64,7 +65,8 @@ def advance_versions(scd: Table, players: Table, season: int) -> DataFrame:
 def restate_versions(scd: Table, seasons: DataFrame, corrections: DataFrame, as_of: int) -> None:
     """Rebuild the stored versions of players with a correction, and of no others."""
     columns = ["player_name", "season", "pts"]
-    affected = seasons.join(corrections, "player_name", "left_semi").select(columns).distinct()
+    names = as_lookup(corrections.select("player_name").distinct())
+    affected = seasons.select(columns).distinct().join(names, "player_name", "left_semi")
     corrected = upsert(affected, corrections.select(columns), ["player_name", "season"])
     restated = scd2_restate(scd.partition(as_of), player_versions(corrected, as_of), VERSIONS)
     scd.replace_partitions(restated, [[as_of]])

@@ -1,5 +1,7 @@
 """Predicting next season's scoring."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tallyhouse.sources.tables import Warehouse
 
 def _features() -> dict[str, Column]:
     """Level, trend and experience, from a season and those before it."""
-    career, points = SCORING_CAREER.timeline(), F.col("pts")
+    career, points = SCORING_CAREER.timeline(), F.col("points")
     experience = F.col("season") - F.first("season").over(career)
     return {
         "level": points,
@@ -31,10 +33,14 @@ def next_season_points_model(
     """Learn from consecutive seasons up to ``season`` to predict points per game in the next."""
     year, career = F.col("season"), SCORING_CAREER.timeline()
     scored_seasons = read_seasons(spark, source).where(F.isnotnull("pts") & (year <= season + 1))
-    following = F.when(F.lead(year).over(career) == year + 1, F.lead("pts").over(career))
+    following = F.when(F.lead(year).over(career) == year + 1, F.lead("points").over(career))
     features = _features()
-    played = distinct_periods(scored_seasons, SCORING_CAREER)
-    seasons = materialize(played.withColumns({**features, "label": following}))
+    seasons = materialize(
+        distinct_periods(scored_seasons, SCORING_CAREER)
+        .withColumn("points", F.when(F.abs("pts") < math.inf, F.col("pts")))
+        .withColumns({**features, "label": following})
+        .fillna(0, list(features))
+    )
     scored = linear_predictions(
         examples=seasons.where((year < season) & F.isnotnull("label")),
         cases=seasons.where(year == season),

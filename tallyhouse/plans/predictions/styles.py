@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import job
 from tallyhouse.operators.learning import fit_and_store, with_features
 from tallyhouse.plans.games.model import best_lines
-from tallyhouse.scratch import materialize_and_count
+from tallyhouse.scratch import materialize_and_measure
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Warehouse
 
@@ -27,12 +27,15 @@ def player_style_clusters(
     """Cluster players by their standardised averages, as an alternative to scoring classes."""
     lines = best_lines(read_source(spark, source, "game_details"), STYLE_COUNTS)
     averages = {f"avg_{count}": F.avg(count) for count in STYLE_COUNTS}
-    players, player_count = materialize_and_count(
+    style = F.struct(*averages)
+    players, styles_differ = materialize_and_measure(
         lines.dropna(subset=STYLE_COUNTS)
         .groupBy("player_id")
-        .agg(*[average.alias(name) for name, average in averages.items()])
+        .agg(*[average.alias(name) for name, average in averages.items()]),
+        F.min(style) != F.max(style),
     )
-    if not player_count:
+    if not styles_differ:
+        # There is nothing to learn, and Spark's k-means fails on a single distinct point.
         return players.withColumn("cluster_id", F.lit(0))
 
     scaling = StandardScaler(inputCol="averages", outputCol="features", withMean=True)

@@ -54,3 +54,9 @@ WHERE season <= 2022 AND season <> 1996
 UNION ALL
 SELECT * FROM applied
 """
+
+EVENTS_APPEND_AND_COMPACT = """
+SELECT event_time::DATE AS event_date, count(*) AS row_count,
+       count(DISTINCT received_at >= '2023-02-01') = 2 AS compacted
+FROM web_events GROUP BY ALL
+"""

@@ -1,6 +1,7 @@
 """Jobs that lay tables out in buckets, partitions and sorted files, and measure the outcome."""
 
 import uuid
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -41,32 +42,19 @@ SEASON_AVERAGES = TableSpec(
 )
 
 
-def _event_counts() -> list[Column]:
-    return [F.count("*").alias("row_count"), F.count_distinct("user_id").alias("users")]
-
+def _in_daily_files(events: DataFrame) -> DataFrame:
+    dated = events.withColumn("event_date", F.to_date("event_time"))
+    return clustered(dated, EVENTS_BY_DAY.partition_by, EVENT_SORT_ORDER)
 
-@job
-def bucketed_game_join(
-    spark: SparkSession, source: str, buckets: int | None = None, warehouse: str | None = None
-) -> DataFrame:
-    """Store games and lines bucketed by game, then join and total them without any shuffle.
 
-    By default there are about as many ``buckets`` as the session has shuffle partitions.
-    """
-    folders, suffix = Warehouse(spark, warehouse), uuid.uuid4().hex[:8]
+def _event_counts() -> list[Column]:
+    return [F.count("*").alias("row_count"), F.count_distinct("user_id").alias("users")]
 
-    def bucketed(rows: DataFrame, name: str) -> DataFrame:
-        folder = folders.new_folder(name)
-        return write_bucketed(rows, f"{name}_{suffix}", folder, "game_id", buckets)
 
+def _game_totals(games: DataFrame, lines: DataFrame) -> DataFrame:
     def points_of(team: str) -> Column:
         return F.sum(F.when(F.col("team_id") == F.col(team), F.col("pts")))
 
-    games, lines = concurrently(
-        spark,
-        lambda: bucketed(read_source(spark, source, "games"), "games_bucketed"),
-        lambda: bucketed(read_line_points(spark, source), "lines_bucketed"),
-    )
     return (
         lines.join(games.hint("merge"), "game_id")
         .groupBy("game_id", "season")
@@ -79,18 +67,69 @@ def bucketed_game_join(
     )
 
 
+@job
+def bucketed_game_join(
+    spark: SparkSession,
+    source: str,
+    buckets: int | None = None,
+    catalog_prefix: str | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Store games and lines bucketed by game, then join and total them without any shuffle.
+
+    With a ``catalog_prefix``, the two stay in Spark's catalog for further joins, as
+    ``<prefix>_games`` and ``<prefix>_lines``.
+    """
+    folders, prefix = Warehouse(spark, warehouse), catalog_prefix or f"bucketed_{uuid.uuid4().hex}"
+    inputs = {
+        "games": read_source(spark, source, "games"),
+        "lines": read_line_points(spark, source),
+    }
+
+    def bucketed(name: str) -> DataFrame:
+        table, folder = f"{prefix}_{name}", folders.new_folder(f"bucketed_{name}")
+        stored = write_bucketed(inputs[name], table, folder, "game_id", buckets)
+        if not catalog_prefix:
+            # This removes the name only. The files stay, and so does the frame that reads them.
+            spark.sql(f"DROP TABLE {table}")
+        return stored
+
+    return _game_totals(*concurrently(spark, *[partial(bucketed, name) for name in inputs]))
+
+
 @job
 def events_sorted_partitioned_write(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Store the events by day in sorted files, and count per day and host what was stored."""
-    events = read_source(spark, source, "web_events")
-    dated = events.withColumn("event_date", F.to_date("event_time"))
     stored = Warehouse(spark, warehouse).table(EVENTS_BY_DAY)
-    stored.overwrite(clustered(dated, EVENTS_BY_DAY.partition_by, EVENT_SORT_ORDER))
+    stored.overwrite(_in_daily_files(read_source(spark, source, "web_events")))
     return stored.read().groupBy("event_date", "host").agg(*_event_counts())
 
 
+@job
+def events_append_and_compact(
+    spark: SparkSession, source: str, since: date = date(2023, 2, 1), warehouse: str | None = None
+) -> DataFrame:
+    """Append newly received events to those stored before, and compact the days this fragments.
+
+    Late events leave small files in old days. Only these days are rewritten, as sorted files.
+    """
+    events, is_new = read_source(spark, source, "web_events"), F.to_date("received_at") >= since
+    stored = Warehouse(spark, warehouse).table(EVENTS_BY_DAY)
+    stored.overwrite(_in_daily_files(events.where(~is_new)))
+    stored.append(_in_daily_files(events.where(is_new)))
+
+    fragments = stored.read(day for day, loads in stored.partitions.items() if loads > 1)
+    stored.replace_partitions(_in_daily_files(fragments))
+
+    stages = union_labelled({"final": stored.read(), "fragment": fragments}, "stage")
+    return stages.groupBy("event_date").agg(
+        F.count_if(F.col("stage") == "final").alias("row_count"),
+        F.bool_or(F.col("stage") == "fragment").alias("compacted"),
+    )
+
+
 @job
 def file_layout_report(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store the box scores by season, and report the rows, files and bytes of each partition."""
@@ -110,7 +149,8 @@ def sort_order_size_comparison(
     layouts = {
         "unsorted": events,
         "local_sort": events.sortWithinPartitions(*EVENT_SORT_ORDER),
-        "global_sort": events.orderBy(*EVENT_SORT_ORDER),
+        # The row's place in its file lets a mass of equal rows be divided among several tasks.
+        "global_sort": events.orderBy(*EVENT_SORT_ORDER, "_metadata.row_index"),
     }
 
     def stored(layout: str) -> DataFrame:

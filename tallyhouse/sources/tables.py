@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
 
@@ -36,7 +37,10 @@ class MissingLoadError(LookupError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's typed columns and its rules. Each of the ``checks`` raises to refuse a load."""
+    """A table's typed columns and its rules. Each of the ``checks`` raises to refuse a load.
+
+    Rules are checked on each load alone, so the key should determine a row's partition.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -46,6 +50,11 @@ class TableSpec:
     checks: Sequence[Callable[[DataFrame], None]] = ()
 
 
+def _unique_name() -> str:
+    """A folder name that is never used twice and sorts by the time of its making."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:12]}"
+
+
 def _partition(values: Iterable[Any]) -> Partition:
     return tuple(NULL_PARTITION if value is None else str(value) for value in values)
 
@@ -70,9 +79,9 @@ class Table:
             self._version, self.progress = int(latest.removesuffix(".json")), state["progress"]
 
     @property
-    def is_loaded(self) -> bool:
-        """Whether anything has been published since the table was created or last dropped."""
-        return bool(self._live)
+    def partitions(self) -> dict[Partition, int]:
+        """Each published partition, with its values as text, and the number of loads in it."""
+        return {partition: len(folders) for partition, folders in self._live.items()}
 
     def has_partition(self, *values: Any) -> bool:
         """Whether this partition has been published, with or without rows."""
@@ -97,7 +106,7 @@ class Table:
 
     def stage(self, rows: DataFrame) -> Folders:
         """Write and audit a load without making it visible. Columns are matched by name."""
-        spec, load = self.spec, f"load_id=v{uuid.uuid4().hex}"
+        spec, load = self.spec, f"load_id={_unique_name()}"
         casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()]
         writer = rows.selectExpr(*casts).write.partitionBy(*spec.partition_by)
         writer.parquet(f"{self.folder}/{load}")
@@ -206,4 +215,4 @@ class Warehouse:
 
     def new_folder(self, name: str) -> str:
         """An unused path under ``name``, for output that is not a table, such as an export."""
-        return f"{self.folder}/{name}/{uuid.uuid4().hex}"
+        return f"{self.folder}/{name}/{_unique_name()}"

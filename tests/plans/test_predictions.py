@@ -1,5 +1,6 @@
 """Models must beat a naive guess on held-out outcomes, and must not see those outcomes."""
 
+import math
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 from tallyhouse.plans.predictions.churn import user_churn_model
 from tallyhouse.plans.predictions.results import home_win_model
 from tallyhouse.plans.predictions.scoring import next_season_points_model
-from tallyhouse.plans.predictions.styles import player_style_clusters
+from tallyhouse.plans.predictions.styles import STYLE_COUNTS, player_style_clusters
 from tests.support import assert_same_rows, write_inputs
 
 
@@ -53,6 +54,17 @@ def test_points_do_not_see_the_coming_season(spark, small_source, tmp_path):
     )
 
 
+def test_points_stay_finite_when_the_history_is_not(spark, tmp_path):
+    careers = {"a": [math.nan, 5.0], "b": [5.0, math.inf], "c": [30.0, -9.0], "d": [None, 0.0]}
+    seasons = [
+        {"player_name": name, "season": season, "pts": points}
+        for name, career in careers.items()
+        for season, points in enumerate(career, start=2020)
+    ]
+    players = next_season_points_model(spark, write_inputs(tmp_path, player_seasons=seasons))
+    assert [0 <= row.predicted_pts < math.inf for row in players.collect()] == [True] * 4
+
+
 def test_won_games_rank_above_lost_ones(spark, large_source):
     games = home_win_model(spark, large_source).toPandas()
     won = games.home_team_wins == 1
@@ -86,3 +98,9 @@ def test_clusters_explain_half_of_the_spread(spark, large_source, warehouse):
     assert set(players.cluster_id) == {0, 1, 2, 3}
     assert (within**2).sum().sum() <= (scaled**2).sum().sum() / 2
     assert len(list(Path(warehouse).glob("models/player_styles/*/stages/*"))) == 2
+
+
+def test_a_single_player_forms_a_cluster(spark, tmp_path):
+    line = dict.fromkeys(["game_id", "team_id", "player_id", *STYLE_COUNTS], 1)
+    players = player_style_clusters(spark, write_inputs(tmp_path, game_details=[line]))
+    assert_same_rows(players, [(1, 1, 1, 1, 1, 1, 0)])

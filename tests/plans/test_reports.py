@@ -32,7 +32,13 @@ def test_ordered_reports(spark, awkward_source, name, order):
 
 
 @pytest.mark.parametrize(
-    "name", ["primary_key_audit", "start_position_enum_audit", "orphan_reference_audit"]
+    "name",
+    [
+        "primary_key_audit",
+        "start_position_enum_audit",
+        "orphan_reference_audit",
+        "box_score_rule_audit",
+    ],
 )
 def test_strict_audits_fail_on_findings_only(spark, awkward_source, empty_source, name):
     JOBS[name](spark, empty_source, strict=True)

@@ -35,7 +35,7 @@ def table(reopen, pets):
 
 
 def test_a_new_table_is_empty_and_typed(reopen):
-    assert not reopen().is_loaded
+    assert not reopen().partitions
     assert reopen().read().dtypes == list(PETS.columns.items()) and reopen().read().isEmpty()
     with pytest.raises(MissingLoadError, match="home=north"):
         reopen().partition("north")

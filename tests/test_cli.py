@@ -27,3 +27,11 @@ def test_a_refusal_is_a_message_and_a_status(spark, small_source, warehouse, cap
     folders = ["--source", small_source, "--warehouse", warehouse]
     assert main(["load_seasons", *folders, "--first=2020", "--last=2020"]) == 1
     assert "players has not been loaded for current_season=2019" in capsys.readouterr().err
+
+
+def test_sql_sees_what_a_job_has_stored(spark, awkward_source, warehouse, capsys):
+    main(["graph_vertices_load", "--source", awkward_source, "--warehouse", warehouse])
+    sql = "SELECT count(*) || ' teams' FROM vertices WHERE type = 'team'"
+
+    assert main(["query", "--warehouse", warehouse, "--sql", sql]) == 0
+    assert "4 teams|" in capsys.readouterr().out
