@@ -1,8 +1,8 @@
 """Cumulative dimensions: one snapshot per period, each holding every entity's whole history.
 
 A snapshot row has the keys, the attributes, a history array (one struct per period with a row,
-oldest first), ``is_active``, the number of idle periods and the snapshot's period. Periods are
-consecutive integers. The three builders agree with each other:
+oldest first), its ``latest`` entry, ``is_active``, the number of idle periods and the snapshot's
+period. Periods are consecutive integers. The three builders agree with each other:
 
 - ``cumulate_step`` makes the next snapshot from the last one and reads no older input;
 - ``cumulate_snapshot`` makes one snapshot from all input;
@@ -12,6 +12,7 @@ Rows with the same keys and period must be copies of each other. Copies collapse
 shuffled, so no entity is ever larger than the number of periods.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -28,10 +29,10 @@ class Cumulation:
     or its latest if ``newest_wins``. The last three fields name output columns.
     """
 
-    keys: tuple[str, ...]
+    keys: Sequence[str]
     period: str
-    measures: tuple[str, ...]
-    attributes: tuple[str, ...] = ()
+    measures: Sequence[str]
+    attributes: Sequence[str] = ()
     newest_wins: bool = False
     history: str = "history"
     idle: str = "idle_periods"
@@ -53,12 +54,17 @@ def distinct_periods(rows: DataFrame, shape: Cumulation) -> DataFrame:
     return entities.select(*shape.keys, F.inline("_rows"))
 
 
-def _as_snapshot(entities: DataFrame, shape: Cumulation, as_of: Column) -> DataFrame:
-    idle = as_of - last_element(F.col(shape.history))[shape.period]
+def _as_snapshot(
+    entities: DataFrame, shape: Cumulation, as_of: Column, latest: Column | None = None
+) -> DataFrame:
+    if latest is None:
+        latest = last_element(F.col(shape.history))
+    idle = as_of - latest[shape.period]
     return entities.select(
         *shape.keys,
         *shape.attributes,
         shape.history,
+        latest.alias("latest"),
         (idle == 0).alias("is_active"),
         idle.alias(shape.idle),
         as_of.alias(shape.as_of),
@@ -100,6 +106,7 @@ def cumulate_backfill(rows: DataFrame, shape: Cumulation, through: int) -> DataF
     """Every snapshot from each entity's first period to ``through``, in one shuffle.
 
     State is computed only for periods with a row, then repeated over the idle periods that follow.
+    If the caller uses ``latest`` but not the history, no array is built at all.
     """
     timeline = shape.timeline()
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -107,12 +114,13 @@ def cumulate_backfill(rows: DataFrame, shape: Cumulation, through: int) -> DataF
     states = distinct_periods(rows.where(F.col(shape.period) <= through), shape).select(
         *shape.keys,
         shape.period,
+        *shape.measures,
         *[pick(name, ignorenulls=True).over(so_far).alias(name) for name in shape.attributes],
         F.collect_list(shape.entry()).over(so_far).alias(shape.history),
         (F.lead(shape.period, default=through + 1).over(timeline) - 1).alias("_until"),
     )
     repeated = states.withColumn("_as_of", F.explode(F.sequence(shape.period, "_until")))
-    return _as_snapshot(repeated, shape, F.col("_as_of"))
+    return _as_snapshot(repeated, shape, F.col("_as_of"), latest=shape.entry())
 
 
 def unnest_history(snapshot: DataFrame, shape: Cumulation) -> DataFrame:

@@ -23,10 +23,15 @@ def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each vertex, the ``leader`` with the lowest hash among itself and its neighbours."""
-    choices = both_ways(links).select("src", F.explode(F.array("src", "dst")).alias("choice"))
-    leader = F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("leader")
-    return choices.groupBy(F.col("src").alias("id")).agg(leader)
+    """For each ``id``, the ``leader`` with the lowest hash within two steps of it."""
+    closed = both_ways(links).selectExpr("src", "explode(array(src, dst)) AS id")
+    lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
+
+    def choose(offers: DataFrame) -> DataFrame:
+        return materialize(offers.groupBy(F.col("src").alias("id")).agg(lowest))
+
+    nearby = choose(closed.withColumnRenamed("id", "leader"))
+    return choose(closed.join(nearby, "id"))
 
 
 def connected_components(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -41,7 +46,7 @@ def connected_components(memberships: DataFrame, group: Sequence[str]) -> DataFr
     links, remaining = materialize_and_count(stars)
     steps = [memberships.select("id").distinct().withColumn("leader", F.col("id"))]
     while remaining:
-        leaders = materialize(_leaders(links, seed=len(steps)))
+        leaders = _leaders(links, seed=len(steps))
         steps.append(leaders)
         renamed = links.join(leaders.toDF("src", "one"), "src").join(
             leaders.toDF("dst", "other"), "dst"

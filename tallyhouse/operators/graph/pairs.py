@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arrays import holds
 from tallyhouse.operators.rows import dedup_by_key
 from tallyhouse.operators.skew import hot_keys, spread
 
@@ -44,7 +45,10 @@ def large_sides(rows: DataFrame, shape: Grouping) -> DataFrame | None:
 
 
 def _pairs(members: DataFrame, keys: Sequence[str], large: DataFrame | None) -> DataFrame:
-    """Each two members with the same keys, as structs: the ``first`` has the greater ``id``."""
+    """Each two members with the same keys of whom one is ``fresh``, as structs.
+
+    The ``first`` is the fresh one, or of two fresh ones that with the greater ``id``.
+    """
     fields = [name for name in members.columns if name not in keys]
     blocks = F.lit(1)
     if large is not None:
@@ -62,9 +66,12 @@ def _pairs(members: DataFrame, keys: Sequence[str], large: DataFrame | None) ->
         .groupBy(*tile)
         .agg(F.collect_list("member").alias("members"))
         .withColumn("first", F.explode("members"))
+        .where("first.fresh")
         .withColumn("second", F.explode("members"))
-        .where("first.id > second.id AND (low = high OR first.block <> second.block)")
-        .selectExpr("first.id AS src", "second.id AS dst", "first", "second")
+        .where("first.id > second.id OR NOT second.fresh")
+        .where("low = high OR first.block <> second.block")
+        .withColumn("src", F.greatest("first.id", "second.id"))
+        .withColumn("dst", F.least("first.id", "second.id"))
     )
 
 
@@ -86,7 +93,9 @@ def encounters(
     roles = {role: column for role, column in roles.items() if column}
     narrow = rows.select(*dict.fromkeys([shape.group, *order, *roles.values()]))
     members = dedup_by_key(narrow, [shape.group, shape.member], order).select(
-        shape.group, *[F.col(column).alias(role) for role, column in roles.items()]
+        shape.group,
+        F.lit(True).alias("fresh"),
+        *[F.col(column).alias(role) for role, column in roles.items()],
     )
     pairs = _pairs(members, [shape.group], _large(rows, [shape.group], shape))
     if apart_by:
@@ -116,6 +125,7 @@ def same_side_edges(
         .withColumn("sides", F.sort_array("sides"))
         .select("*", F.posexplode("sides").alias("index", shape.side))
         .select(*keys, "id", "seen", F.slice("sides", 1, F.col("index")).alias("earlier"))
+        .withColumn("fresh", ~holds(F.col("seen"), F.col(shape.side)))
     )
     return (
         _pairs(members, keys, large)

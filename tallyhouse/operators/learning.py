@@ -8,6 +8,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import cached
+
 # Just enough ridge penalty to keep a fit solvable when features are constant or collinear.
 RIDGE = 1e-4
 
@@ -19,11 +21,8 @@ def with_features(rows: DataFrame, names: Sequence[str], output: str = "features
 
 def fit_and_store(estimator: Estimator, examples: DataFrame, folder: str) -> Model:
     """Fit on cached examples, save the model in a new folder and return the copy read back."""
-    examples = examples.persist()
-    try:
+    with cached(examples):
         model = estimator.fit(examples)
-    finally:
-        examples.unpersist()
     model.save(folder)
     return type(model).load(folder)
 

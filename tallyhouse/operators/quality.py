@@ -1,7 +1,7 @@
 """Data-quality reports, and guards that turn their findings into errors."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import json_object
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.rows import union_labelled
+from tallyhouse.scratch import materialize
+
+# From rows to those among them that break a rule.
+Check = Callable[[DataFrame], DataFrame]
 
 EXAMPLES_SHOWN = 3
 
@@ -93,44 +97,48 @@ def orphans(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) ->
 
 
 def require_constraints(
-    rows: DataFrame, name: str, key: Sequence[str], enums: Mapping[str, Sequence[str]]
+    rows: DataFrame,
+    name: str,
+    key: Sequence[str],
+    enums: Mapping[str, Sequence[str]],
+    checks: Mapping[str, Check],
 ) -> None:
-    """Raise on null keys, repeated keys or unknown labels, all found in one pass."""
+    """Raise on null keys, repeated keys, unknown labels or the findings of ``checks``."""
+    findings = [
+        check(rows).withColumn("problem", F.lit(problem)) for problem, check in checks.items()
+    ]
     problems = {
         f"unknown_{column}": F.bool_or(_outside(column, labels)) for column, labels in enums.items()
     }
     if key:
         problems |= {"null_key": _any_null(key), "repeated_key": F.count("*") > 1}
-    if not problems:
-        return
-    found = F.coalesce(*[F.when(applies, problem) for problem, applies in problems.items()])
-    violations = rows.groupBy(*key).agg(found.alias("problem")).where("problem IS NOT NULL")
-    require_none(violations, f"{name} refuses rows that break its constraints")
+    if problems:
+        found = F.coalesce(*[F.when(applies, problem) for problem, applies in problems.items()])
+        findings.append(rows.groupBy(*key).agg(found.alias("problem")).where("problem IS NOT NULL"))
+    if findings:
+        violations = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
+        require_none(violations, f"{name} refuses rows that break its constraints")
 
 
-def differing_rows(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """Rows that the two do not hold equally often. ``surplus`` is actual minus expected."""
-    signed = union_all(
-        [expected.withColumn("surplus", F.lit(-1)), actual.withColumn("surplus", F.lit(1))]
-    )
-    balance = signed.groupBy(*expected.columns).agg(F.sum("surplus").alias("surplus"))
-    return balance.where("surplus <> 0")
+def fingerprint(columns: Sequence[str]) -> Column:
+    """Aggregate: the row count and the sum of 64-bit row hashes, whatever the order of the rows."""
+    # Hashes skip nulls, so the null flags keep a value from passing in a neighbouring column.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    total = F.sum(row_hash.cast("decimal(28,0)"))
+    return F.struct(F.count("*").alias("rows"), total.alias("hashes"))
 
 
-def require_same_rows(original: DataFrame, copies: Mapping[str, DataFrame]) -> None:
-    """Raise unless every copy holds the rows of ``original``, repeats included.
+def summarise_copies(
+    original: DataFrame, copies: Mapping[str, DataFrame], by: str, figures: Sequence[Column] = ()
+) -> DataFrame:
+    """The ``figures`` per ``copy`` and group. Raise unless all copies hold the original's rows.
 
-    Row counts and sums of 64-bit row hashes are compared, which shuffles no rows. Only a copy that
-    fails this is compared row by row, to show what differs.
+    Each copy is read once, and only fingerprints are compared, so no rows are shuffled.
     """
-    # Hashes skip nulls, so the null flags keep a value from passing in a neighbouring column.
-    row_hash = F.xxhash64(*original.columns, *map(F.isnull, original.columns))
-    hashes = union_all(
-        rows.select(F.lit(number).alias("copy"), row_hash.alias("hash"))
-        for number, rows in enumerate([original, *copies.values()])
-    )
-    totals = hashes.groupBy("copy").agg(F.count("*"), F.sum(F.col("hash").cast("decimal(28,0)")))
-    fingerprints = {number: (count, total) for number, count, total in totals.collect()}
-    for number, (name, copy) in enumerate(copies.items(), start=1):
-        if fingerprints.get(number) != fingerprints.get(0):
-            require_none(differing_rows(original, copy), f"{name} differs from the original")
+    everything = union_labelled({"original": original, **copies}, "copy")
+    mark = fingerprint(original.columns).alias("fingerprint")
+    summary = materialize(everything.groupBy("copy", by).agg(mark, *figures))
+    holders = summary.groupBy(by, "fingerprint").agg(F.collect_list("copy").alias("only_in"))
+    disputed = holders.where(F.size("only_in") <= len(copies))
+    require_none(disputed, "a copy differs from the original")
+    return summary.where("copy <> 'original'").drop("fingerprint")

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.skew import MAX_KEY_ROWS, as_lookup, hot_keys, task_count
+from tallyhouse.operators.skew import MAX_KEY_ROWS, as_lookup, hot_keys
 from tallyhouse.scratch import materialize
+from tallyhouse.session import task_count
 
 Order = Sequence[Column | str]
 

@@ -7,6 +7,7 @@ Nulls equal each other, so a change to or from null starts a version too.
 Snapshots hold one row per entity and period, so every window here is bounded by the periods.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 class Versioning:
     """The columns of a dimension. ``as_of`` is the period of a snapshot and of the dimension."""
 
-    keys: tuple[str, ...]
-    tracked: tuple[str, ...]
+    keys: Sequence[str]
+    tracked: Sequence[str]
     as_of: str = "as_of"
     start: str = "start_period"
     end: str = "end_period"
@@ -55,13 +56,18 @@ def streak_ids(snapshots: DataFrame, shape: Versioning) -> DataFrame:
 
 def scd2_backfill(snapshots: DataFrame, shape: Versioning, as_of: int | date) -> DataFrame:
     """The whole dimension as of a period, in one shuffle. A gap in periods ends no version."""
-    return (
-        streak_ids(snapshots.where(F.col(shape.as_of) <= as_of), shape)
-        .groupBy(*shape.keys, "streak_identifier", *shape.tracked)
-        .agg(F.min(shape.as_of).alias(shape.start), F.max(shape.as_of).alias(shape.end))
-        .withColumn(shape.as_of, F.lit(as_of))
-        .select(*shape.columns)
-    )
+    timeline, period = shape.timeline(), F.col(shape.as_of)
+    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    state = F.struct(*shape.tracked)
+    context = {
+        "_before": F.lag(F.struct(state.alias("state"), period.alias("period"))).over(timeline),
+        "_last": F.max(period).over(whole),
+    }
+    known = snapshots.where(period <= as_of).withColumns(context)
+    starts = known.where(~state.eqNullSafe(F.col("_before.state")))
+    end = F.coalesce(F.lead("_before.period").over(timeline), "_last")
+    versions = starts.select(*shape.keys, *shape.tracked, period, end, F.lit(as_of))
+    return versions.toDF(*shape.columns)
 
 
 def scd2_step(

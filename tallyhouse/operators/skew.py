@@ -7,13 +7,14 @@ work is divided.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import json_object
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.rows import top_rows
-from tallyhouse.scratch import materialize_and_count, materialize_and_measure
+from tallyhouse.scratch import cached, materialize_and_measure
+from tallyhouse.session import task_count
 
 # A key with more rows than this is divided among several tasks.
 MAX_KEY_ROWS = 100_000
@@ -21,11 +22,6 @@ MAX_KEY_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 1024**2
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks over which this session divides a large shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` over all tasks, ahead of a step that multiplies rows.
 
@@ -48,17 +44,11 @@ def skew_profile(rows: DataFrame, keys: Sequence[str], top: int) -> DataFrame:
     )
 
 
-def hot_keys(
-    rows: DataFrame, keys: Sequence[str], max_size: int, size: Column | None = None
-) -> DataFrame | None:
-    """Keys larger than ``max_size`` and the ``pieces`` that each needs, or None if there are none.
-
-    A key's ``size`` is an aggregate, by default its number of rows.
-    """
-    pieces = F.ceil((F.count("*") if size is None else size) / max_size).cast("int")
-    sizes = rows.groupBy(*keys).agg(pieces.alias("pieces"))
-    hot, found = materialize_and_count(sizes.where("pieces > 1"))
-    return hot if found else None
+def _measured_lookup(rows: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    size = sum_or_zero(F.octet_length(json_object(*rows.columns)))
+    stored, size_bytes = materialize_and_measure(rows, size)
+    hinted = F.broadcast(stored) if size_bytes <= max_bytes else stored.hint("merge")
+    return hinted, size_bytes
 
 
 def as_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -67,9 +57,20 @@ def as_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFram
     The rows are materialized either way. That lets adaptive execution split hot keys of the other
     side, which it does not do when a join directly follows an aggregation on the same key.
     """
-    size = sum_or_zero(F.octet_length(json_object(*rows.columns)))
-    stored, size_bytes = materialize_and_measure(rows, size)
-    return F.broadcast(stored) if size_bytes <= max_bytes else stored.hint("merge")
+    return _measured_lookup(rows, max_bytes)[0]
+
+
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], max_size: int, size: Column | None = None
+) -> DataFrame | None:
+    """A lookup of the keys above ``max_size`` and the ``pieces`` that each needs, or else None.
+
+    A key's ``size`` is an aggregate, by default its number of rows.
+    """
+    pieces = F.ceil((F.count("*") if size is None else size) / max_size).cast("int")
+    sizes = rows.groupBy(*keys).agg(pieces.alias("pieces"))
+    hot, size_bytes = _measured_lookup(sizes.where("pieces > 1"), MAX_BROADCAST_BYTES)
+    return hot if size_bytes else None
 
 
 def outlier_split_join(
@@ -128,15 +129,13 @@ def repeated_join(
     ``rows`` is shuffled once and stays cached during the block, so only the other side moves.
     """
     salting = _Salting(rows, keys, varying, max_rows)
-    placed = spread(salting.rows, salting.on).persist()
+    with cached(spread(salting.rows, salting.on)) as placed:
 
-    def join(other: DataFrame) -> DataFrame:
-        return placed.join(salting.partner(other).hint("shuffle_hash"), salting.on).drop("_salt")
+        def join(other: DataFrame) -> DataFrame:
+            partner = salting.partner(other).hint("shuffle_hash")
+            return placed.join(partner, salting.on).drop("_salt")
 
-    try:
         yield join
-    finally:
-        placed.unpersist()
 
 
 def salted_aggregate(

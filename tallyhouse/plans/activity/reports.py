@@ -1,4 +1,4 @@
-"""Exact reports on site activity."""
+"""Exact reports on site activity. Given a ``warehouse``, they read its stored tables."""
 
 from datetime import date
 
@@ -31,38 +31,60 @@ from tallyhouse.operators.metric_arrays import (
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.activity.model import (
     ACTIVITY_SPANS,
+    ARRAY_METRICS,
     AS_OF,
     SITE_HITS,
+    USERS_CUMULATED,
     read_hits,
     user_arrays,
     user_metric,
     with_text_ids,
 )
 from tallyhouse.scratch import materialize
+from tallyhouse.sources.tables import Warehouse
 
 
-def _snapshot(spark: SparkSession, source: str, as_of: date) -> DataFrame:
+def _snapshot(spark: SparkSession, source: str, as_of: date, warehouse: str | None) -> DataFrame:
+    if warehouse:
+        return Warehouse(spark, warehouse).table(USERS_CUMULATED).partition(as_of)
     return datelist_snapshot(with_text_ids(read_hits(spark, source)), "user_id", as_of)
 
 
+def _hit_arrays(
+    spark: SparkSession, source: str, warehouse: str | None, through: date | None = None
+) -> DataFrame:
+    if warehouse:
+        stored = Warehouse(spark, warehouse).table(ARRAY_METRICS).read_loaded()
+        return stored.where(F.col("metric_name") == SITE_HITS)
+    return user_arrays(read_hits(spark, source), SITE_HITS, through)
+
+
 @job
 def user_activity_flags(
-    spark: SparkSession, source: str, as_of: date = AS_OF, include_today: bool = True
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    include_today: bool = True,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Pack each user's date list into 32 bits, and derive monthly, weekly and daily activity."""
-    return activity_flags(_snapshot(spark, source, as_of), "user_id", include_today)
+    return activity_flags(_snapshot(spark, source, as_of, warehouse), "user_id", include_today)
 
 
 @job
-def user_activity_streaks(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def user_activity_streaks(
+    spark: SparkSession, source: str, as_of: date = AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Derive each user's longest and current run of active days, and their recency."""
-    return activity_streaks(_snapshot(spark, source, as_of), "user_id")
+    return activity_streaks(_snapshot(spark, source, as_of, warehouse), "user_id")
 
 
 @job
-def active_days_histogram(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def active_days_histogram(
+    spark: SparkSession, source: str, as_of: date = AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Show how many users were active on how many days of the last week and month."""
-    return frequency_histogram(_snapshot(spark, source, as_of), [WEEK_DAYS, MONTH_DAYS])
+    return frequency_histogram(_snapshot(spark, source, as_of, warehouse), [WEEK_DAYS, MONTH_DAYS])
 
 
 @job
@@ -85,9 +107,11 @@ def user_retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def array_metrics_daily_totals(spark: SparkSession, source: str) -> DataFrame:
+def array_metrics_daily_totals(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Sum the monthly hit arrays over all users, and turn the sums back into daily rows."""
-    arrays = user_arrays(read_hits(spark, source), SITE_HITS)
+    arrays = _hit_arrays(spark, source, warehouse)
     days = arrays_to_daily(sum_arrays(arrays, ["metric_name", "month_start"]), ["metric_name"])
     busy_day = F.when(F.col("value") > 0, F.col("date"))
     latest = F.max(busy_day).over(Window.partitionBy("metric_name"))
@@ -96,10 +120,13 @@ def array_metrics_daily_totals(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def array_length_audit(
-    spark: SparkSession, source: str, as_of: date = date(2023, 1, 4)
+    spark: SparkSession, source: str, as_of: date = date(2023, 1, 4), warehouse: str | None = None
 ) -> DataFrame:
-    """Count the monthly hit arrays by length. A second length in a month means a faulty load."""
-    return array_lengths(user_arrays(read_hits(spark, source), SITE_HITS, as_of), ["month_start"])
+    """Count the monthly hit arrays by length. A second length in a month means a faulty load.
+
+    Stored arrays are measured as they stand; ``as_of`` applies to those derived from the hits.
+    """
+    return array_lengths(_hit_arrays(spark, source, warehouse, as_of), ["month_start"])
 
 
 @job
@@ -118,9 +145,11 @@ def host_metric_arrays(spark: SparkSession, source: str, as_of: date = AS_OF) ->
 
 
 @job
-def user_month_over_month(spark: SparkSession, source: str) -> DataFrame:
+def user_month_over_month(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Compare each user's monthly hits with the month before, and find their peak day."""
-    months = month_over_month(user_arrays(read_hits(spark, source), SITE_HITS), "user_id")
+    months = month_over_month(_hit_arrays(spark, source, warehouse), "user_id")
     return months.selectExpr(
         "user_id",
         "month_start",

@@ -1,4 +1,4 @@
-"""Reports on box scores and results."""
+"""Reports on box scores and results. Given a ``warehouse``, they read its stored tables."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -18,6 +18,7 @@ from tallyhouse.operators.running import running_totals
 from tallyhouse.operators.scd import Versioning, scd2_backfill, version_at
 from tallyhouse.operators.skew import as_lookup
 from tallyhouse.plans.games.model import (
+    GAME_FACT,
     LINE_KEY,
     best_lines,
     fact_dimensions,
@@ -25,9 +26,16 @@ from tallyhouse.plans.games.model import (
     read_line_points,
     read_teams,
 )
-from tallyhouse.plans.players.model import LAST_SEASON, VERSIONS, player_versions, read_seasons
+from tallyhouse.plans.players.model import (
+    LAST_SEASON,
+    PLAYER_SCD,
+    VERSIONS,
+    player_versions,
+    read_seasons,
+)
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.raw import read_source
+from tallyhouse.sources.tables import Warehouse
 
 # Each shooting percentage with its makes and attempts.
 SHOTS = {"fg_pct": ("fgm", "fga"), "fg3_pct": ("fg3m", "fg3a"), "ft_pct": ("ftm", "fta")}
@@ -60,24 +68,23 @@ def _with_game(lines: DataFrame, source: str) -> DataFrame:
 
 
 @job
-def player_absence_report(spark: SparkSession, source: str) -> DataFrame:
+def player_absence_report(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Rank players, at home and away, by how often they were not with their team."""
-    by, flag = ["player_name", "is_playing_at_home"], "not_with_team"
-    dimensions = {name: value for name, value in fact_dimensions().items() if name in {*by, flag}}
-    fact = build_fact(
-        _lines(spark, source, ["player_name", "comment"]),
-        read_source(spark, source, "games"),
-        "game_id",
-        dimensions,
-        {"pts": F.col("pts")},
-    )
+    if warehouse:
+        fact = Warehouse(spark, warehouse).table(GAME_FACT).read_loaded()
+    else:
+        lines, games = _lines(spark, source, ["comment"]), read_source(spark, source, "games")
+        fact = build_fact(lines, games, "game_id", fact_dimensions(), {"pts": F.col("pts")})
     names = {
         "row_count": "num_games",
         "total": "total_points",
         "flagged": "bailed_num",
         "share": "bail_pct",
     }
-    rates = flag_rate(fact, [f"dim_{name}" for name in by], f"dim_{flag}", "m_pts")
+    by = ["dim_player_name", "dim_is_playing_at_home"]
+    rates = flag_rate(fact, by, "dim_not_with_team", "m_pts")
     return rates.withColumnsRenamed(names).orderBy(F.desc("bail_pct"))
 
 
@@ -157,14 +164,17 @@ def game_lines_with_team(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def game_lines_by_scd_version(
-    spark: SparkSession, source: str, as_of: int = LAST_SEASON
+    spark: SparkSession, source: str, as_of: int = LAST_SEASON, warehouse: str | None = None
 ) -> DataFrame:
     """Total the lines of each season by the class and activity that the player had at the time."""
     lines = _with_game(_lines(spark, source, ["player_name"]), source)
     per_player = lines.groupBy("player_name", "season", "player_id").agg(
         F.count("*").alias("lines"), F.sum("pts").alias("pts")
     )
-    versions = materialize(player_versions(read_seasons(spark, source), as_of))
+    if warehouse:
+        versions = Warehouse(spark, warehouse).table(PLAYER_SCD).partition(as_of)
+    else:
+        versions = materialize(player_versions(read_seasons(spark, source), as_of))
     return (
         version_at(per_player, versions, VERSIONS, "season")
         .groupBy("season", *VERSIONS.tracked)

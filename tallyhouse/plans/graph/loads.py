@@ -1,45 +1,24 @@
-"""Loading the property graph, and reading it back through its JSON properties."""
+"""Loading the property graph."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
-from tallyhouse.functions.json import json_text
-from tallyhouse.operators.graph.properties import dangling_ends, outgoing_edges
-from tallyhouse.operators.rows import union_all
-from tallyhouse.plans.games.model import read_teams
 from tallyhouse.plans.graph.model import (
     EDGES,
-    MEETING_FIGURES,
     MEMBERSHIP_EDGE_TYPES,
     PLAYER_EDGE_TYPES,
     VERTEX_TYPES,
     VERTICES,
-    game_vertices,
     membership_edges,
     player_edges,
-    player_meetings,
-    player_vertices,
-    team_vertices,
+    read_vertices,
 )
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Table, Warehouse
 
 
-def read_vertices(
-    spark: SparkSession, source: str, types: Iterable[str] = VERTEX_TYPES
-) -> DataFrame:
-    """The vertices of the given types, derived from the raw inputs."""
-    builders = {
-        "player": lambda: player_vertices(read_source(spark, source, "game_details")),
-        "team": lambda: team_vertices(read_teams(spark, source)),
-        "game": lambda: game_vertices(read_source(spark, source, "games")),
-    }
-    return union_all(builders[kind]() for kind in types)
-
-
 def _replace_types(table: Table, rows: DataFrame, types: Iterable[str]) -> DataFrame:
     partitions = [[kind] for kind in types]
     table.replace_partitions(rows, partitions)
@@ -74,48 +53,3 @@ def graph_membership_edges_load(
     """Store the edges from players to their games and teams."""
     rows = membership_edges(read_source(spark, source, "game_details"))
     return _replace_types(Warehouse(spark, warehouse).table(EDGES), rows, MEMBERSHIP_EDGE_TYPES)
-
-
-@job
-def graph_neighbour_report(spark: SparkSession, source: str) -> DataFrame:
-    """Set each player's games per point beside every edge that leads from them to a player."""
-    details, properties = read_source(spark, source, "game_details"), F.col("properties")
-    games = json_text(properties, "number_of_games").cast("double")
-    points = json_text(properties, "total_points").cast("double")
-    subject = {
-        "player_name": json_text(properties, "player_name"),
-        "games_to_points_ratio": games / F.when(points == 0, 1).otherwise(points),
-    }
-    edges = outgoing_edges(player_vertices(details), player_edges(details), "player", subject)
-    figures = ("subject_points", "num_games")
-    return edges.select(
-        "subject_identifier",
-        "player_name",
-        "object_identifier",
-        "edge_type",
-        "games_to_points_ratio",
-        F.json_tuple(properties, *figures).alias(*figures),
-    )
-
-
-@job
-def graph_dangling_ends(spark: SparkSession, source: str) -> DataFrame:
-    """List the games and teams that membership edges lead to although they have no vertex."""
-    edges = membership_edges(read_source(spark, source, "game_details"))
-    return dangling_ends(read_vertices(spark, source), edges)
-
-
-@job
-def graph_outgoing_totals(
-    spark: SparkSession, source: str, skip_namesakes: bool = True
-) -> DataFrame:
-    """Merge each player's outgoing edges of one type into a single row of totals.
-
-    Two lines with the same name, or one without a name, could be one person under two ids. Unless
-    told otherwise, such meetings are left out.
-    """
-    meetings = player_meetings(read_source(spark, source, "game_details"), skip_namesakes)
-    return meetings.groupBy(F.col("src").alias("player_id"), "edge_type").agg(
-        F.max("dst").alias("greatest_partner_id"),
-        *[F.sum(figure).alias(figure) for figure in MEETING_FIGURES],
-    )

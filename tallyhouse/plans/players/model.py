@@ -5,10 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arrays import last_element
 from tallyhouse.functions.numbers import classify_tiers
 from tallyhouse.operators.cumulative import Cumulation, cumulate_backfill
-from tallyhouse.operators.quality import require_none
 from tallyhouse.operators.rows import dedup_by_key
 from tallyhouse.operators.scd import Versioning, invalid_ranges, scd2_backfill
 from tallyhouse.sources.raw import PLAYER_ATTRIBUTES, read_source
@@ -60,11 +58,6 @@ PLAYERS = TableSpec(
 # Snapshots in which the newest attributes win. They cannot be continued from the others.
 RECENT_PLAYERS = replace(PLAYERS, name="players_recent")
 
-
-def _require_valid_ranges(versions: DataFrame) -> None:
-    require_none(invalid_ranges(versions, VERSIONS), "player_scd refuses overlapping ranges")
-
-
 PLAYER_SCD = TableSpec(
     name="player_scd",
     columns={
@@ -78,7 +71,7 @@ PLAYER_SCD = TableSpec(
     key=("player_name", "start_season", "current_season"),
     partition_by=("current_season",),
     enums={"scoring_class": SCORING_CLASSES},
-    checks=(_require_valid_ranges,),
+    checks={"invalid_range": lambda versions: invalid_ranges(versions, VERSIONS)},
 )
 
 
@@ -100,8 +93,7 @@ def read_corrections(spark: SparkSession, source: str) -> DataFrame:
 
 def classified(snapshots: DataFrame) -> DataFrame:
     """Add the ``scoring_class`` earned in the last season played."""
-    points = last_element(F.col("seasons"))["pts"]
-    tier = classify_tiers(points, SCORING_FLOORS, lowest=SCORING_CLASSES[0])
+    tier = classify_tiers(F.col("latest.pts"), SCORING_FLOORS, lowest=SCORING_CLASSES[0])
     return snapshots.withColumn("scoring_class", tier)
 
 

@@ -1,10 +1,11 @@
-"""Reports on careers."""
+"""Reports on careers. Given a ``warehouse``, they read its stored snapshots."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.operators.cumulative import (
+    Cumulation,
     comebacks,
     cumulate_snapshot,
     first_last_ratio,
@@ -14,6 +15,7 @@ from tallyhouse.operators.scd import change_flags, streak_ids
 from tallyhouse.plans.players.loads import ensure_snapshot
 from tallyhouse.plans.players.model import (
     LAST_SEASON,
+    PLAYERS,
     RECENT_CAREER,
     RECENT_PLAYERS,
     SCORING_CAREER,
@@ -25,6 +27,14 @@ from tallyhouse.plans.players.model import (
 from tallyhouse.sources.tables import Warehouse
 
 
+def _snapshot(
+    spark: SparkSession, source: str, career: Cumulation, season: int, warehouse: str | None
+) -> DataFrame:
+    if warehouse:
+        return Warehouse(spark, warehouse).table(PLAYERS).partition(season)
+    return cumulate_snapshot(read_seasons(spark, source), career, season)
+
+
 @job
 def players_snapshot_lookup(
     spark: SparkSession,
@@ -46,9 +56,11 @@ def players_snapshot_lookup(
 
 
 @job
-def player_first_last_ratio(spark: SparkSession, source: str, season: int = 2001) -> DataFrame:
+def player_first_last_ratio(
+    spark: SparkSession, source: str, season: int = 2001, warehouse: str | None = None
+) -> DataFrame:
     """Rank players by first-season points over latest-season points, so decliners come first."""
-    snapshot = cumulate_snapshot(read_seasons(spark, source), SCORING_CAREER, season)
+    snapshot = _snapshot(spark, source, SCORING_CAREER, season, warehouse)
     return (
         first_last_ratio(snapshot, SCORING_CAREER, "pts")
         .withColumnRenamed("ratio", "performance_ratio")
@@ -57,9 +69,11 @@ def player_first_last_ratio(spark: SparkSession, source: str, season: int = 2001
 
 
 @job
-def player_history_unnest(spark: SparkSession, source: str, season: int = 2000) -> DataFrame:
+def player_history_unnest(
+    spark: SparkSession, source: str, season: int = 2000, warehouse: str | None = None
+) -> DataFrame:
     """Turn the nested history of one snapshot back into one row per player and season."""
-    snapshot = cumulate_snapshot(read_seasons(spark, source), SEASON_HISTORY, season)
+    snapshot = _snapshot(spark, source, SEASON_HISTORY, season, warehouse)
     return unnest_history(snapshot, SEASON_HISTORY)
 
 

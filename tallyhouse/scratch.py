@@ -1,6 +1,8 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results that survive the loss of an executor: stored, or cached with lineage."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,3 +51,12 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass."""
     return materialize_and_measure(rows, F.count("*"))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the executors' cache during the block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

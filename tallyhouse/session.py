@@ -1,7 +1,8 @@
 """Starting a Spark session and keeping it busy. Jobs work with any other session too."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
@@ -28,6 +31,28 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of partitions for work that adaptive execution cannot size by itself.
+
+    That is the configured number of shuffle partitions. Where there is none it is the number of
+    cores, as Spark's default of 200 fits neither a laptop nor a large cluster.
+    """
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def sized_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Apply ``task_count`` during the block, for a stream, which keeps what it is started with."""
+    unset = spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    if unset:
+        spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import task_count
+from tallyhouse.session import task_count
 
 
 def write_bucketed(

@@ -19,7 +19,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.filesystem import FileSystem
-from tallyhouse.operators.quality import require_constraints
+from tallyhouse.operators.quality import Check, require_constraints
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.raw import ddl
 
@@ -37,7 +37,7 @@ class MissingLoadError(LookupError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's typed columns and its rules. Each of the ``checks`` raises to refuse a load.
+    """A table's typed columns and its rules: a key, allowed labels and further ``checks``.
 
     Rules are checked on each load alone, so the key should determine a row's partition.
     """
@@ -47,7 +47,7 @@ class TableSpec:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     enums: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    checks: Sequence[Callable[[DataFrame], None]] = ()
+    checks: Mapping[str, Check] = field(default_factory=dict)
 
 
 def _unique_name() -> str:
@@ -92,6 +92,12 @@ class Table:
         wanted = self._live if partitions is None else set(map(_partition, partitions))
         return self._scan({partition: self._live.get(partition, []) for partition in wanted})
 
+    def read_loaded(self) -> DataFrame:
+        """The whole table, which must have been published at least once."""
+        if not self._version:
+            raise MissingLoadError(f"{self.spec.name} has not been loaded")
+        return self.read()
+
     def partition(self, *values: Any) -> DataFrame:
         """One partition, which must have been published. No other is listed or opened."""
         if not self.has_partition(*values):
@@ -111,10 +117,7 @@ class Table:
         writer = rows.selectExpr(*casts).write.partitionBy(*spec.partition_by)
         writer.parquet(f"{self.folder}/{load}")
         staged = self._partition_folders(load)
-        written = self._scan(staged)
-        require_constraints(written, spec.name, spec.key, spec.enums)
-        for check in spec.checks:
-            check(written)
+        require_constraints(self._scan(staged), spec.name, spec.key, spec.enums, spec.checks)
         return staged
 
     def publish(self, folders: Folders, progress: Progress | None = None) -> None:

@@ -12,7 +12,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.skew import task_count
+from tallyhouse.session import task_count
 from tallyhouse.sources.raw import SOURCE_COLUMNS, ddl
 
 # From a request row to its status and body. The status is None if no reply came.

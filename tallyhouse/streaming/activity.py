@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.arrays import element
-from tallyhouse.functions.dates import utc_midnight
 from tallyhouse.operators.datelist import active_days, datelists, merge_datelists
 from tallyhouse.operators.layout import clustered
 from tallyhouse.operators.metric_arrays import add_slots
@@ -23,7 +22,8 @@ from tallyhouse.plans.activity.model import (
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.replay import DELIVERIES, Writer, in_time_order, replay
-from tallyhouse.streaming.sinks import add_batch_once, batch_writer
+from tallyhouse.streaming.sinks import batch_writer, once_per_batch
+from tallyhouse.streaming.windows import closing_daily_metric
 
 # A user's day has one row, plus one for each earlier date on which hits arrived ahead of it.
 DAILY_SITE_HITS = TableSpec(
@@ -55,23 +55,9 @@ USER_DATELISTS = TableSpec(
 def daily_site_hits_writer(
     events: DataFrame, warehouse: Warehouse, delay_days: int = 1
 ) -> DataStreamWriter:
-    """Count hits per user and day, and close a day ``delay_days`` after it ends.
-
-    Events must come in ``received_at`` order. Whether a hit is too late follows from its own two
-    times, never from the batch that it falls into; the watermark only frees closed days. A hit
-    dated in the future is counted under the day of its arrival, so that one wrong clock cannot
-    close days that are still open.
-    """
-    table, arrival = warehouse.table(DAILY_SITE_HITS), F.to_date("received_at")
-    counts = (
-        dated_hits(events)
-        .where(F.datediff(arrival, "date") <= delay_days)
-        .withColumn("counted_on", F.least("date", arrival))
-        .withColumn("clock", utc_midnight(F.col("counted_on")))
-        .withWatermark("clock", f"{delay_days} days")
-        .groupBy(F.window("clock", "1 day"), *DAILY_SITE_HITS.key)
-        .agg(F.count("*").alias("site_hits"))
-    )
+    """Count hits per user and day as they are received, until ``delay_days`` after that day."""
+    table, hits = warehouse.table(DAILY_SITE_HITS), F.count("*").alias("site_hits")
+    counts = closing_daily_metric(dated_hits(events), "user_id", "received_at", hits, delay_days)
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return clustered(upsert(stored, changes, DAILY_SITE_HITS.key), ["date"])
@@ -80,7 +66,7 @@ def daily_site_hits_writer(
         counts,
         warehouse,
         DAILY_SITE_HITS.name,
-        prepare=lambda batch: batch.drop("window"),
+        prepare=lambda batch: batch,
         store=lambda changes, _: table.merge(changes, combine),
     ).outputMode("update")
 
@@ -120,13 +106,17 @@ def user_datelist_writer(events: DataFrame, warehouse: Warehouse) -> DataStreamW
 
 def array_metrics_writer(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Add each batch's hits to the monthly arrays, exactly once."""
-    table = warehouse.table(ARRAY_METRICS)
+    table, add = warehouse.table(ARRAY_METRICS), partial(add_slots, key="user_id")
+
+    def store(increments: DataFrame, number: int) -> None:
+        once_per_batch(table, number, partial(table.merge, increments, add))
+
     return batch_writer(
         dated_hits(events),
         warehouse,
         ARRAY_METRICS.name,
         prepare=lambda batch: user_arrays(batch, SITE_HITS),
-        store=partial(add_batch_once, table, partial(add_slots, key="user_id")),
+        store=store,
     )
 
 

@@ -12,10 +12,11 @@ from tallyhouse.operators.graph.pairs import large_sides, same_side_edges
 from tallyhouse.operators.rows import dedup_by_key
 from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, LINE_RANKING, game_fact
 from tallyhouse.plans.graph.model import ROSTERS
+from tallyhouse.scratch import cached
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.replay import DELIVERIES, in_any_order, replay
-from tallyhouse.streaming.sinks import add_batch_once, batch_writer
+from tallyhouse.streaming.sinks import batch_writer, once_per_batch
 
 # The raw columns that help to decide between revisions but have no copy in the fact. The stream
 # stores them beside the fact's own columns, where other readers of the table do not see them.
@@ -62,7 +63,7 @@ def game_fact_writer(
 def teammate_edges_writer(details: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Record each batch's new roster entries, and add the shared games that they complete.
 
-    Only the games that a batch adds to are paired again.
+    A new entry is paired with its roster; entries that were paired before are not paired again.
     """
     rosters, edges = warehouse.table(ROSTER_ENTRIES), warehouse.table(TEAMMATE_EDGES)
 
@@ -71,12 +72,14 @@ def teammate_edges_writer(details: DataFrame, warehouse: Warehouse) -> DataStrea
         return both.groupBy(*TEAMMATE_EDGES.key).agg(F.sum("num_games").alias("num_games"))
 
     def store(entries: DataFrame, number: int) -> None:
-        unseen = entries.join(rosters.read(), list(LINE_KEY), "left_anti")
-        rosters.append(unseen.withColumn("batch", F.lit(number)))
-        known, counted = rosters.read(), F.col("batch") < number
-        touched = known.join(known.where(~counted), "game_id", "left_semi")
-        gains = same_side_edges(touched, ROSTERS, large_sides(touched, ROSTERS), counted)
-        add_batch_once(edges, combine, gains.toDF(*TEAMMATE_EDGES.columns), number)
+        counted = F.col("batch") < number
+        earlier = rosters.read().where(counted).join(entries, "game_id", "left_semi")
+        together = earlier.unionByName(entries.withColumn("batch", F.lit(number)))
+        with cached(together.groupBy(*LINE_KEY).agg(F.min("batch").alias("batch"))) as touched:
+            once_per_batch(rosters, number, partial(rosters.append, touched.where(~counted)))
+            pairs = same_side_edges(touched, ROSTERS, large_sides(touched, ROSTERS), counted)
+            gains = pairs.toDF(*TEAMMATE_EDGES.columns)
+            once_per_batch(edges, number, partial(edges.merge, gains, combine))
 
     return batch_writer(
         details,

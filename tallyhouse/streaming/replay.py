@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tallyhouse.filesystem import FileSystem
+from tallyhouse.session import sized_shuffles
 from tallyhouse.sources.tables import Warehouse
 
 Writer = Callable[[DataFrame, Warehouse], DataStreamWriter]
@@ -45,7 +46,9 @@ def replay(
 
     def catch_up() -> None:
         stream = arriving_files(spark, inbox, rows.schema)
-        writer(stream, warehouse).trigger(availableNow=True).start().awaitTermination()
+        with sized_shuffles(spark):
+            query = writer(stream, warehouse).trigger(availableNow=True).start()
+        query.awaitTermination()
 
     if "_SUCCESS" not in files.names_in(waiting):
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.scratch import cached
 from tallyhouse.sources.tables import Table, Warehouse
 
 
@@ -22,22 +23,17 @@ def batch_writer(
     """
 
     def process(batch: DataFrame, number: int) -> None:
-        changes = prepare(batch).persist()
-        try:
+        with cached(prepare(batch)) as changes:
             store(changes, number)
-        finally:
-            changes.unpersist()
 
     progress = f"{warehouse.folder}/streams/{name}/progress"
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(process)
 
 
-def add_batch_once(
-    table: Table,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    increments: DataFrame,
-    number: int,
-) -> None:
-    """Merge increments that must not count twice. The batch number is published along with them."""
+def once_per_batch(table: Table, number: int, write: Callable[..., object]) -> None:
+    """Call ``write(progress=...)`` unless the table has taken this batch already.
+
+    This is for writes that must not be repeated. They publish the batch number with their rows.
+    """
     if number > table.progress.get("last_batch", -1):
-        table.merge(increments, combine, progress={"last_batch": number})
+        write(progress={"last_batch": number})

@@ -1,7 +1,7 @@
 import pytest
 
 from tallyhouse.operators.facts import shared_view
-from tallyhouse.operators.quality import DataQualityError, key_report, require_same_rows
+from tallyhouse.operators.quality import DataQualityError, key_report, summarise_copies
 from tallyhouse.operators.rows import dedup_by_key, upsert
 from tests.support import assert_same_rows, plan_of
 
@@ -47,8 +47,8 @@ def test_null_keys_do_not_count_as_repeats(spark):
 def test_a_faulty_copy_is_refused(spark, copy):
     original = spark.createDataFrame([(1, 5, None), (1, 5, None), (2, 0, 0)], SCHEMA)
     copies = {"true": original, "faulty": spark.createDataFrame(copy, SCHEMA)}
-    with pytest.raises(DataQualityError, match="faulty differs"):
-        require_same_rows(original, copies)
+    with pytest.raises(DataQualityError, match="a copy differs"):
+        summarise_copies(original, copies, "id")
 
 
 def test_a_shared_view_is_released_even_after_an_error(spark):

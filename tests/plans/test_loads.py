@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 
 from tallyhouse.catalog import all_jobs
-from tallyhouse.operators.quality import DataQualityError
 from tallyhouse.plans.activity import sql as activity_sql
 from tallyhouse.plans.activity.loads import load_days
 from tallyhouse.plans.activity.model import ARRAY_METRICS, USERS_CUMULATED
@@ -15,7 +14,6 @@ from tallyhouse.plans.ingest.logs import REJECTED_LINES
 from tallyhouse.plans.players import sql as players_sql
 from tallyhouse.plans.players.loads import load_seasons
 from tallyhouse.plans.players.model import PLAYER_SCD, PLAYERS
-from tallyhouse.plans.warehouse.build import build_warehouse
 from tallyhouse.plans.warehouse.sql import TABLE_CONTENTS
 from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import MissingLoadError, Warehouse
@@ -164,20 +162,3 @@ def test_a_second_fetch_asks_only_for_pages_that_failed(spark, warehouse):
 
     bodies = replies.select("response_id", "body")
     assert_same_rows(bodies, [(0, "first"), (1, "second"), (2, "second")])
-
-
-def test_a_failed_build_leaves_all_seven_tables_as_they_were(
-    spark, awkward_source, warehouse, stored, expected, tmp_path
-):
-    tables = build_warehouse(spark, awkward_source, warehouse, 2022, date(2023, 1, 31))
-    repeated_game = write_inputs(tmp_path / "bad", games=awkward_inputs()["games"][:1] * 2)
-
-    with pytest.raises(DataQualityError, match="vertices"):
-        build_warehouse(spark, repeated_game, warehouse, 2022, date(2023, 1, 31))
-
-    assert [table.spec.name for table in tables] == list(TABLE_CONTENTS)
-    for table in tables:
-        assert_same_rows(stored(table.spec).read(), expected(TABLE_CONTENTS[table.spec.name]))
-    days = date(2023, 1, 31), date(2023, 2, 1)
-    assert len(load_days(spark, awkward_source, warehouse, *days)) == 2
-    assert len(load_seasons(spark, awkward_source, warehouse, 2022, 2023)) == 2

@@ -9,9 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.catalog import all_jobs
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming import sql
 from tallyhouse.streaming.activity import stream_daily_site_hits
-from tests.support import assert_same_rows, run_sql, write_inputs
+from tests.support import assert_same_rows, run_sql, sql_of, write_inputs
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -40,7 +39,7 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(
         STREAMS[name](spark, awkward_source, deliveries=2, warehouse=warehouse)
     result = STREAMS[name](spark, awkward_source, deliveries=2, warehouse=warehouse)
 
-    assert_same_rows(result, run_sql(awkward_source, getattr(sql, name.upper()))[1])
+    assert_same_rows(result, run_sql(awkward_source, sql_of(STREAMS[name]))[1])
 
 
 def test_a_hit_from_the_future_closes_no_day_and_closed_days_are_freed(spark, tmp_path, warehouse):

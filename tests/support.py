@@ -1,5 +1,6 @@
 """Building inputs and comparing results."""
 
+import importlib
 import math
 from pathlib import Path
 
@@ -31,6 +32,12 @@ def write_inputs(folder, **tables):
     return str(folder)
 
 
+def sql_of(job):
+    """The SQL that restates a job: the constant of its name in its package's ``sql`` module."""
+    package = job.__module__.rpartition(".")[0]
+    return getattr(importlib.import_module(f"{package}.sql"), job.__name__.upper())
+
+
 def run_sql(source, sql):
     """The column names and rows of a DuckDB query over the raw inputs in ``source``."""
     with duckdb.connect() as database:

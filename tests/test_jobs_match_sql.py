@@ -1,12 +1,11 @@
 """Every job against its SQL statement: on ordinary inputs, on awkward ones and on none."""
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.catalog import all_jobs
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql, sql_of
 
 JOBS = all_jobs()
 
@@ -19,11 +18,6 @@ WITHOUT_SQL = {
 }
 
 
-def sql_of(name):
-    package = JOBS[name].__module__.rpartition(".")[0]
-    return getattr(importlib.import_module(f"{package}.sql"), name.upper())
-
-
 @pytest.fixture(scope="module", params=["small_source", "awkward_source", "empty_source"])
 def source(request):
     return request.getfixturevalue(request.param)
@@ -51,6 +45,6 @@ def test_job(name, source, outcomes):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "EvalPython" not in plan or name == "custom_measure_by_player"
     if name not in WITHOUT_SQL:
-        expected_columns, expected_rows = run_sql(source, sql_of(name))
+        expected_columns, expected_rows = run_sql(source, sql_of(JOBS[name]))
         assert columns == expected_columns
         assert_same_rows(rows, expected_rows)
