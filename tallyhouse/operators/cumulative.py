@@ -96,8 +96,8 @@ def cumulate_snapshot(rows: DataFrame, shape: Cumulation, as_of: int) -> DataFra
         pick(name, F.when(F.isnotnull(name), F.col(shape.period))).alias(name)
         for name in shape.attributes
     ]
-    history = F.sort_array(F.collect_list(shape.entry())).alias(shape.history)
-    known = distinct_periods(rows.where(F.col(shape.period) <= as_of), shape)
+    history = F.sort_array(F.collect_set(shape.entry())).alias(shape.history)
+    known = rows.where(F.col(shape.period) <= as_of)
     entities = known.groupBy(*shape.keys).agg(history, *attributes)
     return _as_snapshot(entities, shape, F.lit(as_of))
 

@@ -24,9 +24,10 @@ meetings AS (
 
 TEAMMATES = """
 players AS (SELECT DISTINCT player_id FROM game_details),
+listed AS (SELECT DISTINCT game_id, team_id, player_id FROM game_details),
 arcs AS MATERIALIZED (
     SELECT a.player_id AS src, b.player_id AS dst, count(DISTINCT game_id) AS weight
-    FROM game_details AS a JOIN game_details AS b USING (game_id, team_id)
+    FROM listed AS a JOIN listed AS b USING (game_id, team_id)
     WHERE a.player_id <> b.player_id
     GROUP BY ALL
 )"""

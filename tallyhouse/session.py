@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let the repeated steps of loops, loaders and streams reuse code that is compiled already.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for each column expression makes building a plan 5x slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
