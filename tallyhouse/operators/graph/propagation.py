@@ -1,63 +1,93 @@
 """Values that flow between the neighbours of a group graph, in proportion to their weights."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph.group_graph import Crowds, GroupGraph
-from tallyhouse.operators.rows import top_rows_per_key
+from tallyhouse.operators.rows import top_rows_per_key, union_all
 from tallyhouse.operators.skew import MAX_KEY_ROWS, repeated_join
 from tallyhouse.scratch import materialize
 
 # State is stored this often, so that neither the plan nor the work redone after a loss grows.
-ITERATIONS_PER_STORE = 5
+SHUFFLES_PER_STORE = 7
 
 
 def _iterate(
-    graph: GroupGraph, state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int, store_every: int
 ) -> DataFrame:
     for done in range(1, iterations + 1):
         state = step(state)
-        # With crowds a step reads its state several times, and so needs it stored.
-        if graph.crowds or done % ITERATIONS_PER_STORE == 0 or done == iterations:
+        if done % store_every == 0 or done == iterations:
             state = materialize(state)
     return state
 
 
-def _received_in_crowds(crowds: Crowds, offers: DataFrame) -> DataFrame:
-    """The ``amount`` that each ``id`` gets if all give their ``offer`` once per shared crowd."""
-    totals = crowds.members.join(offers, "id").groupBy("cohort").agg(F.sum("offer").alias("total"))
-    pooled = crowds.along_links(totals).groupBy("cohort").agg(F.expr("sum(shared * total) AS pool"))
-    members = crowds.to_members(pooled).join(offers, "id")
-    return members.selectExpr("id", "pool - own * offer AS amount")
+def _strengths(graph: GroupGraph) -> DataFrame:
+    """Each ``id`` that has neighbours, with the sum of its weights to them as ``strength``."""
+    weights = graph.arcs.selectExpr("src AS id", "weight")
+    if crowds := graph.crowds:
+        met = crowds.links.groupBy("cohort").agg(F.expr("sum(shared * size) AS met"))
+        weights = weights.union(crowds.to_members(met).selectExpr("id", "met - own"))
+    totals = weights.groupBy("id").agg(F.sum("weight").alias("strength"))
+    return materialize(totals.where("strength > 0"))
+
+
+def _holder(graph: GroupGraph, column: str) -> Column:
+    """What holds a score. A cohort bears the id of a member, so with crowds ids need a tag."""
+    if not graph.crowds:
+        return F.col(column)
+    return F.struct(F.col(column).alias("id"), F.lit(column in ("cohort", "other")).alias("pooled"))
+
+
+def _moves(graph: GroupGraph, strengths: DataFrame) -> list[DataFrame]:
+    """The moves of one iteration, each passing a ``share`` from a ``holder`` to the ``next``.
+
+    Along arcs one move is enough. Through crowds, scores are pooled per cohort, passed along the
+    links and handed out to the members, less what each would get back from itself.
+    """
+
+    def move(rows: DataFrame, sender: str, receiver: str, share: str) -> DataFrame:
+        ends = _holder(graph, sender), _holder(graph, receiver)
+        return rows.select(*ends, F.expr(share).cast("double")).toDF("holder", "next", "share")
+
+    arcs = graph.arcs.withColumnRenamed("src", "id").join(strengths, "id")
+    along_arcs = move(arcs, "id", "dst", "weight / strength")
+    if not graph.crowds:
+        return [along_arcs]
+    members, waiting = graph.crowds.members.join(strengths, "id"), move(strengths, "id", "id", "1")
+    pooling = move(members, "id", "cohort", "1 / strength")
+    return [
+        union_all([along_arcs, pooling, move(members, "id", "id", "-own / strength")]),
+        union_all([waiting, move(graph.crowds.links, "cohort", "other", "shared")]),
+        union_all([waiting, move(members, "cohort", "id", "1")]),
+    ]
 
 
 def pagerank(
     graph: GroupGraph, iterations: int, damping: float = 0.85, max_rows: int = MAX_KEY_ROWS
 ) -> DataFrame:
     """The ``score`` of each ``id``. Scores start at 1, where a vertex without neighbours stays."""
-    crowds = graph.crowds
-    weights = graph.arcs.selectExpr("src AS id", "weight AS amount")
-    if crowds:
-        ones = crowds.members.selectExpr("id", "1 AS offer")
-        weights = weights.unionByName(_received_in_crowds(crowds, ones))
-    totals = weights.groupBy("id").agg(F.sum("amount").alias("strength"))
-    strengths = materialize(totals.where("strength > 0"))
-    shares = graph.arcs.withColumnRenamed("src", "id").join(strengths, "id")
-    shares = shares.selectExpr("id", "dst", "weight / strength AS share")
-    score = (1 - damping + damping * F.sum("amount")).alias("score")
-
-    with repeated_join(shares, ["id"], ["dst"], max_rows) as along_arcs:
+    strengths = _strengths(graph)
+    receiver, received = F.col("next").alias("holder"), F.expr("sum(share * score) AS score")
+    damped = 1 - damping + damping * F.col("score")
+
+    with ExitStack() as caches:
+        moves = [
+            caches.enter_context(repeated_join(move, ["holder"], ["next"], max_rows))
+            for move in _moves(graph, strengths)
+        ]
 
         def step(scores: DataFrame) -> DataFrame:
-            received = along_arcs(scores).selectExpr("dst AS id", "share * score AS amount")
-            if crowds:
-                offers = scores.join(strengths, "id").selectExpr("id", "score / strength AS offer")
-                received = received.unionByName(_received_in_crowds(crowds, offers))
-            return received.groupBy("id").agg(score)
+            for move in moves:
+                scores = move(scores).groupBy(receiver).agg(received)
+            return scores.withColumn("score", damped)
 
-        scores = _iterate(graph, strengths.selectExpr("id", "1D AS score"), step, iterations)
+        start = strengths.select(_holder(graph, "id"), F.lit(1.0)).toDF("holder", "score")
+        scores = _iterate(start, step, iterations, SHUFFLES_PER_STORE // len(moves))
+    scores = scores.select("holder.id" if graph.crowds else "holder", "score").toDF("id", "score")
     return graph.for_every_vertex(scores).fillna({"score": 1.0})
 
 
@@ -103,5 +133,8 @@ def label_propagation(
                 votes = _with_crowd_votes(graph.crowds, labels, votes)
             return votes.groupBy("id").agg(winner)
 
-        labels = _iterate(graph, graph.vertices.selectExpr("id", "id AS label"), step, iterations)
+        # With crowds a step reads its labels several times, and so needs them stored.
+        store_every = 1 if graph.crowds else SHUFFLES_PER_STORE // 2
+        start = graph.vertices.selectExpr("id", "id AS label")
+        labels = _iterate(start, step, iterations, store_every)
     return graph.for_every_vertex(labels).withColumn("label", F.coalesce("label", "id"))

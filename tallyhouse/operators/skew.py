@@ -130,6 +130,8 @@ def repeated_join(
     """
     salting = _Salting(rows, keys, varying, max_rows)
     with cached(spread(salting.rows, salting.on)) as placed:
+        # Only once the cache is filled does the planner know how it is partitioned.
+        placed.count()
 
         def join(other: DataFrame) -> DataFrame:
             partner = salting.partner(other).hint("shuffle_hash")

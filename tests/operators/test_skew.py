@@ -50,6 +50,14 @@ def test_a_repeated_join_spreads_the_hot_key(rows, lookup):
     assert len({row.task for row in joined if row.key == 0}) >= 4
 
 
+@pytest.mark.parametrize("max_rows", [20, ROWS])
+def test_a_repeated_join_shuffles_only_the_other_side(rows, lookup, max_rows):
+    with skew.repeated_join(rows, ["key"], ["id"], max_rows) as join:
+        above_the_cache, found, _ = plan_of(join(lookup)).partition("InMemoryTableScan")
+
+    assert found and "Exchange" not in above_the_cache
+
+
 def test_distinct_counts_add_up_over_salts_of_their_own_column(rows):
     distinct, lowest = F.count_distinct("value"), F.min("id")
     aggregates = {"values": (distinct, F.sum), "lowest": (lowest, F.min)}
