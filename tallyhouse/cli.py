@@ -4,15 +4,15 @@ import argparse
 import inspect
 import logging
 import sys
-import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.catalog import Job, all_jobs
+from tallyhouse.catalog import all_jobs
 from tallyhouse.operators.quality import DataQualityError
 from tallyhouse.plans.activity.loads import load_days
+from tallyhouse.plans.ingest.api import fetch_pages
 from tallyhouse.plans.players.loads import load_seasons
 from tallyhouse.plans.warehouse.views import query
 from tallyhouse.session import build_session
@@ -23,28 +23,37 @@ from tallyhouse.sources.tables import MissingLoadError
 OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
-def _add_options(parser: argparse.ArgumentParser, function: Job) -> None:
+def _option_settings(annotation: object) -> dict | None:
+    """How argparse reads a parameter of this type, if it can."""
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    for kind, parse in OPTION_TYPES.items():
+        if annotation in (kind, kind | None):
+            return {"type": parse}
+        if annotation == tuple[kind, ...]:
+            return {"type": parse, "nargs": "+"}
+    return None
+
+
+def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     """Offer each of a function's plainly typed parameters as an option."""
     for parameter in inspect.signature(function).parameters.values():
-        kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
-        flag = f"--{parameter.name.replace('_', '-')}"
-        required = parameter.default is inspect.Parameter.empty
-        settings = {"required": True}
-        if not required:
-            settings = {"default": parameter.default, "help": "default: %(default)s"}
-        if kind is bool:
-            parser.add_argument(flag, action=argparse.BooleanOptionalAction, **settings)
-        elif kind in OPTION_TYPES:
-            several = "+" if typing.get_origin(parameter.annotation) is tuple else None
-            parser.add_argument(flag, type=OPTION_TYPES[kind], nargs=several, **settings)
+        settings = _option_settings(parameter.annotation)
+        if settings is None:
+            continue
+        if parameter.default is inspect.Parameter.empty:
+            settings["required"] = True
+        else:
+            settings |= {"default": parameter.default, "help": "default: %(default)s"}
+        parser.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A command for each range loader, for SQL and for each job, described by its docstring."""
+    """A command for each loader, for SQL and for each job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for function in (load_seasons, load_days, query, *all_jobs().values()):
+    for function in (load_seasons, load_days, fetch_pages, query, *all_jobs().values()):
         text = inspect.getdoc(function).replace("``", "")
         summary = text.splitlines()[0]
         command = commands.add_parser(function.__name__, help=summary, description=text)

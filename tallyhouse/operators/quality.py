@@ -39,6 +39,11 @@ def _outside(name: str, labels: Sequence[str]) -> Column:
     return ~F.col(name).isin(list(labels)) & F.isnotnull(name)
 
 
+def _row_hash(columns: Sequence[str]) -> Column:
+    # Hashes skip nulls, so the null flags keep a value from passing in a neighbouring column.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def key_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that says whether ``key`` could be the primary key.
 
@@ -60,8 +65,11 @@ def key_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys with several rows: their ``row_count``, and how many ``distinct_versions`` these are."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    """Keys with several rows: their ``row_count``, and how many ``distinct_versions`` these are.
+
+    A key's versions are told apart by a 64-bit hash, so only keys and hashes are shuffled.
+    """
+    versions = rows.groupBy(*key, _row_hash(rows.columns)).agg(F.count("*").alias("_copies"))
     per_key = versions.groupBy(*key).agg(
         F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_versions")
     )
@@ -122,9 +130,7 @@ def require_constraints(
 
 def fingerprint(columns: Sequence[str]) -> Column:
     """Aggregate: the row count and the sum of 64-bit row hashes, whatever the order of the rows."""
-    # Hashes skip nulls, so the null flags keep a value from passing in a neighbouring column.
-    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
-    total = F.sum(row_hash.cast("decimal(28,0)"))
+    total = F.sum(_row_hash(columns).cast("decimal(28,0)"))
     return F.struct(F.count("*").alias("rows"), total.alias("hashes"))
 
 

@@ -16,7 +16,7 @@ from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
 from tallyhouse.sources.raw import SOURCE_COLUMNS, read_source
 from tallyhouse.sources.tables import TableSpec, Warehouse
-from tallyhouse.sources.web import Client, fetch_all
+from tallyhouse.sources.web import Client, fetch_all, url_client
 
 GAME_FIELDS = SOURCE_COLUMNS["games"]
 LINE_FIELDS = {
@@ -62,6 +62,18 @@ def store_responses(
     return responses.read()
 
 
+def fetch_pages(
+    spark: SparkSession, url: str, pages: int, warehouse: str, tasks: int = 8, threads: int = 4
+) -> DataFrame:
+    """Fetch pages 1 to ``pages`` of a service in parallel, and store the raw responses.
+
+    ``url`` holds ``{page}`` where the page number goes. Pages stored already are not fetched again.
+    """
+    address = F.replace(F.lit(url), F.lit("{page}"), F.col("id").cast("string"))
+    requests = spark.range(1, pages + 1).select("id", address).toDF("response_id", "url")
+    return store_responses(requests, url_client(), warehouse, tasks=tasks, threads=threads)
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each reply's parsed ``document``, or a ``reject_reason``. Only rejects keep a body."""
     status, body = F.col("http_status"), F.col("body")

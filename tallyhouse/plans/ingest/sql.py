@@ -17,7 +17,7 @@ unquoted AS (
             FOR f IN [part.a, part.b, part.c, part.d, part.e]] AS field
     FROM matched
 ),
-judged AS (
+checked AS (
     SELECT line_id,
            CASE WHEN NOT well_formed THEN 'bad_fields'
                 WHEN NOT regexp_full_match(field[1], '\d{{1,38}}') THEN 'bad_user_id'
@@ -31,7 +31,7 @@ judged AS (
 )
 SELECT line_id, kept[1]::DECIMAL(38, 0) AS user_id, kept[2]::TIMESTAMP AS event_time,
        kept[3] AS host, kept[4] AS url, kept[5] AS referrer, reject_reason
-FROM judged
+FROM checked
 """
 
 

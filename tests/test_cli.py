@@ -1,8 +1,10 @@
+import json
 from datetime import date
 
 import pytest
 
 from tallyhouse.cli import build_parser, main
+from tests.support import assert_same_rows
 
 
 def test_parameters_become_typed_options():
@@ -35,3 +37,16 @@ def test_sql_sees_what_a_job_has_stored(spark, awkward_source, warehouse, capsys
 
     assert main(["query", "--warehouse", warehouse, "--sql", sql]) == 0
     assert "4 teams|" in capsys.readouterr().out
+
+
+def test_fetched_pages_can_be_flattened(spark, tmp_path, warehouse):
+    for page in (1, 2):
+        reply = {"games": [{"game_id": page, "lines": [{"pts": 7}]}]}
+        (tmp_path / f"{page}.json").write_text(json.dumps(reply))
+    fetch = ["fetch_pages", "--url", tmp_path.as_uri() + "/{page}.json", "--pages=2"]
+
+    main([*fetch, "--warehouse", warehouse, "--output", f"{tmp_path}/api_responses.parquet"])
+    main(["api_box_scores_flatten", "--source", str(tmp_path), "--output", f"{tmp_path}/lines"])
+
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    assert_same_rows(lines.select("response_id", "game_id", "pts"), [(1, 1, 7), (2, 2, 7)])
