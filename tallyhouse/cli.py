@@ -17,7 +17,7 @@ from tallyhouse.plans.players.loads import load_seasons
 from tallyhouse.plans.warehouse.views import query
 from tallyhouse.session import build_session
 from tallyhouse.sources.raw import SourceError
-from tallyhouse.sources.tables import MissingLoadError
+from tallyhouse.sources.tables import LoadOrderError
 
 # How the text of an option becomes a parameter of each type. Other types are for Python callers.
 OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat}
@@ -72,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         result = function(build_session(options.pop("master")), **options)
-    except (DataQualityError, MissingLoadError, SourceError) as refusal:
+    except (DataQualityError, LoadOrderError, SourceError) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
     if not isinstance(result, DataFrame):

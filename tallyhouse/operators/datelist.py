@@ -35,8 +35,8 @@ def datelist_snapshot(activity: DataFrame, key: str, as_of: date) -> DataFrame:
 
 def datelist_step(previous: DataFrame, activity: DataFrame, key: str, day: date) -> DataFrame:
     """The snapshot of ``day``, from the ``previous`` one and that day's activity alone."""
-    today = active_days(activity.where(F.col("date") == day), key)
-    arrivals = today.select(key, F.array("date").alias("_new"))
+    today = activity.where(F.col("date") == day).select(key).distinct()
+    arrivals = today.withColumn("_new", F.lit([day]))
     return (
         previous.select(key, "dates_active")
         .join(arrivals, key, "full")

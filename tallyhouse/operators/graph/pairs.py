@@ -75,36 +75,28 @@ def _pairs(members: DataFrame, keys: Sequence[str], large: DataFrame | None) ->
     )
 
 
-def encounters(
-    rows: DataFrame,
-    shape: Grouping,
-    measure: str,
-    order: Sequence[str],
-    apart_by: str | None = None,
-) -> DataFrame:
+def encounters(rows: DataFrame, shape: Grouping, measure: str, order: Sequence[str]) -> DataFrame:
     """Sum up how two members met, separately for meetings on the ``same_side`` and the others.
 
-    Of a member's rows in one group, the greatest by ``order`` counts. Two rows meet only if they
-    are known to differ in ``apart_by``, which by default is the member itself. The result has
-    ``src`` (the greater id), ``dst``, ``same_side`` (false if either side is null), the number of
-    ``groups``, and each one's summed measure as ``src_total`` and ``dst_total``.
+    Of a member's rows in one group, the greatest by ``order`` counts. The result has ``src`` (the
+    greater id), ``dst``, ``same_side`` (false if either side is null), the number of ``groups``,
+    and each one's summed measure as ``src_total`` and ``dst_total``.
     """
-    roles = {"id": shape.member, "side": shape.side, "measure": measure, "mark": apart_by}
-    roles = {role: column for role, column in roles.items() if column}
-    narrow = rows.select(*dict.fromkeys([shape.group, *order, *roles.values()]))
-    members = dedup_by_key(narrow, [shape.group, shape.member], order).select(
-        shape.group,
-        F.lit(True).alias("fresh"),
-        *[F.col(column).alias(role) for role, column in roles.items()],
+    appearance = [shape.group, shape.member]
+    narrow = rows.select(*dict.fromkeys([*appearance, *order, shape.side, measure]))
+    members = (
+        dedup_by_key(narrow, appearance, order)
+        .select(*appearance, shape.side, measure, F.lit(True))
+        .toDF(shape.group, "id", "side", "measure", "fresh")
     )
-    pairs = _pairs(members, [shape.group], _large(rows, [shape.group], shape))
-    if apart_by:
-        pairs = pairs.where("first.mark <> second.mark")
-    same_side = F.expr("(first.side = second.side) IS TRUE").alias("same_side")
-    return pairs.groupBy("src", "dst", same_side).agg(
-        F.count("*").alias("groups"),
-        F.sum("first.measure").alias("src_total"),
-        F.sum("second.measure").alias("dst_total"),
+    return (
+        _pairs(members, [shape.group], _large(rows, [shape.group], shape))
+        .groupBy("src", "dst", F.expr("(first.side = second.side) IS TRUE").alias("same_side"))
+        .agg(
+            F.count("*").alias("groups"),
+            F.sum("first.measure").alias("src_total"),
+            F.sum("second.measure").alias("dst_total"),
+        )
     )
 
 

@@ -11,7 +11,7 @@ from tallyhouse.functions.arrays import array_total, concat_arrays
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.datelist import datelists, merge_datelists
 from tallyhouse.operators.metric_arrays import monthly_arrays, overlay_slots
-from tallyhouse.plans.activity.loads import ensure_datelists, ensure_metric
+from tallyhouse.plans.activity.loads import ONE_DAY, ensure_datelists, ensure_metric, loaded_through
 from tallyhouse.plans.activity.model import (
     ARRAY_METRICS,
     AS_OF,
@@ -22,7 +22,7 @@ from tallyhouse.plans.activity.model import (
 )
 from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
-from tallyhouse.sources.tables import Table, Warehouse
+from tallyhouse.sources.tables import LoadOrderError, Table, Warehouse
 
 
 def merge_recounts(arrays: Table, users: Table, recounts: DataFrame, as_of: date) -> None:
@@ -30,7 +30,10 @@ def merge_recounts(arrays: Table, users: Table, recounts: DataFrame, as_of: date
 
     ``recounts`` holds the full ``value`` of each ``user_id`` and ``date`` that had a late hit.
     Slots are set to it and not increased, so merging the same days again changes nothing.
+    ``as_of`` must be the last day loaded, as that is the snapshot from which the next one grows.
     """
+    if loaded_through(arrays, SITE_HITS) > as_of or users.has_partition(as_of + ONE_DAY):
+        raise LoadOrderError(f"late hits cannot be merged as of {as_of}: later days are loaded")
     patches = monthly_arrays(recounts, "user_id", SITE_HITS, as_of, idle=None)
     days = datelists(with_text_ids(recounts.where(F.col("date") <= as_of)), "user_id")
     lists = merge_datelists(users.partition(as_of), days, "user_id")

@@ -22,7 +22,7 @@ from tallyhouse.plans.activity.model import (
 )
 from tallyhouse.session import concurrently
 from tallyhouse.sources.raw import check_sources
-from tallyhouse.sources.tables import MissingLoadError, Table, Warehouse
+from tallyhouse.sources.tables import LoadOrderError, Table, Warehouse
 
 ONE_DAY = timedelta(days=1)
 
@@ -65,7 +65,7 @@ def upsert_metric_day(arrays: Table, amounts: DataFrame, metric: str, day: date)
     """Set one day's slot of a stored metric. Only that month of it is read and rewritten."""
     complete = loaded_through(arrays, metric)
     if complete < day - ONE_DAY:
-        raise MissingLoadError(f"{arrays.spec.name} has no {metric} for {day - ONE_DAY}")
+        raise LoadOrderError(f"{arrays.spec.name} has no {metric} for {day - ONE_DAY}")
     month = [[day.replace(day=1), metric]]
     updated = metric_array_step(arrays.read(month), amounts, "user_id", metric, day)
     arrays.replace_partitions(updated, month, progress={metric: str(max(day, complete))})

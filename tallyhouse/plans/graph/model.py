@@ -17,8 +17,9 @@ from tallyhouse.sources.tables import TableSpec
 VERTEX_TYPES = ("player", "team", "game")
 PLAYER_EDGE_TYPES = ("plays_against", "shares_team")
 MEMBERSHIP_EDGE_TYPES = {"plays_in": "game", "plays_on": "team"}
-# The properties of an edge between two players.
-MEETING_FIGURES = ("num_games", "subject_points", "object_points")
+
+# Which of a player's rows in one game counts: the greatest by these columns.
+APPEARANCE_RANKING = ("pts", "team_id", "team_abbreviation")
 
 # Stored edges tell sides apart by the team's abbreviation, teammate analyses by its id.
 MEETINGS = Grouping(member="player_id", group="game_id", side="team_abbreviation")
@@ -86,24 +87,19 @@ def read_vertices(
     return union_all(builders[kind]() for kind in types)
 
 
-def player_meetings(details: DataFrame, skip_namesakes: bool = False) -> DataFrame:
-    """Games and points of every two players, ``src`` and a smaller ``dst``, by ``edge_type``."""
-    apart_by = "player_name" if skip_namesakes else None
-    met = encounters(details, MEETINGS, "pts", ["pts", "team_id", "team_abbreviation"], apart_by)
-    return met.selectExpr(
-        "src",
-        "dst",
-        "if(same_side, 'shares_team', 'plays_against') AS edge_type",
-        "groups AS num_games",
-        "src_total AS subject_points",
-        "dst_total AS object_points",
-    )
-
-
 def player_edges(details: DataFrame) -> DataFrame:
     """An edge for every two players and way they met, from the greater id to the smaller."""
-    ends = ("src", "player"), ("dst", "player")
-    return as_edges(player_meetings(details), *ends, F.col("edge_type"), MEETING_FIGURES)
+    return as_edges(
+        encounters(details, MEETINGS, "pts", APPEARANCE_RANKING),
+        ("src", "player"),
+        ("dst", "player"),
+        F.when(F.col("same_side"), "shares_team").otherwise("plays_against"),
+        [
+            F.col("groups").alias("num_games"),
+            F.col("src_total").alias("subject_points"),
+            F.col("dst_total").alias("object_points"),
+        ],
+    )
 
 
 def membership_edges(details: DataFrame) -> DataFrame:

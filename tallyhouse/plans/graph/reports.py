@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import job
 from tallyhouse.functions.json import json_text
 from tallyhouse.operators.graph.properties import dangling_ends, outgoing_edges
+from tallyhouse.operators.rows import dedup_by_key
+from tallyhouse.operators.running import running_totals
 from tallyhouse.plans.graph.model import (
+    APPEARANCE_RANKING,
     EDGES,
-    MEETING_FIGURES,
     VERTICES,
     membership_edges,
     player_edges,
-    player_meetings,
     player_vertices,
     read_vertices,
 )
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Warehouse
 
@@ -64,16 +66,38 @@ def graph_dangling_ends(
 
 
 @job
-def graph_outgoing_totals(
-    spark: SparkSession, source: str, skip_namesakes: bool = True
-) -> DataFrame:
-    """Merge each player's outgoing edges of one type into a single row of totals.
+def graph_outgoing_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Total the meetings and points on each player's outgoing edges, without forming the edges.
+
+    Two lines with the same name, or one without a name, could be one person under two ids, so such
+    meetings are left out. Missing points count as 0.
 
-    Two lines with the same name, or one without a name, could be one person under two ids. Unless
-    told otherwise, such meetings are left out.
+    Edges lead to smaller ids, so a player's totals within a game are running totals by id. They are
+    taken over the game and over the own team, and then again over namesakes only to take those off.
     """
-    meetings = player_meetings(read_source(spark, source, "game_details"), skip_namesakes)
-    return meetings.groupBy(F.col("src").alias("player_id"), "edge_type").agg(
-        F.max("dst").alias("greatest_partner_id"),
-        *[F.sum(figure).alias(figure) for figure in MEETING_FIGURES],
+    appearance = ["game_id", "player_id"]
+    rows = read_source(spark, source, "game_details")
+    lines = dedup_by_key(rows.select(*appearance, *APPEARANCE_RANKING, "player_name"), appearance)
+    scope = "game_id, if(own_team, team_abbreviation, NULL), if(own_name, player_name, NULL)"
+    scoped = (
+        lines.where("player_name IS NOT NULL")
+        .fillna({"pts": 0})
+        .withColumn("own_team", F.explode(F.lit([False, True])))
+        .withColumn("own_name", F.explode(F.lit([False, True])))
+        .where("team_abbreviation IS NOT NULL OR NOT own_team")
+        .selectExpr(f"struct({scope}) AS scope", "player_id", "pts", "own_team", "own_name")
+    )
+    # Opponents are everyone less the own team.
+    parts = "stack(2, 'shares_team', int(own_team), 'plays_against', if(own_team, -1, 1))"
+    return (
+        running_totals(materialize(scoped), ["scope"], ["player_id"], F.col("pts"))
+        .selectExpr("*", f"{parts} AS (edge_type, part)")
+        .withColumn("sign", F.expr("if(own_name, -part, part)"))
+        .groupBy("player_id", "edge_type")
+        .agg(
+            F.expr("sum(sign * (position - 1)) AS num_games"),
+            F.expr("sum(sign * (position - 1) * pts) AS subject_points"),
+            F.expr("sum(sign * (running_total - pts)) AS object_points"),
+        )
+        .where("num_games > 0")
     )

@@ -95,8 +95,8 @@ GRAPH_OUTGOING_TOTALS = f"""
 WITH {_APPEARANCES}
 SELECT a.player_id,
        if(a.team_abbreviation = b.team_abbreviation, 'shares_team', 'plays_against') AS edge_type,
-       max(b.player_id) AS greatest_partner_id, count(*) AS num_games,
-       sum(a.pts)::BIGINT AS subject_points, sum(b.pts)::BIGINT AS object_points
+       count(*) AS num_games, sum(coalesce(a.pts, 0))::BIGINT AS subject_points,
+       sum(coalesce(b.pts, 0))::BIGINT AS object_points
 FROM appearances AS a JOIN appearances AS b USING (game_id)
 WHERE a.player_id > b.player_id AND a.player_name <> b.player_name
 GROUP BY ALL

@@ -63,7 +63,10 @@ def advance_versions(scd: Table, players: Table, season: int) -> DataFrame:
 
 
 def restate_versions(scd: Table, seasons: DataFrame, corrections: DataFrame, as_of: int) -> None:
-    """Rebuild the stored versions of players with a correction, and of no others."""
+    """Rebuild the stored versions of players with a correction, and of no others.
+
+    The player snapshots are not touched: they go on showing the seasons as first reported.
+    """
     columns = ["player_name", "season", "pts"]
     names = as_lookup(corrections.select("player_name").distinct())
     affected = seasons.select(columns).distinct().join(names, "player_name", "left_semi")

@@ -175,7 +175,10 @@ def season_partition_maintenance(
     drop: int = 1996,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Start a table of earlier seasons, then add, correct and drop one partition each."""
+    """Start a table of earlier seasons, then add, correct and drop one partition each.
+
+    The start replaces any table stored before. No later step touches another partition's files.
+    """
     averages = Warehouse(spark, warehouse).table(SEASON_AVERAGES)
     seasons = read_seasons(spark, source).select(*SEASON_AVERAGES.columns).distinct()
     season = F.col("season")

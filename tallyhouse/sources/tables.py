@@ -23,7 +23,7 @@ from tallyhouse.operators.quality import Check, require_constraints
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.raw import ddl
 
-# What Spark writes in a folder name for a null partition value.
+# What Spark writes in a folder name for a null or empty partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Partition = tuple[str, ...]
@@ -31,15 +31,16 @@ Folders = dict[Partition, list[str]]
 Progress = Mapping[str, Any]
 
 
-class MissingLoadError(LookupError):
-    """A load needs the result of an earlier one that has not been published."""
+class LoadOrderError(RuntimeError):
+    """A table has not been loaded as far as a job needs, or has been loaded past that."""
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's typed columns and its rules: a key, allowed labels and further ``checks``.
 
-    Rules are checked on each load alone, so the key should determine a row's partition.
+    Rules are checked on each load alone, so the key should determine a row's partition. Partition
+    columns hold text, integers or dates.
     """
 
     name: str
@@ -56,7 +57,7 @@ def _unique_name() -> str:
 
 
 def _partition(values: Iterable[Any]) -> Partition:
-    return tuple(NULL_PARTITION if value is None else str(value) for value in values)
+    return tuple(NULL_PARTITION if value in (None, "") else str(value) for value in values)
 
 
 class Table:
@@ -95,14 +96,14 @@ class Table:
     def read_loaded(self) -> DataFrame:
         """The whole table, which must have been published at least once."""
         if not self._version:
-            raise MissingLoadError(f"{self.spec.name} has not been loaded")
+            raise LoadOrderError(f"{self.spec.name} has not been loaded")
         return self.read()
 
     def partition(self, *values: Any) -> DataFrame:
         """One partition, which must have been published. No other is listed or opened."""
         if not self.has_partition(*values):
             named = ", ".join(f"{n}={v}" for n, v in zip(self.spec.partition_by, values))
-            raise MissingLoadError(f"{self.spec.name} has not been loaded for {named}")
+            raise LoadOrderError(f"{self.spec.name} has not been loaded for {named}")
         return self.read([values])
 
     def partitions_of(self, rows: DataFrame) -> list[Sequence[Any]]:
@@ -146,15 +147,14 @@ class Table:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Progress | None = None,
-    ) -> list[Sequence[Any]]:
+    ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
 
-        Returns those partitions. ``changes`` is read twice, so it should be cheap or cached.
+        ``changes`` is read twice, so it should be cheap or cached.
         """
         touched = self.partitions_of(changes)
         if touched:
             self.replace_partitions(combine(self.read(touched), changes), touched, progress)
-        return touched
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows. Keys are checked within the load, so leave out those already stored."""

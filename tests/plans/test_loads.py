@@ -16,7 +16,7 @@ from tallyhouse.plans.players.loads import load_seasons
 from tallyhouse.plans.players.model import PLAYER_SCD, PLAYERS
 from tallyhouse.plans.warehouse.sql import TABLE_CONTENTS
 from tallyhouse.session import concurrently
-from tallyhouse.sources.tables import MissingLoadError, Warehouse
+from tallyhouse.sources.tables import LoadOrderError, Warehouse
 from tests.awkward_inputs import LOG_LINES, awkward_inputs
 from tests.support import assert_same_rows, data_files, run_sql, write_inputs
 
@@ -81,7 +81,7 @@ def test_season_loads_resume_where_they_stopped(spark, awkward_source, warehouse
     def load(**options):
         return load_seasons(spark, awkward_source, warehouse, 2021, 2022, **options)
 
-    with pytest.raises(MissingLoadError, match="2020"):
+    with pytest.raises(LoadOrderError, match="2020"):
         load()
     assert load(bootstrap=True, stop_after=("players", 2021)) == [("players", 2021)]
     assert load() == [("player_scd", 2021), ("players", 2022), ("player_scd", 2022)]
@@ -97,7 +97,7 @@ def test_daily_loads_resume_where_they_stopped(spark, awkward_source, warehouse,
     def load(**options):
         return load_days(spark, awkward_source, warehouse, january, february, **options)
 
-    with pytest.raises(MissingLoadError, match="2023-01-30"):
+    with pytest.raises(LoadOrderError, match="2023-01-30"):
         load()
     assert len(load(bootstrap=True, stop_after=("users_cumulated", february))) == 3
     old_months = set(stored(ARRAY_METRICS).read().inputFiles())
@@ -116,6 +116,12 @@ def test_merged_late_hits_equal_a_rebuild_and_merge_only_once(run, stored, expec
     assert_same_rows(stored(ARRAY_METRICS).read(), expected(TABLE_CONTENTS["array_metrics"]))
 
 
+def test_late_hits_are_not_merged_behind_later_loads(run):
+    run("array_metrics_backfill")
+    with pytest.raises(LoadOrderError, match="later days"):
+        run("late_events_restatement")
+
+
 def test_graph_loads_leave_other_types_alone(run, stored, expected):
     run("graph_vertices_load", types=("game", "team"))
     run("graph_vertices_load", types=("player",))

@@ -12,7 +12,7 @@ from tallyhouse.plans.players.loads import load_seasons
 from tallyhouse.plans.warehouse.build import build_warehouse
 from tallyhouse.plans.warehouse.sql import TABLE_CONTENTS
 from tallyhouse.plans.warehouse.views import register_views
-from tallyhouse.sources.tables import MissingLoadError
+from tallyhouse.sources.tables import LoadOrderError
 from tests.awkward_inputs import awkward_inputs
 from tests.support import assert_same_rows, run_sql, sql_of, write_inputs
 
@@ -68,5 +68,5 @@ def test_reports_read_the_stored_tables(spark, awkward_source, built, warehouse,
     found = report(spark, awkward_source, warehouse=built)
 
     assert_same_rows(found, run_sql(awkward_source, sql_of(report))[1])
-    with pytest.raises(MissingLoadError):
+    with pytest.raises(LoadOrderError):
         report(spark, awkward_source, warehouse=warehouse)

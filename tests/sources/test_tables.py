@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import DataQualityError
-from tallyhouse.sources.tables import MissingLoadError, TableSpec, Warehouse
+from tallyhouse.sources.tables import LoadOrderError, TableSpec, Warehouse
 from tests.support import assert_same_rows, data_files
 
 PETS = TableSpec(
@@ -37,7 +37,7 @@ def table(reopen, pets):
 def test_a_new_table_is_empty_and_typed(reopen):
     assert not reopen().partitions
     assert reopen().read().dtypes == list(PETS.columns.items()) and reopen().read().isEmpty()
-    with pytest.raises(MissingLoadError, match="home=north"):
+    with pytest.raises(LoadOrderError, match="home=north"):
         reopen().partition("north")
 
 
