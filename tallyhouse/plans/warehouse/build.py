@@ -60,7 +60,8 @@ def build_warehouse(
     """Replace the seven tables. The season and day loaders can continue from the result.
 
     Nothing is published until every table has been written and has passed its checks, so a build
-    that fails leaves the warehouse as it was.
+    that fails before then leaves the warehouse as it was. The tables are then published one after
+    another: a stop in that moment leaves each whole, but some old and some new until the next run.
     """
     check_sources(spark, source, INPUTS)
     target = Warehouse(spark, warehouse)
