@@ -11,6 +11,7 @@ Job = Callable[..., DataFrame]
 JOB_PACKAGES = ("tallyhouse.plans", "tallyhouse.streaming")
 
 _jobs: dict[str, Job] = {}
+_loads: set[Job] = set()
 
 
 def job(function: Job) -> Job:
@@ -19,6 +20,17 @@ def job(function: Job) -> Job:
     return function
 
 
+def load_job(function: Job) -> Job:
+    """List a job whose point is the tables that it leaves in its ``warehouse``."""
+    _loads.add(function)
+    return job(function)
+
+
+def is_load(function: Callable) -> bool:
+    """Whether the function was listed with ``load_job``."""
+    return function in _loads
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job by name, in alphabetical order."""
     for name in JOB_PACKAGES:

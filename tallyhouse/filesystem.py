@@ -13,6 +13,10 @@ class FileSystem:
         settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._hadoop = self._path(location).getFileSystem(settings)
 
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder has this path."""
+        return self._hadoop.exists(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """Sorted names of the entries of ``folder``; none if it does not exist."""
         path = self._path(folder)
@@ -28,23 +32,26 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, folder: str, name: str, text: str) -> None:
-        """Create a file that appears complete or not at all. Fail if the name is taken."""
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        stream = self._hadoop.create(self._path(draft), False)
+    def write_text(self, file: str, text: str) -> None:
+        """Give a small file this content, making it and its folders if need be."""
+        stream = self._hadoop.create(self._path(file), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, f"{folder}/{name}")
 
     def move(self, source: str, target: str) -> None:
-        """Give a file or folder a path that is not taken."""
-        if self._hadoop.exists(self._path(target)):
+        """Give a file or folder a path that is not taken, making the folders above it."""
+        if self.exists(target):
             raise FileExistsError(target)
+        self.make_folder(target.rpartition("/")[0])
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def remove_file(self, file: str) -> None:
+        """Remove one file. Callers pass only files that this run has written."""
+        self._hadoop.delete(self._path(file), False)
+
     def make_folder(self, folder: str) -> None:
         """Make a folder and its parents, unless they exist."""
         self._hadoop.mkdirs(self._path(folder))
@@ -55,3 +62,8 @@ class FileSystem:
         self.make_folder(folder)
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
+
+    def release(self, folder: str) -> None:
+        """Remove now a ``temporary_folder`` that this run has made. Other paths are left alone."""
+        if self._hadoop.cancelDeleteOnExit(self._path(folder)):
+            self._hadoop.delete(self._path(folder), True)

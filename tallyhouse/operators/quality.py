@@ -22,12 +22,15 @@ class DataQualityError(ValueError):
     """Rows break a rule that was declared for them."""
 
 
-def require_none(violations: DataFrame, problem: str) -> None:
-    """Raise if there are any ``violations``, quoting a few of them."""
+def _examples(violations: DataFrame) -> list[str]:
     described = violations.select(json_object("*").alias("row"))
     # With an order, Spark searches all partitions in one job instead of a growing series of jobs.
-    examples = [found.row for found in described.orderBy("row").take(EXAMPLES_SHOWN)]
-    if examples:
+    return [found.row for found in described.orderBy("row").take(EXAMPLES_SHOWN)]
+
+
+def require_none(violations: DataFrame, problem: str) -> None:
+    """Raise if there are any ``violations``, quoting a few of them."""
+    if examples := _examples(violations):
         raise DataQualityError(f"{problem}, for example {', '.join(examples)}")
 
 
@@ -111,21 +114,28 @@ def require_constraints(
     enums: Mapping[str, Sequence[str]],
     checks: Mapping[str, Check],
 ) -> None:
-    """Raise on null keys, repeated keys, unknown labels or the findings of ``checks``."""
-    findings = [
+    """Raise on null keys, repeated keys, unknown labels or the findings of ``checks``.
+
+    Only a hash of each key is shuffled. The keys themselves are compared if that finds anything.
+    """
+    checked = [
         check(rows).withColumn("problem", F.lit(problem)) for problem, check in checks.items()
     ]
     problems = {
         f"unknown_{column}": F.bool_or(_outside(column, labels)) for column, labels in enums.items()
     }
     if key:
-        problems |= {"null_key": _any_null(key), "repeated_key": F.count("*") > 1}
-    if problems:
-        found = F.coalesce(*[F.when(applies, problem) for problem, applies in problems.items()])
-        findings.append(rows.groupBy(*key).agg(found.alias("problem")).where("problem IS NOT NULL"))
-    if findings:
-        violations = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
-        require_none(violations, f"{name} refuses rows that break its constraints")
+        problems |= {"null_key": F.bool_or(_any_null(key)), "repeated_key": F.count("*") > 1}
+    if not problems and not checked:
+        return
+
+    def violations(*by: Column | str) -> DataFrame:
+        found = F.coalesce(*[F.when(holds, kind) for kind, holds in problems.items()], F.lit(None))
+        grouped = rows.groupBy(*by).agg(found.alias("problem")).where("problem IS NOT NULL")
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), checked, grouped)
+
+    if not key or _examples(violations(F.xxhash64(*key).alias("key_hash"))):
+        require_none(violations(*key), f"{name} refuses rows that break its constraints")
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

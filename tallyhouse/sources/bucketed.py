@@ -1,27 +1,91 @@
-"""Tables stored in hash buckets, which Spark joins and groups by that key without a shuffle."""
+"""Files in hash buckets, which Spark joins and groups by that key without a shuffle.
 
-from pyspark.sql import DataFrame
+Spark learns of buckets only through its catalog. A catalog name here always points to files that
+the catalog does not own, so taking the name away leaves them as they are.
+"""
+
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import task_count
+from tallyhouse.sources.raw import ddl
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A ``count`` of buckets by ``key``: a power of two, so that any two counts fit together."""
+
+    key: str
+    count: int
+
+    def __post_init__(self) -> None:
+        if self.count < 1 or self.count.bit_count() != 1:
+            raise ValueError(f"the bucket count must be a power of two, not {self.count}")
+
+    def gathered(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Arrange rows so that a bucket gets one file instead of one per task, unless it is hot."""
+        numbered = rows.withColumn("_bucket", F.pmod(F.hash(self.key), F.lit(self.count)))
+        return numbered.hint("rebalance", *partition_by, "_bucket").drop("_bucket")
+
+
+def default_bucket_count(spark: SparkSession) -> int:
+    """The first power of two that covers the session's shuffle partitions."""
+    return 2 ** (task_count(spark) - 1).bit_length()
+
+
+def declare_table(
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    columns: Mapping[str, str],
+    partition_by: Sequence[str] = (),
+    buckets: Buckets | None = None,
+) -> None:
+    """Make the Parquet files in ``folder`` known under a catalog name that is not taken."""
+    clauses = [f"CREATE TABLE {name} ({ddl(columns)}) USING parquet"]
+    if partition_by:
+        clauses.append(f"PARTITIONED BY ({', '.join(partition_by)})")
+    if buckets:
+        key = buckets.key
+        clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets.count} BUCKETS")
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(" ".join([*clauses, f"LOCATION '{location}'"]))
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+
+
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Take a name out of the catalog. Refuse one whose files would go with it."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"the name {name} belongs to a table or view that the catalog owns")
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _passing_name() -> str:
+    return f"bucketed_{uuid.uuid4().hex}"
 
 
 def write_bucketed(
-    rows: DataFrame, name: str, folder: str, key: str, buckets: int | None = None
+    rows: DataFrame, folder: str, buckets: Buckets, partition_by: Sequence[str] = ()
+) -> None:
+    """Write ``rows`` to a new folder, sorted within buckets."""
+    name, writer = _passing_name(), rows.write.format("parquet").partitionBy(*partition_by)
+    writer.bucketBy(buckets.count, buckets.key).sortBy(buckets.key).saveAsTable(name, path=folder)
+    rows.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def read_bucketed(
+    spark: SparkSession, folder: str, columns: Mapping[str, str], buckets: Buckets
 ) -> DataFrame:
-    """Store ``rows`` in a new folder as the new catalog table ``name``, and read them back.
-
-    The bucket count must be a power of two, so that of any two tables one count divides the other.
-    It defaults to the first that covers the session's shuffle partitions. Rows are rebalanced by
-    bucket, which gives a bucket one file instead of one per task, yet divides a hot one.
-    """
-    spark = rows.sparkSession
-    if buckets is None:
-        buckets = 2 ** (task_count(spark) - 1).bit_length()
-    if buckets < 1 or buckets.bit_count() != 1:
-        raise ValueError(f"the bucket count must be a power of two, not {buckets}")
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-    gathered = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-    writer = gathered.write.format("parquet").bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(name, path=folder)
-    return spark.table(name)
+    """The bucket files of one folder, such that the planner knows how they are divided."""
+    name = _passing_name()
+    declare_table(spark, name, folder, columns, buckets=buckets)
+    try:
+        return spark.table(name).select(*columns)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

@@ -1,38 +1,46 @@
-"""Warehouse tables in plain Parquet, changed by write, audit, publish.
+"""Warehouse tables as ordinary Parquet datasets: ``<table>/<column>=<value>/<files>``.
 
-Spark writes each load to a new folder, ``<table>/load_id=<id>/<partition folders>``, and the
-table's constraints are checked on those files. Only then does a small numbered file in
-``<table>/_published`` name the folders that now make up the table. So a load may read the table
-that it replaces, and one that fails or is refused changes nothing that a reader can see.
-
-Stored files are never changed or deleted. A table expects one writer at a time.
+Any reader of such a folder gets exactly the table's rows. A load is written and checked outside it
+and only then moved in. So a load may read the table that it replaces, and one that fails or is
+refused changes nothing. A table expects one writer at a time, and a frame that was read before a
+load has to be read again after it.
 """
 
-import json
-import uuid
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import FileSystem
 from tallyhouse.operators.quality import Check, require_constraints
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import cached, scratch_folder
+from tallyhouse.sources.bucketed import (
+    Buckets,
+    declare_table,
+    default_bucket_count,
+    forget_table,
+    read_bucketed,
+    write_bucketed,
+)
+from tallyhouse.sources.publishing import TableFolder, unique_name
 from tallyhouse.sources.raw import ddl
 
-# What Spark writes in a folder name for a null or empty partition value.
+# What Spark writes in a folder name for a null or empty partition value, and what it escapes there.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+SMALL_FILE_BYTES = 16 * 1024**2
 
 Partition = tuple[str, ...]
-Folders = dict[Partition, list[str]]
 Progress = Mapping[str, Any]
 
 
 class LoadOrderError(RuntimeError):
-    """A table has not been loaded as far as a job needs, or has been loaded past that."""
+    """A table has not been loaded as a job needs it: not far enough, too far, or another way."""
 
 
 @dataclass(frozen=True)
@@ -40,7 +48,8 @@ class TableSpec:
     """A table's typed columns and its rules: a key, allowed labels and further ``checks``.
 
     Rules are checked on each load alone, so the key should determine a row's partition. Partition
-    columns hold text, integers or dates.
+    columns hold text, integers or dates. With ``bucket_by``, every partition is divided by that
+    column into ``buckets``, whose number by default is fixed by the session of the first load.
     """
 
     name: str
@@ -49,11 +58,17 @@ class TableSpec:
     partition_by: Sequence[str] = ()
     enums: Mapping[str, Sequence[str]] = field(default_factory=dict)
     checks: Mapping[str, Check] = field(default_factory=dict)
+    bucket_by: str | None = None
+    buckets: int | None = None
 
 
-def _unique_name() -> str:
-    """A folder name that is never used twice and sorts by the time of its making."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:12]}"
+@dataclass(frozen=True)
+class Load:
+    """Checked ``files`` that wait in ``folder``, and the ``layout`` that readers need to know."""
+
+    folder: str
+    files: list[str]
+    layout: Progress
 
 
 def _partition(values: Iterable[Any]) -> Partition:
@@ -61,72 +76,106 @@ def _partition(values: Iterable[Any]) -> Partition:
 
 
 class Table:
-    """One table, as it stood when it was opened plus the changes made through this object.
-
-    Partitions are named by their values, in the order of ``partition_by``. ``progress`` holds the
-    loaders' own bookmarks, which are published in the same step as the rows that they describe.
-    """
+    """One table. Partitions are named by their values, in the order of ``partition_by``."""
 
     def __init__(self, spark: SparkSession, warehouse: str, spec: TableSpec):
-        self.spark, self.spec, self.folder = spark, spec, f"{warehouse}/{spec.name}"
-        self.progress: dict[str, Any] = {}
-        self._files = FileSystem(spark, self.folder)
-        self._live: Folders = {}
-        self._version = 0
-        names = self._files.names_in(f"{self.folder}/_published")
-        if latest := max((name for name in names if name.endswith(".json")), default=None):
-            state = json.loads(self._files.read_text(f"{self.folder}/_published/{latest}"))
-            self._live = {tuple(values): folders for values, folders in state["partitions"]}
-            self._version, self.progress = int(latest.removesuffix(".json")), state["progress"]
+        self.spark, self.spec, self._files = spark, spec, FileSystem(spark, warehouse)
+        self.folder = TableFolder(self._files, warehouse, spec.name)
+
+    @property
+    def exists(self) -> bool:
+        """Whether the table has been loaded, with or without rows."""
+        return self._files.exists(self.folder.path)
 
     @property
-    def partitions(self) -> dict[Partition, int]:
-        """Each published partition, with its values as text, and the number of loads in it."""
-        return {partition: len(folders) for partition, folders in self._live.items()}
+    def progress(self) -> dict[str, Any]:
+        """The loaders' own bookmarks, which change together with the rows that they describe."""
+        return self.folder.bookmarks()
+
+    @property
+    def partitions(self) -> list[Partition]:
+        """Each loaded partition, with its values as text."""
+        found: list[Partition] = [()] if self.exists else []
+        for column in self.spec.partition_by:
+            found = [
+                (*values, unquote(name.removeprefix(f"{column}=")))
+                for values in found
+                for name in self._files.names_in(self.folder.path + self._path_of(values))
+                if name.startswith(f"{column}=")
+            ]
+        return found
 
     def has_partition(self, *values: Any) -> bool:
-        """Whether this partition has been published, with or without rows."""
-        return _partition(values) in self._live
+        """Whether this partition has been loaded, with or without rows."""
+        return self._files.exists(self.folder.path + self._path_of(values))
 
     def read(self, partitions: Iterable[Sequence[Any]] | None = None) -> DataFrame:
-        """The whole table or some partitions. Later loads do not disturb the result."""
-        wanted = self._live if partitions is None else set(map(_partition, partitions))
-        return self._scan({partition: self._live.get(partition, []) for partition in wanted})
-
-    def read_loaded(self) -> DataFrame:
-        """The whole table, which must have been published at least once."""
-        if not self._version:
-            raise LoadOrderError(f"{self.spec.name} has not been loaded")
-        return self.read()
+        """The whole table or some partitions. What has not been loaded is empty."""
+        wanted = [()] if partitions is None else set(map(_partition, partitions))
+        paths = [self._path_of(values) for values in wanted if self.has_partition(*values)]
+        return self._scan(self.folder.path, paths)
 
     def partition(self, *values: Any) -> DataFrame:
-        """One partition, which must have been published. No other is listed or opened."""
+        """One partition, which must have been loaded, divided into its buckets if it has any."""
+        given = dict(zip(self.spec.partition_by, values))
         if not self.has_partition(*values):
-            named = ", ".join(f"{n}={v}" for n, v in zip(self.spec.partition_by, values))
+            named = ", ".join(f"{name}={value}" for name, value in given.items())
             raise LoadOrderError(f"{self.spec.name} has not been loaded for {named}")
-        return self.read([values])
-
-    def partitions_of(self, rows: DataFrame) -> list[Sequence[Any]]:
-        """The partitions into which ``rows`` would fall."""
-        columns = self.spec.partition_by
-        return rows.select(*columns).distinct().collect() if columns else [()]
-
-    def stage(self, rows: DataFrame) -> Folders:
-        """Write and audit a load without making it visible. Columns are matched by name."""
-        spec, load = self.spec, f"load_id={_unique_name()}"
+        buckets, columns = self._buckets(), self.spec.columns
+        if buckets is None:
+            return self.read([values])
+        stored = {name: kind for name, kind in columns.items() if name not in given}
+        rows = read_bucketed(self.spark, self.folder.path + self._path_of(values), stored, buckets)
+        constants = {name: F.lit(value).cast(columns[name]) for name, value in given.items()}
+        return rows.withColumns(constants).select(*columns)
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The loaded partitions into which ``rows`` would fall."""
+        loaded = self.partitions
+        if not self.spec.partition_by or not loaded:
+            return loaded
+        names = {"\0".join(values): values for values in loaded}
+        touched = rows.select(F.array_join(self._partition_values(), "\0").alias("name"))
+        known = touched.where(F.col("name").isin(list(names))).distinct()
+        return [names[name] for (name,) in known.collect()]
+
+    def register(self, name: str) -> None:
+        """Let the catalog name ``name`` stand for the table as it is now, or for nothing."""
+        forget_table(self.spark, name)
+        if self.exists:
+            spec, folder, buckets = self.spec, self.folder.path, self._buckets()
+            declare_table(self.spark, name, folder, spec.columns, spec.partition_by, buckets)
+
+    def stage(self, rows: DataFrame, whole: bool = True, in_buckets: bool = False) -> Load:
+        """Write and check a load outside the table. Columns are matched by name.
+
+        A load that is not the ``whole`` table keeps to the stored layout. Rows that are already
+        divided ``in_buckets``, as after a join to a bucketed partition, are not shuffled again.
+        """
+        spec, folder = self.spec, self.folder.new_load()
         casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()]
-        writer = rows.selectExpr(*casts).write.partitionBy(*spec.partition_by)
-        writer.parquet(f"{self.folder}/{load}")
-        staged = self._partition_folders(load)
-        require_constraints(self._scan(staged), spec.name, spec.key, spec.enums, spec.checks)
-        return staged
-
-    def publish(self, folders: Folders, progress: Progress | None = None) -> None:
-        """Make exactly these folders and bookmarks the table, in one step."""
-        state = {"partitions": list(folders.items()), "progress": dict(progress or {})}
-        name = f"{self._version + 1:012d}.json"
-        self._files.create_text(f"{self.folder}/_published", name, json.dumps(state))
-        self._live, self.progress, self._version = folders, state["progress"], self._version + 1
+        typed, buckets = rows.selectExpr(*casts), self._buckets()
+        if spec.bucket_by and (whole or not self.exists):
+            count = default_bucket_count(self.spark) if spec.buckets is None else spec.buckets
+            buckets = Buckets(spec.bucket_by, count)
+        if buckets:
+            arranged = typed if in_buckets else buckets.gathered(typed, spec.partition_by)
+            write_bucketed(arranged, f"{folder}/rows", buckets, spec.partition_by)
+        else:
+            typed.write.partitionBy(*spec.partition_by).parquet(f"{folder}/rows")
+        files = self.folder.claim(folder)
+        try:
+            staged = self._scan(f"{folder}/rows", [""] if files else [])
+            require_constraints(staged, spec.name, spec.key, spec.enums, spec.checks)
+        except ValueError:
+            self.folder.discard(folder)
+            raise
+        return Load(folder, files, {"buckets": buckets.count} if buckets else {})
+
+    def publish(self, load: Load, progress: Progress | None = None) -> None:
+        """Make a staged load and these bookmarks the whole table."""
+        self._files.make_folder(f"{load.folder}/rows")
+        self.folder.publish(load.folder, [""], [], {**load.layout, **(progress or {})})
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace the whole table, bookmarks included."""
@@ -137,10 +186,19 @@ class Table:
         rows: DataFrame,
         partitions: Iterable[Sequence[Any]] = (),
         progress: Progress | None = None,
+        in_buckets: bool = False,
     ) -> None:
         """Replace the partitions that ``rows`` fall into, and those listed even if none do."""
-        emptied: Folders = {_partition(values): [] for values in partitions}
-        self.publish(self._live | emptied | self.stage(rows), {**self.progress, **(progress or {})})
+        load, listed = self.stage(rows, False, in_buckets), set(map(self._path_of, partitions))
+        for path in listed:
+            self._files.make_folder(f"{load.folder}/rows{path}")
+        filled = {file.rpartition("/")[0] for file in load.files}
+        self._amend(load, sorted(listed | filled), [], progress)
+
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Add rows. Keys are checked within the load, so leave out those already stored."""
+        load = self.stage(rows, whole=False)
+        self._amend(load, load.files, [], progress)
 
     def merge(
         self,
@@ -148,61 +206,84 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Progress | None = None,
     ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
+        """Rewrite the files that hold a key of ``changes`` as ``combine(their rows, changes)``.
 
-        ``changes`` is read twice, so it should be cheap or cached.
+        No other file is touched, so the cost follows the changes. To find these files, only the key
+        columns of the touched partitions are read, and only within the range of the first of them.
+        ``changes`` is read several times, so it should be cheap, cached or materialized.
         """
-        touched = self.partitions_of(changes)
+        key = list(self.spec.key)
+        count, low, high = changes.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+        if not count:
+            self._amend(Load(self.folder.new_load(), [], {}), [], [], progress)
+            return
+        if self.spec.columns[key[0]] == "timestamp_ntz":
+            # As a plain literal, a time would be taken to lie in this machine's zone.
+            low, high = (F.lit(str(time)).try_cast("timestamp_ntz") for time in (low, high))
+        touched, files = self.partitions_of(changes), []
         if touched:
-            self.replace_partitions(combine(self.read(touched), changes), touched, progress)
-
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add rows. Keys are checked within the load, so leave out those already stored."""
-        added = {
-            partition: self._live.get(partition, []) + folders
-            for partition, folders in self.stage(rows).items()
-        }
-        self.publish(self._live | added, {**self.progress, **(progress or {})})
+            nearby = self._located(self.read(touched)).where(F.col(key[0]).between(low, high))
+            files = self._files_of(nearby.join(changes, key, "left_semi"))
+        self._rewrite(files, combine(self._scan(self.folder.path, files), changes), progress)
+
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Join the files below ``small_bytes`` in each partition that has several of them."""
+        small = self._located(self.read().where(F.col("_metadata.file_size") < small_bytes))
+        by_partition: dict[str, list[str]] = {}
+        for file in self._files_of(small):
+            by_partition.setdefault(file.rpartition("/")[0], []).append(file)
+        if files := [file for own in by_partition.values() if len(own) > 1 for file in own]:
+            self._rewrite(files, self._scan(self.folder.path, files), None)
 
     def drop_partition(self, *values: Any) -> None:
         """Take one partition out of the table."""
-        remaining = dict(self._live)
-        remaining.pop(_partition(values), None)
-        self.publish(remaining, self.progress)
+        self._amend(Load(self.folder.new_load(), [], {}), [], [self._path_of(values)], None)
 
     def drop(self) -> None:
-        """Take all rows and bookmarks out of the table."""
-        self.publish({})
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced, dropped, refused and unfinished loads, for a retention policy."""
-        used = {folder for folders in self._live.values() for folder in folders}
-        used_loads = {folder.split("/")[0] for folder in used}
-        unused = []
-        for load in self._files.names_in(self.folder):
-            if load in used_loads:
-                unused += [f for (f,) in self._partition_folders(load).values() if f not in used]
-            elif load.startswith("load_id="):
-                unused.append(load)
-        return [f"{self.folder}/{folder}" for folder in unused]
-
-    def _partition_folders(self, load: str) -> Folders:
-        found: dict[Partition, str] = {(): load}
-        for column in self.spec.partition_by:
-            found = {
-                (*values, unquote(name.removeprefix(f"{column}="))): f"{folder}/{name}"
-                for values, folder in found.items()
-                for name in self._files.names_in(f"{self.folder}/{folder}")
-                if name.startswith(f"{column}=")
-            }
-        return {values: [folder] for values, folder in found.items()}
+        """Take the table out of the warehouse, with its bookmarks."""
+        self.folder.publish(self.folder.new_load(), [], [""], None)
+
+    def _rewrite(self, files: list[str], rows: DataFrame, progress: Progress | None) -> None:
+        """Replace files by rows in key order, so that later changes meet few files again."""
+        with cached(rows):
+            ordered = rows.orderBy(*self.spec.partition_by, *(self.spec.key or self.spec.columns))
+            load = self.stage(ordered, whole=False)
+        self._amend(load, load.files, files, progress)
+
+    def _amend(
+        self, load: Load, arriving: list[str], leaving: list[str], progress: Progress | None
+    ) -> None:
+        bookmarks = {**self.progress, **load.layout, **(progress or {})}
+        self.folder.publish(load.folder, arriving, leaving, bookmarks)
+
+    def _buckets(self) -> Buckets | None:
+        count = self.spec.bucket_by and self.progress.get("buckets")
+        return Buckets(self.spec.bucket_by, count) if count else None
+
+    def _path_of(self, values: Iterable[Any]) -> str:
+        return "".join(
+            f"/{column}={ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', value)}"
+            for column, value in zip(self.spec.partition_by, _partition(values))
+        )
+
+    def _partition_values(self) -> Column:
+        texts = [F.col(name).cast("string") for name in self.spec.partition_by]
+        values = [F.when(text != "", text).otherwise(NULL_PARTITION) for text in texts]
+        return F.array(*values).cast("array<string>")
 
-    def _scan(self, folders: Folders) -> DataFrame:
-        paths = [f"{self.folder}/{folder}" for listed in folders.values() for folder in listed]
+    def _located(self, stored: DataFrame) -> DataFrame:
+        return stored.withColumn("_file", F.col("_metadata.file_name"))
+
+    def _files_of(self, located: DataFrame) -> list[str]:
+        found = located.select(self._partition_values(), "_file").distinct().collect()
+        return [f"{self._path_of(values)}/{name}" for values, name in found]
+
+    def _scan(self, root: str, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.spec.columns))
         if paths:
-            reader = reader.option("basePath", self.folder)
-        return reader.parquet(*paths).selectExpr(*[f"`{name}`" for name in self.spec.columns])
+            reader = reader.option("basePath", root)
+        rows = reader.parquet(*[root + path for path in paths])
+        return rows.selectExpr(*[f"`{name}`" for name in self.spec.columns])
 
 
 class Warehouse:
@@ -213,9 +294,24 @@ class Warehouse:
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark, "warehouse")
 
     def table(self, spec: TableSpec) -> Table:
-        """Open a table. One that was never loaded is empty, with its declared columns."""
-        return Table(self.spark, self.folder, spec)
+        """Open a table as its writer, first finishing a load that was stopped while it moved in.
+
+        A table that was never loaded is empty, with its declared columns.
+        """
+        table = Table(self.spark, self.folder, spec)
+        if table.folder.unfinished:
+            table.folder.finish()
+        return table
+
+    def stored(self, spec: TableSpec, required: bool = True) -> Table:
+        """Open a table as a reader, which changes nothing. It must not be half way into a load."""
+        table = Table(self.spark, self.folder, spec)
+        if table.folder.unfinished:
+            raise LoadOrderError(f"a load of {spec.name} has not finished; run it again")
+        if required and not table.exists:
+            raise LoadOrderError(f"{spec.name} has not been loaded")
+        return table
 
     def new_folder(self, name: str) -> str:
         """An unused path under ``name``, for output that is not a table, such as an export."""
-        return f"{self.folder}/{name}/{_unique_name()}"
+        return f"{self.folder}/{name}/{unique_name()}"

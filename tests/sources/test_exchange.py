@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.operators.quality import DataQualityError
-from tallyhouse.sources.bucketed import write_bucketed
+from tallyhouse.sources.bucketed import Buckets
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.files import FORMAT_OPTIONS, read_files, write_files
 from tallyhouse.sources.raw import SourceError, check_sources
@@ -41,9 +41,9 @@ def test_files_give_back_what_was_written(spark, tmp_path, file_format):
 
 
 @pytest.mark.parametrize("buckets", [0, -2, 3, 12])
-def test_bucket_counts_must_be_powers_of_two(spark, tmp_path, buckets):
+def test_bucket_counts_must_be_powers_of_two(buckets):
     with pytest.raises(ValueError, match="power of two"):
-        write_bucketed(spark.range(3), "unused", str(tmp_path / "out"), "id", buckets)
+        Buckets("id", buckets)
 
 
 @pytest.mark.parametrize("connections", [1, 3])

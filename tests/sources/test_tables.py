@@ -1,11 +1,15 @@
-from pathlib import Path
+from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.filesystem import FileSystem
 from tallyhouse.operators.quality import DataQualityError
+from tallyhouse.operators.rows import upsert
+from tallyhouse.sources import publishing
 from tallyhouse.sources.tables import LoadOrderError, TableSpec, Warehouse
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, plan_of
 
 PETS = TableSpec(
     name="pets",
@@ -34,6 +38,11 @@ def table(reopen, pets):
     return opened
 
 
+@pytest.fixture
+def plain_read(spark, warehouse):
+    return lambda: spark.read.parquet(f"{warehouse}/pets").select(*PETS.columns)
+
+
 def test_a_new_table_is_empty_and_typed(reopen):
     assert not reopen().partitions
     assert reopen().read().dtypes == list(PETS.columns.items()) and reopen().read().isEmpty()
@@ -56,35 +65,83 @@ def test_any_partition_can_be_read_alone(table, reopen):
         ([("north", 5, "Cat")], "unknown_kind"),
     ],
 )
-def test_a_refused_load_changes_nothing(table, reopen, pets, rows, problem):
+def test_a_refused_load_leaves_no_file_behind(table, pets, warehouse, plain_read, rows, problem):
+    before = data_files(warehouse)
     with pytest.raises(DataQualityError, match=problem):
         table.overwrite(pets(*rows))
-    assert_same_rows(reopen().read(), STORED)
+    assert data_files(warehouse) == before
+    assert_same_rows(plain_read(), STORED)
 
 
-def test_an_interrupted_or_unpublished_load_changes_nothing(table, reopen, pets):
+def test_an_interrupted_or_unpublished_load_changes_nothing(table, reopen, pets, plain_read):
     failing = table.read().withColumn("kind", F.expr("if(id = 2, raise_error('power cut'), kind)"))
     with pytest.raises(Exception, match="power cut"):
         table.replace_partitions(failing)
     table.stage(pets(("east", 9, "cat")))
 
     assert_same_rows(reopen().read(), STORED)
-    assert len(reopen().unused_folders()) == 2
+    assert_same_rows(plain_read(), STORED)
+
+
+@pytest.mark.parametrize("fatal_move", [2, 3, 4, 5, 6])
+def test_a_restart_finishes_a_load_that_was_moving_in(
+    spark, warehouse, table, reopen, pets, plain_read, monkeypatch, fatal_move
+):
+    move, moves = FileSystem.move, []
+
+    def crash_or_move(files, *paths):
+        moves.append(paths)
+        if len(moves) == fatal_move:
+            raise RuntimeError("power cut")
+        move(files, *paths)
+
+    monkeypatch.setattr(FileSystem, "move", crash_or_move)
+    with pytest.raises(RuntimeError, match="power cut"):
+        table.replace_partitions(pets(("north", 7, "dog")), [["south"]], {"day": 1})
+    with pytest.raises(LoadOrderError, match="not finished"):
+        Warehouse(spark, warehouse).stored(PETS)
+
+    assert reopen().progress == {"day": 1}
+    assert_same_rows(plain_read(), [("north", 7, "dog"), *STORED[2:]])
 
 
-def test_partitions_change_one_by_one_and_files_never(table, reopen, pets, warehouse):
-    before, earlier_read = data_files(warehouse), table.read()
+def test_partitions_change_one_by_one(table, reopen, pets, plain_read):
+    untouched = table.partition(STORED[3][0]).inputFiles()
 
     table.replace_partitions(table.partition("north").withColumn("kind", F.lit("dog")), [[None]])
     table.append(pets(("north", 7, "cat")))
     table.drop_partition("south")
 
-    assert_same_rows(reopen().read(), [("north", 1, "dog"), ("north", 7, "cat"), STORED[3]])
+    assert_same_rows(plain_read(), [("north", 1, "dog"), ("north", 7, "cat"), STORED[3]])
     assert reopen().has_partition(None) and not reopen().has_partition("south")
-    assert before.items() <= data_files(warehouse).items()
-    assert_same_rows(earlier_read, STORED)
-    unused = {Path(folder).name for folder in table.unused_folders()}
-    assert unused == {"home=north", "home=south", "home=__HIVE_DEFAULT_PARTITION__"}
+    assert table.partition(STORED[3][0]).inputFiles() == untouched
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(table, pets, warehouse, plain_read):
+    before, merge = data_files(warehouse), partial(upsert, keys=["id"])
+    table.merge(pets(("north", 7, "cat")), merge)
+    table.merge(pets(("north", 7, "dog")), merge)
+    assert before.items() < data_files(warehouse).items()
+    assert len(data_files(warehouse)) == len(before) + 1
+
+    changed = [(home, number, "dog") for home, number, _ in STORED[2:]]
+    table.merge(pets(*changed), merge)
+    table.compact()
+    assert len(data_files(warehouse)) == len(before)
+    assert_same_rows(plain_read(), [*STORED[:2], *changed, ("north", 7, "dog")])
+
+
+def test_only_files_of_this_run_are_ever_removed(table, pets, warehouse, plain_read, monkeypatch):
+    table.overwrite(pets(*STORED))
+    earlier = {file.name for file in data_files(warehouse)}
+    assert len(data_files(warehouse)) == len(STORED)
+
+    monkeypatch.setattr(publishing, "_own_files", set())
+    table.overwrite(pets(*STORED))
+    assert_same_rows(plain_read(), STORED)
+    table.drop()
+    assert not table.exists and data_files(warehouse) == data_files(f"{warehouse}/_retired")
+    assert {file.name for file in data_files(warehouse)} == earlier
 
 
 def test_bookmarks_are_published_with_their_rows(table, reopen, pets):
@@ -97,7 +154,19 @@ def test_bookmarks_are_published_with_their_rows(table, reopen, pets):
     assert reopen().progress == {} and reopen().read().isEmpty()
 
 
-def test_a_writer_with_a_stale_view_is_refused(table, reopen):
-    reopen().drop_partition("south")
-    with pytest.raises(FileExistsError):
-        table.drop_partition("north")
+def test_later_loads_and_readers_keep_to_the_first_bucket_count(spark, warehouse, pets):
+    tables, bucketed = Warehouse(spark, warehouse), replace(PETS, bucket_by="id")
+    tables.table(replace(bucketed, buckets=2)).overwrite(pets(*STORED))
+    tables.table(bucketed).replace_partitions(pets(*[("east", 10 + n, "cat") for n in range(30)]))
+
+    east = tables.stored(bucketed).partition("east")
+    counts = east.groupBy("id").count()
+    assert len(east.inputFiles()) == 2 and east.dtypes == list(PETS.columns.items())
+    assert "Exchange" not in plan_of(counts) and counts.count() == 30
+
+
+def test_a_name_whose_files_the_catalog_owns_is_not_taken_over(spark, table):
+    spark.range(1).write.saveAsTable("managed_pets")
+    with pytest.raises(ValueError, match="catalog owns"):
+        table.register("managed_pets")
+    assert spark.table("managed_pets").count() == 1
