@@ -1,5 +1,13 @@
-"""Writing JSON property bags, and reading JSON that cannot be trusted."""
+"""Writing JSON property bags, and reading JSON that cannot be trusted.
 
+A *shape* declares what is read. It maps each wanted key to an SQL type, or to the shape of the
+objects in the list under that key.
+"""
+
+import json
+from collections.abc import Mapping
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +15,8 @@ from tallyhouse.functions.dates import strict_date
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
+Shape = Mapping[str, "str | Shape"]
+
 
 def json_object(*fields: Column | str) -> Column:
     """Compact JSON text with the given named fields in order. Nulls are written out."""
@@ -23,7 +33,8 @@ def parse_whole(text: Column) -> Column:
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
     the first element of a list that ends with the text's own hash, which the parser only reaches
-    if nothing is left over.
+    if nothing is left over. It also gives null for repeated keys and for very long numbers, strings
+    and documents; ``parse_unlimited`` reads those.
     """
     end = F.xxhash64(text)
     framed = F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]"))
@@ -36,18 +47,16 @@ def parse_whole(text: Column) -> Column:
     return F.transform(F.array(F.try_parse_json(framed)), unframed)[0]
 
 
-def list_field(value: Column, key: str) -> Column:
-    """The elements of a variant object's list, as variants. Null if it is anything else."""
-    return F.try_variant_get(value, f"$['{key}']", "array<variant>")
-
-
-def typed_field(value: Column, key: str, kind: str) -> Column:
-    """One field of a variant object as SQL type ``kind``, or null if it does not fit.
+def typed_field(value: Column, key: str, kind: "str | Shape") -> Column:
+    """One field of a variant object as an SQL type or a list of a shape; null if it does not fit.
 
     Integers must be JSON integers within range, so ``"7"``, ``7.0`` and ``true`` give null.
     Dates must be real and written ``yyyy-MM-dd``.
     """
     path = f"$['{key}']"
+    if not isinstance(kind, str):
+        elements = F.try_variant_get(value, path, "array<variant>")
+        return F.transform(elements, lambda element: typed_object(element, kind))
     if kind == "date":
         return strict_date(F.try_variant_get(value, path, "string"))
     field = F.try_variant_get(value, path, kind)
@@ -55,3 +64,68 @@ def typed_field(value: Column, key: str, kind: str) -> Column:
         written_as = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
         return F.when(written_as == "BIGINT", field)
     return field
+
+
+def typed_object(value: Column, shape: Shape) -> Column:
+    """A variant as a struct of the declared fields. They are all null if it is no object."""
+    return F.struct(*[typed_field(value, key, kind).alias(key) for key, kind in shape.items()])
+
+
+def _from_texts(fields: Column, shape: Shape) -> Column:
+    def typed(text: Column, kind: "str | Shape") -> Column:
+        if not isinstance(kind, str):
+            return F.transform(text, lambda element: _from_texts(element, kind))
+        return strict_date(text) if kind == "date" else text.try_cast(kind)
+
+    return F.struct(*[typed(fields[key], kind).alias(key) for key, kind in shape.items()])
+
+
+def _text_types(shape: Shape) -> tuple[str, pa.DataType]:
+    """The SQL type and the Arrow type of a shape in which every value is text."""
+    written, arrow = [], []
+    for key, kind in shape.items():
+        inner = None if isinstance(kind, str) else _text_types(kind)
+        written.append(f"`{key}`: array<{inner[0]}>" if inner else f"`{key}`: string")
+        arrow.append((key, pa.list_(inner[1]) if inner else pa.string()))
+    return f"struct<{', '.join(written)}>", pa.struct(arrow)
+
+
+def parse_unlimited(text: Column, shape: Shape) -> Column:
+    """What ``typed_object`` gives for text that is one JSON object of any size, otherwise null.
+
+    Of a repeated key the last value counts. This runs in Python, so it is meant for the few texts
+    that ``parse_whole`` refuses.
+    """
+    sql_type, arrow_type = _text_types(shape)
+
+    class Integer(str):
+        """The digits of a JSON integer, which may be too many to convert."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is no JSON")
+
+    def picked(value: object, kind: "str | Shape") -> object:
+        if not isinstance(kind, str):
+            return [fields(element, kind) for element in value] if isinstance(value, list) else None
+        if value is None or kind in INTEGER_TYPES and not isinstance(value, Integer):
+            return None
+        written = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+        return written.encode(errors="replace")
+
+    def fields(value: object, wanted: Shape) -> dict:
+        members = value if isinstance(value, dict) else {}
+        return {key: picked(members.get(key), kind) for key, kind in wanted.items()}
+
+    def document(body: str) -> dict | None:
+        try:
+            value = json.loads(body, parse_int=Integer, parse_float=str, parse_constant=refuse)
+        except (ValueError, RecursionError):
+            return None
+        return fields(value, shape) if isinstance(value, dict) else None
+
+    @F.arrow_udf(sql_type)
+    def parse(bodies: pa.Array) -> pa.Array:
+        return pa.array([document(body.as_py() or "") for body in bodies], arrow_type)
+
+    texts = parse(text)
+    return F.when(texts.isNotNull(), _from_texts(texts, shape))

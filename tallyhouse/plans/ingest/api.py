@@ -4,15 +4,15 @@ A reply is a JSON object whose list ``games`` holds the columns of the games tab
 ``lines``. Replies are stored raw first, so that they can be read again without another fetch.
 """
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import job
-from tallyhouse.functions.json import list_field, parse_whole, typed_field
+from tallyhouse.catalog import load_job
+from tallyhouse.functions.json import Shape, parse_unlimited, parse_whole, typed_object
 from tallyhouse.operators.rows import dedup_by_key, upsert
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialize_and_measure
 from tallyhouse.session import concurrently
 from tallyhouse.sources.raw import SOURCE_COLUMNS, read_source
 from tallyhouse.sources.tables import TableSpec, Warehouse
@@ -26,6 +26,8 @@ LINE_FIELDS = {
     "min": "string",
     "pts": "int",
 }
+LINES_OF_REPLY = {"games": {"game_id": GAME_FIELDS["game_id"], "lines": LINE_FIELDS}}
+GAMES_OF_REPLY = {"games": GAME_FIELDS}
 # What the service may change about a game that is known already.
 RESULT_FIELDS = ("pts_home", "pts_away", "home_team_wins")
 
@@ -56,9 +58,8 @@ def store_responses(
     """
     responses = Warehouse(requests.sparkSession, warehouse).table(RESPONSES)
     pending = requests.join(responses.read().where("http_status = 200"), "response_id", "left_anti")
-    fetched = fetch_all(pending, client, **fetch_options)
-    settled = responses.read().join(pending, "response_id", "left_anti")
-    responses.overwrite(settled.unionByName(fetched))
+    fetched = materialize(fetch_all(pending, client, **fetch_options))
+    responses.merge(fetched, partial(upsert, keys=RESPONSES.key))
     return responses.read()
 
 
@@ -74,55 +75,64 @@ def fetch_pages(
     return store_responses(requests, url_client(), warehouse, tasks=tasks, threads=threads)
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add each reply's parsed ``document``, or a ``reject_reason``. Only rejects keep a body."""
+def parse_responses(responses: DataFrame, shape: Shape) -> DataFrame:
+    """Add each reply's parsed ``document``, or a ``reject_reason``. Only rejects keep a body.
+
+    Spark's own parser reads the bodies. Those that it refuses although they are enclosed in braces
+    get a second reading that has no limits, so no valid reply is lost. The result is stored.
+    """
     status, body = F.col("http_status"), F.col("body")
-    document = F.when((status == 200) & body.rlike(r"\A\s*\{"), parse_whole(body))
+    enclosed = (status == 200) & F.btrim(body, F.lit(" \t\r\n")).like("{%}")
     reason = (
         F.when(status.isNull(), "no_reply")
         .when(status != 200, "bad_status")
         .when(F.isnull("document"), "bad_body")
     )
-    return (
-        responses.withColumn("document", document)
-        .withColumn("reject_reason", reason)
-        .withColumn("body", F.when(F.isnotnull("reject_reason"), body))
-    )
 
+    def judged(rows: DataFrame, document: Column) -> DataFrame:
+        return (
+            rows.select(*responses.columns, document.alias("document"))
+            .withColumn("reject_reason", reason)
+            .withColumn("body", F.when(F.isnotnull("reject_reason"), body))
+        )
 
-def _elements(rows: DataFrame, parent: str, key: str, name: str) -> DataFrame:
-    """Replace ``parent`` by each element of its list ``key``, numbered from 1 in ``<name>_no``."""
-    elements = F.posexplode(list_field(F.col(parent), key)).alias(f"{name}_no", name)
-    return rows.select("*", elements).drop(parent).withColumn(f"{name}_no", F.col(f"{name}_no") + 1)
+    value, doubtful = F.col("_value"), enclosed.eqNullSafe(True)
+    variants = responses.withColumn("_value", F.when(enclosed, parse_whole(body)))
+    document = F.when(value.isNotNull(), typed_object(value, shape))
+    parsed, doubts = materialize_and_measure(judged(variants, document), F.count_if(doubtful))
+    if not doubts:
+        return parsed
+    reread = materialize(judged(parsed.where(doubtful), parse_unlimited(body, shape)))
+    return parsed.where(~doubtful).unionByName(reread)
 
 
-def _fields(name: str, declared: Mapping[str, str]) -> dict[str, Column]:
-    return {key: typed_field(F.col(name), key, kind) for key, kind in declared.items()}
+def _numbered(rows: DataFrame, elements: str, name: str) -> DataFrame:
+    """Add each of the list ``elements`` as ``name``, numbered from 1 in ``<name>_no``."""
+    listed = rows.select("*", F.posexplode(elements).alias(f"{name}_no", name))
+    return listed.withColumn(f"{name}_no", F.col(f"{name}_no") + 1)
 
 
 def box_score_lines(parsed: DataFrame) -> DataFrame:
     """One typed row per line of every game in the parsed replies."""
-    games = _elements(parsed.select("response_id", "document"), "document", "games", "game")
-    games = games.withColumns(_fields("game", {"game_id": GAME_FIELDS["game_id"]}))
-    lines = _elements(games, "game", "lines", "line").withColumns(_fields("line", LINE_FIELDS))
-    return lines.select(*BOX_SCORES.columns)
+    lines = _numbered(_numbered(parsed, "document.games", "game"), "game.lines", "line")
+    return lines.select("response_id", "game_no", "line_no", "game.game_id", "line.*")
 
 
 def latest_games(parsed: DataFrame) -> DataFrame:
     """The most recently fetched version of every game that has an id and a date."""
     recency = ["fetched_at", "response_id", "game_no"]
-    games = _elements(parsed, "document", "games", "game").withColumns(_fields("game", GAME_FIELDS))
-    usable = games.select(*recency, *GAME_FIELDS).dropna(subset=["game_id", "game_date_est"])
+    games = _numbered(parsed, "document.games", "game").select(*recency, "game.*")
+    usable = games.dropna(subset=["game_id", "game_date_est"])
     return dedup_by_key(usable, ["game_id"], recency).select(*GAME_FIELDS)
 
 
-@job
+@load_job
 def api_box_scores_flatten(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Turn stored replies into one typed row per box-score line, and quarantine unusable ones."""
     tables = Warehouse(spark, warehouse)
-    parsed = materialize(parse_responses(read_source(spark, source, "api_responses")))
+    parsed = parse_responses(read_source(spark, source, "api_responses"), LINES_OF_REPLY)
     lines, rejects = tables.table(BOX_SCORES), tables.table(REJECTED_RESPONSES)
     concurrently(
         spark,
@@ -132,15 +142,27 @@ def api_box_scores_flatten(
     return lines.read()
 
 
-@job
+@load_job
 def games_upsert_from_api(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Upsert each game's latest fetched result into the stored games, and tell what was done."""
-    games = Warehouse(spark, warehouse).table(GAMES)
-    if not games.partitions:
-        games.overwrite(read_source(spark, source, "games"))
-    updates = latest_games(parse_responses(read_source(spark, source, "api_responses")))
-    merged = materialize(upsert(games.read(), updates, GAMES.key, RESULT_FIELDS))
-    games.overwrite(merged)
-    return merged
+    """Upsert each game's latest fetched result into the stored games, and tell what was done.
+
+    Only files that hold an updated game are rewritten. Unusable replies are quarantined.
+    """
+    tables = Warehouse(spark, warehouse)
+    games, rejects = tables.table(GAMES), tables.table(REJECTED_RESPONSES)
+    if not games.exists:
+        games.overwrite(read_source(spark, source, "games").orderBy(*GAMES.key))
+    parsed = parse_responses(read_source(spark, source, "api_responses"), GAMES_OF_REPLY)
+    known = games.read().select("game_id", F.lit("updated").alias("action"))
+    compared = latest_games(parsed).join(known, "game_id", "left")
+    updates = materialize(compared.fillna({"action": "inserted"}))
+    rejected = parsed.where("reject_reason IS NOT NULL")
+    concurrently(
+        spark,
+        lambda: games.merge(updates, partial(upsert, keys=GAMES.key, set_columns=RESULT_FIELDS)),
+        lambda: rejects.merge(rejected, partial(upsert, keys=REJECTED_RESPONSES.key)),
+    )
+    actions = updates.select("game_id", "action")
+    return games.read().join(actions, "game_id", "left").fillna({"action": "kept"})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import job
+from tallyhouse.catalog import load_job
 from tallyhouse.functions.dates import strict_timestamp
 from tallyhouse.functions.text import csv_fields, whole_number
 from tallyhouse.scratch import materialize
@@ -55,7 +55,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-@job
+@load_job
 def event_log_ingest(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Read comma-separated hit logs into typed events, and quarantine bad lines with a reason."""
     tables = Warehouse(spark, warehouse)
