@@ -44,23 +44,30 @@ def monthly_arrays(
 
 
 def metric_array_step(
-    stored: DataFrame, amounts: DataFrame, key: str, metric: str, day: date
+    stored: DataFrame,
+    amounts: DataFrame,
+    key: str,
+    metric: str,
+    day: date,
+    since: date | None = None,
 ) -> DataFrame:
     """One month of one metric, with the slot of ``day`` set to the sum of that day's ``value``.
 
-    All arrays come out equally long. If an old day is loaded again, the later slots stay.
+    With ``since``, so are the month's slots from that day on. All arrays come out equally long. If
+    an old day is loaded again, the later slots stay.
     """
-    month = F.lit(day.replace(day=1))
+    first, month = max(since or day, day.replace(day=1)), F.lit(day.replace(day=1))
     arrays = stored.where((F.col("month_start") == month) & (F.col("metric_name") == metric))
     stored_length = arrays.agg(F.max(F.array_size("metric_array"))).scalar()
     slots = F.sequence(F.lit(1), F.greatest(stored_length, F.lit(day.day)))
 
     def value(slot: Column) -> Column:
-        known = element(F.col("metric_array"), slot)
-        return F.coalesce(F.when(slot == day.day, F.col("value")).otherwise(known), F.lit(0.0))
+        new = F.when(slot.between(first.day, day.day), element(F.col("_new"), slot - first.day + 1))
+        return F.coalesce(new.otherwise(element(F.col("metric_array"), slot)), F.lit(0.0))
 
-    today = daily_metric(amounts.where(F.col("date") == day), key, F.sum("value"))
-    joined = arrays.join(today, key, "full")
+    sums = [f"sum(if(day(date) = {slot}, value, NULL))" for slot in range(first.day, day.day + 1)]
+    loaded = amounts.where(F.col("date").between(first, day)).groupBy(key)
+    joined = arrays.join(loaded.agg(F.array(*map(F.expr, sums)).alias("_new")), key, "full")
     return joined.withColumn("_slots", slots).select(
         key,
         month.alias("month_start"),

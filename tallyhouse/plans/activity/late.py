@@ -6,17 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import job
+from tallyhouse.catalog import load_job
 from tallyhouse.functions.arrays import array_total, concat_arrays
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.datelist import datelists, merge_datelists
 from tallyhouse.operators.metric_arrays import monthly_arrays, overlay_slots
-from tallyhouse.plans.activity.loads import ONE_DAY, ensure_datelists, ensure_metric, loaded_through
+from tallyhouse.plans.activity.loads import start_datelists, start_metric
 from tallyhouse.plans.activity.model import (
     ARRAY_METRICS,
     AS_OF,
     SITE_HITS,
     USERS_CUMULATED,
+    loaded_metrics,
     read_hits,
     with_text_ids,
 )
@@ -32,20 +33,25 @@ def merge_recounts(arrays: Table, users: Table, recounts: DataFrame, as_of: date
     Slots are set to it and not increased, so merging the same days again changes nothing.
     ``as_of`` must be the last day loaded, as that is the snapshot from which the next one grows.
     """
-    if loaded_through(arrays, SITE_HITS) > as_of or users.has_partition(as_of + ONE_DAY):
+    reached = [loaded_metrics(arrays).get(SITE_HITS, date.min)]
+    reached += [date.fromisoformat(day) for (day,) in users.partitions[-1:]]
+    if max(reached) > as_of:
         raise LoadOrderError(f"late hits cannot be merged as of {as_of}: later days are loaded")
-    patches = monthly_arrays(recounts, "user_id", SITE_HITS, as_of, idle=None)
+    if min(reached) < as_of:
+        raise LoadOrderError(f"late hits cannot be merged before {as_of} has been loaded")
+    patches = materialize(monthly_arrays(recounts, "user_id", SITE_HITS, as_of, idle=None))
     days = datelists(with_text_ids(recounts.where(F.col("date") <= as_of)), "user_id")
-    lists = merge_datelists(users.partition(as_of), days, "user_id")
+    merged = merge_datelists(users.partition(as_of), days, "user_id")
+    lists = merged.withColumn("date", F.lit(as_of))
     concurrently(
         recounts.sparkSession,
         lambda: arrays.merge(patches, partial(overlay_slots, key="user_id")),
-        lambda: users.replace_partitions(lists.withColumn("date", F.lit(as_of)), [[as_of]]),
+        lambda: users.replace_partitions(lists, [[as_of]], in_buckets=True),
     )
 
 
 def _state(arrays: Table, users: Table, as_of: date, age: str) -> DataFrame:
-    """Each user's monthly hit array beside their date list, as currently published."""
+    """Each user's monthly hit array beside their date list, as currently stored."""
     hits = arrays.read().where(F.col("metric_name") == SITE_HITS)
     dates = users.partition(as_of).selectExpr("user_id AS id", f"dates_active AS {age}_dates")
     return (
@@ -55,7 +61,7 @@ def _state(arrays: Table, users: Table, as_of: date, age: str) -> DataFrame:
     )
 
 
-@job
+@load_job
 def late_events_restatement(
     spark: SparkSession, source: str, as_of: date = AS_OF, warehouse: str | None = None
 ) -> DataFrame:
@@ -76,11 +82,11 @@ def late_events_restatement(
     on_time = days.where("value > late").withColumn("value", F.expr("value - late"))
     concurrently(
         spark,
-        lambda: ensure_metric(arrays, on_time, SITE_HITS, as_of),
-        lambda: ensure_datelists(users, on_time, as_of),
+        lambda: start_metric(arrays, on_time, SITE_HITS, as_of),
+        lambda: start_datelists(users, on_time, as_of),
     )
 
-    before = _state(arrays, users, as_of, "old")
+    before = materialize(_state(arrays, users, as_of, "old"))
     merge_recounts(arrays, users, days.where("late > 0"), as_of)
     after = _state(arrays, users, as_of, "new")
 

@@ -1,22 +1,38 @@
-"""Loading the date lists and the monthly metric arrays."""
+"""Loading the date lists and the monthly metric arrays.
 
+All history is read only to start what was never stored, or by a backfill. Every other load grows
+from the stored rows and reads the days that these lack, so its source need hold no others.
+"""
+
+from collections.abc import Mapping
 from datetime import date, timedelta
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import job
-from tallyhouse.operators.datelist import datelist_backfill, datelist_snapshot, datelist_step
+from tallyhouse.catalog import load_job
+from tallyhouse.operators.datelist import (
+    datelist_backfill,
+    datelist_snapshot,
+    datelist_step,
+    datelists,
+    merge_datelists,
+)
 from tallyhouse.operators.layout import clustered
-from tallyhouse.operators.metric_arrays import metric_array_step, monthly_arrays
+from tallyhouse.operators.metric_arrays import array_lengths, metric_array_step, monthly_arrays
+from tallyhouse.operators.quality import require_none
+from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.activity.model import (
     ARRAY_METRICS,
     AS_OF,
+    METRICS,
     SITE_HITS,
     USERS_CUMULATED,
     latest_day,
+    loaded_metrics,
     metric_amounts,
+    metric_progress,
     read_hits,
     with_text_ids,
 )
@@ -26,49 +42,95 @@ from tallyhouse.sources.tables import LoadOrderError, Table, Warehouse
 
 ONE_DAY = timedelta(days=1)
 
+FIRST_METRICS = {
+    SITE_HITS: date(2023, 1, 16),
+    "active_seconds": date(2023, 1, 16),
+    "distinct_urls": date(2023, 1, 14),
+}
+
 # A table's name and the day written to it.
 Write = tuple[str, date]
 
 
-def loaded_through(arrays: Table, metric: str) -> date:
-    """The day up to which a metric is stored, or the earliest possible date if it is not."""
-    bookmark = arrays.progress.get(metric)
-    return date.fromisoformat(bookmark) if bookmark else date.min
+def start_datelists(users: Table, hits: DataFrame, day: date) -> None:
+    """Build a day's date lists from all history, if the table has no snapshot at all."""
+    if not users.partitions:
+        users.replace_partitions(datelist_snapshot(with_text_ids(hits), "user_id", day), [[day]])
 
 
-def ensure_datelists(users: Table, hits: DataFrame, day: date) -> None:
-    """Build a day's date lists from all history, unless they are stored already."""
-    if not users.has_partition(day):
-        users.replace_partitions(datelist_snapshot(with_text_ids(hits), "user_id", day), [[day]])
+def advance_datelists(users: Table, hits: DataFrame, day: date, previous: date) -> None:
+    """Store a day's date lists, made from the stored ``previous`` ones and the hits since then."""
+    stored, hits = users.partition(previous), with_text_ids(hits)
+    if previous == day - ONE_DAY:
+        snapshot = datelist_step(stored, hits, "user_id", day)
+    else:
+        since = datelists(hits.where(F.col("date").between(previous + ONE_DAY, day)), "user_id")
+        snapshot = merge_datelists(stored, since, "user_id").withColumn("date", F.lit(day))
+    users.replace_partitions(snapshot, [[day]], in_buckets=True)
 
 
-def advance_datelists(users: Table, hits: DataFrame, day: date) -> None:
-    """Store a day's date lists, made from those of the day before and that day's hits."""
-    snapshot = datelist_step(users.partition(day - ONE_DAY), with_text_ids(hits), "user_id", day)
-    users.replace_partitions(snapshot, [[day]])
+def _stored_months(arrays: Table, metric: str) -> list[tuple[str, str]]:
+    return [(month, name) for month, name in arrays.partitions if name == metric]
 
 
 def rebuild_metric(arrays: Table, amounts: DataFrame, metric: str, through: date) -> None:
     """Store one metric's arrays up to a day from all its ``amounts``. Others are not touched."""
     rows = monthly_arrays(amounts, "user_id", metric, through)
-    outdated = [(month, name) for month, name in arrays.partitions if name == metric]
-    arrays.replace_partitions(rows, outdated, progress={metric: str(through)})
+    progress = metric_progress(loaded_metrics(arrays) | {metric: through})
+    arrays.replace_partitions(rows, _stored_months(arrays, metric), progress)
 
 
-def ensure_metric(arrays: Table, amounts: DataFrame, metric: str, through: date) -> None:
-    """Build a metric from all history, unless it is stored up to that day already."""
-    if loaded_through(arrays, metric) < through:
+def start_metric(arrays: Table, amounts: DataFrame, metric: str, through: date) -> None:
+    """Build a metric from all history, if nothing of it has ever been stored."""
+    if metric not in loaded_metrics(arrays) and not _stored_months(arrays, metric):
         rebuild_metric(arrays, amounts, metric, through)
 
 
-def upsert_metric_day(arrays: Table, amounts: DataFrame, metric: str, day: date) -> None:
-    """Set one day's slot of a stored metric. Only that month of it is read and rewritten."""
-    complete = loaded_through(arrays, metric)
-    if complete < day - ONE_DAY:
-        raise LoadOrderError(f"{arrays.spec.name} has no {metric} for {day - ONE_DAY}")
-    month = [[day.replace(day=1), metric]]
-    updated = metric_array_step(arrays.read(month), amounts, "user_id", metric, day)
-    arrays.replace_partitions(updated, month, progress={metric: str(max(day, complete))})
+def advance_metric(arrays: Table, amounts: DataFrame, metric: str, day: date) -> None:
+    """Set a stored metric's slot of ``day``, and those of any days skipped before it.
+
+    Only the months of these days are read and rewritten.
+    """
+    loaded = loaded_metrics(arrays)
+    if metric not in loaded:
+        raise LoadOrderError(f"no batch load has stored {metric} in {arrays.spec.name}")
+    first = min(loaded[metric] + ONE_DAY, day)
+    last_days = {each.replace(day=1): each for each in _days(first, day)}
+    months = [[month, metric] for month in last_days]
+    updated = union_all(
+        metric_array_step(arrays.read(months), amounts, "user_id", metric, last, since=first)
+        for last in last_days.values()
+    )
+    progress = metric_progress(loaded | {metric: max(day, loaded[metric])})
+    arrays.replace_partitions(updated, months, progress)
+
+
+def advance_metrics(
+    arrays: Table, hits: DataFrame, day: date, measures: Mapping[str, str] = METRICS
+) -> list[str]:
+    """Bring every stored metric that is behind up to ``day``, and name these metrics."""
+    loaded = loaded_metrics(arrays)
+    if not loaded:
+        raise LoadOrderError(f"no batch load has stored a metric in {arrays.spec.name}")
+    behind = [metric for metric, through in loaded.items() if through < day]
+    if unknown := [metric for metric in behind if metric not in measures]:
+        raise LoadOrderError(f"no measure is given for the stored {', '.join(unknown)}")
+    for metric in behind:
+        advance_metric(arrays, metric_amounts(hits, metric, measures), metric, day)
+    return behind
+
+
+def require_full_arrays(arrays: Table, since: date) -> None:
+    """Raise unless each array from the month of ``since`` on has a slot per day that is loaded."""
+    bookmarks = [F.lit(part) for entry in loaded_metrics(arrays).items() for part in entry]
+    end = F.least(F.last_day("month_start"), F.create_map(*bookmarks)[F.col("metric_name")])
+    recent = arrays.read().where(F.col("month_start") >= since.replace(day=1))
+    lengths = array_lengths(recent, ["metric_name", "month_start"])
+    require_none(lengths.where(F.col("array_length") != F.day(end)), "arrays have wrong lengths")
+
+
+def _days(first: date, last: date) -> list[date]:
+    return [first + ONE_DAY * offset for offset in range((last - first).days + 1)]
 
 
 def load_days(
@@ -79,32 +141,30 @@ def load_days(
     last: date,
     bootstrap: bool = False,
     stop_after: Write | None = None,
+    measures: Mapping[str, str] = METRICS,
 ) -> list[Write]:
     """Load each day into ``users_cumulated`` and then ``array_metrics``. Returns the writes made.
 
-    Whatever the tables have published already is skipped, so a stopped run is resumed by starting
-    it again. A day whose predecessor is missing is refused, unless ``bootstrap`` allows the one
-    before ``first`` to be built from all history. ``stop_after`` pauses the run after that write.
+    Whatever the tables hold already is skipped, so a stopped run is resumed by starting it again.
+    Every stored metric is advanced. A day without its predecessor is refused, but ``bootstrap``
+    lets an empty table start from all history. ``stop_after`` pauses the run after that write.
     """
     check_sources(spark, source, ["web_events"])
     hits, tables = read_hits(spark, source), Warehouse(spark, warehouse)
     users, arrays = tables.table(USERS_CUMULATED), tables.table(ARRAY_METRICS)
-    amounts = metric_amounts(hits, SITE_HITS)
     if bootstrap:
+        amounts = metric_amounts(hits, SITE_HITS)
         concurrently(
             spark,
-            lambda: ensure_datelists(users, hits, first - ONE_DAY),
-            lambda: ensure_metric(arrays, amounts, SITE_HITS, first - ONE_DAY),
+            lambda: start_datelists(users, hits, first - ONE_DAY),
+            lambda: start_metric(arrays, amounts, SITE_HITS, first - ONE_DAY),
         )
 
     written: list[Write] = []
-    days = [first + ONE_DAY * offset for offset in range((last - first).days + 1)]
-    for day, table in product(days, (users, arrays)):
+    for day, table in product(_days(first, last), (users, arrays)):
         if table is users and not users.has_partition(day):
-            advance_datelists(users, hits, day)
-        elif table is arrays and day > loaded_through(arrays, SITE_HITS):
-            upsert_metric_day(arrays, amounts, SITE_HITS, day)
-        else:
+            advance_datelists(users, hits, day, day - ONE_DAY)
+        elif table is users or not advance_metrics(arrays, hits, day, measures):
             continue
         written.append((table.spec.name, day))
         if written[-1] == stop_after:
@@ -112,18 +172,23 @@ def load_days(
     return written
 
 
-@job
+@load_job
 def users_cumulated_daily_load(
     spark: SparkSession, source: str, day: date = AS_OF, warehouse: str | None = None
 ) -> DataFrame:
-    """Add one day of hits to the stored lists of each user's active dates."""
+    """Add one day of hits to the stored lists of each user's active dates.
+
+    After a gap, the latest snapshot before it is carried forward with the hits since then.
+    """
     hits, users = read_hits(spark, source), Warehouse(spark, warehouse).table(USERS_CUMULATED)
-    ensure_datelists(users, hits, day - ONE_DAY)
-    advance_datelists(users, hits, day)
+    start_datelists(users, hits, day - ONE_DAY)
+    stored = [date.fromisoformat(value) for (value,) in users.partitions]
+    previous = max((earlier for earlier in stored if earlier < day), default=day - ONE_DAY)
+    advance_datelists(users, hits, day, previous)
     return users.partition(day)
 
 
-@job
+@load_job
 def users_cumulated_backfill(
     spark: SparkSession,
     source: str,
@@ -138,19 +203,19 @@ def users_cumulated_backfill(
     return users.read().where(F.col("date").between(first, last))
 
 
-@job
+@load_job
 def array_metrics_daily_upsert(
     spark: SparkSession, source: str, day: date = date(2023, 1, 4), warehouse: str | None = None
 ) -> DataFrame:
     """Upsert one day's hit counts into the stored monthly arrays, and return the whole table."""
     amounts = metric_amounts(read_hits(spark, source), SITE_HITS)
     arrays = Warehouse(spark, warehouse).table(ARRAY_METRICS)
-    ensure_metric(arrays, amounts, SITE_HITS, day - ONE_DAY)
-    upsert_metric_day(arrays, amounts, SITE_HITS, day)
+    start_metric(arrays, amounts, SITE_HITS, day - ONE_DAY)
+    advance_metric(arrays, amounts, SITE_HITS, day)
     return arrays.read()
 
 
-@job
+@load_job
 def array_metrics_backfill(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -161,7 +226,7 @@ def array_metrics_backfill(
     return arrays.read()
 
 
-@job
+@load_job
 def array_metrics_add_metric(
     spark: SparkSession,
     source: str,
@@ -169,14 +234,46 @@ def array_metrics_add_metric(
     as_of: date = AS_OF,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Add another metric to the stored arrays, without changing the schema or the hit counts."""
+    """Add another metric to the stored arrays, without changing the schema or the hit counts.
+
+    A metric that is stored already is only advanced to ``as_of``.
+    """
+    hits, arrays = read_hits(spark, source), Warehouse(spark, warehouse).table(ARRAY_METRICS)
+    for name in (SITE_HITS, metric):
+        start_metric(arrays, metric_amounts(hits, name), name, as_of)
+    if loaded_metrics(arrays).get(metric, date.min) < as_of:
+        advance_metric(arrays, metric_amounts(hits, metric), metric, as_of)
+    return arrays.read()
+
+
+@load_job
+def array_metrics_advance_all(
+    spark: SparkSession,
+    source: str,
+    day: date = date(2023, 1, 18),
+    measures: Mapping[str, str] = METRICS,
+    start: Mapping[str, date] = FIRST_METRICS,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Advance every stored metric to one day, however far behind each is, and check the lengths.
+
+    ``measures`` gives each metric's SQL aggregate over the hits of one user and day. An empty table
+    first gets the metrics of ``start``, each up to its own day.
+    """
     hits, arrays = read_hits(spark, source), Warehouse(spark, warehouse).table(ARRAY_METRICS)
-    ensure_metric(arrays, metric_amounts(hits, SITE_HITS), SITE_HITS, as_of)
-    rebuild_metric(arrays, metric_amounts(hits, metric), metric, as_of)
+    if not arrays.exists:
+        rows = union_all(
+            monthly_arrays(metric_amounts(hits, metric, measures), "user_id", metric, through)
+            for metric, through in start.items()
+        )
+        arrays.overwrite(rows, metric_progress(start))
+    oldest = min(loaded_metrics(arrays).values(), default=day)
+    advance_metrics(arrays, hits, day, measures)
+    require_full_arrays(arrays, oldest)
     return arrays.read()
 
 
-@job
+@load_job
 def daily_loads_resume(
     spark: SparkSession,
     source: str,

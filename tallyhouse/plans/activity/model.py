@@ -1,5 +1,6 @@
 """The activity tables and how they derive from page hits."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,18 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.calendar import time_bounds
 from tallyhouse.operators.metric_arrays import daily_metric, monthly_arrays
 from tallyhouse.sources.raw import read_source
-from tallyhouse.sources.tables import TableSpec
+from tallyhouse.sources.tables import Progress, Table, TableSpec
 
 AS_OF = date(2023, 1, 31)
 
-# Each metric counts, per user and day, the distinct values of a column, or the hits if it has none.
+# Each metric's measure: an SQL aggregate over the hits of one user and day.
 SITE_HITS = "site_hits"
-METRICS = {SITE_HITS: None, "distinct_urls": "url", "distinct_hosts": "host"}
+METRICS = {
+    SITE_HITS: "count(*)",
+    "distinct_urls": "count(DISTINCT url)",
+    "distinct_hosts": "count(DISTINCT host)",
+    "active_seconds": "cast(max(event_time) - min(event_time) AS decimal(12, 6))",
+}
 
 # The number of days behind each count of active users.
 ACTIVITY_SPANS = {"daily_active": 1, "weekly_active": 7, "monthly_active": 31}
@@ -24,9 +30,9 @@ USERS_CUMULATED = TableSpec(
     columns={"user_id": "string", "dates_active": "array<date>", "date": "date"},
     key=("user_id", "date"),
     partition_by=("date",),
+    bucket_by="user_id",
 )
 
-# The table's progress holds, per metric, the day up to which it has been loaded without a gap.
 ARRAY_METRICS = TableSpec(
     name="array_metrics",
     columns={
@@ -40,6 +46,17 @@ ARRAY_METRICS = TableSpec(
 )
 
 
+def loaded_metrics(arrays: Table) -> dict[str, date]:
+    """Each metric that batch loads have stored, with the last day that they have reached."""
+    bookmarks = arrays.progress.get("loaded_through", {})
+    return {metric: date.fromisoformat(day) for metric, day in bookmarks.items()}
+
+
+def metric_progress(loaded: Mapping[str, date]) -> Progress:
+    """The bookmarks from which ``loaded_metrics`` gives ``loaded``."""
+    return {"loaded_through": {metric: str(day) for metric, day in loaded.items()}}
+
+
 def dated_hits(events: DataFrame) -> DataFrame:
     """The events that have a user and a time, with the ``date`` on which they happened."""
     known = events.where("user_id IS NOT NULL AND event_time IS NOT NULL")
@@ -61,13 +78,13 @@ def latest_day(hits: DataFrame) -> date | None:
     return time_bounds(hits, "date").first().last_date
 
 
-def metric_amounts(hits: DataFrame, metric: str) -> DataFrame:
+def metric_amounts(
+    hits: DataFrame, metric: str, measures: Mapping[str, str] = METRICS
+) -> DataFrame:
     """Rows whose ``value`` adds up to the metric of their user and day."""
-    column = METRICS[metric]
-    if column is None:
+    if measures[metric] == METRICS[SITE_HITS]:
         return hits.withColumn("value", F.lit(1))
-    values = hits.select("user_id", "date", column).distinct()
-    return values.withColumn("value", F.isnotnull(column).cast("int"))
+    return daily_metric(hits, "user_id", F.expr(measures[metric]).cast("double"))
 
 
 def user_metric(hits: DataFrame, metric: str) -> DataFrame:

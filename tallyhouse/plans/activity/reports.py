@@ -41,24 +41,28 @@ from tallyhouse.plans.activity.model import (
     with_text_ids,
 )
 from tallyhouse.scratch import materialize
+from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Warehouse
 
 
 def _snapshot(spark: SparkSession, source: str, as_of: date, warehouse: str | None) -> DataFrame:
     if warehouse:
-        return Warehouse(spark, warehouse).table(USERS_CUMULATED).partition(as_of)
+        return Warehouse(spark, warehouse).stored(USERS_CUMULATED).partition(as_of)
     return datelist_snapshot(with_text_ids(read_hits(spark, source)), "user_id", as_of)
 
 
-def _hit_arrays(
+def _arrays(
     spark: SparkSession, source: str, warehouse: str | None, through: date | None = None
 ) -> DataFrame:
     if warehouse:
-        stored = Warehouse(spark, warehouse).table(ARRAY_METRICS).read_loaded()
-        return stored.where(F.col("metric_name") == SITE_HITS)
+        return Warehouse(spark, warehouse).stored(ARRAY_METRICS).read()
     return user_arrays(read_hits(spark, source), SITE_HITS, through)
 
 
+def _hit_arrays(spark: SparkSession, source: str, warehouse: str | None) -> DataFrame:
+    return _arrays(spark, source, warehouse).where(F.col("metric_name") == SITE_HITS)
+
+
 @job
 def user_activity_flags(
     spark: SparkSession,
@@ -122,21 +126,22 @@ def array_metrics_daily_totals(
 def array_length_audit(
     spark: SparkSession, source: str, as_of: date = date(2023, 1, 4), warehouse: str | None = None
 ) -> DataFrame:
-    """Count the monthly hit arrays by length. A second length in a month means a faulty load.
+    """Count the monthly arrays by length. A second length in a month means a faulty load.
 
-    Stored arrays are measured as they stand; ``as_of`` applies to those derived from the hits.
+    All stored metrics are measured as they stand; ``as_of`` applies to arrays derived from hits.
     """
-    return array_lengths(_hit_arrays(spark, source, warehouse, as_of), ["month_start"])
+    return array_lengths(_arrays(spark, source, warehouse, as_of), ["month_start"])
 
 
 @job
 def host_metric_arrays(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """Reduce each host's traffic from known users to monthly arrays of daily hits and visitors."""
-    visits = read_hits(spark, source).groupBy("host", "date", "user_id").count()
+    """Reduce each host's traffic to monthly arrays of daily hits and of known visitors."""
+    events = read_source(spark, source, "web_events")
+    visits = events.groupBy("host", F.to_date("event_time").alias("date"), "user_id").count()
     days = materialize(
         visits.where(F.col("date") <= as_of)
         .groupBy("host", "date")
-        .agg(F.sum("count").alias(SITE_HITS), F.count("*").alias("unique_visitors"))
+        .agg(F.sum("count").alias(SITE_HITS), F.count("user_id").alias("unique_visitors"))
     )
     return union_all(
         monthly_arrays(days.withColumnRenamed(metric, "value"), "host", metric, as_of)

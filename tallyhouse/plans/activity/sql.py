@@ -1,9 +1,12 @@
 """The exact activity jobs in DuckDB SQL, by spelling out every user and day."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 DAILY = """
 daily AS (
     SELECT user_id, event_time::DATE AS day, date_trunc('month', event_time)::DATE AS month_start,
            count(*) AS hits, count(DISTINCT url) AS urls,
+           (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1e6 AS seconds,
            count(*) FILTER (received_at::DATE <= event_time::DATE) AS on_time
     FROM web_events
     WHERE user_id IS NOT NULL AND event_time IS NOT NULL
@@ -54,6 +57,15 @@ UNION ALL
 {arrays_through("DATE '2023-01-31'", "urls", "distinct_urls")}
 """
 
+ARRAY_METRICS_ADVANCE_ALL = f"""
+WITH {DAILY}
+{arrays_through("DATE '2023-01-18'")}
+UNION ALL
+{arrays_through("DATE '2023-01-18'", "urls", "distinct_urls")}
+UNION ALL
+{arrays_through("DATE '2023-01-18'", "seconds", "active_seconds")}
+"""
+
 DAILY_LOADS_RESUME = f"""
 WITH {DAILY}, arrays AS ({arrays_through("DATE '2023-02-02'")}),
 users AS (
@@ -216,7 +228,7 @@ FROM results LEFT JOIN (FROM results WHERE variant = 'control') AS control USING
 HOST_METRIC_ARRAYS = f"""
 WITH counted AS (
     SELECT host, event_time::DATE AS day, count(*) AS hits, count(DISTINCT user_id) AS visitors
-    FROM web_events WHERE user_id IS NOT NULL AND event_time < '2023-02-01' GROUP BY ALL
+    FROM web_events WHERE event_time < '2023-02-01' GROUP BY ALL
 ),
 slots AS (
     SELECT host, month_start, {spine("month_start", "last_day(month_start)")} AS date
@@ -228,3 +240,56 @@ SELECT slots.host, month_start, unnest(['site_hits', 'unique_visitors']) AS metr
 FROM slots LEFT JOIN counted ON slots.host IS NOT DISTINCT FROM counted.host AND day = date
 GROUP BY slots.host, month_start
 """
+
+HIT_FACT_LOAD = f"""
+SELECT user_id, event_time, host, url, referrer, event_time::DATE AS dim_event_date,
+       translate(host, '{ascii_uppercase}', '{ascii_lowercase}') AS dim_host,
+       regexp_extract(url, '^[^?#]*') AS dim_path,
+       min(received_at) AS first_received_at, count(*) AS m_deliveries
+FROM web_events WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+USER_SESSIONS_LOAD = """
+WITH flagged AS (
+    SELECT user_id, event_time, url,
+           (event_time <= lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time)
+                          + INTERVAL 30 MINUTE) IS NOT TRUE AS starts
+    FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+),
+numbered AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY event_time) AS session_no
+    FROM flagged
+)
+SELECT user_id, session_no, min(event_time) AS session_start, max(event_time) AS session_end,
+       first(url ORDER BY event_time, url NULLS FIRST) AS entry_url,
+       last(url ORDER BY event_time, url NULLS FIRST) AS exit_url, count(*) AS hits
+FROM numbered GROUP BY user_id, session_no
+"""
+
+SIGNUP_FUNNEL = """
+WITH entered AS (
+    SELECT user_id, min(event_time) AS entry FROM web_events
+    WHERE url = '/' AND user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY user_id
+),
+signed_up AS (
+    SELECT *, (SELECT min(event_time) FROM web_events AS hits
+               WHERE hits.user_id = entered.user_id AND url = '/signup' AND event_time > entry
+                 AND event_time <= entry + INTERVAL 168 HOUR) AS signup
+    FROM entered
+),
+logged_in AS (
+    SELECT *, (SELECT min(event_time) FROM web_events AS hits
+               WHERE hits.user_id = signed_up.user_id AND url = '/login' AND event_time > signup
+                 AND event_time <= entry + INTERVAL 168 HOUR) AS login
+    FROM signed_up
+)
+SELECT entry::DATE AS entry_date, step_no, step_url, count(reached) AS users,
+       count(reached) / count(*) AS conversion,
+       avg(epoch_us(reached) - epoch_us(entry)) / 1e6 AS mean_seconds
+FROM (
+    SELECT entry, unnest([1, 2, 3]) AS step_no, unnest(['/', '/signup', '/login']) AS step_url,
+           unnest([entry, signup, login]) AS reached
+    FROM logged_in
+)
+GROUP BY ALL
+"""
