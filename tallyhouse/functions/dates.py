@@ -23,6 +23,12 @@ def strict_timestamp(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{ISO_DATE} {ISO_TIME}\z"), text.try_cast("timestamp_ntz"))
 
 
+def microseconds(time: Column) -> Column:
+    """A time without a zone as microseconds since 1970, on a clock that is never put forward."""
+    since = time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return (since.cast("decimal(19,6)") * 1_000_000).cast("long")
+
+
 def utc_midnight(day: Column) -> Column:
     """The instant at which ``day`` starts in UTC, for watermarks, which need an instant."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)

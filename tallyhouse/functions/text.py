@@ -1,5 +1,7 @@
 """Expressions that read values out of free text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ DECIMAL = r"[0-9]++(?:\.[0-9]++)?"
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case and every other character unchanged."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def has_marker(text: Column, marker: str, without_text: bool | None = False) -> Column:
     """Whether the text contains ``marker``, case-sensitively. Null text gives ``without_text``."""
     return F.coalesce(text.contains(marker), F.lit(without_text))
