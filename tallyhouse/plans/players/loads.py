@@ -1,18 +1,24 @@
-"""Loading the cumulative player table and its type-2 dimension."""
+"""Loading the cumulative player table and its type-2 dimension.
 
+All history is read only to start an empty warehouse, or by a backfill. Every other load grows from
+the stored rows and reads the seasons that these lack, so its source need hold no others.
+"""
+
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import job
+from tallyhouse.catalog import load_job
 from tallyhouse.operators.cumulative import (
     Cumulation,
     cumulate_backfill,
     cumulate_snapshot,
     cumulate_step,
+    unnest_history,
 )
-from tallyhouse.operators.rows import upsert
+from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.scd import scd2_restate, scd2_step
 from tallyhouse.operators.skew import as_lookup
 from tallyhouse.plans.players.model import (
@@ -21,58 +27,132 @@ from tallyhouse.plans.players.model import (
     PLAYER_SCD,
     PLAYERS,
     RECENT_CAREER,
-    RECENT_PLAYERS,
+    SEASON_HISTORY,
     VERSIONS,
+    attribute_progress,
     classified,
+    corrected,
     player_versions,
     read_corrections,
     read_seasons,
 )
+from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
-from tallyhouse.sources.raw import check_sources
-from tallyhouse.sources.tables import Table, Warehouse
+from tallyhouse.sources.raw import PLAYER_ATTRIBUTES, check_sources
+from tallyhouse.sources.tables import LoadOrderError, Progress, Table, Warehouse
 
 # A table's name and the season written to it.
 Write = tuple[str, int]
 
 
-def ensure_snapshot(players: Table, seasons: DataFrame, career: Cumulation, season: int) -> None:
-    """Build a season's snapshot from all history, unless it is stored already."""
-    if not players.has_partition(season):
+def _stored_seasons(table: Table) -> list[int]:
+    return sorted(int(season) for (season,) in table.partitions)
+
+
+def _missing_seasons(table: Table, through: int) -> range:
+    """The seasons up to ``through`` that follow the latest one stored by then."""
+    earlier = [season for season in _stored_seasons(table) if season <= through]
+    return range(max(earlier, default=through - 1) + 1, through + 1)
+
+
+def _attribute_rule(players: Table, career: Cumulation) -> Progress:
+    """The bookmark that says which attributes win. One table cannot hold both kinds of snapshot."""
+    wanted = attribute_progress(career)
+    if (stored := (wanted | players.progress)["attributes"]) != wanted["attributes"]:
+        raise LoadOrderError(f"{players.spec.name} keeps the {stored} attributes of each player")
+    return wanted
+
+
+def start_snapshots(players: Table, seasons: DataFrame, career: Cumulation, season: int) -> None:
+    """Build a season's snapshot from all history, if the table has no snapshot at all."""
+    if not players.partitions:
         snapshot = classified(cumulate_snapshot(seasons, career, season))
-        players.replace_partitions(snapshot, [[season]])
+        players.replace_partitions(snapshot, [[season]], _attribute_rule(players, career))
+
+
+def start_tables(
+    players: Table, scd: Table, seasons: DataFrame, snapshot_of: int, versions_of: int
+) -> None:
+    """Give each of the two tables its first season, unless it has one.
 
+    The source may no longer hold all history. So an empty dimension starts from the stored careers
+    where there are any, and snapshots start only from a source that explains the stored dimension.
+    """
+    history, columns = seasons, ["player_name", "season", "pts"]
+    if stored := _stored_seasons(players):
+        careers = unnest_history(players.read([stored[-1:]]), CAREER).select(columns)
+        history = careers.unionByName(seasons.where(F.col("season") > stored[-1]).select(columns))
+    elif stored := _stored_seasons(scd):
+        active = scd.partition(stored[-1]).where("is_active")
+        played = active.withColumnRenamed(VERSIONS.start, "season")
+        if not played.join(seasons, ["player_name", "season"], "left_anti").isEmpty():
+            raise LoadOrderError(f"{players.spec.name} is empty, and the source lacks old seasons")
+
+    def start_versions() -> None:
+        if not scd.partitions:
+            scd.replace_partitions(player_versions(history, versions_of), [[versions_of]])
 
-def ensure_versions(scd: Table, seasons: DataFrame, season: int) -> None:
-    """Build the dimension as of a season from all history, unless it is stored already."""
-    if not scd.has_partition(season):
-        scd.replace_partitions(player_versions(seasons, season), [[season]])
+    start_players = partial(start_snapshots, players, seasons, CAREER, snapshot_of)
+    concurrently(players.spark, start_players, start_versions)
 
 
 def advance_snapshot(players: Table, seasons: DataFrame, career: Cumulation, season: int) -> None:
     """Store a season's snapshot, made from the stored one before it and that season's rows."""
+    rule = _attribute_rule(players, career)
     snapshot = cumulate_step(players.partition(season - 1), seasons, career, season)
-    players.replace_partitions(classified(snapshot), [[season]])
+    players.replace_partitions(classified(snapshot), [[season]], rule, in_buckets=True)
 
 
-def advance_versions(scd: Table, players: Table, season: int) -> DataFrame:
-    """Merge a season's stored snapshot into the stored dimension. Returns rows with ``branch``."""
-    merged = scd2_step(scd.partition(season - 1), players.partition(season), VERSIONS, season)
-    scd.replace_partitions(merged, [[season]])
-    return merged
+def merged_versions(scd: Table, players: Table, season: int) -> DataFrame:
+    """A season's stored snapshot merged into the stored dimension, with each row's ``branch``."""
+    return scd2_step(scd.partition(season - 1), players.partition(season), VERSIONS, season)
 
 
-def restate_versions(scd: Table, seasons: DataFrame, corrections: DataFrame, as_of: int) -> None:
-    """Rebuild the stored versions of players with a correction, and of no others.
+def restate_careers(players: Table, scd: Table, corrections: DataFrame) -> None:
+    """Carry corrections into every stored snapshot and dimension, for the corrected players only.
 
-    The player snapshots are not touched: they go on showing the seasons as first reported.
+    Their seasons come from the latest snapshot, so no source is read, and the next season's load
+    builds on the result. A table that has snapshots from the very first season gains those of any
+    earlier season that a correction adds. Applying the same corrections again changes nothing.
     """
-    columns = ["player_name", "season", "pts"]
+    snapshots, dimensions = _stored_seasons(players), _stored_seasons(scd)
+    latest = players.partition(max(snapshots + dimensions))
     names = as_lookup(corrections.select("player_name").distinct())
-    affected = seasons.select(columns).distinct().join(names, "player_name", "left_semi")
-    corrected = upsert(affected, corrections.select(columns), ["player_name", "season"])
-    restated = scd2_restate(scd.partition(as_of), player_versions(corrected, as_of), VERSIONS)
-    scd.replace_partitions(restated, [[as_of]])
+    careers = unnest_history(latest.join(names, "player_name", "left_semi"), CAREER)
+    seasons = materialize(corrected(careers, corrections))
+
+    def restate_snapshots() -> None:
+        wanted = F.col("current_season").isin(snapshots)
+        if latest.where(F.col("seasons")[0]["season"] < snapshots[0]).isEmpty():
+            wanted |= F.col("current_season") < snapshots[0]
+        rebuilt = classified(cumulate_backfill(seasons, SEASON_HISTORY, snapshots[-1]))
+        attributes = players.read().join(names, "player_name", "left_semi")
+        restated = rebuilt.where(wanted).join(
+            attributes.select(*PLAYERS.key, *PLAYER_ATTRIBUTES), list(PLAYERS.key), "left"
+        )
+        others = players.read().join(names, "player_name", "left_anti")
+        players.replace_partitions(others.unionByName(restated.select(*PLAYERS.columns)))
+
+    def restate_versions() -> None:
+        scd.replace_partitions(
+            union_all(
+                scd2_restate(scd.partition(as_of), player_versions(seasons, as_of), VERSIONS)
+                for as_of in dimensions
+            )
+        )
+
+    concurrently(players.spark, restate_snapshots, restate_versions)
+
+
+def _catch_up(
+    players: Table, scd: Table, seasons: DataFrame, snapshot_of: int, versions_of: int
+) -> None:
+    """Start both tables if they are empty, and step through the seasons that they lack."""
+    start_tables(players, scd, seasons, snapshot_of, versions_of)
+    for season in _missing_seasons(players, snapshot_of):
+        advance_snapshot(players, seasons, CAREER, season)
+    for season in _missing_seasons(scd, versions_of):
+        scd.replace_partitions(merged_versions(scd, players, season), [[season]])
 
 
 def load_seasons(
@@ -86,19 +166,15 @@ def load_seasons(
 ) -> list[Write]:
     """Load each season into ``players`` and then ``player_scd``. Returns the writes it made.
 
-    Whatever the tables have published already is skipped, so a stopped run is resumed by starting
-    it again. A season whose predecessor is missing is refused, unless ``bootstrap`` allows the one
-    before ``first`` to be built from all history. ``stop_after`` pauses the run after that write.
+    Whatever the tables hold already is skipped, so a stopped run is resumed by starting it again.
+    A season whose predecessor is missing is refused, but ``bootstrap`` lets an empty table start
+    from all history. ``stop_after`` pauses the run after that write.
     """
     check_sources(spark, source, ["player_seasons"])
     seasons, tables = read_seasons(spark, source), Warehouse(spark, warehouse)
     players, scd = tables.table(PLAYERS), tables.table(PLAYER_SCD)
     if bootstrap:
-        concurrently(
-            spark,
-            lambda: ensure_snapshot(players, seasons, CAREER, first - 1),
-            lambda: ensure_versions(scd, seasons, first - 1),
-        )
+        start_tables(players, scd, seasons, first - 1, first - 1)
 
     written: list[Write] = []
     for season, table in product(range(first, last + 1), (players, scd)):
@@ -107,7 +183,7 @@ def load_seasons(
         if table is players:
             advance_snapshot(players, seasons, CAREER, season)
         else:
-            advance_versions(scd, players, season)
+            scd.replace_partitions(merged_versions(scd, players, season), [[season]])
         written.append((table.spec.name, season))
         if written[-1] == stop_after:
             break
@@ -115,22 +191,23 @@ def load_seasons(
 
 
 def _add_season(players: Table, seasons: DataFrame, career: Cumulation, season: int) -> DataFrame:
-    ensure_snapshot(players, seasons, career, season - 1)
-    advance_snapshot(players, seasons, career, season)
+    start_snapshots(players, seasons, career, season - 1)
+    for step in (*_missing_seasons(players, season - 1), season):
+        advance_snapshot(players, seasons, career, step)
     return players.partition(season)
 
 
-@job
+@load_job
 def players_cumulate_recency(
     spark: SparkSession, source: str, season: int = 2001, warehouse: str | None = None
 ) -> DataFrame:
     """Add one season to the cumulative player table, with newest attributes and idle years."""
-    players = Warehouse(spark, warehouse).table(RECENT_PLAYERS)
+    players = Warehouse(spark, warehouse).table(PLAYERS)
     snapshot = _add_season(players, read_seasons(spark, source), RECENT_CAREER, season)
     return snapshot.drop("is_active")
 
 
-@job
+@load_job
 def players_cumulate_active(
     spark: SparkSession, source: str, season: int = 2001, warehouse: str | None = None
 ) -> DataFrame:
@@ -140,18 +217,18 @@ def players_cumulate_active(
     return snapshot.drop("years_since_last_active")
 
 
-@job
+@load_job
 def players_snapshot_backfill(
     spark: SparkSession, source: str, through: int = LAST_SEASON, warehouse: str | None = None
 ) -> DataFrame:
     """Build and store every yearly snapshot of the cumulative player table in one pass."""
     players = Warehouse(spark, warehouse).table(PLAYERS)
     snapshots = cumulate_backfill(read_seasons(spark, source), CAREER, through)
-    players.replace_partitions(classified(snapshots), [[through]])
+    players.replace_partitions(classified(snapshots), [[through]], _attribute_rule(players, CAREER))
     return players.read().where(F.col("current_season") <= through)
 
 
-@job
+@load_job
 def player_scd_backfill(
     spark: SparkSession, source: str, season: int = LAST_SEASON, warehouse: str | None = None
 ) -> DataFrame:
@@ -161,38 +238,60 @@ def player_scd_backfill(
     return scd.partition(season)
 
 
-@job
+@load_job
 def player_scd_incremental(
     spark: SparkSession, source: str, season: int = LAST_SEASON, warehouse: str | None = None
 ) -> DataFrame:
     """Advance the stored type-2 dimension by one season, and tell what happened to each row."""
     seasons, tables = read_seasons(spark, source), Warehouse(spark, warehouse)
     players, scd = tables.table(PLAYERS), tables.table(PLAYER_SCD)
-    concurrently(
-        spark,
-        lambda: ensure_versions(scd, seasons, season - 1),
-        lambda: ensure_snapshot(players, seasons, CAREER, season),
-    )
-    return advance_versions(scd, players, season)
+    _catch_up(players, scd, seasons, season, season - 1)
+    merged = materialize(merged_versions(scd, players, season))
+    scd.replace_partitions(merged, [[season]])
+    return merged
 
 
-@job
+@load_job
 def player_scd_restatement(
     spark: SparkSession, source: str, season: int = LAST_SEASON, warehouse: str | None = None
 ) -> DataFrame:
-    """Apply late corrections to the type-2 dimension, and mark the versions that they changed."""
-    seasons, scd = read_seasons(spark, source), Warehouse(spark, warehouse).table(PLAYER_SCD)
-    uncorrected = player_versions(seasons, season)
-    if not scd.has_partition(season):
-        scd.replace_partitions(uncorrected, [[season]])
-        uncorrected = scd.partition(season)
-    restate_versions(scd, seasons, read_corrections(spark, source), season)
-    unchanged = uncorrected.withColumn("restated", F.lit(False))
+    """Apply late corrections to the type-2 dimension, and mark the versions that they changed.
+
+    The snapshots are corrected with it, so that the next season does not undo the corrections.
+    A version counts as changed if the uncorrected seasons of the source do not give it.
+    """
+    seasons, tables = read_seasons(spark, source), Warehouse(spark, warehouse)
+    players, scd = tables.table(PLAYERS), tables.table(PLAYER_SCD)
+    _catch_up(players, scd, seasons, season, season)
+    restate_careers(players, scd, read_corrections(spark, source))
+    unchanged = player_versions(seasons, season).withColumn("restated", F.lit(False))
     compared = scd.partition(season).join(unchanged, VERSIONS.columns, "left")
     return compared.fillna({"restated": True})
 
 
-@job
+@load_job
+def players_history_restatement(
+    spark: SparkSession, source: str, season: int = LAST_SEASON, warehouse: str | None = None
+) -> DataFrame:
+    """Correct the histories in all stored snapshots, then load one more season on top of them.
+
+    An empty warehouse first gets the uncorrected snapshots of all seasons before that one.
+    """
+    seasons, tables = read_seasons(spark, source), Warehouse(spark, warehouse)
+    players, scd = tables.table(PLAYERS), tables.table(PLAYER_SCD)
+    if not players.partitions and not scd.partitions:
+        players_snapshot_backfill(spark, source, season - 1, tables.folder)
+    _catch_up(players, scd, seasons, season - 1, season - 1)
+    corrections, is_new = materialize(read_corrections(spark, source)), F.col("season") == season
+    restate_careers(players, scd, corrections)
+
+    arrivals = corrected(seasons.where(is_new), corrections.where(is_new))
+    advance_snapshot(players, arrivals, CAREER, season)
+    scd.replace_partitions(merged_versions(scd, players, season), [[season]])
+    return players.read().select(*PLAYERS.key, "seasons", *VERSIONS.tracked)
+
+
+@load_job
 def season_loads_resume(
     spark: SparkSession,
     source: str,

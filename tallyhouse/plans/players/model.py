@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import classify_tiers
 from tallyhouse.operators.cumulative import Cumulation, cumulate_backfill
-from tallyhouse.operators.rows import dedup_by_key
+from tallyhouse.operators.rows import dedup_by_key, upsert
 from tallyhouse.operators.scd import Versioning, invalid_ranges, scd2_backfill
 from tallyhouse.sources.raw import PLAYER_ATTRIBUTES, read_source
-from tallyhouse.sources.tables import TableSpec
+from tallyhouse.sources.tables import Progress, TableSpec
 
 LAST_SEASON = 2022
 
@@ -54,9 +54,8 @@ PLAYERS = TableSpec(
     key=("player_name", "current_season"),
     partition_by=("current_season",),
     enums={"scoring_class": SCORING_CLASSES},
+    bucket_by="player_name",
 )
-# Snapshots in which the newest attributes win. They cannot be continued from the others.
-RECENT_PLAYERS = replace(PLAYERS, name="players_recent")
 
 PLAYER_SCD = TableSpec(
     name="player_scd",
@@ -75,6 +74,11 @@ PLAYER_SCD = TableSpec(
 )
 
 
+def attribute_progress(career: Cumulation) -> Progress:
+    """The bookmark that says which attributes a table's snapshots keep."""
+    return {"attributes": "newest" if career.newest_wins else "first"}
+
+
 def _widen_averages(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("double") for name in ("pts", "reb", "ast")})
 
@@ -91,6 +95,13 @@ def read_corrections(spark: SparkSession, source: str) -> DataFrame:
     return latest.drop("correction_id")
 
 
+def corrected(seasons: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Each season once, with the averages of its correction. A correction may also add a season."""
+    patches = seasons.limit(0).unionByName(corrections, allowMissingColumns=True)
+    merged = upsert(seasons.distinct(), patches, ["player_name", "season"], corrections.columns)
+    return merged.drop("action")
+
+
 def classified(snapshots: DataFrame) -> DataFrame:
     """Add the ``scoring_class`` earned in the last season played."""
     tier = classify_tiers(F.col("latest.pts"), SCORING_FLOORS, lowest=SCORING_CLASSES[0])

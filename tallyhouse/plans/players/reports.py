@@ -12,12 +12,11 @@ from tallyhouse.operators.cumulative import (
     unnest_history,
 )
 from tallyhouse.operators.scd import change_flags, streak_ids
-from tallyhouse.plans.players.loads import ensure_snapshot
+from tallyhouse.plans.players.loads import start_snapshots
 from tallyhouse.plans.players.model import (
     LAST_SEASON,
     PLAYERS,
     RECENT_CAREER,
-    RECENT_PLAYERS,
     SCORING_CAREER,
     SEASON_HISTORY,
     VERSIONS,
@@ -31,7 +30,7 @@ def _snapshot(
     spark: SparkSession, source: str, career: Cumulation, season: int, warehouse: str | None
 ) -> DataFrame:
     if warehouse:
-        return Warehouse(spark, warehouse).table(PLAYERS).partition(season)
+        return Warehouse(spark, warehouse).stored(PLAYERS).partition(season)
     return cumulate_snapshot(read_seasons(spark, source), career, season)
 
 
@@ -44,10 +43,15 @@ def players_snapshot_lookup(
     name: str | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Read one stored snapshot of the players, narrowed by a country prefix, a name or both."""
-    players = Warehouse(spark, warehouse).table(RECENT_PLAYERS)
-    ensure_snapshot(players, read_seasons(spark, source), RECENT_CAREER, season)
-    found = players.partition(season).drop("is_active", "years_since_last_active")
+    """Read one stored snapshot of the players, narrowed by a country prefix, a name or both.
+
+    A given warehouse is only read, with the attributes that its loads keep. Without one, a snapshot
+    with the newest attributes is first stored in a scratch folder.
+    """
+    tables = Warehouse(spark, warehouse)
+    if not warehouse:
+        start_snapshots(tables.table(PLAYERS), read_seasons(spark, source), RECENT_CAREER, season)
+    found = tables.stored(PLAYERS).partition(season).drop("is_active", "years_since_last_active")
     if country_prefix is not None:
         found = found.where(F.col("country").startswith(country_prefix))
     if name is not None:

@@ -110,6 +110,22 @@ LEFT JOIN {_versions_of("seasons")} AS original
 USING (player_name, scoring_class, is_active, start_season, end_season)
 """
 
+PLAYERS_HISTORY_RESTATEMENT = f"""
+WITH {SEASONS}, {CORRECTIONS},
+corrected AS (
+    SELECT player_name, season, pts, ast, reb, weight
+    FROM seasons ANTI JOIN corrections USING (player_name, season)
+    UNION ALL
+    SELECT player_name, season, corrections.pts, corrections.ast, corrections.reb, weight
+    FROM corrections LEFT JOIN seasons USING (player_name, season)
+)
+SELECT player_name, year AS current_season,
+       list(struct_pack(season, pts, ast, reb, weight) ORDER BY season) AS seasons,
+       {_LAST_CLASS} AS scoring_class, max(season) = year AS is_active
+FROM {_years_of("corrected", 2022)}
+GROUP BY player_name, year
+"""
+
 SEASON_LOADS_RESUME = f"""
 WITH played AS (
     SELECT player_name, count(DISTINCT season)::INT AS seasons_played
