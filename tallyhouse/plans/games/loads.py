@@ -1,31 +1,147 @@
-"""Loading the game fact."""
+"""Loading the game fact, and the reports that are kept beside it."""
 
 import logging
+import uuid
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.catalog import job
+from tallyhouse.catalog import Job, load_job
+from tallyhouse.operators.layout import clustered
 from tallyhouse.operators.quality import key_report
-from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, best_lines, game_fact
-from tallyhouse.sources.raw import read_source
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.plans.games import reports
+from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, NUMBERED_FACT, best_lines, game_fact
+from tallyhouse.session import concurrently
+from tallyhouse.sources.raw import check_sources, read_source
+from tallyhouse.sources.tables import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-@job
+@load_job
 def game_fact_load(
     spark: SparkSession, source: str, null_flags: bool = False, warehouse: str | None = None
 ) -> DataFrame:
     """Deduplicate box-score lines, add their game, derive flags and minutes, and store the fact."""
     details, games = read_source(spark, source, "game_details"), read_source(spark, source, "games")
-    keys = key_report(details, LINE_KEY).first()
+    fact = Warehouse(spark, warehouse).table(GAME_FACT)
+    rows = clustered(game_fact(best_lines(details), games, null_flags=null_flags), ["dim_season"])
+    keys, load = concurrently(spark, key_report(details, LINE_KEY).first, partial(fact.stage, rows))
     log.info(
         "game_details has %d rows; %d keys repeat, and their %d surplus rows are left out",
         keys.row_count,
         keys.repeated_keys,
         keys.surplus_rows,
     )
-    fact = Warehouse(spark, warehouse).table(GAME_FACT)
-    fact.overwrite(game_fact(best_lines(details), games, null_flags=null_flags))
+    fact.publish(load)
     return fact.read()
+
+
+def load_games(
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    first: date | None = None,
+    last: date | None = None,
+    season: int | None = None,
+    load_no: int | None = None,
+) -> DataFrame:
+    """Add the games of a range of dates or of a season to the stored fact, and return the fact.
+
+    Lines that are stored already are skipped, and no stored file is rewritten. New ones are marked
+    with ``load_no``, by default the number after the highest so far.
+    """
+    check_sources(spark, source, ["games", "game_details"])
+    fact = Warehouse(spark, warehouse).table(NUMBERED_FACT)
+    games = read_source(spark, source, "games")
+    if first is not None:
+        games = games.where(F.col("game_date_est") >= first)
+    if last is not None:
+        games = games.where(F.col("game_date_est") <= last)
+    if season is not None:
+        games = games.where(F.col("season") == season)
+    details = read_source(spark, source, "game_details").join(games, "game_id", "left_semi")
+    # A game may have moved to another season since it was stored, so keys are sought by id.
+    ids = F.col("dim_game_id").between(*games.agg(F.min("game_id"), F.max("game_id")).first())
+    unseen = game_fact(best_lines(details), games).join(
+        fact.read().where(ids), list(GAME_FACT.key), "left_anti"
+    )
+    highest = fact.progress.get("load_no", 0)
+    number = highest + 1 if load_no is None else load_no
+    rows = clustered(unseen.withColumn("load_no", F.lit(number)), ["dim_season"], ["dim_game_id"])
+    fact.append(rows, {"load_no": max(number, highest)})
+    return fact.read()
+
+
+@load_job
+def game_fact_incremental_load(
+    spark: SparkSession,
+    source: str,
+    day: date = date(2023, 1, 15),
+    since: date = date(2023, 1, 1),
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Fill the fact in three loads: the games before a day, that day's, and all since a date."""
+    folder = Warehouse(spark, warehouse).folder
+    load_games(spark, source, folder, last=day - timedelta(days=1), load_no=1)
+    load_games(spark, source, folder, first=day, last=day, load_no=2)
+    return load_games(spark, source, folder, first=since, load_no=3)
+
+
+def refresh_reports(spark: SparkSession, warehouse: str, top: int = 20) -> DataFrame:
+    """Store all reports on the stored fact anew, and summarise each player from them.
+
+    Each report becomes a table of its own name. No raw input is read.
+    """
+    tables = Warehouse(spark, warehouse)
+    tables.stored(GAME_FACT)
+
+    def refreshed(report: Job, **options: object) -> DataFrame:
+        rows = report(spark, None, warehouse=warehouse, **options)
+        table = tables.table(TableSpec(report.__name__, dict(rows.dtypes)))
+        table.overwrite(rows)
+        return table.read()
+
+    rollups, shooting, form, best, *_ = concurrently(
+        spark,
+        partial(refreshed, reports.shared_fact_rollups, view=f"game_lines_{uuid.uuid4().hex}"),
+        partial(refreshed, reports.player_season_shooting),
+        partial(refreshed, reports.player_rolling_form),
+        partial(refreshed, reports.top_scoring_lines_preview, limit=top),
+        partial(refreshed, reports.player_absence_report),
+        partial(refreshed, reports.player_efficiency_ratings),
+    )
+    seasons = shooting.groupBy("player_id").agg(
+        F.count("*").alias("season_count"), F.max("pts_per_game").alias("best_pts_per_game")
+    )
+    latest = form.groupBy("player_id").agg(F.max_by("form_5", "game_no").alias("latest_form"))
+    return (
+        rollups.where("level = 'player'")
+        .withColumnRenamed("group_id", "player_id")
+        .join(seasons, "player_id")
+        .join(latest, "player_id", "left")
+        .join(best.groupBy("player_id").count(), "player_id", "left")
+        .selectExpr(
+            "player_id",
+            "line_count",
+            "game_count",
+            "season_count",
+            "total_points",
+            "best_pts_per_game",
+            "latest_form",
+            "coalesce(count, 0) AS top_lines",
+        )
+    )
+
+
+@load_job
+def fact_reports_refresh(
+    spark: SparkSession, source: str, top: int = 20, warehouse: str | None = None
+) -> DataFrame:
+    """Refresh the stored game reports and summarise each player, first loading an absent fact."""
+    tables = Warehouse(spark, warehouse)
+    if not tables.table(GAME_FACT).exists:
+        game_fact_load(spark, source, warehouse=tables.folder)
+    return refresh_reports(spark, tables.folder, top)

@@ -1,6 +1,7 @@
 """Box-score lines and the fact table made from them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ GAME_FACT = TableSpec(
     key=("dim_game_id", "dim_team_id", "dim_player_id"),
     partition_by=("dim_season",),
 )
+# The fact with the number of the partial load that added each row, which is null for other rows.
+NUMBERED_FACT = replace(GAME_FACT, columns={**GAME_FACT.columns, "load_no": "int"})
 
 
 def best_lines(details: DataFrame, columns: Sequence[str] = LINE_RANKING) -> DataFrame:
@@ -100,6 +103,12 @@ def fact_dimensions(null_flags: bool = False) -> dict[str, Column]:
     }
 
 
+def fact_as_lines(fact: DataFrame) -> DataFrame:
+    """The fact's columns under the names that they have in a line joined to its game."""
+    plain = fact.toDF(*[name.partition("_")[2] for name in fact.columns])
+    return plain.withColumnRenamed("game_date", "game_date_est")
+
+
 def game_fact(
     lines: DataFrame, games: DataFrame, keep: Sequence[str] = (), null_flags: bool = False
 ) -> DataFrame:

@@ -21,6 +21,7 @@ from tallyhouse.plans.games.model import (
     GAME_FACT,
     LINE_KEY,
     best_lines,
+    fact_as_lines,
     fact_dimensions,
     game_sides,
     read_line_points,
@@ -67,13 +68,25 @@ def _with_game(lines: DataFrame, source: str) -> DataFrame:
     return lines.join(read_source(lines.sparkSession, source, "games"), "game_id")
 
 
+def _game_lines(
+    spark: SparkSession, source: str, warehouse: str | None, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Lines with their game, ``pts`` and further raw ``columns``; ``min`` comes as ``minutes``."""
+    if warehouse:
+        return fact_as_lines(Warehouse(spark, warehouse).stored(GAME_FACT).read())
+    lines = _lines(spark, source, columns) if columns else read_line_points(spark, source)
+    if "min" in columns:
+        lines = lines.withColumn("minutes", clock_minutes(F.col("min")))
+    return _with_game(lines, source)
+
+
 @job
 def player_absence_report(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Rank players, at home and away, by how often they were not with their team."""
     if warehouse:
-        fact = Warehouse(spark, warehouse).table(GAME_FACT).read_loaded()
+        fact = Warehouse(spark, warehouse).stored(GAME_FACT).read()
     else:
         lines, games = _lines(spark, source, ["comment"]), read_source(spark, source, "games")
         fact = build_fact(lines, games, "game_id", fact_dimensions(), {"pts": F.col("pts")})
@@ -89,10 +102,12 @@ def player_absence_report(
 
 
 @job
-def top_scoring_lines_preview(spark: SparkSession, source: str, limit: int = 20) -> DataFrame:
+def top_scoring_lines_preview(
+    spark: SparkSession, source: str, limit: int = 20, warehouse: str | None = None
+) -> DataFrame:
     """Show the highest-scoring lines without sorting or fetching the rest."""
-    scored = read_line_points(spark, source).where("pts IS NOT NULL")
-    lines = _with_game(scored, source).select(*LINE_KEY, "game_date_est", "pts")
+    scored = _game_lines(spark, source, warehouse).where("pts IS NOT NULL")
+    lines = scored.select(*LINE_KEY, "game_date_est", "pts")
     return top_rows(lines, [F.desc("pts"), *LINE_KEY], limit)
 
 
@@ -115,10 +130,12 @@ def custom_measure_by_player(
 
 
 @job
-def shared_fact_rollups(spark: SparkSession, source: str, view: str = "game_lines") -> DataFrame:
+def shared_fact_rollups(
+    spark: SparkSession, source: str, view: str = "game_lines", warehouse: str | None = None
+) -> DataFrame:
     """Cache the lines once as a view, and total them by season, team, player and overall."""
     levels = {"season": "season", "team": "team_id", "player": "player_id"}
-    lines = _with_game(read_line_points(spark, source), source).select(*LINE_KEY, "season", "pts")
+    lines = _game_lines(spark, source, warehouse).select(*LINE_KEY, "season", "pts")
     totals = [
         F.count("*").alias("line_count"),
         F.count_distinct("game_id").alias("game_count"),
@@ -172,7 +189,7 @@ def game_lines_by_scd_version(
         F.count("*").alias("lines"), F.sum("pts").alias("pts")
     )
     if warehouse:
-        versions = Warehouse(spark, warehouse).table(PLAYER_SCD).partition(as_of)
+        versions = Warehouse(spark, warehouse).stored(PLAYER_SCD).partition(as_of)
     else:
         versions = materialize(player_versions(read_seasons(spark, source), as_of))
     return (
@@ -187,33 +204,35 @@ def game_lines_by_scd_version(
 
 
 @job
-def player_season_shooting(spark: SparkSession, source: str) -> DataFrame:
+def player_season_shooting(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Roll the lines up to each player's scoring and shooting percentages per season."""
-    lines = _lines(spark, source, [count for shot in SHOTS.values() for count in shot])
+    counts = [count for shot in SHOTS.values() for count in shot]
     percentages = [
         ratio_of_sums(F.col(made), F.col(attempted)).alias(name)
         for name, (made, attempted) in SHOTS.items()
     ]
     return (
-        _with_game(lines, source)
+        _game_lines(spark, source, warehouse, counts)
         .groupBy("player_id", "season")
         .agg(F.count("pts").alias("games_played"), F.avg("pts").alias("pts_per_game"), *percentages)
     )
 
 
 @job
-def player_efficiency_ratings(spark: SparkSession, source: str, minutes: int = 36) -> DataFrame:
+def player_efficiency_ratings(
+    spark: SparkSession, source: str, minutes: int = 36, warehouse: str | None = None
+) -> DataFrame:
     """Rate each player's season by output per time on court and by points per scoring attempt."""
-    counts = ["pts", "reb", "ast"]
-    lines = _with_game(_lines(spark, source, [*counts, "min", "fga", "fta"]), source)
-    played = F.col("played")
+    counts, played = ["pts", "reb", "ast"], F.col("minutes")
     rates = [
         (minutes * ratio_of_sums(F.col(count), played)).alias(f"{count}_per_{minutes}")
         for count in counts
     ]
     attempts = F.col("fga") + FREE_THROW_WEIGHT * F.col("fta")
     return (
-        lines.withColumn("played", clock_minutes(F.col("min")))
+        _game_lines(spark, source, warehouse, [*counts, "min", "fga", "fta"])
         .groupBy("player_id", "season")
         .agg(
             F.sum(played).alias("minutes_played"),
@@ -237,9 +256,11 @@ def player_team_stints(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def player_rolling_form(spark: SparkSession, source: str, games: int = 5) -> DataFrame:
+def player_rolling_form(
+    spark: SparkSession, source: str, games: int = 5, warehouse: str | None = None
+) -> DataFrame:
     """Track each player's running points and their mean over the last few games."""
-    scored = _with_game(read_line_points(spark, source).where("pts IS NOT NULL"), source)
+    scored = _game_lines(spark, source, warehouse).where("pts IS NOT NULL")
     lines = scored.select(*LINE_KEY, "game_date_est", "pts")
     order = ["game_date_est", "game_id", "team_id"]
     tracked = running_totals(lines, ["player_id"], order, F.col("pts"), recent=max(games, 2))

@@ -157,3 +157,25 @@ FROM (
 )
 GROUP BY player_id, team_id, island
 """
+
+GAME_FACT_INCREMENTAL_LOAD = f"""
+SELECT *, (2 + sign(dim_game_date - DATE '2023-01-15'))::INT AS load_no FROM ({GAME_FACT_LOAD})
+"""
+
+FACT_REPORTS_REFRESH = f"""
+WITH {LINE_POINTS},
+ranked AS (
+    SELECT *, avg(pts) OVER (PARTITION BY player_id, season) AS season_mean,
+           row_number() OVER (ORDER BY pts DESC NULLS LAST, game_id, team_id, player_id) AS place,
+           row_number() OVER (
+               PARTITION BY player_id, pts IS NULL
+               ORDER BY game_date_est DESC, game_id DESC, team_id DESC
+           ) AS recency
+    FROM lines JOIN games USING (game_id)
+)
+SELECT player_id, count(*) AS line_count, count(DISTINCT game_id) AS game_count,
+       count(DISTINCT [season]) AS season_count, sum(pts)::BIGINT AS total_points,
+       max(season_mean) AS best_pts_per_game, avg(pts) FILTER (recency <= 5) AS latest_form,
+       count(pts) FILTER (place <= 20) AS top_lines
+FROM ranked GROUP BY player_id
+"""
