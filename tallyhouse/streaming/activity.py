@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.catalog import job
+from tallyhouse.catalog import load_job
 from tallyhouse.functions.arrays import element
 from tallyhouse.operators.datelist import active_days, datelists, merge_datelists
 from tallyhouse.operators.layout import clustered
-from tallyhouse.operators.metric_arrays import add_slots
+from tallyhouse.operators.metric_arrays import add_slots, monthly_arrays
 from tallyhouse.operators.rows import upsert
 from tallyhouse.plans.activity.model import (
     ARRAY_METRICS,
     SITE_HITS,
     dated_hits,
-    user_arrays,
+    loaded_metrics,
     with_text_ids,
 )
+from tallyhouse.scratch import cached
 from tallyhouse.sources.raw import read_source
-from tallyhouse.sources.tables import TableSpec, Warehouse
+from tallyhouse.sources.tables import LoadOrderError, TableSpec, Warehouse
 from tallyhouse.streaming.replay import DELIVERIES, Writer, in_time_order, replay
-from tallyhouse.streaming.sinks import batch_writer, once_per_batch
+from tallyhouse.streaming.sinks import ORIGIN, TURN, batch_writer, next_turn
 from tallyhouse.streaming.windows import closing_daily_metric
 
 # A user's day has one row, plus one for each earlier date on which hits arrived ahead of it.
@@ -51,6 +52,11 @@ USER_DATELISTS = TableSpec(
     key=("user_id",),
 )
 
+# The files, or else the batches, whose hits each turn has added to the monthly arrays.
+COUNTED_ORIGINS = TableSpec(
+    name="array_metrics_origins", columns={ORIGIN: "string", TURN: "bigint"}, partition_by=(TURN,)
+)
+
 
 def daily_site_hits_writer(
     events: DataFrame, warehouse: Warehouse, delay_days: int = 1
@@ -59,15 +65,12 @@ def daily_site_hits_writer(
     table, hits = warehouse.table(DAILY_SITE_HITS), F.count("*").alias("site_hits")
     counts = closing_daily_metric(dated_hits(events), "user_id", "received_at", hits, delay_days)
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return clustered(upsert(stored, changes, DAILY_SITE_HITS.key), ["date"])
-
     return batch_writer(
         counts,
         warehouse,
         DAILY_SITE_HITS.name,
         prepare=lambda batch: batch,
-        store=lambda changes, _: table.merge(changes, combine),
+        store=lambda changes: table.merge(changes, partial(upsert, keys=DAILY_SITE_HITS.key)),
     ).outputMode("update")
 
 
@@ -78,7 +81,7 @@ def daily_active_writer(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
     def prepare(batch: DataFrame) -> DataFrame:
         return active_days(batch, "user_id").withColumnRenamed("date", "date_active")
 
-    def store(pairs: DataFrame, _: int) -> None:
+    def store(pairs: DataFrame) -> None:
         known = table.read(table.partitions_of(pairs))
         unseen = pairs.join(known, list(DAILY_ACTIVE.key), "left_anti")
         table.append(clustered(unseen, DAILY_ACTIVE.partition_by))
@@ -100,24 +103,35 @@ def user_datelist_writer(events: DataFrame, warehouse: Warehouse) -> DataStreamW
         warehouse,
         USER_DATELISTS.name,
         prepare=lambda batch: datelists(batch, "user_id"),
-        store=lambda additions, _: table.merge(additions, combine),
+        store=lambda additions: table.merge(additions, combine),
     )
 
 
 def array_metrics_writer(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Add each batch's hits to the monthly arrays, exactly once."""
-    table, add = warehouse.table(ARRAY_METRICS), partial(add_slots, key="user_id")
+    """Add each file's hits to the monthly arrays, exactly once even under a new checkpoint.
 
-    def store(increments: DataFrame, number: int) -> None:
-        once_per_batch(table, number, partial(table.merge, increments, add))
+    Hit counts that a batch job has loaded are refused, as the stream could count their hits again.
+    """
+    table, origins = warehouse.table(ARRAY_METRICS), warehouse.table(COUNTED_ORIGINS)
 
-    return batch_writer(
-        dated_hits(events),
-        warehouse,
-        ARRAY_METRICS.name,
-        prepare=lambda batch: user_arrays(batch, SITE_HITS),
-        store=store,
-    )
+    def require_own_counts() -> None:
+        if SITE_HITS in loaded_metrics(table):
+            raise LoadOrderError(f"batch loads feed {SITE_HITS}, so a stream must not add to it")
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(ORIGIN, "user_id", "date").agg(F.count("*").alias("value"))
+
+    def store(amounts: DataFrame) -> None:
+        require_own_counts()
+        turn = next_turn(table)
+        unseen = amounts.join(origins.read().where(F.col(TURN) < turn), ORIGIN, "left_anti")
+        taken = unseen.select(ORIGIN).distinct().withColumn(TURN, F.lit(turn))
+        origins.replace_partitions(taken, [[turn]])
+        with cached(monthly_arrays(unseen, "user_id", SITE_HITS)) as increments:
+            table.merge(increments, partial(add_slots, key="user_id"), {TURN: turn})
+
+    require_own_counts()
+    return batch_writer(dated_hits(events), warehouse, ARRAY_METRICS.name, prepare, store)
 
 
 def _replayed(
@@ -134,7 +148,7 @@ def _replayed(
     return tables.table(spec).read()
 
 
-@job
+@load_job
 def stream_daily_site_hits(
     spark: SparkSession,
     source: str,
@@ -148,7 +162,7 @@ def stream_daily_site_hits(
     return counts.groupBy("user_id", "date").agg(F.sum("site_hits").alias("site_hits"))
 
 
-@job
+@load_job
 def stream_daily_active(
     spark: SparkSession, source: str, deliveries: int = DELIVERIES, warehouse: str | None = None
 ) -> DataFrame:
@@ -156,7 +170,7 @@ def stream_daily_active(
     return _replayed(spark, source, warehouse, DAILY_ACTIVE, daily_active_writer, deliveries)
 
 
-@job
+@load_job
 def stream_user_datelist(
     spark: SparkSession, source: str, deliveries: int = DELIVERIES, warehouse: str | None = None
 ) -> DataFrame:
@@ -164,7 +178,7 @@ def stream_user_datelist(
     return _replayed(spark, source, warehouse, USER_DATELISTS, user_datelist_writer, deliveries)
 
 
-@job
+@load_job
 def stream_array_metrics_upsert(
     spark: SparkSession, source: str, deliveries: int = DELIVERIES, warehouse: str | None = None
 ) -> DataFrame:

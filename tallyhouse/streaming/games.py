@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.catalog import job
+from tallyhouse.catalog import load_job
 from tallyhouse.operators.graph.pairs import large_sides, same_side_edges
 from tallyhouse.operators.rows import dedup_by_key
 from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, LINE_RANKING, game_fact
@@ -16,17 +16,19 @@ from tallyhouse.scratch import cached
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.replay import DELIVERIES, in_any_order, replay
-from tallyhouse.streaming.sinks import batch_writer, once_per_batch
+from tallyhouse.streaming.sinks import TURN, batch_writer, next_turn
 
 # The raw columns that help to decide between revisions but have no copy in the fact. The stream
-# stores them beside the fact's own columns, where other readers of the table do not see them.
+# stores them beside the fact's own columns.
 TIE_BREAKERS = ("team_abbreviation", "comment", "min")
 STREAMED_FACT = replace(
     GAME_FACT, columns={**GAME_FACT.columns, **dict.fromkeys(TIE_BREAKERS, "string")}
 )
 
-# Who is listed for whom in each game, and the batch that first said so.
-ROSTER_ENTRIES = TableSpec("roster_entries", dict.fromkeys([*LINE_KEY, "batch"], "bigint"))
+# Who is listed for whom in each game, and the turn that first said so.
+ROSTER_ENTRIES = TableSpec(
+    name="roster_entries", columns=dict.fromkeys([*LINE_KEY, TURN], "bigint"), partition_by=(TURN,)
+)
 
 TEAMMATE_EDGES = TableSpec(
     name="teammate_edges",
@@ -42,7 +44,7 @@ def _stored_name(raw: str) -> str:
 def game_fact_writer(
     details: DataFrame, warehouse: Warehouse, games: DataFrame
 ) -> DataStreamWriter:
-    """Let each batch compete with the stored lines of the seasons that it touches.
+    """Let each batch compete with the stored lines that have its keys.
 
     The greatest row wins whenever it arrives, so a repeated batch changes nothing.
     """
@@ -56,7 +58,7 @@ def game_fact_writer(
         warehouse,
         GAME_FACT.name,
         prepare=lambda batch: game_fact(batch, games, keep=TIE_BREAKERS),
-        store=lambda arrivals, _: fact.merge(arrivals, combine),
+        store=lambda arrivals: fact.merge(arrivals, combine),
     )
 
 
@@ -71,15 +73,17 @@ def teammate_edges_writer(details: DataFrame, warehouse: Warehouse) -> DataStrea
         both = stored.unionByName(gains)
         return both.groupBy(*TEAMMATE_EDGES.key).agg(F.sum("num_games").alias("num_games"))
 
-    def store(entries: DataFrame, number: int) -> None:
-        counted = F.col("batch") < number
-        earlier = rosters.read().where(counted).join(entries, "game_id", "left_semi")
-        together = earlier.unionByName(entries.withColumn("batch", F.lit(number)))
-        with cached(together.groupBy(*LINE_KEY).agg(F.min("batch").alias("batch"))) as touched:
-            once_per_batch(rosters, number, partial(rosters.append, touched.where(~counted)))
+    def store(entries: DataFrame) -> None:
+        turn, games = next_turn(edges), entries.agg(F.min("game_id"), F.max("game_id")).first()
+        counted = F.col(TURN) < turn
+        nearby = rosters.read().where(counted & F.col("game_id").between(*games))
+        earlier = nearby.join(entries, "game_id", "left_semi")
+        together = earlier.unionByName(entries.withColumn(TURN, F.lit(turn)))
+        with cached(together.groupBy(*LINE_KEY).agg(F.min(TURN).alias(TURN))) as touched:
+            rosters.replace_partitions(touched.where(~counted).orderBy(TURN, "game_id"), [[turn]])
             pairs = same_side_edges(touched, ROSTERS, large_sides(touched, ROSTERS), counted)
-            gains = pairs.toDF(*TEAMMATE_EDGES.columns)
-            once_per_batch(edges, number, partial(edges.merge, gains, combine))
+            with cached(pairs.toDF(*TEAMMATE_EDGES.columns)) as gains:
+                edges.merge(gains, combine, {TURN: turn})
 
     return batch_writer(
         details,
@@ -90,7 +94,7 @@ def teammate_edges_writer(details: DataFrame, warehouse: Warehouse) -> DataStrea
     )
 
 
-@job
+@load_job
 def stream_game_fact_upsert(
     spark: SparkSession, source: str, deliveries: int = DELIVERIES, warehouse: str | None = None
 ) -> DataFrame:
@@ -101,7 +105,7 @@ def stream_game_fact_upsert(
     return tables.table(GAME_FACT).read()
 
 
-@job
+@load_job
 def stream_teammate_edges(
     spark: SparkSession, source: str, deliveries: int = DELIVERIES, warehouse: str | None = None
 ) -> DataFrame:

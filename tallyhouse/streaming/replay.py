@@ -9,16 +9,25 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.filesystem import FileSystem
 from tallyhouse.session import sized_shuffles
+from tallyhouse.sources.publishing import unique_name
 from tallyhouse.sources.tables import Warehouse
+from tallyhouse.streaming.sinks import ORIGIN
 
 Writer = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 DELIVERIES = 3
+BATCH_BYTES = 8 * 1024**3
 
 
-def arriving_files(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under ``inbox``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
+def arriving_files(
+    spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A stream of the Parquet files that appear under ``inbox``, each row with its ``origin``.
+
+    A backlog is taken in batches of about ``batch_bytes``.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.schema(schema).parquet(inbox).withColumn(ORIGIN, F.col("_metadata.file_path"))
 
 
 def in_time_order(rows: DataFrame, time: str, count: int = DELIVERIES) -> Column:
@@ -39,7 +48,8 @@ def replay(
     """Land the rows as files, one numbered ``delivery`` at a time, and let the stream catch up.
 
     The stream stops after every delivery and restarts from its saved progress, as a scheduled one
-    does. A replay that was interrupted goes on with the deliveries that are still waiting.
+    does. A later replay goes on with the deliveries that are still waiting, and lands those rows
+    that have not been landed yet, a repeated row as often as it has become more frequent.
     """
     spark, home = warehouse.spark, f"{warehouse.folder}/streams/{name}"
     files, waiting, inbox = FileSystem(spark, home), f"{home}/waiting", f"{home}/inbox"
@@ -50,12 +60,22 @@ def replay(
             query = writer(stream, warehouse).trigger(availableNow=True).start()
         query.awaitTermination()
 
-    if "_SUCCESS" not in files.names_in(waiting):
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    if earlier := [folder for folder in (waiting, inbox) if files.names_in(folder)]:
+        landed = spark.read.schema(rows.schema).parquet(*earlier, recursiveFileLookup=True)
+        rows = rows.exceptAll(landed)
+    draft = f"{files.temporary_folder(home, 'landing')}/rows"
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
+    files.move(draft, f"{waiting}/{unique_name()}")
     files.make_folder(inbox)
-    folders = [folder for folder in files.names_in(waiting) if folder.startswith("delivery=")]
-    for folder in sorted(folders, key=lambda folder: int(folder.removeprefix("delivery="))):
-        files.move(f"{waiting}/{folder}", f"{inbox}/{folder}")
+
+    deliveries = [
+        (landing, int(folder.removeprefix("delivery=")))
+        for landing in files.names_in(waiting)
+        for folder in files.names_in(f"{waiting}/{landing}")
+        if folder.startswith("delivery=")
+    ]
+    for landing, number in sorted(deliveries):
+        files.move(f"{waiting}/{landing}/delivery={number}", f"{inbox}/{landing}-{number}")
         catch_up()
-    if not folders:
+    if not deliveries:
         catch_up()

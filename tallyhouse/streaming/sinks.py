@@ -1,39 +1,50 @@
-"""Connecting a stream's batches to warehouse tables."""
+"""Connecting a stream's batches to warehouse tables.
+
+A write that must not be repeated is made in *turns*. The target table counts its turns together
+with its rows, and a side table keeps, in one partition per turn, what that turn has counted. The
+side table is written first, so a turn that was cut short is ignored and then written anew. None of
+this depends on the stream's checkpoint, which may therefore be lost or replaced.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.scratch import cached
 from tallyhouse.sources.tables import Table, Warehouse
 
+# The column that tells in which file a row arrived.
+ORIGIN = "origin"
+TURN = "turn"
+
 
 def batch_writer(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
     prepare: Callable[[DataFrame], DataFrame],
-    store: Callable[[DataFrame, int], None],
+    store: Callable[[DataFrame], None],
 ) -> DataStreamWriter:
     """A writer that reduces each batch with ``prepare`` and hands the cached result to ``store``.
 
-    Progress is saved in the warehouse under ``name``. After a crash the last batch comes again
-    with the same number, which ``store`` must be able to take.
+    Progress is saved in the warehouse under ``name``. After a crash the last batch comes again,
+    which ``store`` must be able to take. Rows that come from no file get the id of the query and
+    the number of their batch as their ``origin``.
     """
 
     def process(batch: DataFrame, number: int) -> None:
+        if ORIGIN not in batch.columns:
+            query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            batch = batch.withColumn(ORIGIN, F.lit(f"{query}/{number}"))
         with cached(prepare(batch)) as changes:
-            store(changes, number)
+            store(changes)
 
     progress = f"{warehouse.folder}/streams/{name}/progress"
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(process)
 
 
-def once_per_batch(table: Table, number: int, write: Callable[..., object]) -> None:
-    """Call ``write(progress=...)`` unless the table has taken this batch already.
-
-    This is for writes that must not be repeated. They publish the batch number with their rows.
-    """
-    if number > table.progress.get("last_batch", -1):
-        write(progress={"last_batch": number})
+def next_turn(target: Table) -> int:
+    """The number, from 1, of the turn that the table has not taken yet."""
+    return target.progress.get(TURN, 0) + 1

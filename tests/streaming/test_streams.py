@@ -2,15 +2,22 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.catalog import all_jobs
-from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.activity import stream_daily_site_hits
-from tests.support import assert_same_rows, run_sql, sql_of, write_inputs
+from tallyhouse.filesystem import FileSystem
+from tallyhouse.plans.activity.model import ARRAY_METRICS
+from tallyhouse.session import concurrently
+from tallyhouse.sources.publishing import TableFolder
+from tallyhouse.sources.raw import SOURCE_COLUMNS, ddl
+from tallyhouse.sources.tables import LoadOrderError, Warehouse
+from tallyhouse.streaming.activity import array_metrics_writer, stream_daily_site_hits
+from tallyhouse.streaming.replay import arriving_files
+from tests.support import assert_same_rows, data_files, run_sql, sql_of, write_inputs
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -19,6 +26,7 @@ STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("str
     ("name", "fatal_write"),
     [
         *[(name, 2) for name in STREAMS if name != "stream_teammate_edges"],
+        ("stream_array_metrics_upsert", 3),
         ("stream_teammate_edges", 3),
         ("stream_teammate_edges", 4),
     ],
@@ -26,15 +34,15 @@ STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("str
 def test_a_batch_that_was_written_but_not_acknowledged_counts_once(
     spark, awkward_source, warehouse, monkeypatch, name, fatal_write
 ):
-    publish, writes = Table.publish, []
+    publish, writes = TableFolder.publish, []
 
     def publish_then_crash(table, *arguments):
         publish(table, *arguments)
-        writes.append(table.spec.name)
+        writes.append(table.path)
         if len(writes) == fatal_write:
             raise RuntimeError("power cut")
 
-    monkeypatch.setattr(Table, "publish", publish_then_crash)
+    monkeypatch.setattr(TableFolder, "publish", publish_then_crash)
     with pytest.raises(StreamingQueryException, match="power cut"):
         STREAMS[name](spark, awkward_source, deliveries=2, warehouse=warehouse)
     result = STREAMS[name](spark, awkward_source, deliveries=2, warehouse=warehouse)
@@ -56,3 +64,75 @@ def test_a_hit_from_the_future_closes_no_day_and_closed_days_are_freed(spark, tm
     progress = Path(warehouse, "streams", "daily_site_hits", "progress")
     state = spark.read.format("statestore").load(str(progress))
     assert {row.key.date.day for row in state.collect()} == {3, 30}
+
+
+def _hit(user, day=1):
+    time = datetime(2023, 1, day, 12)
+    return {"user_id": Decimal(user), "event_time": time, "received_at": time}
+
+
+def _line(game, player):
+    return {"game_id": game, "team_id": 1, "player_id": player}
+
+
+def test_a_second_run_takes_a_new_row_and_leaves_the_files_of_other_keys_alone(spark, tmp_path):
+    inputs = {
+        "web_events": [_hit(1), _hit(1), _hit(2)],
+        "game_details": [_line(1, 1), _line(1, 2), _line(2, 3)],
+        "games": [{"game_id": game, "game_date_est": date(2023, 1, 1)} for game in (1, 2)],
+    }
+    first = write_inputs(tmp_path / "first", **inputs)
+    inputs["web_events"].append(_hit(3))
+    inputs["game_details"].append(_line(2, 4))
+    second = write_inputs(tmp_path / "second", **inputs)
+
+    def check(name):
+        STREAMS[name](spark, first, deliveries=1, warehouse=tmp_path / name)
+        before = data_files(tmp_path / name)
+        result = STREAMS[name](spark, second, deliveries=1, warehouse=tmp_path / name)
+        assert_same_rows(result, run_sql(second, sql_of(STREAMS[name]))[1])
+        assert before.items() < data_files(tmp_path / name).items()
+
+    concurrently(spark, *[partial(check, name) for name in STREAMS])
+
+
+def test_a_stop_during_the_first_landing_jams_nothing(spark, tmp_path, warehouse, monkeypatch):
+    source = write_inputs(tmp_path / "hits", web_events=[_hit(1), _hit(1)])
+    run = partial(STREAMS["stream_array_metrics_upsert"], spark, source, warehouse=warehouse)
+
+    def crash(*_):
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(FileSystem, "move", crash)
+        run()
+    assert [row.metric_array[0] for row in run().collect()] == [2]
+
+
+@pytest.mark.parametrize("from_files", [True, False])
+def test_a_new_checkpoint_loses_and_doubles_nothing(spark, tmp_path, warehouse, from_files):
+    tables, schema = Warehouse(spark, warehouse), ddl(SOURCE_COLUMNS["web_events"])
+    for day in (1, 2):
+        inbox = str(tmp_path / ("inbox" if from_files else f"inbox{day}"))
+        spark.createDataFrame([_hit(1, day)], schema).coalesce(1).write.parquet(f"{inbox}/{day}")
+        stream = arriving_files(spark, inbox, schema)
+        writer = array_metrics_writer(stream if from_files else stream.drop("origin"), tables)
+        writer.option("checkpointLocation", str(tmp_path / f"checkpoint{day}"))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert tables.stored(ARRAY_METRICS).read().first().metric_array[:3] == [1, 1, 0]
+
+
+@pytest.mark.parametrize(
+    "jobs",
+    [
+        ("array_metrics_backfill", "stream_array_metrics_upsert"),
+        ("stream_array_metrics_upsert", "array_metrics_daily_upsert"),
+    ],
+)
+def test_streams_and_batch_loads_do_not_add_to_each_others_counts(spark, tmp_path, warehouse, jobs):
+    source = write_inputs(tmp_path / "hits", web_events=[_hit(1)])
+    first, second = (partial(all_jobs()[name], spark, source, warehouse=warehouse) for name in jobs)
+    stored = first().collect()
+    with pytest.raises(LoadOrderError):
+        second()
+    assert_same_rows(Warehouse(spark, warehouse).stored(ARRAY_METRICS).read(), stored)
