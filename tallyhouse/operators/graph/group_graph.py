@@ -39,11 +39,15 @@ class Crowds:
     def annotate(self, arcs: DataFrame) -> DataFrame:
         """Add each arc's ``cohort`` and ``other`` and the crowds ``shared``, null where none."""
         cohorts = self.members.select("id", "cohort")
-        return (
-            arcs.join(cohorts.toDF("src", "cohort"), "src", "left")
-            .join(cohorts.toDF("dst", "other"), "dst", "left")
-            .join(self.links.drop("size"), ["cohort", "other"], "left")
+        ends = arcs.join(cohorts.toDF("src", "cohort"), "src", "left").join(
+            cohorts.toDF("dst", "other"), "dst", "left"
         )
+        # An end outside all crowds joins under its own id, which is no cohort's, instead of null.
+        linked = (F.coalesce("cohort", "src") == F.col("_cohort")) & (
+            F.coalesce("other", "dst") == F.col("_other")
+        )
+        links = self.links.selectExpr("cohort AS _cohort", "other AS _other", "shared")
+        return ends.join(links, linked, "left").drop("_cohort", "_other")
 
 
 @dataclass(frozen=True)
@@ -92,7 +96,7 @@ def _summarise(rows: DataFrame, shape: Grouping) -> Crowds:
     within = cohorts.selectExpr("cohort AS src", "cohort AS dst", "own AS weight")
     links = between.unionByName(within).toDF("cohort", "other", "shared")
     links = links.join(cohorts.selectExpr("cohort AS other", "size"), "other")
-    members = signed.join(cohorts, ["signature", "own"]).select("id", "cohort", "own")
+    members = signed.join(as_lookup(cohorts), ["signature", "own"]).select("id", "cohort", "own")
     return Crowds(materialize(members), materialize(links))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import json_object
+from tallyhouse.operators.skew import as_lookup
 
 Properties = Sequence[Column | str]
 
@@ -52,7 +53,7 @@ def outgoing_edges(
         *[value.alias(name) for name, value in described_by.items()],
     )
     leading_there = edges.where(F.col("object_type") == object_type)
-    return leading_there.join(subjects, ["subject_identifier", "subject_type"])
+    return leading_there.join(as_lookup(subjects), ["subject_identifier", "subject_type"])
 
 
 def dangling_ends(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.catalog import job
+from tallyhouse.catalog import load_job
 from tallyhouse.plans.graph.model import (
     EDGES,
     MEMBERSHIP_EDGE_TYPES,
@@ -25,7 +25,7 @@ def _replace_types(table: Table, rows: DataFrame, types: Iterable[str]) -> DataF
     return table.read(partitions)
 
 
-@job
+@load_job
 def graph_vertices_load(
     spark: SparkSession,
     source: str,
@@ -37,7 +37,7 @@ def graph_vertices_load(
     return _replace_types(vertices, read_vertices(spark, source, types), types)
 
 
-@job
+@load_job
 def graph_player_edges_load(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -46,7 +46,7 @@ def graph_player_edges_load(
     return _replace_types(Warehouse(spark, warehouse).table(EDGES), rows, PLAYER_EDGE_TYPES)
 
 
-@job
+@load_job
 def graph_membership_edges_load(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from tallyhouse.sources.tables import Warehouse
 
 
 def _stored_graph(spark: SparkSession, warehouse: str) -> list[DataFrame]:
-    return [Warehouse(spark, warehouse).table(spec).read_loaded() for spec in (VERTICES, EDGES)]
+    return [Warehouse(spark, warehouse).stored(spec).read() for spec in (VERTICES, EDGES)]
 
 
 @job
