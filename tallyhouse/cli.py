@@ -1,4 +1,4 @@
-"""Build, load and query the warehouse from the command line."""
+"""Run loads, reports and queries from the command line."""
 
 import argparse
 import inspect
@@ -9,9 +9,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.catalog import all_jobs
+from tallyhouse.catalog import all_jobs, is_load
 from tallyhouse.operators.quality import DataQualityError
 from tallyhouse.plans.activity.loads import load_days
+from tallyhouse.plans.games.loads import load_games, refresh_reports
 from tallyhouse.plans.ingest.api import fetch_pages
 from tallyhouse.plans.players.loads import load_seasons
 from tallyhouse.plans.warehouse.views import query
@@ -36,24 +37,29 @@ def _option_settings(annotation: object) -> dict | None:
 
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
-    """Offer each of a function's plainly typed parameters as an option."""
+    """Offer each of a function's plainly typed parameters as an option.
+
+    A load must be given its warehouse, as a scratch folder would end with the command.
+    """
     for parameter in inspect.signature(function).parameters.values():
         settings = _option_settings(parameter.annotation)
         if settings is None:
             continue
-        if parameter.default is inspect.Parameter.empty:
+        is_target = parameter.name == "warehouse" and is_load(function)
+        if is_target or parameter.default is inspect.Parameter.empty:
             settings["required"] = True
         else:
             settings |= {"default": parameter.default, "help": "default: %(default)s"}
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A command for each loader, for SQL and for each job, described by its docstring."""
+def build_parser(functions: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """A command for each function, described by its docstring. By default, the warehouse's."""
+    loaders = (load_seasons, load_days, load_games, refresh_reports, fetch_pages)
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for function in (load_seasons, load_days, fetch_pages, query, *all_jobs().values()):
+    for function in functions or (*loaders, query, *all_jobs().values()):
         text = inspect.getdoc(function).replace("``", "")
         summary = text.splitlines()[0]
         command = commands.add_parser(function.__name__, help=summary, description=text)
@@ -64,9 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, functions: Sequence[Callable] = ()) -> int:
     """Run one command. The exit status is 1 if the data or the warehouse made it refuse."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(functions).parse_args(argv))
     function, output = options.pop("function"), options.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)

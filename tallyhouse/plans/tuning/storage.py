@@ -1,19 +1,19 @@
 """Jobs that lay tables out in buckets, partitions and sorted files, and measure the outcome."""
 
-import uuid
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import job
+from tallyhouse.catalog import job, load_job
 from tallyhouse.operators.layout import clustered, partition_layout
 from tallyhouse.operators.rows import union_labelled, upsert
-from tallyhouse.plans.games.model import read_line_points
+from tallyhouse.plans.games.model import LINE_KEY, read_line_points
 from tallyhouse.plans.players.model import read_corrections, read_seasons
+from tallyhouse.scratch import materialize, materialize_and_measure
 from tallyhouse.session import concurrently
-from tallyhouse.sources.bucketed import write_bucketed
 from tallyhouse.sources.files import folder_size, read_files, write_files
 from tallyhouse.sources.raw import SOURCE_COLUMNS, read_source
 from tallyhouse.sources.tables import TableSpec, Warehouse
@@ -33,6 +33,11 @@ DETAILS_BY_SEASON = TableSpec(
     partition_by=("season",),
 )
 
+BUCKETED_GAMES = TableSpec("bucketed_games", SOURCE_COLUMNS["games"], bucket_by="game_id")
+BUCKETED_LINES = TableSpec(
+    "bucketed_lines", dict.fromkeys(LINE_KEY, "bigint") | {"pts": "int"}, bucket_by="game_id"
+)
+
 SEASON_AVERAGES = TableSpec(
     name="season_averages",
     columns={"player_name": "string", "season": "int", "gp": "int"}
@@ -42,9 +47,12 @@ SEASON_AVERAGES = TableSpec(
 )
 
 
+def _dated(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_date", F.to_date("event_time"))
+
+
 def _in_daily_files(events: DataFrame) -> DataFrame:
-    dated = events.withColumn("event_date", F.to_date("event_time"))
-    return clustered(dated, EVENTS_BY_DAY.partition_by, EVENT_SORT_ORDER)
+    return clustered(_dated(events), EVENTS_BY_DAY.partition_by, EVENT_SORT_ORDER)
 
 
 def _event_counts() -> list[Column]:
@@ -67,37 +75,34 @@ def _game_totals(games: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-@job
+@load_job
 def bucketed_game_join(
     spark: SparkSession,
     source: str,
     buckets: int | None = None,
-    catalog_prefix: str | None = None,
+    database: str | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Store games and lines bucketed by game, then join and total them without any shuffle.
 
-    With a ``catalog_prefix``, the two stay in Spark's catalog for further joins, as
-    ``<prefix>_games`` and ``<prefix>_lines``.
+    Any later session gets the buckets of ``bucketed_games`` and ``bucketed_lines`` back from
+    ``Table.partition`` or ``Table.register``. With a ``database``, they are registered there now.
     """
-    folders, prefix = Warehouse(spark, warehouse), catalog_prefix or f"bucketed_{uuid.uuid4().hex}"
-    inputs = {
-        "games": read_source(spark, source, "games"),
-        "lines": read_line_points(spark, source),
-    }
+    tables = Warehouse(spark, warehouse)
 
-    def bucketed(name: str) -> DataFrame:
-        table, folder = f"{prefix}_{name}", folders.new_folder(f"bucketed_{name}")
-        stored = write_bucketed(inputs[name], table, folder, "game_id", buckets)
-        if not catalog_prefix:
-            # This removes the name only. The files stay, and so does the frame that reads them.
-            spark.sql(f"DROP TABLE {table}")
-        return stored
+    def bucketed(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        table = tables.table(replace(spec, buckets=buckets))
+        table.overwrite(rows)
+        if database:
+            table.register(f"{database}.{spec.name}")
+        return table.partition()
 
-    return _game_totals(*concurrently(spark, *[partial(bucketed, name) for name in inputs]))
+    games = partial(bucketed, BUCKETED_GAMES, read_source(spark, source, "games"))
+    lines = partial(bucketed, BUCKETED_LINES, read_line_points(spark, source))
+    return _game_totals(*concurrently(spark, games, lines))
 
 
-@job
+@load_job
 def events_sorted_partitioned_write(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -107,26 +112,36 @@ def events_sorted_partitioned_write(
     return stored.read().groupBy("event_date", "host").agg(*_event_counts())
 
 
-@job
+@load_job
 def events_append_and_compact(
     spark: SparkSession, source: str, since: date = date(2023, 2, 1), warehouse: str | None = None
 ) -> DataFrame:
     """Append newly received events to those stored before, and compact the days this fragments.
 
-    Late events leave small files in old days. Only these days are rewritten, as sorted files.
+    An empty table first gets the events received before ``since``. From that day on, or from the
+    last day received if that is earlier, the source's rows are added unless they are stored as
+    often already, so a rerun adds nothing. Only days that gain rows are rewritten, as sorted files.
     """
-    events, is_new = read_source(spark, source, "web_events"), F.to_date("received_at") >= since
+    events, received = read_source(spark, source, "web_events"), F.to_date("received_at")
     stored = Warehouse(spark, warehouse).table(EVENTS_BY_DAY)
-    stored.overwrite(_in_daily_files(events.where(~is_new)))
-    stored.append(_in_daily_files(events.where(is_new)))
-
-    fragments = stored.read(day for day, loads in stored.partitions.items() if loads > 1)
-    stored.replace_partitions(_in_daily_files(fragments))
-
-    stages = union_labelled({"final": stored.read(), "fragment": fragments}, "stage")
-    return stages.groupBy("event_date").agg(
+    if not stored.partitions:
+        stored.overwrite(_in_daily_files(events.where(received < since)))
+
+    latest = F.max(received).cast("string")
+    bookmark = stored.progress.get("received") or stored.read().agg(latest).first()[0]
+    recent = received >= F.least(F.lit(since), F.lit(bookmark).cast("date"))
+    unseen = events.where(recent).exceptAll(stored.read().where(recent).drop("event_date"))
+    arrivals, newest = materialize_and_measure(_dated(unseen), latest)
+    fragments = stored.read(stored.partitions_of(arrivals))
+    compacted = materialize(fragments.select("event_date").distinct())
+    if newest:
+        rewritten = _in_daily_files(fragments.unionByName(arrivals))
+        stored.replace_partitions(rewritten, progress={"received": max(newest, bookmark or "")})
+
+    days = {"final": stored.read().select("event_date"), "compacted": compacted}
+    return union_labelled(days, "stage").groupBy("event_date").agg(
         F.count_if(F.col("stage") == "final").alias("row_count"),
-        F.bool_or(F.col("stage") == "fragment").alias("compacted"),
+        F.bool_or(F.col("stage") == "compacted").alias("compacted"),
     )
 
 
@@ -166,7 +181,7 @@ def sort_order_size_comparison(
     return union_labelled(dict(zip(layouts, copies)), "layout").withColumn("size_ratio", ratio)
 
 
-@job
+@load_job
 def season_partition_maintenance(
     spark: SparkSession,
     source: str,

@@ -5,9 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.catalog import job
+from tallyhouse.catalog import load_job
 from tallyhouse.operators.cumulative import cumulate_backfill
 from tallyhouse.operators.datelist import datelist_snapshot
+from tallyhouse.operators.layout import clustered
 from tallyhouse.operators.quality import key_report
 from tallyhouse.operators.rows import union_labelled
 from tallyhouse.plans.activity.model import (
@@ -15,6 +16,7 @@ from tallyhouse.plans.activity.model import (
     AS_OF,
     SITE_HITS,
     USERS_CUMULATED,
+    metric_progress,
     read_hits,
     user_arrays,
     with_text_ids,
@@ -27,6 +29,7 @@ from tallyhouse.plans.players.model import (
     LAST_SEASON,
     PLAYER_SCD,
     PLAYERS,
+    attribute_progress,
     classified,
     player_versions,
     read_seasons,
@@ -48,9 +51,9 @@ def _contents(
         (PLAYER_SCD, player_versions(seasons, last_season)),
         (VERTICES, read_vertices(spark, source)),
         (EDGES, player_edges(details).unionByName(membership_edges(details))),
-        (GAME_FACT, game_fact(best_lines(details), games)),
+        (GAME_FACT, clustered(game_fact(best_lines(details), games), GAME_FACT.partition_by)),
         (USERS_CUMULATED, datelist_snapshot(with_text_ids(hits), "user_id", last_day)),
-        (ARRAY_METRICS, user_arrays(hits, SITE_HITS, last_day)),
+        (ARRAY_METRICS, clustered(user_arrays(hits, SITE_HITS, last_day), ["month_start"])),
     ]
 
 
@@ -68,12 +71,16 @@ def build_warehouse(
     contents = _contents(spark, source, last_season, last_day)
     loads = {target.table(spec): rows for spec, rows in contents}
     staged = concurrently(spark, *[partial(table.stage, rows) for table, rows in loads.items()])
-    for table, folders in zip(loads, staged):
-        table.publish(folders, {SITE_HITS: str(last_day)} if table.spec is ARRAY_METRICS else None)
+    progress = {
+        PLAYERS.name: attribute_progress(CAREER),
+        ARRAY_METRICS.name: metric_progress({SITE_HITS: last_day}),
+    }
+    for table, load in zip(loads, staged):
+        table.publish(load, progress.get(table.spec.name))
     return list(loads)
 
 
-@job
+@load_job
 def warehouse_full_build(
     spark: SparkSession,
     source: str,

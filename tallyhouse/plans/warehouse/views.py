@@ -1,24 +1,118 @@
-"""Spark SQL over the warehouse."""
+"""Spark SQL over the warehouse, by temporary views or by names in Spark's catalog."""
+
+from collections.abc import Sequence
+from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.catalog import load_job
+from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.operators.layout import partition_layout
+from tallyhouse.operators.quality import DataQualityError
+from tallyhouse.operators.rows import union_labelled
+from tallyhouse.plans.activity.loads import array_metrics_backfill
 from tallyhouse.plans.activity.model import ARRAY_METRICS, USERS_CUMULATED
+from tallyhouse.plans.games.loads import game_fact_load
 from tallyhouse.plans.games.model import GAME_FACT
 from tallyhouse.plans.graph.model import EDGES, VERTICES
+from tallyhouse.plans.players.loads import players_snapshot_backfill
 from tallyhouse.plans.players.model import PLAYER_SCD, PLAYERS
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.scratch import materialize
+from tallyhouse.session import concurrently
+from tallyhouse.sources.tables import TableSpec, Warehouse
 
 TABLES = (PLAYERS, PLAYER_SCD, VERTICES, EDGES, GAME_FACT, USERS_CUMULATED, ARRAY_METRICS)
 
+PLAYER_TOTALS = "player_totals"
+
 
 def register_views(spark: SparkSession, warehouse: str) -> None:
-    """Offer the seven tables, as they are published now, as temporary views of the same names."""
+    """Offer the seven tables, as they are now, as temporary views of the same names."""
     tables = Warehouse(spark, warehouse)
     for spec in TABLES:
-        tables.table(spec).read().createOrReplaceTempView(spec.name)
+        tables.stored(spec, required=False).read().createOrReplaceTempView(spec.name)
 
 
 def query(spark: SparkSession, warehouse: str, sql: str) -> DataFrame:
     """Run a Spark SQL query over the seven warehouse tables."""
     register_views(spark, warehouse)
     return spark.sql(sql)
+
+
+def register_tables(
+    spark: SparkSession,
+    warehouse: str,
+    database: str = "default",
+    specs: Sequence[TableSpec] = TABLES,
+) -> None:
+    """Name the stored tables, and the view ``player_totals``, in a database of Spark's catalog.
+
+    No file is written. Call this in a new session, and again after loads or drops.
+    """
+    tables = Warehouse(spark, warehouse)
+    for spec in specs:
+        tables.stored(spec, required=False).register(f"{database}.{spec.name}")
+    if spark.catalog.tableExists(f"{database}.{GAME_FACT.name}"):
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {database}.{PLAYER_TOTALS} AS "
+            "SELECT dim_player_id AS player_id, sum(m_pts) AS total_points "
+            f"FROM {database}.{GAME_FACT.name} GROUP BY dim_player_id"
+        )
+    else:
+        spark.sql(f"DROP VIEW IF EXISTS {database}.{PLAYER_TOTALS}")
+
+
+def _inventory(tables: Warehouse, database: str, specs: Sequence[TableSpec]) -> DataFrame:
+    """What an outside reader finds under each name, and in the files of each table's folder."""
+    spark, unknown = tables.spark, F.lit(None).cast("long")
+    register_tables(spark, tables.folder, database, specs)
+
+    def by_name(name: str) -> DataFrame:
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            return spark.table(f"{database}.{name}").agg(F.count("*").alias("rows_by_name"))
+        return spark.range(1).select(unknown.alias("rows_by_name"))
+
+    def with_files(spec: TableSpec) -> DataFrame:
+        table = tables.stored(spec, required=False)
+        reader = spark.read.schema("unused int").option("recursiveFileLookup", True)
+        folders = [table.folder.path] if table.exists else []
+        layout = partition_layout(reader.parquet(*folders), [])
+        rows, size = (layout.agg(sum_or_zero(F.col(name))) for name in ("row_count", "total_bytes"))
+        return by_name(spec.name).withColumns(
+            {"rows_in_folder": rows.scalar(), "stored_bytes": size.scalar()}
+        )
+
+    found = {spec.name: with_files(spec) for spec in specs}
+    no_files = {"rows_in_folder": unknown, "stored_bytes": unknown}
+    found[PLAYER_TOTALS] = by_name(PLAYER_TOTALS).withColumns(no_files)
+    return materialize(union_labelled(found, "object_name"))
+
+
+@load_job
+def warehouse_publish(
+    spark: SparkSession,
+    source: str,
+    drop: str = PLAYERS.name,
+    database: str = "default",
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Publish three tables and a view, and show what readers find before and after maintenance.
+
+    The maintenance reloads the fact, has a load with repeated keys refused, and drops one table.
+    """
+    tables = Warehouse(spark, warehouse)
+    specs = {spec.name: spec for spec in (PLAYERS, GAME_FACT, ARRAY_METRICS)}
+    dropped = tables.table(specs[drop])
+    loads = (players_snapshot_backfill, game_fact_load, array_metrics_backfill)
+    concurrently(spark, *[partial(load, spark, source, warehouse=tables.folder) for load in loads])
+    published = _inventory(tables, database, list(specs.values()))
+
+    game_fact_load(spark, source, warehouse=tables.folder)
+    arrays = tables.table(ARRAY_METRICS)
+    with suppress(DataQualityError):
+        arrays.replace_partitions(arrays.read().union(arrays.read()))
+    dropped.drop()
+    maintained = _inventory(tables, database, list(specs.values()))
+    return union_labelled({"published": published, "maintained": maintained}, "stage")

@@ -13,10 +13,12 @@ def test_parameters_become_typed_options():
 
     flags = options("user_activity_flags --as-of 2023-01-05 --no-include-today")
     assert (flags["as_of"], flags["include_today"]) == (date(2023, 1, 5), False)
-    assert options("graph_vertices_load --types game team")["types"] == ["game", "team"]
-    assert options("bucketed_game_join --buckets 4")["buckets"] == 4
-    with pytest.raises(SystemExit):
-        options("load_seasons --first 2020")
+    vertices = options("graph_vertices_load --types game team --warehouse dw")
+    assert vertices["types"] == ["game", "team"]
+    assert options("bucketed_game_join --buckets 4 --warehouse dw")["buckets"] == 4
+    for incomplete in ("load_seasons --first 2020", "game_fact_load", "stream_daily_active"):
+        with pytest.raises(SystemExit):
+            options(incomplete)
 
 
 def test_a_job_writes_its_result(spark, small_source, tmp_path):
@@ -46,7 +48,8 @@ def test_fetched_pages_can_be_flattened(spark, tmp_path, warehouse):
     fetch = ["fetch_pages", "--url", tmp_path.as_uri() + "/{page}.json", "--pages=2"]
 
     main([*fetch, "--warehouse", warehouse, "--output", f"{tmp_path}/api_responses.parquet"])
-    main(["api_box_scores_flatten", "--source", str(tmp_path), "--output", f"{tmp_path}/lines"])
+    folders = ["--source", str(tmp_path), "--warehouse", warehouse]
+    main(["api_box_scores_flatten", *folders, "--output", f"{tmp_path}/lines"])
 
     lines = spark.read.parquet(f"{tmp_path}/lines")
     assert_same_rows(lines.select("response_id", "game_id", "pts"), [(1, 1, 7), (2, 2, 7)])
