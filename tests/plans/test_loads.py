@@ -15,6 +15,7 @@ from tallyhouse.plans.players import sql as players_sql
 from tallyhouse.plans.players.loads import load_seasons
 from tallyhouse.plans.players.model import PLAYER_SCD, PLAYERS
 from tallyhouse.plans.warehouse.sql import TABLE_CONTENTS
+from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import LoadOrderError, Warehouse
 from tests.awkward_inputs import LOG_LINES, awkward_inputs
@@ -59,6 +60,12 @@ def test_reruns_change_nothing(spark, awkward_source, tmp_path):
         "event_log_ingest",
         "events_sorted_partitioned_write",
         "season_partition_maintenance",
+        "array_metrics_advance_all",
+        "fact_reports_refresh",
+        "game_fact_incremental_load",
+        "hit_fact_load",
+        "players_history_restatement",
+        "user_sessions_load",
     ]
     concurrently(spark, *map(twice, loads))
 
@@ -133,7 +140,7 @@ def test_graph_loads_leave_other_types_alone(run, stored, expected):
 
 
 def test_absence_flags_can_stay_unknown_without_a_comment(run):
-    unknown, known = run("game_fact_load", null_flags=True), run("game_fact_load")
+    unknown, known = materialize(run("game_fact_load", null_flags=True)), run("game_fact_load")
     flags = ["dim_did_not_play", "dim_did_not_dress", "dim_not_with_team"]
 
     assert not unknown.where("dim_did_not_play IS NULL").isEmpty()
@@ -141,7 +148,7 @@ def test_absence_flags_can_stay_unknown_without_a_comment(run):
 
 
 def test_upserting_the_same_responses_again_changes_no_value(run):
-    first, second = run("games_upsert_from_api"), run("games_upsert_from_api")
+    first, second = materialize(run("games_upsert_from_api")), run("games_upsert_from_api")
 
     assert {row.action for row in first.collect()} == {"kept", "updated", "inserted"}
     assert_same_rows(second.drop("action"), first.drop("action"))

@@ -10,7 +10,12 @@ from tallyhouse.functions.measures import PythonMeasure
 from tallyhouse.operators.quality import DataQualityError
 from tallyhouse.plans.games.sql import LINE_POINTS
 from tallyhouse.plans.tuning.sql import BUCKETED_GAME_JOIN
-from tallyhouse.plans.tuning.storage import EVENT_SORT_ORDER, EVENTS_BY_DAY
+from tallyhouse.plans.tuning.storage import (
+    BUCKETED_GAMES,
+    BUCKETED_LINES,
+    EVENT_SORT_ORDER,
+    EVENTS_BY_DAY,
+)
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Warehouse
 from tests.support import assert_same_rows, data_files, plan_of, run_sql
@@ -76,6 +81,22 @@ def test_the_bucketed_join_moves_no_rows(spark, awkward_source, buckets):
     assert_same_rows(joined, run_sql(awkward_source, BUCKETED_GAME_JOIN)[1])
 
 
+def test_stored_buckets_survive_a_rerun_and_serve_a_new_session(spark, awkward_source, warehouse):
+    for buckets in (2, 4):
+        totals = JOBS["bucketed_game_join"](spark, awkward_source, buckets, "default", warehouse)
+
+    later = spark.newSession()
+    Warehouse(later, warehouse).stored(BUCKETED_GAMES).register("later_games")
+    Warehouse(later, warehouse).stored(BUCKETED_LINES).register("later_lines")
+    joined = later.table("later_lines").join(later.table("later_games").hint("merge"), "game_id")
+    assert "Exchange" not in plan_of(joined)
+    assert joined.count() == sum(row.line_count for row in totals.collect())
+
+
+def test_the_dimension_step_joins_only_once(spark, awkward_source):
+    assert "Join" not in plan_of(JOBS["player_scd_incremental"](spark, awkward_source))
+
+
 def test_events_are_stored_whole_in_one_sorted_file_per_day(spark, awkward_source, warehouse):
     JOBS["events_sorted_partitioned_write"](spark, awkward_source, warehouse)
 
@@ -99,7 +120,7 @@ def test_the_layout_report_describes_the_files_on_disk(spark, awkward_source, wa
 
     expected = []
     for season, rows in run_sql(awkward_source, sql)[1]:
-        sizes = _sizes(warehouse, f"*/*/season={season or '__HIVE_DEFAULT_PARTITION__'}")
+        sizes = _sizes(warehouse, f"*/season={season or '__HIVE_DEFAULT_PARTITION__'}")
         expected.append((season, rows, len(sizes), sum(sizes), min(sizes), max(sizes)))
     assert_same_rows(report, expected)
 

@@ -8,13 +8,15 @@ import pytest
 from tallyhouse.catalog import all_jobs
 from tallyhouse.operators.quality import DataQualityError
 from tallyhouse.plans.activity.loads import load_days
+from tallyhouse.plans.activity.sql import ARRAY_METRICS_BACKFILL
+from tallyhouse.plans.games.sql import GAME_FACT_LOAD
 from tallyhouse.plans.players.loads import load_seasons
 from tallyhouse.plans.warehouse.build import build_warehouse
 from tallyhouse.plans.warehouse.sql import TABLE_CONTENTS
 from tallyhouse.plans.warehouse.views import register_views
 from tallyhouse.sources.tables import LoadOrderError
 from tests.awkward_inputs import awkward_inputs
-from tests.support import assert_same_rows, run_sql, sql_of, write_inputs
+from tests.support import assert_same_rows, data_files, run_sql, sql_of, write_inputs
 
 LAST_SEASON, LAST_DAY = 2022, date(2023, 1, 31)
 
@@ -55,6 +57,11 @@ def test_the_loaders_continue_from_a_build_even_after_a_move(
         "player_first_last_ratio",
         "player_history_unnest",
         "player_absence_report",
+        "player_season_shooting",
+        "player_efficiency_ratings",
+        "player_rolling_form",
+        "shared_fact_rollups",
+        "top_scoring_lines_preview",
         "game_lines_by_scd_version",
         "graph_neighbour_report",
         "graph_dangling_ends",
@@ -70,3 +77,25 @@ def test_reports_read_the_stored_tables(spark, awkward_source, built, warehouse,
     assert_same_rows(found, run_sql(awkward_source, sql_of(report))[1])
     with pytest.raises(LoadOrderError):
         report(spark, awkward_source, warehouse=warehouse)
+
+
+def test_outside_readers_find_the_published_rows_and_a_drop_frees_its_files(
+    spark, awkward_source, warehouse
+):
+    found = all_jobs()["warehouse_publish"](spark, awkward_source, warehouse=warehouse).collect()
+    contents = TABLE_CONTENTS | {
+        "array_metrics": ARRAY_METRICS_BACKFILL,
+        "player_totals": f"SELECT DISTINCT dim_player_id FROM ({GAME_FACT_LOAD})",
+    }
+
+    assert len({row[:2] for row in found}) == len(found) == 8
+    for stage, name, by_name, in_folder, size in found:
+        rows = len(run_sql(awkward_source, contents[name])[1])
+        if (stage, name) == ("maintained", "players"):
+            assert (by_name, in_folder, size) == (None, 0, 0)
+        elif name == "player_totals":
+            assert (by_name, in_folder, size) == (rows, None, None)
+        else:
+            assert by_name == in_folder == rows and size > 0
+    kept = sum(row.stored_bytes or 0 for row in found if row.stage == "maintained")
+    assert kept == sum(size for size, _ in data_files(warehouse).values())

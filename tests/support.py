@@ -41,8 +41,8 @@ def sql_of(job):
 def run_sql(source, sql):
     """The column names and rows of a DuckDB query over the raw inputs in ``source``."""
     with duckdb.connect() as database:
-        for name in SOURCE_COLUMNS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
+        for table in Path(source).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = database.sql(sql)
         return list(result.columns), result.fetchall()
 

@@ -15,6 +15,7 @@ WITHOUT_SQL = {
     "player_style_clusters",
     "file_layout_report",
     "sort_order_size_comparison",
+    "warehouse_publish",
 }
 
 
