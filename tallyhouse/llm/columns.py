@@ -1,6 +1,5 @@
 """Column expressions that the corpus operators share."""
 
-import string
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +15,6 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def ascii_lower(text: Column) -> Column:
-    """The text with A to Z in lower case and every other character unchanged."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def word_count(text: Column | str) -> Column:
     """The number of words; 0 for null."""
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")

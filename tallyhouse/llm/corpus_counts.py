@@ -26,7 +26,7 @@ SLICE_BYTES = 2**21 + 2**17
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """``split`` turns texts into one list each of tokens that have the SQL type ``kind``."""
+    """``split`` turns each text into a list of at least one token of the SQL type ``kind``."""
 
     split: Callable[[pa.Array], pa.Array]
     kind: str

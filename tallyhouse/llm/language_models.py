@@ -131,7 +131,7 @@ def word_frequency_scores(
     """Each ``doc`` with the log10 probability ``base_score`` of its words and its end.
 
     Every training token, and one more for all unknown ones, has ``smoothing`` added to its count.
-    ``n_tokens`` and ``n_known`` count the document's tokens, and ``train_tokens`` those learnt from.
+    ``n_tokens`` and ``n_known`` count its tokens, and ``train_tokens`` those learnt from.
     """
     words, known = Tokenizer(_words, "string"), F.col("count") > 0
     counts = count_tokens(docs, text, training, words)

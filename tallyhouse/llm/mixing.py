@@ -66,7 +66,8 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         weighed.where(weight > 0), [], [cap / weight, "source"], {"capped": cap, "spent": weight}
     )
     left = recipe.volume * (words or 0) - F.col("capped")
-    (level,) = ordered.agg(F.max(left / F.greatest(weight, (weights or 0) - F.col("spent")))).first()
+    unspent = F.greatest(weight, (weights or 0) - F.col("spent"))
+    (level,) = ordered.agg(F.max(left / unspent)).first()
     return weighed.withColumn("target", F.least(cap, F.greatest(weight, F.lit(0.0)) * (level or 0)))
 
 

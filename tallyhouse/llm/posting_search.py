@@ -202,8 +202,8 @@ def search_index(
     def of_list(values: np.ndarray) -> Column:
         return array_literal(values.astype(np.int64), "long")[F.col("list")]
 
-    router = index.router
-    asked = materialize(_nonzero_vectors(queries, key, vector).withColumn("lists", probes("vector")))
+    router, usable = index.router, _nonzero_vectors(queries, key, vector)
+    asked = materialize(usable.withColumn("lists", probes("vector")))
     pieces = np.ceil(index.sizes / min(2 * index.sizes.mean() + 1, tile_rows)).clip(1)
     first, shards = of_list(pieces.cumsum() - pieces), of_list(pieces)
     blocks = of_list(np.ceil(_list_sizes(asked, router) / tile_rows).clip(1))

@@ -161,3 +161,17 @@ def language_model_scores(spark: SparkSession, source: str, order: int = 4) -> D
         .withColumn("held_out", ~training)
         .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     )
+
+
+QUERIES = (
+    quality_scores,
+    source_mix,
+    exact_neighbours,
+    piece_round_trip,
+    url_verdicts,
+    approximate_neighbours,
+    secret_findings,
+    simhash_groups,
+    document_shards,
+    language_model_scores,
+)

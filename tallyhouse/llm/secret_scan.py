@@ -75,7 +75,8 @@ def _spans(text: Column, rule: SecretRule, number: int, candidate: Column) -> Co
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         hits = F.arrays_zip(matches, values, running(steps, add))
         named = hits.cast("array<struct<match: string, value: string, end: int>>")
-        return F.transform(F.filter(named, lambda hit: F.length(hit.value) >= rule.min_length), span)
+        kept = F.filter(named, lambda hit: F.length(hit["value"]) >= rule.min_length)
+        return F.transform(kept, span)
 
     found = bind(F.regexp_extract_all(text, pattern, 0), located).cast(SPANS)
     return F.when(candidate & text.rlike(rule.pattern), found).otherwise(F.array().cast(SPANS))

@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import array_literal, ascii_lower, bind, or_empty
+from tallyhouse.functions.text import ascii_lower
+from tallyhouse.llm.columns import array_literal, bind, or_empty
 from tallyhouse.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -185,14 +186,14 @@ def apply_rules(rows: DataFrame, rules: Sequence[UrlRule], url: str = "url") ->
 
     Both are null where no rule fits. Of equally long rules the one listed first wins.
     """
-    name = verdict = F.lit(None).cast("string")
     ranked = sorted(rules, key=lambda rule: -len(rule.name))
-    for place, rule in enumerate(ranked):
-        fits = rule.fits(F.col("host"), F.col("path"))
-        name = (name if place else F).when(fits, rule.name)
-        verdict = (verdict if place else F).when(fits, rule.verdict)
+
+    def of_longest(field: str) -> Column:
+        fitting = [F.when(r.fits(F.col("host"), F.col("path")), getattr(r, field)) for r in ranked]
+        return F.coalesce(*fitting, F.lit(None).cast("string"))
+
     parsed = rows.withColumns({"host": url_host(url), "path": url_path(url)})
-    return parsed.withColumns({"rule": name, "verdict": verdict})
+    return parsed.withColumns({"rule": of_longest("name"), "verdict": of_longest("verdict")})
 
 
 def judge_urls(

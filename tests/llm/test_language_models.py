@@ -25,7 +25,8 @@ class PlainPartialMatching:
 
     def events(self, text):
         symbols = (*[END] * self.order, *(text or "").encode().lower(), END)
-        return [(symbols[at - self.order : at], symbols[at]) for at in range(self.order, len(symbols))]
+        coded = range(self.order, len(symbols))
+        return [(symbols[at - self.order : at], symbols[at]) for at in coded]
 
     def probability(self, context, symbol):
         chance, excluded = 1.0, set()
@@ -48,7 +49,8 @@ def tokens_of(text):
 
 def word_scores(text, counts):
     tokens, total = tokens_of(text), counts.total()
-    score = sum(log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in tokens)
+    mass = total + 0.5 * (len(counts) + 1)
+    score = sum(log10((counts[token] + 0.5) / mass) for token in tokens)
     return len(tokens), sum(token in counts for token in tokens), total, score
 
 
@@ -64,7 +66,8 @@ def test_scores_equal_the_plain_models(spark, tmp_path):
     rows = [(at, prose(at, 30)) for at in range(40) if at not in held_out]
     rows += [(1001, None), (1002, "Y" * 100), *zip(held_out, unseen)]
     learnt = [text for at, text in [*rows, rows[0]] if crc32(str(at).encode()) % 5 != 1]
-    model, counts = PlainPartialMatching(learnt, 4), Counter(t for x in learnt for t in tokens_of(x))
+    model = PlainPartialMatching(learnt, 4)
+    counts = Counter(token for text in learnt for token in tokens_of(text))
     expected = [
         (at, crc32(str(at).encode()) % 5 == 1, *word_scores(text, counts), model.score(text))
         for at, text in rows
@@ -85,5 +88,6 @@ def test_tokens_that_tasks_do_not_hold_are_joined(spark, tmp_path, order):
 
 def test_without_training_rows_all_symbols_are_equally_likely(spark, tmp_path):
     docs = read_documents(spark, tmp_path, [document(1, "a b")])
-    assert partial_match_scores(docs, F.lit(False), 1).first().score == pytest.approx(-4 * log10(257))
+    scores = partial_match_scores(docs, F.lit(False), 1)
+    assert scores.first().score == pytest.approx(-4 * log10(257))
     assert word_frequency_scores(docs, F.lit(False)).first()[1:] == (3, 0, 0, 0.0)

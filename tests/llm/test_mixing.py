@@ -27,7 +27,7 @@ def test_prefix_sums_cross_slices_and_treat_null_as_a_key(spark):
     summed = with_prefix_sums(frame, ["key"], ["place"], {"before": F.col("value")}).collect()
     assert len(summed) == len(rows)
     for row in summed:
-        assert row.before == sum(value for key, at, value in rows if key == row.key and at < row.place)
+        assert row.before == sum(n for key, at, n in rows if key == row.key and at < row.place)
 
 
 def test_every_source_gets_exactly_its_budget(spark, tmp_path):

@@ -6,19 +6,7 @@ from tallyhouse.llm.sentence_pieces import decode_pieces, load_piece_model
 from tallyhouse.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, document, junk, prose, words_of, write_tables
 
-QUERIES = [
-    queries.quality_scores,
-    queries.source_mix,
-    queries.exact_neighbours,
-    queries.piece_round_trip,
-    queries.url_verdicts,
-    queries.approximate_neighbours,
-    queries.secret_findings,
-    queries.simhash_groups,
-    queries.document_shards,
-    queries.language_model_scores,
-    corpus_pipeline.run,
-]
+QUERIES = [*queries.QUERIES, corpus_pipeline.run]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)

@@ -4,7 +4,12 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from tallyhouse.llm.factorization_machine import FEATURE, FactorizationMachine, Training, fit_machine
+from tallyhouse.llm.factorization_machine import (
+    FEATURE,
+    FactorizationMachine,
+    Training,
+    fit_machine,
+)
 from tallyhouse.llm.queries import quality_scores
 from tests.llm.corpora import ODD_TEXTS, document, junk, prose, write_tables
 from tests.support import rows_of
@@ -60,7 +65,7 @@ def test_odd_rows_are_scored_and_held_out_labels_change_nothing(spark, tmp_path)
     docs = [document(at, text) for at, text in enumerate(texts)]
     docs += [docs[1], (None, texts[1], None, None, None)]
     labels = [(at, at % 2) for at in range(90)] + [(1, 1), (None, 0), (91, None), (999, 0)]
-    flipped = [(at, 1 - label if at in range(90) and held_out(at) else label) for at, label in labels]
+    flipped = [(at, label ^ held_out(at)) for at, label in labels[:90]] + labels[90:]
     scores, again = (
         quality_scores(spark, write_tables(tmp_path / name, documents=docs, labels=given)).collect()
         for name, given in (("given", labels), ("flipped", flipped))
@@ -68,7 +73,8 @@ def test_odd_rows_are_scored_and_held_out_labels_change_nothing(spark, tmp_path)
     assert rows_of(scores) == rows_of(again) and len(scores) == len(docs)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores)
     by_id = {row.doc_id: row for row in scores}
-    assert all((by_id[at].predicted, by_id[at].held_out) == (at % 2, held_out(at)) for at in range(90))
+    for at in range(90):
+        assert (by_id[at].predicted, by_id[at].held_out) == (at % 2, held_out(at))
     assert by_id[None].score == by_id[1].score and by_id[90].score == by_id[91].score
 
 

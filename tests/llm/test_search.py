@@ -26,7 +26,8 @@ def brute_force(vectors, query_ids, k):
 
 
 def recall(found, truth):
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}) / len(truth)
+    pairs = {(row.query_id, row.vec_id) for row in found}
+    return sum((query, at) in pairs for query, _, at, _ in truth) / len(truth)
 
 
 def embeddings(spark, folder, vectors):
@@ -72,7 +73,8 @@ def test_clusters_are_balanced_and_the_graph_finds_the_nearest():
 
 
 def test_recall_on_the_given_embeddings(spark, large_source):
-    vectors = dict(read_table(spark, large_source, "embeddings").select("vec_id", "embedding").collect())
+    table = read_table(spark, large_source, "embeddings")
+    vectors = dict(table.select("vec_id", "embedding").collect())
     truth = brute_force(vectors, [at for at in vectors if at % 20 == 0], 20)
     found = approximate_neighbours(spark, large_source).collect()
     assert len(found) == len(truth) and recall(found, truth) >= 0.9

@@ -22,11 +22,8 @@ TEXTS = [
     f"é {HEX}" * 30_000,
     prose(4, 50_000) + " passwd=madeupvalue",
 ]
-BASE = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
-    ("access", "(AKIA[A-Z0-9]+)", 16),
-    ("hex", "([0-9a-f]+)", 32),
-]
+ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+BASE = [("assign", ASSIGNMENT, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
 PATTERNS = [
     *(rule.pattern for rule in DEFAULT_RULES if rule.kind in ("assign", "access", "slack_token")),
     "ab(cd|e)?fg+h{2,}ijk",

@@ -29,7 +29,8 @@ def test_rules_decide_where_they_fit_and_the_model_elsewhere(spark, tmp_path):
     rows = judged.collect()
     assert len(rows) == len(CASES) + 2
     for row in rows:
-        assert (row.host, row.path, row.rule) == CASES[-1 if row.page_id is None else row.page_id][1:]
+        case = CASES[-1 if row.page_id is None else row.page_id]
+        assert (row.host, row.path, row.rule) == case[1:]
         allowed = row.rule in ("org/", "com/fr/") if row.rule else row.block_score <= 0.5
         assert row.verdict == ("allow" if allowed else "block")
 
@@ -44,7 +45,8 @@ def test_the_model_judges_unseen_urls_by_parts_of_host_and_path(spark):
     ]
     words = words_of(prose(0, 1200))
     rows = [(shapes[at % 4][0].format(*words[at::600]), shapes[at % 4][1]) for at in range(600)]
-    labelled = spark.createDataFrame([*rows[:400], (None, "block"), ("x", None)], ["url", "verdict"])
+    unusable = [(None, "block"), ("x", None)]
+    labelled = spark.createDataFrame(rows[:400] + unusable, ["url", "verdict"])
     model = fit_url_model(labelled, max_examples=300, passes=12)
     judged = judge_urls(spark.createDataFrame(rows[400:], ["url", "truth"]), [], model).collect()
     assert np.mean([row.verdict == row.truth for row in judged]) >= 0.97
