@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from tallyhouse.llm.batches import as_lists
 from tallyhouse.llm.columns import bind
+from tallyhouse.operators.rows import top_rows_per_key
 from tallyhouse.scratch import materialize_and_count
 from tallyhouse.session import task_count
 
@@ -50,6 +51,14 @@ def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
+def contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among any query's best ``k``, however often a vector is repeated.
+
+    Equal vectors tie, so only their ``k`` smallest ids can rank, and one more if one is the query.
+    """
+    return top_rows_per_key(vectors, ["vector"], ["id"], k + 1).drop("position")
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, min_width: int = 1) -> np.ndarray:
     """The vectors as the rows of a matrix, padded with zeros."""
     lengths = pc.list_value_length(vectors).to_numpy()
@@ -163,7 +172,7 @@ def exact_top_k(
     integer scores, which stop at the ends of the 64-bit range. Other vectors give doubles.
     """
     asked, query_count = materialize_and_count(usable_vectors(queries, key, vector))
-    stored, vector_count = materialize_and_count(usable_vectors(corpus, key, vector))
+    stored, vector_count = materialize_and_count(contenders(usable_vectors(corpus, key, vector), k))
     blocks = max(1, ceil(query_count / tile_rows))
     busy = min(ceil(task_count(corpus.sparkSession) / blocks), vector_count // MIN_SHARD_ROWS)
     shards = max(1, busy, ceil(vector_count / tile_rows))

@@ -24,6 +24,7 @@ from tallyhouse.llm.columns import array_literal
 from tallyhouse.llm.exact_search import (
     TILE_ROWS,
     as_matrix,
+    contenders,
     dealt_by_id,
     exact_top_k,
     search_tiles,
@@ -42,7 +43,7 @@ MIN_BEAM = 32
 class Layout:
     """How an index is built.
 
-    Centroids are fitted on the ``sample_size`` vectors whose ids have the lowest hashes. A vector
+    Centroids are fitted on at most ``sample_size`` vectors, chosen by hashes of their ids. A vector
     joins up to ``replicas`` lists, those within ``boundary_ratio`` times its least distance.
     """
 
@@ -95,11 +96,15 @@ class Router:
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """Stored ``vectors`` with the ``lists`` that each has joined, and the size of every list."""
+    """Stored ``vectors`` with the ``lists`` that each has joined."""
 
     router: Router
     vectors: DataFrame
-    sizes: np.ndarray
+
+    @property
+    def list_count(self) -> int:
+        """The number of posting lists."""
+        return len(self.router.graph.centres)
 
 
 def _nonzero_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -112,8 +117,8 @@ def _sample(vectors: DataFrame, size: int) -> DataFrame:
     return vectors.join(F.broadcast(chosen), "id")
 
 
-def _list_sizes(routed: DataFrame, router: Router) -> np.ndarray:
-    sizes = np.zeros(len(router.graph.centres), np.int64)
+def _list_sizes(routed: DataFrame, count: int) -> np.ndarray:
+    sizes = np.zeros(count, np.int64)
     for number, size in routed.select(F.explode("lists")).groupBy("col").count().collect():
         sizes[number] = size
     return sizes
@@ -128,7 +133,8 @@ def build_index(
         _nonzero_vectors(corpus, key, vector),
         F.struct(F.count("*"), F.sqrt(F.max(square)), F.max(F.size("vector"))),
     )
-    sample = _sample(stored, layout.sample_size).toArrow().sort_by("id")["vector"]
+    drawn = stored.where(dealt_by_id(max(count, 1), "sample") < 2 * layout.sample_size)
+    sample = _sample(drawn, layout.sample_size).toArrow().sort_by("id")["vector"]
     points = on_sphere(as_matrix(sample, width), width, radius) if count else np.eye(1, 2)
     lists = max(1, min(2 * isqrt(count), len(points) // MIN_RESIDENTS))
     router = Router(CentroidGraph.fit(points, lists), radius or 0.0, layout)
@@ -137,8 +143,7 @@ def build_index(
     def homes(vectors: pa.Array) -> pa.Array:
         return router.homes(vectors)
 
-    routed = materialize(stored.withColumn("lists", homes("vector")))
-    return PostingIndex(router, routed, _list_sizes(routed, router))
+    return PostingIndex(router, materialize(stored.withColumn("lists", homes("vector"))))
 
 
 def _widening(lists: int) -> Iterator[Probing]:
@@ -168,14 +173,14 @@ def calibrate(
     truth = exact_top_k(asked, index.vectors, k, "id", "vector", skip_own)
     located = index.vectors.join(F.broadcast(truth), F.col("id") == F.col("vec_id"))
     neighbours, sample = located.select("query_id", "lists").collect(), asked.toArrow()
-    for probing in _widening(len(index.sizes)):
+    for probing in _widening(index.list_count):
         probes = index.router.probes(sample["vector"], probing, k).to_pylist()
         read = dict(zip(sample["id"].to_pylist(), map(set, probes)))
         missed = sum(read[query].isdisjoint(lists) for query, lists in neighbours)
         measured = replace(probing, recall=1 - missed / max(len(neighbours), 1))
         if measured.recall >= recall:
             break
-    log.info("%s for %d lists", measured, len(index.sizes))
+    log.info("%s for %d lists", measured, index.list_count)
     return measured
 
 
@@ -204,12 +209,13 @@ def search_index(
 
     router, usable = index.router, _nonzero_vectors(queries, key, vector)
     asked = materialize(usable.withColumn("lists", probes("vector")))
-    pieces = np.ceil(index.sizes / min(2 * index.sizes.mean() + 1, tile_rows)).clip(1)
+    members = materialize(contenders(index.vectors, k))
+    sizes = _list_sizes(members, index.list_count)
+    pieces = np.ceil(sizes / min(2 * sizes.mean() + 1, tile_rows)).clip(1)
     first, shards = of_list(pieces.cumsum() - pieces), of_list(pieces)
-    blocks = of_list(np.ceil(_list_sizes(asked, router) / tile_rows).clip(1))
+    blocks = of_list(np.ceil(_list_sizes(asked, index.list_count) / tile_rows).clip(1))
     readers, postings = (
-        side.select("id", "vector", F.explode("lists").alias("list"))
-        for side in (asked, index.vectors)
+        side.select("id", "vector", F.explode("lists").alias("list")) for side in (asked, members)
     )
     readers = readers.withColumn("shard", F.explode(F.sequence(first, first + shards - 1)))
     postings = postings.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))

@@ -46,7 +46,7 @@ def test_exact_neighbours_match_their_sql(spark, tmp_path):
 
 
 def test_small_tiles_and_a_deep_merge_equal_brute_force(spark, tmp_path):
-    points = np.random.default_rng(1).normal(size=(420, 9))
+    points = np.random.default_rng(1).normal(size=(600, 9))
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     corpus = embeddings(spark, tmp_path, vectors)
@@ -91,12 +91,13 @@ def test_uneven_lengths_and_a_hot_vector_keep_recall_and_lose_no_row(spark, tmp_
     corpus = embeddings(spark, tmp_path, vectors)
     asked, truth = corpus.where("vec_id < 200"), brute_force(vectors, range(200), 10)
     index = build_index(corpus, Layout(sample_size=500))
-    assert index.vectors.where("size(lists) > 0").count() == 1500 < index.sizes.sum()
+    joined = [len(row.lists) for row in index.vectors.collect()]
+    assert len(joined) == 1500 < sum(joined) and min(joined) >= 1
 
     probing = calibrate(index, asked, 10)
-    assert probing.lists < len(index.sizes)
+    assert probing.lists < index.list_count
     assert recall(search_index(index, asked, 10, probing).collect(), truth) >= 0.9
-    everything = Probing(len(index.sizes), math.inf)
+    everything = Probing(index.list_count, math.inf)
     assert rows_of(search_index(index, asked, 10, everything, tile_rows=120)) == rows_of(truth)
 
 
