@@ -6,8 +6,11 @@ bit distance is verified.
 
 One byte's postings hold a 256th of the corpus, so they are never paired as a whole. The index is
 divided by anchors: the first few bytes that a pair shares. Within an anchor's list the later bytes
-are indexed and tallied. Equal fingerprints enter once, a long list is covered by bounded tiles, and
-a task reports only which of its fingerprints are connected. No link is lost by any of this.
+are indexed and tallied, and a task reports only which of its fingerprints are connected.
+
+Equal fingerprints enter once. A large group of near copies still makes long lists. These are cut
+into pieces, which connect most of the group at linear cost. Only members that this leaves outside
+a list's main component then meet the other pieces, in bounded tiles. No link is lost.
 
 Null and wordless texts have fingerprint 0 and are linked like any other.
 """
@@ -26,7 +29,7 @@ from xxhash import xxh64_intdigest
 from tallyhouse.llm.batches import as_bytes, limit_batch_bytes, slices_by_cost
 from tallyhouse.llm.columns import null_safe, packed
 from tallyhouse.operators.graph.connectivity import connected_components
-from tallyhouse.operators.skew import as_lookup, hot_keys
+from tallyhouse.operators.skew import as_lookup, hot_keys, spread
 from tallyhouse.scratch import materialize, materialize_and_count
 from tallyhouse.session import task_count
 
@@ -151,19 +154,32 @@ def _posting(number: int, anchor: tuple[int, ...], settled: int) -> Column:
     return F.struct(key.alias("list"), F.lit(indexed_from).alias("indexed_from"))
 
 
-def _tiled(postings: DataFrame, piece_rows: int) -> DataFrame:
-    """Cut long lists into pieces, and let every two pieces meet in a ``tile`` of their own."""
-    long_lists = hot_keys(postings, ["list"], piece_rows)
-    if long_lists is None:
-        return postings.withColumn("tile", F.lit(0))
-    pieces = F.coalesce("pieces", F.lit(1)).cast("long")
-    own = F.pmod(F.xxhash64("fingerprint"), pieces)
+def _piece(pieces: Column) -> Column:
+    return F.pmod(F.xxhash64("list", "fingerprint"), pieces)
+
+
+def _unsettled_tiles(members: DataFrame, piece_rows: int) -> DataFrame:
+    """Tiles in which every two members of a list meet, unless both are in its main component."""
+    largest = F.max(F.struct("count", "component"))
+    lists = (
+        members.groupBy("list", "component")
+        .count()
+        .groupBy("list")
+        .agg(
+            largest["component"].alias("main"),
+            F.ceil(largest["count"] / piece_rows).alias("main_pieces"),
+            F.ceil((F.sum("count") - largest["count"]) / piece_rows).alias("stray_pieces"),
+        )
+    )
+    strays, is_stray = F.col("stray_pieces"), F.col("component") != F.col("main")
+    pieces = strays + F.col("main_pieces")
+    own = F.when(is_stray, _piece(strays)).otherwise(strays + _piece(F.col("main_pieces")))
+    partners = F.sequence(F.lit(0), F.when(is_stray, pieces).otherwise(strays) - 1)
     return (
-        postings.join(long_lists, "list", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .where((pieces == 1) | (F.col("other") != own))
+        members.join(as_lookup(lists.where(strays > 0)), "list")
+        .withColumn("other", F.explode(partners))
+        .where(F.col("other") != own)
         .withColumn("tile", F.least(own, "other") * pieces + F.greatest(own, "other"))
-        .drop("pieces", "other")
     )
 
 
@@ -183,14 +199,24 @@ def link_fingerprints(prints: DataFrame, settings: SimHashing) -> DataFrame:
     def connect(bundle: pa.Table) -> pa.Table:
         return _connect(bundle, settings.min_matches - settled, settings.max_distance)
 
-    trees = (
-        _tiled(postings, settings.piece_rows)
-        .withColumn("bundle", F.pmod(F.xxhash64("list"), F.lit(bundles)))
-        .groupBy("bundle", "tile")
-        .applyInArrow(connect, "id long, root long")
-    )
-    components = connected_components(materialize(trees.distinct()), ["root"])
-    return components.selectExpr("id AS fingerprint", "component_id AS component")
+    def trees(tiles: DataFrame) -> DataFrame:
+        bundle = F.pmod(F.xxhash64("list"), F.lit(bundles)).alias("bundle")
+        dealt = spread(tiles.select(*postings.columns, "tile", bundle), ["bundle", "tile"])
+        return dealt.groupBy("bundle", "tile").applyInArrow(connect, "id long, root long")
+
+    def components(forest: DataFrame) -> DataFrame:
+        found = connected_components(materialize(forest.distinct()), ["root"])
+        return found.selectExpr("id AS fingerprint", "component_id AS component")
+
+    long_lists = hot_keys(postings, ["list"], settings.piece_rows)
+    if long_lists is None:
+        return components(trees(postings.withColumn("tile", F.lit(0))))
+    cut = postings.join(long_lists, "list", "left").fillna({"pieces": 1})
+    known = materialize(components(trees(cut.withColumn("tile", _piece(F.col("pieces"))))))
+    members = cut.where("pieces > 1").join(known, "fingerprint", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
+    further, links = materialize_and_count(trees(_unsettled_tiles(members, settings.piece_rows)))
+    return components(further.union(known)) if links else known
 
 
 def _components(docs: DataFrame, settings: SimHashing, key: str, text: str) -> DataFrame:
