@@ -2,7 +2,7 @@
 
 A job is a function ``(spark, source, **parameters) -> DataFrame``, where ``source`` is the folder
 of raw inputs. Many also take a ``warehouse`` folder. Loads store their tables there, or else in a
-scratch folder. Reports read their tables from there, or else derive them from the raw inputs.
+scratch folder. Reports only read their tables from there, or else derive them from the raw inputs.
 
 In each subject, ``model`` declares the tables and shared definitions, and ``sql`` restates the jobs
 at their default parameters in DuckDB SQL, which the tests compare them with.
