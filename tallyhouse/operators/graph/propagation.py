@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph.group_graph import Crowds, GroupGraph
 from tallyhouse.operators.rows import top_rows_per_key, union_all
-from tallyhouse.operators.skew import MAX_KEY_ROWS, repeated_join
-from tallyhouse.scratch import materialize
+from tallyhouse.operators.skew import MAX_KEY_ROWS, as_lookup, repeated_join
+from tallyhouse.scratch import LoopState, materialize
 
 # State is stored this often, so that neither the plan nor the work redone after a loss grows.
 SHUFFLES_PER_STORE = 7
@@ -18,10 +18,11 @@ SHUFFLES_PER_STORE = 7
 def _iterate(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int, store_every: int
 ) -> DataFrame:
+    stored = LoopState()
     for done in range(1, iterations + 1):
         state = step(state)
         if done % store_every == 0 or done == iterations:
-            state = materialize(state)
+            state = stored.replace(state)
     return state
 
 
@@ -100,7 +101,7 @@ def _with_crowd_votes(crowds: Crowds, labels: DataFrame, votes: DataFrame) -> Da
     held = crowds.members.join(labels, "id")
     counts = crowds.along_links(held.groupBy("cohort", "label").count())
     pool = F.expr("sum(shared * count) AS pool")
-    pools = materialize(counts.groupBy("cohort", "label").agg(pool))
+    pools = as_lookup(counts.groupBy("cohort", "label").agg(pool))
     strongest = top_rows_per_key(pools, ["cohort"], [F.desc("pool"), "label"], 2)
     candidates = crowds.to_members(strongest).selectExpr("id", "label", "0L AS votes")
     total = F.expr("votes + coalesce(pool - if(label = held, own, 0), 0) AS votes")

@@ -29,16 +29,33 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return FileSystem(spark, parent).temporary_folder(parent, label)
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them in the shared folder and read them from there.
 
     This cuts the lineage as ``checkpoint`` does. It also leaves the planner with true sizes and
     prunable columns, which matters when the result is joined again and again.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class LoopState:
+    """Materializes the successive states of a loop, and frees each once the next is stored."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the new state. The state before it can no longer be read."""
+        superseded, self._folder = self._folder, scratch_folder(rows.sparkSession, "state")
+        stored = _stored(rows, self._folder)
+        if superseded:
+            FileSystem(rows.sparkSession, superseded).release(superseded)
+        return stored
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

@@ -14,7 +14,7 @@ from tallyhouse.operators.graph.neighbours import strongest_neighbours, two_hop_
 from tallyhouse.operators.graph.pairs import Grouping, encounters, large_sides, same_side_edges
 from tallyhouse.operators.graph.propagation import label_propagation, pagerank
 from tallyhouse.operators.graph.triangles import triangle_counts
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 SHAPE = Grouping(member="guest", group="party", side="room")
 SMALL_BLOCKS = replace(SHAPE, block_size=8)
@@ -79,6 +79,10 @@ def graph(request, visits):
     return built
 
 
+def test_arcs_outside_crowds_share_no_join_key(graph):
+    assert graph.crowds is None or "[coalesce(cohort" in plan_of(graph.arcs_outside_crowds())
+
+
 def test_tiles_give_every_edge_once(visits):
     large = large_sides(visits, SMALL_BLOCKS)
     expected = [(a, b, weight) for a in GUESTS for b, weight in NEIGHBOURS[a].items() if a > b]

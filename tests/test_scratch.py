@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.scratch import materialize_and_count, shared_folder
+from tallyhouse.filesystem import FileSystem
+from tallyhouse.scratch import LoopState, materialize_and_count, shared_folder
 
 
 def test_intermediate_results_lie_in_the_configured_folder(spark):
@@ -11,6 +12,19 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = LoopState()
+    first = state.replace(spark.range(3))
+    old_file = first.inputFiles()[0]
+    assert state.replace(first.where("id > 0")).count() == 2
+    assert not FileSystem(spark, old_file).exists(old_file)
+
+
+def test_a_folder_that_this_run_did_not_make_is_never_released(spark, tmp_path):
+    FileSystem(spark, str(tmp_path)).release(str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
