@@ -11,7 +11,7 @@ from tallyhouse.functions.arrays import array_total, concat_arrays
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.datelist import datelists, merge_datelists
 from tallyhouse.operators.metric_arrays import monthly_arrays, overlay_slots
-from tallyhouse.plans.activity.loads import start_datelists, start_metric
+from tallyhouse.plans.activity.loads import start_datelists, start_metric, stored_days
 from tallyhouse.plans.activity.model import (
     ARRAY_METRICS,
     AS_OF,
@@ -33,8 +33,7 @@ def merge_recounts(arrays: Table, users: Table, recounts: DataFrame, as_of: date
     Slots are set to it and not increased, so merging the same days again changes nothing.
     ``as_of`` must be the last day loaded, as that is the snapshot from which the next one grows.
     """
-    reached = [loaded_metrics(arrays).get(SITE_HITS, date.min)]
-    reached += [date.fromisoformat(day) for (day,) in users.partitions[-1:]]
+    reached = [loaded_metrics(arrays).get(SITE_HITS, date.min), *stored_days(users)[-1:]]
     if max(reached) > as_of:
         raise LoadOrderError(f"late hits cannot be merged as of {as_of}: later days are loaded")
     if min(reached) < as_of:
@@ -69,6 +68,7 @@ def late_events_restatement(
 
     A hit is late if it was received on a later date than it happened. Tables that are not stored
     yet are first loaded as the daily runs would have left them, from the hits that were on time.
+    A day with a late hit is counted anew, so the source must hold all hits of that day.
     """
     tables = Warehouse(spark, warehouse)
     arrays, users = tables.table(ARRAY_METRICS), tables.table(USERS_CUMULATED)

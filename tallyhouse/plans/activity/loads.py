@@ -52,21 +52,38 @@ FIRST_METRICS = {
 Write = tuple[str, date]
 
 
+def stored_days(users: Table) -> list[date]:
+    """The days that have a snapshot, oldest first."""
+    return [date.fromisoformat(day) for (day,) in users.partitions]
+
+
 def start_datelists(users: Table, hits: DataFrame, day: date) -> None:
     """Build a day's date lists from all history, if the table has no snapshot at all."""
     if not users.partitions:
         users.replace_partitions(datelist_snapshot(with_text_ids(hits), "user_id", day), [[day]])
 
 
+def _merge_days(users: Table, hits: DataFrame, base: date, day: date) -> None:
+    """Store the date lists of ``base``, with the days of ``hits`` added, as those of ``day``."""
+    additions = datelists(with_text_ids(hits), "user_id")
+    merged = merge_datelists(users.partition(base), additions, "user_id")
+    users.replace_partitions(merged.withColumn("date", F.lit(day)), [[day]], in_buckets=True)
+
+
 def advance_datelists(users: Table, hits: DataFrame, day: date, previous: date) -> None:
-    """Store a day's date lists, made from the stored ``previous`` ones and the hits since then."""
-    stored, hits = users.partition(previous), with_text_ids(hits)
-    if previous == day - ONE_DAY:
-        snapshot = datelist_step(stored, hits, "user_id", day)
+    """Store a day's date lists, made from the stored ``previous`` ones and the hits since then.
+
+    A day that was skipped and comes now first takes its place in the snapshots after it.
+    """
+    stored, dated = users.partition(previous), F.col("date")
+    if not users.has_partition(day):
+        for later in (snapshot for snapshot in stored_days(users) if snapshot > day):
+            _merge_days(users, hits.where(dated == day), later, later)
+    if previous < day - ONE_DAY:
+        _merge_days(users, hits.where(dated.between(previous + ONE_DAY, day)), previous, day)
     else:
-        since = datelists(hits.where(F.col("date").between(previous + ONE_DAY, day)), "user_id")
-        snapshot = merge_datelists(stored, since, "user_id").withColumn("date", F.lit(day))
-    users.replace_partitions(snapshot, [[day]], in_buckets=True)
+        snapshot = datelist_step(stored, with_text_ids(hits), "user_id", day)
+        users.replace_partitions(snapshot, [[day]], in_buckets=True)
 
 
 def _stored_months(arrays: Table, metric: str) -> list[tuple[str, str]]:
@@ -182,8 +199,7 @@ def users_cumulated_daily_load(
     """
     hits, users = read_hits(spark, source), Warehouse(spark, warehouse).table(USERS_CUMULATED)
     start_datelists(users, hits, day - ONE_DAY)
-    stored = [date.fromisoformat(value) for (value,) in users.partitions]
-    previous = max((earlier for earlier in stored if earlier < day), default=day - ONE_DAY)
+    previous = max((stored for stored in stored_days(users) if stored < day), default=day - ONE_DAY)
     advance_datelists(users, hits, day, previous)
     return users.partition(day)
 

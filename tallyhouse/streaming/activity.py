@@ -61,7 +61,10 @@ COUNTED_ORIGINS = TableSpec(
 def daily_site_hits_writer(
     events: DataFrame, warehouse: Warehouse, delay_days: int = 1
 ) -> DataStreamWriter:
-    """Count hits per user and day as they are received, until ``delay_days`` after that day."""
+    """Count hits per user and day as they are received, until ``delay_days`` after that day.
+
+    The counts of open days lie in the checkpoint. A new one must be given these days' hits again.
+    """
     table, hits = warehouse.table(DAILY_SITE_HITS), F.count("*").alias("site_hits")
     counts = closing_daily_metric(dated_hits(events), "user_id", "received_at", hits, delay_days)
 

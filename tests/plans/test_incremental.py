@@ -78,6 +78,10 @@ def test_date_lists_keep_their_users_over_skipped_days(run, source):
     with pytest.raises(LoadOrderError):
         run(load, source(), date(2023, 1, 5))
 
+    run(load, source(web_events=[hit(2, "2023-01-17")]), date(2023, 1, 17))
+    latest = run(load, source(), date(2023, 1, 19)).where("user_id = '2'").first()
+    assert [day.day for day in latest.dates_active] == [18, 17, 16]
+
 
 def test_every_stored_metric_is_advanced_and_audited(spark, run, source, warehouse):
     early = source(web_events=EARLY_HITS)
