@@ -107,3 +107,28 @@ FROM game_details GROUP BY team_id
 """
 
 GAMES_DATABASE_EXCHANGE = "SELECT * FROM games"
+
+API_CRAWL_AUDIT = """
+WITH RECURSIVE numbered AS (
+    SELECT url, row_number() OVER (PARTITION BY url ORDER BY reply_id) AS attempt,
+           if(http_status = 200 AND json_valid(body), body, NULL) AS document,
+           json_type(document) = 'OBJECT' AS usable
+    FROM api_replies
+),
+outcomes AS (
+    SELECT url, if(bool_or(usable), 'fetched', 'failed') AS outcome,
+           first(document ->> 'next' ORDER BY attempt) FILTER (usable) AS next_url,
+           coalesce(min(attempt) FILTER (usable), count(*)) AS attempts
+    FROM numbered GROUP BY url
+),
+walks AS (
+    SELECT DISTINCT url, [url] AS trail FROM api_requests WHERE url IS NOT NULL
+    UNION ALL
+    SELECT next_url, trail || [next_url] FROM walks JOIN outcomes USING (url)
+    WHERE NOT list_contains(trail, next_url)
+)
+SELECT url, depth, coalesce(outcome, 'unanswered') AS outcome, next_url,
+       coalesce(attempts, 0) AS attempts
+FROM (SELECT url, min(len(trail)) - 1 AS depth FROM walks GROUP BY url)
+LEFT JOIN outcomes USING (url)
+"""

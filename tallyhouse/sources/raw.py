@@ -68,6 +68,8 @@ SOURCE_COLUMNS: dict[str, dict[str, str]] = {
         "http_status": "int",
         "body": "string",
     },
+    "api_requests": {"request_id": "bigint", "url": "string"},
+    "api_replies": {"reply_id": "bigint", "url": "string", "http_status": "int", "body": "string"},
     "web_events": {
         "user_id": "decimal(38,0)",
         "event_time": "timestamp_ntz",

@@ -191,6 +191,17 @@ def _responses(rng):
     ]
 
 
+def _replies():
+    """A long listing that loops, one that joins it, and two that break off."""
+    links = {f"p{page}": f"p{page + 1}" for page in range(5)} | {"p5": "p2", "side": "p4"}
+    links |= {"to failed": "failed", "to unanswered": "unanswered", "unrequested": None}
+    failures = [(None, None), (503, '{"next": "p0"}'), (200, '{"next": "p0"'), (200, "[]")]
+    rows = [(url, *failure) for url in ("p1", "failed") for failure in failures]
+    rows += [(url, 200, json.dumps({"next": target})) for url, target in links.items()]
+    rows += [("p1", 200, '{"next": "unrequested"}')]
+    return [dict(zip(SOURCE_COLUMNS["api_replies"], (at, *row))) for at, row in enumerate(rows)]
+
+
 def awkward_inputs(seed=0):
     """Rows for every raw input. In the large ones, copies of one row make up about a third."""
     rng = random.Random(seed)
@@ -202,6 +213,11 @@ def awkward_inputs(seed=0):
         "game_details": _details(rng),
         "web_events": _events(rng),
         "api_responses": _responses(rng),
+        "api_requests": [
+            {"request_id": number, "url": url}
+            for number, url in enumerate([None, "p0", "p0", "side", "to failed", "to unanswered"])
+        ],
+        "api_replies": _replies(),
         "event_log_lines": [
             {"line_id": number, "file_name": "hits.csv", "raw_line": text}
             for number, text in enumerate(LOG_LINES)

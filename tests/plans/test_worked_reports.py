@@ -139,3 +139,22 @@ def test_a_day_is_unusual_beside_the_same_weekday_before_it(spark, tmp_path):
         audit.where("hits > 0 OR is_unusual").select("date", "hits", "expected_hits", "is_unusual"),
         [(day(1), 4, None, None), (day(8), 2, 4.0, False), (day(15), 5, 3.0, True)],
     )
+
+
+def test_a_crawl_follows_first_usable_replies_through_loops_and_merges(spark, awkward_source):
+    assert_same_rows(
+        all_jobs()["api_crawl_audit"](spark, awkward_source),
+        [
+            ("p0", 0, "fetched", "p1", 1),
+            ("p1", 1, "fetched", "p2", 5),
+            ("p2", 2, "fetched", "p3", 1),
+            ("p3", 3, "fetched", "p4", 1),
+            ("p4", 1, "fetched", "p5", 1),
+            ("p5", 2, "fetched", "p2", 1),
+            ("side", 0, "fetched", "p4", 1),
+            ("to failed", 0, "fetched", "failed", 1),
+            ("failed", 1, "failed", None, 4),
+            ("to unanswered", 0, "fetched", "unanswered", 1),
+            ("unanswered", 1, "unanswered", None, 0),
+        ],
+    )
