@@ -6,7 +6,7 @@ skip it (Provilkov et al., 2020). A skipped pair does not return, but its symbol
 other neighbours. No decision depends on an earlier draw, so any order of work gives one result.
 
 Texts are cut into runs wherever no piece could span two characters. The many short runs advance
-their agendas together, one step each per round of array operations. Long ones use a heap.
+their agendas together, one step each per sweep of array operations. Long ones use a heap.
 """
 
 import heapq

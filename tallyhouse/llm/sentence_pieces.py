@@ -69,7 +69,7 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     """Read a lossless byte-pair model: one with byte fallback that leaves texts unnormalised.
 
     The default is the 32,000-piece model in the folder that ``TOKENIZER_DIR`` names. Only the
-    submitting process opens the file.
+    submitting process opens the file. Piece scores are taken as the order of merges.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     library = SentencePieceProcessor(model_file=path)
@@ -80,7 +80,7 @@ def load_piece_model(path: str | None = None) -> PieceModel:
             spellings.append(bytes.fromhex(piece[3:-1]))
             of_byte[spellings[-1][0]] = number
         elif library.is_unknown(number):
-            spellings.append("�".encode())
+            spellings.append("\N{REPLACEMENT CHARACTER}".encode())
         elif library.is_control(number) or library.is_unused(number):
             spellings.append(b"")
         else:

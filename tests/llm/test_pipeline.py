@@ -1,17 +1,20 @@
-import pytest
+from functools import partial
 
 import corpus_pipeline
 from tallyhouse.llm import queries
 from tallyhouse.llm.sentence_pieces import decode_pieces, load_piece_model
 from tallyhouse.scratch import materialize
+from tallyhouse.session import concurrently
 from tests.llm.corpora import ODD_TEXTS, document, junk, prose, words_of, write_tables
 
-QUERIES = [*queries.QUERIES, corpus_pipeline.run]
 
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    source = write_tables(tmp_path)
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert query(spark, write_tables(tmp_path)).collect() == []
+    def check(query):
+        assert query(spark, source).collect() == [], query.__name__
+
+    concurrently(spark, *[partial(check, run) for run in (*queries.QUERIES, corpus_pipeline.run)])
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
