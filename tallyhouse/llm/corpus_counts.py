@@ -18,9 +18,11 @@ from tallyhouse.llm.batches import limit_batch_bytes, text_slices
 from tallyhouse.llm.columns import or_empty
 from tallyhouse.scratch import materialize
 
-# Tasks get at most this many rows of the table, and only those whose tokens are short.
+# Tasks get at most this many rows of the table. Only short tokens with some share of all uses
+# compete for these places, which bounds both their bytes and the rows that have to be ranked.
 COMMON_TOKENS = 2**17
 MAX_COMMON_BYTES = 64
+MIN_COMMON_SHARE = 2**-23
 SLICE_BYTES = 2**21 + 2**17
 
 
@@ -78,8 +80,9 @@ def sum_weights(
     spark = docs.sparkSession
     limit_batch_bytes(spark)
     values = [F.col(name).cast("double").alias(name) for name in weights]
-    short = table.where(F.octet_length(F.col("token").cast("string")) <= MAX_COMMON_BYTES)
-    most_used = short.orderBy(F.desc("uses"), "token").limit(common_tokens)
+    short = F.octet_length(F.col("token").cast("string")) <= MAX_COMMON_BYTES
+    frequent = F.col("uses") >= table.agg(F.sum("uses")).scalar() * MIN_COMMON_SHARE
+    most_used = table.where(short & frequent).orderBy(F.desc("uses"), "token").limit(common_tokens)
     common = spark.sparkContext.broadcast(most_used.select("token", *values).toArrow())
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
