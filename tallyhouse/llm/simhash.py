@@ -129,14 +129,14 @@ def _stretches(lists: np.ndarray) -> Iterator[slice]:
         yield slice(bounds[part.start], bounds[part.stop])
 
 
-def _connect(bundle: pa.Table, needed: int, max_distance: int) -> pa.Table:
-    """Each linked fingerprint of a bundle of lists, with the lowest one that it reaches there."""
+def _connect(bundle: pa.Table, node: str, needed: int, max_distance: int) -> pa.Table:
+    """Each ``node`` that a bundle's fingerprints link to another, with the lowest it reaches."""
     bundle = bundle.sort_by([("list", "ascending"), ("tile", "ascending")])
     anchors, tiles, indexed_from, prints = (
         bundle[name].to_numpy() for name in ("list", "tile", "indexed_from", "fingerprint")
     )
     lists = np.concatenate([[0], np.cumsum((np.diff(anchors) != 0) | (np.diff(tiles) != 0))])
-    distinct, nodes = np.unique(prints, return_inverse=True)
+    distinct, nodes = np.unique(bundle[node].to_numpy(), return_inverse=True)
     roots = np.arange(len(distinct))
     for part in _stretches(lists):
         ends = _verified_pairs(prints[part], lists[part], indexed_from[part], needed, max_distance)
@@ -183,6 +183,13 @@ def _unsettled_tiles(members: DataFrame, piece_rows: int) -> DataFrame:
     )
 
 
+def _merged(known: DataFrame, mergers: DataFrame) -> DataFrame:
+    """Components after ``mergers`` have linked their lowest fingerprints, or single ones."""
+    renamed = known.join(mergers.toDF("component", "merged"), "component", "left")
+    members = renamed.select("fingerprint", F.coalesce("merged", "component").alias("component"))
+    return members.union(mergers).distinct()
+
+
 def link_fingerprints(prints: DataFrame, settings: SimHashing) -> DataFrame:
     """Each ``fingerprint`` that links to a different one, with the lowest in its ``component``."""
     distinct, count = materialize_and_count(prints.select("fingerprint").distinct())
@@ -196,27 +203,28 @@ def link_fingerprints(prints: DataFrame, settings: SimHashing) -> DataFrame:
     postings = distinct.select("fingerprint", F.inline(F.array(*entries)))
     bundles = max(4 * task_count(prints.sparkSession), count * len(anchors) // BUNDLE_ROWS)
 
-    def connect(bundle: pa.Table) -> pa.Table:
-        return _connect(bundle, settings.min_matches - settled, settings.max_distance)
+    def trees(tiles: DataFrame, node: str = "fingerprint") -> tuple[DataFrame, int]:
+        def connect(bundle: pa.Table) -> pa.Table:
+            return _connect(bundle, node, settings.min_matches - settled, settings.max_distance)
 
-    def trees(tiles: DataFrame) -> DataFrame:
         bundle = F.pmod(F.xxhash64("list"), F.lit(bundles)).alias("bundle")
-        dealt = spread(tiles.select(*postings.columns, "tile", bundle), ["bundle", "tile"])
-        return dealt.groupBy("bundle", "tile").applyInArrow(connect, "id long, root long")
+        narrow = tiles.select(*dict.fromkeys([*postings.columns, node]), "tile", bundle)
+        calls = spread(narrow, ["bundle", "tile"]).groupBy("bundle", "tile")
+        return materialize_and_count(calls.applyInArrow(connect, "id long, root long").distinct())
 
     def components(forest: DataFrame) -> DataFrame:
-        found = connected_components(materialize(forest.distinct()), ["root"])
+        found = connected_components(forest, ["root"])
         return found.selectExpr("id AS fingerprint", "component_id AS component")
 
     long_lists = hot_keys(postings, ["list"], settings.piece_rows)
     if long_lists is None:
-        return components(trees(postings.withColumn("tile", F.lit(0))))
+        return components(trees(postings.withColumn("tile", F.lit(0)))[0])
     cut = postings.join(long_lists, "list", "left").fillna({"pieces": 1})
-    known = materialize(components(trees(cut.withColumn("tile", _piece(F.col("pieces"))))))
+    known = materialize(components(trees(cut.withColumn("tile", _piece(F.col("pieces"))))[0]))
     members = cut.where("pieces > 1").join(known, "fingerprint", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
-    further, links = materialize_and_count(trees(_unsettled_tiles(members, settings.piece_rows)))
-    return components(further.union(known)) if links else known
+    bridges, bridged = trees(_unsettled_tiles(members, settings.piece_rows), "component")
+    return _merged(known, as_lookup(components(bridges))) if bridged else known
 
 
 def _components(docs: DataFrame, settings: SimHashing, key: str, text: str) -> DataFrame:
