@@ -15,6 +15,14 @@ from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.skew import MAX_KEY_ROWS, as_lookup, repeated_join
 from tallyhouse.scratch import materialize, materialize_and_count
 
+# The links that one task of a contraction step is meant to handle.
+TASK_LINKS = 250_000
+
+
+def _narrowed(rows: DataFrame, links: int) -> DataFrame:
+    """Use no more tasks and files than so many links need. They soon become very few."""
+    return rows.coalesce(links // TASK_LINKS + 1)
+
 
 def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
     """Distinct undirected edges between two columns, without loops."""
@@ -22,13 +30,13 @@ def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
     return ends.where("src <> dst").distinct()
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _leaders(links: DataFrame, count: int, seed: int) -> DataFrame:
     """For each ``id``, the ``leader`` with the lowest hash within two steps of it."""
     closed = both_ways(links).selectExpr("src", "explode(array(src, dst)) AS id")
     lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
 
     def choose(offers: DataFrame) -> DataFrame:
-        return materialize(offers.groupBy(F.col("src").alias("id")).agg(lowest))
+        return materialize(_narrowed(offers.groupBy(F.col("src").alias("id")).agg(lowest), count))
 
     nearby = choose(closed.withColumnRenamed("id", "leader"))
     return choose(closed.join(nearby, "id"))
@@ -41,27 +49,29 @@ def connected_components(memberships: DataFrame, group: Sequence[str]) -> DataFr
     until no edge is left, which takes a logarithmic number of ever smaller steps whatever its
     diameter (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    centres = as_lookup(memberships.groupBy(*group).agg(F.min("id").alias("centre")))
-    stars = _links(memberships.join(centres, list(group)), "id", "centre")
-    links, remaining = materialize_and_count(stars)
+    size = memberships.count()
+    centres = _narrowed(memberships.groupBy(*group).agg(F.min("id").alias("centre")), size)
+    stars = _links(memberships.join(as_lookup(centres), list(group)), "id", "centre")
+    links, remaining = materialize_and_count(_narrowed(stars, size))
     steps = [memberships.select("id").distinct().withColumn("leader", F.col("id"))]
     while remaining:
-        leaders = _leaders(links, seed=len(steps))
+        leaders = _leaders(links, remaining, seed=len(steps))
         steps.append(leaders)
         renamed = links.join(leaders.toDF("src", "one"), "src").join(
             leaders.toDF("dst", "other"), "dst"
         )
-        links, remaining = materialize_and_count(_links(renamed, "one", "other"))
+        contracted = _narrowed(_links(renamed, "one", "other"), remaining)
+        links, remaining = materialize_and_count(contracted)
 
     roots = steps.pop()
     for step in reversed(steps):
         followed = step.join(roots.toDF("leader", "root"), "leader", "left")
         roots = followed.select("id", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(roots)
+    roots = materialize(_narrowed(roots, size))
     components = roots.groupBy("leader").agg(
         F.min("id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return roots.join(as_lookup(components), "leader").drop("leader")
+    return roots.join(as_lookup(_narrowed(components, size)), "leader").drop("leader")
 
 
 def nearest_source(
