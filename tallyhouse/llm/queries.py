@@ -13,7 +13,7 @@ from tallyhouse.llm.mixing import Recipe, cycling_weights, plan_mix
 from tallyhouse.llm.posting_search import build_index, calibrate, search_index
 from tallyhouse.llm.quality import QualityModel, fit_quality_model, score_quality
 from tallyhouse.llm.secret_scan import BASE_RULES, find_secrets
-from tallyhouse.llm.sentence_pieces import decode_pieces, encode_pieces, load_piece_model
+from tallyhouse.llm.sentence_pieces import encode_pieces, load_piece_model
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.simhash import SimHashing, near_duplicate_groups
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, UrlRule, apply_rules, fit_url_model, judge_urls
@@ -76,14 +76,9 @@ def piece_round_trip(
     spark: SparkSession, source: str, model_file: str | None = None, dropout: float = 0.1
 ) -> DataFrame:
     """Encode every document with merge dropout, and tell whether decoding restores its text."""
-    model = load_piece_model(model_file)
-    docs = read_table(spark, source, "documents").select("doc_id", "text")
-    decoded = decode_pieces(encode_pieces(docs, model, dropout), model, output="decoded")
-    return decoded.select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == or_empty("text")).alias("lossless"),
+    docs, model = read_table(spark, source, "documents"), load_piece_model(model_file)
+    return encode_pieces(docs, model, dropout, verify=True).select(
+        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "lossless"
     )
 
 

@@ -107,25 +107,33 @@ def encode_pieces(
     key: str = "doc_id",
     text: str = "text",
     output: str = "token_ids",
+    verify: bool = False,
 ) -> DataFrame:
     """Add or replace ``output`` with each text's ids, skipping a share ``dropout`` of all merges.
 
     Null and empty texts give no ids. Rows with the same key, null included, and the same text get
     the same ids; take another ``seed`` for another pass over the data. Names of special tokens are
-    ordinary text.
+    ordinary text. With ``verify`` the ids are decoded on the spot, and the further column
+    ``lossless`` tells whether that restores the text's bytes, as it does for all valid UTF-8.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
     limit_batch_bytes(docs.sparkSession)
 
-    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        ids, lossless = model.encode(texts, keys.to_numpy(), dropout), pa.nulls(len(texts), "bool")
+        if verify:
+            lossless = pc.equal(model.decode(ids), texts.fill_null(""))
+        return pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"])
+
+    @F.arrow_udf("ids array<int>, lossless boolean")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
         parts = text_slices(texts, SLICE_BYTES)
-        return pa.concat_arrays(
-            [model.encode(texts[part], keys[part].to_numpy(), dropout) for part in parts]
-        )
+        return pa.concat_arrays([encoded(texts[part], keys[part]) for part in parts])
 
-    return docs.withColumn(output, encode(text, F.xxhash64(F.lit(seed), key)))
+    result = encode(text, F.xxhash64(F.lit(seed), key))
+    verdict = {"lossless": result["lossless"]} if verify else {}
+    return docs.withColumns({output: result["ids"], **verdict})
 
 
 def decode_pieces(

@@ -16,6 +16,7 @@ from tallyhouse.llm.sentence_pieces import (
     load_piece_model,
 )
 from tests.llm.corpora import ODD_TEXTS, document, prose, read_documents, write_tables
+from tests.support import plan_of
 
 HARD_TEXTS = ["   indented  twice ", "=" * 150, "nation" * 30, " " * 90, "梦😀\r\n;\r", prose(3)]
 
@@ -98,6 +99,13 @@ def test_odd_and_very_long_texts_come_back_whole(spark, tmp_path):
     assert [(row.lossless, row.n_tokens > 0) for row in rows] == [(True, bool(t)) for t in texts]
 
 
+def test_verifying_encodes_once_and_notices_bytes_that_are_no_text(spark, model):
+    docs = spark.range(2).selectExpr("id AS doc_id", "if(id = 0, 'a', string(X'61FF')) AS text")
+    verified = encode_pieces(docs, model, verify=True)
+    assert plan_of(verified).count("encode(") == 1
+    assert [row.lossless for row in verified.collect()] == [True, False]
+
+
 def test_ids_that_spell_no_text_have_a_defined_decoding(spark, model, library):
     word, broken = library.piece_to_id(["▁word", "<0xFF>"])
     lists = [None, [library.bos_id(), word, library.eos_id()], [None, -1, 10**6, broken]]
