@@ -7,6 +7,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import lookup_join
+
 
 def build_fact(
     lines: DataFrame,
@@ -17,7 +19,7 @@ def build_fact(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Join lines to their header and name the results. Lines without one drop out."""
-    return lines.join(header, on).select(
+    return lookup_join(lines, header, [on]).select(
         *[value.alias(f"dim_{name}") for name, value in dimensions.items()],
         *[value.alias(f"m_{name}") for name, value in measures.items()],
         *keep,

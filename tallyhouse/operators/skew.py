@@ -6,6 +6,7 @@ work is divided.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ MAX_KEY_ROWS = 100_000
 # The most that is sent to every executor, measured as uncompressed JSON text.
 MAX_BROADCAST_BYTES = 32 * 1024**2
 
+# The joins whose result stays the same when rows of their right side are copied to several tasks.
+JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
+
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` over all tasks, ahead of a step that multiplies rows.
@@ -44,9 +48,12 @@ def skew_profile(rows: DataFrame, keys: Sequence[str], top: int) -> DataFrame:
     )
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    return sum_or_zero(F.octet_length(json_object(*rows.columns)))
+
+
 def _measured_lookup(rows: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
-    size = sum_or_zero(F.octet_length(json_object(*rows.columns)))
-    stored, size_bytes = materialize_and_measure(rows, size)
+    stored, size_bytes = materialize_and_measure(rows, _total_bytes(rows))
     hinted = F.broadcast(stored) if size_bytes <= max_bytes else stored.hint("merge")
     return hinted, size_bytes
 
@@ -94,7 +101,10 @@ class _Salting:
         self._keys, self._hot = list(keys), hot_keys(rows, keys, max_rows)
         self._pieces = F.coalesce("pieces", F.lit(1))
         self.on = self._keys if self._hot is None else [*keys, "_salt"]
-        self.rows = self._with_salt(rows, F.pmod(F.hash(*varying), self._pieces))
+        # A key with a null matches nothing, so its rows may go to any task.
+        draw, incomplete = F.hash(*varying), F.array_max(F.array(*map(F.isnull, keys)))
+        salt = F.when(incomplete, draw).otherwise(F.pmod(draw, self._pieces))
+        self.rows = self._with_salt(rows, salt)
 
     def partner(self, other: DataFrame) -> DataFrame:
         return self._with_salt(other, F.explode(F.sequence(F.lit(0), self._pieces - 1)))
@@ -111,13 +121,33 @@ def salted_join(
     keys: Sequence[str],
     varying: Sequence[str],
     max_rows: int = MAX_KEY_ROWS,
+    how: JoinKind = "inner",
 ) -> DataFrame:
-    """Inner join that divides the hot keys of ``rows`` by a hash of its ``varying`` columns.
+    """Join that divides the hot keys of ``rows`` by a hash of its ``varying`` columns.
 
     The rows of ``other`` are copied for those keys only. ``rows`` is read twice.
     """
     salting = _Salting(rows, keys, varying, max_rows)
-    return salting.rows.join(salting.partner(other), salting.on).drop("_salt")
+    return salting.rows.join(salting.partner(other), salting.on, how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: JoinKind = "inner",
+    max_bytes: int = MAX_BROADCAST_BYTES,
+    max_rows: int = MAX_KEY_ROWS,
+) -> DataFrame:
+    """Join in which the rows of a hot key never have to meet in one task.
+
+    A ``lookup`` that measures small is broadcast. Beyond that, hot keys are salted by whole rows.
+    Either side may be read twice, so give both only the columns that are needed.
+    """
+    (size_bytes,) = lookup.agg(_total_bytes(lookup)).first()
+    if size_bytes <= max_bytes:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, rows.columns, max_rows, how)
 
 
 @contextmanager

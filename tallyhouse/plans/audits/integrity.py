@@ -13,6 +13,7 @@ from tallyhouse.operators.quality import (
     rule_report,
 )
 from tallyhouse.operators.rows import union_labelled
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.games.model import LINE_KEY, game_sides, read_line_points
 from tallyhouse.sources.raw import read_source
 
@@ -49,7 +50,8 @@ def primary_key_audit(spark: SparkSession, source: str, strict: bool = False) ->
     """Check the intended key of each input, and whether a date could replace the fact's game id."""
     inputs = {name: read_source(spark, source, name) for name in INTENDED_KEYS}
     reports = {name: key_report(inputs[name], key) for name, key in INTENDED_KEYS.items()}
-    lines = inputs["game_details"].select(*LINE_KEY).distinct().join(inputs["games"], "game_id")
+    dates = inputs["games"].select("game_id", "game_date_est")
+    lines = lookup_join(inputs["game_details"].select(*LINE_KEY).distinct(), dates, ["game_id"])
     reports["fact_by_date"] = key_report(lines, ["game_date_est", "team_id", "player_id"])
     audit = union_labelled(reports, "check_name")
     if strict:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import Job, load_job
 from tallyhouse.operators.layout import clustered
 from tallyhouse.operators.quality import key_report
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.games import reports
 from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, NUMBERED_FACT, best_lines, game_fact
 from tallyhouse.session import concurrently
@@ -62,7 +63,8 @@ def load_games(
         games = games.where(F.col("game_date_est") <= last)
     if season is not None:
         games = games.where(F.col("season") == season)
-    details = read_source(spark, source, "game_details").join(games, "game_id", "left_semi")
+    details = read_source(spark, source, "game_details")
+    details = lookup_join(details, games.select("game_id"), ["game_id"], "left_semi")
     # A game may have moved to another season since it was stored, so keys are sought by id.
     ids = F.col("dim_game_id").between(*games.agg(F.min("game_id"), F.max("game_id")).first())
     unseen = game_fact(best_lines(details), games).join(

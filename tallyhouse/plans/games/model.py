@@ -19,6 +19,9 @@ LINE_RANKING = (
     *(name for name in SOURCE_COLUMNS["game_details"] if name not in {*LINE_KEY, "pts"}),
 )
 
+# What a line takes over from its game.
+GAME_HEADER = ("game_id", "game_date_est", "season", "home_team_id")
+
 # The codes with which a comment says why a player was out.
 ABSENCE_MARKERS = {"did_not_play": "DNP", "did_not_dress": "DND", "not_with_team": "NWT"}
 
@@ -62,6 +65,11 @@ def read_line_points(spark: SparkSession, source: str) -> DataFrame:
     return details.groupBy(*LINE_KEY).agg(F.max("pts").alias("pts"))
 
 
+def read_game_headers(spark: SparkSession, source: str) -> DataFrame:
+    """Each game with the columns that its lines need."""
+    return read_source(spark, source, "games").select(*GAME_HEADER)
+
+
 def read_teams(spark: SparkSession, source: str) -> DataFrame:
     """One row per team: the greatest of those that the source has for it."""
     return dedup_by_key(read_source(spark, source, "teams"), ["team_id"])
@@ -115,4 +123,5 @@ def game_fact(
     """A fact row for each of the ``lines`` whose game is known, plus raw columns to ``keep``."""
     measures = {"minutes": clock_minutes(F.col("min"))}
     measures |= {count: F.col(count) for count in BOX_SCORE_COUNTS}
-    return build_fact(lines, games, "game_id", fact_dimensions(null_flags), measures, keep)
+    header = games.select(*GAME_HEADER)
+    return build_fact(lines, header, "game_id", fact_dimensions(null_flags), measures, keep)

@@ -16,7 +16,7 @@ from tallyhouse.operators.facts import build_fact, flag_rate, shared_view
 from tallyhouse.operators.rows import dedup_by_key, top_rows, union_labelled
 from tallyhouse.operators.running import running_totals
 from tallyhouse.operators.scd import Versioning, scd2_backfill, version_at
-from tallyhouse.operators.skew import as_lookup
+from tallyhouse.operators.skew import as_lookup, lookup_join
 from tallyhouse.plans.games.model import (
     GAME_FACT,
     LINE_KEY,
@@ -24,6 +24,7 @@ from tallyhouse.plans.games.model import (
     fact_as_lines,
     fact_dimensions,
     game_sides,
+    read_game_headers,
     read_line_points,
     read_teams,
 )
@@ -65,7 +66,7 @@ def _lines(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFram
 
 
 def _with_game(lines: DataFrame, source: str) -> DataFrame:
-    return lines.join(read_source(lines.sparkSession, source, "games"), "game_id")
+    return lookup_join(lines, read_game_headers(lines.sparkSession, source), ["game_id"])
 
 
 def _game_lines(
@@ -88,7 +89,7 @@ def player_absence_report(
     if warehouse:
         fact = Warehouse(spark, warehouse).stored(GAME_FACT).read()
     else:
-        lines, games = _lines(spark, source, ["comment"]), read_source(spark, source, "games")
+        lines, games = _lines(spark, source, ["comment"]), read_game_headers(spark, source)
         fact = build_fact(lines, games, "game_id", fact_dimensions(), {"pts": F.col("pts")})
     names = {
         "row_count": "num_games",
@@ -157,7 +158,7 @@ def game_lines_vs_season_average(spark: SparkSession, source: str) -> DataFrame:
         "player_name", "season", "pts AS season_pts", "true AS matched"
     )
     lines = _with_game(_lines(spark, source, ["player_name"]), source)
-    return lines.join(averages.distinct(), ["player_name", "season"], "left").selectExpr(
+    return lookup_join(lines, averages.distinct(), ["player_name", "season"], "left").selectExpr(
         *LINE_KEY,
         "season",
         "pts",

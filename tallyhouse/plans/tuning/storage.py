@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import job, load_job
 from tallyhouse.operators.layout import clustered, partition_layout
 from tallyhouse.operators.rows import union_labelled, upsert
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.games.model import LINE_KEY, read_line_points
 from tallyhouse.plans.players.model import read_corrections, read_seasons
 from tallyhouse.scratch import materialize, materialize_and_measure
@@ -149,7 +150,7 @@ def events_append_and_compact(
 def file_layout_report(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store the box scores by season, and report the rows, files and bytes of each partition."""
     seasons = read_source(spark, source, "games").select("game_id", "season")
-    details = read_source(spark, source, "game_details").join(seasons, "game_id", "left")
+    details = lookup_join(read_source(spark, source, "game_details"), seasons, ["game_id"], "left")
     stored = Warehouse(spark, warehouse).table(DETAILS_BY_SEASON)
     stored.overwrite(clustered(details, DETAILS_BY_SEASON.partition_by))
     return partition_layout(stored.read(), DETAILS_BY_SEASON.partition_by)

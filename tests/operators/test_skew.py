@@ -42,6 +42,30 @@ def test_a_salted_join_may_match_several_rows(rows, lookup):
     assert_same_rows(joined, rows.join(twice, "key"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("max_bytes", [100, 100_000])
+def test_a_lookup_join_equals_the_plain_one_at_any_size(rows, lookup, how, max_bytes):
+    gappy, twice = rows.withColumn("key", F.expr("nullif(key, 1)")), lookup.union(lookup)
+    joined = skew.lookup_join(gappy, twice, ["key"], how, max_bytes, max_rows=20)
+    plain = gappy.join(twice, "key", how)
+
+    assert joined.columns == plain.columns
+    assert_same_rows(joined, plain)
+
+
+def test_a_large_lookup_leaves_neither_a_hot_nor_a_null_key_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    thirds = session.range(ROWS).selectExpr("id", "nullif(id % 3, 2) AS key")
+    lookup = session.range(40).toDF("key")
+
+    joined = skew.lookup_join(thirds, lookup, ["key"], "left", max_bytes=100, max_rows=20)
+
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert all(len({row.task for row in placed if row.key == key}) >= 4 for key in (0, 1, None))
+
+
 def test_a_repeated_join_spreads_the_hot_key(rows, lookup):
     with skew.repeated_join(rows, ["key"], ["id"], max_rows=20) as join:
         joined = join(lookup).withColumn("task", F.spark_partition_id()).collect()
