@@ -2,7 +2,7 @@
 
 Such a table grows with the corpus, so it is never gathered in one place. A fixed number of its most
 used rows go to the tasks, which settle most tokens on the spot. All other tokens are joined to the
-table, and none of them can be a hot key, because each is rarer than every token that was sent out.
+table. These are rare ones, and the few very long ones whose skew adaptive execution can split.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -72,7 +72,7 @@ def sum_weights(
     weights: Sequence[str],
     common_tokens: int = COMMON_TOKENS,
 ) -> DataFrame:
-    """For each distinct key and text, the sum of each of the ``weights`` over its tokens.
+    """For each row, the sum of each of the ``weights`` over its tokens.
 
     ``table`` is stored and has a row for every ``token`` of ``docs``, with its ``uses``. The result
     names a document by the struct ``doc`` of its ``key`` and the ``digest`` of its text.
@@ -101,8 +101,14 @@ def sum_weights(
     texts = docs.select(doc.alias("doc"), or_empty(text).alias("text"))
     fields = [f"doc {texts.dtypes[0][1]}", f"rare array<{tokenizer.kind}>"]
     schema = ", ".join(fields + [f"{name} double" for name in weights])
-    settled = materialize(texts.mapInArrow(settle, schema).dropDuplicates(["doc"]))
-    looked_up = settled.select("doc.*", F.explode("rare").alias("token")).join(table, "token")
-    parts = settled.select("doc.*", *weights).union(looked_up.select("key", "digest", *values))
-    totals = parts.groupBy("key", "digest").agg(*[F.sum(name).alias(name) for name in weights])
-    return totals.select(F.struct("key", "digest").alias("doc"), *weights)
+    # Once stored, a row's number is fixed, and it is all that has to travel with a token.
+    numbered = texts.mapInArrow(settle, schema).withColumn("row", F.monotonically_increasing_id())
+    settled = materialize(numbered)
+    rest = (
+        settled.select("row", F.explode("rare").alias("token"))
+        .join(table.select("token", *values), "token")
+        .groupBy("row")
+        .agg(F.struct(*[F.sum(name).alias(name) for name in weights]).alias("rest"))
+    )
+    totals = [(F.col(name) + F.zeroifnull(F.col("rest")[name])).alias(name) for name in weights]
+    return settled.join(rest, "row", "left").select("doc", *totals)

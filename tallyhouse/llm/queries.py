@@ -17,6 +17,7 @@ from tallyhouse.llm.sentence_pieces import encode_pieces, load_piece_model
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.simhash import SimHashing, near_duplicate_groups
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, UrlRule, apply_rules, fit_url_model, judge_urls
+from tallyhouse.operators.skew import as_lookup
 
 # Documents fall into this many folds by their ids. Each model is kept from learning one of them.
 FOLDS = 5
@@ -149,9 +150,10 @@ def language_model_scores(spark: SparkSession, source: str, order: int = 4) -> D
     """Give every document's log10 probability by partial matching and by word frequencies."""
     docs = read_table(spark, source, "documents")
     training = fold("doc_id", FOLDS) != LANGUAGE_HELD_OUT_FOLD
+    matched = partial_match_scores(docs, training, order).groupBy("doc")
     return (
         word_frequency_scores(docs, training)
-        .join(partial_match_scores(docs, training, order), "doc")
+        .join(as_lookup(matched.agg(F.min("score").alias("score"))), "doc")
         .withColumn("doc_id", F.col("doc.key"))
         .withColumn("held_out", ~training)
         .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

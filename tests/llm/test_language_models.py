@@ -70,7 +70,7 @@ def test_scores_equal_the_plain_models(spark, tmp_path):
     counts = Counter(token for text in learnt for token in tokens_of(text))
     expected = [
         (at, crc32(str(at).encode()) % 5 == 1, *word_scores(text, counts), model.score(text))
-        for at, text in rows
+        for at, text in [*rows, rows[0]]
     ]
     expected.append((None, None, *word_scores("no id", counts), model.score("no id")))
     docs = [document(*row) for row in [*rows, rows[0], (None, "no id")]]
