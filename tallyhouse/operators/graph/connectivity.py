@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph.pairs import both_ways
 from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.skew import MAX_KEY_ROWS, as_lookup, repeated_join
+from tallyhouse.operators.skew import MAX_KEY_ROWS, Lookup, repeated_join
 from tallyhouse.scratch import materialize, materialize_and_count
 
 # The links that one task of a contraction step is meant to handle.
@@ -30,16 +30,16 @@ def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
     return ends.where("src <> dst").distinct()
 
 
-def _leaders(links: DataFrame, count: int, seed: int) -> DataFrame:
+def _leaders(links: DataFrame, count: int, seed: int) -> Lookup:
     """For each ``id``, the ``leader`` with the lowest hash within two steps of it."""
     closed = both_ways(links).selectExpr("src", "explode(array(src, dst)) AS id")
     lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
 
-    def choose(offers: DataFrame) -> DataFrame:
-        return materialize(_narrowed(offers.groupBy(F.col("src").alias("id")).agg(lowest), count))
+    def choose(offers: DataFrame) -> Lookup:
+        return Lookup.stored(_narrowed(offers.groupBy(F.col("src").alias("id")).agg(lowest), count))
 
     nearby = choose(closed.withColumnRenamed("id", "leader"))
-    return choose(closed.join(nearby, "id"))
+    return choose(nearby.join_to(closed, ["id"]))
 
 
 def connected_components(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -48,18 +48,18 @@ def connected_components(memberships: DataFrame, group: Sequence[str]) -> DataFr
     A group is first linked as a star around its smallest member. The graph is then contracted
     until no edge is left, which takes a logarithmic number of ever smaller steps whatever its
     diameter (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Large groups, hubs and giant components are salted wherever their partner is not broadcast.
     """
     size = memberships.count()
     centres = _narrowed(memberships.groupBy(*group).agg(F.min("id").alias("centre")), size)
-    stars = _links(memberships.join(as_lookup(centres), list(group)), "id", "centre")
+    stars = _links(Lookup.stored(centres).join_to(memberships, group), "id", "centre")
     links, remaining = materialize_and_count(_narrowed(stars, size))
     steps = [memberships.select("id").distinct().withColumn("leader", F.col("id"))]
     while remaining:
         leaders = _leaders(links, remaining, seed=len(steps))
-        steps.append(leaders)
-        renamed = links.join(leaders.toDF("src", "one"), "src").join(
-            leaders.toDF("dst", "other"), "dst"
-        )
+        steps.append(leaders.rows)
+        half_renamed = leaders.named("src", "one").join_to(links, ["src"])
+        renamed = leaders.named("dst", "other").join_to(half_renamed, ["dst"])
         contracted = _narrowed(_links(renamed, "one", "other"), remaining)
         links, remaining = materialize_and_count(contracted)
 
@@ -71,7 +71,7 @@ def connected_components(memberships: DataFrame, group: Sequence[str]) -> DataFr
     components = roots.groupBy("leader").agg(
         F.min("id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return roots.join(as_lookup(_narrowed(components, size)), "leader").drop("leader")
+    return Lookup.stored(_narrowed(components, size)).join_to(roots, ["leader"]).drop("leader")
 
 
 def nearest_source(

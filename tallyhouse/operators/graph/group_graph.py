@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph.pairs import Grouping, both_ways, large_sides, same_side_edges
-from tallyhouse.operators.skew import as_lookup
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.scratch import materialize
 
 
@@ -30,7 +30,7 @@ class Crowds:
 
     def to_members(self, per_cohort: DataFrame) -> DataFrame:
         """Hand rows about cohorts to each of their members."""
-        return self.members.join(as_lookup(per_cohort), "cohort")
+        return Lookup.stored(per_cohort).join_to(self.members, ["cohort"])
 
     def along_links(self, per_cohort: DataFrame) -> DataFrame:
         """Hand rows about cohorts to every ``cohort`` that is linked to them."""
@@ -96,8 +96,8 @@ def _summarise(rows: DataFrame, shape: Grouping) -> Crowds:
     within = cohorts.selectExpr("cohort AS src", "cohort AS dst", "own AS weight")
     links = between.unionByName(within).toDF("cohort", "other", "shared")
     links = links.join(cohorts.selectExpr("cohort AS other", "size"), "other")
-    members = signed.join(as_lookup(cohorts), ["signature", "own"]).select("id", "cohort", "own")
-    return Crowds(materialize(members), materialize(links))
+    members = Lookup.stored(cohorts).join_to(signed, ["signature", "own"])
+    return Crowds(materialize(members.select("id", "cohort", "own")), materialize(links))
 
 
 def group_graph(rows: DataFrame, shape: Grouping) -> GroupGraph:

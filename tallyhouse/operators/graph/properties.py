@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import json_object
-from tallyhouse.operators.skew import as_lookup
+from tallyhouse.operators.skew import Lookup
 
 Properties = Sequence[Column | str]
 
@@ -45,7 +45,7 @@ def outgoing_edges(
     """Edges that lead to ``object_type``, each with columns that describe its subject.
 
     ``described_by`` is evaluated on the vertices before the join, so a vertex's JSON is read once
-    and not once per edge.
+    and not once per edge. Where the vertices are too many to broadcast, a hub's edges are salted.
     """
     subjects = vertices.select(
         F.col("identifier").alias("subject_identifier"),
@@ -53,7 +53,8 @@ def outgoing_edges(
         *[value.alias(name) for name, value in described_by.items()],
     )
     leading_there = edges.where(F.col("object_type") == object_type)
-    return leading_there.join(as_lookup(subjects), ["subject_identifier", "subject_type"])
+    subject = ["subject_identifier", "subject_type"]
+    return Lookup.stored(subjects).join_to(leading_there, subject, varying=["object_identifier"])
 
 
 def dangling_ends(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ work is divided.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ from tallyhouse.session import task_count
 MAX_KEY_ROWS = 100_000
 # The most that is sent to every executor, measured as uncompressed JSON text.
 MAX_BROADCAST_BYTES = 32 * 1024**2
+# Session settings that replace these two limits in joins to lookups.
+KEY_ROWS_SETTING = "spark.tallyhouse.lookup.maxKeyRows"
+BROADCAST_BYTES_SETTING = "spark.tallyhouse.lookup.maxBroadcastBytes"
 
 # The joins whose result stays the same when rows of their right side are copied to several tasks.
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
@@ -52,32 +56,83 @@ def _total_bytes(rows: DataFrame) -> Column:
     return sum_or_zero(F.octet_length(json_object(*rows.columns)))
 
 
-def _measured_lookup(rows: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
-    stored, size_bytes = materialize_and_measure(rows, _total_bytes(rows))
-    hinted = F.broadcast(stored) if size_bytes <= max_bytes else stored.hint("merge")
-    return hinted, size_bytes
+def _limit(rows: DataFrame, given: int | None, setting: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(setting, str(default))) if given is None else given
 
 
-def as_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+@dataclass(frozen=True)
+class Lookup:
+    """The smaller side of a join with its measured size, which decides how it is joined."""
+
+    rows: DataFrame
+    size_bytes: int
+    max_bytes: int | None = None
+
+    @classmethod
+    def stored(cls, rows: DataFrame, max_bytes: int | None = None) -> "Lookup":
+        """Materialize ``rows`` and measure them in the same pass."""
+        return cls(*materialize_and_measure(rows, _total_bytes(rows)), max_bytes)
+
+    def named(self, *names: str) -> "Lookup":
+        """The same lookup under other column names."""
+        return replace(self, rows=self.rows.toDF(*names))
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be sent to every executor."""
+        limit = _limit(self.rows, self.max_bytes, BROADCAST_BYTES_SETTING, MAX_BROADCAST_BYTES)
+        return self.size_bytes <= limit
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for a broadcast if they are small and else for sorting and merging."""
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
+
+    def join_to(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: JoinKind = "inner",
+        varying: Sequence[str] = (),
+        max_rows: int | None = None,
+    ) -> DataFrame:
+        """Join ``rows`` to the lookup, such that those of a hot key need not meet in one task.
+
+        A small lookup is broadcast. Beyond that, ``rows`` is read twice, and its hot keys are
+        salted by the ``varying`` columns, by default all.
+        """
+        if self.is_small:
+            return rows.join(self.hinted, list(keys), how)
+        limit = _limit(rows, max_rows, KEY_ROWS_SETTING, MAX_KEY_ROWS)
+        return salted_join(rows, self.hinted, keys, varying or rows.columns, limit, how)
+
+
+def as_lookup(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Prepare the smaller side of a join: broadcast if it measures small, else sort and merge.
 
     The rows are materialized either way. That lets adaptive execution split hot keys of the other
     side, which it does not do when a join directly follows an aggregation on the same key.
     """
-    return _measured_lookup(rows, max_bytes)[0]
+    return Lookup.stored(rows, max_bytes).hinted
 
 
-def hot_keys(
+def key_pieces(
     rows: DataFrame, keys: Sequence[str], max_size: int, size: Column | None = None
-) -> DataFrame | None:
-    """A lookup of the keys above ``max_size`` and the ``pieces`` that each needs, or else None.
+) -> DataFrame:
+    """The keys above ``max_size`` and the ``pieces`` that each needs.
 
     A key's ``size`` is an aggregate, by default its number of rows.
     """
     pieces = F.ceil((F.count("*") if size is None else size) / max_size).cast("int")
-    sizes = rows.groupBy(*keys).agg(pieces.alias("pieces"))
-    hot, size_bytes = _measured_lookup(sizes.where("pieces > 1"), MAX_BROADCAST_BYTES)
-    return hot if size_bytes else None
+    return rows.groupBy(*keys).agg(pieces.alias("pieces")).where("pieces > 1")
+
+
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], max_size: int, size: Column | None = None
+) -> DataFrame | None:
+    """The ``key_pieces`` prepared for a join, or None if no key is above ``max_size``."""
+    hot = Lookup.stored(key_pieces(rows, keys, max_size, size), MAX_BROADCAST_BYTES)
+    return hot.hinted if hot.size_bytes else None
 
 
 def outlier_split_join(
@@ -99,7 +154,7 @@ class _Salting:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], varying: Sequence[str], max_rows: int):
         self._keys, self._hot = list(keys), hot_keys(rows, keys, max_rows)
-        self._pieces = F.coalesce("pieces", F.lit(1))
+        self._pieces = F.coalesce("_pieces", F.lit(1))
         self.on = self._keys if self._hot is None else [*keys, "_salt"]
         # A key with a null matches nothing, so its rows may go to any task.
         draw, incomplete = F.hash(*varying), F.array_max(F.array(*map(F.isnull, keys)))
@@ -112,7 +167,8 @@ class _Salting:
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self._hot is None:
             return rows
-        return rows.join(self._hot, self._keys, "left").withColumn("_salt", salt).drop("pieces")
+        hot = self._hot.withColumnRenamed("pieces", "_pieces")
+        return rows.join(hot, self._keys, "left").withColumn("_salt", salt).drop("_pieces")
 
 
 def salted_join(
@@ -136,18 +192,15 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: JoinKind = "inner",
-    max_bytes: int = MAX_BROADCAST_BYTES,
-    max_rows: int = MAX_KEY_ROWS,
+    max_bytes: int | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Join in which the rows of a hot key never have to meet in one task.
+    """Join as ``Lookup.join_to`` does, to a ``lookup`` that is too cheap to be worth storing.
 
-    A ``lookup`` that measures small is broadcast. Beyond that, hot keys are salted by whole rows.
     Either side may be read twice, so give both only the columns that are needed.
     """
     (size_bytes,) = lookup.agg(_total_bytes(lookup)).first()
-    if size_bytes <= max_bytes:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, rows.columns, max_rows, how)
+    return Lookup(lookup, size_bytes, max_bytes).join_to(rows, keys, how, max_rows=max_rows)
 
 
 @contextmanager

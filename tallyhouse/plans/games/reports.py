@@ -16,7 +16,7 @@ from tallyhouse.operators.facts import build_fact, flag_rate, shared_view
 from tallyhouse.operators.rows import dedup_by_key, top_rows, union_labelled
 from tallyhouse.operators.running import running_totals
 from tallyhouse.operators.scd import Versioning, scd2_backfill, version_at
-from tallyhouse.operators.skew import as_lookup, lookup_join
+from tallyhouse.operators.skew import Lookup, lookup_join
 from tallyhouse.plans.games.model import (
     GAME_FACT,
     LINE_KEY,
@@ -175,7 +175,8 @@ def game_lines_with_team(spark: SparkSession, source: str) -> DataFrame:
         "team_id", "city", "nickname", "arena", "true AS known"
     )
     details = read_source(spark, source, "game_details")
-    return details.join(as_lookup(teams), "team_id", "left").selectExpr(
+    named = Lookup.stored(teams).join_to(details, ["team_id"], "left", varying=LINE_KEY)
+    return named.selectExpr(
         *LINE_KEY, "pts", "city", "nickname", "arena", "known IS NOT NULL AS team_known"
     )
 

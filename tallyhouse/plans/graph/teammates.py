@@ -13,7 +13,7 @@ from tallyhouse.operators.graph.neighbours import strongest_neighbours, two_hop_
 from tallyhouse.operators.graph.propagation import label_propagation, pagerank
 from tallyhouse.operators.graph.triangles import triangle_counts
 from tallyhouse.operators.running import first_rows
-from tallyhouse.operators.skew import as_lookup
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.plans.graph.model import ROSTERS
 from tallyhouse.scratch import materialize, materialize_and_count
 from tallyhouse.sources.raw import read_source
@@ -84,7 +84,7 @@ def player_pagerank(spark: SparkSession, source: str, iterations: int = 20) -> D
 def teammate_communities(spark: SparkSession, source: str, iterations: int = 10) -> DataFrame:
     """Find communities of players who often played together, by spreading labels."""
     labels = label_propagation(_teammates(spark, source), iterations)
-    sizes = as_lookup(labels.groupBy("label").count())
-    return labels.join(sizes, "label").selectExpr(
+    sizes = Lookup.stored(labels.groupBy("label").count())
+    return sizes.join_to(labels, ["label"]).selectExpr(
         "id AS player_id", "label AS community_id", "count AS community_size"
     )

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING, KEY_ROWS_SETTING
 from tallyhouse.session import build_session
 from tests.awkward_inputs import awkward_inputs
 from tests.support import write_inputs
@@ -35,6 +36,16 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def salting_spark(spark):
+    """A session that plans tiny inputs like huge ones: no lookup fits, and five rows fill a key."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, 0)
+    session.conf.set(KEY_ROWS_SETTING, 5)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])

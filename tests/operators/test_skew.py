@@ -66,6 +66,19 @@ def test_a_large_lookup_leaves_neither_a_hot_nor_a_null_key_in_one_task(spark):
     assert all(len({row.task for row in placed if row.key == key}) >= 4 for key in (0, 1, None))
 
 
+def test_the_session_sets_the_limits_of_a_stored_lookup(spark, salting_spark):
+    def joined(session):
+        thirds = session.range(90).selectExpr("id % 3 AS key", "id AS pieces")
+        squares = skew.Lookup.stored(session.range(2).selectExpr("id", "id * id AS square"))
+        return squares.named("key", "value").join_to(thirds, ["key"], "left")
+
+    broadcast, salted = joined(spark), joined(salting_spark)
+
+    assert "_salt" in plan_of(salted) and "_salt" not in plan_of(broadcast)
+    assert salted.columns == broadcast.columns == ["key", "pieces", "value"]
+    assert_same_rows(salted, broadcast)
+
+
 def test_a_repeated_join_spreads_the_hot_key(rows, lookup):
     with skew.repeated_join(rows, ["key"], ["id"], max_rows=20) as join:
         joined = join(lookup).withColumn("task", F.spark_partition_id()).collect()
