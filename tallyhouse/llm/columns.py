@@ -68,6 +68,11 @@ def packed(rows: DataFrame, **working: Column) -> DataFrame:
     )
 
 
+def field_of_row(name: str) -> str:
+    """The path to a column once it has been ``packed``."""
+    return f"row.`{name}`"
+
+
 def null_safe(value: Column | str) -> Column:
     """A join key under which null equals null."""
     return F.named_struct(F.lit("value"), value)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import array_literal, first_words, null_safe, packed, word_count
 from tallyhouse.llm.prefix_sums import with_prefix_sums
-from tallyhouse.operators.skew import as_lookup
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.scratch import materialize
 
 # Adds the column ``weight`` to a frame with one row per ``source`` and its ``source_size``.
@@ -86,13 +86,13 @@ def _sizes(docs: DataFrame, recipe: Recipe, key: str, text: str, source: str) ->
     )
 
 
-def _cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+def _cuts(sizes: DataFrame, recipe: Recipe) -> Lookup:
     """A lookup of each source's whole ``epochs``, the ``cut`` place and the words taken there."""
     sources = sizes.groupBy(F.col("origin.value").alias("source")).agg(
         F.sum("size").alias("source_size")
     )
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    budgets = as_lookup(
+    budgets = Lookup.stored(
         source_targets(sources, recipe).select(
             null_safe("source").alias("origin"),
             "source_size",
@@ -107,7 +107,7 @@ def _cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     summed = with_prefix_sums(places, ["origin"], ["place"], {"before": F.col("size")})
     left = F.col("rest") - F.col("before")
     cuts = (
-        summed.join(budgets, "origin")
+        budgets.join_to(summed, ["origin"], varying=["place"])
         .where(left.between(1, F.col("size")))
         .select(
             "origin",
@@ -115,7 +115,7 @@ def _cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
             F.call_function("div", left, F.col("copies")).alias("cut_words"),
         )
     )
-    return as_lookup(budgets.join(cuts, "origin", "left"))
+    return Lookup.stored(budgets.rows.join(cuts, "origin", "left"))
 
 
 def plan_mix(
@@ -131,7 +131,8 @@ def plan_mix(
         .when(F.col("place") == F.col("cut"), F.least("size", "cut_words"))
         .otherwise(0)
     )
-    return sizes.join(_cuts(sizes, recipe), "origin").select(
+    budgeted = _cuts(sizes, recipe).join_to(sizes, ["origin"], varying=["place"])
+    return budgeted.select(
         F.col("place.key").alias(key),
         "size",
         "source_size",
@@ -154,7 +155,7 @@ def mix_sources(
     at_cut = (F.col("place") == F.col("cut")) & (F.col("cut_words") > 0)
     copies = F.col("epochs") + F.when((F.col("place") < F.col("cut")) | at_cut, 1).otherwise(0)
     repeated = (
-        placed.join(cuts, "origin")
+        cuts.join_to(placed, ["origin"], varying=["place"])
         .where(copies > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), copies)))
     )

@@ -15,9 +15,9 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import bind, null_safe, or_empty, packed, running
+from tallyhouse.llm.columns import bind, field_of_row, null_safe, or_empty, packed, running
 from tallyhouse.llm.trigram_index import ANYTHING, matching_keys, trigram_postings, trigram_query
-from tallyhouse.operators.skew import as_lookup
+from tallyhouse.operators.skew import Lookup
 
 SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
 
@@ -92,7 +92,7 @@ def _scanned(
     if indexed:
         postings = trigram_postings(docs, key, text) if postings is None else postings
         candidates = matching_keys(postings, [queries[rule] for rule in indexed])
-        rows = rows.join(as_lookup(candidates), "key", "left")
+        rows = Lookup.stored(candidates).join_to(rows, ["key"], "left", [field_of_row(text)])
 
     def candidate(rule: SecretRule) -> Column:
         if rule not in indexed:

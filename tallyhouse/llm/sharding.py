@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.bin_packing import Histogram, Run, best_fit_decreasing, even_capacity
 from tallyhouse.llm.columns import packed
 from tallyhouse.llm.prefix_sums import with_prefix_sums
-from tallyhouse.operators.skew import as_lookup
+from tallyhouse.operators.skew import Lookup, as_lookup
 from tallyhouse.scratch import materialize
 
 # Groups find their run through blocks of this many ranks, so each is compared with few runs.
@@ -73,7 +73,8 @@ def assign_shards(
     members = materialize(
         packed(rows, group=F.xxhash64(group), size=size.cast("long"), key=F.col(key))
     )
-    placed = members.join(as_lookup(_shards_of_groups(members, capacity, shards)), "group")
+    homes = Lookup.stored(_shards_of_groups(members, capacity, shards))
+    placed = homes.join_to(members, ["group"], varying=["key"])
     slotted = with_prefix_sums(placed, ["shard"], ["group", "key"], {"slot": F.lit(1)})
     kept = rows.drop("shard", "slot").columns
     return slotted.select(*[F.col("row")[name].alias(name) for name in kept], "shard", "slot")

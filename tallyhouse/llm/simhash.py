@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.batches import as_bytes, limit_batch_bytes, slices_by_cost
-from tallyhouse.llm.columns import null_safe, packed
+from tallyhouse.llm.columns import field_of_row, null_safe, packed
 from tallyhouse.operators.graph.connectivity import connected_components
-from tallyhouse.operators.skew import as_lookup, hot_keys, spread
+from tallyhouse.operators.skew import Lookup, key_pieces, spread
 from tallyhouse.scratch import materialize, materialize_and_count
 from tallyhouse.session import task_count
 
@@ -176,18 +176,19 @@ def _unsettled_tiles(members: DataFrame, piece_rows: int) -> DataFrame:
     own = F.when(is_stray, _piece(strays)).otherwise(strays + _piece(F.col("main_pieces")))
     partners = F.sequence(F.lit(0), F.when(is_stray, pieces).otherwise(strays) - 1)
     return (
-        members.join(as_lookup(lists.where(strays > 0)), "list")
+        Lookup.stored(lists.where(strays > 0))
+        .join_to(members, ["list"])
         .withColumn("other", F.explode(partners))
         .where(F.col("other") != own)
         .withColumn("tile", F.least(own, "other") * pieces + F.greatest(own, "other"))
     )
 
 
-def _merged(known: DataFrame, mergers: DataFrame) -> DataFrame:
+def _merged(known: DataFrame, mergers: Lookup) -> DataFrame:
     """Components after ``mergers`` have linked their lowest fingerprints, or single ones."""
-    renamed = known.join(mergers.toDF("component", "merged"), "component", "left")
+    renamed = mergers.named("component", "merged").join_to(known, ["component"], "left")
     members = renamed.select("fingerprint", F.coalesce("merged", "component").alias("component"))
-    return members.union(mergers).distinct()
+    return members.union(mergers.rows).distinct()
 
 
 def link_fingerprints(prints: DataFrame, settings: SimHashing) -> DataFrame:
@@ -216,15 +217,15 @@ def link_fingerprints(prints: DataFrame, settings: SimHashing) -> DataFrame:
         found = connected_components(forest, ["root"])
         return found.selectExpr("id AS fingerprint", "component_id AS component")
 
-    long_lists = hot_keys(postings, ["list"], settings.piece_rows)
-    if long_lists is None:
+    long_lists = Lookup.stored(key_pieces(postings, ["list"], settings.piece_rows))
+    if not long_lists.size_bytes:
         return components(trees(postings.withColumn("tile", F.lit(0)))[0])
-    cut = postings.join(long_lists, "list", "left").fillna({"pieces": 1})
+    cut = long_lists.join_to(postings, ["list"], "left").fillna({"pieces": 1})
     known = materialize(components(trees(cut.withColumn("tile", _piece(F.col("pieces"))))[0]))
     members = cut.where("pieces > 1").join(known, "fingerprint", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
     bridges, bridged = trees(_unsettled_tiles(members, settings.piece_rows), "component")
-    return _merged(known, as_lookup(components(bridges))) if bridged else known
+    return _merged(known, Lookup.stored(components(bridges))) if bridged else known
 
 
 def _components(docs: DataFrame, settings: SimHashing, key: str, text: str) -> DataFrame:
@@ -233,7 +234,8 @@ def _components(docs: DataFrame, settings: SimHashing, key: str, text: str) -> D
     prints = materialize(
         docs.select(key, fingerprint(text, settings.shingle_words)).toDF("key", "fingerprint")
     )
-    linked = prints.join(as_lookup(link_fingerprints(prints, settings)), "fingerprint", "left")
+    components = Lookup.stored(link_fingerprints(prints, settings))
+    linked = components.join_to(prints, ["fingerprint"], "left")
     return materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")))
 
 
@@ -250,7 +252,8 @@ def near_duplicate_groups(
         .agg(F.min("key").alias("smallest"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    return rows.join(as_lookup(smallest), "component", "left").select(
+    named = Lookup.stored(smallest).join_to(rows, ["component"], "left")
+    return named.select(
         F.col("key").alias(key), "fingerprint", F.coalesce("smallest", "key").alias("component_id")
     )
 
@@ -271,16 +274,16 @@ def drop_near_duplicates(
         .select(null_safe("first.key").alias("key"), "first.fingerprint")
     )
     uses = rows.groupBy(null_safe("key").alias("key")).count()
-    shared, shared_count = materialize_and_count(uses.where("count > 1").select("key"))
-    unsettled = uses.join(keepers, "key", "left_anti").select("key").unionByName(shared)
-    keyed = packed(docs, key=null_safe(key))
-    kept = keyed.join(as_lookup(unsettled), "key", "left_anti").select("row.*")
-    if not shared_count:
+    shared = Lookup.stored(uses.where("count > 1").select("key"))
+    unsettled = uses.join(keepers, "key", "left_anti").select("key").unionByName(shared.rows)
+    keyed, varying = packed(docs, key=null_safe(key)), [field_of_row(text)]
+    kept = Lookup.stored(unsettled).join_to(keyed, ["key"], "left_anti", varying).select("row.*")
+    if not shared.size_bytes:
         return kept
     content = F.col("row")[text]
     turn = F.row_number().over(Window.partitionBy("key", "fingerprint").orderBy(content))
     return kept.union(
-        keyed.join(as_lookup(shared), "key", "left_semi")
+        shared.join_to(keyed, ["key"], "left_semi", varying)
         .withColumn("fingerprint", fingerprint(content, settings.shingle_words))
         .join(keepers, ["key", "fingerprint"], "left_semi")
         .withColumn("turn", turn)

@@ -45,16 +45,18 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "settings",
+    ("session", "settings"),
     [
-        SimHashing(piece_rows=20),
-        SimHashing(anchor_bytes=3),
-        SimHashing(anchor_bytes=4, piece_rows=50),
-        SimHashing(max_distance=7),
+        ("spark", SimHashing(piece_rows=20)),
+        ("salting_spark", SimHashing(piece_rows=20)),
+        ("spark", SimHashing(anchor_bytes=3)),
+        ("spark", SimHashing(anchor_bytes=4, piece_rows=50)),
+        ("spark", SimHashing(max_distance=7)),
     ],
     ids=str,
 )
-def test_no_link_is_lost_however_the_index_is_divided(spark, settings):
+def test_no_link_is_lost_however_the_index_is_divided(request, session, settings):
+    spark = request.getfixturevalue(session)
     chance, prints = random.Random(5), []
     for _ in range(40):
         prints.append(chance.getrandbits(64))
