@@ -12,17 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph.pairs import both_ways
 from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.skew import MAX_KEY_ROWS, Lookup, repeated_join
+from tallyhouse.operators.skew import MAX_KEY_ROWS, Lookup, narrowed, repeated_join
 from tallyhouse.scratch import materialize, materialize_and_count
 
-# The links that one task of a contraction step is meant to handle.
-TASK_LINKS = 250_000
-
-
-def _narrowed(rows: DataFrame, links: int) -> DataFrame:
-    """Use no more tasks and files than so many links need. They soon become very few."""
-    return rows.coalesce(links // TASK_LINKS + 1)
-
 
 def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
     """Distinct undirected edges between two columns, without loops."""
@@ -36,7 +28,7 @@ def _leaders(links: DataFrame, count: int, seed: int) -> Lookup:
     lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
 
     def choose(offers: DataFrame) -> Lookup:
-        return Lookup.stored(_narrowed(offers.groupBy(F.col("src").alias("id")).agg(lowest), count))
+        return Lookup.stored(narrowed(offers.groupBy(F.col("src").alias("id")).agg(lowest), count))
 
     nearby = choose(closed.withColumnRenamed("id", "leader"))
     return choose(nearby.join_to(closed, ["id"]))
@@ -51,27 +43,27 @@ def connected_components(memberships: DataFrame, group: Sequence[str]) -> DataFr
     Large groups, hubs and giant components are salted wherever their partner is not broadcast.
     """
     size = memberships.count()
-    centres = _narrowed(memberships.groupBy(*group).agg(F.min("id").alias("centre")), size)
+    centres = narrowed(memberships.groupBy(*group).agg(F.min("id").alias("centre")), size)
     stars = _links(Lookup.stored(centres).join_to(memberships, group), "id", "centre")
-    links, remaining = materialize_and_count(_narrowed(stars, size))
+    links, remaining = materialize_and_count(narrowed(stars, size))
     steps = [memberships.select("id").distinct().withColumn("leader", F.col("id"))]
     while remaining:
         leaders = _leaders(links, remaining, seed=len(steps))
         steps.append(leaders.rows)
         half_renamed = leaders.named("src", "one").join_to(links, ["src"])
         renamed = leaders.named("dst", "other").join_to(half_renamed, ["dst"])
-        contracted = _narrowed(_links(renamed, "one", "other"), remaining)
+        contracted = narrowed(_links(renamed, "one", "other"), remaining)
         links, remaining = materialize_and_count(contracted)
 
     roots = steps.pop()
     for step in reversed(steps):
         followed = step.join(roots.toDF("leader", "root"), "leader", "left")
         roots = followed.select("id", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(_narrowed(roots, size))
+    roots = materialize(narrowed(roots, size))
     components = roots.groupBy("leader").agg(
         F.min("id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return Lookup.stored(_narrowed(components, size)).join_to(roots, ["leader"]).drop("leader")
+    return Lookup.stored(narrowed(components, size)).join_to(roots, ["leader"]).drop("leader")
 
 
 def nearest_source(

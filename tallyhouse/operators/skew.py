@@ -25,6 +25,8 @@ MAX_BROADCAST_BYTES = 32 * 1024**2
 # Session settings that replace these two limits in joins to lookups.
 KEY_ROWS_SETTING = "spark.tallyhouse.lookup.maxKeyRows"
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.lookup.maxBroadcastBytes"
+# The rows of a few numbers each that one task is meant to handle.
+NARROW_TASK_ROWS = 250_000
 
 # The joins whose result stays the same when rows of their right side are copied to several tasks.
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
@@ -38,6 +40,11 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def narrowed(rows: DataFrame, count: int) -> DataFrame:
+    """Use no more tasks and files than ``count`` narrow rows need."""
+    return rows.coalesce(count // NARROW_TASK_ROWS + 1)
+
+
 def skew_profile(rows: DataFrame, keys: Sequence[str], top: int) -> DataFrame:
     """The ``top`` heaviest keys, with their ``share`` of all rows and their size ``times_mean``."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
