@@ -29,7 +29,7 @@ from xxhash import xxh64_intdigest
 from tallyhouse.llm.batches import as_bytes, limit_batch_bytes, slices_by_cost
 from tallyhouse.llm.columns import field_of_row, null_safe, packed
 from tallyhouse.operators.graph.connectivity import connected_components
-from tallyhouse.operators.skew import Lookup, key_pieces, spread
+from tallyhouse.operators.skew import Lookup, key_pieces, narrowed, spread
 from tallyhouse.scratch import materialize, materialize_and_count
 from tallyhouse.session import task_count
 
@@ -193,7 +193,8 @@ def _merged(known: DataFrame, mergers: Lookup) -> DataFrame:
 
 def link_fingerprints(prints: DataFrame, settings: SimHashing) -> DataFrame:
     """Each ``fingerprint`` that links to a different one, with the lowest in its ``component``."""
-    distinct, count = materialize_and_count(prints.select("fingerprint").distinct())
+    once_each = narrowed(prints.select("fingerprint").distinct(), prints.count())
+    distinct, count = materialize_and_count(once_each)
     fitting = max(2, ceil((count // MEAN_LIST_ROWS).bit_length() / 8))
     length = min(settings.anchor_bytes or fitting, settings.min_matches, BYTES - 1)
     # An anchor leaves room behind it for the matches that are still missing.
@@ -202,7 +203,8 @@ def link_fingerprints(prints: DataFrame, settings: SimHashing) -> DataFrame:
     settled = min(length, settings.min_matches - 1)
     entries = [_posting(number, anchor, settled) for number, anchor in enumerate(anchors)]
     postings = distinct.select("fingerprint", F.inline(F.array(*entries)))
-    bundles = max(4 * task_count(prints.sparkSession), count * len(anchors) // BUNDLE_ROWS)
+    posting_count = count * len(anchors)
+    bundles = max(4 * task_count(prints.sparkSession), posting_count // BUNDLE_ROWS)
 
     def trees(tiles: DataFrame, node: str = "fingerprint") -> tuple[DataFrame, int]:
         def connect(bundle: pa.Table) -> pa.Table:
@@ -211,7 +213,8 @@ def link_fingerprints(prints: DataFrame, settings: SimHashing) -> DataFrame:
         bundle = F.pmod(F.xxhash64("list"), F.lit(bundles)).alias("bundle")
         narrow = tiles.select(*dict.fromkeys([*postings.columns, node]), "tile", bundle)
         calls = spread(narrow, ["bundle", "tile"]).groupBy("bundle", "tile")
-        return materialize_and_count(calls.applyInArrow(connect, "id long, root long").distinct())
+        forest = calls.applyInArrow(connect, "id long, root long").distinct()
+        return materialize_and_count(narrowed(forest, posting_count))
 
     def components(forest: DataFrame) -> DataFrame:
         found = connected_components(forest, ["root"])
@@ -225,7 +228,7 @@ def link_fingerprints(prints: DataFrame, settings: SimHashing) -> DataFrame:
     members = cut.where("pieces > 1").join(known, "fingerprint", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
     bridges, bridged = trees(_unsettled_tiles(members, settings.piece_rows), "component")
-    return _merged(known, Lookup.stored(components(bridges))) if bridged else known
+    return narrowed(_merged(known, Lookup.stored(components(bridges))), count) if bridged else known
 
 
 def _components(docs: DataFrame, settings: SimHashing, key: str, text: str) -> DataFrame:
@@ -252,7 +255,7 @@ def near_duplicate_groups(
         .agg(F.min("key").alias("smallest"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    named = Lookup.stored(smallest).join_to(rows, ["component"], "left")
+    named = Lookup.stored(narrowed(smallest, rows.count())).join_to(rows, ["component"], "left")
     return named.select(
         F.col("key").alias(key), "fingerprint", F.coalesce("smallest", "key").alias("component_id")
     )
