@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.graph.pairs import both_ways
 from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.skew import MAX_KEY_ROWS, Lookup, narrowed, repeated_join
-from tallyhouse.scratch import materialize, materialize_and_count
+from tallyhouse.scratch import materialize_and_count
 
 
 def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -34,6 +34,16 @@ def _leaders(links: DataFrame, count: int, seed: int) -> Lookup:
     return choose(nearby.join_to(closed, ["id"]))
 
 
+def _last_leaders(steps: Sequence[DataFrame], count: int) -> DataFrame:
+    """Each ``id`` of the first step with the ``leader`` at which the later steps end, stored."""
+    roots = Lookup.stored(narrowed(steps[-1], count))
+    for step in reversed(steps[:-1]):
+        followed = roots.named("leader", "root").join_to(step, ["leader"], "left")
+        ends = followed.select("id", F.coalesce("root", "leader").alias("leader"))
+        roots = Lookup.stored(narrowed(ends, count))
+    return roots.rows
+
+
 def connected_components(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each ``id`` with its ``component_id`` (the smallest member) and ``component_size``.
 
@@ -55,11 +65,7 @@ def connected_components(memberships: DataFrame, group: Sequence[str]) -> DataFr
         contracted = narrowed(_links(renamed, "one", "other"), remaining)
         links, remaining = materialize_and_count(contracted)
 
-    roots = steps.pop()
-    for step in reversed(steps):
-        followed = step.join(roots.toDF("leader", "root"), "leader", "left")
-        roots = followed.select("id", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(narrowed(roots, size))
+    roots = _last_leaders(steps, size)
     components = roots.groupBy("leader").agg(
         F.min("id").alias("component_id"), F.count("*").alias("component_size")
     )
