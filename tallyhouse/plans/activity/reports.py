@@ -35,6 +35,7 @@ from tallyhouse.plans.activity.model import (
     AS_OF,
     SITE_HITS,
     USERS_CUMULATED,
+    latest_day,
     read_hits,
     user_arrays,
     user_metric,
@@ -134,17 +135,22 @@ def array_length_audit(
 
 
 @job
-def host_metric_arrays(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """Reduce each host's traffic to monthly arrays of daily hits and of known visitors."""
-    events = read_source(spark, source, "web_events")
-    visits = events.groupBy("host", F.to_date("event_time").alias("date"), "user_id").count()
+def host_metric_arrays(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
+    """Reduce each host's traffic to monthly arrays of daily hits and of known visitors.
+
+    The arrays run through ``as_of``, by default the latest day with a hit on any host.
+    """
+    events = read_source(spark, source, "web_events").withColumn("date", F.to_date("event_time"))
+    counted = events.where(F.col("date") <= as_of if as_of else F.col("event_time").isNotNull())
+    visits = counted.groupBy("host", "date", "user_id").count()
     days = materialize(
-        visits.where(F.col("date") <= as_of)
-        .groupBy("host", "date")
-        .agg(F.sum("count").alias(SITE_HITS), F.count("user_id").alias("unique_visitors"))
+        visits.groupBy("host", "date").agg(
+            F.sum("count").alias(SITE_HITS), F.count("user_id").alias("unique_visitors")
+        )
     )
+    through = as_of or latest_day(days)
     return union_all(
-        monthly_arrays(days.withColumnRenamed(metric, "value"), "host", metric, as_of)
+        monthly_arrays(days.withColumnRenamed(metric, "value"), "host", metric, through)
         for metric in (SITE_HITS, "unique_visitors")
     )
 

@@ -228,11 +228,15 @@ FROM results LEFT JOIN (FROM results WHERE variant = 'control') AS control USING
 HOST_METRIC_ARRAYS = f"""
 WITH counted AS (
     SELECT host, event_time::DATE AS day, count(*) AS hits, count(DISTINCT user_id) AS visitors
-    FROM web_events WHERE event_time < '2023-02-01' GROUP BY ALL
+    FROM web_events WHERE event_time IS NOT NULL GROUP BY ALL
 ),
 slots AS (
-    SELECT host, month_start, {spine("month_start", "last_day(month_start)")} AS date
-    FROM (SELECT DISTINCT host, date_trunc('month', day)::DATE AS month_start FROM counted)
+    SELECT host, month_start, {spine("month_start", "least(last_day(month_start), latest)")} AS date
+    FROM (
+        SELECT DISTINCT host, date_trunc('month', day)::DATE AS month_start,
+               max(day) OVER () AS latest
+        FROM counted
+    )
 )
 SELECT slots.host, month_start, unnest(['site_hits', 'unique_visitors']) AS metric_name,
        unnest([list(coalesce(hits, 0)::DOUBLE ORDER BY date),

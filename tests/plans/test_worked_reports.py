@@ -131,6 +131,29 @@ def test_report(spark, source, name):
     assert_same_rows(all_jobs()[name](spark, source, **OPTIONS.get(name, {})), EXPECTED[name])
 
 
+def test_host_arrays_hold_every_timed_hit_by_default(spark, tmp_path):
+    february = date(2023, 2, 1)
+    later = [
+        (Decimal(1), "a", "/", datetime(2023, 2, 1), datetime(2023, 2, 1)),
+        (None, None, "/", datetime(2023, 2, 3), datetime(2023, 2, 3)),
+    ]
+    hits = [dict(zip(HIT, hit)) for hit in [*HITS, *later]]
+    source = write_inputs(tmp_path, web_events=hits)
+    arrays = all_jobs()["host_metric_arrays"](spark, source).collect()
+
+    total = sum(sum(row.metric_array) for row in arrays if row.metric_name == "site_hits")
+    assert total == sum(hit["event_time"] is not None for hit in hits)
+    assert_same_rows(
+        [row for row in arrays if row.month_start == february],
+        [
+            ("a", february, "site_hits", [1.0, 0.0, 0.0]),
+            ("a", february, "unique_visitors", [1.0, 0.0, 0.0]),
+            (None, february, "site_hits", [0.0, 0.0, 1.0]),
+            (None, february, "unique_visitors", [0.0, 0.0, 0.0]),
+        ],
+    )
+
+
 def test_a_day_is_unusual_beside_the_same_weekday_before_it(spark, tmp_path):
     sundays = {1: 4, 8: 2, 15: 5}
     hits = [{"event_time": at(number)} for number, count in sundays.items() for _ in range(count)]
