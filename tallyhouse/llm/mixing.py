@@ -2,11 +2,11 @@
 
 Each source's documents are put in a hash-random order and their sizes are summed along it. A budget
 is met by whole epochs and then by the documents up to the point where the sum reaches the rest.
-That point is all that a task needs to decide on a document, so texts are never sorted.
+That point is all that a task needs to decide on a document, so only copies on it are ever sorted.
 
 Null and empty texts have no words and are never taken. A null source is a source of its own. Rows
-that share a source and an id, null included, stand or fall together; if the cut falls on them, they
-share its words equally, rounded down. An empty table gives an empty mix.
+that share a source and an id, null included, are taken one after another like all others, even if
+their texts are equal too. An empty table gives an empty mix.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -71,23 +71,28 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     return weighed.withColumn("target", F.least(cap, F.greatest(weight, F.lit(0.0)) * (level or 0)))
 
 
-def _place(key: Column, seed: int) -> Column:
-    """Where a document stands in its source's random order. The key settles equal hashes."""
-    return F.struct(F.xxhash64(F.lit(seed), key).alias("draw"), key.alias("key"))
+def _place(key: str, text: str, seed: int) -> Column:
+    """Where a document stands in its source's random order. Key and text settle equal draws."""
+    digest = F.xxhash64(F.lit(seed), text)
+    draw = F.when(F.isnull(key), digest).otherwise(F.xxhash64(F.lit(seed), key))
+    return F.struct(draw.alias("draw"), F.col(key).alias("key"), digest.alias("digest"))
 
 
 def _sizes(docs: DataFrame, recipe: Recipe, key: str, text: str, source: str) -> DataFrame:
     return materialize(
         docs.select(
             null_safe(source).alias("origin"),
-            _place(F.col(key), recipe.seed).alias("place"),
+            _place(key, text, recipe.seed).alias("place"),
             word_count(text).alias("size"),
         )
     )
 
 
 def _cuts(sizes: DataFrame, recipe: Recipe) -> Lookup:
-    """A lookup of each source's whole ``epochs``, the ``cut`` place and the words taken there."""
+    """A lookup of each source's whole ``epochs`` and of the ``cut`` place where its budget ends.
+
+    Of the ``copies`` there, those before number ``cut_copy`` are whole, and it gives ``cut_words``.
+    """
     sources = sizes.groupBy(F.col("origin.value").alias("source")).agg(
         F.sum("size").alias("source_size")
     )
@@ -101,23 +106,52 @@ def _cuts(sizes: DataFrame, recipe: Recipe) -> Lookup:
             (budget % epoch).alias("rest"),
         )
     )
-    places = sizes.groupBy("origin", "place").agg(
-        F.sum("size").alias("size"), F.count("*").alias("copies")
-    )
-    summed = with_prefix_sums(places, ["origin"], ["place"], {"before": F.col("size")})
+    places = sizes.groupBy("origin", "place", "size").agg(F.count("*").alias("copies"))
+    words = F.col("size") * F.col("copies")
+    summed = with_prefix_sums(places, ["origin"], ["place"], {"before": words})
     left = F.col("rest") - F.col("before")
     cuts = (
         budgets.join_to(summed, ["origin"], varying=["place"])
-        .where(left.between(1, F.col("size")))
+        .where(left.between(1, words))
         .select(
             "origin",
             F.col("place").alias("cut"),
-            F.call_function("div", left, F.col("copies")).alias("cut_words"),
+            "copies",
+            F.call_function("div", left, F.col("size")).alias("cut_copy"),
+            (left % F.col("size")).alias("cut_words"),
         )
     )
     return Lookup.stored(budgets.rows.join(cuts, "origin", "left"))
 
 
+def _numbered(placed: DataFrame, cuts: Lookup) -> DataFrame:
+    """Join rows to their source's cut. ``copy`` counts the rows on it, and is 0 for all others."""
+    rows = cuts.join_to(placed, ["origin"], varying=["place"])
+    repeated = F.col("copies") > 1
+    if cuts.rows.where(repeated).isEmpty():
+        return rows.withColumn("copy", F.lit(0))
+    tied = repeated & F.col("place").eqNullSafe(F.col("cut"))
+    # Copies may differ in other columns. Serial numbers only part rows that are alike in all, so
+    # that these need not meet in one task, and are stored because a rerun could change them.
+    content = F.xxhash64(F.struct(*placed.columns).cast("string"))
+    serials = materialize(rows.where(tied).withColumn("serial", F.monotonically_increasing_id()))
+    counted = with_prefix_sums(serials, ["origin"], [content, "serial"], {"copy": F.lit(1)})
+    return rows.where(~tied).withColumn("copy", F.lit(0)).unionByName(counted.drop("serial"))
+
+
+def _shares(placed: DataFrame, cuts: Lookup) -> DataFrame:
+    """Give each row the ``epochs`` that take it whole, and the ``cut_words`` of one more."""
+    on_cut = F.col("place") == F.col("cut")
+    earlier = (F.col("place") < F.col("cut")) | (on_cut & (F.col("copy") < F.col("cut_copy")))
+    last = on_cut & (F.col("copy") == F.col("cut_copy"))
+    return _numbered(placed, cuts).withColumns(
+        {
+            "epochs": F.col("epochs") + F.when(earlier, 1).otherwise(0),
+            "cut_words": F.when(last, F.col("cut_words")).otherwise(0),
+        }
+    )
+
+
 def plan_mix(
     docs: DataFrame, recipe: Recipe, key: str = "doc_id", text: str = "text", source: str = "source"
 ) -> DataFrame:
@@ -126,18 +160,12 @@ def plan_mix(
     The columns are the key, ``size``, ``source_size``, ``target``, ``taken`` and the source.
     """
     sizes = _sizes(docs, recipe, key, text, source)
-    last_epoch = (
-        F.when(F.col("place") < F.col("cut"), F.col("size"))
-        .when(F.col("place") == F.col("cut"), F.least("size", "cut_words"))
-        .otherwise(0)
-    )
-    budgeted = _cuts(sizes, recipe).join_to(sizes, ["origin"], varying=["place"])
-    return budgeted.select(
+    return _shares(sizes, _cuts(sizes, recipe)).select(
         F.col("place.key").alias(key),
         "size",
         "source_size",
         "target",
-        (F.col("epochs") * F.col("size") + last_epoch).alias("taken"),
+        (F.col("epochs") * F.col("size") + F.col("cut_words")).alias("taken"),
         F.col("origin.value").alias(source),
     )
 
@@ -151,16 +179,15 @@ def mix_sources(
     """
     cuts = _cuts(_sizes(docs, recipe, key, text, source), recipe)
     worded = docs.where(F.col(text).rlike(r"\S"))
-    placed = packed(worded, origin=null_safe(source), place=_place(F.col(key), recipe.seed))
-    at_cut = (F.col("place") == F.col("cut")) & (F.col("cut_words") > 0)
-    copies = F.col("epochs") + F.when((F.col("place") < F.col("cut")) | at_cut, 1).otherwise(0)
+    placed = packed(worded, origin=null_safe(source), place=_place(key, text, recipe.seed))
+    repeats = F.col("epochs") + (F.col("cut_words") > 0).cast("int")
     repeated = (
-        cuts.join_to(placed, ["origin"], varying=["place"])
-        .where(copies > 0)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(1), copies)))
+        _shares(placed, cuts)
+        .where(repeats > 0)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(1), repeats)))
     )
     whole = F.col("row")[text]
-    shortened = at_cut & (F.col("epoch") > F.col("epochs"))
+    shortened = F.col("epoch") > F.col("epochs")
     taken = F.when(shortened, first_words(whole, F.col("cut_words"))).otherwise(whole)
     return repeated.select(
         *[(taken if name == text else F.col("row")[name]).alias(name) for name in docs.columns]

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.mixing import Recipe, mix_sources, named_weights, source_targets
+from tallyhouse.llm.mixing import Recipe, mix_sources, named_weights, plan_mix, source_targets
 from tallyhouse.llm.prefix_sums import with_prefix_sums
 from tallyhouse.llm.queries import MIX, read_table, source_mix
 from tests.llm.corpora import ODD_TEXTS, document, prose, read_documents, words_of, write_tables
@@ -66,8 +66,34 @@ def test_unweighted_sources_get_nothing_and_caps_hold_when_all_are_reached(spark
     assert {row.source: row.target for row in targets.collect()} == {"a": 15, "b": 0, None: 10.5}
 
 
-def test_repeated_rows_share_the_cut_of_a_very_long_text(spark, tmp_path):
-    docs = read_documents(spark, tmp_path, [document(None, " " + "a\tb  " * 100_000)] * 2)
-    mixed = mix_sources(docs, Recipe(named_weights({}, default=1), volume=1.5))
-    half = " " + ("a\tb  " * 50_000).rstrip()
-    assert Counter(row.text == half for row in mixed.collect()) == {True: 2, False: 2}
+@pytest.mark.parametrize("volume, wholes, halves", [(1.5, 3, 0), (1.75, 3, 1)])
+def test_at_most_one_copy_of_a_very_long_text_is_cut(spark, tmp_path, volume, wholes, halves):
+    whole, half = " " + "a\tb  " * 100_000, " " + ("a\tb  " * 50_000).rstrip()
+    docs = read_documents(spark, tmp_path, [document(None, whole)] * 2)
+    mixed = mix_sources(docs, Recipe(named_weights({}, default=1), volume=volume))
+    kinds = Counter({whole: "whole", half: "half"}.get(row.text) for row in mixed.collect())
+    assert kinds == Counter(whole=wholes, half=halves)
+
+
+@pytest.mark.parametrize("session", ["spark", "salting_spark"])
+def test_rows_that_share_an_id_meet_the_budget_with_one_cut(request, session):
+    texts = [f"w{size} " * size for size in (1, 2, 3, 94)]
+    rows = [(None, text, "unnamed", at) for at, text in enumerate(texts)]
+    rows += [(7, text, None, at) for at, text in enumerate(texts)]
+    rows += [(7, "x " * 4, "copies", at) for at in range(25)]
+    rows += [(8, "y " * 100, "single", 0)]
+    schema = "doc_id long, text string, source string, copy int"
+    docs = request.getfixturevalue(session).createDataFrame(rows, schema)
+    recipe = Recipe(named_weights({}, default=1), volume=0.55)
+    budgets = {source: 55 for _, _, source, _ in rows}
+
+    planned, emitted, shortened = Counter(), Counter(), Counter()
+    for row in plan_mix(docs, recipe).collect():
+        planned[row.source] += row.taken
+    mixed = mix_sources(docs, recipe).collect()
+    for row in mixed:
+        emitted[row.source] += len(words_of(row.text))
+        shortened[row.source] += tuple(row) not in rows
+    assert planned == emitted == budgets
+    assert set(shortened.values()) == {1}
+    assert Counter(mix_sources(docs.repartition(3), recipe).collect()) == Counter(mixed)
