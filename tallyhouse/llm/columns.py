@@ -1,6 +1,6 @@
 """Column expressions that the corpus operators share."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +73,19 @@ def field_of_row(name: str) -> str:
     return f"row.`{name}`"
 
 
+def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+    """The columns that were ``packed``, with ``results`` in place of or after them."""
+    row = F.col("row")
+    for name, value in results.items():
+        row = row.withField(f"`{name}`", value)
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def document_key(key: str, text: str) -> Column:
+    """A join key of a row's ``id`` and the ``digest`` of its text, as ids may repeat or be null."""
+    return F.struct(F.col(key).alias("id"), F.xxhash64(or_empty(text)).alias("digest"))
+
+
 def null_safe(value: Column | str) -> Column:
     """A join key under which null equals null."""
     return F.named_struct(F.lit("value"), value)
