@@ -1,22 +1,27 @@
 """Each corpus operator applied, with its production settings, to a whole table of a folder.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<table>.parquet``.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and
+``conversations`` as ``<table>.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import fold, or_empty
+from tallyhouse.llm.conversation_repair import repair_conversations
 from tallyhouse.llm.exact_search import exact_top_k, quantized
 from tallyhouse.llm.language_models import partial_match_scores, word_frequency_scores
+from tallyhouse.llm.line_dedup import LineRule, drop_repeated_lines
 from tallyhouse.llm.mixing import Recipe, cycling_weights, plan_mix
 from tallyhouse.llm.posting_search import build_index, calibrate, search_index
 from tallyhouse.llm.quality import QualityModel, fit_quality_model, score_quality
+from tallyhouse.llm.resampling import Draw, importance_scores
 from tallyhouse.llm.secret_scan import BASE_RULES, find_secrets
 from tallyhouse.llm.sentence_pieces import encode_pieces, load_piece_model
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.simhash import SimHashing, near_duplicate_groups
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, UrlRule, apply_rules, fit_url_model, judge_urls
+from tallyhouse.llm.word_automaton import Hashing
 from tallyhouse.operators.skew import as_lookup
 
 # Documents fall into this many folds by their ids. Each model is kept from learning one of them.
@@ -27,6 +32,9 @@ MIN_QUALITY = 0.3
 
 NEAR_DUPLICATES = SimHashing(shingle_words=4, max_distance=4)
 MIX = Recipe(cycling_weights([5, 2, 1]), volume=1.0, max_epochs=3)
+BOILERPLATE = LineRule(min_documents=10, min_length=1, keep_first=False)
+TARGET_FEATURES = Hashing(min_words=1, max_words=1, buckets=10_000)
+TARGET_DRAW = Draw(percent=10, min_words=20, seed=2024)
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
     UrlRule(BLOCK, "example.org", "/es/"),
@@ -160,6 +168,25 @@ def language_model_scores(spark: SparkSession, source: str, order: int = 4) -> D
     )
 
 
+def repaired_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Give every conversation the cheapest edits that put its roles in a legal order."""
+    return repair_conversations(read_table(spark, source, "conversations"))
+
+
+def boilerplate_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Count each document's lines that ten or more documents share, and digest the others."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs, BOILERPLATE).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(or_empty("text"), 256).alias("kept_sha256")
+    )
+
+
+def target_resampling(spark: SparkSession, source: str) -> DataFrame:
+    """Weigh every document by how like the benchmark texts its words are, and draw a tenth."""
+    docs, target = read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
+    return importance_scores(docs, target, TARGET_FEATURES, TARGET_DRAW)
+
+
 QUERIES = (
     quality_scores,
     source_mix,
@@ -171,4 +198,7 @@ QUERIES = (
     simhash_groups,
     document_shards,
     language_model_scores,
+    repaired_conversations,
+    boilerplate_lines,
+    target_resampling,
 )
