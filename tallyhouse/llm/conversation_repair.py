@@ -1,13 +1,13 @@
-"""Repairing conversations to an optional system turn, followed by pairs of user and assistant turns.
+"""Repairing conversations to an optional system turn and then pairs of user and assistant turns.
 
 Turns are taken by their number, null first, and then by role and text. A role counts by its first
-letter. A turn's first fault counts: it is ``blank``, a ``duplicate`` of an earlier role and text, or
-``truncated`` as it does not end in one of ``.!?``. Blank and duplicate turns are deleted. The other
-edits are the cheapest that give a legal order of roles, and of equally cheap ones those whose
+letter. A turn's first fault counts: it is ``blank``, a ``duplicate`` of an earlier role and text,
+or ``truncated`` as it does not end in one of ``.!?``. Blank and duplicate turns are deleted. The
+other edits are the cheapest that give a legal order of roles, and of equally cheap ones those whose
 *audit* comes first in ASCII order: a letter for each Delete, Insert, Keep and Rerole.
 
-A long conversation is cut into segments of bounded size, each solved for every state in which it may
-start and end. Only those costs are brought together, so the repair is that of the whole.
+A long conversation is cut into segments of bounded size, each solved for every state in which it
+may start and end. Only those costs are brought together, so the repair is that of the whole.
 """
 
 import hashlib
@@ -245,9 +245,9 @@ def repair_report(repairs: DataFrame) -> DataFrame:
     """One row per conversation of ``repair_conversations``: what was wrong and what was done.
 
     ``gaps`` counts the missing turn numbers, each fault its turns, and ``illegal`` the neighbours
-    whose roles may not follow each other. ``repaired_sha256`` is the digest of the repaired turns as
-    lines of ``role:text``. A digest cannot be divided, so the segments of a long conversation stream
-    through one task, which holds one of them at a time.
+    whose roles may not follow each other. ``repaired_sha256`` is the digest of the repaired turns
+    as lines of ``role:text``. A digest cannot be divided, so the segments of a long conversation
+    stream through one task, which holds one of them at a time.
     """
     counts, is_whole = ["gaps", *FAULTS, "illegal", "cost"], F.expr("segment = 0 AND is_last")
     whole = _figures(repairs.where(is_whole)).select(

@@ -1,8 +1,8 @@
 """Hashed word n-grams from an Aho-Corasick dictionary, without ever spelling an n-gram out.
 
 Each distinct word enters the dictionary between two delimiters and carries its CRC-32 and its
-length. A scan emits these payloads in text order. As a CRC is linear, the payloads of adjacent words
-compose to the CRC of the words joined by a space.
+length. A scan emits these payloads in text order. As a CRC is linear, the payloads of adjacent
+words compose to the CRC of the words joined by a space.
 
 A corpus has no bound on its vocabulary, so every slice of texts gets a dictionary of its own words.
 """

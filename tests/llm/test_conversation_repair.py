@@ -80,7 +80,10 @@ def test_odd_conversations_get_one_repair_however_they_are_cut(request, session,
 
 def test_a_giant_conversation_stays_in_bounded_segments(spark):
     rows = spark.range(30_001).selectExpr(
-        "7L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "id || '.' text"
+        "7L AS conv_id",
+        "id AS turn",
+        "if(id % 2 = 0, 'user', 'assistant') AS role",
+        "id || '.' AS text",
     )
     found = repair_conversations(rows).orderBy("segment").select(F.size("turns"), "audit").collect()
     assert max(size for size, _ in found) <= SEGMENT_BYTES // TURN_BYTES

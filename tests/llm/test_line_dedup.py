@@ -26,7 +26,8 @@ def counted_by_hand(texts, rule):
     for doc, own in lines.items():
         kept = []
         for line in own:
-            repeats = len(key(line)) >= rule.min_length and documents[key(line)] >= rule.min_documents
+            common = documents[key(line)] >= rule.min_documents
+            repeats = common and len(key(line)) >= rule.min_length
             if not repeats or rule.keep_first and key(line) not in met:
                 kept.append(line)
             met.add(key(line))

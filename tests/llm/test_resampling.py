@@ -36,10 +36,11 @@ def drawn_by_hand(docs, target, hashing, draw):
     own = Counter(bucket for _, text in docs for bucket in buckets_of(text, hashing))
     wanted = Counter(bucket for text in target for bucket in buckets_of(text, hashing))
     own_total, wanted_total = own.total() + hashing.buckets, wanted.total() + hashing.buckets
-    gains = {
-        bucket: math.floor(1000 * math.log((wanted[bucket] + 1) * own_total / ((n + 1) * wanted_total)))
+    ratios = {
+        bucket: (wanted[bucket] + 1) * own_total / ((n + 1) * wanted_total)
         for bucket, n in own.items()
     }
+    gains = {bucket: math.floor(1000 * math.log(ratio)) for bucket, ratio in ratios.items()}
     rows, eligible = [], []
     for key, text in docs:
         features = buckets_of(text, hashing)
