@@ -4,18 +4,12 @@ A *shape* declares what is read. It maps each wanted key to an SQL type, or to t
 objects in the list under that key.
 """
 
-import json
-from collections.abc import Mapping
-
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import strict_date
-
-INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
-
-Shape = Mapping[str, "str | Shape"]
+from tallyhouse.functions.json_scanner import INTEGER_TYPES, Shape, scan_object
 
 
 def json_object(*fields: Column | str) -> Column:
@@ -71,6 +65,22 @@ def typed_object(value: Column, shape: Shape) -> Column:
     return F.struct(*[typed_field(value, key, kind).alias(key) for key, kind in shape.items()])
 
 
+def has_plain_texts(value: Column, shape: Shape) -> Column:
+    """Whether each text field of a variant holds a string or nothing.
+
+    A variant no longer knows how another value was written, so ``typed_object`` cannot give that.
+    """
+    plain = F.lit(True)
+    for key, kind in shape.items():
+        if not isinstance(kind, str):
+            elements = F.try_variant_get(value, f"$['{key}']", "array<variant>")
+            plain &= F.forall(elements, lambda element: has_plain_texts(element, kind))
+        elif kind == "string":
+            field = F.try_variant_get(value, f"$['{key}']", "variant")
+            plain &= F.schema_of_variant(field).isin("STRING", "VOID")
+    return F.coalesce(plain, F.lit(True))
+
+
 def _from_texts(fields: Column, shape: Shape) -> Column:
     def typed(text: Column, kind: "str | Shape") -> Column:
         if not isinstance(kind, str):
@@ -91,41 +101,18 @@ def _text_types(shape: Shape) -> tuple[str, pa.DataType]:
 
 
 def parse_unlimited(text: Column, shape: Shape) -> Column:
-    """What ``typed_object`` gives for text that is one JSON object of any size, otherwise null.
+    """What ``typed_object`` gives for one JSON object of any size and depth; null for other text.
 
-    Of a repeated key the last value counts. This runs in Python, so it is meant for the few texts
-    that ``parse_whole`` refuses.
+    A text field that holds no string gets its JSON exactly as written, and of a repeated key the
+    last value counts. This runs in Python, so it is meant for the few texts that ``parse_whole``
+    refuses or that fail ``has_plain_texts``.
     """
     sql_type, arrow_type = _text_types(shape)
 
-    class Integer(str):
-        """The digits of a JSON integer, which may be too many to convert."""
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is no JSON")
-
-    def picked(value: object, kind: "str | Shape") -> object:
-        if not isinstance(kind, str):
-            return [fields(element, kind) for element in value] if isinstance(value, list) else None
-        if value is None or kind in INTEGER_TYPES and not isinstance(value, Integer):
-            return None
-        written = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"))
-        return written.encode(errors="replace")
-
-    def fields(value: object, wanted: Shape) -> dict:
-        members = value if isinstance(value, dict) else {}
-        return {key: picked(members.get(key), kind) for key, kind in wanted.items()}
-
-    def document(body: str) -> dict | None:
-        try:
-            value = json.loads(body, parse_int=Integer, parse_float=str, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return None
-        return fields(value, shape) if isinstance(value, dict) else None
-
     @F.arrow_udf(sql_type)
     def parse(bodies: pa.Array) -> pa.Array:
-        return pa.array([document(body.as_py() or "") for body in bodies], arrow_type)
+        decoded = ((body.as_py() or b"").decode(errors="replace") for body in bodies)
+        return pa.array([scan_object(body, shape) for body in decoded], arrow_type)
 
-    texts = parse(text)
+    texts = parse(text.cast("binary"))
     return F.when(texts.isNotNull(), _from_texts(texts, shape))

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import load_job
-from tallyhouse.functions.json import Shape, parse_unlimited, parse_whole, typed_object
+from tallyhouse.functions.json import has_plain_texts, parse_unlimited, parse_whole, typed_object
+from tallyhouse.functions.json_scanner import Shape
 from tallyhouse.operators.rows import dedup_by_key, upsert
 from tallyhouse.scratch import materialize, materialize_and_measure
 from tallyhouse.session import concurrently
@@ -79,7 +80,9 @@ def parse_responses(responses: DataFrame, shape: Shape) -> DataFrame:
     """Add each reply's parsed ``document``, or a ``reject_reason``. Only rejects keep a body.
 
     Spark's own parser reads the bodies. Those that it refuses although they are enclosed in braces
-    get a second reading that has no limits, so no valid reply is lost. The result is stored.
+    get a second reading without limits of size or depth, so no valid reply is lost. That reading
+    alone decides on text fields that hold no string, and keeps them as written. So a reply's values
+    never depend on what else it holds. The result is stored.
     """
     status, body = F.col("http_status"), F.col("body")
     enclosed = (status == 200) & F.btrim(body, F.lit(" \t\r\n")).like("{%}")
@@ -98,7 +101,7 @@ def parse_responses(responses: DataFrame, shape: Shape) -> DataFrame:
 
     value, doubtful = F.col("_value"), enclosed.eqNullSafe(True)
     variants = responses.withColumn("_value", F.when(enclosed, parse_whole(body)))
-    document = F.when(value.isNotNull(), typed_object(value, shape))
+    document = F.when(value.isNotNull() & has_plain_texts(value, shape), typed_object(value, shape))
     parsed, doubts = materialize_and_measure(judged(variants, document), F.count_if(doubtful))
     if not doubts:
         return parsed
