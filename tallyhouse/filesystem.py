@@ -17,6 +17,10 @@ class FileSystem:
         """Whether a file or folder has this path."""
         return self._hadoop.exists(self._path(path))
 
+    def is_same(self, location: str, path: str) -> bool:
+        """Whether a full ``location``, with its scheme, is where this path leads."""
+        return self._path(location).equals(self._hadoop.makeQualified(self._path(path)))
+
     def names_in(self, folder: str) -> list[str]:
         """Sorted names of the entries of ``folder``; none if it does not exist."""
         path = self._path(folder)

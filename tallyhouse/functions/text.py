@@ -10,6 +10,11 @@ DECIMAL = r"[0-9]++(?:\.[0-9]++)?"
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character unchanged."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import json_object
 from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.functions.text import quoted
 from tallyhouse.operators.rows import union_labelled
 from tallyhouse.scratch import materialize
 
@@ -42,7 +43,8 @@ def _outside(name: str, labels: Sequence[str]) -> Column:
     return ~F.col(name).isin(list(labels)) & F.isnotnull(name)
 
 
-def _row_hash(columns: Sequence[str]) -> Column:
+def row_hash(columns: Sequence[Column | str]) -> Column:
+    """A 64-bit hash of some columns' values, in which null is a value too."""
     # Hashes skip nulls, so the null flags keep a value from passing in a neighbouring column.
     return F.xxhash64(*columns, *map(F.isnull, columns))
 
@@ -72,7 +74,7 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     A key's versions are told apart by a 64-bit hash, so only keys and hashes are shuffled.
     """
-    versions = rows.groupBy(*key, _row_hash(rows.columns)).agg(F.count("*").alias("_copies"))
+    versions = rows.groupBy(*key, row_hash(rows.columns)).agg(F.count("*").alias("_copies"))
     per_key = versions.groupBy(*key).agg(
         F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_versions")
     )
@@ -138,12 +140,28 @@ def require_constraints(
         require_none(violations(*key), f"{name} refuses rows that break its constraints")
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
+def fingerprint(columns: Sequence[Column | str]) -> Column:
     """Aggregate: the row count and the sum of 64-bit row hashes, whatever the order of the rows."""
-    total = F.sum(_row_hash(columns).cast("decimal(28,0)"))
+    total = F.sum(row_hash(columns).cast("decimal(28,0)"))
     return F.struct(F.count("*").alias("rows"), total.alias("hashes"))
 
 
+def hashable_columns(rows: DataFrame) -> dict[str, Column]:
+    """Each column by name. Nested ones are JSON, as hashes refuse maps and overlook inner nulls."""
+    columns = {name: F.col(quoted(name)) for name in rows.columns}
+    nested = [name for name, kind in rows.dtypes if kind.endswith(">") or kind == "variant"]
+    return columns | {name: json_object(columns[name].alias("value")) for name in nested}
+
+
+def require_same_rows(original: DataFrame, copy: DataFrame, problem: str) -> int:
+    """Raise unless both hold the same rows equally often, and count these. No row is shuffled."""
+    both = [rows.agg(fingerprint([*hashable_columns(rows).values()])) for rows in (original, copy)]
+    (expected,), (found,) = both[0].union(both[1]).collect()
+    if found != expected:
+        raise DataQualityError(problem)
+    return found.rows
+
+
 def summarise_copies(
     original: DataFrame, copies: Mapping[str, DataFrame], by: str, figures: Sequence[Column] = ()
 ) -> DataFrame:

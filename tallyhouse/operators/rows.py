@@ -17,8 +17,10 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def dedup_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """One whole row per key: the greatest by ``order``, then by the other columns as they stand.
+def dedup_by_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), least: bool = False
+) -> DataFrame:
+    """One whole row per key: the greatest or the ``least`` by ``order``, then by the other columns.
 
     Nulls are lowest. As every column takes part, the survivor never depends on how the input is
     ordered or partitioned. Each task sends on one row per key, however often that key repeats.
@@ -26,8 +28,8 @@ def dedup_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
     ranking = [*order, *(name for name in rows.columns if name not in {*keys, *order})]
     if not ranking:
         return rows.distinct()
-    greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, ranking))
-    ranked = rows.withColumn("_rank", F.row_number().over(greatest_first))
+    wanted_first = Window.partitionBy(*keys).orderBy(*map(F.asc if least else F.desc, ranking))
+    ranked = rows.withColumn("_rank", F.row_number().over(wanted_first))
     return ranked.where("_rank = 1").drop("_rank")
 
 

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join tables with different powers of two of buckets without shuffling either.
+    "spark.sql.bucketing.coalesceBucketsInJoin.enabled": "true",
     # Let the repeated steps of loops, loaders and streams reuse code that is compiled already.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -44,16 +46,16 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def sized_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Apply ``task_count`` during the block, for a stream, which keeps what it is started with."""
-    unset = spark.conf.get(SHUFFLE_PARTITIONS, None) is None
-    if unset:
-        spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+def with_defaults(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Apply, during the block, those of the ``settings`` that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        if unset:
-            spark.conf.unset(SHUFFLE_PARTITIONS)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

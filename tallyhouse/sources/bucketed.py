@@ -6,14 +6,18 @@ the catalog does not own, so taking the name away leaves them as they are.
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import task_count
+from tallyhouse.session import task_count, with_defaults
 from tallyhouse.sources.raw import ddl
 
+# What one task of a bucketed join is meant to read of a partition.
+BUCKET_BYTES = 256 * 1024**2
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -37,6 +41,20 @@ def default_bucket_count(spark: SparkSession) -> int:
     return 2 ** (task_count(spark) - 1).bit_length()
 
 
+def fitting_bucket_count(total_bytes: int, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """The first power of two of buckets that hold ``total_bytes`` at ``bucket_bytes`` each."""
+    return 2 ** (max(total_bytes - 1, 0) // bucket_bytes).bit_length()
+
+
+def coalescing_buckets(spark: SparkSession, *counts: int) -> AbstractContextManager[None]:
+    """Let joins that run during the block match tables of these bucket counts without a shuffle.
+
+    A task then reads one bucket of the coarser table and all of the finer one that fall into it.
+    """
+    setting, ratio = "spark.sql.bucketing.coalesceBucketsInJoin", max(counts) // min(counts)
+    return with_defaults(spark, {f"{setting}.enabled": True, f"{setting}.maxBucketRatio": ratio})
+
+
 def declare_table(
     spark: SparkSession,
     name: str,
@@ -66,7 +84,8 @@ def forget_table(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _passing_name() -> str:
+def passing_name() -> str:
+    """A catalog name for the moment, which nothing else has."""
     return f"bucketed_{uuid.uuid4().hex}"
 
 
@@ -74,7 +93,7 @@ def write_bucketed(
     rows: DataFrame, folder: str, buckets: Buckets, partition_by: Sequence[str] = ()
 ) -> None:
     """Write ``rows`` to a new folder, sorted within buckets."""
-    name, writer = _passing_name(), rows.write.format("parquet").partitionBy(*partition_by)
+    name, writer = passing_name(), rows.write.format("parquet").partitionBy(*partition_by)
     writer.bucketBy(buckets.count, buckets.key).sortBy(buckets.key).saveAsTable(name, path=folder)
     rows.sparkSession.sql(f"DROP TABLE {name}")
 
@@ -83,7 +102,7 @@ def read_bucketed(
     spark: SparkSession, folder: str, columns: Mapping[str, str], buckets: Buckets
 ) -> DataFrame:
     """The bucket files of one folder, such that the planner knows how they are divided."""
-    name = _passing_name()
+    name = passing_name()
     declare_table(spark, name, folder, columns, buckets=buckets)
     try:
         return spark.table(name).select(*columns)

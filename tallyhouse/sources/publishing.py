@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime
+from itertools import accumulate
 from typing import Any
 
 from tallyhouse.filesystem import FileSystem
@@ -27,6 +28,16 @@ def unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex[:12]}"
 
 
+def is_data_file(path: str) -> bool:
+    """Whether a path within a table's folder is a file with rows."""
+    return path.endswith(".parquet") and "=" not in path.rpartition("/")[2]
+
+
+def lineage(path: str) -> list[str]:
+    """A path within a table's folder, after all folders that hold it."""
+    return list(accumulate(path.split("/"), lambda folder, name: f"{folder}/{name}"))
+
+
 class TableFolder:
     """The folder of one table. Paths within it start with a slash, and the empty one is itself."""
 
@@ -45,6 +56,19 @@ class TableFolder:
         file = f"{self.path}/{BOOKMARKS}"
         return json.loads(self._files.read_text(file)) if self._files.exists(file) else {}
 
+    def outcome(self) -> tuple[dict[str, str], dict[str, Any]]:
+        """The paths and bookmarks that an ``unfinished`` load will leave, without finishing it.
+
+        Each path comes with the folder under which it lies for now.
+        """
+        note, rows = self._note(), f"{self._checked}/rows"
+        waiting = [path for path in note["arriving"] if self._files.exists(rows + path)]
+        gone = {*note["leaving"], *waiting}
+        staying = [path for path in self._entries(self.path, "") if gone.isdisjoint(lineage(path))]
+        arriving = [entry for path in waiting for entry in self._entries(rows, path)]
+        roots = dict.fromkeys(staying, self.path) | dict.fromkeys(arriving, rows)
+        return roots, note["bookmarks"] or {}
+
     def new_load(self) -> str:
         """A new folder in whose subfolder ``rows`` a load is written. It ends with the run."""
         return self._files.temporary_folder(f"{self._warehouse}/_staging", self._name)
@@ -75,8 +99,7 @@ class TableFolder:
 
     def finish(self, spent: str | None = None) -> None:
         """Complete the checked load, and move its emptied folder to ``spent``."""
-        note = json.loads(self._files.read_text(f"{self._checked}/note.json"))
-        retired = f"{self._warehouse}/_retired/{unique_name()}"
+        note, retired = self._note(), f"{self._warehouse}/_retired/{unique_name()}"
         for path in note["leaving"]:
             self._retire(path, retired)
         for path in note["arriving"]:
@@ -87,6 +110,9 @@ class TableFolder:
             self._files.write_text(f"{self.path}/{BOOKMARKS}", json.dumps(note["bookmarks"]))
         self._files.move(self._checked, spent or f"{retired}/_resumed")
 
+    def _note(self) -> dict[str, Any]:
+        return json.loads(self._files.read_text(f"{self._checked}/note.json"))
+
     def _retire(self, path: str, retired: str) -> None:
         for file in self._data_files(self.path, path):
             if file.rpartition("/")[2] in _own_files:
@@ -95,9 +121,10 @@ class TableFolder:
             self._files.move(self.path + path, f"{retired}/{self._name}{path}")
 
     def _data_files(self, root: str, path: str) -> Iterator[str]:
-        name = path.rpartition("/")[2]
-        if not name or "=" in name:
+        return filter(is_data_file, self._entries(root, path))
+
+    def _entries(self, root: str, path: str) -> Iterator[str]:
+        yield path
+        if not path or "=" in path.rpartition("/")[2]:
             for entry in self._files.names_in(root + path):
-                yield from self._data_files(root, f"{path}/{entry}")
-        elif name.endswith(".parquet"):
-            yield path
+                yield from self._entries(root, f"{path}/{entry}")

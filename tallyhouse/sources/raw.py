@@ -5,6 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.text import quoted
+
 PLAYER_ATTRIBUTES = ("height", "college", "country", "draft_year", "draft_round", "draft_number")
 
 # The counting statistics of a box-score line, in table order.
@@ -88,7 +90,7 @@ class SourceError(ValueError):
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and SQL types as a schema string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:

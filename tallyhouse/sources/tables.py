@@ -3,12 +3,14 @@
 Any reader of such a folder gets exactly the table's rows. A load is written and checked outside it
 and only then moved in. So a load may read the table that it replaces, and one that fails or is
 refused changes nothing. A table expects one writer at a time, and a frame that was read before a
-load has to be read again after it.
+load has to be read again after it. Names in Spark's catalog are refreshed by every load.
 """
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -16,17 +18,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import FileSystem
-from tallyhouse.operators.quality import Check, require_constraints
+from tallyhouse.functions.text import quoted
+from tallyhouse.operators.quality import Check, require_constraints, require_same_rows
+from tallyhouse.operators.rows import union_all
 from tallyhouse.scratch import cached, scratch_folder
+from tallyhouse.session import concurrently
 from tallyhouse.sources.bucketed import (
     Buckets,
     declare_table,
     default_bucket_count,
     forget_table,
+    passing_name,
     read_bucketed,
     write_bucketed,
 )
-from tallyhouse.sources.publishing import TableFolder, unique_name
+from tallyhouse.sources.names import names_of, remember_name
+from tallyhouse.sources.publishing import TableFolder, is_data_file, lineage, unique_name
 from tallyhouse.sources.raw import ddl
 
 # What Spark writes in a folder name for a null or empty partition value, and what it escapes there.
@@ -49,7 +56,9 @@ class TableSpec:
 
     Rules are checked on each load alone, so the key should determine a row's partition. Partition
     columns hold text, integers or dates. With ``bucket_by``, every partition is divided by that
-    column into ``buckets``, whose number by default is fixed by the session of the first load.
+    column into ``buckets``, by default as many as are stored or else as suit the session.
+
+    ``bookkeeping`` columns are stored with every row for later merges. Readers do not get them.
     """
 
     name: str
@@ -60,6 +69,12 @@ class TableSpec:
     checks: Mapping[str, Check] = field(default_factory=dict)
     bucket_by: str | None = None
     buckets: int | None = None
+    bookkeeping: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """All columns that every load has to supply."""
+        return {**self.columns, **self.bookkeeping}
 
 
 @dataclass(frozen=True)
@@ -81,6 +96,7 @@ class Table:
     def __init__(self, spark: SparkSession, warehouse: str, spec: TableSpec):
         self.spark, self.spec, self._files = spark, spec, FileSystem(spark, warehouse)
         self.folder = TableFolder(self._files, warehouse, spec.name)
+        self.warehouse = Warehouse(spark, warehouse)
 
     @property
     def exists(self) -> bool:
@@ -92,6 +108,13 @@ class Table:
         """The loaders' own bookmarks, which change together with the rows that they describe."""
         return self.folder.bookmarks()
 
+    @property
+    def buckets(self) -> Buckets | None:
+        """How the stored partitions are divided, if they are."""
+        stored = self.progress
+        key = stored.get("bucket_by", self.spec.bucket_by)
+        return Buckets(key, stored["buckets"]) if key and "buckets" in stored else None
+
     @property
     def partitions(self) -> list[Partition]:
         """Each loaded partition, with its values as text."""
@@ -113,7 +136,7 @@ class Table:
         """The whole table or some partitions. What has not been loaded is empty."""
         wanted = [()] if partitions is None else set(map(_partition, partitions))
         paths = [self._path_of(values) for values in wanted if self.has_partition(*values)]
-        return self._scan(self.folder.path, paths)
+        return self._scan(self.folder.path, paths).drop(*self.spec.bookkeeping)
 
     def partition(self, *values: Any) -> DataFrame:
         """One partition, which must have been loaded, divided into its buckets if it has any."""
@@ -121,7 +144,7 @@ class Table:
         if not self.has_partition(*values):
             named = ", ".join(f"{name}={value}" for name, value in given.items())
             raise LoadOrderError(f"{self.spec.name} has not been loaded for {named}")
-        buckets, columns = self._buckets(), self.spec.columns
+        buckets, columns = self.buckets, self.spec.columns
         if buckets is None:
             return self.read([values])
         stored = {name: kind for name, kind in columns.items() if name not in given}
@@ -129,6 +152,16 @@ class Table:
         constants = {name: F.lit(value).cast(columns[name]) for name, value in given.items()}
         return rows.withColumns(constants).select(*columns)
 
+    @contextmanager
+    def bucketed(self) -> Iterator[DataFrame]:
+        """All partitions of a loaded table, in its buckets. Read them within the block."""
+        name = passing_name()
+        self._declare(self.spark, name)
+        try:
+            yield self.spark.table(name).select(*self.spec.columns)
+        finally:
+            forget_table(self.spark, name)
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The loaded partitions into which ``rows`` would fall."""
         loaded = self.partitions
@@ -140,42 +173,52 @@ class Table:
         return [names[name] for (name,) in known.collect()]
 
     def register(self, name: str) -> None:
-        """Let the catalog name ``name`` stand for the table as it is now, or for nothing."""
-        forget_table(self.spark, name)
-        if self.exists:
-            spec, folder, buckets = self.spec, self.folder.path, self._buckets()
-            declare_table(self.spark, name, folder, spec.columns, spec.partition_by, buckets)
+        """Let the catalog name ``name`` stand for the table from now on, or for nothing."""
+        self._declare(self.spark, name)
+        remember_name(self.spark, name, self.folder.path)
 
-    def stage(self, rows: DataFrame, whole: bool = True, in_buckets: bool = False) -> Load:
+    def stage(
+        self,
+        rows: DataFrame,
+        whole: bool = True,
+        in_buckets: bool = False,
+        buckets: Buckets | None = None,
+    ) -> Load:
         """Write and check a load outside the table. Columns are matched by name.
 
-        A load that is not the ``whole`` table keeps to the stored layout. Rows that are already
-        divided ``in_buckets``, as after a join to a bucketed partition, are not shuffled again.
+        A load that is not the ``whole`` table keeps to the stored layout, and is refused if it does
+        not know a stored column. Rows that are already divided ``in_buckets``, as after a join to a
+        bucketed partition, are not shuffled again.
         """
-        spec, folder = self.spec, self.folder.new_load()
-        casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()]
-        typed, buckets = rows.selectExpr(*casts), self._buckets()
-        if spec.bucket_by and (whole or not self.exists):
-            count = default_bucket_count(self.spark) if spec.buckets is None else spec.buckets
-            buckets = Buckets(spec.bucket_by, count)
-        if buckets:
+        spec, columns = self.spec, self.spec.stored_columns
+        if not whole and (lost := sorted(self.progress.get("columns", {}).keys() - columns.keys())):
+            raise LoadOrderError(f"this load of {spec.name} lacks its {', '.join(lost)}")
+        casts = map("CAST({0} AS {1}) AS {0}".format, map(quoted, columns), columns.values())
+        typed, folder = rows.selectExpr(*casts), self.folder.new_load()
+        if buckets := buckets or self._buckets_for(whole):
             arranged = typed if in_buckets else buckets.gathered(typed, spec.partition_by)
             write_bucketed(arranged, f"{folder}/rows", buckets, spec.partition_by)
         else:
             typed.write.partitionBy(*spec.partition_by).parquet(f"{folder}/rows")
-        files = self.folder.claim(folder)
-        try:
-            staged = self._scan(f"{folder}/rows", [""] if files else [])
+        division = {"bucket_by": buckets.key, "buckets": buckets.count} if buckets else {}
+        load = Load(folder, self.folder.claim(folder), {"columns": columns, **division})
+        with self.checking(load) as staged:
             require_constraints(staged, spec.name, spec.key, spec.enums, spec.checks)
+        return load
+
+    @contextmanager
+    def checking(self, load: Load) -> Iterator[DataFrame]:
+        """The rows of a staged load as read back. It is freed if the block refuses them."""
+        try:
+            yield self._scan(f"{load.folder}/rows", [""] if load.files else [])
         except ValueError:
-            self.folder.discard(folder)
+            self.folder.discard(load.folder)
             raise
-        return Load(folder, files, {"buckets": buckets.count} if buckets else {})
 
     def publish(self, load: Load, progress: Progress | None = None) -> None:
         """Make a staged load and these bookmarks the whole table."""
         self._files.make_folder(f"{load.folder}/rows")
-        self.folder.publish(load.folder, [""], [], {**load.layout, **(progress or {})})
+        self._move_in(load, [""], [], progress or {})
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace the whole table, bookmarks included."""
@@ -185,19 +228,52 @@ class Table:
         self,
         rows: DataFrame,
         partitions: Iterable[Sequence[Any]] = (),
-        progress: Progress | None = None,
+        progress: Progress | Callable[[], Progress] | None = None,
         in_buckets: bool = False,
+        dropped: Iterable[Sequence[Any]] = (),
     ) -> None:
-        """Replace the partitions that ``rows`` fall into, and those listed even if none do."""
-        load, listed = self.stage(rows, False, in_buckets), set(map(self._path_of, partitions))
-        for path in listed:
-            self._files.make_folder(f"{load.folder}/rows{path}")
+        """Replace the partitions that ``rows`` fall into, and those listed even if none do.
+
+        Any others among ``dropped`` go at the same time. Bookmarks that take a job to work out may
+        be given as a function, which then runs while the rows are written.
+        """
+        stage = partial(self.stage, rows, False, in_buckets)
+        if callable(progress):
+            load, progress = concurrently(self.spark, stage, progress)
+        else:
+            load = stage()
         filled = {file.rpartition("/")[0] for file in load.files}
-        self._amend(load, sorted(listed | filled), [], progress)
+        arriving = filled | self._add_partitions(load, partitions)
+        leaving = set(map(self._path_of, dropped)) - arriving
+        self._amend(load, sorted(arriving), sorted(leaving), progress)
+
+    def note(self, progress: Progress | None) -> None:
+        """Change bookmarks, and no rows."""
+        self._amend(Load(self.folder.new_load(), [], {}), [], [], progress)
+
+    def rebucket(self, buckets: Buckets) -> bool:
+        """Divide the stored rows into these buckets, which later loads keep. Tell if that was due.
+
+        Under the same key nothing is shuffled, as a bucket of one power of two splits into or lies
+        within those of another. The old files stay until the new ones prove to hold the same rows.
+        """
+        stored = self.buckets
+        if stored == buckets:
+            return False
+        rows = self._scan(self.folder.path, [""] if self.exists else [])
+        load = self.stage(rows, False, bool(stored) and stored.key == buckets.key, buckets)
+        with self.checking(load) as staged:
+            require_same_rows(rows, staged, f"{self.spec.name} would change with its buckets")
+        self._add_partitions(load, self.partitions)
+        self.publish(load, self.progress)
+        return True
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows. Keys are checked within the load, so leave out those already stored."""
-        load = self.stage(rows, whole=False)
+        self.add(self.stage(rows, whole=False), progress)
+
+    def add(self, load: Load, progress: Progress | None = None) -> None:
+        """Add the files of a staged load to those that are stored."""
         self._amend(load, load.files, [], progress)
 
     def merge(
@@ -208,14 +284,15 @@ class Table:
     ) -> None:
         """Rewrite the files that hold a key of ``changes`` as ``combine(their rows, changes)``.
 
-        No other file is touched, so the cost follows the changes. To find these files, only the key
-        columns of the touched partitions are read, and only within the range of the first of them.
+        No other file is touched. That is cheap where changed keys lie close together; for keys that
+        are scattered over all files there is ``ChangeLog``. To find the files, only the key columns
+        of the touched partitions are read, and only within the range of the first of them.
         ``changes`` is read several times, so it should be cheap, cached or materialized.
         """
         key = list(self.spec.key)
         count, low, high = changes.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
         if not count:
-            self._amend(Load(self.folder.new_load(), [], {}), [], [], progress)
+            self.note(progress)
             return
         if self.spec.columns[key[0]] == "timestamp_ntz":
             # As a plain literal, a time would be taken to lie in this machine's zone.
@@ -240,8 +317,25 @@ class Table:
         self._amend(Load(self.folder.new_load(), [], {}), [], [self._path_of(values)], None)
 
     def drop(self) -> None:
-        """Take the table out of the warehouse, with its bookmarks."""
+        """Take the table out of the warehouse, with its bookmarks and its catalog names."""
         self.folder.publish(self.folder.new_load(), [], [""], None)
+        self.refresh_names(anew=True)
+
+    def refresh_names(self, anew: bool = False) -> None:
+        """Show the table's present files under its catalog names, or declare these ``anew``."""
+        for session, name in names_of(self.spark, self.folder.path):
+            if anew:
+                self._declare(session, name)
+            elif self.spec.partition_by:
+                session.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+            else:
+                session.catalog.refreshTable(name)
+
+    def _declare(self, session: SparkSession, name: str) -> None:
+        forget_table(session, name)
+        if self.exists:
+            spec, folder = self.spec, self.folder.path
+            declare_table(session, name, folder, spec.columns, spec.partition_by, self.buckets)
 
     def _rewrite(self, files: list[str], rows: DataFrame, progress: Progress | None) -> None:
         """Replace files by rows in key order, so that later changes meet few files again."""
@@ -253,12 +347,28 @@ class Table:
     def _amend(
         self, load: Load, arriving: list[str], leaving: list[str], progress: Progress | None
     ) -> None:
-        bookmarks = {**self.progress, **load.layout, **(progress or {})}
-        self.folder.publish(load.folder, arriving, leaving, bookmarks)
+        self._move_in(load, arriving, leaving, {**self.progress, **(progress or {})})
 
-    def _buckets(self) -> Buckets | None:
-        count = self.spec.bucket_by and self.progress.get("buckets")
-        return Buckets(self.spec.bucket_by, count) if count else None
+    def _move_in(
+        self, load: Load, arriving: list[str], leaving: list[str], progress: Progress
+    ) -> None:
+        before = self.progress
+        self.folder.publish(load.folder, arriving, leaving, {**progress, **load.layout})
+        self.refresh_names(anew=before != {**before, **load.layout})
+
+    def _add_partitions(self, load: Load, partitions: Iterable[Sequence[Any]]) -> set[str]:
+        """Give a load the folders of these partitions, which may stay empty, and name them."""
+        paths = set(map(self._path_of, partitions))
+        for path in paths:
+            self._files.make_folder(f"{load.folder}/rows{path}")
+        return paths
+
+    def _buckets_for(self, whole: bool) -> Buckets | None:
+        spec, stored = self.spec, self.buckets
+        if not spec.bucket_by or not whole and self.exists or stored and spec.buckets is None:
+            return stored
+        count = default_bucket_count(self.spark) if spec.buckets is None else spec.buckets
+        return Buckets(spec.bucket_by, count)
 
     def _path_of(self, values: Iterable[Any]) -> str:
         return "".join(
@@ -279,11 +389,50 @@ class Table:
         return [f"{self._path_of(values)}/{name}" for values, name in found]
 
     def _scan(self, root: str, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.spec.columns))
+        reader = self.spark.read.schema(ddl(self.spec.stored_columns))
         if paths:
             reader = reader.option("basePath", root)
         rows = reader.parquet(*[root + path for path in paths])
-        return rows.selectExpr(*[f"`{name}`" for name in self.spec.columns])
+        return rows.selectExpr(*map(quoted, self.spec.stored_columns))
+
+
+class _ArrivingTable(Table):
+    """A table, for readers, as it will be once a load that is half way in has been finished."""
+
+    buckets = None
+
+    def __init__(self, spark: SparkSession, warehouse: str, spec: TableSpec):
+        super().__init__(spark, warehouse, spec)
+        self._roots, self._bookmarks = self.folder.outcome()
+        self._paths = {folder for path in self._roots for folder in lineage(path)}
+
+    @property
+    def exists(self) -> bool:
+        return bool(self._paths)
+
+    @property
+    def progress(self) -> dict[str, Any]:
+        return self._bookmarks
+
+    @property
+    def partitions(self) -> list[Partition]:
+        pattern = "".join(f"/{re.escape(column)}=([^/]*)" for column in self.spec.partition_by)
+        matches = filter(None, (re.fullmatch(pattern, path) for path in sorted(self._paths)))
+        return [tuple(map(unquote, match.groups())) for match in matches]
+
+    def has_partition(self, *values: Any) -> bool:
+        return self._path_of(values) in self._paths
+
+    def read(self, partitions: Iterable[Sequence[Any]] | None = None) -> DataFrame:
+        wanted = {""} if partitions is None else set(map(self._path_of, partitions))
+        files: dict[str, list[str]] = {self.folder.path: []}
+        for path, root in self._roots.items():
+            if is_data_file(path) and not wanted.isdisjoint(lineage(path)):
+                files.setdefault(root, []).append(path)
+        return union_all(map(self._scan, files, files.values())).drop(*self.spec.bookkeeping)
+
+    def register(self, name: str) -> None:
+        raise LoadOrderError(f"a load of {self.spec.name} has not finished; run it again")
 
 
 class Warehouse:
@@ -301,13 +450,17 @@ class Warehouse:
         table = Table(self.spark, self.folder, spec)
         if table.folder.unfinished:
             table.folder.finish()
+            table.refresh_names(anew=True)
         return table
 
     def stored(self, spec: TableSpec, required: bool = True) -> Table:
-        """Open a table as a reader, which changes nothing. It must not be half way into a load."""
+        """Open a table as a reader, which changes nothing.
+
+        A load that was stopped while it moved in is read whole, wherever its files lie for now.
+        """
         table = Table(self.spark, self.folder, spec)
         if table.folder.unfinished:
-            raise LoadOrderError(f"a load of {spec.name} has not finished; run it again")
+            table = _ArrivingTable(self.spark, self.folder, spec)
         if required and not table.exists:
             raise LoadOrderError(f"{spec.name} has not been loaded")
         return table

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tallyhouse.filesystem import FileSystem
-from tallyhouse.session import sized_shuffles
+from tallyhouse.session import SHUFFLE_PARTITIONS, task_count, with_defaults
 from tallyhouse.sources.publishing import unique_name
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.sinks import ORIGIN
@@ -17,6 +17,8 @@ Writer = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 DELIVERIES = 3
 BATCH_BYTES = 8 * 1024**3
+# Whether a batch without rows is run only to free state, which the next delivery's does as well.
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def arriving_files(
@@ -56,7 +58,8 @@ def replay(
 
     def catch_up() -> None:
         stream = arriving_files(spark, inbox, rows.schema)
-        with sized_shuffles(spark):
+        # A stream keeps the settings that it is started with.
+        with with_defaults(spark, {SHUFFLE_PARTITIONS: task_count(spark), IDLE_BATCHES: False}):
             query = writer(stream, warehouse).trigger(availableNow=True).start()
         query.awaitTermination()
 
