@@ -2,11 +2,12 @@
 
 A snapshot row has the keys, the attributes, a history array (one struct per period with a row,
 oldest first), its ``latest`` entry, ``is_active``, the number of idle periods and the snapshot's
-period. Periods are consecutive integers. The three builders agree with each other:
+period. Periods are consecutive integers. The builders agree with each other:
 
 - ``cumulate_step`` makes the next snapshot from the last one and reads no older input;
 - ``cumulate_snapshot`` makes one snapshot from all input;
-- ``cumulate_backfill`` makes all snapshots from all input.
+- ``cumulate_backfill`` makes all snapshots from all input;
+- ``splice_period`` puts a skipped period into a later snapshot.
 
 Rows with the same keys and period must be copies of each other. Copies collapse before they are
 shuffled, so no entity is ever larger than the number of periods.
@@ -89,16 +90,51 @@ def cumulate_step(
     return _as_snapshot(entities, shape, F.lit(period))
 
 
-def cumulate_snapshot(rows: DataFrame, shape: Cumulation, as_of: int) -> DataFrame:
-    """The snapshot of ``as_of`` alone, in one shuffle."""
+def _winning_attributes(shape: Cumulation) -> list[Column]:
+    """Aggregates: each attribute's earliest or latest value that is not null."""
     pick = F.max_by if shape.newest_wins else F.min_by
-    attributes = [
+    return [
         pick(name, F.when(F.isnotnull(name), F.col(shape.period))).alias(name)
         for name in shape.attributes
     ]
+
+
+def cumulate_snapshot(rows: DataFrame, shape: Cumulation, as_of: int) -> DataFrame:
+    """The snapshot of ``as_of`` alone, in one shuffle."""
     history = F.sort_array(F.collect_set(shape.entry())).alias(shape.history)
     known = rows.where(F.col(shape.period) <= as_of)
-    entities = known.groupBy(*shape.keys).agg(history, *attributes)
+    entities = known.groupBy(*shape.keys).agg(history, *_winning_attributes(shape))
+    return _as_snapshot(entities, shape, F.lit(as_of))
+
+
+def splice_period(
+    snapshot: DataFrame,
+    rows: DataFrame,
+    rivals: DataFrame,
+    shape: Cumulation,
+    period: int,
+    as_of: int,
+) -> DataFrame:
+    """The ``snapshot`` of ``as_of`` as it would be had the ``rows`` of a period not been skipped.
+
+    ``rivals`` has keys, periods and attributes, and holds those values that win over the period's:
+    the earlier ones, or the later ones if the newest win. The snapshot itself is only joined.
+    """
+    when, new = F.col(shape.period), F.col("_new")
+    described = [*shape.keys, shape.period, *shape.attributes]
+    own = rows.where(when == period).select(*described, shape.entry().alias("_entry"))
+    late = (
+        own.unionByName(rivals.select(described).where(when <= as_of), allowMissingColumns=True)
+        .groupBy(*shape.keys)
+        .agg(F.struct(F.max("_entry").alias("_entry"), *_winning_attributes(shape)).alias("_new"))
+        .where(new["_entry"].isNotNull())
+    )
+    history = concat_arrays(F.col(shape.history))
+    lacking = new.isNotNull() & ~F.exists(history, lambda entry: entry[shape.period] == period)
+    merged = {name: F.coalesce(new[name], name) for name in shape.attributes}
+    entry = F.when(lacking, F.array(new["_entry"]))
+    merged[shape.history] = F.sort_array(concat_arrays(history, entry))
+    entities = snapshot.join(late, list(shape.keys), "full").withColumns(merged)
     return _as_snapshot(entities, shape, F.lit(as_of))
 
 

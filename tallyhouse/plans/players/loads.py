@@ -4,155 +4,61 @@ All history is read only to start an empty warehouse, or by a backfill. Every ot
 the stored rows and reads the seasons that these lack, so its source need hold no others.
 """
 
-from functools import partial
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import load_job
-from tallyhouse.operators.cumulative import (
-    Cumulation,
-    cumulate_backfill,
-    cumulate_snapshot,
-    cumulate_step,
-    unnest_history,
-)
-from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.scd import scd2_restate, scd2_step
-from tallyhouse.operators.skew import as_lookup
+from tallyhouse.operators.cumulative import Cumulation
 from tallyhouse.plans.players.model import (
     CAREER,
     LAST_SEASON,
     PLAYER_SCD,
     PLAYERS,
     RECENT_CAREER,
-    SEASON_HISTORY,
     VERSIONS,
-    attribute_progress,
-    classified,
     corrected,
     player_versions,
     read_corrections,
     read_seasons,
 )
+from tallyhouse.plans.players.steps import (
+    advance_snapshot,
+    advance_versions,
+    backfill_snapshots,
+    backfill_versions,
+    carry_snapshots,
+    load_season,
+    merged_versions,
+    restate_careers,
+    start_snapshots,
+    start_tables,
+    store_versions,
+)
 from tallyhouse.scratch import materialize
-from tallyhouse.session import concurrently
-from tallyhouse.sources.raw import PLAYER_ATTRIBUTES, check_sources
-from tallyhouse.sources.tables import LoadOrderError, Progress, Table, Warehouse
+from tallyhouse.sources.coverage import coverage_of
+from tallyhouse.sources.raw import check_sources
+from tallyhouse.sources.tables import Table, Warehouse
+from tallyhouse.spans import Spans
 
 # A table's name and the season written to it.
 Write = tuple[str, int]
 
 
-def _stored_seasons(table: Table) -> list[int]:
-    return sorted(int(season) for (season,) in table.partitions)
-
-
-def _missing_seasons(table: Table, through: int) -> range:
-    """The seasons up to ``through`` that follow the latest one stored by then."""
-    earlier = [season for season in _stored_seasons(table) if season <= through]
-    return range(max(earlier, default=through - 1) + 1, through + 1)
-
-
-def _attribute_rule(players: Table, career: Cumulation) -> Progress:
-    """The bookmark that says which attributes win. One table cannot hold both kinds of snapshot."""
-    wanted = attribute_progress(career)
-    if (stored := (wanted | players.progress)["attributes"]) != wanted["attributes"]:
-        raise LoadOrderError(f"{players.spec.name} keeps the {stored} attributes of each player")
-    return wanted
-
-
-def start_snapshots(players: Table, seasons: DataFrame, career: Cumulation, season: int) -> None:
-    """Build a season's snapshot from all history, if the table has no snapshot at all."""
-    if not players.partitions:
-        snapshot = classified(cumulate_snapshot(seasons, career, season))
-        players.replace_partitions(snapshot, [[season]], _attribute_rule(players, career))
-
-
-def start_tables(
-    players: Table, scd: Table, seasons: DataFrame, snapshot_of: int, versions_of: int
-) -> None:
-    """Give each of the two tables its first season, unless it has one.
-
-    The source may no longer hold all history. So an empty dimension starts from the stored careers
-    where there are any, and snapshots start only from a source that explains the stored dimension.
-    """
-    history, columns = seasons, ["player_name", "season", "pts"]
-    if stored := _stored_seasons(players):
-        careers = unnest_history(players.read([stored[-1:]]), CAREER).select(columns)
-        history = careers.unionByName(seasons.where(F.col("season") > stored[-1]).select(columns))
-    elif stored := _stored_seasons(scd):
-        active = scd.partition(stored[-1]).where("is_active")
-        played = active.withColumnRenamed(VERSIONS.start, "season")
-        if not played.join(seasons, ["player_name", "season"], "left_anti").isEmpty():
-            raise LoadOrderError(f"{players.spec.name} is empty, and the source lacks old seasons")
-
-    def start_versions() -> None:
-        if not scd.partitions:
-            scd.replace_partitions(player_versions(history, versions_of), [[versions_of]])
-
-    start_players = partial(start_snapshots, players, seasons, CAREER, snapshot_of)
-    concurrently(players.spark, start_players, start_versions)
-
-
-def advance_snapshot(players: Table, seasons: DataFrame, career: Cumulation, season: int) -> None:
-    """Store a season's snapshot, made from the stored one before it and that season's rows."""
-    rule = _attribute_rule(players, career)
-    snapshot = cumulate_step(players.partition(season - 1), seasons, career, season)
-    players.replace_partitions(classified(snapshot), [[season]], rule, in_buckets=True)
-
-
-def merged_versions(scd: Table, players: Table, season: int) -> DataFrame:
-    """A season's stored snapshot merged into the stored dimension, with each row's ``branch``."""
-    return scd2_step(scd.partition(season - 1), players.partition(season), VERSIONS, season)
-
-
-def restate_careers(players: Table, scd: Table, corrections: DataFrame) -> None:
-    """Carry corrections into every stored snapshot and dimension, for the corrected players only.
-
-    Their seasons come from the latest snapshot, so no source is read, and the next season's load
-    builds on the result. A table that has snapshots from the very first season gains those of any
-    earlier season that a correction adds. Applying the same corrections again changes nothing.
-    """
-    snapshots, dimensions = _stored_seasons(players), _stored_seasons(scd)
-    latest = players.partition(max(snapshots + dimensions))
-    names = as_lookup(corrections.select("player_name").distinct())
-    careers = unnest_history(latest.join(names, "player_name", "left_semi"), CAREER)
-    seasons = materialize(corrected(careers, corrections))
-
-    def restate_snapshots() -> None:
-        wanted = F.col("current_season").isin(snapshots)
-        if latest.where(F.col("seasons")[0]["season"] < snapshots[0]).isEmpty():
-            wanted |= F.col("current_season") < snapshots[0]
-        rebuilt = classified(cumulate_backfill(seasons, SEASON_HISTORY, snapshots[-1]))
-        attributes = players.read().join(names, "player_name", "left_semi")
-        restated = rebuilt.where(wanted).join(
-            attributes.select(*PLAYERS.key, *PLAYER_ATTRIBUTES), list(PLAYERS.key), "left"
-        )
-        others = players.read().join(names, "player_name", "left_anti")
-        players.replace_partitions(others.unionByName(restated.select(*PLAYERS.columns)))
-
-    def restate_versions() -> None:
-        scd.replace_partitions(
-            union_all(
-                scd2_restate(scd.partition(as_of), player_versions(seasons, as_of), VERSIONS)
-                for as_of in dimensions
-            )
-        )
-
-    concurrently(players.spark, restate_snapshots, restate_versions)
+def _add_season(players: Table, seasons: DataFrame, career: Cumulation, season: int) -> DataFrame:
+    start_snapshots(players, seasons, career, season - 1)
+    carry_snapshots(players, seasons, career, season)
+    advance_snapshot(players, seasons, career, season)
+    return players.partition(season)
 
 
 def _catch_up(
     players: Table, scd: Table, seasons: DataFrame, snapshot_of: int, versions_of: int
 ) -> None:
-    """Start both tables if they are empty, and step through the seasons that they lack."""
+    """Start both tables if they are empty, and bring each up to its season."""
     start_tables(players, scd, seasons, snapshot_of, versions_of)
-    for season in _missing_seasons(players, snapshot_of):
-        advance_snapshot(players, seasons, CAREER, season)
-    for season in _missing_seasons(scd, versions_of):
-        scd.replace_partitions(merged_versions(scd, players, season), [[season]])
+    if coverage_of(players).due(Spans.of(snapshot_of), seasons, "season"):
+        _add_season(players, seasons, CAREER, snapshot_of)
+    advance_versions(scd, players, versions_of)
 
 
 def load_seasons(
@@ -163,12 +69,14 @@ def load_seasons(
     last: int,
     bootstrap: bool = False,
     stop_after: Write | None = None,
+    allow_gaps: bool = False,
 ) -> list[Write]:
     """Load each season into ``players`` and then ``player_scd``. Returns the writes it made.
 
     Whatever the tables hold already is skipped, so a stopped run is resumed by starting it again.
-    A season whose predecessor is missing is refused, but ``bootstrap`` lets an empty table start
-    from all history. ``stop_after`` pauses the run after that write.
+    A season whose predecessor is missing is refused unless ``allow_gaps``; when that one comes, all
+    that was built without it is redone. ``bootstrap`` lets an empty table start from all history.
+    ``stop_after`` pauses the run after that write.
     """
     check_sources(spark, source, ["player_seasons"])
     seasons, tables = read_seasons(spark, source), Warehouse(spark, warehouse)
@@ -177,26 +85,14 @@ def load_seasons(
         start_tables(players, scd, seasons, first - 1, first - 1)
 
     written: list[Write] = []
-    for season, table in product(range(first, last + 1), (players, scd)):
-        if table.has_partition(season):
-            continue
-        if table is players:
-            advance_snapshot(players, seasons, CAREER, season)
-        else:
-            scd.replace_partitions(merged_versions(scd, players, season), [[season]])
-        written.append((table.spec.name, season))
-        if written[-1] == stop_after:
-            break
+    for season in range(first, last + 1):
+        for table in load_season(players, scd, seasons, season, allow_gaps):
+            written.append((table.spec.name, season))
+            if written[-1] == stop_after:
+                return written
     return written
 
 
-def _add_season(players: Table, seasons: DataFrame, career: Cumulation, season: int) -> DataFrame:
-    start_snapshots(players, seasons, career, season - 1)
-    for step in (*_missing_seasons(players, season - 1), season):
-        advance_snapshot(players, seasons, career, step)
-    return players.partition(season)
-
-
 @load_job
 def players_cumulate_recency(
     spark: SparkSession, source: str, season: int = 2001, warehouse: str | None = None
@@ -223,8 +119,7 @@ def players_snapshot_backfill(
 ) -> DataFrame:
     """Build and store every yearly snapshot of the cumulative player table in one pass."""
     players = Warehouse(spark, warehouse).table(PLAYERS)
-    snapshots = cumulate_backfill(read_seasons(spark, source), CAREER, through)
-    players.replace_partitions(classified(snapshots), [[through]], _attribute_rule(players, CAREER))
+    backfill_snapshots(players, read_seasons(spark, source), through)
     return players.read().where(F.col("current_season") <= through)
 
 
@@ -234,7 +129,7 @@ def player_scd_backfill(
 ) -> DataFrame:
     """Build and store the type-2 dimension of scoring class and activity from all history."""
     scd = Warehouse(spark, warehouse).table(PLAYER_SCD)
-    scd.replace_partitions(player_versions(read_seasons(spark, source), season), [[season]])
+    backfill_versions(scd, read_seasons(spark, source), season)
     return scd.partition(season)
 
 
@@ -247,7 +142,7 @@ def player_scd_incremental(
     players, scd = tables.table(PLAYERS), tables.table(PLAYER_SCD)
     _catch_up(players, scd, seasons, season, season - 1)
     merged = materialize(merged_versions(scd, players, season))
-    scd.replace_partitions(merged, [[season]])
+    store_versions(scd, players, merged, season)
     return merged
 
 
@@ -287,7 +182,7 @@ def players_history_restatement(
 
     arrivals = corrected(seasons.where(is_new), corrections.where(is_new))
     advance_snapshot(players, arrivals, CAREER, season)
-    scd.replace_partitions(merged_versions(scd, players, season), [[season]])
+    store_versions(scd, players, merged_versions(scd, players, season), season)
     return players.read().select(*PLAYERS.key, "seasons", *VERSIONS.tracked)
 
 
@@ -313,3 +208,37 @@ def season_loads_resume(
     )
     played = F.array_size("seasons").alias("seasons_played")
     return players.select("player_name", *VERSIONS.tracked, played).join(history, "player_name")
+
+
+@load_job
+def season_gap_replay(
+    spark: SparkSession,
+    source: str,
+    through: int = 2019,
+    then: tuple[int, ...] = (2021, 2022),
+    late: int = 2020,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Load a skipped season after later ones, and redo the snapshots and ranges built without it.
+
+    Empty tables first get all seasons ``through`` the given one, ``then`` each listed season alone,
+    and last the ``late`` one. ``entries_before`` is a history's length while that one was missing.
+    """
+    seasons, tables = read_seasons(spark, source), Warehouse(spark, warehouse)
+    players, scd, key = tables.table(PLAYERS), tables.table(PLAYER_SCD), list(PLAYERS.key)
+
+    def load_alone(season: int) -> list[Table]:
+        own = seasons.where(F.col("season") == season)
+        return list(load_season(players, scd, own, season, allow_gaps=True))
+
+    start_tables(players, scd, seasons, through, through)
+    for season in then:
+        load_alone(season)
+    lengths = players.read(zip(then)).select(*key, F.size("seasons").alias("entries_before"))
+    before = materialize(lengths)
+    load_alone(late)
+
+    loaded = list(zip([*then, late]))
+    runs = scd.read(loaded).where("end_season = current_season").select(*key, "start_season")
+    snapshots = players.read(loaded).drop("years_since_last_active")
+    return snapshots.join(runs, key, "left").join(before, key, "left")

@@ -73,6 +73,15 @@ PLAYER_SCD = TableSpec(
     checks={"invalid_range": lambda versions: invalid_ranges(versions, VERSIONS)},
 )
 
+# Where the newest attributes win, a snapshot does not tell which season they came from. So while a
+# season is missing, the attributes of later ones are kept, to be set against its own when it comes.
+REPORTED_ATTRIBUTES = TableSpec(
+    name="player_attributes",
+    columns={"player_name": "string", "season": "int"} | dict.fromkeys(PLAYER_ATTRIBUTES, "string"),
+    key=("player_name", "season"),
+    partition_by=("season",),
+)
+
 
 def attribute_progress(career: Cumulation) -> Progress:
     """The bookmark that says which attributes a table's snapshots keep."""

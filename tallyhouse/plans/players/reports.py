@@ -12,7 +12,6 @@ from tallyhouse.operators.cumulative import (
     unnest_history,
 )
 from tallyhouse.operators.scd import change_flags, streak_ids
-from tallyhouse.plans.players.loads import start_snapshots
 from tallyhouse.plans.players.model import (
     LAST_SEASON,
     PLAYERS,
@@ -23,6 +22,7 @@ from tallyhouse.plans.players.model import (
     read_seasons,
     yearly_states,
 )
+from tallyhouse.plans.players.steps import start_snapshots
 from tallyhouse.sources.tables import Warehouse
 
 

@@ -194,3 +194,45 @@ ASOF JOIN seasons AS earlier
   ON now.player_name = earlier.player_name AND now.season > earlier.season
 WHERE now.season - earlier.season > 1
 """
+
+SEASON_GAP_REPLAY = f"""
+WITH {_snapshots("arg_min", 2022)}
+SELECT player_name, snapshots.current_season, {", ".join(PLAYER_ATTRIBUTES)}, snapshots.seasons,
+       snapshots.scoring_class, snapshots.is_active, start_season,
+       if(snapshots.current_season > 2020,
+          nullif(len([entry FOR entry IN snapshots.seasons IF entry.season <> 2020]), 0),
+          NULL)::INT AS entries_before
+FROM snapshots JOIN {_versions_of("seasons")} USING (player_name)
+WHERE snapshots.current_season BETWEEN greatest(start_season, 2020) AND end_season
+"""
+
+_MATCH_KEY = """
+nullif(lower(regexp_replace(trim(player_name, ' '), ' +', ' ', 'g')), '') AS match_key"""
+
+PLAYER_IDENTITY_LOAD = f"""
+WITH votes AS (
+    SELECT player_id, {_MATCH_KEY}, count(DISTINCT game_id) AS games FROM game_details GROUP BY ALL
+),
+ids AS (
+    SELECT player_id,
+           first(match_key ORDER BY games DESC, match_key) FILTER (match_key IS NOT NULL)
+               AS match_key
+    FROM votes GROUP BY player_id
+),
+careers AS (
+    SELECT match_key, list(DISTINCT player_name ORDER BY player_name) AS names,
+           min(season) AS first, max(season) AS last, count(DISTINCT season)::INT AS played
+    FROM (SELECT *, {_MATCH_KEY} FROM player_seasons) WHERE match_key IS NOT NULL GROUP BY ALL
+),
+judged AS (
+    SELECT player_id, match_key,
+           CASE WHEN player_id IS NULL THEN 'seasons_only'
+                WHEN names IS NULL THEN 'box_only'
+                WHEN count(*) OVER (PARTITION BY match_key) > 1 THEN 'ambiguous'
+                ELSE 'linked' END AS status
+    FROM ids FULL JOIN careers USING (match_key)
+)
+SELECT judged.*, names AS season_names, first AS first_season, last AS last_season,
+       played AS seasons_played
+FROM judged LEFT JOIN careers ON judged.match_key = careers.match_key AND status <> 'ambiguous'
+"""
