@@ -8,7 +8,7 @@ becomes a tile of its own. A task sums its pairs into edges before it sends them
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import holds
@@ -75,29 +75,56 @@ def _pairs(members: DataFrame, keys: Sequence[str], large: DataFrame | None) ->
     )
 
 
+def appearances(rows: DataFrame, shape: Grouping, measure: str, order: Sequence[str]) -> DataFrame:
+    """The group, member, side and measure of each member's greatest row by ``order`` in a group."""
+    key = [shape.group, shape.member]
+    narrow = rows.select(*dict.fromkeys([*key, *order, shape.side, measure]))
+    return dedup_by_key(narrow, key, order).select(*key, shape.side, measure)
+
+
+def _by_way_of_meeting(pairs: DataFrame) -> GroupedData:
+    return pairs.groupBy("src", "dst", F.expr("(first.side = second.side) IS TRUE AS same_side"))
+
+
 def encounters(rows: DataFrame, shape: Grouping, measure: str, order: Sequence[str]) -> DataFrame:
     """Sum up how two members met, separately for meetings on the ``same_side`` and the others.
 
-    Of a member's rows in one group, the greatest by ``order`` counts. The result has ``src`` (the
-    greater id), ``dst``, ``same_side`` (false if either side is null), the number of ``groups``,
-    and each one's summed measure as ``src_total`` and ``dst_total``.
+    Only their ``appearances`` count. The result has ``src`` (the greater id), ``dst``,
+    ``same_side`` (false if either side is null) and the number of ``groups``. ``src_total`` and
+    ``dst_total`` sum each one's measure, and ``src_measured`` and ``dst_measured`` count where it
+    is not null.
     """
-    appearance = [shape.group, shape.member]
-    narrow = rows.select(*dict.fromkeys([*appearance, *order, shape.side, measure]))
-    members = (
-        dedup_by_key(narrow, appearance, order)
-        .select(*appearance, shape.side, measure, F.lit(True))
-        .toDF(shape.group, "id", "side", "measure", "fresh")
+    members = appearances(rows, shape, measure, order).withColumn("fresh", F.lit(True))
+    named = members.toDF(shape.group, "id", "side", "measure", "fresh")
+    return _by_way_of_meeting(_pairs(named, [shape.group], _large(rows, [shape.group], shape))).agg(
+        F.count("*").alias("groups"),
+        F.sum("first.measure").alias("src_total"),
+        F.sum("second.measure").alias("dst_total"),
+        F.count("first.measure").alias("src_measured"),
+        F.count("second.measure").alias("dst_measured"),
     )
-    return (
-        _pairs(members, [shape.group], _large(rows, [shape.group], shape))
-        .groupBy("src", "dst", F.expr("(first.side = second.side) IS TRUE").alias("same_side"))
-        .agg(
-            F.count("*").alias("groups"),
-            F.sum("first.measure").alias("src_total"),
-            F.sum("second.measure").alias("dst_total"),
-        )
+
+
+def encounter_changes(rows: DataFrame, shape: Grouping, measure: str) -> DataFrame:
+    """What has to be added to each figure of ``encounters`` when some groups are revised.
+
+    ``rows`` are the appearances of these groups, with the ``sign`` 1 if they are new, -1 if they
+    are taken back and 0 if they stay. Two that stay are never paired.
+    """
+    sign = F.col("sign").cast("long")
+    members = rows.select(shape.group, shape.member, shape.side, measure, sign, sign != 0)
+    named = members.toDF(shape.group, "id", "side", "measure", "sign", "fresh")
+    pairs = _pairs(named, [shape.group], _large(rows, [shape.group], shape))
+    figures = {"groups": "first.sign"}
+    for end in ("src", "dst"):
+        value = f"if(first.id = {end}, first.measure, second.measure)"
+        figures[f"{end}_total"] = f"first.sign * coalesce({value}, 0)"
+        figures[f"{end}_measured"] = f"nvl2({value}, first.sign, 0)"
+    # An old row and a new one never belong to the same version of their group.
+    changes = _by_way_of_meeting(pairs.where("first.sign * second.sign >= 0")).agg(
+        *[F.expr(f"sum({part}) AS {name}") for name, part in figures.items()]
     )
+    return changes.where(" OR ".join(f"{name} <> 0" for name in figures))
 
 
 def same_side_edges(

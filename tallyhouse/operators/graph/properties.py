@@ -26,6 +26,7 @@ def as_edges(
     target: tuple[str, str],
     kind: Column | str,
     properties: Properties = (),
+    keep: Properties = (),
 ) -> DataFrame:
     """One edge per row. Each end is given as its identifier column and its vertex type."""
     (subject_id, subject_type), (object_id, object_type) = source, target
@@ -36,6 +37,7 @@ def as_edges(
         F.lit(object_type).alias("object_type"),
         F.lit(kind).alias("edge_type"),
         json_object(*properties).alias("properties"),
+        *keep,
     )
 
 

@@ -4,9 +4,10 @@ from tallyhouse.plans.players.sql import SEASONS, states_of
 from tallyhouse.sources.raw import BOX_SCORE_COUNTS, SOURCE_COLUMNS
 
 
-def greatest_rows(table: str, key: str, first_by: tuple[str, ...] = ()) -> str:
-    """A subquery with the greatest row per key, comparing columns in table order."""
-    order = ", ".join(f'"{name}" DESC NULLS LAST' for name in [*first_by, *SOURCE_COLUMNS[table]])
+def greatest_rows(table: str, key: str, first_by: tuple[str, ...] = (), least: bool = False) -> str:
+    """A subquery with the greatest or the ``least`` row per key, comparing in table order."""
+    direction = "NULLS FIRST" if least else "DESC NULLS LAST"
+    order = ", ".join(f'"{name}" {direction}' for name in [*first_by, *SOURCE_COLUMNS[table]])
     return f"(FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
 
 

@@ -1,20 +1,26 @@
 """Loading the property graph."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import load_job
+from tallyhouse.operators.rows import dedup_by_key
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.graph.model import (
+    APPEARANCE_RANKING,
     EDGES,
     MEMBERSHIP_EDGE_TYPES,
     PLAYER_EDGE_TYPES,
     VERTEX_TYPES,
     VERTICES,
     membership_edges,
-    player_edges,
     read_vertices,
 )
+from tallyhouse.plans.graph.revisions import has_ledger, revise_player_edges
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Table, Warehouse
 
@@ -41,9 +47,52 @@ def graph_vertices_load(
 def graph_player_edges_load(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Store an edge for every two players who met, with the games and points of those meetings."""
-    rows = player_edges(read_source(spark, source, "game_details"))
-    return _replace_types(Warehouse(spark, warehouse).table(EDGES), rows, PLAYER_EDGE_TYPES)
+    """Store an edge for every two players who met, with the games and points of those meetings.
+
+    The source holds all games. Of those that an earlier load has paired, only changes are paired.
+    """
+    edges = Warehouse(spark, warehouse).table(EDGES)
+    revise_player_edges(edges, read_source(spark, source, "game_details"), all_games=True)
+    return edges.read(zip(PLAYER_EDGE_TYPES))
+
+
+def load_edges(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
+    """Update the player edges from a source with only new and revised games, each one whole."""
+    edges = Warehouse(spark, warehouse).table(EDGES)
+    revise_player_edges(edges, read_source(spark, source, "game_details"))
+    return edges.read(zip(PLAYER_EDGE_TYPES))
+
+
+@load_job
+def graph_edges_incremental_load(
+    spark: SparkSession, source: str, cutoff: date = date(2023, 1, 1), warehouse: str | None = None
+) -> DataFrame:
+    """Update the stored player edges from new and revised games, and tell what became of each edge.
+
+    Where none are stored, they start from the least version of the lines of games before
+    ``cutoff``.
+    """
+    details = read_source(spark, source, "game_details")
+    edges = Warehouse(spark, warehouse).table(EDGES)
+    if not has_ledger(edges):
+        games = read_source(spark, source, "games").where(F.col("game_date_est") < cutoff)
+        lines = details.select("game_id", "player_id", *APPEARANCE_RANKING)
+        early = lookup_join(lines, games.select("game_id"), ["game_id"], "left_semi")
+        provisional = materialize(dedup_by_key(early, ["game_id", "player_id"], least=True))
+        revise_player_edges(edges, provisional)
+
+    key = ["subject_identifier", "object_identifier", "edge_type"]
+
+    def state(name: str) -> DataFrame:
+        return edges.read(zip(PLAYER_EDGE_TYPES)).select(*key, F.col("properties").alias(name))
+
+    before = materialize(state("old"))
+    revise_player_edges(edges, details)
+    old, new = F.col("old"), F.col("new")
+    action = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(old == new, "kept")
+    figures = F.from_json(new, "num_games bigint, subject_points bigint, object_points bigint")
+    compared = before.join(state("new"), key, "full").withColumn("figures", figures)
+    return compared.select(*key, "figures.*", action.otherwise("updated").alias("action"))
 
 
 @load_job

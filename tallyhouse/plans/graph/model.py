@@ -1,12 +1,12 @@
 """The graph tables and how their rows derive from games, box scores and teams."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import distinct_values
-from tallyhouse.operators.graph.pairs import Grouping, encounters
+from tallyhouse.operators.graph.pairs import Grouping, appearances, encounters
 from tallyhouse.operators.graph.properties import as_edges, as_vertices
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.games.model import read_teams
@@ -45,6 +45,8 @@ EDGES = TableSpec(
         "object_type": VERTEX_TYPES,
         "edge_type": (*PLAYER_EDGE_TYPES, *MEMBERSHIP_EDGE_TYPES),
     },
+    # In how many of an edge's games each end has points. With none left, their sum is null again.
+    bookkeeping={"src_measured": "bigint", "dst_measured": "bigint"},
 )
 
 
@@ -87,10 +89,15 @@ def read_vertices(
     return union_all(builders[kind]() for kind in types)
 
 
-def player_edges(details: DataFrame) -> DataFrame:
-    """An edge for every two players and way they met, from the greater id to the smaller."""
+def game_appearances(details: DataFrame) -> DataFrame:
+    """All that player edges depend on: who counts in each game, for whom and with what points."""
+    return appearances(details, MEETINGS, "pts", APPEARANCE_RANKING)
+
+
+def meeting_edges(meetings: DataFrame, keep: Sequence[str] = tuple(EDGES.bookkeeping)) -> DataFrame:
+    """The ``encounters`` of players as edges, with some of their own columns to ``keep``."""
     return as_edges(
-        encounters(details, MEETINGS, "pts", APPEARANCE_RANKING),
+        meetings,
         ("src", "player"),
         ("dst", "player"),
         F.when(F.col("same_side"), "shares_team").otherwise("plays_against"),
@@ -99,9 +106,15 @@ def player_edges(details: DataFrame) -> DataFrame:
             F.col("src_total").alias("subject_points"),
             F.col("dst_total").alias("object_points"),
         ],
+        keep,
     )
 
 
+def player_edges(details: DataFrame) -> DataFrame:
+    """An edge for every two players and way they met, from the greater id to the smaller."""
+    return meeting_edges(encounters(details, MEETINGS, "pts", APPEARANCE_RANKING))
+
+
 def membership_edges(details: DataFrame) -> DataFrame:
     """An edge from each player to every game they are listed in and team they are listed for."""
     return union_all(
@@ -110,6 +123,7 @@ def membership_edges(details: DataFrame) -> DataFrame:
             ("player_id", "player"),
             (f"{target}_id", target),
             edge_type,
+            keep=[F.lit(None).alias(name) for name in EDGES.bookkeeping],
         )
         for edge_type, target in MEMBERSHIP_EDGE_TYPES.items()
     )

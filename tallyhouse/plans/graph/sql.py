@@ -11,17 +11,21 @@ totals AS (
 
 _APPEARANCES = f"appearances AS {greatest_rows('game_details', 'game_id, player_id', ('pts',))}"
 
-_MEETINGS = f"""{_APPEARANCES},
-meetings AS (
+
+def _meetings_of(appearances: str) -> str:
+    return f"""(
     SELECT a.player_id AS src, b.player_id AS dst,
            if(a.team_abbreviation = b.team_abbreviation, 'shares_team', 'plays_against') AS kind,
            count(*) AS num_games, sum(a.pts)::BIGINT AS subject_points,
            sum(b.pts)::BIGINT AS object_points
-    FROM appearances AS a JOIN appearances AS b USING (game_id)
+    FROM {appearances} AS a JOIN {appearances} AS b USING (game_id)
     WHERE a.player_id > b.player_id
     GROUP BY ALL
 )"""
 
+
+_MEETINGS = f"{_APPEARANCES}, meetings AS {_meetings_of('appearances')}"
+
 TEAMMATES = """
 players AS (SELECT DISTINCT player_id FROM game_details),
 listed AS (SELECT DISTINCT game_id, team_id, player_id FROM game_details),
@@ -65,6 +69,21 @@ SELECT src::VARCHAR AS subject_identifier, 'player' AS subject_type,
 FROM meetings
 """
 
+GRAPH_EDGES_INCREMENTAL_LOAD = f"""
+WITH {_MEETINGS},
+provisional AS (
+    FROM {greatest_rows("game_details", "game_id, player_id", ("pts",), least=True)}
+    WHERE game_id IN (SELECT game_id FROM games WHERE game_date_est < '2023-01-01')
+)
+SELECT src::VARCHAR AS subject_identifier, dst::VARCHAR AS object_identifier, kind AS edge_type,
+       new.num_games, new.subject_points, new.object_points,
+       CASE WHEN old.num_games IS NULL THEN 'inserted'
+            WHEN new.num_games IS NULL THEN 'deleted'
+            WHEN old IS DISTINCT FROM new THEN 'updated'
+            ELSE 'kept' END AS action
+FROM {_meetings_of("provisional")} AS old FULL JOIN meetings AS new USING (src, dst, kind)
+"""
+
 GRAPH_MEMBERSHIP_EDGES_LOAD = """
 SELECT player_id::VARCHAR AS subject_identifier, 'player' AS subject_type,
        game_id::VARCHAR AS object_identifier, 'game' AS object_type, 'plays_in' AS edge_type,
