@@ -4,6 +4,7 @@ Operators take activity as rows of a key and a ``date``, in any number of copies
 to distinct days before grouping by key, so the busiest key is no larger than the calendar.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -64,6 +65,20 @@ def merge_datelists(stored: DataFrame, additions: DataFrame, key: str) -> DataFr
     return stored.join(added, key, "full").select(key, merged)
 
 
+def replace_days(
+    snapshot: DataFrame, activity: DataFrame, key: str, days: Sequence[date], as_of: date
+) -> DataFrame:
+    """The snapshot of ``as_of``, with ``days`` as ``activity`` has them and the others as stored.
+
+    Any later ``snapshot`` will do as well as that day's own, since it holds all earlier dates.
+    """
+    others = F.array_except("dates_active", F.lit(list(days)).cast("array<date>"))
+    kept = snapshot.withColumn("dates_active", F.filter(others, lambda day: day <= as_of))
+    arrived = activity.where(F.col("date").isin([day for day in days if day <= as_of]))
+    merged = merge_datelists(kept, datelists(arrived, key), key)
+    return merged.where(F.size("dates_active") > 0).withColumn("date", F.lit(as_of))
+
+
 def activity_flags(snapshot: DataFrame, key: str, include_today: bool = True) -> DataFrame:
     """Pack the last 31 days into a mask and read monthly, weekly and daily activity from it.
 

@@ -49,24 +49,26 @@ def metric_array_step(
     key: str,
     metric: str,
     day: date,
-    since: date | None = None,
+    days: Sequence[date] = (),
 ) -> DataFrame:
     """One month of one metric, with the slot of ``day`` set to the sum of that day's ``value``.
 
-    With ``since``, so are the month's slots from that day on. All arrays come out equally long. If
-    an old day is loaded again, the later slots stay.
+    With ``days`` of that month, their slots are set instead, and ``day`` is only how far the arrays
+    have to reach. All come out equally long. If an old day is loaded again, the later slots stay.
     """
-    first, month = max(since or day, day.replace(day=1)), F.lit(day.replace(day=1))
+    days, month = list(days or [day]), F.lit(day.replace(day=1))
     arrays = stored.where((F.col("month_start") == month) & (F.col("metric_name") == metric))
     stored_length = arrays.agg(F.max(F.array_size("metric_array"))).scalar()
     slots = F.sequence(F.lit(1), F.greatest(stored_length, F.lit(day.day)))
 
     def value(slot: Column) -> Column:
-        new = F.when(slot.between(first.day, day.day), element(F.col("_new"), slot - first.day + 1))
+        place = F.array_position(F.lit([each.day for each in days]), slot).cast("int")
+        new = F.when(place > 0, element(F.col("_new"), place))
         return F.coalesce(new.otherwise(element(F.col("metric_array"), slot)), F.lit(0.0))
 
-    sums = [f"sum(if(day(date) = {slot}, value, NULL))" for slot in range(first.day, day.day + 1)]
-    loaded = amounts.where(F.col("date").between(first, day)).groupBy(key)
+    sums = [f"sum(if(day(date) = {each.day}, value, NULL))" for each in days]
+    wanted = F.col("date").between(min(days), max(days)) & F.col("date").isin(days)
+    loaded = amounts.where(wanted).groupBy(key)
     joined = arrays.join(loaded.agg(F.array(*map(F.expr, sums)).alias("_new")), key, "full")
     return joined.withColumn("_slots", slots).select(
         key,

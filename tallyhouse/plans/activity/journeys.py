@@ -1,6 +1,7 @@
 """Clean hits, and the sessions and funnels that they form."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tallyhouse.plans.activity.model import read_hits
 from tallyhouse.scratch import materialize, materialize_and_count
 from tallyhouse.sources.raw import SOURCE_COLUMNS, read_source
 from tallyhouse.sources.tables import TableSpec, Warehouse
+from tallyhouse.spans import Spans
 
 # Rows that agree in all of these are deliveries of one hit.
 HIT_FIELDS = ("user_id", "event_time", "host", "url", "referrer")
@@ -68,11 +70,20 @@ def _deliveries(events: DataFrame) -> DataFrame:
     return copies.withColumns(derived).select(*HIT_FACT.columns)
 
 
-def _add_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Count deliveries into their hits, except those within the times that a hit has counted."""
+def _receipt_spans(events: DataFrame) -> Spans:
+    """For each date of receipt, the microseconds from its first row to its last."""
+    time = microseconds(F.col("received_at"))
+    days = events.groupBy(F.to_date("received_at")).agg(F.min(time), F.max(time))
+    return Spans.covering(span for _, *span in days.collect())
+
+
+def _add_deliveries(stored: DataFrame, deliveries: DataFrame, loaded: Spans) -> DataFrame:
+    """Count deliveries into their hits, except those that a hit has from a ``loaded`` span."""
     counted = stored.selectExpr("hit_id", "first_received_at AS since", "last_received_at AS until")
-    known = F.col("first_received_at").between(F.col("since"), F.col("until")).eqNullSafe(True)
-    unseen = deliveries.join(counted, "hit_id", "left").where(~known).select(*stored.columns)
+    received = F.col("first_received_at")
+    known = received.between(F.col("since"), F.col("until")) & loaded.holds(microseconds(received))
+    compared = deliveries.join(counted, "hit_id", "left")
+    unseen = compared.where(~known.eqNullSafe(True)).select(*stored.columns)
     totals = {"first_received_at": F.min, "last_received_at": F.max, "m_deliveries": F.sum}
     hits = stored.unionByName(unseen).groupBy(stored.drop(*totals).columns)
     return hits.agg(*[total(name).alias(name) for name, total in totals.items()])
@@ -81,15 +92,21 @@ def _add_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
 def load_hits(events: DataFrame, warehouse: Warehouse) -> None:
     """Merge newly received rows into the hit fact, and set those without a time aside.
 
-    Each load must hold all rows of the span of ``received_at`` that it covers. Spans may overlap,
-    so loading the same rows again changes nothing.
+    On each date of receipt, a load must hold all rows between its first and its last. The fact
+    records these spans, so loads may come in any order, and may overlap without counting twice.
     """
     timed, rejects = F.isnotnull("event_time"), warehouse.table(REJECTED_HITS)
     unusable = events.where(~timed).withColumn("reject_reason", F.lit("no_event_time"))
     unlisted, count = materialize_and_count(unusable.exceptAll(rejects.read()))
     if count:
         rejects.append(unlisted)
-    warehouse.table(HIT_FACT).merge(materialize(_deliveries(events.where(timed))), _add_deliveries)
+    fact, arriving = warehouse.table(HIT_FACT), _receipt_spans(events)
+    loaded = Spans.from_text(fact.progress.get("received", []), int)
+    fact.merge(
+        materialize(_deliveries(events.where(timed))),
+        partial(_add_deliveries, loaded=arriving & loaded),
+        {"received": (loaded | arriving).as_text()},
+    )
 
 
 @load_job

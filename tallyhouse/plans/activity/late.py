@@ -1,5 +1,6 @@
 """Hits that reach the warehouse after their day has been loaded."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -10,36 +11,74 @@ from tallyhouse.catalog import load_job
 from tallyhouse.functions.arrays import array_total, concat_arrays
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.datelist import datelists, merge_datelists
-from tallyhouse.operators.metric_arrays import monthly_arrays, overlay_slots
-from tallyhouse.plans.activity.loads import start_datelists, start_metric, stored_days
+from tallyhouse.operators.metric_arrays import arrays_to_daily, monthly_arrays, overlay_slots
+from tallyhouse.operators.quality import require_none
+from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.activity.model import (
     ARRAY_METRICS,
     AS_OF,
+    METRICS,
     SITE_HITS,
     USERS_CUMULATED,
     loaded_metrics,
+    metric_amounts,
     read_hits,
     with_text_ids,
 )
+from tallyhouse.plans.activity.steps import require_measures, start_tables
 from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
+from tallyhouse.sources.coverage import periods_in, snapshot_periods
 from tallyhouse.sources.tables import LoadOrderError, Table, Warehouse
+from tallyhouse.spans import Spans
 
+USER_DAY = ["user_id", "date"]
 
-def merge_recounts(arrays: Table, users: Table, recounts: DataFrame, as_of: date) -> None:
-    """Bring the hit arrays and the date lists of ``as_of`` up to date for some users and days.
 
-    ``recounts`` holds the full ``value`` of each ``user_id`` and ``date`` that had a late hit.
-    Slots are set to it and not increased, so merging the same days again changes nothing.
-    ``as_of`` must be the last day loaded, as that is the snapshot from which the next one grows.
+def _require_whole_days(arrays: Table, counts: DataFrame, days: Spans) -> None:
+    """Raise if any user has more hits stored on one of these days than ``counts`` knows of."""
+    months = arrays.read([day.replace(day=1), SITE_HITS] for day in days)
+    slots = arrays_to_daily(months, ["user_id"]).withColumnRenamed("value", "stored")
+    compared = slots.where(days.holds(F.col("date")) & (F.col("stored") > 0)).join(
+        counts.select(*USER_DAY, F.col("value").alias("offered")), USER_DAY, "left"
+    )
+    unexplained = compared.where("stored > coalesce(offered, 0)")
+    require_none(unexplained, "the source lacks stored hits of the days that it would count anew")
+
+
+def merge_recounts(
+    arrays: Table,
+    users: Table,
+    hits: DataFrame,
+    counts: DataFrame,
+    as_of: date,
+    measures: Mapping[str, str] = METRICS,
+) -> None:
+    """Measure anew, for every stored metric and the date lists, each user's days with a late hit.
+
+    ``counts`` has the ``value`` and the ``late`` part of the ``hits`` per user and day. Slots are
+    set and not increased, so merging again changes nothing. That needs all hits of these days, and
+    a source that cannot explain what is stored for them is refused. ``as_of`` must be the last day
+    loaded, as that is the snapshot from which the next one grows.
     """
-    reached = [loaded_metrics(arrays).get(SITE_HITS, date.min), *stored_days(users)[-1:]]
+    metrics = loaded_metrics(arrays)
+    reached = [metrics.get(SITE_HITS, date.min), *snapshot_periods(users)[-1:]]
     if max(reached) > as_of:
         raise LoadOrderError(f"late hits cannot be merged as of {as_of}: later days are loaded")
     if min(reached) < as_of:
         raise LoadOrderError(f"late hits cannot be merged before {as_of} has been loaded")
-    patches = materialize(monthly_arrays(recounts, "user_id", SITE_HITS, as_of, idle=None))
-    days = datelists(with_text_ids(recounts.where(F.col("date") <= as_of)), "user_id")
+    require_measures(metrics, measures)
+    recounts = counts.where((F.col("late") > 0) & (F.col("date") <= as_of))
+    _require_whole_days(arrays, counts, periods_in(recounts, "date", Spans.through(as_of)))
+
+    def patch(metric: str) -> DataFrame:
+        amounts = recounts
+        if metric != SITE_HITS:
+            amounts = metric_amounts(hits, metric, measures).join(recounts, USER_DAY, "left_semi")
+        return monthly_arrays(amounts, "user_id", metric, metrics[metric], idle=None)
+
+    patches = materialize(union_all(map(patch, metrics)))
+    days = datelists(with_text_ids(recounts), "user_id")
     merged = merge_datelists(users.partition(as_of), days, "user_id")
     lists = merged.withColumn("date", F.lit(as_of))
     concurrently(
@@ -62,32 +101,31 @@ def _state(arrays: Table, users: Table, as_of: date, age: str) -> DataFrame:
 
 @load_job
 def late_events_restatement(
-    spark: SparkSession, source: str, as_of: date = AS_OF, warehouse: str | None = None
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    measures: Mapping[str, str] = METRICS,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Merge late hits into the stored arrays and date lists, and show what that changed.
 
     A hit is late if it was received on a later date than it happened. Tables that are not stored
     yet are first loaded as the daily runs would have left them, from the hits that were on time.
-    A day with a late hit is counted anew, so the source must hold all hits of that day.
+    A day with a late hit is counted anew, so a source without all hits of that day is refused.
     """
     tables = Warehouse(spark, warehouse)
     arrays, users = tables.table(ARRAY_METRICS), tables.table(USERS_CUMULATED)
-    is_late = F.to_date("received_at") > F.col("date")
+    hits, is_late = read_hits(spark, source), F.to_date("received_at") > F.col("date")
     days = materialize(
-        read_hits(spark, source)
-        .where(F.col("date") <= as_of)
-        .groupBy("user_id", "date")
+        hits.where(F.col("date") <= as_of)
+        .groupBy(USER_DAY)
         .agg(F.count("*").alias("value"), F.count_if(is_late).alias("late"))
     )
     on_time = days.where("value > late").withColumn("value", F.expr("value - late"))
-    concurrently(
-        spark,
-        lambda: start_metric(arrays, on_time, SITE_HITS, as_of),
-        lambda: start_datelists(users, on_time, as_of),
-    )
+    start_tables(users, arrays, on_time, as_of)
 
     before = materialize(_state(arrays, users, as_of, "old"))
-    merge_recounts(arrays, users, days.where("late > 0"), as_of)
+    merge_recounts(arrays, users, hits, days, as_of, measures)
     after = _state(arrays, users, as_of, "new")
 
     gained = array_total(F.col("new_array")) - array_total(concat_arrays(F.col("old_array")))

@@ -5,23 +5,17 @@ from the stored rows and reads the days that these lack, so its source need hold
 """
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import load_job
-from tallyhouse.operators.datelist import (
-    datelist_backfill,
-    datelist_snapshot,
-    datelist_step,
-    datelists,
-    merge_datelists,
-)
+from tallyhouse.operators.datelist import datelist_backfill
 from tallyhouse.operators.layout import clustered
-from tallyhouse.operators.metric_arrays import array_lengths, metric_array_step, monthly_arrays
-from tallyhouse.operators.quality import require_none
+from tallyhouse.operators.metric_arrays import monthly_arrays
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.activity.model import (
     ARRAY_METRICS,
@@ -36,11 +30,27 @@ from tallyhouse.plans.activity.model import (
     read_hits,
     with_text_ids,
 )
-from tallyhouse.session import concurrently
+from tallyhouse.plans.activity.steps import (
+    ONE_DAY,
+    advance_datelists,
+    advance_metric,
+    advance_metrics,
+    rebuild_metric,
+    require_full_arrays,
+    start_datelists,
+    start_metric,
+    start_tables,
+)
+from tallyhouse.sources.coverage import (
+    Coverage,
+    backfill_progress,
+    coverage_of,
+    require_loaded,
+    snapshot_periods,
+)
 from tallyhouse.sources.raw import check_sources
 from tallyhouse.sources.tables import LoadOrderError, Table, Warehouse
-
-ONE_DAY = timedelta(days=1)
+from tallyhouse.spans import Spans
 
 FIRST_METRICS = {
     SITE_HITS: date(2023, 1, 16),
@@ -52,102 +62,15 @@ FIRST_METRICS = {
 Write = tuple[str, date]
 
 
-def stored_days(users: Table) -> list[date]:
-    """The days that have a snapshot, oldest first."""
-    return [date.fromisoformat(day) for (day,) in users.partitions]
-
-
-def start_datelists(users: Table, hits: DataFrame, day: date) -> None:
-    """Build a day's date lists from all history, if the table has no snapshot at all."""
-    if not users.partitions:
-        users.replace_partitions(datelist_snapshot(with_text_ids(hits), "user_id", day), [[day]])
-
-
-def _merge_days(users: Table, hits: DataFrame, base: date, day: date) -> None:
-    """Store the date lists of ``base``, with the days of ``hits`` added, as those of ``day``."""
-    additions = datelists(with_text_ids(hits), "user_id")
-    merged = merge_datelists(users.partition(base), additions, "user_id")
-    users.replace_partitions(merged.withColumn("date", F.lit(day)), [[day]], in_buckets=True)
-
-
-def advance_datelists(users: Table, hits: DataFrame, day: date, previous: date) -> None:
-    """Store a day's date lists, made from the stored ``previous`` ones and the hits since then.
-
-    A day that was skipped and comes now first takes its place in the snapshots after it.
-    """
-    stored, dated = users.partition(previous), F.col("date")
-    if not users.has_partition(day):
-        for later in (snapshot for snapshot in stored_days(users) if snapshot > day):
-            _merge_days(users, hits.where(dated == day), later, later)
-    if previous < day - ONE_DAY:
-        _merge_days(users, hits.where(dated.between(previous + ONE_DAY, day)), previous, day)
-    else:
-        snapshot = datelist_step(stored, with_text_ids(hits), "user_id", day)
-        users.replace_partitions(snapshot, [[day]], in_buckets=True)
-
-
-def _stored_months(arrays: Table, metric: str) -> list[tuple[str, str]]:
-    return [(month, name) for month, name in arrays.partitions if name == metric]
-
-
-def rebuild_metric(arrays: Table, amounts: DataFrame, metric: str, through: date) -> None:
-    """Store one metric's arrays up to a day from all its ``amounts``. Others are not touched."""
-    rows = monthly_arrays(amounts, "user_id", metric, through)
-    progress = metric_progress(loaded_metrics(arrays) | {metric: through})
-    arrays.replace_partitions(rows, _stored_months(arrays, metric), progress)
-
-
-def start_metric(arrays: Table, amounts: DataFrame, metric: str, through: date) -> None:
-    """Build a metric from all history, if nothing of it has ever been stored."""
-    if metric not in loaded_metrics(arrays) and not _stored_months(arrays, metric):
-        rebuild_metric(arrays, amounts, metric, through)
-
-
-def advance_metric(arrays: Table, amounts: DataFrame, metric: str, day: date) -> None:
-    """Set a stored metric's slot of ``day``, and those of any days skipped before it.
-
-    Only the months of these days are read and rewritten.
-    """
-    loaded = loaded_metrics(arrays)
-    if metric not in loaded:
-        raise LoadOrderError(f"no batch load has stored {metric} in {arrays.spec.name}")
-    first = min(loaded[metric] + ONE_DAY, day)
-    last_days = {each.replace(day=1): each for each in _days(first, day)}
-    months = [[month, metric] for month in last_days]
-    updated = union_all(
-        metric_array_step(arrays.read(months), amounts, "user_id", metric, last, since=first)
-        for last in last_days.values()
-    )
-    progress = metric_progress(loaded | {metric: max(day, loaded[metric])})
-    arrays.replace_partitions(updated, months, progress)
-
-
-def advance_metrics(
-    arrays: Table, hits: DataFrame, day: date, measures: Mapping[str, str] = METRICS
-) -> list[str]:
-    """Bring every stored metric that is behind up to ``day``, and name these metrics."""
-    loaded = loaded_metrics(arrays)
-    if not loaded:
-        raise LoadOrderError(f"no batch load has stored a metric in {arrays.spec.name}")
-    behind = [metric for metric, through in loaded.items() if through < day]
-    if unknown := [metric for metric in behind if metric not in measures]:
-        raise LoadOrderError(f"no measure is given for the stored {', '.join(unknown)}")
-    for metric in behind:
-        advance_metric(arrays, metric_amounts(hits, metric, measures), metric, day)
-    return behind
-
-
-def require_full_arrays(arrays: Table, since: date) -> None:
-    """Raise unless each array from the month of ``since`` on has a slot per day that is loaded."""
-    bookmarks = [F.lit(part) for entry in loaded_metrics(arrays).items() for part in entry]
-    end = F.least(F.last_day("month_start"), F.create_map(*bookmarks)[F.col("metric_name")])
-    recent = arrays.read().where(F.col("month_start") >= since.replace(day=1))
-    lengths = array_lengths(recent, ["metric_name", "month_start"])
-    require_none(lengths.where(F.col("array_length") != F.day(end)), "arrays have wrong lengths")
-
-
-def _days(first: date, last: date) -> list[date]:
-    return [first + ONE_DAY * offset for offset in range((last - first).days + 1)]
+def _load_datelists(users: Table, hits: DataFrame, day: date) -> bool:
+    """Store a day's date lists if the table lacks that day or its snapshot, and tell if it did."""
+    stored = snapshot_periods(users)
+    passed_over = day not in stored and day > min(stored, default=day)
+    if not passed_over and not coverage_of(users).due(Spans.of(day), hits, "date"):
+        return False
+    require_loaded(users, day - ONE_DAY)
+    advance_datelists(users, hits, Spans.of(day))
+    return True
 
 
 def load_days(
@@ -163,25 +86,23 @@ def load_days(
     """Load each day into ``users_cumulated`` and then ``array_metrics``. Returns the writes made.
 
     Whatever the tables hold already is skipped, so a stopped run is resumed by starting it again.
-    Every stored metric is advanced. A day without its predecessor is refused, but ``bootstrap``
-    lets an empty table start from all history. ``stop_after`` pauses the run after that write.
+    Every stored metric is advanced, and a day that was skipped takes its place in what came after.
+    A day without its predecessor is refused, but ``bootstrap`` lets an empty table start from all
+    history. ``stop_after`` pauses the run after that write.
     """
     check_sources(spark, source, ["web_events"])
     hits, tables = read_hits(spark, source), Warehouse(spark, warehouse)
     users, arrays = tables.table(USERS_CUMULATED), tables.table(ARRAY_METRICS)
     if bootstrap:
-        amounts = metric_amounts(hits, SITE_HITS)
-        concurrently(
-            spark,
-            lambda: start_datelists(users, hits, first - ONE_DAY),
-            lambda: start_metric(arrays, amounts, SITE_HITS, first - ONE_DAY),
-        )
+        start_tables(users, arrays, metric_amounts(hits, SITE_HITS), first - ONE_DAY)
 
+    loads = {
+        users: partial(_load_datelists, users, hits),
+        arrays: lambda day: advance_metrics(arrays, hits, Spans.of(day), measures),
+    }
     written: list[Write] = []
-    for day, table in product(_days(first, last), (users, arrays)):
-        if table is users and not users.has_partition(day):
-            advance_datelists(users, hits, day, day - ONE_DAY)
-        elif table is users or not advance_metrics(arrays, hits, day, measures):
+    for day, table in product(Spans.between(first, last), loads):
+        if not loads[table](day):
             continue
         written.append((table.spec.name, day))
         if written[-1] == stop_after:
@@ -195,12 +116,14 @@ def users_cumulated_daily_load(
 ) -> DataFrame:
     """Add one day of hits to the stored lists of each user's active dates.
 
-    After a gap, the latest snapshot before it is carried forward with the hits since then.
+    After a gap, the latest snapshot is carried forward with the hits since then. A day that comes
+    late takes its place in the snapshots after it.
     """
     hits, users = read_hits(spark, source), Warehouse(spark, warehouse).table(USERS_CUMULATED)
     start_datelists(users, hits, day - ONE_DAY)
-    previous = max((stored for stored in stored_days(users) if stored < day), default=day - ONE_DAY)
-    advance_datelists(users, hits, day, previous)
+    if day < (first := snapshot_periods(users)[0]):
+        raise LoadOrderError(f"the snapshots of {users.spec.name} start on {first}")
+    advance_datelists(users, hits, Spans.of(day))
     return users.partition(day)
 
 
@@ -213,9 +136,10 @@ def users_cumulated_backfill(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Build and store the daily date-list snapshots of a whole range of days in one pass."""
-    users = Warehouse(spark, warehouse).table(USERS_CUMULATED)
-    snapshots = datelist_backfill(with_text_ids(read_hits(spark, source)), "user_id", first, last)
-    users.replace_partitions(clustered(snapshots, ["date"]), [[last]])
+    hits, users = read_hits(spark, source), Warehouse(spark, warehouse).table(USERS_CUMULATED)
+    snapshots = datelist_backfill(with_text_ids(hits), "user_id", first, last)
+    progress = partial(backfill_progress, users, hits, "date", Spans.between(first, last))
+    users.replace_partitions(clustered(snapshots, ["date"]), [[last]], progress)
     return users.read().where(F.col("date").between(first, last))
 
 
@@ -227,7 +151,7 @@ def array_metrics_daily_upsert(
     amounts = metric_amounts(read_hits(spark, source), SITE_HITS)
     arrays = Warehouse(spark, warehouse).table(ARRAY_METRICS)
     start_metric(arrays, amounts, SITE_HITS, day - ONE_DAY)
-    advance_metric(arrays, amounts, SITE_HITS, day)
+    advance_metric(arrays, amounts, SITE_HITS, Spans.of(day))
     return arrays.read()
 
 
@@ -258,7 +182,7 @@ def array_metrics_add_metric(
     for name in (SITE_HITS, metric):
         start_metric(arrays, metric_amounts(hits, name), name, as_of)
     if loaded_metrics(arrays).get(metric, date.min) < as_of:
-        advance_metric(arrays, metric_amounts(hits, metric), metric, as_of)
+        advance_metric(arrays, metric_amounts(hits, metric), metric, Spans.of(as_of))
     return arrays.read()
 
 
@@ -282,9 +206,11 @@ def array_metrics_advance_all(
             monthly_arrays(metric_amounts(hits, metric, measures), "user_id", metric, through)
             for metric, through in start.items()
         )
-        arrays.overwrite(rows, metric_progress(start))
+        history = Coverage.of_history(hits, "date", max(start.values()))
+        coverage = {metric: history.through(through) for metric, through in start.items()}
+        arrays.overwrite(rows, metric_progress(coverage))
     oldest = min(loaded_metrics(arrays).values(), default=day)
-    advance_metrics(arrays, hits, day, measures)
+    advance_metrics(arrays, hits, Spans.of(day), measures)
     require_full_arrays(arrays, oldest)
     return arrays.read()
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.calendar import time_bounds
 from tallyhouse.operators.metric_arrays import daily_metric, monthly_arrays
+from tallyhouse.sources.coverage import Coverage
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Progress, Table, TableSpec
 
@@ -46,15 +47,20 @@ ARRAY_METRICS = TableSpec(
 )
 
 
-def loaded_metrics(arrays: Table) -> dict[str, date]:
-    """Each metric that batch loads have stored, with the last day that they have reached."""
-    bookmarks = arrays.progress.get("loaded_through", {})
-    return {metric: date.fromisoformat(day) for metric, day in bookmarks.items()}
+def metric_coverage(arrays: Table) -> dict[str, Coverage]:
+    """Each metric that batch loads have stored, with the days that it really holds."""
+    records = arrays.progress.get("metrics", {})
+    return {name: Coverage.from_text(days, date.fromisoformat) for name, days in records.items()}
+
 
+def metric_progress(coverage: Mapping[str, Coverage]) -> Progress:
+    """The bookmark from which ``metric_coverage`` gives ``coverage``."""
+    return {"metrics": {metric: days.as_text() for metric, days in coverage.items()}}
 
-def metric_progress(loaded: Mapping[str, date]) -> Progress:
-    """The bookmarks from which ``loaded_metrics`` gives ``loaded``."""
-    return {"loaded_through": {metric: str(day) for metric, day in loaded.items()}}
+
+def loaded_metrics(arrays: Table) -> dict[str, date]:
+    """Each metric that batch loads have stored, with the last day that they have reached."""
+    return {metric: days.loaded.last for metric, days in metric_coverage(arrays).items()}
 
 
 def dated_hits(events: DataFrame) -> DataFrame:

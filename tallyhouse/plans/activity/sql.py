@@ -297,3 +297,16 @@ FROM (
 )
 GROUP BY ALL
 """
+
+DAILY_GAP_REPAIR = f"""
+WITH {DAILY},
+stages(stage, skipped) AS (VALUES ('gaps', [DATE '2023-01-15', DATE '2023-01-18']), ('filled', [])),
+calendar AS (SELECT *, {spine("DATE '2023-01-15'", "DATE '2023-01-19'")} AS date FROM stages)
+SELECT stage, date, NOT list_contains(skipped, date) AS is_loaded,
+       coalesce(sum(hits) FILTER (day = date), 0)::BIGINT AS site_hits,
+       count(*) FILTER (day = date) AS active_users,
+       if(is_loaded, count(DISTINCT user_id), NULL) AS snapshot_users,
+       if(is_loaded, count(day), NULL) AS listed_dates
+FROM calendar LEFT JOIN daily ON day <= date AND NOT list_contains(skipped, day)
+GROUP BY stage, date, skipped
+"""

@@ -24,6 +24,7 @@ from tallyhouse.plans.activity.model import (
 from tallyhouse.plans.games.model import GAME_FACT, best_lines, game_fact
 from tallyhouse.plans.graph.loads import read_vertices
 from tallyhouse.plans.graph.model import EDGES, VERTICES, membership_edges, player_edges
+from tallyhouse.plans.graph.revisions import open_ledger
 from tallyhouse.plans.players.model import (
     CAREER,
     LAST_SEASON,
@@ -35,6 +36,7 @@ from tallyhouse.plans.players.model import (
     read_seasons,
 )
 from tallyhouse.session import concurrently
+from tallyhouse.sources.coverage import Coverage
 from tallyhouse.sources.raw import check_sources, read_source
 from tallyhouse.sources.tables import Table, TableSpec, Warehouse
 
@@ -64,16 +66,27 @@ def build_warehouse(
 
     Nothing is published until every table has been written and has passed its checks, so a build
     that fails before then leaves the warehouse as it was. The tables are then published one after
-    another: a stop in that moment leaves each whole, but some old and some new until the next run.
+    another. After a stop in that moment some are old and some new until the next run, and one may
+    be missing from its folder; ``Warehouse.stored`` still reads each of them whole.
     """
     check_sources(spark, source, INPUTS)
     target = Warehouse(spark, warehouse)
     contents = _contents(spark, source, last_season, last_day)
     loads = {target.table(spec): rows for spec, rows in contents}
     staged = concurrently(spark, *[partial(table.stage, rows) for table, rows in loads.items()])
+    seasons, days, ledger = concurrently(
+        spark,
+        partial(Coverage.of_history, read_seasons(spark, source), "season", last_season),
+        partial(Coverage.of_history, read_hits(spark, source), "date", last_day),
+        partial(open_ledger, target.table(EDGES), read_source(spark, source, "game_details")),
+    )
     progress = {
-        PLAYERS.name: attribute_progress(CAREER),
-        ARRAY_METRICS.name: metric_progress({SITE_HITS: last_day}),
+        PLAYERS.name: {**attribute_progress(CAREER), **seasons.as_progress()},
+        PLAYER_SCD.name: seasons.as_progress(),
+        EDGES.name: ledger,
+        GAME_FACT.name: {"load_no": 1},
+        USERS_CUMULATED.name: days.as_progress(),
+        ARRAY_METRICS.name: metric_progress({SITE_HITS: days}),
     }
     for table, load in zip(loads, staged):
         table.publish(load, progress.get(table.spec.name))

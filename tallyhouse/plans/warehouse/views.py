@@ -49,7 +49,7 @@ def register_tables(
 ) -> None:
     """Name the stored tables, and the view ``player_totals``, in a database of Spark's catalog.
 
-    No file is written. Call this in a new session, and again after loads or drops.
+    No file is written. Once per catalog is enough, as loads and drops keep the names right.
     """
     tables = Warehouse(spark, warehouse)
     for spec in specs:
@@ -67,7 +67,6 @@ def register_tables(
 def _inventory(tables: Warehouse, database: str, specs: Sequence[TableSpec]) -> DataFrame:
     """What an outside reader finds under each name, and in the files of each table's folder."""
     spark, unknown = tables.spark, F.lit(None).cast("long")
-    register_tables(spark, tables.folder, database, specs)
 
     def by_name(name: str) -> DataFrame:
         if spark.catalog.tableExists(f"{database}.{name}"):
@@ -101,12 +100,14 @@ def warehouse_publish(
     """Publish three tables and a view, and show what readers find before and after maintenance.
 
     The maintenance reloads the fact, has a load with repeated keys refused, and drops one table.
+    The names are registered only once, before it.
     """
     tables = Warehouse(spark, warehouse)
     specs = {spec.name: spec for spec in (PLAYERS, GAME_FACT, ARRAY_METRICS)}
     dropped = tables.table(specs[drop])
     loads = (players_snapshot_backfill, game_fact_load, array_metrics_backfill)
     concurrently(spark, *[partial(load, spark, source, warehouse=tables.folder) for load in loads])
+    register_tables(spark, tables.folder, database, list(specs.values()))
     published = _inventory(tables, database, list(specs.values()))
 
     game_fact_load(spark, source, warehouse=tables.folder)
@@ -114,5 +115,7 @@ def warehouse_publish(
     with suppress(DataQualityError):
         arrays.replace_partitions(arrays.read().union(arrays.read()))
     dropped.drop()
+    if dropped.spec is GAME_FACT:
+        spark.sql(f"DROP VIEW {database}.{PLAYER_TOTALS}")
     maintained = _inventory(tables, database, list(specs.values()))
     return union_labelled({"published": published, "maintained": maintained}, "stage")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from tallyhouse.filesystem import FileSystem
 from tallyhouse.operators.quality import DataQualityError
 from tallyhouse.operators.rows import upsert
+from tallyhouse.plans.warehouse.upkeep import list_retired
 from tallyhouse.sources import publishing
+from tallyhouse.sources.bucketed import declare_table
 from tallyhouse.sources.tables import LoadOrderError, TableSpec, Warehouse
 from tests.support import assert_same_rows, data_files, plan_of
 
@@ -98,10 +100,12 @@ def test_a_restart_finishes_a_load_that_was_moving_in(
     monkeypatch.setattr(FileSystem, "move", crash_or_move)
     with pytest.raises(RuntimeError, match="power cut"):
         table.replace_partitions(pets(("north", 7, "dog")), [["south"]], {"day": 1})
-    with pytest.raises(LoadOrderError, match="not finished"):
-        Warehouse(spark, warehouse).stored(PETS)
+    files, meanwhile = data_files(warehouse), Warehouse(spark, warehouse).stored(PETS)
+    assert_same_rows(meanwhile.read(), [("north", 7, "dog"), *STORED[2:]])
+    assert meanwhile.partition("south").isEmpty() and len(meanwhile.partitions) == 4
+    assert meanwhile.progress["day"] == 1 and data_files(warehouse) == files
 
-    assert reopen().progress == {"day": 1}
+    assert reopen().progress == {"day": 1, "columns": PETS.columns}
     assert_same_rows(plain_read(), [("north", 7, "dog"), *STORED[2:]])
 
 
@@ -142,13 +146,15 @@ def test_only_files_of_this_run_are_ever_removed(table, pets, warehouse, plain_r
     table.drop()
     assert not table.exists and data_files(warehouse) == data_files(f"{warehouse}/_retired")
     assert {file.name for file in data_files(warehouse)} == earlier
+    size = sum(size for size, _ in data_files(warehouse).values())
+    assert_same_rows(list_retired(table.spark, warehouse), [("pets", len(STORED), size)])
 
 
 def test_bookmarks_are_published_with_their_rows(table, reopen, pets):
     table.append(pets(("east", 8, "cat")), progress={"day": 1})
     with pytest.raises(DataQualityError):
         table.append(pets(("east", None, "cat")), progress={"day": 2})
-    assert reopen().progress == {"day": 1}
+    assert reopen().progress == {"day": 1, "columns": PETS.columns}
 
     table.drop()
     assert reopen().progress == {} and reopen().read().isEmpty()
@@ -170,3 +176,52 @@ def test_a_name_whose_files_the_catalog_owns_is_not_taken_over(spark, table):
     with pytest.raises(ValueError, match="catalog owns"):
         table.register("managed_pets")
     assert spark.table("managed_pets").count() == 1
+
+
+@pytest.mark.parametrize("load", ["overwrite", "merge"])
+def test_a_reader_finds_one_row_per_key_before_every_move(
+    spark, warehouse, table, pets, monkeypatch, load
+):
+    changed = [(home, number, "dog") for home, number, _ in STORED]
+    move, seen = FileSystem.move, []
+
+    def read_and_move(files, *paths):
+        seen.append(Warehouse(spark, warehouse).stored(PETS).read().collect())
+        move(files, *paths)
+
+    monkeypatch.setattr(FileSystem, "move", read_and_move)
+    if load == "merge":
+        table.merge(pets(*changed), partial(upsert, keys=["id"]))
+    else:
+        table.overwrite(pets(*changed))
+    assert len(seen) > 3
+    for number, rows in enumerate(seen):
+        assert_same_rows(rows, changed if number else STORED)
+
+
+def test_a_name_that_was_registered_once_follows_every_load(spark, warehouse, table, pets):
+    reader = spark.newSession()
+    Warehouse(reader, warehouse).stored(PETS).register("our_pets")
+    # Another application's registration, of which this one knows only through the catalog.
+    declare_table(spark, "pets", table.folder.path, PETS.columns, PETS.partition_by)
+
+    loads = [
+        lambda: table.append(pets(("east", 8, "cat"))),
+        lambda: table.merge(pets(STORED[3], (None, 3, "dog")), partial(upsert, keys=["id"])),
+        lambda: table.drop_partition("south"),
+        lambda: table.overwrite(pets(("west", 9, "cat"))),
+    ]
+    for load in loads:
+        load()
+        for named in (reader.table("our_pets"), spark.table("pets")):
+            assert_same_rows(named.select(*PETS.columns), table.read())
+    table.drop()
+    assert not any(map(spark.catalog.tableExists, ["our_pets", "pets"]))
+
+
+def test_a_writer_that_would_erase_a_stored_column_is_refused(spark, warehouse, table, pets):
+    narrow = replace(PETS, columns={"home": "string", "id": "bigint"}, enums={})
+    careless = Warehouse(spark, warehouse).table(narrow)
+    with pytest.raises(LoadOrderError, match="lacks its kind"):
+        careless.merge(pets(STORED[0]), partial(upsert, keys=["id"]))
+    assert_same_rows(table.read(), STORED)
