@@ -13,10 +13,10 @@ from tallyhouse.operators.layout import clustered
 from tallyhouse.operators.quality import key_report
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.games import reports
-from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, NUMBERED_FACT, best_lines, game_fact
+from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, best_lines, game_fact
 from tallyhouse.session import concurrently
 from tallyhouse.sources.raw import check_sources, read_source
-from tallyhouse.sources.tables import TableSpec, Warehouse
+from tallyhouse.sources.tables import Table, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +36,22 @@ def game_fact_load(
         keys.repeated_keys,
         keys.surplus_rows,
     )
-    fact.publish(load)
-    return fact.read()
+    fact.publish(load, {"load_no": 1})
+    return fact.read().drop("load_no")
+
+
+def add_games(fact: Table, details: DataFrame, games: DataFrame, load_no: int | None) -> None:
+    """Append the lines of ``games`` that the fact lacks, as its next load or as ``load_no``."""
+    highest = fact.progress.get("load_no", 0)
+    number = highest + 1 if load_no is None else load_no
+    details = lookup_join(details, games.select("game_id"), ["game_id"], "left_semi")
+    # A game may have moved to another season since it was stored, so keys are sought by id.
+    ids = F.col("dim_game_id").between(*games.agg(F.min("game_id"), F.max("game_id")).first())
+    unseen = game_fact(best_lines(details), games, number).join(
+        fact.read().where(ids), list(GAME_FACT.key), "left_anti"
+    )
+    rows = clustered(unseen, ["dim_season"], ["dim_game_id"])
+    fact.append(rows, {"load_no": max(number, highest)})
 
 
 def load_games(
@@ -55,7 +69,7 @@ def load_games(
     with ``load_no``, by default the number after the highest so far.
     """
     check_sources(spark, source, ["games", "game_details"])
-    fact = Warehouse(spark, warehouse).table(NUMBERED_FACT)
+    fact = Warehouse(spark, warehouse).table(GAME_FACT)
     games = read_source(spark, source, "games")
     if first is not None:
         games = games.where(F.col("game_date_est") >= first)
@@ -63,17 +77,7 @@ def load_games(
         games = games.where(F.col("game_date_est") <= last)
     if season is not None:
         games = games.where(F.col("season") == season)
-    details = read_source(spark, source, "game_details")
-    details = lookup_join(details, games.select("game_id"), ["game_id"], "left_semi")
-    # A game may have moved to another season since it was stored, so keys are sought by id.
-    ids = F.col("dim_game_id").between(*games.agg(F.min("game_id"), F.max("game_id")).first())
-    unseen = game_fact(best_lines(details), games).join(
-        fact.read().where(ids), list(GAME_FACT.key), "left_anti"
-    )
-    highest = fact.progress.get("load_no", 0)
-    number = highest + 1 if load_no is None else load_no
-    rows = clustered(unseen.withColumn("load_no", F.lit(number)), ["dim_season"], ["dim_game_id"])
-    fact.append(rows, {"load_no": max(number, highest)})
+    add_games(fact, read_source(spark, source, "game_details"), games, load_no)
     return fact.read()
 
 

@@ -1,7 +1,6 @@
 """Box-score lines and the fact table made from them."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,13 +38,15 @@ GAME_FACT = TableSpec(
         **{f"dim_{reason}": "boolean" for reason in ABSENCE_MARKERS},
         "m_minutes": "double",
         **{f"m_{count}": "int" for count in BOX_SCORE_COUNTS},
+        # The number of the load that first brought this line, whatever has revised it since.
+        "load_no": "int",
     },
     # The date cannot stand in for the game, as a team sometimes plays twice in a day.
     key=("dim_game_id", "dim_team_id", "dim_player_id"),
     partition_by=("dim_season",),
+    # The raw columns that help to decide between revisions but have no copy among the others.
+    bookkeeping=dict.fromkeys(["team_abbreviation", "comment", "min"], "string"),
 )
-# The fact with the number of the partial load that added each row, which is null for other rows.
-NUMBERED_FACT = replace(GAME_FACT, columns={**GAME_FACT.columns, "load_no": "int"})
 
 
 def best_lines(details: DataFrame, columns: Sequence[str] = LINE_RANKING) -> DataFrame:
@@ -113,15 +114,17 @@ def fact_dimensions(null_flags: bool = False) -> dict[str, Column]:
 
 def fact_as_lines(fact: DataFrame) -> DataFrame:
     """The fact's columns under the names that they have in a line joined to its game."""
-    plain = fact.toDF(*[name.partition("_")[2] for name in fact.columns])
+    lines = fact.drop("load_no")
+    plain = lines.toDF(*[name.partition("_")[2] for name in lines.columns])
     return plain.withColumnRenamed("game_date", "game_date_est")
 
 
 def game_fact(
-    lines: DataFrame, games: DataFrame, keep: Sequence[str] = (), null_flags: bool = False
+    lines: DataFrame, games: DataFrame, load_no: int = 1, null_flags: bool = False
 ) -> DataFrame:
-    """A fact row for each of the ``lines`` whose game is known, plus raw columns to ``keep``."""
+    """A fact row for each of the ``lines`` whose game is known, as every writer stores it."""
     measures = {"minutes": clock_minutes(F.col("min"))}
     measures |= {count: F.col(count) for count in BOX_SCORE_COUNTS}
-    header = games.select(*GAME_HEADER)
-    return build_fact(lines, header, "game_id", fact_dimensions(null_flags), measures, keep)
+    header, dimensions = games.select(*GAME_HEADER), fact_dimensions(null_flags)
+    rows = build_fact(lines, header, "game_id", dimensions, measures, list(GAME_FACT.bookkeeping))
+    return rows.withColumn("load_no", F.lit(load_no))

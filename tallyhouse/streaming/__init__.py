@@ -4,6 +4,7 @@ Each ``*_writer`` takes a streaming DataFrame and a warehouse and returns a conf
 the caller chooses the source and the trigger. Each ``stream_*`` job replays a raw input through
 its writer and returns the table that results.
 
-Where rows count however late they are, the state is the table itself and not Spark's state store,
-which would otherwise grow without bound in the executors' memory.
+Spark's state store spares the streams from reading their tables back. Where rows count however late
+they are, the table alone is the truth, so a checkpoint may be lost without losing or doubling a
+row.
 """

@@ -1,5 +1,6 @@
 """Streams over page hits."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.catalog import load_job
-from tallyhouse.functions.arrays import element
-from tallyhouse.operators.datelist import active_days, datelists, merge_datelists
 from tallyhouse.operators.layout import clustered
 from tallyhouse.operators.metric_arrays import add_slots, monthly_arrays
 from tallyhouse.operators.rows import upsert
@@ -20,10 +19,12 @@ from tallyhouse.plans.activity.model import (
     with_text_ids,
 )
 from tallyhouse.scratch import cached
+from tallyhouse.sources.changelog import TURN, ChangeLog, LogSpec, next_turn
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import LoadOrderError, TableSpec, Warehouse
 from tallyhouse.streaming.replay import DELIVERIES, Writer, in_time_order, replay
-from tallyhouse.streaming.sinks import ORIGIN, TURN, batch_writer, next_turn
+from tallyhouse.streaming.sightings import MEMORY, first_sightings
+from tallyhouse.streaming.sinks import ORIGIN, batch_writer
 from tallyhouse.streaming.windows import closing_daily_metric
 
 # A user's day has one row, plus one for each earlier date on which hits arrived ahead of it.
@@ -46,10 +47,14 @@ DAILY_ACTIVE = TableSpec(
     partition_by=("date_active",),
 )
 
-USER_DATELISTS = TableSpec(
+USER_DATELISTS = LogSpec(
     name="user_datelists",
     columns={"user_id": "string", "dates_active": "array<date>", "last_active": "date"},
     key=("user_id",),
+    combined={
+        "dates_active": "sort_array(array_distinct(flatten(collect_list(dates_active))), false)",
+        "last_active": "max(last_active)",
+    },
 )
 
 # The files, or else the batches, whose hits each turn has added to the monthly arrays.
@@ -77,37 +82,56 @@ def daily_site_hits_writer(
     ).outputMode("update")
 
 
-def daily_active_writer(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each user and day once. A batch is compared with the stored days that it touches."""
-    table = warehouse.table(DAILY_ACTIVE)
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return active_days(batch, "user_id").withColumnRenamed("date", "date_active")
-
-    def store(pairs: DataFrame) -> None:
-        known = table.read(table.partitions_of(pairs))
-        unseen = pairs.join(known, list(DAILY_ACTIVE.key), "left_anti")
-        table.append(clustered(unseen, DAILY_ACTIVE.partition_by))
+def _new_user_days(events: DataFrame, memory: timedelta) -> DataFrame:
+    return first_sightings(with_text_ids(dated_hits(events)).select("user_id", "date"), memory)
 
-    hits = with_text_ids(dated_hits(events))
-    return batch_writer(hits, warehouse, DAILY_ACTIVE.name, prepare, store)
 
+def daily_active_writer(
+    events: DataFrame, warehouse: Warehouse, memory: timedelta = MEMORY
+) -> DataStreamWriter:
+    """Append each user and day once, however late their hits come.
 
-def user_datelist_writer(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Merge each batch's dates into the users' stored lists. Merging twice changes nothing."""
-    table = warehouse.table(USER_DATELISTS)
+    A day is *open* for the time of ``memory`` after this stream has first written it. The stream's
+    state then knows all its pairs, so those that pass are new and no stored row is read. Pairs of
+    other stored days are compared with these, as are all after a crash or with a new checkpoint.
+    """
+    table, seconds = warehouse.table(DAILY_ACTIVE), memory.total_seconds()
 
-    def combine(stored: DataFrame, additions: DataFrame) -> DataFrame:
-        merged = merge_datelists(stored, additions, "user_id")
-        return merged.withColumn("last_active", element(F.col("dates_active"), 1))
+    def store(pairs: DataFrame) -> None:
+        facts = pairs.select(F.col("date_active").cast("string"), ORIGIN, F.unix_seconds("seen_at"))
+        if not (found := facts.distinct().collect()):
+            return
+        days, (_, origin, now) = [day for day, *_ in found], found[0]
+        query, number = origin.split("/")
+        stream, marks = [query, seconds], table.progress
+        in_step = marks.get("stream") == stream and marks["batch"] < int(number)
+        remembered = marks["open_days"] if in_step else {}
+        closing = {day: end for day, end in remembered.items() if now < end}
+        closing |= {day: now + seconds for day in days if not table.has_partition(day)}
+        if closed := [[day] for day in days if day not in closing]:
+            pairs = pairs.join(table.read(closed), list(DAILY_ACTIVE.key), "left_anti")
+        progress = {"stream": stream, "batch": int(number), "open_days": closing}
+        table.append(clustered(pairs, DAILY_ACTIVE.partition_by), progress)
+
+    pairs = _new_user_days(events, memory).withColumnRenamed("date", "date_active")
+    return batch_writer(pairs, warehouse, DAILY_ACTIVE.name, lambda batch: batch, store)
+
+
+def user_datelist_writer(
+    events: DataFrame, warehouse: Warehouse, memory: timedelta = MEMORY
+) -> DataStreamWriter:
+    """Keep each user's dates in the stream's state, and append the lists of those who gain one.
 
-    return batch_writer(
-        with_text_ids(dated_hits(events)),
-        warehouse,
-        USER_DATELISTS.name,
-        prepare=lambda batch: datelists(batch, "user_id"),
-        store=lambda additions: table.merge(additions, combine),
+    No stored row is read or rewritten for a batch. The view unites all lists of a user, so a batch
+    that comes twice changes nothing, and neither does a lost checkpoint whose state starts empty.
+    """
+    log = ChangeLog(USER_DATELISTS, warehouse.table(USER_DATELISTS.table))
+    lists = _new_user_days(events, memory).groupBy("user_id").agg(
+        F.sort_array(F.collect_set("date"), asc=False).alias("dates_active"),
+        F.max("date").alias("last_active"),
     )
+    writer = batch_writer(lists, warehouse, USER_DATELISTS.name, lambda batch: batch, log.append)
+    return writer.outputMode("update")
 
 
 def array_metrics_writer(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -141,13 +165,15 @@ def _replayed(
     spark: SparkSession,
     source: str,
     warehouse: str | None,
-    spec: TableSpec,
+    spec: TableSpec | LogSpec,
     writer: Writer,
     deliveries: int,
 ) -> DataFrame:
     events = read_source(spark, source, "web_events").select("user_id", "event_time", "received_at")
     tables = Warehouse(spark, warehouse)
     replay(events, in_time_order(events, "received_at", deliveries), tables, spec.name, writer)
+    if isinstance(spec, LogSpec):
+        return ChangeLog(spec, tables.table(spec.table)).read()
     return tables.table(spec).read()
 
 

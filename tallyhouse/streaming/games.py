@@ -1,6 +1,5 @@
 """Streams over box-score lines, which repeat, get revised and arrive in any order."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,53 +12,52 @@ from tallyhouse.operators.rows import dedup_by_key
 from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, LINE_RANKING, game_fact
 from tallyhouse.plans.graph.model import ROSTERS
 from tallyhouse.scratch import cached
+from tallyhouse.sources.changelog import TURN, ChangeLog, LogSpec, next_turn
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.streaming.replay import DELIVERIES, in_any_order, replay
-from tallyhouse.streaming.sinks import TURN, batch_writer, next_turn
-
-# The raw columns that help to decide between revisions but have no copy in the fact. The stream
-# stores them beside the fact's own columns.
-TIE_BREAKERS = ("team_abbreviation", "comment", "min")
-STREAMED_FACT = replace(
-    GAME_FACT, columns={**GAME_FACT.columns, **dict.fromkeys(TIE_BREAKERS, "string")}
-)
+from tallyhouse.streaming.sinks import batch_writer
 
 # Who is listed for whom in each game, and the turn that first said so.
 ROSTER_ENTRIES = TableSpec(
     name="roster_entries", columns=dict.fromkeys([*LINE_KEY, TURN], "bigint"), partition_by=(TURN,)
 )
 
-TEAMMATE_EDGES = TableSpec(
+TEAMMATE_EDGES = LogSpec(
     name="teammate_edges",
     columns=dict.fromkeys(["subject_id", "object_id", "num_games"], "bigint"),
     key=("subject_id", "object_id"),
+    combined={"num_games": "sum(num_games)"},
 )
 
 
 def _stored_name(raw: str) -> str:
-    return next(name for name in (f"dim_{raw}", f"m_{raw}", raw) if name in STREAMED_FACT.columns)
+    candidates = (f"dim_{raw}", f"m_{raw}", raw)
+    return next(name for name in candidates if name in GAME_FACT.stored_columns)
 
 
 def game_fact_writer(
-    details: DataFrame, warehouse: Warehouse, games: DataFrame
+    details: DataFrame, warehouse: Warehouse, games: DataFrame, load_no: int | None = None
 ) -> DataStreamWriter:
-    """Let each batch compete with the stored lines that have its keys.
+    """Let each batch compete with the stored lines that have its keys, whoever has loaded these.
 
-    The greatest row wins whenever it arrives, so a repeated batch changes nothing.
+    The greatest row wins whenever it arrives, so a repeated batch changes nothing. A stored line
+    keeps its load number. New ones get ``load_no``, by default that after the last batch load's.
     """
-    fact, ranking = warehouse.table(STREAMED_FACT), list(map(_stored_name, LINE_RANKING))
+    fact, key = warehouse.table(GAME_FACT), list(GAME_FACT.key)
+    ranking = list(map(_stored_name, LINE_RANKING))
 
-    def combine(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        return dedup_by_key(stored.unionByName(arrivals), GAME_FACT.key, ranking)
+    def combine(stored: DataFrame, arrivals: DataFrame, number: int) -> DataFrame:
+        best = dedup_by_key(stored.unionByName(arrivals).drop("load_no"), key, ranking)
+        return best.join(stored.select(*key, "load_no"), key, "left").fillna({"load_no": number})
 
-    return batch_writer(
-        details,
-        warehouse,
-        GAME_FACT.name,
-        prepare=lambda batch: game_fact(batch, games, keep=TIE_BREAKERS),
-        store=lambda arrivals: fact.merge(arrivals, combine),
-    )
+    def store(arrivals: DataFrame) -> None:
+        highest = fact.progress.get("load_no", 0)
+        number = load_no or highest + (fact.progress.get("stream_load_no") != highest)
+        progress = {"load_no": max(number, highest), "stream_load_no": number}
+        fact.merge(arrivals, partial(combine, number=number), progress)
+
+    return batch_writer(details, warehouse, GAME_FACT.name, partial(game_fact, games=games), store)
 
 
 def teammate_edges_writer(details: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -67,14 +65,12 @@ def teammate_edges_writer(details: DataFrame, warehouse: Warehouse) -> DataStrea
 
     A new entry is paired with its roster; entries that were paired before are not paired again.
     """
-    rosters, edges = warehouse.table(ROSTER_ENTRIES), warehouse.table(TEAMMATE_EDGES)
-
-    def combine(stored: DataFrame, gains: DataFrame) -> DataFrame:
-        both = stored.unionByName(gains)
-        return both.groupBy(*TEAMMATE_EDGES.key).agg(F.sum("num_games").alias("num_games"))
+    rosters = warehouse.table(ROSTER_ENTRIES)
+    edges = ChangeLog(TEAMMATE_EDGES, warehouse.table(TEAMMATE_EDGES.table))
 
     def store(entries: DataFrame) -> None:
-        turn, games = next_turn(edges), entries.agg(F.min("game_id"), F.max("game_id")).first()
+        turn = next_turn(edges.table)
+        games = entries.agg(F.min("game_id"), F.max("game_id")).first()
         counted = F.col(TURN) < turn
         nearby = rosters.read().where(counted & F.col("game_id").between(*games))
         earlier = nearby.join(entries, "game_id", "left_semi")
@@ -82,8 +78,7 @@ def teammate_edges_writer(details: DataFrame, warehouse: Warehouse) -> DataStrea
         with cached(together.groupBy(*LINE_KEY).agg(F.min(TURN).alias(TURN))) as touched:
             rosters.replace_partitions(touched.where(~counted).orderBy(TURN, "game_id"), [[turn]])
             pairs = same_side_edges(touched, ROSTERS, large_sides(touched, ROSTERS), counted)
-            with cached(pairs.toDF(*TEAMMATE_EDGES.columns)) as gains:
-                edges.merge(gains, combine, {TURN: turn})
+            edges.append(pairs.toDF(*TEAMMATE_EDGES.columns))
 
     return batch_writer(
         details,
@@ -102,7 +97,7 @@ def stream_game_fact_upsert(
     details, tables = read_source(spark, source, "game_details"), Warehouse(spark, warehouse)
     writer = partial(game_fact_writer, games=read_source(spark, source, "games"))
     replay(details, in_any_order(details, deliveries), tables, GAME_FACT.name, writer)
-    return tables.table(GAME_FACT).read()
+    return tables.table(GAME_FACT).read().drop("load_no")
 
 
 @load_job
@@ -113,4 +108,4 @@ def stream_teammate_edges(
     entries = read_source(spark, source, "game_details").select(*LINE_KEY)
     delivery, tables = in_any_order(entries, deliveries), Warehouse(spark, warehouse)
     replay(entries, delivery, tables, TEAMMATE_EDGES.name, teammate_edges_writer)
-    return tables.table(TEAMMATE_EDGES).read()
+    return ChangeLog(TEAMMATE_EDGES, tables.table(TEAMMATE_EDGES.table)).read()

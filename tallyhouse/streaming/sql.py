@@ -1,7 +1,7 @@
 """What each stream must arrive at, in DuckDB SQL over all its input."""
 
 from tallyhouse.plans.activity.sql import DAILY, arrays_through
-from tallyhouse.plans.games.sql import GAME_FACT_LOAD
+from tallyhouse.plans.games.sql import GAME_FACT_LOAD, LINES, greatest_rows
 from tallyhouse.plans.graph.sql import TEAMMATES
 
 STREAM_DAILY_SITE_HITS = """
@@ -30,3 +30,26 @@ STREAM_TEAMMATE_EDGES = f"""
 WITH {TEAMMATES}
 SELECT src AS subject_id, dst AS object_id, weight AS num_games FROM arcs WHERE src > dst
 """
+
+GAME_FACT_STREAM_HANDOVER = f"""
+WITH {LINES},
+provisional AS {greatest_rows("game_details", "game_id, team_id, player_id", ("pts",), least=True)},
+loads AS (
+    SELECT game_id,
+           1 + (game_date_est >= '2021-10-01')::INT + (game_date_est >= '2023-01-01')::INT
+               AS load_no
+    FROM games
+),
+stored AS (
+    SELECT unnest(if(load_no = 1, [1, 2, 3], [3])) AS after_load, player_id, load_no, pts, ast
+    FROM lines JOIN loads USING (game_id)
+    UNION ALL
+    SELECT 2, player_id, load_no, pts, ast
+    FROM provisional JOIN loads USING (game_id) WHERE load_no = 2
+)
+SELECT after_load, player_id, load_no, count(*) AS line_count, sum(pts)::BIGINT AS total_points,
+       sum(ast)::BIGINT AS total_assists,
+       (sum(sum(pts)) OVER (PARTITION BY after_load, player_id))::BIGINT AS view_points
+FROM stored
+GROUP BY after_load, player_id, load_no
+"""
