@@ -1,15 +1,19 @@
 """Estimates from mergeable summaries of fixed size, for when exact counts cost too much."""
 
 import math
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.calendar import date_spine, fill_gaps
+from tallyhouse.operators.quality import hashable_columns, row_hash
 
 # 2^14 registers take about 16 KB and give a standard error below 1%.
 SKETCH_BITS = 14
+# Types that have no order, on their own or within another.
+UNSORTABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def _sketch(name: str) -> Column:
@@ -82,3 +86,39 @@ def column_profile(rows: DataFrame) -> DataFrame:
     position = F.row_number().over(Window.orderBy("distinct_estimate", "column_name"))
     columns = rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
     return columns.withColumn("sort_position", position)
+
+
+def _combinations(rows: DataFrame, prefix: Sequence[str], names: Sequence[str]) -> dict[str, int]:
+    """For each of the named columns, its estimated distinct combinations with the ``prefix``."""
+    if not names:
+        return {}
+    columns = hashable_columns(rows)
+    narrow = rows.select(row_hash([F.lit(0), *map(columns.get, prefix)]), *map(columns.get, names))
+    shared, *own = positions = [f"c{position}" for position in range(len(names) + 1)]
+    sketches = [F.hll_sketch_agg(row_hash([shared, column]), SKETCH_BITS) for column in own]
+    estimates = narrow.toDF(*positions).agg(*map(F.hll_sketch_estimate, sketches)).first()
+    return dict(zip(names, estimates))
+
+
+def compressing_order(rows: DataFrame, stop_share: float = 0.5) -> dict[str, int]:
+    """Sort columns that give long runs, each with the estimated distinct values of its prefix.
+
+    Each next column forms the fewest combinations with those before it, so one that follows from
+    them comes early however many values it has. Null is a value. The order ends with the column
+    that takes the combinations above ``stop_share`` of the rows, as runs are then too short to
+    matter.
+
+    Each column takes one scan that shuffles only sketches. Combinations never become fewer, so a
+    column that is already above the limit is not read again before the last one is chosen.
+    """
+    row_count, order = rows.count(), {}
+    limit = stop_share * row_count
+    unused = {name: 0 for name, kind in rows.dtypes if not UNSORTABLE.search(kind)}
+    while unused and max(order.values(), default=0) <= limit:
+        hopeful = [name for name, count in unused.items() if count <= limit]
+        unused |= _combinations(rows, list(order), hopeful)
+        if min(unused.values()) > limit:
+            unused |= _combinations(rows, list(order), [n for n in unused if n not in hopeful])
+        best = min(unused, key=unused.get)
+        order[best] = min(unused.pop(best), row_count)
+    return order

@@ -1,7 +1,7 @@
 """The tuning jobs in DuckDB SQL, except those that measure files."""
 
 from tallyhouse.plans.games.sql import LINE_POINTS
-from tallyhouse.plans.players.sql import CORRECTIONS, SEASONS
+from tallyhouse.plans.players.sql import CORRECTIONS, SEASONS, states_of
 
 USER_SKEW_PROFILE = """
 SELECT (row_number() OVER (ORDER BY count(*) DESC, user_id NULLS LAST))::INT AS position, user_id,
@@ -60,3 +60,20 @@ SELECT event_time::DATE AS event_date, count(*) AS row_count,
        count(DISTINCT received_at >= '2023-02-01') = 2 AS compacted
 FROM web_events GROUP BY ALL
 """
+
+SNAPSHOTS_REBUCKET = f"""
+WITH {SEASONS},
+years AS (
+    SELECT current_season, count(*) FILTER (is_active) OVER career AS played,
+           (scoring_class, is_active) IS DISTINCT FROM lag((scoring_class, is_active)) OVER career
+               AS starts
+    FROM {states_of("seasons")}
+    WINDOW career AS (PARTITION BY player_name ORDER BY current_season)
+)
+SELECT stage, current_season, bucket_count, count(*) AS players,
+       sum(played)::BIGINT AS history_entries, count(*) FILTER (starts) AS range_starts
+FROM years
+JOIN (VALUES ('before', 2021, 4), ('after', 2022, 32)) AS stages(stage, last_season, bucket_count)
+    ON current_season <= last_season
+GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ JOBS = all_jobs()
 WITHOUT_SQL = {
     *(name for name in JOBS if name.startswith("approx_") or name.endswith("_model")),
     "player_style_clusters",
+    "auto_sorted_write",
     "file_layout_report",
     "sort_order_size_comparison",
     "warehouse_publish",
