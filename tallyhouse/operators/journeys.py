@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import microseconds
 from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.skew import as_lookup
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.scratch import materialize
 
 MICROSECOND = timedelta(microseconds=1)
@@ -52,16 +52,16 @@ def funnel(
     visits = materialize(relevant.toDF("key", "time", "page").distinct())
     entering = visits.where(F.col("page") == steps[0]).groupBy("key")
     earliest = F.min("time").alias("reached")
-    levels = [as_lookup(entering.agg(F.min("time").alias("entry"), earliest))]
+    levels = [Lookup.stored(entering.agg(F.min("time").alias("entry"), earliest))]
     for step in steps[1:]:
         elapsed = microseconds(F.col("time")) - microseconds(F.col("entry"))
         timely = (F.col("time") > F.col("reached")) & (elapsed <= within // MICROSECOND)
-        arrivals = visits.where(F.col("page") == step).join(levels[-1], "key").where(timely)
-        levels.append(as_lookup(arrivals.groupBy("key", "entry").agg(earliest)))
+        arrivals = levels[-1].join_to(visits.where(F.col("page") == step), ["key"]).where(timely)
+        levels.append(Lookup.stored(arrivals.groupBy("key", "entry").agg(earliest)))
 
     seconds = (microseconds(F.col("reached")) - microseconds(F.col("entry"))) / 1e6
     counts = [
-        level.groupBy(F.to_date("entry").alias("entry_date"))
+        level.rows.groupBy(F.to_date("entry").alias("entry_date"))
         .agg(F.count("*").alias("users"), F.avg(seconds).alias("mean_seconds"))
         .withColumn("step_no", F.lit(number))
         for number, level in enumerate(levels, 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.operators.graph.chains import follow_chains
-from tallyhouse.operators.skew import as_lookup
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.plans.ingest.api import parse_responses
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.raw import read_source
@@ -18,9 +18,9 @@ def page_outcomes(replies: DataFrame) -> DataFrame:
     """
     parsed = parse_responses(replies, {"next": "string"})
     usable = F.when(F.isnull("reject_reason"), F.struct("reply_id", "document.next"))
-    firsts = as_lookup(parsed.groupBy("url").agg(F.min(usable).alias("good")))
+    firsts = Lookup.stored(parsed.groupBy("url").agg(F.min(usable).alias("good")))
     return (
-        parsed.join(firsts, "url")
+        firsts.join_to(parsed.select("url", "reply_id"), ["url"])
         .where(F.isnull("good") | (F.col("reply_id") <= F.col("good.reply_id")))
         .groupBy(
             "url",

@@ -1,17 +1,25 @@
 """Jobs give the same rows when their lookups are too large to broadcast and hot keys are salted."""
 
+from datetime import timedelta
 from functools import partial
 
 from tallyhouse.catalog import all_jobs
+from tallyhouse.operators.journeys import funnel
+from tallyhouse.operators.skew import Lookup
+from tallyhouse.plans.ingest.crawl import page_outcomes
 from tallyhouse.session import concurrently
-from tests.support import assert_same_rows, run_sql, sql_of
+from tests.support import assert_same_rows, plan_of, run_sql, sql_of
 
 WITH_LOOKUPS = (
+    "api_crawl_audit",
     "box_score_reconciliation",
     "game_fact_load",
     "game_lines_vs_season_average",
     "game_lines_with_team",
+    "graph_edges_incremental_load",
     "graph_neighbour_report",
+    "player_identity_load",
+    "signup_funnel",
     "teammate_communities",
     "teammate_components",
     "teammates_two_hop_reach",
@@ -24,3 +32,26 @@ def test_salted_jobs_match_their_sql(salting_spark, awkward_source):
         assert_same_rows(job(salting_spark, awkward_source), expected)
 
     concurrently(salting_spark, *[partial(check, all_jobs()[name]) for name in WITH_LOOKUPS])
+
+
+def test_the_replies_of_a_much_requested_page_are_salted(salting_spark):
+    status = "if(id < 30, 500, 200) AS http_status"
+    columns = ["id AS reply_id", "'/' AS url", status, "'{}' AS body"]
+    outcomes = page_outcomes(salting_spark.range(40).selectExpr(*columns))
+    assert "_salt" in plan_of(outcomes)
+    assert_same_rows(outcomes, [("/", "fetched", None, 31)])
+
+
+def test_the_visits_of_a_crawler_are_salted_in_a_funnel(salting_spark, monkeypatch):
+    stored, plans = Lookup.stored, []
+
+    def noting_plan(rows, *limit):
+        plans.append(plan_of(rows))
+        return stored(rows, *limit)
+
+    monkeypatch.setattr(Lookup, "stored", noting_plan)
+    time = "make_timestamp_ntz(2023, 1, 1, 0, id, 0) AS at"
+    visits = salting_spark.range(40).selectExpr("7 AS who", time, "if(id = 0, 'a', 'b') AS url")
+    steps = funnel(visits, "who", "at", "url", ["a", "b"], timedelta(hours=1))
+    assert_same_rows(steps.select("step_no", "users", "mean_seconds"), [(1, 1, 0.0), (2, 1, 60.0)])
+    assert "_salt" in plans[-1]
