@@ -11,15 +11,22 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.catalog import all_jobs, is_load
 from tallyhouse.operators.quality import DataQualityError
+from tallyhouse.plans.activity.gaps import repair_days
 from tallyhouse.plans.activity.loads import load_days
 from tallyhouse.plans.games.loads import load_games, refresh_reports
+from tallyhouse.plans.graph.loads import load_edges
 from tallyhouse.plans.ingest.api import fetch_pages
+from tallyhouse.plans.ingest.deliveries import ingest_delivery
 from tallyhouse.plans.players.loads import load_seasons
+from tallyhouse.plans.warehouse.upkeep import list_gaps, list_retired, rebucket_table
 from tallyhouse.plans.warehouse.views import query
 from tallyhouse.session import build_session
 from tallyhouse.sources.raw import SourceError
 from tallyhouse.sources.tables import LoadOrderError
 
+LOADERS = (load_seasons, load_days, load_games, load_edges, ingest_delivery, fetch_pages)
+UPKEEP = (list_gaps, repair_days, refresh_reports, rebucket_table, list_retired)
+
 # How the text of an option becomes a parameter of each type. Other types are for Python callers.
 OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat}
 
@@ -55,11 +62,10 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 def build_parser(functions: Sequence[Callable] = ()) -> argparse.ArgumentParser:
     """A command for each function, described by its docstring. By default, the warehouse's."""
-    loaders = (load_seasons, load_days, load_games, refresh_reports, fetch_pages)
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for function in functions or (*loaders, query, *all_jobs().values()):
+    for function in functions or (*LOADERS, *UPKEEP, query, *all_jobs().values()):
         text = inspect.getdoc(function).replace("``", "")
         summary = text.splitlines()[0]
         command = commands.add_parser(function.__name__, help=summary, description=text)
