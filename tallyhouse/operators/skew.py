@@ -67,6 +67,11 @@ def _limit(rows: DataFrame, given: int | None, setting: str, default: int) -> in
     return int(rows.sparkSession.conf.get(setting, str(default))) if given is None else given
 
 
+def max_key_rows(rows: DataFrame, given: int | None = None) -> int:
+    """The rows of one key that a task of a join may get: as ``given`` or as the session says."""
+    return _limit(rows, given, KEY_ROWS_SETTING, MAX_KEY_ROWS)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The smaller side of a join with its measured size, which decides how it is joined."""
@@ -110,7 +115,7 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(self.hinted, list(keys), how)
-        limit = _limit(rows, max_rows, KEY_ROWS_SETTING, MAX_KEY_ROWS)
+        limit = max_key_rows(rows, max_rows)
         return salted_join(rows, self.hinted, keys, varying or rows.columns, limit, how)
 
 
@@ -159,8 +164,10 @@ def outlier_split_join(
 class _Salting:
     """Cuts the hot keys of ``rows`` into pieces, and copies a join partner's rows to each piece."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], varying: Sequence[str], max_rows: int):
-        self._keys, self._hot = list(keys), hot_keys(rows, keys, max_rows)
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], varying: Sequence[str], hot: DataFrame | None
+    ):
+        self._keys, self._hot = list(keys), hot
         self._pieces = F.coalesce("_pieces", F.lit(1))
         self.on = self._keys if self._hot is None else [*keys, "_salt"]
         # A key with a null matches nothing, so its rows may go to any task.
@@ -190,7 +197,19 @@ def salted_join(
 
     The rows of ``other`` are copied for those keys only. ``rows`` is read twice.
     """
-    salting = _Salting(rows, keys, varying, max_rows)
+    return join_in_pieces(rows, other, keys, varying, hot_keys(rows, keys, max_rows), how)
+
+
+def join_in_pieces(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    varying: Sequence[str],
+    hot: DataFrame | None,
+    how: JoinKind = "inner",
+) -> DataFrame:
+    """A ``salted_join`` for a caller who knows the ``hot_keys`` without reading ``rows`` again."""
+    salting = _Salting(rows, keys, varying, hot)
     return salting.rows.join(salting.partner(other), salting.on, how).drop("_salt")
 
 
@@ -218,7 +237,7 @@ def repeated_join(
 
     ``rows`` is shuffled once and stays cached during the block, so only the other side moves.
     """
-    salting = _Salting(rows, keys, varying, max_rows)
+    salting = _Salting(rows, keys, varying, hot_keys(rows, keys, max_rows))
     with cached(spread(salting.rows, salting.on)) as placed:
         # Only once the cache is filled does the planner know how it is partitioned.
         placed.count()
