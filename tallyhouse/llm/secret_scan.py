@@ -4,7 +4,8 @@ Each rule is run only on the texts that hold its mandatory trigrams. A rule with
 all texts. Either way the spans are those of a full scan. Everything is a column expression.
 
 A null text has no secrets. Rows are verified one by one, so repeated or null keys can only add
-candidates, and repeated rows stay repeated.
+candidates, and repeated rows stay repeated. An empty table gives no rows. A text is never split,
+and its task holds some ten times its size while it lists the trigrams.
 """
 
 from codecs import BOM_UTF32_BE
@@ -47,13 +48,17 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=16),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
+# The parts of an armoured private key, as they stand in plain text or in quoted, escaped strings.
+KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+KEY_BREAK = r"""(?:[\s"',]|\\++[rnt])*+"""
+KEY_HEADER = r"(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*+"
+KEY_DIGIT = r"(?:[A-Za-z0-9+/=]|\\++[/u])"
+KEY_LINE = rf"""{KEY_DIGIT}{{16,}}+|{KEY_DIGIT}++(?=[\x20\t]*+(?:[\r\n"'\\]|$))"""
+# All up to the closing line or, where that is missing, all headers and lines of base 64.
+KEY_BODY = rf"(?:[^-]|-(?!----))*+-----END {KEY_LABEL}|(?:{KEY_BREAK}(?:{KEY_HEADER}|{KEY_LINE}))*+"
 # Published formats of private keys and of widely used access tokens.
 FORMAT_RULES = (
-    SecretRule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    SecretRule("private_key", rf"-----BEGIN {KEY_LABEL}(?:{KEY_BODY})"),
     SecretRule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),

@@ -92,3 +92,24 @@ def test_masking_covers_every_span_once_and_leaves_the_rest(spark, tmp_path):
     masked = mask_secrets(docs, mask="#")
     assert masked.dtypes == docs.dtypes and not runs_python(masked)
     assert [row.text for row in sorted(masked.collect())] == list(expected.values())
+
+
+def test_no_part_of_a_private_key_survives_in_any_of_its_shapes(spark, tmp_path):
+    begin, end = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    body, headers = ["MadeUp/+" * 8, "NotAKey0" * 8, "bm8="], ["Proc-Type: 4,ENCRYPTED"]
+    headers += ["DEK-Info: AES-128-CBC,00FF", ""]
+    keys = [
+        "\n".join([begin, *body, end]),
+        "\\n".join([begin, *body, end]),
+        "\r\n".join([begin, *headers, *body, end]),
+        '\\n" +\n  "'.join([begin, *body, end]),
+        "\n# ".join([begin, *body, end]),
+        "\n".join([begin, *body]),
+        "\\r\\n".join([begin, *headers, *body]).replace("/", "\\/"),
+        " ".join([begin, *body]),
+        "\n".join([begin, *body * 20_000]),
+        begin,
+    ]
+    docs = [document(at, f"Before:\n{key}\nAnd so on, after it.") for at, key in enumerate(keys)]
+    masked = mask_secrets(read_documents(spark, tmp_path, docs)).select("doc_id", "text")
+    assert rows_of(masked) == [(at, "Before:\n[SECRET]\nAnd so on, after it.") for at in range(10)]
