@@ -4,6 +4,9 @@ Both directions are one pass without a shuffle. A segmentation depends only on t
 key and its text, so a task that is run again gives the same ids. Without dropout they are those of
 the SentencePiece library, except that a literal U+2581 is spelled in bytes, as it would otherwise
 come back as a space.
+
+An empty table stays empty. A text is never split, and takes some 80 bytes per character while it is
+encoded.
 """
 
 import os
@@ -12,11 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.batches import as_bytes, as_lists, limit_batch_bytes, text_slices
+from tallyhouse.llm.columns import document_key
 from tallyhouse.llm.merge_dropout import GONE, MergeTable, merge_symbols
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -71,6 +75,8 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     The default is the 32,000-piece model in the folder that ``TOKENIZER_DIR`` names. Only the
     submitting process opens the file. Piece scores are taken as the order of merges.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give a path, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}")
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     library = SentencePieceProcessor(model_file=path)
     ids, scores, spellings, of_byte = {}, {}, [], np.full(256, -1, np.int32)
@@ -108,6 +114,7 @@ def encode_pieces(
     text: str = "text",
     output: str = "token_ids",
     verify: bool = False,
+    vary_copies: bool = False,
 ) -> DataFrame:
     """Add or replace ``output`` with each text's ids, skipping a share ``dropout`` of all merges.
 
@@ -115,25 +122,34 @@ def encode_pieces(
     the same ids; take another ``seed`` for another pass over the data. Names of special tokens are
     ordinary text. With ``verify`` the ids are decoded on the spot, and the further column
     ``lossless`` tells whether that restores the text's bytes, as it does for all valid UTF-8.
+
+    With ``vary_copies``, rows of equal key and text are numbered, and each gets a segmentation of
+    its own. That costs a shuffle, and is meant for the few copies that repeated epochs make.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
     limit_batch_bytes(docs.sparkSession)
 
     def encoded(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        ids, lossless = model.encode(texts, keys.to_numpy(), dropout), pa.nulls(len(texts), "bool")
-        if verify:
-            lossless = pc.equal(model.decode(ids), texts.fill_null(""))
+        ids = model.encode(texts, keys.to_numpy(), dropout)
+        if not verify:
+            return ids
+        lossless = pc.equal(model.decode(ids), texts.fill_null(""))
         return pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"])
 
-    @F.arrow_udf("ids array<int>, lossless boolean")
+    # Where nothing stands between them, Spark runs this and a decoding in one Python worker.
+    @F.arrow_udf("ids array<int>, lossless boolean" if verify else "array<int>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
         parts = text_slices(texts, SLICE_BYTES)
         return pa.concat_arrays([encoded(texts[part], keys[part]) for part in parts])
 
-    result = encode(text, F.xxhash64(F.lit(seed), key))
-    verdict = {"lossless": result["lossless"]} if verify else {}
-    return docs.withColumns({output: result["ids"], **verdict})
+    draw = [F.lit(seed), key]
+    if vary_copies:
+        draw.append(F.row_number().over(Window.partitionBy(document_key(key, text)).orderBy(key)))
+    result = encode(text, F.xxhash64(*draw))
+    if verify:
+        return docs.withColumns({output: result["ids"], "lossless": result["lossless"]})
+    return docs.withColumn(output, result)
 
 
 def decode_pieces(

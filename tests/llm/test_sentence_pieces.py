@@ -111,3 +111,11 @@ def test_ids_that_spell_no_text_have_a_defined_decoding(spark, model, library):
     lists = [None, [library.bos_id(), word, library.eos_id()], [None, -1, 10**6, broken]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>")
     assert [row.text for row in decode_pieces(rows, model).collect()] == ["", "word", "\ufffd" * 4]
+
+
+def test_decoding_straight_after_encoding_is_one_python_step(spark, large_source, model):
+    docs = spark.read.parquet(f"{large_source}/documents.parquet")
+    decoded = decode_pieces(encode_pieces(docs, model), model, output="decoded")
+    agreement = decoded.selectExpr("count(*)", "count_if(decoded = coalesce(text, ''))")
+    assert plan_of(agreement).count("ArrowEvalPython") == 1
+    assert len(set(agreement.first())) == 1
