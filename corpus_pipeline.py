@@ -2,7 +2,8 @@
 
 Every stage takes a session, the documents that the stage before it kept and the input folder. All
 but the last return exactly the columns that they were given, so extra columns pass through under
-any name. An empty table stays empty.
+any name. An empty table stays empty. No stage splits a text, so the longest has to fit into a task
+some 80 times, which is what its encoding takes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +60,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``token_ids`` and ``n_tokens`` in place of its text; none for a null one."""
-    encoded = encode_pieces(docs, load_piece_model())
+    """Give each row's ``token_ids`` and ``n_tokens`` in place of its text; none for a null one.
+
+    Each epoch's copy of a document is segmented in its own way, and alike in every run. Input
+    columns with the two names are replaced.
+    """
+    encoded = encode_pieces(docs, load_piece_model(), vary_copies=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
