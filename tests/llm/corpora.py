@@ -32,6 +32,8 @@ SCHEMAS = {
         "n_chars": pa.int64(),
     },
     "labels": {"doc_id": pa.int64(), "quality": pa.int32()},
+    "benchmark": {"item_id": pa.int64(), "text": pa.string()},
+    "conversations": dict(conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string()),
     "pages": {"page_id": pa.int64(), "url": pa.string()},
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())},
 }
@@ -59,7 +61,7 @@ def document(doc_id, text, source="web"):
 
 
 def write_tables(folder, **tables):
-    """Write all four tables from tuples, in three files each and with clashing extra columns."""
+    """Write all tables from tuples, in three files each and with clashing extra columns."""
     for name, columns in SCHEMAS.items():
         rows = [dict(zip(columns, row)) for row in tables.get(name, [])]
         (folder / f"{name}.parquet").mkdir(parents=True)

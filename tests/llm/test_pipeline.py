@@ -6,6 +6,7 @@ from tallyhouse.llm.sentence_pieces import decode_pieces, load_piece_model
 from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
 from tests.llm.corpora import ODD_TEXTS, document, junk, prose, words_of, write_tables
+from tests.support import rows_of
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
@@ -49,3 +50,14 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     encoded = corpus_pipeline.STAGES[-1][1](spark, rows, source)
     decoded = decode_pieces(encoded, load_piece_model()).select("text").collect()
     assert sorted(row.text for row in decoded) == sorted(row.text for row in mixed)
+
+
+def test_the_copies_of_a_document_are_segmented_differently_and_alike_in_every_run(spark):
+    rows = [(key, prose(7, 300), "old") for key in (1, 1, 1, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")
+    encode = corpus_pipeline.encode_documents
+    first, second = (encode(spark, docs.repartition(tasks), "") for tasks in (1, 4))
+
+    assert len(set(rows_of(first))) == len(rows) and rows_of(first) == rows_of(second)
+    decoded = decode_pieces(first, load_piece_model()).collect()
+    assert all(row.text == prose(7, 300) and row.n_tokens == len(row.token_ids) for row in decoded)
