@@ -5,7 +5,10 @@ full. So equal items are placed in runs, and the work follows the number of dist
 bins rather than the number of items. The result is that of placing them one by one.
 """
 
-from collections.abc import Iterator, Sequence
+from bisect import insort
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from math import prod
 from typing import NamedTuple
 
 # Pairs of a positive size and the number of items that have it, largest size first.
@@ -124,3 +127,30 @@ def even_capacity(histogram: Histogram, bins: int) -> int:
         else:
             low = middle + 1
     return max(high, 1)
+
+
+def levelled(runs: Iterable[Run], bins: int) -> Iterator[Run]:
+    """A packing after moving items from the fullest bins to the lightest, while that evens them.
+
+    Best fit fills its bins to the brim, and with few items leaves the last ones light or empty.
+    """
+    contents: list[Counter] = [Counter() for _ in range(bins)]
+    for run in runs:
+        contents[run.bin][run.size] += run.items
+    loads = sorted((sum(map(prod, held.items())), number) for number, held in enumerate(contents))
+    while len(loads) > 1 and (gap := loads[-1][0] - loads[0][0]) > loads[0][0] // PRECISION:
+        load, fullest = loads.pop()
+        movable = [size for size, count in contents[fullest].items() if count and size < gap]
+        if movable:
+            size = min(movable, key=lambda size: abs(2 * size - gap))
+            items = min(contents[fullest][size], max(gap // (2 * size), 1))
+            light_load, lightest = loads.pop(0)
+            contents[fullest][size] -= items
+            contents[lightest][size] += items
+            insort(loads, (load - items * size, fullest))
+            insort(loads, (light_load + items * size, lightest))
+    placed: Counter = Counter()
+    for number, held in enumerate(contents):
+        for size, items in (+held).items():
+            yield Run(size, placed[size], items, number)
+            placed[size] += items

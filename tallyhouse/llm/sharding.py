@@ -5,11 +5,13 @@ of group sizes, which has at most the square root of twice the total size as its
 entries for 100 TB, however many groups there are.
 """
 
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.bin_packing import Histogram, Run, best_fit_decreasing, even_capacity
+from tallyhouse.llm.bin_packing import Run, best_fit_decreasing, even_capacity, levelled
 from tallyhouse.llm.columns import packed
 from tallyhouse.llm.prefix_sums import with_prefix_sums
 from tallyhouse.operators.skew import Lookup, as_lookup
@@ -23,10 +25,10 @@ def _block(rank: Column) -> Column:
     return F.call_function("div", rank, F.lit(RANK_BLOCK))
 
 
-def _runs(spark: SparkSession, histogram: Histogram, capacity: int) -> DataFrame:
+def _runs(spark: SparkSession, packing: Iterable[Run]) -> DataFrame:
     """The ranks ``first`` to ``last`` of each size that share a shard, once per block of ranks."""
     kind = pa.struct([(name, pa.int64()) for name in Run._fields])
-    runs = pa.array(map(tuple, best_fit_decreasing(histogram, capacity)), kind)
+    runs = pa.array(map(tuple, packing), kind)
     last = F.col("first") + F.col("items") - 1
     return spark.createDataFrame(pa.Table.from_struct_array(runs)).select(
         "size",
@@ -42,7 +44,8 @@ def _shards_of_groups(members: DataFrame, capacity: int | None, shards: int | No
     groups = materialize(members.groupBy("group").agg(total.alias("size")))
     counts = groups.groupBy("size").count().toArrow().sort_by([("size", "descending")])
     histogram = list(zip(counts["size"].to_pylist(), counts["count"].to_pylist()))
-    runs = _runs(members.sparkSession, histogram, capacity or even_capacity(histogram, shards))
+    packing = best_fit_decreasing(histogram, capacity or even_capacity(histogram, shards))
+    runs = _runs(members.sparkSession, levelled(packing, shards) if shards else packing)
     ranked = with_prefix_sums(groups, ["size"], ["group"], {"rank": F.lit(1)})
     return (
         ranked.withColumn("block", _block(F.col("rank")))

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.bin_packing import best_fit_decreasing, even_capacity
+from tallyhouse.llm.bin_packing import best_fit_decreasing, even_capacity, levelled
 from tallyhouse.llm.queries import document_shards
 from tallyhouse.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, document, prose, write_tables
@@ -49,6 +49,23 @@ def test_the_even_capacity_needs_no_more_bins_than_asked(sizes, bins):
     assert max(packed_bins(sizes, capacity), default=0) < bins
 
 
+@settings(deadline=None)
+@given(SIZES, st.integers(1, 9))
+def test_levelling_places_every_item_once_and_leaves_no_move_that_would_help(sizes, bins):
+    histogram = sorted(Counter(sizes).items(), reverse=True)
+    runs = list(levelled(best_fit_decreasing(histogram, even_capacity(histogram, bins)), bins))
+    ranks = [(run.size, run.first + at) for run in runs for at in range(run.items)]
+    assert sorted(ranks) == sorted((size, at) for size, count in histogram for at in range(count))
+    assert {run.bin for run in runs} == set(range(min(bins, len(sizes))))
+    loads = [sum(run.size * run.items for run in runs if run.bin == at) for at in range(bins)]
+    assert all(loads[run.bin] - min(loads) <= run.size for run in runs)
+
+
+def test_a_few_equal_groups_fill_all_shards(spark):
+    assigned = assign_shards(spark.range(17), F.col("id"), F.lit(10), "id", shards=8)
+    assert sorted(map(len, by_shard(assigned.collect()).values())) == [2] * 7 + [3]
+
+
 def test_oversized_groups_stand_alone_and_the_other_shards_are_even(spark, tmp_path):
     texts = [prose(at, 1 + at % 90) for at in range(400)] + ODD_TEXTS
     texts += [prose(0, 100_000), *[prose(1, 200)] * 200]
