@@ -2,7 +2,7 @@
 
 Such a table grows with the corpus, so it is never gathered in one place. A fixed number of its most
 used rows go to the tasks, which settle most tokens on the spot. All other tokens are joined to the
-table. These are rare ones, and the few very long ones whose skew adaptive execution can split.
+table, and those of them that are frequent all the same, such as very long ones, are salted.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import limit_batch_bytes, text_slices
 from tallyhouse.llm.columns import or_empty
+from tallyhouse.operators.skew import hot_keys, join_in_pieces, max_key_rows
 from tallyhouse.scratch import materialize
 
 # Tasks get at most this many rows of the table. Only short tokens with some share of all uses
@@ -104,9 +105,12 @@ def sum_weights(
     # Once stored, a row's number is fixed, and it is all that has to travel with a token.
     numbered = texts.mapInArrow(settle, schema).withColumn("row", F.monotonically_increasing_id())
     settled = materialize(numbered)
+    left, limit = settled.select("row", F.explode("rare").alias("token")), max_key_rows(docs)
+    crowded = table.where(F.col("uses") > limit)
+    unsettled = crowded.join(most_used.where(F.col("uses") > limit), "token", "left_anti")
+    hot = hot_keys(unsettled, ["token"], limit, F.sum("uses"))
     rest = (
-        settled.select("row", F.explode("rare").alias("token"))
-        .join(table.select("token", *values), "token")
+        join_in_pieces(left, table.select("token", *values), ["token"], ["row"], hot)
         .groupBy("row")
         .agg(F.struct(*[F.sum(name).alias(name) for name in weights]).alias("rest"))
     )

@@ -3,7 +3,8 @@
 Both models learn from all training rows and stay distributed tables. Texts are read with A to Z in
 lower case, a null text is an empty one, and each text ends in a symbol of its own, so that the
 probabilities of all texts add up to 1. Rows whose training flag is null are not learnt from.
-Repeated rows count in training as often as they occur, and each gets its score.
+Repeated rows count in training as often as they occur, and each gets its score. An empty table
+gives no rows. A text is never split, and takes over twenty times its size in memory.
 """
 
 from functools import partial

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import queries
+from tallyhouse.llm.language_models import word_frequency_scores
 from tallyhouse.session import concurrently
 from tests.llm.corpora import ODD_TEXTS, document, prose, write_tables
 from tests.support import assert_same_rows, plan_of
@@ -58,3 +59,13 @@ def test_shards_stay_the_same(spark, salting_spark, source):
 
 def test_language_model_scores_stay_the_same(spark, salting_spark, source):
     assert_alike(spark, salting_spark, partial(queries.language_model_scores, source=source))
+
+
+def test_a_frequent_token_that_is_too_long_for_the_tasks_is_salted(spark, salting_spark):
+    def scores(session):
+        docs = session.range(40).selectExpr("id AS doc_id", "repeat('x', 70) || ' ' || id AS text")
+        return word_frequency_scores(docs, docs.doc_id > 3)
+
+    salted = scores(salting_spark)
+    assert "_salt" in plan_of(salted)
+    assert_same_rows(salted, scores(spark))
