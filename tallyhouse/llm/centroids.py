@@ -5,7 +5,8 @@ Inner products become distances by one more component that gives all vectors the
 Distances here are squared.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -14,6 +15,8 @@ REFINEMENTS = 4
 CROWDING_PENALTY = 0.05
 GRAPH_DEGREE = 24
 PANEL_ROWS = 1024
+# A point is compared with the centres of this many families.
+NEAR_FAMILIES = 8
 
 
 def _unit(points: np.ndarray) -> np.ndarray:
@@ -71,26 +74,65 @@ def balanced_centres(points: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
+def inhabited_centres(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``count`` balanced centres that are the nearest to any point, and to how many."""
+    centres = balanced_centres(points, count)
+    inhabited, residents = np.unique(nearest_centres(points, centres, 1)[0], return_counts=True)
+    return centres[inhabited], residents
+
+
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Centres, each with its ``neighbours`` and the number of sample points that it is home to."""
+    """Centres, each with its ``neighbours`` and the number of sample points that it is home to.
+
+    The centres that were split off one of the ``parents`` are a family. Each family ``starts``
+    where the one before it ends.
+    """
 
     centres: np.ndarray
     neighbours: np.ndarray
     residents: np.ndarray
+    parents: np.ndarray
+    starts: np.ndarray
 
     @classmethod
     def fit(cls, points: np.ndarray, count: int) -> "CentroidGraph":
+        """About ``count`` balanced centres of the points, as a single family."""
+        return cls.of_families(points[:1], [inhabited_centres(points, count)])
+
+    @classmethod
+    def of_families(
+        cls, parents: np.ndarray, families: Sequence[tuple[np.ndarray, np.ndarray]]
+    ) -> "CentroidGraph":
         """Link each centre to its nearest ones, and by doubling strides to far ones.
 
         The strides make every centre reachable in few steps, even between separate clusters.
         """
-        centres = balanced_centres(points, count)
-        inhabited, residents = np.unique(nearest_centres(points, centres, 1)[0], return_counts=True)
-        centres = centres[inhabited]
-        near, _ = nearest_centres(centres, centres, GRAPH_DEGREE + 1)
+        centres, residents = map(np.concatenate, zip(*families))
+        starts = np.cumsum([0, *(len(own) for own, _ in families)])
         far = np.arange(len(centres))[:, None] + 2 ** np.arange(len(centres).bit_length())
-        return cls(centres, np.hstack([near, far % len(centres)]), residents)
+        strides = cls(centres, far % len(centres), residents, parents, starts)
+        panels = np.array_split(centres, len(centres) // (16 * PANEL_ROWS) + 1)
+        near = np.concatenate([strides.nearest(panel, GRAPH_DEGREE + 1)[0] for panel in panels])
+        return replace(strides, neighbours=np.hstack([near, strides.neighbours]))
+
+    def nearest(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``nearest_centres`` within the nearest families. Any that lack are infinitely far."""
+        families, _ = nearest_centres(points, self.parents, NEAR_FAMILIES)
+        numbers = np.zeros((families.size, count), int)
+        distances = np.full(numbers.shape, np.inf)
+        order = np.argsort(families, axis=None)
+        visited, bounds = np.unique(families.flat[order], return_index=True)
+        for family, visits in zip(visited, np.split(order, bounds[1:])):
+            first, end = self.starts[family : family + 2]
+            visitors = points[visits // families.shape[1]]
+            found, how_far = nearest_centres(visitors, self.centres[first:end], count)
+            numbers[visits, : end - first] = found + first
+            distances[visits, : end - first] = how_far
+        shape = (len(points), families.shape[1] * count)
+        numbers, distances = numbers.reshape(shape), distances.reshape(shape)
+        best = distances.argsort(axis=1, kind="stable")[:, :count]
+        return np.take_along_axis(numbers, best, 1), np.take_along_axis(distances, best, 1)
 
     def search(self, point: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Beam search: the numbers and distances of the ``width`` nearest centres found."""

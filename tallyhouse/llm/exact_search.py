@@ -8,6 +8,7 @@ id stands for the greatest of its vectors. Shorter vectors count as padded with
 the smaller id, and a query without candidates gives no row. Ids are integers.
 """
 
+from collections.abc import Sequence
 from math import ceil
 
 import numpy as np
@@ -119,11 +120,12 @@ def _merged(lists: Column, k: int) -> Column:
 
 
 def search_tiles(
-    queries: DataFrame, vectors: DataFrame, shards: int, k: int, skip_own: bool
+    queries: DataFrame, vectors: DataFrame, tile: Sequence[str], k: int, skip_own: bool
 ) -> DataFrame:
-    """Search rows of ``id`` and ``vector`` that are dealt to tiles by ``shard`` and ``block``.
+    """Each query's best ``k`` of each tile, for ``merge_tiles``.
 
-    Shards are numbered from 0 to below ``shards``. The result is that of ``exact_top_k``.
+    Both sides have ``id``, ``vector`` and the numbers that name their ``tile``, ``shard`` among
+    them.
     """
     kinds = [side.schema["vector"].dataType.elementType for side in (queries, vectors)]
     score = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
@@ -133,13 +135,17 @@ def search_tiles(
             return pa.table({})
         return _best_of_tile(block, shard, k, skip_own)
 
-    tile = [F.col(name).cast("long").alias(name) for name in ("shard", "block")]
+    numbers = [F.col(name).cast("long").alias(name) for name in tile]
     blocks, members = (
-        side.select(*tile, "id", "vector").groupBy("shard", "block") for side in (queries, vectors)
+        side.select(*numbers, "id", "vector").groupBy(*tile) for side in (queries, vectors)
     )
-    lists = blocks.cogroup(members).applyInArrow(
+    return blocks.cogroup(members).applyInArrow(
         best_of_tile, f"query_id long, node long, best array<struct<loss: {score}, id: long>>"
     )
+
+
+def merge_tiles(lists: DataFrame, shards: int, k: int) -> DataFrame:
+    """The result of ``exact_top_k``, from the lists of tiles whose shards are numbered from 0."""
     while shards > 1:
         parent = F.call_function("div", F.col("node"), F.lit(FAN_IN)).alias("node")
         best = _merged(F.collect_list("best"), k).alias("best")
@@ -180,10 +186,11 @@ def exact_top_k(
     def every(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    return search_tiles(
+    lists = search_tiles(
         asked.withColumn("block", dealt_by_id(blocks, "block")).withColumn("shard", every(shards)),
         stored.withColumn("shard", dealt_by_id(shards, "shard")).withColumn("block", every(blocks)),
-        shards,
+        ["shard", "block"],
         k,
         skip_own,
     )
+    return merge_tiles(lists, shards, k)

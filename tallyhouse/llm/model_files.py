@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.llm.centroids import CentroidGraph
 from tallyhouse.llm.factorization_machine import FactorizationMachine
-from tallyhouse.llm.posting_search import Layout, PostingIndex, Router
+from tallyhouse.llm.posting_search import Layout, PostingIndex, Postings, Router, lay_out_postings
 from tallyhouse.llm.quality import QualityModel
 from tallyhouse.llm.url_filter import UrlModel
+from tallyhouse.sources.bucketed import Buckets, default_bucket_count, read_bucketed, write_bucketed
 
 
 def _serialized(values: ArrayLike) -> bytes:
@@ -59,18 +60,30 @@ def read_url_model(spark: SparkSession, folder: str) -> UrlModel:
     return UrlModel(**_read_arrays(spark, folder))
 
 
-def write_index(index: PostingIndex, folder: str) -> None:
-    """Store an index. Its router is written last, so that a half-written one cannot be read."""
+def write_index(index: PostingIndex, folder: str, max_k: int = 100) -> None:
+    """Store an index. Its router is written last, so that a half-written one cannot be read.
+
+    The postings lie in buckets, where searches for up to ``max_k`` neighbours read them in place.
+    A search for more lays them out anew from the vectors.
+    """
     spark, router = index.vectors.sparkSession, index.router
     index.vectors.write.parquet(f"{folder}/vectors")
-    parts = asdict(router.graph) | asdict(router.layout)
+    postings = lay_out_postings(index, max_k)
+    buckets = Buckets("shard", default_bucket_count(spark))
+    write_bucketed(buckets.gathered(postings.rows, []), f"{folder}/postings", buckets)
+    division = {"pieces": postings.pieces, "max_k": max_k, "buckets": buckets.count}
+    parts = asdict(router.graph) | asdict(router.layout) | division
     _write_arrays(spark, f"{folder}/router", radius=router.radius, **parts)
 
 
 def read_index(spark: SparkSession, folder: str) -> PostingIndex:
-    """A stored index. Only the router is loaded; the vectors stay a distributed table."""
+    """A stored index. Only the router is loaded; vectors and postings stay distributed tables."""
     stored = _read_arrays(spark, f"{folder}/router")
     graph = CentroidGraph(*[stored[field.name] for field in fields(CentroidGraph)])
     layout = Layout(*[stored[field.name].item() for field in fields(Layout)])
     router = Router(graph, stored["radius"].item(), layout)
-    return PostingIndex(router, spark.read.parquet(f"{folder}/vectors"))
+    vectors = spark.read.parquet(f"{folder}/vectors")
+    columns = dict(vectors.drop("lists").dtypes, list="int", shard="bigint")
+    buckets = Buckets("shard", stored["buckets"].item())
+    rows = read_bucketed(spark, f"{folder}/postings", columns, buckets)
+    return PostingIndex(router, vectors, Postings(rows, stored["pieces"], stored["max_k"].item()))

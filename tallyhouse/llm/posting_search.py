@@ -1,11 +1,13 @@
 """Approximate search by inner product over balanced posting lists (after Chen et al., 2021).
 
-Centroids are fitted on a bounded sample. Every vector then joins the list of its nearest centroid,
-and a vector near a boundary also joins the lists beyond it. A query walks the centroid graph and
-reads only the lists whose centroids are not much further away than the nearest one. How far that
-has to go depends on the data, so it is calibrated against exact search.
-
-Odd rows are treated as in ``exact_search``. In addition, zero vectors take no part.
+Centroids are fitted on a bounded sample. Where the corpus calls for more lists than that sample can
+give, the executors split each list again on a sample of its own. Every vector then joins the list
+of its nearest centroid, and a vector near a boundary also joins the lists beyond it. A query walks
+the centroid graph and reads only the lists whose centroids are not much further away than the
+nearest one. How far that has to go depends on the data, so it is calibrated against exact search.
+
+Odd rows are treated as in ``exact_search``. In addition, zero vectors take no part. Without usable
+vectors or queries, a search gives no rows.
 """
 
 import logging
@@ -18,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arrays import series
 from tallyhouse.llm.batches import as_lists
-from tallyhouse.llm.centroids import CentroidGraph, nearest_centres, on_sphere
+from tallyhouse.llm.centroids import CentroidGraph, inhabited_centres, on_sphere
 from tallyhouse.llm.columns import array_literal
 from tallyhouse.llm.exact_search import (
     TILE_ROWS,
@@ -27,15 +30,18 @@ from tallyhouse.llm.exact_search import (
     contenders,
     dealt_by_id,
     exact_top_k,
+    merge_tiles,
     search_tiles,
     usable_vectors,
 )
+from tallyhouse.operators.rows import top_rows_per_key
 from tallyhouse.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
-# Sample points per centroid, at least.
+# Sample points per centroid: at least, and where a list is split.
 MIN_RESIDENTS = 8
+SPLIT_RESIDENTS = 64
 MIN_BEAM = 32
 
 
@@ -43,20 +49,22 @@ MIN_BEAM = 32
 class Layout:
     """How an index is built.
 
-    Centroids are fitted on at most ``sample_size`` vectors, chosen by hashes of their ids. A vector
-    joins up to ``replicas`` lists, those within ``boundary_ratio`` times its least distance.
+    No fit takes more than ``sample_size`` vectors, chosen by hashes of their ids. A vector joins up
+    to ``replicas`` lists, those within ``boundary_ratio`` times its least distance. Every task
+    holds all centroids, so there are no more than fit into ``max_centroid_bytes``.
     """
 
     sample_size: int = 32_768
     replicas: int = 6
     boundary_ratio: float = 1.3
+    max_centroid_bytes: int = 512 * 1024**2
 
 
 @dataclass(frozen=True)
 class Probing:
     """A query reads up to ``lists`` lists, those within ``ratio`` times its least distance.
 
-    ``recall`` is the share of true neighbours that calibration found this way, if it was measured.
+    ``recall`` is the share of true neighbours found this way, if it was measured.
     """
 
     lists: int
@@ -66,27 +74,28 @@ class Probing:
 
 @dataclass(frozen=True)
 class Router:
-    """Tells which lists a vector joins or a query reads. The sample size bounds its own."""
+    """Tells which lists a vector joins or a query reads."""
 
     graph: CentroidGraph
     radius: float
     layout: Layout
 
-    def _points(self, vectors: pa.Array, radius: float = 0.0) -> np.ndarray:
+    def points(self, vectors: pa.Array, radius: float = 0.0) -> np.ndarray:
+        """Queries, or with the ``radius`` indexed vectors, as points among the centres."""
         width = self.graph.centres.shape[1] - 1
         return on_sphere(as_matrix(vectors, width), width, radius)
 
     def homes(self, vectors: pa.Array) -> pa.Array:
         """The lists that each vector joins."""
-        points = self._points(vectors, self.radius)
-        lists, distances = nearest_centres(points, self.graph.centres, self.layout.replicas)
+        points = self.points(vectors, self.radius)
+        lists, distances = self.graph.nearest(points, self.layout.replicas)
         close = distances <= distances[:, :1] * self.layout.boundary_ratio
         return as_lists(lists[close].astype(np.int32), close.sum(axis=1))
 
     def probes(self, queries: pa.Array, probing: Probing, k: int) -> pa.Array:
         """The lists that each query reads. Pruning always leaves it ``k`` other vectors."""
         chosen = []
-        for point in self._points(queries):
+        for point in self.points(queries):
             lists, distances = self.graph.search(point, max(2 * probing.lists, k + 1, MIN_BEAM))
             close = min(np.count_nonzero(distances <= distances[0] * probing.ratio), probing.lists)
             enough = np.searchsorted(self.graph.residents[lists].cumsum(), k + 1) + 1
@@ -94,12 +103,26 @@ class Router:
         return pa.array(chosen, pa.list_(pa.int32()))
 
 
+@dataclass(frozen=True)
+class Postings:
+    """The ``rows`` that can be among a query's best ``k``, by ``list`` and ``shard``.
+
+    Each list is cut into its number of ``pieces``, which are the shards, numbered through all
+    lists.
+    """
+
+    rows: DataFrame
+    pieces: np.ndarray
+    k: int
+
+
 @dataclass(frozen=True)
 class PostingIndex:
-    """Stored ``vectors`` with the ``lists`` that each has joined."""
+    """Stored ``vectors`` with the ``lists`` that each has joined, perhaps also as ``postings``."""
 
     router: Router
     vectors: DataFrame
+    postings: Postings | None = None
 
     @property
     def list_count(self) -> int:
@@ -124,6 +147,44 @@ def _list_sizes(routed: DataFrame, count: int) -> np.ndarray:
     return sizes
 
 
+def _of_list(values: np.ndarray) -> Column:
+    return array_literal(values.astype(np.int64), "long")[F.col("list")]
+
+
+def _routed(vectors: DataFrame, router: Router) -> DataFrame:
+    @F.arrow_udf("array<int>")
+    def homes(batch: pa.Array) -> pa.Array:
+        return router.homes(batch)
+
+    return materialize(vectors.withColumn("lists", homes("vector")))
+
+
+def _split(vectors: DataFrame, router: Router, lists: int) -> Router:
+    """A router with about ``lists`` lists. Each present one is divided by its share of the rows."""
+    limit, coarse = router.layout.sample_size, router.graph.centres
+    homed = _routed(vectors, replace(router, layout=replace(router.layout, replicas=1)))
+    sizes = _list_sizes(homed, len(coarse))
+    parts = np.rint(sizes * (lists / sizes.sum())).clip(1, max(limit // MIN_RESIDENTS, 1))
+    members = homed.withColumn("list", F.col("lists")[0])
+    drawn = members.where(dealt_by_id(_of_list(sizes), "split") < _of_list(parts * SPLIT_RESIDENTS))
+
+    def fit(sample: pa.Table) -> pa.Table:
+        number, ordered = sample["list"][0].as_py(), sample.sort_by("id")["vector"]
+        count = min(int(parts[number]), len(ordered))
+        centres, residents = inhabited_centres(router.points(ordered, router.radius), count)
+        family = {"list": number, "centres": centres.tobytes(), "residents": residents}
+        return pa.Table.from_pylist([family])
+
+    samples = top_rows_per_key(drawn, ["list"], [F.xxhash64("id")], limit).groupBy("list")
+    fitted = samples.applyInArrow(fit, "list long, centres binary, residents array<long>").collect()
+    families = {
+        number: (np.frombuffer(centres).reshape(len(residents), -1), np.array(residents))
+        for number, centres, residents in sorted(fitted)
+    }
+    graph = CentroidGraph.of_families(coarse[list(families)], list(families.values()))
+    return replace(router, graph=graph)
+
+
 def build_index(
     corpus: DataFrame, layout: Layout = Layout(), key: str = "vec_id", vector: str = "embedding"
 ) -> PostingIndex:
@@ -136,14 +197,12 @@ def build_index(
     drawn = stored.where(dealt_by_id(max(count, 1), "sample") < 2 * layout.sample_size)
     sample = _sample(drawn, layout.sample_size).toArrow().sort_by("id")["vector"]
     points = on_sphere(as_matrix(sample, width), width, radius) if count else np.eye(1, 2)
-    lists = max(1, min(2 * isqrt(count), len(points) // MIN_RESIDENTS))
+    wanted = min(2 * isqrt(count), layout.max_centroid_bytes // points[0].nbytes)
+    lists = max(1, min(wanted, len(points) // MIN_RESIDENTS))
     router = Router(CentroidGraph.fit(points, lists), radius or 0.0, layout)
-
-    @F.arrow_udf("array<int>")
-    def homes(vectors: pa.Array) -> pa.Array:
-        return router.homes(vectors)
-
-    return PostingIndex(router, materialize(stored.withColumn("lists", homes("vector"))))
+    if wanted > lists and count > len(points):
+        router = _split(stored, router, wanted)
+    return PostingIndex(router, _routed(stored, router))
 
 
 def _widening(lists: int) -> Iterator[Probing]:
@@ -168,22 +227,41 @@ def calibrate(
     vector: str = "embedding",
     skip_own: bool = True,
 ) -> Probing:
-    """The narrowest probing that reaches ``recall`` against exact search on a sample of queries."""
-    asked = materialize(_sample(_nonzero_vectors(queries, key, vector), sample_size))
+    """The narrowest probing that reaches ``recall`` against exact search on a sample of queries.
+
+    The recall that it reports is measured on as many other queries, where there are any others.
+    """
+    asked = materialize(_sample(_nonzero_vectors(queries, key, vector), 2 * sample_size))
     truth = exact_top_k(asked, index.vectors, k, "id", "vector", skip_own)
     located = index.vectors.join(F.broadcast(truth), F.col("id") == F.col("vec_id"))
-    neighbours, sample = located.select("query_id", "lists").collect(), asked.toArrow()
+    neighbours = located.select("query_id", "lists").collect()
+    sample = asked.withColumn("draw", F.xxhash64("id")).toArrow().sort_by("draw")
+    tuning, unseen = sample[:sample_size], sample[sample_size:]
+
+    def recall_of(part: pa.Table, probing: Probing) -> float:
+        probes = index.router.probes(part["vector"], probing, k).to_pylist()
+        read = dict(zip(part["id"].to_pylist(), map(set, probes)))
+        missed = [read[query].isdisjoint(lists) for query, lists in neighbours if query in read]
+        return 1 - sum(missed) / max(len(missed), 1)
+
     for probing in _widening(index.list_count):
-        probes = index.router.probes(sample["vector"], probing, k).to_pylist()
-        read = dict(zip(sample["id"].to_pylist(), map(set, probes)))
-        missed = sum(read[query].isdisjoint(lists) for query, lists in neighbours)
-        measured = replace(probing, recall=1 - missed / max(len(neighbours), 1))
-        if measured.recall >= recall:
+        if recall_of(tuning, probing) >= recall:
             break
+    measured = replace(probing, recall=recall_of(unseen or tuning, probing))
     log.info("%s for %d lists", measured, index.list_count)
     return measured
 
 
+def lay_out_postings(index: PostingIndex, k: int, tile_rows: int = TILE_ROWS) -> Postings:
+    """The postings for ``k`` neighbours. Lists above twice the mean or ``tile_rows`` are cut up."""
+    members = materialize(contenders(index.vectors, k))
+    sizes = _list_sizes(members, index.list_count)
+    pieces = np.ceil(sizes / min(2 * sizes.mean() + 1, tile_rows)).clip(1)
+    shard = _of_list(pieces.cumsum() - pieces) + dealt_by_id(_of_list(pieces), "shard")
+    rows = members.select("id", "vector", F.explode("lists").alias("list"))
+    return Postings(rows.withColumn("shard", shard), pieces, k)
+
+
 def search_index(
     index: PostingIndex,
     queries: DataFrame,
@@ -196,33 +274,31 @@ def search_index(
 ) -> DataFrame:
     """Each query's best ``k`` vectors in the lists that it reads, shaped as by ``exact_top_k``.
 
-    A list above twice the mean size or ``tile_rows`` is cut into shards, which are all read, and
-    the queries of a popular list into blocks. Scores are exact.
+    All shards of a list are read, and scores are exact. Where the index has stored postings, only
+    the queries are shuffled. Those of a popular list are cut into blocks, and for each further
+    block its postings are copied.
     """
 
     @F.arrow_udf("array<int>")
     def probes(vectors: pa.Array) -> pa.Array:
         return router.probes(vectors, probing, k)
 
-    def of_list(values: np.ndarray) -> Column:
-        return array_literal(values.astype(np.int64), "long")[F.col("list")]
-
     router, usable = index.router, _nonzero_vectors(queries, key, vector)
     asked = materialize(usable.withColumn("lists", probes("vector")))
-    members = materialize(contenders(index.vectors, k))
-    sizes = _list_sizes(members, index.list_count)
-    pieces = np.ceil(sizes / min(2 * sizes.mean() + 1, tile_rows)).clip(1)
-    first, shards = of_list(pieces.cumsum() - pieces), of_list(pieces)
-    blocks = of_list(np.ceil(_list_sizes(asked, index.list_count) / tile_rows).clip(1))
-    readers, postings = (
-        side.select("id", "vector", F.explode("lists").alias("list")) for side in (asked, members)
-    )
-    readers = readers.withColumn("shard", F.explode(F.sequence(first, first + shards - 1)))
-    postings = postings.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return search_tiles(
-        readers.withColumn("block", dealt_by_id(blocks, "block")),
-        postings.withColumn("shard", first + dealt_by_id(shards, "shard")),
-        int(pieces.sum()),
-        k,
-        skip_own,
+    is_stored = index.postings is not None and k <= index.postings.k
+    postings = index.postings if is_stored else lay_out_postings(index, k, tile_rows)
+    ends = postings.pieces.cumsum()
+    blocks = np.ceil(_list_sizes(asked, index.list_count) / tile_rows).clip(1)
+    shards = F.sequence(_of_list(ends - postings.pieces), _of_list(ends - 1))
+    readers = (
+        asked.select("id", "vector", F.explode("lists").alias("list"))
+        .withColumn("block", dealt_by_id(_of_list(blocks), "block"))
+        .withColumn("shard", F.explode(shards))
     )
+    lists = search_tiles(readers.where("block = 0"), postings.rows, ["shard"], k, skip_own)
+    if blocks.max() > 1:
+        numbers = series(F.lit(1), _of_list(blocks - 1))
+        copies = postings.rows.withColumn("block", F.explode(numbers))
+        further = search_tiles(readers.where("block > 0"), copies, ["shard", "block"], k, skip_own)
+        lists = lists.union(further)
+    return merge_tiles(lists, int(ends[-1]), k)

@@ -8,7 +8,7 @@ from tallyhouse.llm.quality import Training, fit_quality_model, score_quality
 from tallyhouse.llm.queries import read_table
 from tallyhouse.llm.url_filter import UrlModel
 from tests.llm.corpora import ODD_TEXTS, document, junk, prose, read_documents, write_tables
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 @pytest.mark.parametrize("metadata", [(), ("lang", "n_chars > 500")])
@@ -51,3 +51,7 @@ def test_a_stored_index_finds_the_same_neighbours(spark, tmp_path):
     )
     assert restored.router.layout == built.router.layout
     assert len(before) == 30 and after == before
+
+    plan = plan_of(search_index(restored, corpus.where("vec_id < 10"), 3, Probing(4, 1.5)))
+    *_, queries_scan_to_postings, postings = plan.split("FileScan")
+    assert "Bucketed: true" in postings and "Exchange" not in queries_scan_to_postings

@@ -101,6 +101,19 @@ def test_uneven_lengths_and_a_hot_vector_keep_recall_and_lose_no_row(spark, tmp_
     assert rows_of(search_index(index, asked, 10, everything, tile_rows=120)) == rows_of(truth)
 
 
+def test_lists_outgrow_the_sample_and_recall_holds_for_unseen_queries(spark, tmp_path):
+    vectors = dict(enumerate(np.random.default_rng(4).normal(size=(6400, 8)).tolist()))
+    corpus, layout = embeddings(spark, tmp_path, vectors), Layout(sample_size=160)
+    smaller, index = build_index(corpus.where("vec_id < 1600"), layout), build_index(corpus, layout)
+    assert 70 < smaller.list_count < 90 and 140 < index.list_count < 180
+    assert index.vectors.where("size(lists) > 0").count() == len(vectors)
+
+    probing = calibrate(index, corpus.where("vec_id < 1000"), 10)
+    found = search_index(index, corpus.where("vec_id >= 6200"), 10, probing).collect()
+    assert probing.lists < index.list_count / 4 and probing.recall >= 0.9
+    assert recall(found, brute_force(vectors, range(6200, 6400), 10)) >= 0.9
+
+
 @pytest.mark.parametrize("count", [1, 24])
 def test_odd_vectors_take_no_part_and_lists_are_as_full_as_they_can_be(spark, tmp_path, count):
     rows = [(at, [math.cos(at), math.sin(at)]) for at in range(count)]
