@@ -6,7 +6,8 @@ That point is all that a task needs to decide on a document, so only copies on i
 
 Null and empty texts have no words and are never taken. A null source is a source of its own. Rows
 that share a source and an id, null included, are taken one after another like all others, even if
-their texts are equal too. An empty table gives an empty mix.
+their texts are equal too. An empty table gives an empty mix. A very long text is read whole, and
+only the one that ends a budget is ever cut into words.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -1,7 +1,8 @@
 """A quality classifier: a factorisation machine over words, structure and metadata.
 
-It is fitted on a bounded sample of labelled documents, and then scores every whole text in one
-pass without a shuffle. A null text is scored as an empty one.
+It is fitted on a bounded sample of labelled documents, and then scores every whole text in one pass
+without a shuffle. A null text is scored as an empty one, and an empty table stays empty. A text is
+never split, and takes some fifteen times its size in memory.
 """
 
 import math

@@ -12,7 +12,8 @@ Equal fingerprints enter once. A large group of near copies still makes long lis
 into pieces, which connect most of the group at linear cost. Only members that this leaves outside
 a list's main component then meet the other pieces, in bounded tiles. No link is lost.
 
-Null and wordless texts have fingerprint 0 and are linked like any other.
+Null and wordless texts have fingerprint 0 and are linked like any other. A text is never split,
+and its task holds all its words at once.
 """
 
 from collections.abc import Iterator

@@ -1,8 +1,13 @@
-from itertools import combinations
+import math
+import re
+import string
+from collections import Counter
+from itertools import combinations, pairwise
 from zlib import crc32
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.factorization_machine import (
     FEATURE,
@@ -10,8 +15,9 @@ from tallyhouse.llm.factorization_machine import (
     Training,
     fit_machine,
 )
+from tallyhouse.llm.quality import WIDTH, QualityModel, score_quality
 from tallyhouse.llm.queries import quality_scores
-from tests.llm.corpora import ODD_TEXTS, document, junk, prose, write_tables
+from tests.llm.corpora import ODD_TEXTS, document, junk, prose, read_documents, write_tables
 from tests.support import rows_of
 
 EXAMPLE = np.array([(0, 0.5), (2, -1.0), (3, 2.0), (5, 0.25)], FEATURE)
@@ -81,3 +87,47 @@ def test_odd_rows_are_scored_and_held_out_labels_change_nothing(spark, tmp_path)
 def test_without_labels_every_document_gets_one_half(spark, tmp_path):
     source = write_tables(tmp_path, documents=[document(1, prose(1)), document(2, None)])
     assert [row.score for row in quality_scores(spark, source).collect()] == [0.5, 0.5]
+
+
+def features_by_hand(text, lang):
+    content = (text or "").encode()
+    words = content.lower().split()
+    lines = [line.strip() for line in re.split(rb"[\r\n]", content) if line.strip()]
+    buckets, pairs = Counter(crc32(word) % 2**16 for word in words), list(pairwise(words))
+    size, count, line_count = (max(len(items), 1) for items in (content, words, lines))
+    kinds = [
+        string.ascii_lowercase + "".join(map(chr, range(128, 256))),
+        string.ascii_uppercase,
+        string.digits,
+        string.whitespace,
+        ".,",
+        set(string.punctuation) - set(".,"),
+    ]
+    statistics = [
+        *[math.sqrt(sum(chr(byte) in kind for byte in content) / size) for kind in kinds],
+        *map(math.log, (count, size / count, count / line_count)),
+        len(buckets) / count,
+        (max(buckets.values(), default=1) - 1) / count,
+        sum(one == other for one, other in pairs) / count,
+        (len(pairs) - len(set(pairs))) / count,
+        (len(lines) - len(set(lines))) / line_count,
+        sum(line[-1] in b'.?!"' for line in lines) / line_count,
+    ]
+    features = {at: min(max((value - 0.5) / 0.6, -6), 6) for at, value in enumerate(statistics)}
+    features[15 + xxh64_intdigest(lang.encode(), xxh64_intdigest(b"lang", 42)) % 2**10] = 1
+    return features | {15 + 2**10 + at: math.sqrt(n / count) for at, n in buckets.items()}
+
+
+def test_scores_equal_a_sum_over_all_pairs_of_features_counted_by_hand(spark, tmp_path):
+    weights = np.random.default_rng(2).normal(0, 0.1, (WIDTH, 4))
+    machine = FactorizationMachine(0.2, weights)
+    model = QualityModel(("lang",), np.full(15, 0.5), np.full(15, 0.6), machine)
+    texts = [*ODD_TEXTS, prose(1), *map(junk, range(3)), "Same 12 line.\r\nSame 12 line.\rEnd?"]
+    docs = read_documents(spark, tmp_path, [document(*row) for row in enumerate(texts)])
+
+    for row in score_quality(docs, model).collect():
+        features = features_by_hand(row.text, row.lang).items()
+        logit = 0.2 + sum(weights[at, 0] * value for at, value in features)
+        for (one, value), (other, other_value) in combinations(features, 2):
+            logit += weights[one, 1:] @ weights[other, 1:] * value * other_value
+        assert row.score == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-6)

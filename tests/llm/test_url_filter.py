@@ -1,4 +1,7 @@
+import struct
+
 import numpy as np
+import pytest
 
 from tallyhouse.llm.queries import url_verdicts
 from tallyhouse.llm.url_filter import UrlModel, UrlRule, fit_url_model, judge_urls
@@ -57,3 +60,45 @@ def test_ties_go_to_the_first_rule_and_to_allowing(spark):
     rules = [UrlRule("block", "test", "/bc"), UrlRule("allow", "a.test")]
     judged = judge_urls(urls, rules, UrlModel(np.zeros(9))).collect()
     assert [(row.rule, row.verdict) for row in judged] == [("test/bc", "block"), (None, "allow")]
+
+
+def murmur(content, seed):
+    """MurmurHash3 as Spark computes it, which takes each byte after the last whole word as one."""
+
+    def rotated(value, bits):
+        return (value % 2**32 << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    for word in struct.unpack(f"<{len(content) // 4}i{len(content) % 4}b", content):
+        seed = rotated(seed ^ rotated(word * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    seed = seed % 2**32 ^ len(content)
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        seed = (seed ^ seed >> shift) * factor % 2**32
+    return seed
+
+
+def counts_by_hand(host, path, buckets):
+    grams = [
+        murmur(f"#{part}#"[at : at + length].encode(), murmur(field, 42)) % buckets
+        for field, part in ((b"host", host), (b"path", path))
+        for length in (3, 4, 5)
+        for at in range(len(part) + 3 - length)
+    ]
+    return [*(grams.count(at) / max(len(grams), 1) ** 0.5 for at in range(buckets)), 1]
+
+
+def test_fit_and_scores_equal_newtons_method_on_n_grams_counted_by_hand(spark):
+    cases = [case for case in CASES if case[0] is not None and len(case[0]) < 100]
+    labels = np.arange(len(cases)) % 2
+    counts = np.array([counts_by_hand(host, path, 64) for _, host, path, _ in cases])
+    weights = np.zeros(65)
+    for _ in range(20):
+        scores = 1 / (1 + np.exp(-counts @ weights))
+        curvature = counts.T * (scores * (1 - scores)) @ counts + 0.1 * np.eye(65)
+        weights -= np.linalg.solve(curvature, counts.T @ (scores - labels) + 0.1 * weights)
+
+    verdicts = [(case[0], ["allow", "block"][label]) for case, label in zip(cases, labels)]
+    labelled = spark.createDataFrame(verdicts, "url string, verdict string")
+    model = fit_url_model(labelled, buckets=64, passes=40)
+    assert model.weights == pytest.approx(weights, abs=0.01)
+    found = [row.block_score for row in judge_urls(labelled, [], model).collect()]
+    assert found == pytest.approx(1 / (1 + np.exp(-counts @ model.weights)))
