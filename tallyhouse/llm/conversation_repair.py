@@ -66,7 +66,7 @@ def _cut(turns: DataFrame, segment_bytes: int) -> DataFrame:
 
 
 def _segments(turns: DataFrame) -> DataFrame:
-    """One row per segment, with its ``turns`` in order and their ``symbols``. One shuffle."""
+    """One row per segment, with its ``turns`` in order and their ``symbols``."""
     copy = F.row_number().over(Window.partitionBy(*SEGMENT, "role", "text").orderBy("turn"))
     ending = F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1))
     fault = (
@@ -83,8 +83,7 @@ def _segments(turns: DataFrame) -> DataFrame:
 
     in_order = F.sort_array(F.collect_list(F.struct(*ORDER, "copy", fault.alias("fault"))))
     return (
-        turns.repartition(*SEGMENT)
-        .withColumn("copy", copy)
+        turns.withColumn("copy", copy)
         .groupBy(*SEGMENT)
         .agg(in_order.alias("turns"), F.bool_or("is_last").alias("is_last"))
         .withColumn("symbols", F.array_join(F.transform("turns", symbol), ""))
@@ -177,7 +176,10 @@ def repair_conversations(
     placed = turns.withColumns(whole)
     if long.size_bytes:
         cut = _cut(long.join_to(turns, ["conv"]), segment_bytes).select(placed.columns)
-        placed = long.join_to(placed, ["conv"], "left_anti").unionByName(cut)
+        placed = long.join_to(placed, ["conv"], "left_anti").unionByName(cut).repartition(*SEGMENT)
+    else:
+        # A constant among these keys would keep the planner from using the shuffle for all steps.
+        placed = placed.repartition("conv")
     segments = materialize(_segments(placed))
 
     signature = F.concat("symbols", "exit")
