@@ -5,7 +5,7 @@ all texts. Either way the spans are those of a full scan. Everything is a column
 
 A null text has no secrets. Rows are verified one by one, so repeated or null keys can only add
 candidates, and repeated rows stay repeated. An empty table gives no rows. A text is never split,
-and its task holds some ten times its size while it lists the trigrams.
+and takes memory in proportion to its length.
 """
 
 from codecs import BOM_UTF32_BE

@@ -4,8 +4,7 @@ Parsing, hashing, scoring and the gradients of the fit are all column expression
 projection, so it needs no shuffle however many URLs share a host.
 
 A null URL, or one without ``://``, has an empty host and path and is judged like any other. An
-empty table stays empty. A URL of any length is read whole, at some 50 bytes of memory per
-character.
+empty table stays empty. A URL of any length is read whole, with all its n-grams held at once.
 """
 
 from collections.abc import Callable, Sequence
