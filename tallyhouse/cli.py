@@ -18,14 +18,14 @@ from tallyhouse.plans.graph.loads import load_edges
 from tallyhouse.plans.ingest.api import fetch_pages
 from tallyhouse.plans.ingest.deliveries import ingest_delivery
 from tallyhouse.plans.players.loads import load_seasons
-from tallyhouse.plans.warehouse.upkeep import list_gaps, list_retired, rebucket_table
+from tallyhouse.plans.warehouse.upkeep import fold_logs, list_gaps, list_retired, rebucket_table
 from tallyhouse.plans.warehouse.views import query
 from tallyhouse.session import build_session
 from tallyhouse.sources.raw import SourceError
 from tallyhouse.sources.tables import LoadOrderError
 
 LOADERS = (load_seasons, load_days, load_games, load_edges, ingest_delivery, fetch_pages)
-UPKEEP = (list_gaps, repair_days, refresh_reports, rebucket_table, list_retired)
+UPKEEP = (list_gaps, repair_days, refresh_reports, rebucket_table, fold_logs, list_retired)
 
 # How the text of an option becomes a parameter of each type. Other types are for Python callers.
 OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat}

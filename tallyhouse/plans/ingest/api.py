@@ -15,6 +15,7 @@ from tallyhouse.functions.json_scanner import Shape
 from tallyhouse.operators.rows import dedup_by_key, upsert
 from tallyhouse.scratch import materialize, materialize_and_measure
 from tallyhouse.session import concurrently
+from tallyhouse.sources.changelog import ChangeLog, LogSpec, as_inserted
 from tallyhouse.sources.raw import SOURCE_COLUMNS, read_source
 from tallyhouse.sources.tables import TableSpec, Warehouse
 from tallyhouse.sources.web import Client, fetch_all, url_client
@@ -47,7 +48,12 @@ BOX_SCORES = TableSpec(
     key=("response_id", "game_no", "line_no"),
 )
 
-GAMES = TableSpec("games", GAME_FIELDS, key=("game_id",))
+GAMES = LogSpec(
+    name="games",
+    columns=GAME_FIELDS,
+    key=("game_id",),
+    combined=as_inserted(*GAME_FIELDS.keys() - {"game_id", *RESULT_FIELDS}),
+)
 
 
 def store_responses(
@@ -151,20 +157,22 @@ def games_upsert_from_api(
 ) -> DataFrame:
     """Upsert each game's latest fetched result into the stored games, and tell what was done.
 
-    Only files that hold an updated game are rewritten. Unusable replies are quarantined.
+    Only new games and changed results are written. Unusable replies are quarantined.
     """
     tables = Warehouse(spark, warehouse)
-    games, rejects = tables.table(GAMES), tables.table(REJECTED_RESPONSES)
-    if not games.exists:
-        games.overwrite(read_source(spark, source, "games").orderBy(*GAMES.key))
+    games, rejects = ChangeLog.open(tables, GAMES), tables.table(REJECTED_RESPONSES)
+    if not games.table.exists:
+        games.append(read_source(spark, source, "games"))
     parsed = parse_responses(read_source(spark, source, "api_responses"), GAMES_OF_REPLY)
-    known = games.read().select("game_id", F.lit("updated").alias("action"))
+    result, stored = F.struct(*RESULT_FIELDS), F.col("stored")
+    known = games.read().select("game_id", result.alias("stored"))
+    action = F.when(stored.isNull(), "inserted").otherwise("updated")
     compared = latest_games(parsed).join(known, "game_id", "left")
-    updates = materialize(compared.fillna({"action": "inserted"}))
+    updates = materialize(compared.withColumn("action", action))
     rejected = parsed.where("reject_reason IS NOT NULL")
     concurrently(
         spark,
-        lambda: games.merge(updates, partial(upsert, keys=GAMES.key, set_columns=RESULT_FIELDS)),
+        lambda: games.append(updates.where(~result.eqNullSafe(stored))),
         lambda: rejects.merge(rejected, partial(upsert, keys=REJECTED_RESPONSES.key)),
     )
     actions = updates.select("game_id", "action")

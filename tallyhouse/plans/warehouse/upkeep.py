@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import FileSystem
 from tallyhouse.operators.layout import partition_layout
+from tallyhouse.operators.rows import union_labelled
 from tallyhouse.plans.activity.model import ARRAY_METRICS, USERS_CUMULATED, metric_coverage
 from tallyhouse.plans.players.model import PLAYER_SCD, PLAYERS
-from tallyhouse.plans.warehouse.views import TABLES
+from tallyhouse.plans.warehouse.views import LOGS, TABLES
 from tallyhouse.sources.bucketed import BUCKET_BYTES, Buckets, fitting_bucket_count
+from tallyhouse.sources.changelog import ChangeLog
 from tallyhouse.sources.coverage import coverage_of
 from tallyhouse.sources.raw import ddl
 from tallyhouse.sources.tables import LoadOrderError, Warehouse
@@ -59,6 +61,15 @@ def rebucket_table(
     return partition_layout(stored.read(), partition_by).withColumn("buckets", F.lit(buckets))
 
 
+def fold_logs(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Reduce each change log to one row per key, so that reading it needs no shuffle."""
+    logs = {spec.name: ChangeLog.open(Warehouse(spark, warehouse), spec) for spec in LOGS}
+    for log in logs.values():
+        log.fold()
+    layouts = {name: partition_layout(log.table.read(), []) for name, log in logs.items()}
+    return union_labelled(layouts, "log_name").dropna()
+
+
 def list_retired(spark: SparkSession, warehouse: str) -> DataFrame:
     """Show, per table, the files and bytes that loads have set aside for their owner to delete."""
     folder = f"{Warehouse(spark, warehouse).folder}/_retired"

@@ -17,26 +17,33 @@ from tallyhouse.plans.activity.model import ARRAY_METRICS, USERS_CUMULATED
 from tallyhouse.plans.games.loads import game_fact_load
 from tallyhouse.plans.games.model import GAME_FACT
 from tallyhouse.plans.graph.model import EDGES, VERTICES
+from tallyhouse.plans.ingest.api import GAMES
 from tallyhouse.plans.players.loads import players_snapshot_backfill
 from tallyhouse.plans.players.model import PLAYER_SCD, PLAYERS
 from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
+from tallyhouse.sources.changelog import ChangeLog
 from tallyhouse.sources.tables import TableSpec, Warehouse
+from tallyhouse.streaming.activity import USER_DATELISTS
+from tallyhouse.streaming.games import TEAMMATE_EDGES
 
 TABLES = (PLAYERS, PLAYER_SCD, VERTICES, EDGES, GAME_FACT, USERS_CUMULATED, ARRAY_METRICS)
+LOGS = (GAMES, USER_DATELISTS, TEAMMATE_EDGES)
 
 PLAYER_TOTALS = "player_totals"
 
 
 def register_views(spark: SparkSession, warehouse: str) -> None:
-    """Offer the seven tables, as they are now, as temporary views of the same names."""
+    """Offer the seven tables and the current rows of the change logs as temporary views."""
     tables = Warehouse(spark, warehouse)
     for spec in TABLES:
         tables.stored(spec, required=False).read().createOrReplaceTempView(spec.name)
+    for log in LOGS:
+        ChangeLog.stored(tables, log).read().createOrReplaceTempView(log.name)
 
 
 def query(spark: SparkSession, warehouse: str, sql: str) -> DataFrame:
-    """Run a Spark SQL query over the seven warehouse tables."""
+    """Run a Spark SQL query over the warehouse tables."""
     register_views(spark, warehouse)
     return spark.sql(sql)
 

@@ -6,12 +6,12 @@ one. From time to time the turns are folded, so that a key never has many rows.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.tables import Table, TableSpec
+from tallyhouse.sources.tables import Table, TableSpec, Warehouse
 
 TURN = "turn"
 MAX_TURNS = 32
@@ -24,14 +24,22 @@ def next_turn(table: Table) -> int:
     return table.progress.get(TURN, 0) + 1
 
 
+def as_inserted(*names: str) -> dict[str, str]:
+    """The aggregates for columns that keep the value with which their key first came."""
+    return {name: f"min_by({name}, {TURN})" for name in names}
+
+
 @dataclass(frozen=True)
 class LogSpec:
-    """A view's ``columns`` and ``key``, and the SQL aggregate that combines each other column."""
+    """A view's ``columns`` and ``key``. In other columns the latest turn wins, as in an upsert.
+
+    A column that is ``combined`` by an SQL aggregate of its own may instead be summed or united.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: Sequence[str]
-    combined: Mapping[str, str]
+    combined: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def table(self) -> TableSpec:
@@ -42,17 +50,29 @@ class LogSpec:
     @property
     def aggregates(self) -> list[str]:
         """The view's columns beside the key."""
-        return [f"{aggregate} AS {name}" for name, aggregate in self.combined.items()]
+        values = [name for name in self.columns if name not in self.key]
+        latest = {name: f"max_by({name}, {TURN})" for name in values}
+        return [f"{aggregate} AS {name}" for name, aggregate in {**latest, **self.combined}.items()]
 
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """The view of ``spec`` over its ``table``, which is opened for writing or only for reading."""
+    """The view of ``spec`` over its ``table``."""
 
     spec: LogSpec
     table: Table
     max_turns: int = MAX_TURNS
 
+    @classmethod
+    def open(cls, warehouse: Warehouse, spec: LogSpec) -> "ChangeLog":
+        """Open a log as its writer."""
+        return cls(spec, warehouse.table(spec.table))
+
+    @classmethod
+    def stored(cls, warehouse: Warehouse, spec: LogSpec) -> "ChangeLog":
+        """Open a log as a reader. One without any turn is empty."""
+        return cls(spec, warehouse.stored(spec.table, required=False))
+
     def read(self) -> DataFrame:
         """The current row of every key. A condition on the key reaches the files."""
         return self._combined(self._turns())

@@ -9,19 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.catalog import load_job
 from tallyhouse.operators.layout import clustered
-from tallyhouse.operators.metric_arrays import add_slots, monthly_arrays
 from tallyhouse.operators.rows import upsert
-from tallyhouse.plans.activity.model import (
-    ARRAY_METRICS,
-    SITE_HITS,
-    dated_hits,
-    loaded_metrics,
-    with_text_ids,
-)
-from tallyhouse.scratch import cached
-from tallyhouse.sources.changelog import TURN, ChangeLog, LogSpec, next_turn
+from tallyhouse.plans.activity.model import ARRAY_METRICS, dated_hits, with_text_ids
+from tallyhouse.sources.changelog import ChangeLog, LogSpec
 from tallyhouse.sources.raw import read_source
-from tallyhouse.sources.tables import LoadOrderError, TableSpec, Warehouse
+from tallyhouse.sources.tables import TableSpec, Warehouse
+from tallyhouse.streaming.hit_counts import HitCounter, current_arrays
 from tallyhouse.streaming.replay import DELIVERIES, Writer, in_time_order, replay
 from tallyhouse.streaming.sightings import MEMORY, first_sightings
 from tallyhouse.streaming.sinks import ORIGIN, batch_writer
@@ -57,11 +50,6 @@ USER_DATELISTS = LogSpec(
     },
 )
 
-# The files, or else the batches, whose hits each turn has added to the monthly arrays.
-COUNTED_ORIGINS = TableSpec(
-    name="array_metrics_origins", columns={ORIGIN: "string", TURN: "bigint"}, partition_by=(TURN,)
-)
-
 
 def daily_site_hits_writer(
     events: DataFrame, warehouse: Warehouse, delay_days: int = 1
@@ -98,7 +86,7 @@ def daily_active_writer(
     table, seconds = warehouse.table(DAILY_ACTIVE), memory.total_seconds()
 
     def store(pairs: DataFrame) -> None:
-        facts = pairs.select(F.col("date_active").cast("string"), ORIGIN, F.unix_seconds("seen_at"))
+        facts = pairs.selectExpr("string(date_active)", ORIGIN, "unix_millis(seen_at) / 1000")
         if not (found := facts.distinct().collect()):
             return
         days, (_, origin, now) = [day for day, *_ in found], found[0]
@@ -125,7 +113,7 @@ def user_datelist_writer(
     No stored row is read or rewritten for a batch. The view unites all lists of a user, so a batch
     that comes twice changes nothing, and neither does a lost checkpoint whose state starts empty.
     """
-    log = ChangeLog(USER_DATELISTS, warehouse.table(USER_DATELISTS.table))
+    log = ChangeLog.open(warehouse, USER_DATELISTS)
     lists = _new_user_days(events, memory).groupBy("user_id").agg(
         F.sort_array(F.collect_set("date"), asc=False).alias("dates_active"),
         F.max("date").alias("last_active"),
@@ -134,47 +122,35 @@ def user_datelist_writer(
     return writer.outputMode("update")
 
 
-def array_metrics_writer(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def array_metrics_writer(
+    events: DataFrame, warehouse: Warehouse, hold_back: float = 0.0
+) -> DataStreamWriter:
     """Add each file's hits to the monthly arrays, exactly once even under a new checkpoint.
 
     Hit counts that a batch job has loaded are refused, as the stream could count their hits again.
+    Batches that change less than the share ``hold_back`` of a month's arrays wait for later ones,
+    and until then show only in ``current_arrays``.
     """
-    table, origins = warehouse.table(ARRAY_METRICS), warehouse.table(COUNTED_ORIGINS)
-
-    def require_own_counts() -> None:
-        if SITE_HITS in loaded_metrics(table):
-            raise LoadOrderError(f"batch loads feed {SITE_HITS}, so a stream must not add to it")
 
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.groupBy(ORIGIN, "user_id", "date").agg(F.count("*").alias("value"))
 
-    def store(amounts: DataFrame) -> None:
-        require_own_counts()
-        turn = next_turn(table)
-        unseen = amounts.join(origins.read().where(F.col(TURN) < turn), ORIGIN, "left_anti")
-        taken = unseen.select(ORIGIN).distinct().withColumn(TURN, F.lit(turn))
-        origins.replace_partitions(taken, [[turn]])
-        with cached(monthly_arrays(unseen, "user_id", SITE_HITS)) as increments:
-            table.merge(increments, partial(add_slots, key="user_id"), {TURN: turn})
-
-    require_own_counts()
-    return batch_writer(dated_hits(events), warehouse, ARRAY_METRICS.name, prepare, store)
+    counter = HitCounter(warehouse, hold_back)
+    return batch_writer(dated_hits(events), warehouse, ARRAY_METRICS.name, prepare, counter.add)
 
 
 def _replayed(
     spark: SparkSession,
     source: str,
     warehouse: str | None,
-    spec: TableSpec | LogSpec,
+    name: str,
     writer: Writer,
     deliveries: int,
-) -> DataFrame:
+) -> Warehouse:
     events = read_source(spark, source, "web_events").select("user_id", "event_time", "received_at")
     tables = Warehouse(spark, warehouse)
-    replay(events, in_time_order(events, "received_at", deliveries), tables, spec.name, writer)
-    if isinstance(spec, LogSpec):
-        return ChangeLog(spec, tables.table(spec.table)).read()
-    return tables.table(spec).read()
+    replay(events, in_time_order(events, "received_at", deliveries), tables, name, writer)
+    return tables
 
 
 @load_job
@@ -187,7 +163,8 @@ def stream_daily_site_hits(
 ) -> DataFrame:
     """Count each user's hits per day from a stream, closing each day after an allowed delay."""
     writer = partial(daily_site_hits_writer, delay_days=delay_days)
-    counts = _replayed(spark, source, warehouse, DAILY_SITE_HITS, writer, deliveries)
+    tables = _replayed(spark, source, warehouse, DAILY_SITE_HITS.name, writer, deliveries)
+    counts = tables.table(DAILY_SITE_HITS).read()
     return counts.groupBy("user_id", "date").agg(F.sum("site_hits").alias("site_hits"))
 
 
@@ -196,7 +173,8 @@ def stream_daily_active(
     spark: SparkSession, source: str, deliveries: int = DELIVERIES, warehouse: str | None = None
 ) -> DataFrame:
     """Emit each user once per active day from a stream of hits, however late these come."""
-    return _replayed(spark, source, warehouse, DAILY_ACTIVE, daily_active_writer, deliveries)
+    tables = _replayed(spark, source, warehouse, DAILY_ACTIVE.name, daily_active_writer, deliveries)
+    return tables.table(DAILY_ACTIVE).read()
 
 
 @load_job
@@ -204,12 +182,20 @@ def stream_user_datelist(
     spark: SparkSession, source: str, deliveries: int = DELIVERIES, warehouse: str | None = None
 ) -> DataFrame:
     """Keep each user's list of active dates current from a stream, late dates in their place."""
-    return _replayed(spark, source, warehouse, USER_DATELISTS, user_datelist_writer, deliveries)
+    name = USER_DATELISTS.name
+    tables = _replayed(spark, source, warehouse, name, user_datelist_writer, deliveries)
+    return ChangeLog.stored(tables, USER_DATELISTS).read()
 
 
 @load_job
 def stream_array_metrics_upsert(
-    spark: SparkSession, source: str, deliveries: int = DELIVERIES, warehouse: str | None = None
+    spark: SparkSession,
+    source: str,
+    deliveries: int = DELIVERIES,
+    hold_back: float = 0.0,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Keep the monthly hit arrays current from a stream, adding each batch exactly once."""
-    return _replayed(spark, source, warehouse, ARRAY_METRICS, array_metrics_writer, deliveries)
+    writer = partial(array_metrics_writer, hold_back=hold_back)
+    tables = _replayed(spark, source, warehouse, ARRAY_METRICS.name, writer, deliveries)
+    return current_arrays(tables)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.catalog import load_job
 from tallyhouse.operators.graph.pairs import large_sides, same_side_edges
 from tallyhouse.operators.rows import dedup_by_key
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, LINE_RANKING, game_fact
 from tallyhouse.plans.graph.model import ROSTERS
 from tallyhouse.scratch import cached
@@ -65,15 +66,15 @@ def teammate_edges_writer(details: DataFrame, warehouse: Warehouse) -> DataStrea
 
     A new entry is paired with its roster; entries that were paired before are not paired again.
     """
-    rosters = warehouse.table(ROSTER_ENTRIES)
-    edges = ChangeLog(TEAMMATE_EDGES, warehouse.table(TEAMMATE_EDGES.table))
+    rosters, edges = warehouse.table(ROSTER_ENTRIES), ChangeLog.open(warehouse, TEAMMATE_EDGES)
 
     def store(entries: DataFrame) -> None:
         turn = next_turn(edges.table)
         games = entries.agg(F.min("game_id"), F.max("game_id")).first()
         counted = F.col(TURN) < turn
         nearby = rosters.read().where(counted & F.col("game_id").between(*games))
-        earlier = nearby.join(entries, "game_id", "left_semi")
+        named = entries.select("game_id").distinct()
+        earlier = lookup_join(nearby, named, ["game_id"], "left_semi")
         together = earlier.unionByName(entries.withColumn(TURN, F.lit(turn)))
         with cached(together.groupBy(*LINE_KEY).agg(F.min(TURN).alias(TURN))) as touched:
             rosters.replace_partitions(touched.where(~counted).orderBy(TURN, "game_id"), [[turn]])
@@ -108,4 +109,4 @@ def stream_teammate_edges(
     entries = read_source(spark, source, "game_details").select(*LINE_KEY)
     delivery, tables = in_any_order(entries, deliveries), Warehouse(spark, warehouse)
     replay(entries, delivery, tables, TEAMMATE_EDGES.name, teammate_edges_writer)
-    return ChangeLog(TEAMMATE_EDGES, tables.table(TEAMMATE_EDGES.table)).read()
+    return ChangeLog.stored(tables, TEAMMATE_EDGES).read()

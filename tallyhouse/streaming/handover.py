@@ -1,6 +1,8 @@
 """Handing the published game fact over from batch loads to a stream."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import date
 from functools import partial
 
@@ -36,6 +38,17 @@ def _readers_figures(spark: SparkSession, database: str, load_no: int) -> DataFr
     return materialize(figures)
 
 
+@contextmanager
+def _passing_database(spark: SparkSession) -> Iterator[str]:
+    """A new database for the time of the block. It owns no files, so only names go with it."""
+    name = f"handover_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION ?", [scratch_folder(spark, "database")])
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
 @load_job
 def game_fact_stream_handover(
     spark: SparkSession,
@@ -50,13 +63,10 @@ def game_fact_stream_handover(
 
     The first load has the final lines of old games, and the second the least version of the lines
     of newer ones. The stream brings all other rows. Readers register the table and its view once,
-    after the first load, in ``database`` or else in one that is made for the purpose.
+    after the first load, in ``database`` or else in one that lasts as long as this job.
     """
     details, games = read_source(spark, source, "game_details"), read_source(spark, source, "games")
     tables, day = Warehouse(spark, warehouse), F.col("game_date_est")
-    if database is None:
-        database = f"handover_{uuid.uuid4().hex}"
-        spark.sql(f"CREATE DATABASE {database} LOCATION ?", [scratch_folder(spark, "database")])
 
     def load(number: int, played: DataFrame, least: bool) -> DataFrame:
         rows = lookup_join(details, played.select("game_id"), ["game_id"], "left_semi")
@@ -64,14 +74,16 @@ def game_fact_stream_handover(
         add_games(tables.table(GAME_FACT), lines, played, number)
         return lines.select(F.struct(*details.columns).alias("line"))
 
-    final = load(1, games.where(day < final_before), least=False)
-    register_tables(spark, tables.folder, database, [GAME_FACT])
-    figures = [_readers_figures(spark, database, 1)]
-    provisional = load(2, games.where((day >= final_before) & (day < provisional_before)), True)
-    figures.append(_readers_figures(spark, database, 2))
+    with nullcontext(database) if database else _passing_database(spark) as names:
+        final = load(1, games.where(day < final_before), least=False)
+        register_tables(spark, tables.folder, names, [GAME_FACT])
+        figures = [_readers_figures(spark, names, 1)]
+        newer = games.where((day >= final_before) & (day < provisional_before))
+        provisional = load(2, newer, least=True)
+        figures.append(_readers_figures(spark, names, 2))
 
-    lines = details.select(F.struct("*").alias("line"))
-    rest = lines.join(final.union(provisional), "line", "left_anti").select("line.*")
-    writer = partial(game_fact_writer, games=games, load_no=3)
-    replay(rest, in_any_order(rest, deliveries), tables, GAME_FACT.name, writer)
-    return union_all([*figures, _readers_figures(spark, database, 3)])
+        lines = details.select(F.struct("*").alias("line"))
+        rest = lines.join(final.union(provisional), "line", "left_anti").select("line.*")
+        writer = partial(game_fact_writer, games=games, load_no=3)
+        replay(rest, in_any_order(rest, deliveries), tables, GAME_FACT.name, writer)
+        return union_all([*figures, _readers_figures(spark, names, 3)])

@@ -7,18 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import all_jobs
+from tallyhouse.plans.activity.model import ARRAY_METRICS
 from tallyhouse.plans.games.loads import load_games
 from tallyhouse.plans.games.model import GAME_FACT
 from tallyhouse.plans.games.sql import GAME_FACT_LOAD
+from tallyhouse.plans.warehouse.upkeep import fold_logs
 from tallyhouse.plans.warehouse.views import register_tables
-from tallyhouse.sources.changelog import ChangeLog, LogSpec
+from tallyhouse.sources.changelog import ChangeLog, LogSpec, as_inserted
 from tallyhouse.sources.tables import Table, Warehouse
 from tallyhouse.streaming.activity import (
     DAILY_ACTIVE,
     USER_DATELISTS,
+    array_metrics_writer,
     daily_active_writer,
     user_datelist_writer,
 )
+from tallyhouse.streaming.hit_counts import current_arrays
 from tallyhouse.streaming.replay import arriving_files
 from tests.support import assert_same_rows, data_files, run_sql, write_inputs
 
@@ -40,7 +44,7 @@ def feed(spark, tmp_path, warehouse):
 
 def test_a_batch_writes_only_the_users_who_gain_a_date(spark, warehouse, feed):
     feed(user_datelist_writer, [(user * 7919**3, 5) for user in range(20_000)])
-    log = ChangeLog(USER_DATELISTS, Warehouse(spark, warehouse).table(USER_DATELISTS.table))
+    log = ChangeLog.stored(Warehouse(spark, warehouse), USER_DATELISTS)
     log.register()
     before, scattered = data_files(warehouse), [user * 7919**3 for user in range(0, 20_000, 1000)]
 
@@ -53,8 +57,10 @@ def test_a_batch_writes_only_the_users_who_gain_a_date(spark, warehouse, feed):
     assert_same_rows(log.table.partition(2), changed)
 
     feed(user_datelist_writer, [(0, 3)], stream="after-the-loss")
-    (found,) = spark.table("user_datelists").where("user_id = '0'").collect()
-    assert [day.day for day in found.dates_active] == [5, 3, 2] and log.read().count() == 20_000
+    (found,) = spark.table("default.user_datelists").where("user_id = '0'").collect()
+    assert [day.day for day in found.dates_active] == [5, 3, 2]
+    assert [row[:2] for row in fold_logs(spark, warehouse).collect()] == [(log.spec.name, 20_000)]
+    assert log.read().where("user_id = '0'").collect() == [found]
 
 
 def test_only_days_that_the_state_does_not_cover_are_read_back(spark, warehouse, feed, monkeypatch):
@@ -102,6 +108,32 @@ def test_small_turns_are_folded_among_themselves_until_they_matter(spark, wareho
     assert_same_rows(log.read(), [(n, 1 + (n < 2) + (n < 3) + (n < 50)) for n in range(100)])
 
 
+def test_an_upsert_sets_some_columns_and_keeps_the_others(spark, warehouse):
+    columns = {"id": "int", "born": "int", "score": "int"}
+    spec = LogSpec("scores", columns, ["id"], as_inserted("born"))
+    log = ChangeLog.open(Warehouse(spark, warehouse), spec)
+    for values in ("(1, 1, 1), (2, NULL, 1)", "(2, 2, NULL), (3, 2, 2)"):
+        log.append(spark.sql(f"VALUES {values}").toDF(*columns))
+    assert_same_rows(log.read(), [(1, 1, 1), (2, None, None), (3, 2, 2)])
+
+
+def test_small_batches_of_hits_wait_until_an_upsert_is_worth_it(spark, warehouse, feed):
+    thrifty, tables = partial(array_metrics_writer, hold_back=0.05), Warehouse(spark, warehouse)
+
+    def totals(arrays):
+        return arrays.selectExpr("count(*)", "sum(metric_array[0])", "sum(metric_array[1])").first()
+
+    feed(thrifty, [(user, 1) for user in range(2000)])
+    files = data_files(f"{warehouse}/array_metrics")
+    feed(thrifty, [(0, 2), (1999, 2), (2000, 1)])
+    assert data_files(f"{warehouse}/array_metrics") == files
+    assert totals(current_arrays(tables)) == (2001, 2001, 2)
+
+    feed(thrifty, [(user, 2) for user in range(100)])
+    assert totals(tables.stored(ARRAY_METRICS).read()) == (2001, 2001, 102)
+    assert totals(current_arrays(tables)) == (2001, 2001, 102)
+
+
 def test_batch_loads_and_the_stream_share_one_fact_and_its_names(spark, tmp_path, warehouse):
     def line(game, player, comment, assists):
         keys = {"game_id": game, "team_id": 1, "player_id": player}
