@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import max_key_rows, salted_join
 from tallyhouse.scratch import LoopState
 
 
@@ -11,6 +12,7 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
 
     ``starts`` has one column and ``links`` two; nulls are ignored. Chains may merge and loop. The
     links double their reach with every step, so a chain of a million takes about twenty steps.
+    A vertex in which many chains merge is salted.
     """
     found, leaps = LoopState(), LoopState()
     reached = found.replace(starts.toDF("id").dropna().distinct().selectExpr("id", "0L AS depth"))
@@ -18,7 +20,8 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     while (count := reached.count()) > known:
         further = reached.join(jumps, "id").select("target", F.col("depth") + reach)
         nearest = reached.union(further).groupBy("id").agg(F.min("depth").alias("depth"))
-        twice = jumps.toDF("id", "via").join(jumps.toDF("via", "target"), "via").drop("via")
+        first, second = jumps.toDF("id", "via"), jumps.toDF("via", "target")
+        twice = salted_join(first, second, ["via"], ["id"], max_key_rows(jumps)).drop("via")
         reached, jumps = found.replace(nearest), leaps.replace(twice)
         reach, known = 2 * reach, count
     return reached

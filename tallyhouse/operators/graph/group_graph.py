@@ -38,10 +38,9 @@ class Crowds:
 
     def annotate(self, arcs: DataFrame) -> DataFrame:
         """Add each arc's ``cohort`` and ``other`` and the crowds ``shared``, null where none."""
-        cohorts = self.members.select("id", "cohort")
-        ends = arcs.join(cohorts.toDF("src", "cohort"), "src", "left").join(
-            cohorts.toDF("dst", "other"), "dst", "left"
-        )
+        cohorts, ends = Lookup.stored(self.members.select("id", "cohort")), arcs
+        for end, name in (("src", "cohort"), ("dst", "other")):
+            ends = cohorts.named(end, name).join_to(ends, [end], "left", ["src", "dst"])
         # An end outside all crowds joins under its own id, which is no cohort's, instead of null.
         linked = (F.coalesce("cohort", "src") == F.col("_cohort")) & (
             F.coalesce("other", "dst") == F.col("_other")
