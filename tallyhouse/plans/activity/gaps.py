@@ -30,7 +30,7 @@ from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
 from tallyhouse.sources.coverage import coverage_of
 from tallyhouse.sources.raw import check_sources
-from tallyhouse.sources.tables import Table, Warehouse
+from tallyhouse.sources.tables import LoadOrderError, Table, Warehouse
 from tallyhouse.spans import Spans
 
 
@@ -42,8 +42,10 @@ def _fill(
             advance_datelists(users, hits, missing)
         return missing
 
-    fill_arrays = partial(advance_metrics, arrays, hits, days, measures)
-    filled = zip((users, arrays), concurrently(users.spark, fill_datelists, fill_arrays))
+    fills = {users: fill_datelists, arrays: partial(advance_metrics, arrays, hits, days, measures)}
+    if not (stored := [table for table in fills if table.exists]):
+        raise LoadOrderError(f"neither {users.spec.name} nor {arrays.spec.name} has been loaded")
+    filled = zip(stored, concurrently(users.spark, *map(fills.get, stored)))
     return [(table.spec.name, day) for table, loaded in filled for day in loaded]
 
 

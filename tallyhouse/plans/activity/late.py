@@ -36,13 +36,18 @@ USER_DAY = ["user_id", "date"]
 
 
 def _require_whole_days(arrays: Table, counts: DataFrame, days: Spans) -> None:
-    """Raise if any user has more hits stored on one of these days than ``counts`` knows of."""
+    """Raise unless ``counts`` can explain the hits that are stored for these days.
+
+    It cannot if it has fewer for any user, or others for a day of which it has only late ones.
+    """
+    punctual = periods_in(counts.where("value > late"), "date", days).holds(F.col("date"))
     months = arrays.read([day.replace(day=1), SITE_HITS] for day in days)
     slots = arrays_to_daily(months, ["user_id"]).withColumnRenamed("value", "stored")
     compared = slots.where(days.holds(F.col("date")) & (F.col("stored") > 0)).join(
         counts.select(*USER_DAY, F.col("value").alias("offered")), USER_DAY, "left"
     )
-    unexplained = compared.where("stored > coalesce(offered, 0)")
+    gain = F.zeroifnull("offered") - F.col("stored")
+    unexplained = compared.where((gain < 0) | ((gain > 0) & ~punctual))
     require_none(unexplained, "the source lacks stored hits of the days that it would count anew")
 
 

@@ -33,6 +33,7 @@ from tallyhouse.plans.players.steps import (
     start_snapshots,
     start_tables,
     store_versions,
+    versions_from_careers,
 )
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.coverage import coverage_of
@@ -59,6 +60,8 @@ def _catch_up(
     if coverage_of(players).due(Spans.of(snapshot_of), seasons, "season"):
         _add_season(players, seasons, CAREER, snapshot_of)
     advance_versions(scd, players, versions_of)
+    if not scd.has_partition(versions_of):
+        versions_from_careers(scd, players, versions_of)
 
 
 def load_seasons(

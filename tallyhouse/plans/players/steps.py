@@ -109,9 +109,14 @@ def start_tables(
         start_players()
     elif not scd.partitions:
         carry_snapshots(players, seasons, CAREER, versions_of + 1)
-        careers = unnest_history(players.partition(snapshot_periods(players)[-1]), CAREER)
-        progress = coverage_of(players).through(versions_of).as_progress()
-        scd.replace_partitions(player_versions(careers, versions_of), [[versions_of]], progress)
+        versions_from_careers(scd, players, versions_of)
+
+
+def versions_from_careers(scd: Table, players: Table, season: int) -> None:
+    """Store the dimension as of a season before all that it has, from the latest snapshot alone."""
+    careers = unnest_history(players.partition(max(*snapshot_periods(players), season)), CAREER)
+    progress = None if scd.partitions else coverage_of(players).through(season).as_progress()
+    scd.replace_partitions(player_versions(careers, season), [[season]], progress)
 
 
 def _rival_attributes(
@@ -149,18 +154,20 @@ def advance_snapshot(
         return
     is_first = season in held.loaded and not held.filled & earlier
     previous = players.read([]) if is_first else players.partition(season - 1)
-    snapshots = [cumulate_step(previous, seasons, career, season)]
-    if later and season not in held.filled:
+    stepped = cumulate_step(previous, seasons, career, season)
+    lacking = Spans() if season in held.filled else stored - earlier
+    if season in stored and later and not lacking:
+        problem = f"{season} differs from what later snapshots hold; restate it or backfill"
+        again = classified(stepped).select(*PLAYERS.columns)
+        require_same_rows(players.partition(season), again, problem)
+        return
+    snapshots = [] if season in lacking else [stepped]
+    if lacking:
         rivals = _rival_attributes(players, previous, career, season)
         snapshots += [
             splice_period(players.partition(as_of), seasons, rivals, career, season, as_of)
-            for as_of in later
+            for as_of in lacking
         ]
-    elif later:
-        problem = f"{season} differs from what later snapshots hold; restate it or backfill"
-        again = classified(snapshots[0]).select(*PLAYERS.columns)
-        require_same_rows(players.partition(season), again, problem)
-        return
     if career.newest_wins and (stored & earlier) - held.filled:
         reported = seasons.where(F.col("season") == season).select(*REPORTED_ATTRIBUTES.columns)
         players.warehouse.table(REPORTED_ATTRIBUTES).replace_partitions(reported.distinct())
@@ -215,9 +222,10 @@ def advance_versions(scd: Table, players: Table, season: int) -> bool:
         _restate_versions(scd, careers, late.first, theirs.as_progress())
     elif theirs.loaded - own.loaded:
         scd.note(own.adding(theirs.loaded, Spans()).as_progress())
-    for step in range(reached + 1, season + 1):
+    steps = _skipped_seasons(scd, season + 1)
+    for step in steps:
         store_versions(scd, players, merged_versions(scd, players, step), step)
-    return bool(late) or reached < season
+    return bool(late or steps)
 
 
 def load_season(

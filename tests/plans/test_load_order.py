@@ -126,6 +126,13 @@ def test_a_skipped_season_is_found_and_replayed_despite_a_stop(spark, tmp_path,
     assert data_files(warehouse) == files and before_the_gap.items() < files.items()
 
 
+def test_a_warehouse_can_start_from_its_last_season(spark, tmp_path, warehouse):
+    for season in (2022, 2020, 2021, 2019):
+        JOBS["player_scd_incremental"](spark, seasons(tmp_path, season), season, warehouse)
+    assert_snapshots_equal_a_backfill(spark, warehouse, seasons(tmp_path))
+    assert_versions_equal_a_backfill(spark, warehouse, seasons(tmp_path))
+
+
 def assert_days_equal_a_backfill(spark, warehouse, source, metrics=("site_hits",)):
     tables = Warehouse(spark, warehouse)
     lists = JOBS["users_cumulated_backfill"](spark, source, DAYS[0], DAYS[-1])
@@ -186,8 +193,9 @@ def test_a_day_without_hits_is_no_gap_but_takes_hits_that_turn_up(spark, tmp_pat
     assert_days_equal_a_backfill(spark, warehouse, visits(tmp_path))
 
 
-def test_late_hits_restate_every_metric_but_not_from_a_partial_source(spark, tmp_path, warehouse):
-    on_time = [hit(1, DAYS[0]), hit(2, DAYS[0])]
+@pytest.mark.parametrize("users", [1, 2])
+def test_late_hits_restate_every_metric_but_not_on_their_own(spark, tmp_path, warehouse, users):
+    on_time = [hit(1, DAYS[0]), hit(2, DAYS[0])][:users]
     late = [hit(1, DAYS[0], url, DAYS[2]) for url in ("/a", "/b")]
     first, rest, both = (
         write_inputs(tmp_path / str(number), web_events=rows)
