@@ -100,7 +100,9 @@ def _combinations(rows: DataFrame, prefix: Sequence[str], names: Sequence[str])
     return dict(zip(names, estimates))
 
 
-def compressing_order(rows: DataFrame, stop_share: float = 0.5) -> dict[str, int]:
+def compressing_order(
+    rows: DataFrame, stop_share: float = 0.5, within: Sequence[str] = ()
+) -> dict[str, int]:
     """Sort columns that give long runs, each with the estimated distinct values of its prefix.
 
     Each next column forms the fewest combinations with those before it, so one that follows from
@@ -108,17 +110,19 @@ def compressing_order(rows: DataFrame, stop_share: float = 0.5) -> dict[str, int
     that takes the combinations above ``stop_share`` of the rows, as runs are then too short to
     matter.
 
+    Columns ``within`` whose values the rows are sorted, as those of partitions, head every prefix.
     Each column takes one scan that shuffles only sketches. Combinations never become fewer, so a
     column that is already above the limit is not read again before the last one is chosen.
     """
     row_count, order = rows.count(), {}
     limit = stop_share * row_count
-    unused = {name: 0 for name, kind in rows.dtypes if not UNSORTABLE.search(kind)}
+    sortable = [name for name, kind in rows.dtypes if not UNSORTABLE.search(kind)]
+    unused = {name: 0 for name in sortable if name not in within}
     while unused and max(order.values(), default=0) <= limit:
-        hopeful = [name for name, count in unused.items() if count <= limit]
-        unused |= _combinations(rows, list(order), hopeful)
+        prefix, hopeful = [*within, *order], [name for name in unused if unused[name] <= limit]
+        unused |= _combinations(rows, prefix, hopeful)
         if min(unused.values()) > limit:
-            unused |= _combinations(rows, list(order), [n for n in unused if n not in hopeful])
+            unused |= _combinations(rows, prefix, [name for name in unused if name not in hopeful])
         best = min(unused, key=unused.get)
         order[best] = min(unused.pop(best), row_count)
     return order

@@ -1,5 +1,6 @@
 """Storing any table in a sort order that is found from its own data."""
 
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,33 +18,38 @@ from tallyhouse.sources.tables import Load, TableSpec, Warehouse
 
 
 def write_sorted(
-    rows: DataFrame, warehouse: Warehouse, name: str, stop_share: float = 0.5
+    rows: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    stop_share: float = 0.5,
+    partition_by: Sequence[str] = (),
+    only_if_smaller: bool = False,
 ) -> DataFrame:
     """Replace a table by ``rows``, each file in their ``compressing_order``, and report on that.
 
-    Rows are sorted within their tasks, so nothing is shuffled and no key can be hot. The files are
-    published only if they read back as the same rows. The report has a row for each column, and
-    compares the size with that of an unsorted copy, which is freed again.
+    Rows are sorted within their tasks, so no key can be hot and only partitions need a shuffle. The
+    files are published only if they read back as the same rows. The report has a row for each
+    column, and compares the size with that of an unsorted copy. Rows that arrive in order of time
+    may compress better as they are; with ``only_if_smaller``, that copy is then the one to stay.
     """
-    spark, table = warehouse.spark, warehouse.table(TableSpec(name, columns_of(rows.schema)))
-
-    def size_of(load: Load) -> int:
-        return folder_size(spark, f"{load.folder}/rows").first().total_bytes or 0
+    spec = TableSpec(name, columns_of(rows.schema), partition_by=partition_by)
+    spark, table = warehouse.spark, warehouse.table(spec)
 
-    def unsorted_size() -> int:
-        copy = table.stage(rows)
-        try:
-            return size_of(copy)
-        finally:
-            table.folder.discard(copy.folder)
+    def staged_in(order: Iterable[str]) -> tuple[Load, int]:
+        gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+        by = [quoted(column) for column in (*partition_by, *order)]
+        load = table.stage(gathered.sortWithinPartitions(by) if by else gathered)
+        return load, folder_size(spark, f"{load.folder}/rows").first().total_bytes or 0
 
-    search = partial(compressing_order, rows, stop_share)
-    order, unsorted = concurrently(spark, search, unsorted_size)
-    load = table.stage(rows.sortWithinPartitions(*map(quoted, order)) if order else rows)
-    with table.checking(load) as staged:
+    search = partial(compressing_order, rows, stop_share, partition_by)
+    order, (spare, unsorted) = concurrently(spark, search, partial(staged_in, ()))
+    kept, size = staged_in(order)
+    if only_if_smaller and unsorted <= size:
+        kept, spare = spare, kept
+    table.folder.discard(spare.folder)
+    with table.checking(kept) as staged:
         row_count = require_same_rows(rows, staged, f"{name} does not read back as it was written")
-    size = size_of(load)
-    table.publish(load)
+    table.publish(kept)
 
     positions = {column: position for position, column in enumerate(order, 1)}
     columns = [
@@ -70,6 +76,7 @@ def auto_sorted_write(
     source: str,
     tables: tuple[str, ...] = ("web_events", "game_details", "player_seasons"),
     stop_share: float = 0.5,
+    only_if_smaller: bool = False,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Find a sort order that compresses each table well, store it so, and report the bytes saved.
@@ -80,7 +87,7 @@ def auto_sorted_write(
 
     def stored(name: str) -> DataFrame:
         rows = spark.read.parquet(f"{source}/{name}.parquet")
-        return write_sorted(rows, target, f"{name}_sorted", stop_share)
+        return write_sorted(rows, target, f"{name}_sorted", stop_share, (), only_if_smaller)
 
     reports = concurrently(spark, *[partial(stored, name) for name in tables])
     return union_labelled(dict(zip(tables, reports)), "table_name")

@@ -117,6 +117,21 @@ def test_each_chosen_column_is_about_the_best_and_every_file_is_in_order(
             assert file == file.sort_by(ascending, null_placement="at_start")
 
 
+def test_partitions_head_the_order_and_a_smaller_unsorted_copy_can_stay(spark, warehouse):
+    columns = ["int(id / 10000) AS day", "int(id / 10000) * 7 AS label", "hash(id) & 31 AS dice"]
+    # Sorting by the dice breaks the long runs in which these two arrive.
+    columns += ["int(id / 50) AS minute", "int(id / 25) AS half"]
+    rows = spark.range(50_000, numPartitions=1).selectExpr(*columns)
+    tables = Warehouse(spark, warehouse)
+    report = write_sorted(rows, tables, "ticks", partition_by=["day"], only_if_smaller=True)
+
+    found = report.orderBy("sort_position").collect()
+    assert [row.column_name for row in found[:4]] == ["day", "label", "dice", "minute"]
+    assert found[0].sort_position is None and found[0].bytes_saved < 0
+    sizes = [size for size, _ in data_files(warehouse).values()]
+    assert len(sizes) == 5 and sum(sizes) == found[0].unsorted_bytes
+
+
 def test_rows_that_differ_only_in_repeats_or_inner_nulls_are_told_apart(spark):
     rows = spark.sql("VALUES (array(1, NULL)), (array(1, NULL)), (array(2))")
     assert require_same_rows(rows, rows.repartition(2), "differs") == 3
