@@ -16,6 +16,8 @@ def test_parameters_become_typed_options():
     vertices = options("graph_vertices_load --types game team --warehouse dw")
     assert vertices["types"] == ["game", "team"]
     assert options("bucketed_game_join --buckets 4 --warehouse dw")["buckets"] == 4
+    days = options("daily_gap_repair --then 2023-01-02 2023-01-04 --warehouse dw")["then"]
+    assert days == [date(2023, 1, 2), date(2023, 1, 4)]
     for incomplete in ("load_seasons --first 2020", "game_fact_load", "stream_daily_active"):
         with pytest.raises(SystemExit):
             options(incomplete)
