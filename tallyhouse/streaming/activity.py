@@ -146,10 +146,12 @@ def _replayed(
     name: str,
     writer: Writer,
     deliveries: int,
+    idle_batches: bool = False,
 ) -> Warehouse:
     events = read_source(spark, source, "web_events").select("user_id", "event_time", "received_at")
     tables = Warehouse(spark, warehouse)
-    replay(events, in_time_order(events, "received_at", deliveries), tables, name, writer)
+    delivery = in_time_order(events, "received_at", deliveries)
+    replay(events, delivery, tables, name, writer, idle_batches)
     return tables
 
 
@@ -163,7 +165,8 @@ def stream_daily_site_hits(
 ) -> DataFrame:
     """Count each user's hits per day from a stream, closing each day after an allowed delay."""
     writer = partial(daily_site_hits_writer, delay_days=delay_days)
-    tables = _replayed(spark, source, warehouse, DAILY_SITE_HITS.name, writer, deliveries)
+    name = DAILY_SITE_HITS.name
+    tables = _replayed(spark, source, warehouse, name, writer, deliveries, idle_batches=True)
     counts = tables.table(DAILY_SITE_HITS).read()
     return counts.groupBy("user_id", "date").agg(F.sum("site_hits").alias("site_hits"))
 

@@ -17,7 +17,6 @@ Writer = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 DELIVERIES = 3
 BATCH_BYTES = 8 * 1024**3
-# Whether a batch without rows is run only to free state, which the next delivery's does as well.
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -45,13 +44,19 @@ def in_any_order(rows: DataFrame, count: int = DELIVERIES) -> Column:
 
 
 def replay(
-    rows: DataFrame, delivery: Column, warehouse: Warehouse, name: str, writer: Writer
+    rows: DataFrame,
+    delivery: Column,
+    warehouse: Warehouse,
+    name: str,
+    writer: Writer,
+    idle_batches: bool = True,
 ) -> None:
     """Land the rows as files, one numbered ``delivery`` at a time, and let the stream catch up.
 
     The stream stops after every delivery and restarts from its saved progress, as a scheduled one
     does. A later replay goes on with the deliveries that are still waiting, and lands those rows
-    that have not been landed yet, a repeated row as often as it has become more frequent.
+    that have not been landed yet, a repeated row as often as it has become more frequent. Without
+    ``idle_batches``, state that has expired is freed only by the next delivery.
     """
     spark, home = warehouse.spark, f"{warehouse.folder}/streams/{name}"
     files, waiting, inbox = FileSystem(spark, home), f"{home}/waiting", f"{home}/inbox"
@@ -59,7 +64,8 @@ def replay(
     def catch_up() -> None:
         stream = arriving_files(spark, inbox, rows.schema)
         # A stream keeps the settings that it is started with.
-        with with_defaults(spark, {SHUFFLE_PARTITIONS: task_count(spark), IDLE_BATCHES: False}):
+        settings = {SHUFFLE_PARTITIONS: task_count(spark), IDLE_BATCHES: idle_batches}
+        with with_defaults(spark, settings):
             query = writer(stream, warehouse).trigger(availableNow=True).start()
         query.awaitTermination()
 
