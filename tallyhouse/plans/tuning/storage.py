@@ -15,9 +15,10 @@ from tallyhouse.plans.games.model import LINE_KEY, read_line_points
 from tallyhouse.plans.players.model import read_corrections, read_seasons
 from tallyhouse.scratch import materialize, materialize_and_measure
 from tallyhouse.session import concurrently
+from tallyhouse.sources.bucketed import coalescing_buckets
 from tallyhouse.sources.files import folder_size, read_files, write_files
 from tallyhouse.sources.raw import SOURCE_COLUMNS, read_source
-from tallyhouse.sources.tables import TableSpec, Warehouse
+from tallyhouse.sources.tables import Table, TableSpec, Warehouse
 
 # Fewest distinct values first, which gives run-length encoding the longest runs.
 EVENT_SORT_ORDER = ("host", "referrer", "url", "user_id")
@@ -83,24 +84,33 @@ def bucketed_game_join(
     buckets: int | None = None,
     database: str | None = None,
     warehouse: str | None = None,
+    line_buckets: int | None = None,
 ) -> DataFrame:
     """Store games and lines bucketed by game, then join and total them without any shuffle.
 
     Any later session gets the buckets of ``bucketed_games`` and ``bucketed_lines`` back from
     ``Table.partition`` or ``Table.register``. With a ``database``, they are registered there now.
+    The lines, being the larger table, may have more buckets: ``line_buckets``.
     """
     tables = Warehouse(spark, warehouse)
 
-    def bucketed(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        table = tables.table(replace(spec, buckets=buckets))
+    def bucketed(spec: TableSpec, rows: DataFrame, count: int | None) -> Table:
+        table = tables.table(replace(spec, buckets=count))
         table.overwrite(rows)
         if database:
             table.register(f"{database}.{spec.name}")
-        return table.partition()
+        return table
 
-    games = partial(bucketed, BUCKETED_GAMES, read_source(spark, source, "games"))
-    lines = partial(bucketed, BUCKETED_LINES, read_line_points(spark, source))
-    return _game_totals(*concurrently(spark, games, lines))
+    games, lines = concurrently(
+        spark,
+        partial(bucketed, BUCKETED_GAMES, read_source(spark, source, "games"), buckets),
+        partial(bucketed, BUCKETED_LINES, read_line_points(spark, source), line_buckets or buckets),
+    )
+    totals = _game_totals(games.partition(), lines.partition())
+    if games.buckets == lines.buckets:
+        return totals
+    with coalescing_buckets(spark, games.buckets.count, lines.buckets.count):
+        return materialize(totals)
 
 
 @load_job
