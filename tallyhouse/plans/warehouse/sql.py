@@ -14,7 +14,7 @@ TABLE_CONTENTS = {
     "player_scd": PLAYER_SCD_BACKFILL,
     "vertices": GRAPH_VERTICES_LOAD,
     "edges": f"({GRAPH_PLAYER_EDGES_LOAD}) UNION ALL ({GRAPH_MEMBERSHIP_EDGES_LOAD})",
-    "fct_game_details": GAME_FACT_LOAD,
+    "fct_game_details": f"SELECT *, 1 AS load_no FROM ({GAME_FACT_LOAD})",
     "users_cumulated": USERS_CUMULATED_DAILY_LOAD,
     "array_metrics": f"FROM ({ARRAY_METRICS_ADD_METRIC}) WHERE metric_name = 'site_hits'",
 }

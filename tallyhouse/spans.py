@@ -14,8 +14,8 @@ def _moved(point: Point, steps: int) -> Point:
     return point + (timedelta(days=steps) if isinstance(point, date) else steps)
 
 
-def _earliest(like: Point) -> Point:
-    return date.min if isinstance(like, date) else -(2**63)
+def _literal(point: Point) -> Column:
+    return F.lit(str(point)).cast("date") if isinstance(point, date) else F.lit(point)
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ class Spans:
 
     @classmethod
     def through(cls, last: Point) -> "Spans":
-        """All points up to ``last``."""
-        return cls.between(_earliest(last), last)
+        """All dates, or all integers of 32 bits, up to ``last``."""
+        return cls.between(date.min if isinstance(last, date) else -(2**31), last)
 
     @classmethod
     def of(cls, *points: Point) -> "Spans":
@@ -75,13 +75,11 @@ class Spans:
         """Whether a value is one of the points. The outer bounds can be pushed into a scan."""
         if not self:
             return F.lit(False)
-        firsts, lasts = map(list, zip(*self.intervals))
-        bounded = column <= self.last
-        if self.first != _earliest(self.first):
-            bounded &= column >= self.first
+        firsts, lasts = (list(map(_literal, ends)) for ends in zip(*self.intervals))
+        bounded = column.between(firsts[0], lasts[-1])
         if len(firsts) == 1:
             return bounded
-        within = F.zip_with(F.lit(firsts), F.lit(lasts), lambda lo, hi: column.between(lo, hi))
+        within = F.zip_with(F.array(firsts), F.array(lasts), lambda lo, hi: column.between(lo, hi))
         return bounded & F.array_max(within)
 
     def __bool__(self) -> bool:

@@ -11,6 +11,7 @@ from tallyhouse.functions.json_scanner import scan_object
 from tallyhouse.plans.ingest.api import api_box_scores_flatten
 from tests.support import assert_same_rows, write_inputs
 
+# All JSON in this file, whole or broken, is made up for the test.
 FRAGMENTS = [*"{}[]:, ", '"a"', '"a":', '"\\x"', '"\t"', *"1 01 - 1. 2.5e3 null tru".split()]
 
 

@@ -1,4 +1,4 @@
-"""Linking ids to names, worked by hand."""
+"""Linking ids to names, worked by hand. All names are made up."""
 
 from tallyhouse.plans.players.identity import player_identity_load
 from tests.support import assert_same_rows, write_inputs
