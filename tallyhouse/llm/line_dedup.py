@@ -3,7 +3,7 @@
 One scan fills two Bloom filters with the hashes of all lines. A second sends on only the lines that
 the filter of repeats suspects. These are counted exactly, so the filter decides how much is
 shuffled and never what is dropped. A very common line is counted within each task first, and salted
-where it is joined.
+where it is joined. While the repeated keys are few enough to broadcast, no text is shuffled.
 """
 
 import hashlib
@@ -108,6 +108,35 @@ def suspected_lines(
     return texts.mapInArrow(probe, f"doc {texts.dtypes[0][1]}, line_key binary, numbers array<int>")
 
 
+def _looked_up(rows: DataFrame, repeated: DataFrame, rule: LineRule, text: Column) -> DataFrame:
+    """Add the numbers of each row's ``dropped`` lines, from a broadcast of the repeated keys."""
+    keys, firsts = repeated.toArrow().to_pydict().values()
+    shared = rows.sparkSession.sparkContext.broadcast(dict(zip(keys, firsts)))
+
+    @F.arrow_udf("array<int>")
+    def dropped(docs: pa.Array, texts: pa.Array) -> pa.Array:
+        first_of, found = shared.value, {}
+        for row, key, numbers in rule.occurrences(texts):
+            if (key := _shortened(key)) in first_of:
+                stays = rule.keep_first and first_of[key] == docs[row].as_py()
+                found.setdefault(row, []).extend(numbers[1:] if stays else numbers)
+        return pa.array(map(found.get, range(len(texts))), pa.list_(pa.int32()))
+
+    return rows.withColumn("dropped", dropped("doc", text))
+
+
+def _joined(rows: DataFrame, repeated: Lookup, suspects: DataFrame) -> DataFrame:
+    """Add the numbers of each row's ``dropped`` lines, by way of the suspected ones."""
+    doomed = (
+        repeated.join_to(suspects, ["line_key"], varying=["doc"])
+        .select("doc", "first", F.posexplode("numbers").alias("copy", "number"))
+        .where("copy > 0 OR doc IS DISTINCT FROM first")
+        .groupBy("doc")
+        .agg(F.collect_set("number").alias("dropped"))
+    )
+    return Lookup.stored(doomed).join_to(rows, ["doc"], "left", varying=["doc"])
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     rule: LineRule = LineRule(),
@@ -125,28 +154,22 @@ def drop_repeated_lines(
     """
     suspects = materialize(suspected_lines(docs, rule, key, text, max_filter_bytes))
     first = F.min("doc") if rule.keep_first else F.lit(None).cast(suspects.schema["doc"].dataType)
-    repeated = (
+    repeated = Lookup.stored(
         suspects.groupBy("line_key")
         .agg(F.count("*").alias("documents"), first.alias("first"))
         .where(F.col("documents") >= rule.min_documents)
         .drop("documents")
     )
-    doomed = (
-        Lookup.stored(repeated)
-        .join_to(suspects, ["line_key"], varying=["doc"])
-        .select("doc", "first", F.posexplode("numbers").alias("copy", "number"))
-        .where("copy > 0 OR doc IS DISTINCT FROM first")
-        .groupBy("doc")
-        .agg(F.collect_set("number").alias("dropped"))
-    )
-    rows = packed(docs, doc=document_key(key, text))
-    marked = Lookup.stored(doomed).join_to(rows, ["doc"], "left", varying=["doc"])
+    rows, original = packed(docs, doc=document_key(key, text)), F.col(field_of_row(text))
+    if repeated.is_small:
+        marked = _looked_up(rows, repeated.rows, rule, original)
+    else:
+        marked = _joined(rows, repeated, suspects)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    original = F.col(field_of_row(text))
     lines = F.split(or_empty(original), "\n")
     results = {
         text: F.when(F.isnull("dropped"), original).otherwise(bind(lines, remaining)),
