@@ -27,6 +27,7 @@ from tallyhouse.plans.players.steps import (
     backfill_snapshots,
     backfill_versions,
     carry_snapshots,
+    lacks_season,
     load_season,
     merged_versions,
     restate_careers,
@@ -36,10 +37,8 @@ from tallyhouse.plans.players.steps import (
     versions_from_careers,
 )
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.coverage import coverage_of
 from tallyhouse.sources.raw import check_sources
 from tallyhouse.sources.tables import Table, Warehouse
-from tallyhouse.spans import Spans
 
 # A table's name and the season written to it.
 Write = tuple[str, int]
@@ -57,7 +56,7 @@ def _catch_up(
 ) -> None:
     """Start both tables if they are empty, and bring each up to its season."""
     start_tables(players, scd, seasons, snapshot_of, versions_of)
-    if coverage_of(players).due(Spans.of(snapshot_of), seasons, "season"):
+    if lacks_season(players, seasons, snapshot_of):
         _add_season(players, seasons, CAREER, snapshot_of)
     advance_versions(scd, players, versions_of)
     if not scd.has_partition(versions_of):

@@ -228,11 +228,19 @@ def advance_versions(scd: Table, players: Table, season: int) -> bool:
     return bool(late or steps)
 
 
+def lacks_season(players: Table, seasons: DataFrame, season: int) -> bool:
+    """Whether this season is still to be loaded from ``seasons``, or has lost its snapshot."""
+    stored = snapshot_periods(players)
+    if season not in stored and season > min(stored, default=season):
+        return True
+    return bool(coverage_of(players).due(Spans.of(season), seasons, "season"))
+
+
 def load_season(
     players: Table, scd: Table, seasons: DataFrame, season: int, allow_gaps: bool = False
 ) -> Iterator[Table]:
     """Give both tables a season, as far as they lack it, and yield each after it is written."""
-    if coverage_of(players).due(Spans.of(season), seasons, "season"):
+    if lacks_season(players, seasons, season):
         if allow_gaps:
             carry_snapshots(players, seasons, CAREER, season)
         else:

@@ -125,6 +125,10 @@ def test_a_skipped_season_is_found_and_replayed_despite_a_stop(spark, tmp_path,
         again(seasons(tmp_path, careers=CAREERS[:2]), 2020, warehouse)
     assert data_files(warehouse) == files and before_the_gap.items() < files.items()
 
+    Warehouse(spark, warehouse).table(PLAYERS).drop_partition(2021)
+    assert load(2020, 2022) == [("players", 2021)]
+    assert_snapshots_equal_a_backfill(spark, warehouse, everything)
+
 
 def test_a_warehouse_can_start_from_its_last_season(spark, tmp_path, warehouse):
     for season in (2022, 2020, 2021, 2019):
