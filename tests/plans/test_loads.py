@@ -147,6 +147,15 @@ def test_absence_flags_can_stay_unknown_without_a_comment(run):
     assert_same_rows(unknown.fillna(False, flags), known)
 
 
+@pytest.mark.parametrize("game", [1, 2])
+def test_repeated_keys_are_counted_with_or_without_their_game(spark, tmp_path, caplog, game):
+    lines = [{"game_id": 1, "team_id": 1, "player_id": player} for player in (1, 1, 1, 2, 2, 3)]
+    games = [{"game_id": game, "game_date_est": date(2023, 1, 1)}]
+    with caplog.at_level("INFO", "tallyhouse"):
+        JOBS["game_fact_load"](spark, write_inputs(tmp_path, game_details=lines, games=games))
+    assert "2 keys of game_details repeat" in caplog.text
+
+
 def test_upserting_the_same_responses_again_changes_no_value(run):
     first, second = materialize(run("games_upsert_from_api")), run("games_upsert_from_api")
 
