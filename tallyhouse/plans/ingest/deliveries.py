@@ -1,4 +1,4 @@
-"""One table from deliveries of Parquet files whose columns and types change over time.
+"""One table from deliveries of files whose columns and types change over time.
 
 No schema is declared. The table gains each new column, loses none and takes the wider type, without
 rewriting a stored file. Its schema is kept beside the files, where Spark's plain reader finds it.
@@ -8,15 +8,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.filesystem import FileSystem
 from tallyhouse.operators.quality import require_same_rows
 from tallyhouse.sources.publishing import is_data_file
+from tallyhouse.sources.raw import SourceError
 from tallyhouse.sources.schemas import SchemaConflict, columns_of, wider_schema
 from tallyhouse.sources.tables import Load, TableSpec, Warehouse
 
 DELIVERY = "delivery_no"
+TYPED_FORMATS = ("parquet", "orc")
 # Parquet's name for a file that holds a dataset's schema and no rows.
 SCHEMA_FILE = "/_common_metadata"
 
@@ -36,27 +37,34 @@ def _with_schema_file(load: Load, rows: DataFrame) -> Load:
     return replace(load, files=[SCHEMA_FILE, *load.files])
 
 
-def _offered_schema(spark: SparkSession, folder: str) -> StructType:
-    offered = spark.read.parquet(folder, mergeSchema=True).schema
-    if DELIVERY in map(str.lower, offered.names):
+def _offered_rows(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+    if file_format not in TYPED_FORMATS:
+        raise SourceError(f"{file_format!r} is not one of {', '.join(TYPED_FORMATS)}")
+    offered = spark.read.load(folder, file_format, mergeSchema=True)
+    if DELIVERY in map(str.lower, offered.columns):
         raise SchemaConflict(f"{DELIVERY} is the table's own column")
     return offered
 
 
 def ingest_delivery(
-    spark: SparkSession, folder: str, warehouse: str, table: str, delivery_no: int
+    spark: SparkSession,
+    folder: str,
+    warehouse: str,
+    table: str,
+    delivery_no: int,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Add a folder of Parquet files to a table, widening its schema as needed, and return it.
+    """Add a folder of Parquet or ORC files to a table, widen its schema as needed, and return it.
 
     Columns match by name, and those that the delivery lacks are null. A delivery with a conflicting
     type is refused whole. A number that is stored already adds nothing, and is refused if it now
     comes with other rows.
     """
-    tables = Warehouse(spark, warehouse)
+    tables, offered = Warehouse(spark, warehouse), _offered_rows(spark, folder, file_format)
     current = tables.table(delivered_table(tables, table))
-    schema = wider_schema(current.read().drop(DELIVERY).schema, _offered_schema(spark, folder))
+    schema = wider_schema(current.read().drop(DELIVERY).schema, offered.schema)
     widened = tables.table(replace(current.spec, columns={DELIVERY: "int", **columns_of(schema)}))
-    rows = spark.read.schema(schema).parquet(folder).to(schema)
+    rows = offered.to(schema)
 
     taken = current.progress.get("deliveries", [])
     if delivery_no in taken:

@@ -34,9 +34,9 @@ ROWS = [
 def deliver(spark, tmp_path, warehouse):
     folders = (str(tmp_path / f"delivery{number}") for number in count())
 
-    def offer(number, sql):
-        spark.sql(sql).write.parquet(folder := next(folders))
-        return ingest_delivery(spark, folder, warehouse, "things", number)
+    def offer(number, sql, file_format="parquet"):
+        spark.sql(sql).write.save(folder := next(folders), file_format)
+        return ingest_delivery(spark, folder, warehouse, "things", number, file_format)
 
     return offer
 
@@ -46,7 +46,8 @@ def test_added_and_widened_columns_read_back_whole_for_every_reader(spark, wareh
     tables, files = Warehouse(spark, warehouse), data_files(warehouse)
     tables.stored(delivered_table(tables, "things")).register("delivered_things")
 
-    assert_same_rows(deliver(2, SECOND), ROWS)
+    assert_same_rows(deliver(2, SECOND, "orc"), ROWS)
+    assert_same_rows(deliver(1, FIRST), ROWS)
     for plain in (spark.read.parquet(f"{warehouse}/things"), spark.table("delivered_things")):
         assert_same_rows(plain.selectExpr("delivery_no", "* EXCEPT (delivery_no)"), ROWS)
     assert files.items() < data_files(warehouse).items()
