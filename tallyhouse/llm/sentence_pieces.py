@@ -10,17 +10,18 @@ encoded.
 """
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.batches import as_bytes, as_lists, limit_batch_bytes, text_slices
-from tallyhouse.llm.columns import document_key
 from tallyhouse.llm.merge_dropout import GONE, MergeTable, merge_symbols
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -123,30 +124,41 @@ def encode_pieces(
     ordinary text. With ``verify`` the ids are decoded on the spot, and the further column
     ``lossless`` tells whether that restores the text's bytes, as it does for all valid UTF-8.
 
-    With ``vary_copies``, rows of equal key and text are numbered, and each gets a segmentation of
-    its own. That costs a shuffle, and is meant for the few copies that repeated epochs make.
+    With ``vary_copies``, rows of equal key and text that follow each other in a partition are
+    numbered, and each gets a segmentation of its own. ``mix_sources`` writes its repeats that way.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
     limit_batch_bytes(docs.sparkSession)
+    kind = "ids array<int>, lossless boolean" if verify else "array<int>"
 
-    def encoded(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        ids = model.encode(texts, keys.to_numpy(), dropout)
+    def encoded(texts: pa.Array, keys: np.ndarray) -> pa.Array:
+        parts = text_slices(texts, SLICE_BYTES)
+        ids = pa.concat_arrays([model.encode(texts[part], keys[part], dropout) for part in parts])
         if not verify:
             return ids
         lossless = pc.equal(model.decode(ids), texts.fill_null(""))
         return pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"])
 
     # Where nothing stands between them, Spark runs this and a decoding in one Python worker.
-    @F.arrow_udf("ids array<int>, lossless boolean" if verify else "array<int>")
+    @F.arrow_udf(kind)
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        parts = text_slices(texts, SLICE_BYTES)
-        return pa.concat_arrays([encoded(texts[part], keys[part]) for part in parts])
+        return encoded(texts, keys.to_numpy())
+
+    @F.arrow_udf(kind)
+    def encode_copies(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        previous, copy = None, 0
+        for texts, digests in batches:
+            keys = np.zeros(len(texts), np.uint64)
+            for row, digest in enumerate(digests.to_pylist()):
+                previous, copy = digest, copy + 1 if digest == previous else 0
+                keys[row] = xxh64_intdigest(b"%d" % digest, copy)
+            yield encoded(texts, keys)
 
-    draw = [F.lit(seed), key]
     if vary_copies:
-        draw.append(F.row_number().over(Window.partitionBy(document_key(key, text)).orderBy(key)))
-    result = encode(text, F.xxhash64(*draw))
+        result = encode_copies(text, F.xxhash64(F.lit(seed), key, text))
+    else:
+        result = encode(text, F.xxhash64(F.lit(seed), key))
     if verify:
         return docs.withColumns({output: result["ids"], "lossless": result["lossless"]})
     return docs.withColumn(output, result)

@@ -52,12 +52,17 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert sorted(row.text for row in decoded) == sorted(row.text for row in mixed)
 
 
-def test_the_copies_of_a_document_are_segmented_differently_and_alike_in_every_run(spark):
-    rows = [(key, prose(7, 300), "old") for key in (1, 1, 1, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")
-    encode = corpus_pipeline.encode_documents
-    first, second = (encode(spark, docs.repartition(tasks), "") for tasks in (1, 4))
+def test_the_epochs_of_a_document_are_segmented_differently_and_alike_in_every_run(spark):
+    rows = [(key, prose(7, 300), "a", 0, "old") for key in (1, None)]
+    rows.append((2, prose(8, 9000), "b", 0, "old"))
+    columns = "doc_id long, text string, source string, n_chars long, n_tokens string"
 
-    assert len(set(rows_of(first))) == len(rows) and rows_of(first) == rows_of(second)
+    def encoded(tasks):
+        docs = spark.createDataFrame(rows, columns).repartition(tasks)
+        mixed = materialize(corpus_pipeline.mix_to_target_weights(spark, docs, ""))
+        return materialize(corpus_pipeline.encode_documents(spark, mixed, "")).where("source = 'a'")
+
+    first, second = concurrently(spark, partial(encoded, 1), partial(encoded, 3))
+    assert len(set(rows_of(first))) == 6 and rows_of(first) == rows_of(second)
     decoded = decode_pieces(first, load_piece_model()).collect()
     assert all(row.text == prose(7, 300) and row.n_tokens == len(row.token_ids) for row in decoded)
