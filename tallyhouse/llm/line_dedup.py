@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_bytes, limit_batch_bytes
-from tallyhouse.llm.bloom import MAX_FILTER_BYTES, build_repeat_filter
+from tallyhouse.llm.bloom import MAX_FILTER_BYTES, RepeatFilter, build_repeat_filter
 from tallyhouse.llm.columns import bind, document_key, field_of_row, or_empty, packed, unpacked
 from tallyhouse.operators.skew import Lookup
 from tallyhouse.scratch import materialize
@@ -91,12 +91,14 @@ def suspected_lines(
         lines or 0,
         max_filter_bytes,
     )
-    shared = docs.sparkSession.sparkContext.broadcast(repeats)
+    # A broadcast carries no code, so it holds only the array.
+    words = docs.sparkSession.sparkContext.broadcast(repeats.words)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        twice = RepeatFilter(words.value)
         for batch in batches:
             found = rule.occurrences(batch["text"])
-            if picked := list(compress(found, shared.value.suspects(_hashes(found)))):
+            if picked := list(compress(found, twice.suspects(_hashes(found)))):
                 rows, keys, numbers = zip(*picked)
                 columns = {
                     "doc": batch["doc"].take(list(rows)),

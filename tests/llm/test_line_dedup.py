@@ -1,5 +1,6 @@
 """Line dedup against plain counting. All texts are made up."""
 
+import pickle
 import random
 from collections import Counter
 
@@ -72,6 +73,18 @@ def test_few_single_lines_are_suspected(spark):
     assert suspects[1] == 20_000 and suspects[0] < 400
 
 
+def test_broadcasts_load_without_this_package(spark, monkeypatch):
+    broadcast, sent = spark.sparkContext.broadcast, []
+
+    def noting_broadcast(value):
+        sent.append(pickle.dumps(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noting_broadcast)
+    drop_repeated_lines(spark.sql("VALUES (1, 'a'), (2, 'a') AS docs(doc_id, text)"))
+    assert len(sent) == 2 and not any(b"tallyhouse" in content for content in sent)
+
+
 def test_merged_filters_equal_those_filled_one_hash_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(bloom, "RANGE_WORDS", 16)
     hashes = np.random.default_rng(1).integers(0, 2**63, 900).tolist()
