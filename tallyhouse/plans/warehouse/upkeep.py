@@ -62,7 +62,7 @@ def rebucket_table(
 
 
 def fold_logs(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Reduce each change log to one row per key, so that reading it needs no shuffle."""
+    """Reduce each change log to one row per key, so that its folder is a plain table again."""
     logs = {spec.name: ChangeLog.open(Warehouse(spark, warehouse), spec) for spec in LOGS}
     for log in logs.values():
         log.fold()

@@ -109,7 +109,12 @@ class ChangeLog:
         return sorted(int(turn) for (turn,) in self.table.partitions)
 
     def _combined(self, turns: Sequence[int]) -> DataFrame:
-        rows = self.table.read(zip(turns))
-        if len(turns) > 1:
-            rows = rows.groupBy(*self.spec.key).agg(*map(F.expr, self.spec.aggregates))
-        return rows.select(*self.spec.columns)
+        """Only changed keys are grouped. While Spark can broadcast them, no other row moves."""
+        key, columns = list(self.spec.key), list(self.spec.columns)
+        bulk = self.table.read(zip(turns[:1]))
+        if len(turns) < 2:
+            return bulk.select(columns)
+        changes = self.table.read(zip(turns[1:]))
+        versions = bulk.join(changes, key, "left_semi").unionByName(changes)
+        changed = versions.groupBy(key).agg(*map(F.expr, self.spec.aggregates))
+        return bulk.join(changes, key, "left_anti").select(columns).unionByName(changed)
