@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import FileSystem
 from tallyhouse.operators.quality import require_same_rows
+from tallyhouse.sources.mixed_files import read_parts, unify
 from tallyhouse.sources.publishing import is_data_file
-from tallyhouse.sources.raw import SourceError
-from tallyhouse.sources.schemas import SchemaConflict, columns_of, wider_schema
+from tallyhouse.sources.schemas import SchemaConflict, columns_of
 from tallyhouse.sources.tables import Load, TableSpec, Warehouse
 
 DELIVERY = "delivery_no"
-TYPED_FORMATS = ("parquet", "orc")
 # Parquet's name for a file that holds a dataset's schema and no rows.
 SCHEMA_FILE = "/_common_metadata"
 
@@ -37,15 +36,6 @@ def _with_schema_file(load: Load, rows: DataFrame) -> Load:
     return replace(load, files=[SCHEMA_FILE, *load.files])
 
 
-def _offered_rows(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    if file_format not in TYPED_FORMATS:
-        raise SourceError(f"{file_format!r} is not one of {', '.join(TYPED_FORMATS)}")
-    offered = spark.read.load(folder, file_format, mergeSchema=True)
-    if DELIVERY in map(str.lower, offered.columns):
-        raise SchemaConflict(f"{DELIVERY} is the table's own column")
-    return offered
-
-
 def ingest_delivery(
     spark: SparkSession,
     folder: str,
@@ -56,21 +46,28 @@ def ingest_delivery(
 ) -> DataFrame:
     """Add a folder of Parquet or ORC files to a table, widen its schema as needed, and return it.
 
-    Columns match by name, and those that the delivery lacks are null. A delivery with a conflicting
-    type is refused whole. A number that is stored already adds nothing, and is refused if it now
-    comes with other rows.
+    Columns match by name, and those that a file lacks are null. The files of one delivery may
+    differ just as deliveries do, and a conflicting type refuses it whole. A column that comes
+    without a type reads as null integers until one comes. A number that is stored already adds
+    nothing, and is refused if it now comes with other rows.
     """
-    tables, offered = Warehouse(spark, warehouse), _offered_rows(spark, folder, file_format)
+    tables, parts = Warehouse(spark, warehouse), read_parts(spark, folder, file_format)
+    if any(DELIVERY in map(str.lower, part.columns) for part in parts):
+        raise SchemaConflict(f"{DELIVERY} is the table's own column")
     current = tables.table(delivered_table(tables, table))
-    schema = wider_schema(current.read().drop(DELIVERY).schema, offered.schema)
-    widened = tables.table(replace(current.spec, columns={DELIVERY: "int", **columns_of(schema)}))
-    rows = offered.to(schema)
+    taken, untyped = (current.progress.get(name, []) for name in ("deliveries", "untyped"))
+    offer = unify(parts, current.read().drop(DELIVERY).schema, untyped)
+    columns = {DELIVERY: "int", **columns_of(offer.schema)}
+    widened = tables.table(replace(current.spec, columns=columns))
 
-    taken = current.progress.get("deliveries", [])
     if delivery_no in taken:
         stored = widened.read([[delivery_no]]).drop(DELIVERY)
-        require_same_rows(stored, rows, f"{table} holds other rows as delivery {delivery_no}")
+        require_same_rows(stored, offer.rows, f"{table} holds other rows as delivery {delivery_no}")
         return current.read()
-    load = widened.stage(rows.withColumn(DELIVERY, F.lit(delivery_no)), whole=False)
-    widened.add(_with_schema_file(load, rows), {"deliveries": [*taken, delivery_no]})
+    # No data file holds an untyped column, so that it can be read as whatever type it gets later.
+    typed = {name: kind for name, kind in columns.items() if name not in offer.untyped}
+    writer = tables.table(replace(current.spec, columns=typed))
+    load = writer.stage(offer.rows.withColumn(DELIVERY, F.lit(delivery_no)))
+    load = _with_schema_file(replace(load, layout={"columns": columns}), offer.rows)
+    widened.add(load, {"deliveries": [*taken, delivery_no], "untyped": offer.untyped})
     return widened.read()

@@ -5,6 +5,8 @@ from decimal import Decimal
 from functools import reduce
 from itertools import combinations, count, permutations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
@@ -80,3 +82,37 @@ def test_the_wider_type_does_not_depend_on_the_order():
             return None
 
     assert all(len(set(map(widest, permutations(three)))) == 1 for three in combinations(kinds, 3))
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_the_files_of_one_delivery_may_differ(spark, tmp_path, warehouse, file_format):
+    folder = tmp_path / "mixed 100%"
+
+    def add_files(hour, sql):
+        spark.sql(sql).write.save(f"{folder}/hour={hour}", file_format)
+
+    for hour, values in enumerate(["1 AS id", "5000000000 AS ID, 'x' AS note", "3 AS id"]):
+        add_files(hour, f"SELECT {values}")
+    stored = ingest_delivery(spark, str(folder), warehouse, "things", 1, file_format)
+    expected = [(0, 1, None), (1, 5 * 10**9, "x"), (2, 3, None)]
+    assert_same_rows(stored.select("hour", "id", "note"), expected)
+
+    add_files(3, "SELECT 'four' AS id")
+    files = data_files(warehouse)
+    with pytest.raises(SchemaConflict, match="id .* bigint .* string"):
+        ingest_delivery(spark, str(folder), warehouse, "things", 2, file_format)
+    assert data_files(warehouse) == files
+
+
+@pytest.mark.parametrize("order", [(1, 2, 3), (3, 1, 2)])
+def test_a_column_without_values_takes_the_type_that_it_gets(spark, tmp_path, warehouse, order):
+    notes = {1: {"note": pa.nulls(1)}, 2: {}, 3: {"note": ["x"]}}
+    for number in order:
+        file = str(tmp_path / f"{number}.parquet")
+        pq.write_table(pa.table({"id": [number], **notes[number]}), file)
+        stored = ingest_delivery(spark, file, warehouse, "things", number)
+        assert stored.columns == ["delivery_no", "id", "note"]
+
+    again = ingest_delivery(spark, str(tmp_path / "1.parquet"), warehouse, "things", 1)
+    for rows in (again, spark.read.parquet(f"{warehouse}/things")):
+        assert_same_rows(rows.select("id", "note"), [(1, None), (2, None), (3, "x")])
