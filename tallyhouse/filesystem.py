@@ -28,6 +28,10 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(path))
 
+    def size_of(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, file: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._hadoop.open(self._path(file))

@@ -17,6 +17,8 @@ from tallyhouse.sources.raw import ddl
 
 # What one task of a bucketed join is meant to read of a partition.
 BUCKET_BYTES = 256 * 1024**2
+# The session setting that replaces it when a first load sizes its buckets.
+BUCKET_BYTES_SETTING = "spark.tallyhouse.bucketBytes"
 
 
 @dataclass(frozen=True)

@@ -24,9 +24,12 @@ from tallyhouse.operators.rows import union_all
 from tallyhouse.scratch import cached, scratch_folder
 from tallyhouse.session import concurrently
 from tallyhouse.sources.bucketed import (
+    BUCKET_BYTES,
+    BUCKET_BYTES_SETTING,
     Buckets,
     declare_table,
     default_bucket_count,
+    fitting_bucket_count,
     forget_table,
     passing_name,
     read_bucketed,
@@ -56,7 +59,8 @@ class TableSpec:
 
     Rules are checked on each load alone, so the key should determine a row's partition. Partition
     columns hold text, integers or dates. With ``bucket_by``, every partition is divided by that
-    column into ``buckets``, by default as many as are stored or else as suit the session.
+    column into ``buckets``, by default as many as are stored. A first load takes as many as its
+    largest partition needs, and at least as many as suit the session.
 
     ``bookkeeping`` columns are stored with every row for later merges. Readers do not get them.
     """
@@ -195,6 +199,7 @@ class Table:
             raise LoadOrderError(f"this load of {spec.name} lacks its {', '.join(lost)}")
         casts = map("CAST({0} AS {1}) AS {0}".format, map(quoted, columns), columns.values())
         typed, folder = rows.selectExpr(*casts), self.folder.new_load()
+        is_sized = bool(buckets or spec.buckets or not spec.bucket_by or self.buckets)
         if buckets := buckets or self._buckets_for(whole):
             arranged = typed if in_buckets else buckets.gathered(typed, spec.partition_by)
             write_bucketed(arranged, f"{folder}/rows", buckets, spec.partition_by)
@@ -202,6 +207,11 @@ class Table:
             typed.write.partitionBy(*spec.partition_by).parquet(f"{folder}/rows")
         division = {"bucket_by": buckets.key, "buckets": buckets.count} if buckets else {}
         load = Load(folder, self.folder.claim(folder), {"columns": columns, **division})
+        if buckets and not is_sized and (needed := self._needed_buckets(load)) > buckets.count:
+            finer = Buckets(buckets.key, needed)
+            divided = self.stage(self._scan(f"{folder}/rows", [""]), whole, False, finer)
+            self.folder.discard(folder)
+            return divided
         with self.checking(load) as staged:
             require_constraints(staged, spec.name, spec.key, spec.enums, spec.checks)
         return load
@@ -370,6 +380,12 @@ class Table:
         count = default_bucket_count(self.spark) if spec.buckets is None else spec.buckets
         return Buckets(spec.bucket_by, count)
 
+    def _needed_buckets(self, load: Load) -> int:
+        partitions = {file.rpartition("/")[0] for file in load.files}
+        sizes = [self._files.size_of(f"{load.folder}/rows{path}") for path in partitions]
+        each = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES)))
+        return fitting_bucket_count(max(sizes, default=0), each)
+
     def _path_of(self, values: Iterable[Any]) -> str:
         return "".join(
             f"/{column}={ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', value)}"

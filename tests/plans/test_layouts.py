@@ -16,8 +16,13 @@ from tallyhouse.plans.tuning.buckets import snapshot_figures
 from tallyhouse.plans.tuning.sorting import auto_sorted_write, write_sorted
 from tallyhouse.plans.tuning.storage import bucketed_game_join
 from tallyhouse.plans.warehouse.upkeep import rebucket_table
-from tallyhouse.sources.bucketed import Buckets, coalescing_buckets, fitting_bucket_count
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.bucketed import (
+    BUCKET_BYTES_SETTING,
+    Buckets,
+    coalescing_buckets,
+    fitting_bucket_count,
+)
+from tallyhouse.sources.tables import TableSpec, Warehouse
 from tests.support import assert_same_rows, data_files, plan_of, run_sql, sql_of
 
 POSITION = attrgetter("sort_position")
@@ -144,3 +149,23 @@ def test_rows_that_differ_only_in_repeats_or_inner_nulls_are_told_apart(spark):
     for other in (rows.distinct(), rows.selectExpr("reverse(col1)")):
         with pytest.raises(DataQualityError, match="differs"):
             require_same_rows(rows, other, "differs")
+
+
+def test_a_first_load_takes_as_many_buckets_as_its_largest_partition_needs(spark, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set(BUCKET_BYTES_SETTING, 150_000)
+    spec = TableSpec("draws", {"key": "bigint", "day": "int"}, ("key",), ("day",), bucket_by="key")
+    tables = Warehouse(session, warehouse)
+    sized, fixed = tables.table(spec), tables.table(replace(spec, name="fixed", buckets=2))
+    # Hashes do not compress, so the larger day takes a little over 800,000 bytes.
+    rows = session.range(160_000).selectExpr("xxhash64(id) AS key", "int(id < 100000) AS day")
+    for table in (sized, fixed):
+        table.replace_partitions(rows)
+        require_same_rows(rows, table.read(), "rows have changed")
+    assert (sized.buckets.count, fixed.buckets.count) == (8, 2)
+    assert len(sized.partition(1).inputFiles()) == 8 and not data_files(f"{warehouse}/_staging")
+
+    session.conf.set(BUCKET_BYTES_SETTING, 10_000)
+    sized.overwrite(rows)
+    assert sized.buckets.count == 8
