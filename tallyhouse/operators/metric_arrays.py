@@ -92,6 +92,18 @@ def overlay_slots(stored: DataFrame, patches: DataFrame, key: str) -> DataFrame:
     return _merge_slots(stored, patches, key, lambda old, new: F.coalesce(new, old, F.lit(0.0)))
 
 
+def effective_patches(stored: DataFrame, patches: DataFrame, key: str) -> DataFrame:
+    """The patches with which ``overlay_slots`` would change or insert a row."""
+    identity = [key, "month_start", "metric_name"]
+    present = stored.select(*identity, F.col("metric_array").alias("_old"))
+    differences = F.zip_with(
+        "metric_array",
+        concat_arrays(F.col("_old")),
+        lambda new, old: new.isNotNull() & ~new.eqNullSafe(old),
+    )
+    return patches.join(present, identity, "left").where(F.array_max(differences)).drop("_old")
+
+
 def add_slots(stored: DataFrame, increments: DataFrame, key: str) -> DataFrame:
     """Add arrays slot by slot to the stored ones, inserting new keys."""
     return _merge_slots(stored, increments, key, lambda old, new: F.coalesce(old + new, old, new))

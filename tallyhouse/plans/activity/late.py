@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,12 @@ from tallyhouse.catalog import load_job
 from tallyhouse.functions.arrays import array_total, concat_arrays
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.datelist import datelists, merge_datelists
-from tallyhouse.operators.metric_arrays import arrays_to_daily, monthly_arrays, overlay_slots
+from tallyhouse.operators.metric_arrays import (
+    arrays_to_daily,
+    effective_patches,
+    monthly_arrays,
+    overlay_slots,
+)
 from tallyhouse.operators.quality import require_none
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.activity.model import (
@@ -26,7 +32,7 @@ from tallyhouse.plans.activity.model import (
     with_text_ids,
 )
 from tallyhouse.plans.activity.steps import require_measures, start_tables
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialize_and_measure
 from tallyhouse.session import concurrently
 from tallyhouse.sources.coverage import periods_in, snapshot_periods
 from tallyhouse.sources.tables import LoadOrderError, Table, Warehouse
@@ -35,22 +41,65 @@ from tallyhouse.spans import Spans
 USER_DAY = ["user_id", "date"]
 
 
-def _require_whole_days(arrays: Table, counts: DataFrame, days: Spans) -> None:
+def require_whole_days(arrays: Table, counts: DataFrame, days: Spans, growing: Spans) -> None:
     """Raise unless ``counts`` can explain the hits that are stored for these days.
 
-    It cannot if it has fewer for any user, or others for a day of which it has only late ones.
+    It cannot if it has fewer for any user, or more on a day that is not trusted to be ``growing``.
     """
-    punctual = periods_in(counts.where("value > late"), "date", days).holds(F.col("date"))
     months = arrays.read([day.replace(day=1), SITE_HITS] for day in days)
     slots = arrays_to_daily(months, ["user_id"]).withColumnRenamed("value", "stored")
     compared = slots.where(days.holds(F.col("date")) & (F.col("stored") > 0)).join(
         counts.select(*USER_DAY, F.col("value").alias("offered")), USER_DAY, "left"
     )
     gain = F.zeroifnull("offered") - F.col("stored")
-    unexplained = compared.where((gain < 0) | ((gain > 0) & ~punctual))
+    unexplained = compared.where((gain < 0) | ((gain > 0) & ~growing.holds(F.col("date"))))
     require_none(unexplained, "the source lacks stored hits of the days that it would count anew")
 
 
+def restate_slots(
+    arrays: Table, hits: DataFrame, recounts: DataFrame, measures: Mapping[str, str]
+) -> None:
+    """Measure each user and day of ``recounts`` anew, as far as each stored metric has come.
+
+    Only the files in which a slot really changes are written again.
+    """
+
+    def patch(metric: str, reached: date) -> DataFrame:
+        amounts = recounts
+        if metric != SITE_HITS:
+            amounts = metric_amounts(hits, metric, measures).join(recounts, USER_DAY, "left_semi")
+        return monthly_arrays(amounts, "user_id", metric, reached, idle=None)
+
+    patches = materialize(union_all(starmap(patch, loaded_metrics(arrays).items())))
+    changes = effective_patches(arrays.read(arrays.partitions_of(patches)), patches, "user_id")
+    arrays.merge(materialize(changes), partial(overlay_slots, key="user_id"))
+
+
+def restate_datelists(users: Table, activity: DataFrame) -> None:
+    """Put the dates that the lists lack into every stored snapshot that reaches them, in one write.
+
+    Snapshots before the first such date are not touched, and no stored list is shuffled.
+    """
+    stored, dates = snapshot_periods(users), F.col("dates_active")
+    offered = datelists(with_text_ids(activity.where(F.col("date") <= stored[-1])), "user_id")
+    listed = users.partition(stored[-1]).select("user_id", dates.alias("listed"))
+    unlisted = F.array_except(dates, concat_arrays(F.col("listed"))).alias("dates_active")
+    compared = offered.join(listed, "user_id", "left").select("user_id", unlisted)
+    additions, first_age = materialize_and_measure(
+        compared.where(F.size(dates) > 0), F.max(F.datediff(F.lit(stored[-1]), F.array_min(dates)))
+    )
+    if first_age is None:
+        return
+
+    def snapshot(day: date) -> DataFrame:
+        due = additions.withColumn("dates_active", F.filter(dates, lambda each: each <= day))
+        merged = merge_datelists(users.partition(day), due.where(F.size(dates) > 0), "user_id")
+        return merged.withColumn("date", F.lit(day))
+
+    stale = [day for day in stored if (stored[-1] - day).days <= first_age]
+    users.replace_partitions(union_all(map(snapshot, stale)), zip(stale), in_buckets=True)
+
+
 def merge_recounts(
     arrays: Table,
     users: Table,
@@ -74,22 +123,12 @@ def merge_recounts(
         raise LoadOrderError(f"late hits cannot be merged before {as_of} has been loaded")
     require_measures(metrics, measures)
     recounts = counts.where((F.col("late") > 0) & (F.col("date") <= as_of))
-    _require_whole_days(arrays, counts, periods_in(recounts, "date", Spans.through(as_of)))
-
-    def patch(metric: str) -> DataFrame:
-        amounts = recounts
-        if metric != SITE_HITS:
-            amounts = metric_amounts(hits, metric, measures).join(recounts, USER_DAY, "left_semi")
-        return monthly_arrays(amounts, "user_id", metric, metrics[metric], idle=None)
-
-    patches = materialize(union_all(map(patch, metrics)))
-    days = datelists(with_text_ids(recounts), "user_id")
-    merged = merge_datelists(users.partition(as_of), days, "user_id")
-    lists = merged.withColumn("date", F.lit(as_of))
+    days = periods_in(recounts, "date", Spans.through(as_of))
+    require_whole_days(arrays, counts, days, periods_in(counts.where("value > late"), "date", days))
     concurrently(
         recounts.sparkSession,
-        lambda: arrays.merge(patches, partial(overlay_slots, key="user_id")),
-        lambda: users.replace_partitions(lists, [[as_of]], in_buckets=True),
+        partial(restate_slots, arrays, hits.where(days.holds(F.col("date"))), recounts, measures),
+        partial(restate_datelists, users, recounts),
     )
 
 
