@@ -13,6 +13,7 @@ from tallyhouse.catalog import all_jobs, is_load
 from tallyhouse.operators.quality import DataQualityError
 from tallyhouse.plans.activity.gaps import repair_days
 from tallyhouse.plans.activity.loads import load_days
+from tallyhouse.plans.activity.receipts import load_receipts
 from tallyhouse.plans.games.loads import load_games, refresh_reports
 from tallyhouse.plans.graph.loads import load_edges
 from tallyhouse.plans.ingest.api import fetch_pages
@@ -24,7 +25,15 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.raw import SourceError
 from tallyhouse.sources.tables import LoadOrderError
 
-LOADERS = (load_seasons, load_days, load_games, load_edges, ingest_delivery, fetch_pages)
+LOADERS = (
+    load_seasons,
+    load_days,
+    load_receipts,
+    load_games,
+    load_edges,
+    ingest_delivery,
+    fetch_pages,
+)
 UPKEEP = (list_gaps, repair_days, refresh_reports, rebucket_table, fold_logs, list_retired)
 
 # How the text of an option becomes a parameter of each type. Other types are for Python callers.

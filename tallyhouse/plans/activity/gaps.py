@@ -34,9 +34,11 @@ from tallyhouse.sources.tables import LoadOrderError, Table, Warehouse
 from tallyhouse.spans import Spans
 
 
-def _fill(
+def fill_days(
     users: Table, arrays: Table, hits: DataFrame, days: Spans, measures: Mapping[str, str] = METRICS
 ) -> list[Write]:
+    """Give each stored table those of the ``days`` that it lacks, and tell what was written."""
+
     def fill_datelists() -> Spans:
         if missing := coverage_of(users).due(days, hits, "date"):
             advance_datelists(users, hits, missing)
@@ -66,7 +68,7 @@ def repair_days(
     check_sources(spark, source, ["web_events"])
     tables = Warehouse(spark, warehouse)
     users, arrays = tables.table(USERS_CUMULATED), tables.table(ARRAY_METRICS)
-    return _fill(users, arrays, read_hits(spark, source), Spans.between(first, last), measures)
+    return fill_days(users, arrays, read_hits(spark, source), Spans.between(first, last), measures)
 
 
 def stored_days_report(users: Table, arrays: Table, days: Spans) -> DataFrame:
@@ -113,7 +115,7 @@ def daily_gap_repair(
     users, arrays = tables.table(USERS_CUMULATED), tables.table(ARRAY_METRICS)
     start_tables(users, arrays, metric_amounts(hits, SITE_HITS), through)
     for day in then:
-        _fill(users, arrays, hits.where(F.col("date") == day), Spans.of(day))
+        fill_days(users, arrays, hits.where(F.col("date") == day), Spans.of(day))
 
     days = Spans.between(through + ONE_DAY, max(then))
     gaps = materialize(stored_days_report(users, arrays, days))

@@ -95,6 +95,18 @@ JOIN ({arrays_through("DATE '2023-01-31'")}) AS rebuilt USING (user_id, month_st
 WHERE late_hits > 0
 """
 
+ACTIVITY_RECEIPTS_LOAD = f"""
+WITH {DAILY},
+arrays AS (
+    ({arrays_through(_LAST_DAY)}) UNION ALL ({arrays_through(_LAST_DAY, "urls", "distinct_urls")})
+),
+lists AS (
+    SELECT user_id, month_start, list(day ORDER BY day DESC) AS dates_active FROM daily GROUP BY ALL
+)
+SELECT user_id, month_start, metric_name, metric_array, dates_active
+FROM arrays JOIN lists USING (user_id, month_start)
+"""
+
 USER_ACTIVITY_FLAGS = f"""
 WITH {DAILY}
 SELECT user_id::VARCHAR AS user_id,
