@@ -203,6 +203,27 @@ def repair_conversations(
     )
 
 
+def repaired_turns(repairs: DataFrame) -> DataFrame:
+    """The result of ``repair_conversations`` as a table of turns again, ready to train on.
+
+    Each conversation is numbered from 0 without gaps, across all its segments. A row also has the
+    ``edit`` that made it and its ``given_turn``, which is null if it was inserted. A conversation
+    that loses all its turns has no row.
+    """
+    keyed = repairs.withColumn("conv", null_safe("conv_id"))
+    sizes = keyed.where("segment > 0 OR NOT is_last").selectExpr(*SEGMENT, "size(repaired) AS n")
+    offsets = Lookup.stored(with_prefix_sums(sizes, ["conv"], ["segment"], {"before": F.col("n")}))
+    placed = offsets.join_to(keyed, SEGMENT, "left", SEGMENT)
+    return placed.select("*", F.posexplode("repaired").alias("place", "new")).select(
+        "conv_id",
+        (F.zeroifnull("before") + F.col("place")).alias("turn"),
+        "new.role",
+        "new.text",
+        "new.edit",
+        F.col("new.turn").alias("given_turn"),
+    )
+
+
 def _is_illegal(before: Column, after: Column) -> Column:
     return ~F.concat(before.substr(1, 1), after.substr(1, 1)).isin(*LEGAL_NEIGHBOURS)
 

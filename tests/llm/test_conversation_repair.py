@@ -11,6 +11,7 @@ from tallyhouse.llm.conversation_repair import (
     TURN_BYTES,
     repair_conversations,
     repair_report,
+    repaired_turns,
 )
 from tallyhouse.llm.queries import repaired_conversations
 from tallyhouse.llm.suffix_automaton import START, EditCosts, SuffixAutomaton
@@ -100,3 +101,17 @@ def test_the_query_repairs_every_conversation(spark, small_source):
         talks.setdefault(key, []).append(row)
     report = repair_report(repaired_conversations(spark, small_source))
     assert_same_rows(report, [report_by_hand(*talk) for talk in talks.items()])
+
+
+@pytest.mark.parametrize("segment_bytes", [SEGMENT_BYTES, 1])
+def test_repaired_turns_are_numbered_without_gaps_across_segments(spark, segment_bytes):
+    talk = [(3, "user", "Hi."), (3, "user", "Hi."), (4, "assistant", "Yes?"), (9, "user", "Bye.")]
+    rows = [(key, *turn) for key in (1, None) for turn in talk] + [(2, 0, "user", None)]
+    repairs = repair_conversations(spark.createDataFrame(rows, SCHEMA), segment_bytes=segment_bytes)
+    turns = [
+        (0, "user", "Hi.", "K", 3),
+        (1, "assistant", "Yes?", "K", 4),
+        (2, "user", "Bye.", "K", 9),
+        (3, "assistant", "", "I", None),
+    ]
+    assert_same_rows(repaired_turns(repairs), [(key, *turn) for key in (1, None) for turn in turns])
