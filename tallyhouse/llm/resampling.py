@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import as_bytes, limit_batch_bytes, text_slices
 from tallyhouse.llm.columns import document_key, or_empty, packed, unpacked
 from tallyhouse.llm.prefix_sums import with_prefix_sums
-from tallyhouse.llm.word_automaton import Hashing
+from tallyhouse.llm.word_automaton import SLICE_BYTES, Hashing
 from tallyhouse.operators.skew import Lookup
 from tallyhouse.scratch import materialize, materialize_and_measure
 
 SCALE = 1000
-# The texts that share one dictionary.
-SLICE_BYTES = 2**22 + 2**18
 
 
 @dataclass(frozen=True)
@@ -122,7 +120,8 @@ def importance_scores(
     hash of the text. A null or wordless text has no features and weighs 0. Every row counts, so
     copies of a row take successive ranks. A null id gets the noise of an empty one. An empty target
     stands for equal shares of all buckets, empty ``docs`` give no rows, and no other column is
-    read. A text is never split between tasks, and takes some twenty times its size in memory.
+    read. A text is never split between tasks, but a long one is scanned in slices. Beside one
+    slice's dictionary, it takes a few copies of itself and some 40 bytes per word.
     """
     ranked = _ranked(docs, target, hashing, draw, key, text)
     return ranked.select(F.col("doc.id").alias(key), *ranked.columns[1:])

@@ -5,22 +5,28 @@ length. A scan emits these payloads in text order. As a CRC is linear, the paylo
 words compose to the CRC of the words joined by a space.
 
 A corpus has no bound on its vocabulary, so every slice of texts gets a dictionary of its own words.
+So does every slice of a text that is longer than that.
 """
 
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import ahocorasick
 import numpy as np
 
+from tallyhouse.llm.batches import slices_by_cost
+
 # Maps A to Z to lower case and all other ASCII but letters and digits to a space.
 FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 # The automaton's depth is limited by its stack, so a longer word is entered under a short alias.
 MAX_ENTRY_BYTES = 256
 LONG_WORD = re.compile(rb"(?<= )[^ ]{%d,}" % (MAX_ENTRY_BYTES + 1))
 SPACE_CRC = zlib.crc32(b" ")
+# The text that shares one dictionary. Where no word repeats, that takes some 50 times as much.
+SLICE_BYTES = 2**22 + 2**18
 
 
 def _mapped(table: np.ndarray, crcs: np.ndarray) -> np.ndarray:
@@ -44,9 +50,18 @@ def joined_crcs(first: np.ndarray, second: np.ndarray, lengths: np.ndarray) -> n
     return head ^ second
 
 
-def scan_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The CRC-32 and the length of every word of all texts in a row, and each text's word count."""
-    folded = [b" %b " % text.translate(FOLDED) for text in texts]
+def _folded_pieces(text: bytes) -> Iterator[bytes]:
+    """The folded text in pieces of whole words, each with a delimiter at both ends."""
+    folded = b" %b " % text.translate(FOLDED)
+    start, last = 0, len(folded) - 1
+    while start < last:
+        stop = folded.find(b" ", min(start + SLICE_BYTES, last))
+        yield folded[start : stop + 1]
+        start = stop
+
+
+def _scan(folded: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``scan_words`` for pieces that share a dictionary."""
     dictionary, aliases = ahocorasick.Automaton(), {}
     for word in set(chain.from_iterable(map(bytes.split, folded))):
         if len(word) > MAX_ENTRY_BYTES:
@@ -62,6 +77,17 @@ def scan_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return payloads.astype(np.uint32), payloads >> 32, np.diff(words_so_far, prepend=0)
 
 
+def scan_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The CRC-32 and the length of every word of all texts in a row, and each text's word count."""
+    cut = [list(_folded_pieces(text)) for text in texts]
+    pieces = list(chain.from_iterable(cut))
+    slices = slices_by_cost(np.fromiter(map(len, pieces), np.int64), SLICE_BYTES)
+    scans = [_scan(pieces[part]) for part in slices] or [_scan([])]
+    crcs, lengths, counts = map(np.concatenate, zip(*scans))
+    last_pieces = np.cumsum(np.fromiter(map(len, cut), np.int64)) - 1
+    return crcs, lengths, np.diff(np.cumsum(counts)[last_pieces], prepend=0)
+
+
 @dataclass(frozen=True)
 class Hashing:
     """Features are runs of ``min_words`` to ``max_words`` words, in ``buckets`` by their CRC-32.

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm import word_automaton
 from tallyhouse.llm.queries import TARGET_DRAW, TARGET_FEATURES, target_resampling
 from tallyhouse.llm.resampling import Draw, importance_scores, resample
 from tallyhouse.llm.word_automaton import Hashing
@@ -115,3 +116,17 @@ def test_the_query_matches_plain_python(spark, small_source):
 
     assert {kind for _, kind in found.dtypes} == {"bigint"}
     assert_same_rows(found, drawn_by_hand(rows, target, TARGET_FEATURES, TARGET_DRAW))
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 7, 300])
+def test_a_long_text_gets_small_dictionaries_and_loses_no_run(monkeypatch, slice_bytes):
+    texts, hashing = ["", prose(1, 400), f"a {'é' * 200} B,c", "...", "end"], Hashing(1, 3, 2**22)
+    scanned, scan = [], word_automaton._scan
+    monkeypatch.setattr(word_automaton, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(word_automaton, "_scan", lambda part: scanned.append(part) or scan(part))
+
+    packed, counts = hashing.features([text.encode() for text in texts])
+    found = [np.frombuffer(buckets, hashing.dtype).tolist() for buckets in packed]
+    assert found == [buckets_of(text, hashing) for text in texts]
+    assert counts.tolist() == [len(words_of(text)) for text in texts]
+    assert max(len(b"".join(part).split()) for part in scanned) <= slice_bytes // 2 + 1
