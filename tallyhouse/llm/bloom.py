@@ -6,9 +6,13 @@ order of merging does not matter. Every hash that came twice is in ``twice``, an
 
 Tasks send only the words that they have touched, and the merging is divided by ranges of words. So
 the work stays linear however many tasks there are, and a very common hash is one word per task.
+
+The pair has no size limit, as it is never in one place. Only ``twice`` is fetched, cut into layers
+of a bounded size that are laid over each other. So it is the repeated hashes that fill it, and the
+single ones do not, however many they are.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +23,13 @@ BITS_PER_HASH = 4
 # A byte of filter for each hash lets about 3% of the single ones pass for repeated.
 BYTES_PER_HASH = 1
 MAX_FILTER_BYTES = 128 * 1024**2
-# The words that one task merges, and the hashes that a task gathers before it sends their words.
+# The full words that one task merges, and the hashes that a task gathers before it sends words.
 RANGE_WORDS = 2**16
 GATHERED_HASHES = 2**20
+# 2^64 over the golden ratio. The high bits of a product with it depend on all bits of a hash.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-TOUCHED_WORD = np.dtype([("place", "<u2"), ("once", "<u8"), ("twice", "<u8")])
+TOUCHED_WORD = np.dtype([("place", "<i8"), ("once", "<u8"), ("twice", "<u8")])
 
 
 def _cells(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,24 +55,57 @@ def _merged(
     return places, once, twice
 
 
-def _touched_words(hashes: np.ndarray, words: int) -> pa.RecordBatch:
-    """The non-zero words of the filters of these hashes, as one row for each range."""
-    places, masks = _cells(hashes, words)
-    places, once, twice = _merged(places, masks, np.zeros_like(masks))
-    records = np.rec.fromarrays([places % RANGE_WORDS, once, twice], dtype=TOUCHED_WORD)
-    ranges, starts = np.unique(places // RANGE_WORDS, return_index=True)
-    parts = [part.tobytes() for part in np.split(records, starts)[1:]]
-    return pa.record_batch({"range": ranges, "words": pa.array(parts, pa.binary())})
+def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same items in fewer arrays, none of them empty."""
+    waiting, count = [], 0
+    for part in parts:
+        waiting.append(part)
+        count += len(part)
+        if count >= GATHERED_HASHES:
+            yield np.concatenate(waiting)
+            waiting, count = [], 0
+    if count:
+        yield np.concatenate(waiting)
 
 
-def _merge_range(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    once, twice = np.zeros((2, RANGE_WORDS), np.uint64)
-    for batch in batches:
-        for part in batch["words"].to_pylist():
-            touched = np.frombuffer(part, TOUCHED_WORD)
-            twice[touched["place"]] |= touched["twice"] | touched["once"] & once[touched["place"]]
-            once[touched["place"]] |= touched["once"]
-    yield pa.record_batch({"range": [key[0].as_py()], "words": [twice.tobytes()]})
+@dataclass(frozen=True)
+class _Layout:
+    """Filters of some ``layers`` of ``words``. A range is the same ``range_words`` in each."""
+
+    words: int
+    layers: int
+    range_words: int
+
+    @classmethod
+    def fitting(cls, expected: int, max_bytes: int) -> "_Layout":
+        """Chance meetings of bits grow with the square of the hashes, and so do the layers."""
+        needed = max(expected * BYTES_PER_HASH // 8, 1)
+        words = min(needed, max(max_bytes // 8, 1))
+        overload = -(-needed // words)
+        return cls(words, min(overload**2, 2**62 // words), max(RANGE_WORDS // overload, 1))
+
+    def touched_words(self, hashes: np.ndarray) -> pa.RecordBatch:
+        """The non-zero words of the filters of these hashes, as one row for each range."""
+        places, masks = _cells(hashes, self.words)
+        layers = ((hashes * MIXER >> 24) % self.layers).astype(np.int64)
+        merged = _merged(layers * self.words + places, masks, np.zeros_like(masks))
+        owners = merged[0] % self.words // self.range_words
+        order = np.argsort(owners, kind="stable")
+        records = np.rec.fromarrays(merged, dtype=TOUCHED_WORD)[order]
+        ranges, starts = np.unique(owners[order], return_index=True)
+        offsets = (np.append(starts, len(records)) * TOUCHED_WORD.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+        parts = pa.Array.from_buffers(pa.binary(), len(ranges), buffers)
+        return pa.record_batch({"range": ranges, "words": parts})
+
+    def seen_twice(self, parts: Iterable[bytes]) -> np.ndarray:
+        """One range of ``twice`` with its layers laid over each other, from all tasks' words."""
+        held = [np.empty(0, TOUCHED_WORD[name]) for name in TOUCHED_WORD.names]
+        for more in _gathered(np.frombuffer(part, TOUCHED_WORD) for part in parts):
+            held = _merged(*map(np.append, held, (more[name] for name in TOUCHED_WORD.names)))
+        (places, _, twice), overlaid = held, np.zeros(self.range_words, np.uint64)
+        np.bitwise_or.at(overlaid, places % self.words % self.range_words, twice)
+        return overlaid
 
 
 @dataclass(frozen=True)
@@ -90,24 +129,21 @@ def build_repeat_filter(
     """Fill both filters with the unsigned hashes of all batches of ``rows``, and fetch ``twice``.
 
     It is sized for the ``expected`` number of hashes, but never above ``max_bytes``, which is all
-    that reaches the driver. A filter that is too small suspects more hashes and still misses none.
+    that reaches the driver. With more distinct repeated hashes than bytes, it suspects ever more of
+    the single ones, and still misses no repeat.
     """
-    words = max(min(expected * BYTES_PER_HASH, max_bytes) // 8, 1)
+    layout = _Layout.fitting(expected, max_bytes)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, count = [], 0
-        for hashes in map(hashes_of, batches):
-            gathered.append(hashes)
-            count += len(hashes)
-            if count >= GATHERED_HASHES:
-                yield _touched_words(np.concatenate(gathered), words)
-                gathered, count = [], 0
-        if count:
-            yield _touched_words(np.concatenate(gathered), words)
+        return map(layout.touched_words, _gathered(map(hashes_of, batches)))
+
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = layout.seen_twice(b"".join(batch["words"].to_pylist()) for batch in batches)
+        yield pa.record_batch({"range": [key[0].as_py()], "words": [words.tobytes()]})
 
     schema = "range long, words binary"
-    merged = rows.mapInArrow(fill, schema).groupBy("range").applyInArrow(_merge_range, schema)
-    twice = np.zeros((-(-words // RANGE_WORDS), RANGE_WORDS), np.uint64)
-    for number, content in merged.collect():
-        twice[number] = np.frombuffer(content, np.uint64)
-    return RepeatFilter(twice.ravel()[:words])
+    merged = rows.mapInArrow(fill, schema).groupBy("range").applyInArrow(merge, schema).toArrow()
+    twice = np.zeros((-(-layout.words // layout.range_words), layout.range_words), np.uint64)
+    for number, content in zip(merged["range"].to_numpy(), merged["words"]):
+        twice[number] = np.frombuffer(content.as_buffer(), np.uint64)
+    return RepeatFilter(twice.ravel()[: layout.words])

@@ -78,8 +78,8 @@ def suspected_lines(
 ) -> DataFrame:
     """Each ``doc`` and ``line_key`` that may be in another document too, with its line ``numbers``.
 
-    The broadcast filter takes a byte per line, up to ``max_filter_bytes``. With more lines than
-    that it suspects ever more of them, and each of these costs some 60 bytes of shuffle.
+    The broadcast filter takes a byte per line, up to ``max_filter_bytes``. With more distinct
+    repeated lines than that it suspects ever more single ones, at some 60 bytes of shuffle each.
     """
     limit_batch_bytes(docs.sparkSession)
     texts = docs.select(document_key(key, text).alias("doc"), or_empty(text).alias("text"))

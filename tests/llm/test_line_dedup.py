@@ -117,3 +117,15 @@ def test_the_query_matches_its_sql(spark, data_dir):
     found = boilerplate_lines(spark, str(data_dir / "sf0.01")).collect()
     assert any(row.n_dropped for row in found)
     assert_same_rows(found, run_sql(data_dir / "sf0.01", BOILERPLATE_LINES)[1])
+
+
+@pytest.mark.parametrize("max_bytes", [200_000, 20_000, 2_000])
+def test_single_hashes_do_not_fill_a_filter_of_bounded_size(spark, max_bytes):
+    def hashed(numbers):
+        return np.random.default_rng(5).integers(2**64, size=200_000, dtype=np.uint64)[numbers]
+
+    rows = spark.range(200_000, numPartitions=3).union(spark.range(500, numPartitions=1))
+    found = bloom.build_repeat_filter(rows, lambda ids: hashed(ids[0]), 200_500, max_bytes)
+    suspected = found.suspects(hashed(np.arange(200_000)))
+    assert found.words.nbytes <= max_bytes and suspected[:500].all()
+    assert suspected[500:].mean() < 0.05
