@@ -24,6 +24,7 @@ from tallyhouse.plans.warehouse.views import query
 from tallyhouse.session import build_session
 from tallyhouse.sources.raw import SourceError
 from tallyhouse.sources.tables import LoadOrderError
+from tallyhouse.streaming.datelist_handover import adopt_datelists
 
 LOADERS = (
     load_seasons,
@@ -33,6 +34,7 @@ LOADERS = (
     load_edges,
     ingest_delivery,
     fetch_pages,
+    adopt_datelists,
 )
 UPKEEP = (list_gaps, repair_days, refresh_reports, rebucket_table, fold_logs, list_retired)
 

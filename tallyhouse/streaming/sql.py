@@ -22,6 +22,8 @@ SELECT user_id::VARCHAR AS user_id, list(day ORDER BY day DESC) AS dates_active,
 FROM daily GROUP BY user_id
 """
 
+USER_DATELIST_STREAM_HANDOVER = STREAM_USER_DATELIST
+
 STREAM_ARRAY_METRICS_UPSERT = f"WITH {DAILY} {arrays_through('last_day(month_start)')}"
 
 STREAM_GAME_FACT_UPSERT = GAME_FACT_LOAD
