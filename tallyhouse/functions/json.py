@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import strict_date
-from tallyhouse.functions.json_scanner import INTEGER_TYPES, Shape, scan_object
+from tallyhouse.functions.json_scanner import INTEGER_TYPES, MEMBER, MEMBERS, Shape, scan_object
 
 
 def json_object(*fields: Column | str) -> Column:
@@ -41,6 +41,29 @@ def parse_whole(text: Column) -> Column:
     return F.transform(F.array(F.try_parse_json(framed)), unframed)[0]
 
 
+def with_members(shape: Shape) -> Shape:
+    """The shape in which each object also lists the ``key`` and ``json_type`` of its members."""
+    lists = {key: with_members(kind) for key, kind in shape.items() if not isinstance(kind, str)}
+    return {**shape, **lists, MEMBERS: MEMBER}
+
+
+def _members(value: Column) -> Column:
+    def described(entry: Column) -> Column:
+        inner = entry["value"]
+        json_type = (
+            F.when(F.try_variant_get(inner, "$", "map<string,variant>").isNotNull(), "object")
+            .when(F.try_variant_get(inner, "$", "array<variant>").isNotNull(), "array")
+            .when(F.is_variant_null(inner), "null")
+            .when(F.schema_of_variant(inner) == "STRING", "string")
+            .when(F.schema_of_variant(inner) == "BOOLEAN", "boolean")
+            .otherwise("number")
+        )
+        return F.struct(entry["key"].alias("key"), json_type.alias("json_type"))
+
+    entries = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    return F.transform(entries, described)
+
+
 def typed_field(value: Column, key: str, kind: "str | Shape") -> Column:
     """One field of a variant object as an SQL type or a list of a shape; null if it does not fit.
 
@@ -48,6 +71,8 @@ def typed_field(value: Column, key: str, kind: "str | Shape") -> Column:
     Dates must be real and written ``yyyy-MM-dd``.
     """
     path = f"$['{key}']"
+    if key == MEMBERS:
+        return _members(value)
     if not isinstance(kind, str):
         elements = F.try_variant_get(value, path, "array<variant>")
         return F.transform(elements, lambda element: typed_object(element, kind))
@@ -72,7 +97,7 @@ def has_plain_texts(value: Column, shape: Shape) -> Column:
     """
     plain = F.lit(True)
     for key, kind in shape.items():
-        if not isinstance(kind, str):
+        if not isinstance(kind, str) and key != MEMBERS:
             elements = F.try_variant_get(value, f"$['{key}']", "array<variant>")
             plain &= F.forall(elements, lambda element: has_plain_texts(element, kind))
         elif kind == "string":

@@ -15,6 +15,19 @@ INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 Shape = Mapping[str, "str | Shape"]
 
+# Under this name a shape asks for the list of all of an object's members, declared or not.
+MEMBERS = "_members"
+MEMBER = {"key": "string", "json_type": "string"}
+# The type of a value by its first character. Any other starts a number.
+JSON_TYPES = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
+
 # The tokens of JSON, each after any white space.
 STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 INTEGER = r"-?(?:0|[1-9][0-9]*+)"
@@ -85,15 +98,22 @@ class _Scanner:
 
     def fields(self, shape: Shape) -> dict:
         """Pass over one value, and give those of its fields that are declared."""
-        found = {}
+        found, json_types = {}, {}
         if self.token != "{":
             self._skip()
             return found
         for key in map(json.loads, self._members()):
-            if key in shape:
+            if MEMBERS in shape:
+                json_types[key] = JSON_TYPES.get(self.token[:1], "number")
+            if key in shape and key != MEMBERS:
                 found[key] = self._field(shape[key])
             else:
                 self._skip()
+        if MEMBERS in shape:
+            found[MEMBERS] = [
+                {"key": key.encode(errors="replace"), "json_type": json_type}
+                for key, json_type in json_types.items()
+            ]
         return found
 
 

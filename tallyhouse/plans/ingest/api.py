@@ -9,9 +9,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import load_job
-from tallyhouse.functions.json import has_plain_texts, parse_unlimited, parse_whole, typed_object
+from tallyhouse.catalog import job, load_job
+from tallyhouse.functions.json import (
+    has_plain_texts,
+    parse_unlimited,
+    parse_whole,
+    typed_object,
+    with_members,
+)
 from tallyhouse.functions.json_scanner import Shape
+from tallyhouse.operators.payloads import field_profile
 from tallyhouse.operators.rows import dedup_by_key, upsert
 from tallyhouse.scratch import materialize, materialize_and_measure
 from tallyhouse.session import concurrently
@@ -30,6 +37,7 @@ LINE_FIELDS = {
 }
 LINES_OF_REPLY = {"games": {"game_id": GAME_FIELDS["game_id"], "lines": LINE_FIELDS}}
 GAMES_OF_REPLY = {"games": GAME_FIELDS}
+WHOLE_REPLY = {"games": {**GAME_FIELDS, "lines": LINE_FIELDS}, "next": "string"}
 # What the service may change about a game that is known already.
 RESULT_FIELDS = ("pts_home", "pts_away", "home_team_wins")
 
@@ -151,6 +159,13 @@ def api_box_scores_flatten(
     return lines.read()
 
 
+@job
+def api_field_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Show which keys of the usable replies are read, lost, missing or ignored, and since when."""
+    parsed = parse_responses(read_source(spark, source, "api_responses"), with_members(WHOLE_REPLY))
+    return field_profile(parsed, "document", WHOLE_REPLY, "fetched_at")
+
+
 @load_job
 def games_upsert_from_api(
     spark: SparkSession, source: str, warehouse: str | None = None

@@ -68,6 +68,61 @@ SELECT response_id, game_no, line_no, game_id, {_integer("line", "team_id", "BIG
 FROM lines
 """
 
+API_FIELD_AUDIT = rf"""
+WITH replies AS (
+    SELECT response_id::VARCHAR AS id, fetched_at, if(json_valid(body), body, NULL)::JSON AS item
+    FROM api_responses WHERE http_status = 200 AND json_type(item) = 'OBJECT'
+),
+fetched AS (
+    SELECT id || '/' || generate_subscripts(listed, 1) AS id, fetched_at, unnest(listed) AS item
+    FROM (SELECT *, {_list("item", "games")} AS listed FROM replies)
+),
+lines AS (
+    SELECT id || '/' || generate_subscripts(listed, 1) AS id, fetched_at, unnest(listed) AS item
+    FROM (SELECT *, {_list("item", "lines")} AS listed FROM fetched)
+),
+items AS (
+    SELECT '$' AS parent, * FROM replies
+    UNION ALL SELECT '$.games[*]', * FROM fetched
+    UNION ALL SELECT '$.games[*].lines[*]', * FROM lines
+),
+declared AS (
+    SELECT parent, kind, unnest(keys) AS key
+    FROM (
+        VALUES ('$', 'list', ['games']), ('$', 'text', ['next']),
+               ('$.games[*]', 'list', ['lines']), ('$.games[*]', 'date', ['game_date_est']),
+               ('$.games[*]', 'bigint', ['game_id', 'home_team_id', 'visitor_team_id']),
+               ('$.games[*]', 'int', ['season', 'pts_home', 'pts_away', 'home_team_wins']),
+               ('$.games[*].lines[*]', 'bigint', ['team_id', 'player_id']),
+               ('$.games[*].lines[*]', 'text', ['player_name', 'min']),
+               ('$.games[*].lines[*]', 'int', ['pts'])
+    ) AS shape(parent, kind, keys)
+),
+members AS (
+    SELECT parent, id, fetched_at, key,
+           item -> ('/' || replace(replace(key, '~', '~0'), '/', '~1')) AS value,
+           json_type(value) AS written, value ->> '$' AS text
+    FROM (SELECT *, unnest(list_distinct(json_keys(item))) AS key FROM items)
+)
+SELECT parent, key,
+       CASE WHEN written IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            WHEN written = 'VARCHAR' THEN 'string'
+            ELSE lower(written) END AS json_type,
+       CASE WHEN written IS NULL THEN 'missing'
+            WHEN kind IS NULL THEN 'ignored'
+            WHEN written = 'NULL' OR kind = 'text' OR kind = 'list' AND written = 'ARRAY'
+              OR kind = 'int' AND written LIKE '%BIGINT' AND try_cast(text AS INT) IS NOT NULL
+              OR kind = 'bigint' AND written LIKE '%BIGINT' AND try_cast(text AS BIGINT) IS NOT NULL
+              OR kind = 'date' AND regexp_full_match(text, '\d{{4}}-\d\d-\d\d')
+                 AND try_cast(text AS DATE) >= '0001-01-01' THEN 'read'
+            ELSE 'lost' END AS outcome,
+       count(*) AS objects, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM members
+FULL JOIN (SELECT * EXCLUDE (item) FROM items JOIN declared USING (parent))
+    USING (parent, id, fetched_at, key)
+GROUP BY ALL
+"""
+
 GAMES_UPSERT_FROM_API = rf"""
 WITH {_FETCHED_GAMES},
 updates AS (
