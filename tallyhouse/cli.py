@@ -15,7 +15,7 @@ from tallyhouse.plans.activity.gaps import repair_days
 from tallyhouse.plans.activity.loads import load_days
 from tallyhouse.plans.activity.receipts import load_receipts
 from tallyhouse.plans.games.loads import load_games, refresh_reports
-from tallyhouse.plans.graph.loads import load_edges
+from tallyhouse.plans.graph.loads import load_edges, load_graph
 from tallyhouse.plans.ingest.api import fetch_pages
 from tallyhouse.plans.ingest.deliveries import ingest_delivery
 from tallyhouse.plans.players.loads import load_seasons
@@ -32,6 +32,7 @@ LOADERS = (
     load_receipts,
     load_games,
     load_edges,
+    load_graph,
     ingest_delivery,
     fetch_pages,
     adopt_datelists,

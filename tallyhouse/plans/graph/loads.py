@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import load_job
 from tallyhouse.operators.rows import dedup_by_key
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import Lookup, lookup_join
+from tallyhouse.plans.graph.listings import LISTED_TURN, revise_graph
 from tallyhouse.plans.graph.model import (
     APPEARANCE_RANKING,
     EDGES,
@@ -27,7 +28,8 @@ from tallyhouse.sources.tables import Table, Warehouse
 
 def _replace_types(table: Table, rows: DataFrame, types: Iterable[str]) -> DataFrame:
     partitions = [[kind] for kind in types]
-    table.replace_partitions(rows, partitions)
+    is_listed = any(kind not in ("game", "team") for (kind,) in partitions)
+    table.replace_partitions(rows, partitions, {LISTED_TURN: None} if is_listed else None)
     return table.read(partitions)
 
 
@@ -95,6 +97,57 @@ def graph_edges_incremental_load(
     return compared.select(*key, "figures.*", action.otherwise("updated").alias("action"))
 
 
+def load_graph(
+    spark: SparkSession, source: str, warehouse: str, all_games: bool = False
+) -> DataFrame:
+    """Update the players, the games and all edges from a source with only new and revised games.
+
+    The first run on a graph that was loaded another way needs a source with ``all_games``. The
+    result is the stored vertices, among which those of teams stay as they are.
+    """
+    tables = Warehouse(spark, warehouse)
+    games, details = read_source(spark, source, "games"), read_source(spark, source, "game_details")
+    revise_graph(tables, games, details, all_games)
+    return tables.stored(VERTICES).read()
+
+
+@load_job
+def graph_incremental_load(
+    spark: SparkSession, source: str, cutoff: date = date(2023, 1, 1), warehouse: str | None = None
+) -> DataFrame:
+    """Add the games from a day on to the whole stored graph, and tell what became of each vertex.
+
+    Lines of unknown games come with them. A graph that has never been updated this way starts from
+    the games before ``cutoff``. Each vertex has the number of its ``outgoing_edges``.
+    """
+    tables = Warehouse(spark, warehouse)
+    vertices, edges = tables.table(VERTICES), tables.table(EDGES)
+    games, details = read_source(spark, source, "games"), read_source(spark, source, "game_details")
+    lines = details.select("game_id", "player_id", "player_name", *APPEARANCE_RANKING)
+    is_early = F.col("game_date_est") < cutoff
+    early = Lookup.stored(games.where(is_early).select("game_id"))
+    if any(table.progress.get(LISTED_TURN) is None for table in (vertices, edges)):
+        early_lines = early.join_to(lines, ["game_id"], "left_semi")
+        revise_graph(tables, games.where(is_early), early_lines, all_games=True)
+
+    kinds = [["player"], ["game"]]
+    before = materialize(vertices.read(kinds).withColumnRenamed("properties", "old"))
+    revise_graph(tables, games.where(~is_early), early.join_to(lines, ["game_id"], "left_anti"))
+    key, old = list(VERTICES.key), F.col("old")
+    degrees = edges.read().groupBy("subject_identifier", "subject_type").count().toDF(*key, "count")
+    action = F.when(old.isNull(), "inserted").when(old == F.col("properties"), "kept")
+    return (
+        vertices.read(kinds)
+        .join(before, key, "left")
+        .join(degrees, key, "left")
+        .select(
+            *VERTICES.columns,
+            F.zeroifnull("count").alias("outgoing_edges"),
+            action.otherwise("updated").alias("action"),
+        )
+    )
+
+
 @load_job
 def graph_membership_edges_load(
     spark: SparkSession, source: str, warehouse: str | None = None

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import distinct_values
@@ -63,11 +63,14 @@ def team_vertices(teams: DataFrame) -> DataFrame:
     return as_vertices(teams, "team_id", "team", properties)
 
 
-def player_vertices(details: DataFrame) -> DataFrame:
-    """One vertex per player, summing up all their box-score rows, repeats included."""
+def player_vertices(details: DataFrame, lines: Column | None = None) -> DataFrame:
+    """One vertex per player, summing up all their box-score rows, repeats included.
+
+    A row that is itself a sum counts as its number of ``lines``.
+    """
     properties = {
         "player_name": F.max("player_name"),
-        "number_of_games": F.count("*"),
+        "number_of_games": F.count("*") if lines is None else F.sum(lines),
         "total_points": F.sum("pts"),
         "teams": distinct_values(F.col("team_id")),
     }

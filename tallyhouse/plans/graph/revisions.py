@@ -63,14 +63,19 @@ def open_ledger(edges: Table, details: DataFrame) -> Progress:
     return {FULL_TURN: turn, TURN: turn}
 
 
+def of_same_games(ledger: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of a ledger for the games of the stored ``lines``. Far files are not read."""
+    games = Lookup.stored(lines.select("game_id").distinct())
+    nearby = F.col("game_id").between(*lines.agg(F.min("game_id"), F.max("game_id")).first())
+    return games.join_to(ledger.where(nearby), ["game_id"], "left_semi")
+
+
 def _compared(edges: Table, details: DataFrame, all_games: bool) -> DataFrame:
     """The old and new lines of the given games, with the ``sign`` of their change or else 0."""
     new = materialize(game_appearances(details))
     old = edges.warehouse.table(LEDGER).read(zip(_counted_turns(edges)))
     if not all_games:
-        games = Lookup.stored(new.select("game_id").distinct())
-        nearby = F.col("game_id").between(*new.agg(F.min("game_id"), F.max("game_id")).first())
-        old = games.join_to(old.where(nearby), ["game_id"], "left_semi")
+        old = of_same_games(old, new)
     before = old.selectExpr(*APPEARANCE, "sign AS before", "0 AS after")
     return (
         before.unionByName(new.selectExpr(*APPEARANCE, "0 AS before", "1 AS after"))

@@ -93,6 +93,29 @@ UNION
 SELECT player_id::VARCHAR, 'player', team_id::VARCHAR, 'team', 'plays_on', '{}' FROM game_details
 """
 
+GRAPH_INCREMENTAL_LOAD = f"""
+WITH early AS (SELECT game_id FROM games WHERE game_date_est < '2023-01-01'),
+mentions AS (
+    SELECT player_id::VARCHAR AS identifier, 'player' AS type, game_id FROM game_details
+    UNION ALL SELECT game_id::VARCHAR, 'game', game_id FROM games
+),
+actions AS (
+    SELECT identifier, type,
+           CASE WHEN bool_and(game_id IN (FROM early)) THEN 'kept'
+                WHEN bool_or(game_id IN (FROM early)) THEN 'updated'
+                ELSE 'inserted' END AS action
+    FROM mentions GROUP BY ALL
+),
+degrees AS (
+    SELECT subject_identifier AS identifier, subject_type AS type, count(*) AS edges
+    FROM (FROM ({GRAPH_PLAYER_EDGES_LOAD}) UNION ALL FROM ({GRAPH_MEMBERSHIP_EDGES_LOAD}))
+    GROUP BY ALL
+)
+SELECT identifier, type, properties, coalesce(edges, 0) AS outgoing_edges, action
+FROM ({GRAPH_VERTICES_LOAD}) JOIN actions USING (identifier, type)
+LEFT JOIN degrees USING (identifier, type)
+"""
+
 GRAPH_NEIGHBOUR_REPORT = f"""
 WITH {_PLAYER_TOTALS}, {_MEETINGS}
 SELECT src::VARCHAR AS subject_identifier, player_name, dst::VARCHAR AS object_identifier,
