@@ -8,6 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyhouse.filesystem import FileSystem
 from tallyhouse.operators.quality import require_same_rows
@@ -43,20 +44,29 @@ def ingest_delivery(
     table: str,
     delivery_no: int,
     file_format: str = "parquet",
+    text_columns: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Add a folder of Parquet or ORC files to a table, widen its schema as needed, and return it.
+    """Add a folder of Parquet, ORC or CSV files to a table, widen it as needed, and return it.
 
     Columns match by name, and those that a file lacks are null. The files of one delivery may
     differ just as deliveries do, and a conflicting type refuses it whole. A column that comes
     without a type reads as null integers until one comes. A number that is stored already adds
     nothing, and is refused if it now comes with other rows.
+
+    The CSV files of a delivery share one header. A column keeps its stored type if all values fit
+    it exactly, and else gets one that they do. Name as ``text_columns`` those of codes that look
+    like numbers for now, since a stored number cannot become text.
     """
-    tables, parts = Warehouse(spark, warehouse), read_parts(spark, folder, file_format)
-    if any(DELIVERY in map(str.lower, part.columns) for part in parts):
-        raise SchemaConflict(f"{DELIVERY} is the table's own column")
+    tables = Warehouse(spark, warehouse)
     current = tables.table(delivered_table(tables, table))
     taken, untyped = (current.progress.get(name, []) for name in ("deliveries", "untyped"))
-    offer = unify(parts, current.read().drop(DELIVERY).schema, untyped)
+    schema = current.read().drop(DELIVERY).schema
+    known = {field.name: field.dataType for field in schema if field.name not in untyped}
+    known |= dict.fromkeys(text_columns, StringType())
+    parts = read_parts(spark, folder, file_format, known)
+    if any(DELIVERY in map(str.lower, part.columns) for part in parts):
+        raise SchemaConflict(f"{DELIVERY} is the table's own column")
+    offer = unify(parts, schema, untyped)
     columns = {DELIVERY: "int", **columns_of(offer.schema)}
     widened = tables.table(replace(current.spec, columns=columns))
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.text import quoted
+from tallyhouse.sources.raw import SourceError, ddl
+
 # Spark's defaults would cut times to milliseconds.
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -51,6 +54,24 @@ def read_files(
     return reader.load(folder, mode="FAILFAST")
 
 
+def read_csv_as_text(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files under the names of their header. A file with another header fails the read.
+
+    If the header ends with a carriage return, so may each record. Others stay within their values.
+    """
+    lines = spark.read.text(folder, lineSep="\n")
+    if (header := lines.first()) is None:
+        raise SourceError(f"{folder} has no header")
+    names = spark.read.options(**_options("csv")).csv(folder).columns
+    rows = read_files(spark, folder, "csv", ddl(dict.fromkeys(names, "string")))
+    if header[0].endswith("\r"):
+        # Columns from the names of subfolders follow the last field.
+        last = names[-len(lines.columns)]
+        text = F.col(quoted(last))
+        rows = rows.withColumn(last, F.when(text != "\r", F.regexp_replace(text, r"\r\z", "")))
+    return rows.toDF(*[name.removesuffix("\r") for name in names])
+
+
 def folder_size(spark: SparkSession, folder: str) -> DataFrame:
     """One row with the ``file_count`` and ``total_bytes`` of a folder's data files, unopened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)

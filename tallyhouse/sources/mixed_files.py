@@ -1,7 +1,7 @@
-"""Reading a folder of typed files that do not agree in their columns and types."""
+"""Reading a folder of files whose columns and types are not known in advance."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
@@ -13,10 +13,17 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.rows import union_all
+from tallyhouse.sources.files import read_csv_as_text
 from tallyhouse.sources.raw import SourceError
 from tallyhouse.sources.schemas import wider_schema
-
-TYPED_FORMATS = ("parquet", "orc")
+from tallyhouse.sources.text_types import typed_losslessly
+
+FORMATS = ("parquet", "orc", "csv")
+# What Spark says of faulty CSV files, and what that means.
+CSV_FAULTS = {
+    "CSV header": "its files differ in their headers",
+    "MALFORMED_RECORD": "a record does not have the fields of its header",
+}
 # What Spark makes of Parquet's null type, which Arrow and pandas give to a column without values.
 PLACEHOLDER = T.IntegerType()
 # The characters that would make a file's name a pattern.
@@ -35,14 +42,29 @@ def _merged(
         return None
 
 
-def read_parts(spark: SparkSession, folder: str, file_format: str) -> list[DataFrame]:
+def _typed_csv(spark: SparkSession, folder: str, stored: Mapping[str, T.DataType]) -> DataFrame:
+    try:
+        return typed_losslessly(read_csv_as_text(spark, folder), stored)
+    except Py4JJavaError as error:
+        for sign, fault in CSV_FAULTS.items():
+            if sign in str(error):
+                raise SourceError(f"{folder} cannot be read: {fault}") from error
+        raise
+
+
+def read_parts(
+    spark: SparkSession, folder: str, file_format: str, stored: Mapping[str, T.DataType]
+) -> list[DataFrame]:
     """All files of a folder, as few frames within each of which the types agree.
 
     Executors read only the footers for this. Files that disagree are halved until they agree, so
     one change of type among files that are named in order costs a logarithmic number of jobs.
+    CSV files are read whole to find their types, and keep the ``stored`` ones that fit.
     """
-    if file_format not in TYPED_FORMATS:
-        raise SourceError(f"{file_format!r} is not one of {', '.join(TYPED_FORMATS)}")
+    if file_format not in FORMATS:
+        raise SourceError(f"{file_format!r} is not one of {', '.join(FORMATS)}")
+    if file_format == "csv":
+        return [_typed_csv(spark, folder, stored)]
     if (whole := _merged(spark, [folder], file_format)) is not None:
         return [whole]
 
