@@ -7,13 +7,12 @@ other edits are the cheapest that give a legal order of roles, and of equally ch
 *audit* comes first in ASCII order: a letter for each Delete, Insert, Keep and Rerole.
 
 A long conversation is cut into segments of bounded size, each solved for every state in which it
-may start and end. Only those costs are brought together, so the repair is that of the whole.
+may start and end. Those costs are combined in a tree, so the repair is that of the whole.
 """
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby
-from operator import add, itemgetter
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import limit_batch_bytes
 from tallyhouse.llm.columns import null_safe, or_empty, running
 from tallyhouse.llm.prefix_sums import with_prefix_sums
+from tallyhouse.llm.segment_chains import cheapest_chains
 from tallyhouse.llm.suffix_automaton import (
     AFTER_USER,
     END,
@@ -90,25 +90,6 @@ def _segments(turns: DataFrame) -> DataFrame:
     )
 
 
-def _cheapest_chain(options: pa.Table) -> pa.Table:
-    """One option for each segment of a conversation, such that each starts where the last ended."""
-    columns = [options[name].to_pylist() for name in ("segment", "entry", "exit", "cost", "rank")]
-    backwards = sorted(zip(*columns, range(len(options))), reverse=True)
-    to_go, choices = {END: 0}, []
-    for _, alternatives in groupby(backwards, itemgetter(0)):
-        ways = [
-            (cost + to_go[leaving], rank, str(entry), leaving, row)
-            for _, entry, leaving, cost, rank, row in alternatives
-        ]
-        choices.append({way[2]: way for way in sorted(ways, reverse=True)})
-        to_go = {entry: way[0] for entry, way in choices[-1].items()}
-    state, rows = str(START), []
-    for best in reversed(choices):
-        *_, state, row = best[state]
-        rows.append(row)
-    return options.take(rows)
-
-
 def _with_states(segments: DataFrame, endings: DataFrame, solved: Lookup) -> DataFrame:
     """Add the ``entry`` and ``exit`` state of the segments of conversations that have several."""
     several = endings.where("segment > 0 OR NOT is_last")
@@ -120,8 +101,7 @@ def _with_states(segments: DataFrame, endings: DataFrame, solved: Lookup) -> Dat
         .withColumn("rank", F.row_number().over(by_audit))
         .select(*SEGMENT, "entry", "exit", "repair.cost", "rank")
     )
-    chosen = options.groupBy("conv").applyInArrow(_cheapest_chain, options.schema)
-    return Lookup.stored(chosen.drop("cost", "rank")).join_to(segments, SEGMENT, "left", SEGMENT)
+    return Lookup.stored(cheapest_chains(options)).join_to(segments, SEGMENT, "left", SEGMENT)
 
 
 def _edited(segments: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import segment_chains
 from tallyhouse.llm.conversation_repair import (
     SEGMENT_BYTES,
     TURN_BYTES,
@@ -91,6 +92,25 @@ def test_a_giant_conversation_stays_in_bounded_segments(spark):
     assert "".join(audit for _, audit in found) == "K" * 30_001 + "I"
 
 
+def test_a_deep_tree_of_segments_breaks_ties_as_the_whole_does(spark, monkeypatch):
+    monkeypatch.setattr(segment_chains, "FAN_IN", 3)
+    chance, sizes = random.Random(6), {None: 26} | {key: key % 13 + 2 for key in range(40)}
+
+    def turn(number):
+        text = chance.choice(["", f"{number}", f"{number}.", "long " * 500 + f"{number}."])
+        return number, chance.choice(ROLES), text
+
+    talks = {key: list(map(turn, range(size))) for key, size in sizes.items()}
+    rows = spark.createDataFrame([(key, *row) for key in talks for row in talks[key]], SCHEMA)
+    report = repair_report(repair_conversations(rows, segment_bytes=TURN_BYTES))
+    assert_same_rows(report, [report_by_hand(*talk) for talk in talks.items()])
+
+
+def test_one_turn_above_the_segment_size_needs_no_chain(spark):
+    rows = spark.createDataFrame([(1, 0, "user", "Hello.")], SCHEMA)
+    assert_same_rows(repair_conversations(rows, segment_bytes=1).select("audit"), [("KI",)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert repair_report(repair_conversations(spark.createDataFrame([], SCHEMA))).collect() == []
 
