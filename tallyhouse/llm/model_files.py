@@ -14,9 +14,11 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.llm.centroids import CentroidGraph
 from tallyhouse.llm.factorization_machine import FactorizationMachine
+from tallyhouse.llm.importance_model import ImportanceModel
 from tallyhouse.llm.posting_search import Layout, PostingIndex, Postings, Router, lay_out_postings
 from tallyhouse.llm.quality import QualityModel
 from tallyhouse.llm.url_filter import UrlModel
+from tallyhouse.llm.word_automaton import Hashing
 from tallyhouse.sources.bucketed import Buckets, default_bucket_count, read_bucketed, write_bucketed
 
 
@@ -60,6 +62,18 @@ def read_url_model(spark: SparkSession, folder: str) -> UrlModel:
     return UrlModel(**_read_arrays(spark, folder))
 
 
+def write_importance_model(spark: SparkSession, model: ImportanceModel, folder: str) -> None:
+    """Store the bucket counts of a corpus and its target, with the way they were hashed."""
+    _write_arrays(spark, folder, own=model.own, target=model.target, **asdict(model.hashing))
+
+
+def read_importance_model(spark: SparkSession, folder: str) -> ImportanceModel:
+    """Stored bucket counts, to weigh documents by or to add further ones to."""
+    stored = _read_arrays(spark, folder)
+    hashing = Hashing(*[stored[field.name].item() for field in fields(Hashing)])
+    return ImportanceModel(hashing, stored["own"], stored["target"])
+
+
 def write_index(index: PostingIndex, folder: str, max_k: int = 100) -> None:
     """Store an index. Its router is written last, so that a half-written one cannot be read.
 

@@ -13,11 +13,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import word_automaton
+from tallyhouse.llm.importance_model import ImportanceModel, weigh_documents
+from tallyhouse.llm.model_files import read_importance_model, write_importance_model
 from tallyhouse.llm.queries import TARGET_DRAW, TARGET_FEATURES, target_resampling
 from tallyhouse.llm.resampling import Draw, importance_scores, resample
 from tallyhouse.llm.word_automaton import Hashing
 from tests.llm.corpora import ODD_TEXTS, document, prose, read_documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def words_of(text):
@@ -130,3 +132,22 @@ def test_a_long_text_gets_small_dictionaries_and_loses_no_run(monkeypatch, slice
     assert found == [buckets_of(text, hashing) for text in texts]
     assert counts.tolist() == [len(words_of(text)) for text in texts]
     assert max(len(b"".join(part).split()) for part in scanned) <= slice_bytes // 2 + 1
+
+
+def test_a_model_counted_shard_by_shard_weighs_as_the_whole_corpus_does(spark, tmp_path):
+    texts = [*ODD_TEXTS, *map(prose, range(20)), prose(3), prose(99, 50_000)]
+    docs, target, hashing = list(enumerate(texts)), [prose(3), None], Hashing(1, 3, 700)
+    rows = read_documents(spark, tmp_path, [document(*entry) for entry in docs])
+    wanted = spark.createDataFrame([(text,) for text in target], "text string")
+
+    first = ImportanceModel.of_target(wanted, hashing).including(rows.where("doc_id < 12"))
+    write_importance_model(spark, first, folder := str(tmp_path / "model"))
+    model = read_importance_model(spark, folder).including(rows.where("doc_id >= 12"))
+    weighed = weigh_documents(rows.withColumnRenamed("lang", "weight"), model)
+
+    expected = [row[:3] for row in drawn_by_hand(docs, target, hashing, Draw())]
+    assert_same_rows(weighed.select("doc_id", "n_features", "weight"), expected)
+    assert_same_rows(weighed.drop("n_features", "weight"), rows.drop("lang"))
+    assert "Exchange" not in plan_of(weighed)
+    assert model.including(rows.limit(0)).own.tolist() == model.own.tolist()
+    assert weigh_documents(rows.limit(0), model).collect() == []
