@@ -117,8 +117,8 @@ def graph_incremental_load(
 ) -> DataFrame:
     """Add the games from a day on to the whole stored graph, and tell what became of each vertex.
 
-    Lines of unknown games come with them. A graph that has never been updated this way starts from
-    the games before ``cutoff``. Each vertex has the number of its ``outgoing_edges``.
+    Lines of unknown games come with them. An empty graph starts from the games before ``cutoff``,
+    and one that was loaded another way is refused. Each vertex has its count of ``outgoing_edges``.
     """
     tables = Warehouse(spark, warehouse)
     vertices, edges = tables.table(VERTICES), tables.table(EDGES)
@@ -126,9 +126,8 @@ def graph_incremental_load(
     lines = details.select("game_id", "player_id", "player_name", *APPEARANCE_RANKING)
     is_early = F.col("game_date_est") < cutoff
     early = Lookup.stored(games.where(is_early).select("game_id"))
-    if any(table.progress.get(LISTED_TURN) is None for table in (vertices, edges)):
-        early_lines = early.join_to(lines, ["game_id"], "left_semi")
-        revise_graph(tables, games.where(is_early), early_lines, all_games=True)
+    if not all(table.progress.get(LISTED_TURN) for table in (vertices, edges)):
+        revise_graph(tables, games.where(is_early), early.join_to(lines, ["game_id"], "left_semi"))
 
     kinds = [["player"], ["game"]]
     before = materialize(vertices.read(kinds).withColumnRenamed("properties", "old"))

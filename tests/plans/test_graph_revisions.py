@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tallyhouse.plans.graph import sql
-from tallyhouse.plans.graph.loads import graph_vertices_load, load_graph
+from tallyhouse.plans.graph.loads import graph_incremental_load, graph_vertices_load, load_graph
 from tallyhouse.plans.graph.model import EDGES, VERTICES
 from tallyhouse.plans.graph.reports import graph_neighbour_report
 from tallyhouse.sources.tables import LoadOrderError, Table, Warehouse
@@ -80,8 +80,11 @@ def test_after_a_load_of_another_kind_all_games_are_needed_once(spark, source, w
     first, second = [(1, 10, 1, "Ann", 4), (1, 9, 1, "Bo", 6)], [(2, 10, 2, "Ann", 1)]
     load_graph(spark, source(*first), warehouse)
     graph_vertices_load(spark, source(*second), warehouse=warehouse)
-    with pytest.raises(LoadOrderError, match="unknown"):
-        load_graph(spark, source(*second), warehouse)
+    files = data_files(warehouse)
+    for load in (load_graph, graph_incremental_load):
+        with pytest.raises(LoadOrderError, match="unknown"):
+            load(spark, source(*second), warehouse=warehouse)
+    assert data_files(warehouse) == files
 
     load_graph(spark, source(*second), warehouse, all_games=True)
     assert_equals_a_full_load(spark, warehouse, source(*second))
