@@ -64,7 +64,7 @@ def read_as(text: Column, kind: T.DataType) -> Column:
         case T.DateType():
             return strict_date(text)
         case T.TimestampNTZType():
-            time = strict_timestamp(F.translate(text, "T", " "))
+            time = strict_timestamp(F.replace(text, F.lit("T"), F.lit(" ")))
             return F.coalesce(time, strict_date(text).cast(kind))
     return F.lit(None).cast(kind)
 
