@@ -17,9 +17,13 @@ def build_fact(
     dimensions: Mapping[str, Column],
     measures: Mapping[str, Column],
     keep: Sequence[str] = (),
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join lines to their header and name the results. Lines without one drop out."""
-    return lookup_join(lines, header, [on]).select(
+    """Join lines to their header and name the results. Lines without one drop out.
+
+    Hot headers are sought in ``keys_from``, such as the raw rows of the lines, if that is given.
+    """
+    return lookup_join(lines, header, [on], keys_from=keys_from).select(
         *[value.alias(f"dim_{name}") for name, value in dimensions.items()],
         *[value.alias(f"m_{name}") for name, value in measures.items()],
         *keep,

@@ -2,7 +2,8 @@
 
 Where the edges themselves are wanted, their number cannot be reduced. What can be bounded is the
 share that one task takes: a large group is cut into blocks, and every combination of two blocks
-becomes a tile of its own. A task sums its pairs into edges before it sends them on.
+becomes a tile of its own. Single pairs are never shuffled: a task either sums them into edges
+first, or sends each member a packed list of partners, whose pairs are then summed where they form.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import holds
 from tallyhouse.operators.rows import dedup_by_key
-from tallyhouse.operators.skew import hot_keys, spread
+from tallyhouse.operators.skew import count_and_skew, hot_keys, spread, tasks_for
+
+# The pairs whose edges one task can sum and sort without spilling.
+TASK_PAIRS = 2_500_000
 
 
 @dataclass(frozen=True)
@@ -35,8 +39,20 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.withColumns({"src": F.col("dst"), "dst": F.col("src")}))
 
 
+def _size(shape: Grouping) -> Column:
+    return F.approx_count_distinct(shape.member, rsd=0.15)
+
+
 def _large(rows: DataFrame, keys: Sequence[str], shape: Grouping) -> DataFrame | None:
-    return hot_keys(rows, keys, shape.block_size, F.approx_count_distinct(shape.member, rsd=0.15))
+    return hot_keys(rows, keys, shape.block_size, _size(shape))
+
+
+def _workload(rows: DataFrame, shape: Grouping) -> tuple[DataFrame | None, int]:
+    """The groups that exceed one block, if any, and the tasks that the pairs of all groups need."""
+    sizes, size = rows.groupBy(shape.group).agg(_size(shape).alias("_size")), F.col("_size")
+    squares, largest = sizes.agg(F.sum(size * size), F.max(size)).first()
+    large = _large(rows, [shape.group], shape) if (largest or 0) > shape.block_size else None
+    return large, tasks_for(rows.sparkSession, (squares or 0) // 2, TASK_PAIRS)
 
 
 def large_sides(rows: DataFrame, shape: Grouping) -> DataFrame | None:
@@ -44,11 +60,10 @@ def large_sides(rows: DataFrame, shape: Grouping) -> DataFrame | None:
     return _large(rows, [shape.group, shape.side], shape)
 
 
-def _pairs(members: DataFrame, keys: Sequence[str], large: DataFrame | None) -> DataFrame:
-    """Each two members with the same keys of whom one is ``fresh``, as structs.
-
-    The ``first`` is the fresh one, or of two fresh ones that with the greater ``id``.
-    """
+def _tiles(
+    members: DataFrame, keys: Sequence[str], large: DataFrame | None, tasks: int | None
+) -> DataFrame:
+    """The ``members`` with the same keys whose ``block`` is ``low`` or ``high``, as structs."""
     fields = [name for name in members.columns if name not in keys]
     blocks = F.lit(1)
     if large is not None:
@@ -61,10 +76,19 @@ def _pairs(members: DataFrame, keys: Sequence[str], large: DataFrame | None) ->
         {"low": F.least("member.block", "other"), "high": F.greatest("member.block", "other")}
     )
     tile = [*keys, "low", "high"]
+    dealt = placed.repartition(tasks, *tile) if tasks else spread(placed, tile)
+    return dealt.groupBy(*tile).agg(F.collect_list("member").alias("members"))
+
+
+def _pairs(
+    members: DataFrame, keys: Sequence[str], large: DataFrame | None, tasks: int | None = None
+) -> DataFrame:
+    """Each two members with the same keys of whom one is ``fresh``, as structs.
+
+    The ``first`` is the fresh one, or of two fresh ones that with the greater ``id``.
+    """
     return (
-        spread(placed, tile)
-        .groupBy(*tile)
-        .agg(F.collect_list("member").alias("members"))
+        _tiles(members, keys, large, tasks)
         .withColumn("first", F.explode("members"))
         .where("first.fresh")
         .withColumn("second", F.explode("members"))
@@ -86,6 +110,23 @@ def _by_way_of_meeting(pairs: DataFrame) -> GroupedData:
     return pairs.groupBy("src", "dst", F.expr("(first.side = second.side) IS TRUE AS same_side"))
 
 
+def _partner_lists(tiles: DataFrame) -> DataFrame:
+    """Each member of a tile, with parallel arrays that describe its partners of smaller id."""
+    is_partner = "other.id < own.id AND (low = high OR other.block <> own.block)"
+    return (
+        tiles.withColumn("members", F.sort_array("members"))
+        .withColumn("own", F.explode("members"))
+        .withColumn("partners", F.expr(f"filter(members, other -> {is_partner})"))
+        .selectExpr(
+            "own.id AS src",
+            "own.measure AS src_measure",
+            "partners.id AS dst",
+            "partners.measure AS dst_measure",
+            "transform(partners, other -> (other.side = own.side) IS TRUE) AS same_side",
+        )
+    )
+
+
 def encounters(rows: DataFrame, shape: Grouping, measure: str, order: Sequence[str]) -> DataFrame:
     """Sum up how two members met, separately for meetings on the ``same_side`` and the others.
 
@@ -94,14 +135,21 @@ def encounters(rows: DataFrame, shape: Grouping, measure: str, order: Sequence[s
     ``dst_total`` sum each one's measure, and ``src_measured`` and ``dst_measured`` count where it
     is not null.
     """
-    members = appearances(rows, shape, measure, order).withColumn("fresh", F.lit(True))
-    named = members.toDF(shape.group, "id", "side", "measure", "fresh")
-    return _by_way_of_meeting(_pairs(named, [shape.group], _large(rows, [shape.group], shape))).agg(
+    members = appearances(rows, shape, measure, order).toDF(shape.group, "id", "side", "measure")
+    large, tasks = _workload(rows, shape)
+    lists = _partner_lists(_tiles(members, [shape.group], large, tasks))
+    _, has_hub = count_and_skew(rows, [shape.member])
+    # The lists of a hub would meet in one task. Without this shuffle, Spark divides sums by edge.
+    if not has_hub:
+        lists = lists.repartition(tasks, "src")
+    partners = F.inline(F.arrays_zip("dst", "dst_measure", "same_side"))
+    pairs = lists.select("src", "src_measure", partners)
+    return pairs.groupBy("src", "dst", "same_side").agg(
         F.count("*").alias("groups"),
-        F.sum("first.measure").alias("src_total"),
-        F.sum("second.measure").alias("dst_total"),
-        F.count("first.measure").alias("src_measured"),
-        F.count("second.measure").alias("dst_measured"),
+        F.sum("src_measure").alias("src_total"),
+        F.sum("dst_measure").alias("dst_total"),
+        F.count("src_measure").alias("src_measured"),
+        F.count("dst_measure").alias("dst_measured"),
     )
 
 
@@ -114,7 +162,7 @@ def encounter_changes(rows: DataFrame, shape: Grouping, measure: str) -> DataFra
     sign = F.col("sign").cast("long")
     members = rows.select(shape.group, shape.member, shape.side, measure, sign, sign != 0)
     named = members.toDF(shape.group, "id", "side", "measure", "sign", "fresh")
-    pairs = _pairs(named, [shape.group], _large(rows, [shape.group], shape))
+    pairs = _pairs(named, [shape.group], *_workload(rows, shape))
     figures = {"groups": "first.sign"}
     for end in ("src", "dst"):
         value = f"if(first.id = {end}, first.measure, second.measure)"

@@ -17,6 +17,8 @@ from tallyhouse.scratch import materialize
 Check = Callable[[DataFrame], DataFrame]
 
 EXAMPLES_SHOWN = 3
+# The keys that are screened together. By chance, two share a hash in about 1% of such groups.
+SCREENED_KEYS = 10_000
 
 
 class DataQualityError(ValueError):
@@ -69,6 +71,29 @@ def key_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return report.withColumn("passed", F.expr("null_key_rows = 0 AND repeated_keys = 0"))
 
 
+def _doubtful(
+    rows: DataFrame, key: Sequence[str], count: int, faults: Sequence[Column] = ()
+) -> DataFrame:
+    """Of ``count`` rows, all with a null or repeated key or one of the ``faults``, and few others.
+
+    One hash deals the keys into groups of bounded size, and each task sends on only a set of second
+    hashes per group, four bytes for a key. A group with as many hashes as rows has no repeat.
+    """
+    dealt = rows.withColumn("_group", F.pmod(F.xxhash64(*key), F.lit(count // SCREENED_KEYS + 1)))
+    is_faulty = reduce(or_, faults, _any_null(key))
+    marks = dealt.select("_group", F.hash(*key).alias("mark"), is_faulty.alias("is_faulty"))
+    doubt = F.bool_or("is_faulty") | (F.size(F.collect_set("mark")) < F.count("*"))
+    groups = marks.groupBy("_group").agg(doubt.alias("doubt")).where("doubt").select("_group")
+    return dealt.join(F.broadcast(groups), "_group", "left_semi").drop("_group")
+
+
+def screened_key_report(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``key_report`` of stored rows that should pass it. Only doubtful keys are shuffled."""
+    count = stored.count()
+    report = key_report(_doubtful(stored, key, count), key)
+    return report.withColumn("row_count", F.lit(count).cast("long"))
+
+
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys with several rows: their ``row_count``, and how many ``distinct_versions`` these are.
 
@@ -118,7 +143,7 @@ def require_constraints(
 ) -> None:
     """Raise on null keys, repeated keys, unknown labels or the findings of ``checks``.
 
-    Only a hash of each key is shuffled. The keys themselves are compared if that finds anything.
+    Only a hash of each key is shuffled. The keys themselves are compared only in case of doubt.
     """
     checked = [
         check(rows).withColumn("problem", F.lit(problem)) for problem, check in checks.items()
@@ -131,13 +156,12 @@ def require_constraints(
     if not problems and not checked:
         return
 
-    def violations(*by: Column | str) -> DataFrame:
-        found = F.coalesce(*[F.when(holds, kind) for kind, holds in problems.items()], F.lit(None))
-        grouped = rows.groupBy(*by).agg(found.alias("problem")).where("problem IS NOT NULL")
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), checked, grouped)
-
-    if not key or _examples(violations(F.xxhash64(*key).alias("key_hash"))):
-        require_none(violations(*key), f"{name} refuses rows that break its constraints")
+    if key:
+        rows = _doubtful(rows, key, rows.count(), list(map(_outside, enums, enums.values())))
+    found = F.coalesce(*[F.when(holds, kind) for kind, holds in problems.items()], F.lit(None))
+    grouped = rows.groupBy(*key).agg(found.alias("problem")).where("problem IS NOT NULL")
+    violations = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), checked, grouped)
+    require_none(violations, f"{name} refuses rows that break its constraints")
 
 
 def fingerprint(columns: Sequence[Column | str]) -> Column:

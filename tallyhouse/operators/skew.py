@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import json_object
@@ -27,6 +27,8 @@ KEY_ROWS_SETTING = "spark.tallyhouse.lookup.maxKeyRows"
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.lookup.maxBroadcastBytes"
 # The rows of a few numbers each that one task is meant to handle.
 NARROW_TASK_ROWS = 250_000
+# The rows of a few hundred bytes each that one task can group and sort without spilling.
+SORTED_TASK_ROWS = 500_000
 
 # The joins whose result stays the same when rows of their right side are copied to several tasks.
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
@@ -40,6 +42,28 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def tasks_for(spark: SparkSession, count: int, per_task: int = SORTED_TASK_ROWS) -> int:
+    """Enough tasks for ``count`` rows at ``per_task`` each, and smaller ones to keep cores busy."""
+    return max(count // per_task + 1, min(task_count(spark), 16 * count // per_task))
+
+
+def count_and_skew(rows: DataFrame, keys: Sequence[Column | str]) -> tuple[int, bool]:
+    """The number of rows and whether any key is hot, from a pass that reads only the keys."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    count, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
+    return count or 0, (largest or 0) > max_key_rows(rows)
+
+
+def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows`` once for all later joins on ``keys`` and groupings that include them.
+
+    The tasks grow in number with the rows, not in size. If a key is hot, the rows stay where they
+    are, and each later step divides them by its own keys. ``keys`` is read twice.
+    """
+    count, is_skewed = count_and_skew(rows, keys)
+    return rows if is_skewed else rows.repartition(tasks_for(rows.sparkSession, count), *keys)
+
+
 def narrowed(rows: DataFrame, count: int) -> DataFrame:
     """Use no more tasks and files than ``count`` narrow rows need."""
     return rows.coalesce(count // NARROW_TASK_ROWS + 1)
@@ -85,6 +109,11 @@ class Lookup:
         """Materialize ``rows`` and measure them in the same pass."""
         return cls(*materialize_and_measure(rows, _total_bytes(rows)), max_bytes)
 
+    @classmethod
+    def measured(cls, rows: DataFrame, max_bytes: int | None = None) -> "Lookup":
+        """Measure ``rows`` that are too cheap to be worth storing."""
+        return cls(rows, rows.agg(_total_bytes(rows)).first()[0], max_bytes)
+
     def named(self, *names: str) -> "Lookup":
         """The same lookup under other column names."""
         return replace(self, rows=self.rows.toDF(*names))
@@ -107,16 +136,18 @@ class Lookup:
         how: JoinKind = "inner",
         varying: Sequence[str] = (),
         max_rows: int | None = None,
+        keys_from: DataFrame | None = None,
     ) -> DataFrame:
         """Join ``rows`` to the lookup, such that those of a hot key need not meet in one task.
 
         A small lookup is broadcast. Beyond that, ``rows`` is read twice, and its hot keys are
-        salted by the ``varying`` columns, by default all.
+        salted by the ``varying`` columns, by default all. Rows that are costly to compute are read
+        only once if their keys can be counted in a cheaper frame, ``keys_from``.
         """
         if self.is_small:
             return rows.join(self.hinted, list(keys), how)
-        limit = max_key_rows(rows, max_rows)
-        return salted_join(rows, self.hinted, keys, varying or rows.columns, limit, how)
+        hot = hot_keys(rows if keys_from is None else keys_from, keys, max_key_rows(rows, max_rows))
+        return join_in_pieces(rows, self.hinted, keys, varying or rows.columns, hot, how)
 
 
 def as_lookup(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
@@ -220,13 +251,14 @@ def lookup_join(
     how: JoinKind = "inner",
     max_bytes: int | None = None,
     max_rows: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join as ``Lookup.join_to`` does, to a ``lookup`` that is too cheap to be worth storing.
 
     Either side may be read twice, so give both only the columns that are needed.
     """
-    (size_bytes,) = lookup.agg(_total_bytes(lookup)).first()
-    return Lookup(lookup, size_bytes, max_bytes).join_to(rows, keys, how, max_rows=max_rows)
+    measured = Lookup.measured(lookup, max_bytes)
+    return measured.join_to(rows, keys, how, max_rows=max_rows, keys_from=keys_from)
 
 
 @contextmanager

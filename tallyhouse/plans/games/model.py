@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import clock_minutes, has_marker
 from tallyhouse.operators.facts import build_fact
 from tallyhouse.operators.rows import dedup_by_key
+from tallyhouse.operators.skew import colocated
 from tallyhouse.sources.raw import BOX_SCORE_COUNTS, SOURCE_COLUMNS, read_source
 from tallyhouse.sources.tables import TableSpec
 
@@ -120,11 +121,30 @@ def fact_as_lines(fact: DataFrame) -> DataFrame:
 
 
 def game_fact(
-    lines: DataFrame, games: DataFrame, load_no: int = 1, null_flags: bool = False
+    lines: DataFrame,
+    games: DataFrame,
+    load_no: int = 1,
+    null_flags: bool = False,
+    details: DataFrame | None = None,
 ) -> DataFrame:
-    """A fact row for each of the ``lines`` whose game is known, as every writer stores it."""
+    """A fact row for each of the ``lines`` whose game is known, as every writer stores it.
+
+    With the raw ``details`` that the lines were chosen from, that choice is made only once.
+    """
     measures = {"minutes": clock_minutes(F.col("min"))}
     measures |= {count: F.col(count) for count in BOX_SCORE_COUNTS}
     header, dimensions = games.select(*GAME_HEADER), fact_dimensions(null_flags)
-    rows = build_fact(lines, header, "game_id", dimensions, measures, list(GAME_FACT.bookkeeping))
+    keep = list(GAME_FACT.bookkeeping)
+    rows = build_fact(lines, header, "game_id", dimensions, measures, keep, details)
     return rows.withColumn("load_no", F.lit(load_no))
+
+
+def in_game_order(fact: DataFrame) -> DataFrame:
+    """Fact rows as each task writes them: a file per season, in the order of the key."""
+    return fact.sortWithinPartitions(*GAME_FACT.partition_by, *GAME_FACT.key)
+
+
+def fact_of_details(details: DataFrame, games: DataFrame) -> DataFrame:
+    """The fact of raw rows. One shuffle by game serves to choose, join and write their lines."""
+    lines = best_lines(colocated(details, ["game_id"]))
+    return in_game_order(game_fact(lines, games, details=details))

@@ -118,6 +118,11 @@ def player_edges(details: DataFrame) -> DataFrame:
     return meeting_edges(encounters(details, MEETINGS, "pts", APPEARANCE_RANKING))
 
 
+def in_subject_order(edges: DataFrame) -> DataFrame:
+    """Edges as each task writes them: a file per type, with each subject's edges side by side."""
+    return edges.sortWithinPartitions("edge_type", "subject_identifier", "object_identifier")
+
+
 def membership_edges(details: DataFrame) -> DataFrame:
     """An edge from each player to every game they are listed in and team they are listed for."""
     return union_all(

@@ -21,7 +21,7 @@ from tallyhouse.operators.cumulative import (
 from tallyhouse.operators.quality import require_same_rows
 from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.scd import scd2_restate, scd2_step
-from tallyhouse.operators.skew import as_lookup
+from tallyhouse.operators.skew import as_lookup, count_and_skew
 from tallyhouse.plans.players.model import (
     CAREER,
     PLAYERS,
@@ -35,6 +35,7 @@ from tallyhouse.plans.players.model import (
 )
 from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
+from tallyhouse.sources.bucketed import Buckets, fitting_bucket_count
 from tallyhouse.sources.coverage import (
     Coverage,
     backfill_progress,
@@ -47,6 +48,9 @@ from tallyhouse.sources.raw import PLAYER_ATTRIBUTES
 from tallyhouse.sources.tables import LoadOrderError, Progress, Table
 from tallyhouse.spans import Spans
 
+# The seasons whose snapshots, each with a whole history, one task can sort without spilling.
+TASK_SEASONS = 150_000
+
 
 def _skipped_seasons(table: Table, season: int) -> range:
     """The seasons between this one and the latest that is stored before it."""
@@ -78,6 +82,21 @@ def start_snapshots(players: Table, seasons: DataFrame, career: Cumulation, seas
         _store_history(players, rows, seasons, Spans.of(season), _attribute_rule(players, career))
 
 
+def snapshots_in_buckets(seasons: DataFrame, through: int, buckets: Buckets | None) -> DataFrame:
+    """Every snapshot up to a season, divided as a write to these ``buckets`` needs it.
+
+    Snapshots repeat each history many times, so it is the seasons that are shuffled. Tasks and
+    buckets are powers of two under the same hash, so each task lies within one bucket.
+    """
+    count, has_many_copies = count_and_skew(seasons, CAREER.keys)
+    tasks = max(fitting_bucket_count(count, TASK_SEASONS), buckets.count if buckets else 1)
+    divided = (seasons.distinct() if has_many_copies else seasons).repartition(tasks, *CAREER.keys)
+    rows = classified(cumulate_backfill(divided, CAREER, through))
+    if buckets and buckets.key not in CAREER.keys:
+        return buckets.gathered(rows, PLAYERS.partition_by)
+    return rows
+
+
 def backfill_snapshots(players: Table, seasons: DataFrame, through: int) -> None:
     """Build every snapshot up to a season from all history."""
     rows = classified(cumulate_backfill(seasons, CAREER, through))

@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import load_job
-from tallyhouse.operators.cumulative import cumulate_backfill
 from tallyhouse.operators.datelist import datelist_snapshot
 from tallyhouse.operators.layout import clustered
-from tallyhouse.operators.quality import key_report
+from tallyhouse.operators.quality import screened_key_report
 from tallyhouse.operators.rows import union_labelled
 from tallyhouse.plans.activity.model import (
     ARRAY_METRICS,
@@ -21,9 +20,15 @@ from tallyhouse.plans.activity.model import (
     user_arrays,
     with_text_ids,
 )
-from tallyhouse.plans.games.model import GAME_FACT, best_lines, game_fact
+from tallyhouse.plans.games.model import GAME_FACT, fact_of_details
 from tallyhouse.plans.graph.loads import read_vertices
-from tallyhouse.plans.graph.model import EDGES, VERTICES, membership_edges, player_edges
+from tallyhouse.plans.graph.model import (
+    EDGES,
+    VERTICES,
+    in_subject_order,
+    membership_edges,
+    player_edges,
+)
 from tallyhouse.plans.graph.revisions import open_ledger
 from tallyhouse.plans.players.model import (
     CAREER,
@@ -31,10 +36,10 @@ from tallyhouse.plans.players.model import (
     PLAYER_SCD,
     PLAYERS,
     attribute_progress,
-    classified,
     player_versions,
     read_seasons,
 )
+from tallyhouse.plans.players.steps import snapshots_in_buckets
 from tallyhouse.session import concurrently
 from tallyhouse.sources.coverage import Coverage
 from tallyhouse.sources.raw import check_sources, read_source
@@ -44,16 +49,18 @@ INPUTS = ("player_seasons", "games", "game_details", "teams", "web_events")
 
 
 def _contents(
-    spark: SparkSession, source: str, last_season: int, last_day: date
+    target: Warehouse, source: str, last_season: int, last_day: date
 ) -> list[tuple[TableSpec, DataFrame]]:
+    """Each table's rows, arranged for its files and buckets."""
+    spark, buckets = target.spark, target.table(PLAYERS).buckets_for(whole=True)
     seasons, hits = read_seasons(spark, source), read_hits(spark, source)
     details, games = read_source(spark, source, "game_details"), read_source(spark, source, "games")
     return [
-        (PLAYERS, classified(cumulate_backfill(seasons, CAREER, last_season))),
+        (PLAYERS, snapshots_in_buckets(seasons, last_season, buckets)),
         (PLAYER_SCD, player_versions(seasons, last_season)),
         (VERTICES, read_vertices(spark, source)),
-        (EDGES, player_edges(details).unionByName(membership_edges(details))),
-        (GAME_FACT, clustered(game_fact(best_lines(details), games), GAME_FACT.partition_by)),
+        (EDGES, in_subject_order(player_edges(details).unionByName(membership_edges(details)))),
+        (GAME_FACT, fact_of_details(details, games)),
         (USERS_CUMULATED, datelist_snapshot(with_text_ids(hits), "user_id", last_day)),
         (ARRAY_METRICS, clustered(user_arrays(hits, SITE_HITS, last_day), ["month_start"])),
     ]
@@ -71,9 +78,13 @@ def build_warehouse(
     """
     check_sources(spark, source, INPUTS)
     target = Warehouse(spark, warehouse)
-    contents = _contents(spark, source, last_season, last_day)
+    contents = _contents(target, source, last_season, last_day)
     loads = {target.table(spec): rows for spec, rows in contents}
-    staged = concurrently(spark, *[partial(table.stage, rows) for table, rows in loads.items()])
+    stages = [
+        partial(table.stage, rows, in_buckets=table.spec is PLAYERS)
+        for table, rows in loads.items()
+    ]
+    staged = concurrently(spark, *stages)
     seasons, days, ledger = concurrently(
         spark,
         partial(Coverage.of_history, read_seasons(spark, source), "season", last_season),
@@ -103,7 +114,9 @@ def warehouse_full_build(
 ) -> DataFrame:
     """Build, check and store all seven warehouse tables, and count what each one holds."""
     tables = build_warehouse(spark, source, warehouse, last_season, last_day)
-    reports = {table.spec.name: key_report(table.read(), table.spec.key) for table in tables}
+    reports = {
+        table.spec.name: screened_key_report(table.read(), table.spec.key) for table in tables
+    }
     return union_labelled(reports, "table_name").selectExpr(
         "table_name", "row_count", "null_key_rows + repeated_keys + surplus_rows AS bad_key_rows"
     )

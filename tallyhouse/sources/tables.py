@@ -181,6 +181,14 @@ class Table:
         self._declare(self.spark, name)
         remember_name(self.spark, name, self.folder.path)
 
+    def buckets_for(self, whole: bool) -> Buckets | None:
+        """The buckets in which the next load starts, be it the ``whole`` table or a part."""
+        spec, stored = self.spec, self.buckets
+        if not spec.bucket_by or not whole and self.exists or stored and spec.buckets is None:
+            return stored
+        count = default_bucket_count(self.spark) if spec.buckets is None else spec.buckets
+        return Buckets(spec.bucket_by, count)
+
     def stage(
         self,
         rows: DataFrame,
@@ -200,7 +208,7 @@ class Table:
         casts = map("CAST({0} AS {1}) AS {0}".format, map(quoted, columns), columns.values())
         typed, folder = rows.selectExpr(*casts), self.folder.new_load()
         is_sized = bool(buckets or spec.buckets or not spec.bucket_by or self.buckets)
-        if buckets := buckets or self._buckets_for(whole):
+        if buckets := buckets or self.buckets_for(whole):
             arranged = typed if in_buckets else buckets.gathered(typed, spec.partition_by)
             write_bucketed(arranged, f"{folder}/rows", buckets, spec.partition_by)
         else:
@@ -373,13 +381,6 @@ class Table:
             self._files.make_folder(f"{load.folder}/rows{path}")
         return paths
 
-    def _buckets_for(self, whole: bool) -> Buckets | None:
-        spec, stored = self.spec, self.buckets
-        if not spec.bucket_by or not whole and self.exists or stored and spec.buckets is None:
-            return stored
-        count = default_bucket_count(self.spark) if spec.buckets is None else spec.buckets
-        return Buckets(spec.bucket_by, count)
-
     def _needed_buckets(self, load: Load) -> int:
         partitions = {file.rpartition("/")[0] for file in load.files}
         sizes = [self._files.size_of(f"{load.folder}/rows{path}") for path in partitions]
