@@ -51,10 +51,13 @@ def _netted(signed: DataFrame) -> DataFrame:
 def _record(ledger: Table, details: DataFrame, all_games: bool) -> None:
     """Take a turn with whatever these games change, unless that is nothing."""
     figures = ("max(player_name) AS player_name", "count(*) AS lines", "sum(pts) AS pts")
-    new = materialize(details.groupBy("game_id", "player_id", "team_id").agg(*map(F.expr, figures)))
-    old = ledger.read() if all_games else of_same_games(ledger.read(), new)
-    both = old.selectExpr(*LISTING, "-sign AS sign").union(new.selectExpr(*LISTING, "1"))
-    changes, count = materialize_and_count(_netted(both))
+    new = details.groupBy("game_id", "player_id", "team_id").agg(*map(F.expr, figures))
+    signed = new.withColumn("sign", F.lit(1))
+    if ledger.exists:
+        signed = materialize(signed)
+        old = ledger.read() if all_games else of_same_games(ledger.read(), signed)
+        signed = _netted(old.selectExpr(*LISTING, "-sign AS sign").unionByName(signed))
+    changes, count = materialize_and_count(signed)
     if count:
         turn = next_turn(ledger)
         rows = changes.sortWithinPartitions("game_id").withColumn(TURN, F.lit(turn))
@@ -84,11 +87,15 @@ class _Follower:
         if reached == latest:
             return
         if not reached:
-            table.replace_partitions(self.derive(_netted(ledger.read())), zip(self.types), progress)
+            # The first turn takes nothing back.
+            listed = _netted(ledger.read()) if latest > 1 else ledger.read()
+            table.replace_partitions(self.derive(listed), zip(self.types), progress)
             return
         changed = ledger.read(zip(range(reached + 1, latest + 1))).select("player_id").distinct()
-        own = materialize(Lookup.stored(changed).join_to(ledger.read(), ["player_id"], "left_semi"))
-        old, new = (self.derive(_netted(own.where(F.col(TURN) <= n))) for n in (reached, latest))
+        own = Lookup.stored(changed).join_to(ledger.read(), ["player_id"], "left_semi")
+        states = (f"sum(if({TURN} <= {reached}, sign, 0)) <> 0 AS old", "sum(sign) <> 0 AS new")
+        listed = materialize(own.groupBy(*LISTING).agg(*map(F.expr, states)))
+        old, new = (self.derive(listed.where(state)) for state in ("old", "new"))
         old_values, new_values = (rows.select(*table.spec.columns) for rows in (old, new))
         differing = old_values.union(new_values).groupBy(*table.spec.columns).count()
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import json_text
 from tallyhouse.operators.graph.pairs import encounter_changes
-from tallyhouse.operators.skew import Lookup
+from tallyhouse.operators.skew import Lookup, colocated
 from tallyhouse.plans.graph.model import (
     EDGES,
     MEETINGS,
     PLAYER_EDGE_TYPES,
     game_appearances,
+    in_subject_order,
     meeting_edges,
     player_edges,
 )
@@ -24,7 +25,7 @@ from tallyhouse.scratch import materialize, materialize_and_count
 from tallyhouse.session import concurrently
 from tallyhouse.sources.changelog import TURN, next_turn
 from tallyhouse.sources.raw import SOURCE_COLUMNS
-from tallyhouse.sources.tables import LoadOrderError, Progress, Table, TableSpec
+from tallyhouse.sources.tables import Arranging, LoadOrderError, Progress, Table, TableSpec
 
 APPEARANCE = {
     name: SOURCE_COLUMNS["game_details"][name]
@@ -102,12 +103,12 @@ def _add_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
         *EDGES.bookkeeping,
     )
     key, figures = meetings.columns[:3], meetings.columns[3:]
-    both = meetings.unionByName(changes.select(meetings.columns))
+    both = colocated(meetings.unionByName(changes.select(meetings.columns)), ["src"])
     summed = both.groupBy(key).agg(*[F.sum(name).alias(name) for name in figures])
     totals = {
         f"{end}_total": F.expr(f"if({end}_measured > 0, {end}_total, NULL)") for end in key[:2]
     }
-    return meeting_edges(summed.where("groups > 0").withColumns(totals))
+    return in_subject_order(meeting_edges(summed.where("groups > 0").withColumns(totals)))
 
 
 def revise_player_edges(edges: Table, details: DataFrame, all_games: bool = False) -> None:
@@ -135,4 +136,5 @@ def revise_player_edges(edges: Table, details: DataFrame, all_games: bool = Fals
         return materialize(meeting_edges(meetings, meetings.columns).drop("properties"))
 
     turn, changes = concurrently(edges.spark, lambda: _record(edges, changed), signed_edges)
-    edges.merge(changes, _add_changes, {TURN: turn})
+    by_subject = Arranging(_add_changes, together=("subject_identifier", "edge_type"))
+    edges.merge(changes, by_subject, {TURN: turn})

@@ -90,6 +90,20 @@ class Load:
     layout: Progress
 
 
+@dataclass(frozen=True)
+class Arranging:
+    """A ``combine`` for ``Table.merge`` whose rows are written as it leaves them, unshuffled.
+
+    If it keeps rows ``together`` by some columns of the key, files are found by those alone.
+    """
+
+    combine: Callable[[DataFrame, DataFrame], DataFrame]
+    together: Sequence[str] = ()
+
+    def __call__(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return self.combine(stored, changes)
+
+
 def _partition(values: Iterable[Any]) -> Partition:
     return tuple(NULL_PARTITION if value in (None, "") else str(value) for value in values)
 
@@ -306,20 +320,17 @@ class Table:
         are scattered over all files there is ``ChangeLog``. To find the files, only the key columns
         of the touched partitions are read, and only within the range of the first of them.
         ``changes`` is read several times, so it should be cheap, cached or materialized.
+
+        The combined rows are shuffled into key order, unless ``combine`` is ``Arranging``.
         """
-        key = list(self.spec.key)
-        count, low, high = changes.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
-        if not count:
+        arranged = isinstance(combine, Arranging)
+        holders = self._holders(changes, list(arranged and combine.together or self.spec.key))
+        if holders is None:
             self.note(progress)
             return
-        if self.spec.columns[key[0]] == "timestamp_ntz":
-            # As a plain literal, a time would be taken to lie in this machine's zone.
-            low, high = (F.lit(str(time)).try_cast("timestamp_ntz") for time in (low, high))
-        touched, files = self.partitions_of(changes), []
-        if touched:
-            nearby = self._located(self.read(touched)).where(F.col(key[0]).between(low, high))
-            files = self._files_of(nearby.join(changes, key, "left_semi"))
-        self._rewrite(files, combine(self._scan(self.folder.path, files), changes), progress)
+        files = self._files_of(holders)
+        rows = combine(self._scan(self.folder.path, files), changes)
+        (self._replace if arranged else self._rewrite)(files, rows, progress)
 
     def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
         """Join the files below ``small_bytes`` in each partition that has several of them."""
@@ -355,6 +366,21 @@ class Table:
             spec, folder = self.spec, self.folder.path
             declare_table(session, name, folder, spec.columns, spec.partition_by, self.buckets)
 
+    def _holders(self, changes: DataFrame, by: list[str]) -> DataFrame | None:
+        """The stored values ``by`` that ``changes`` has too, with their files. None without any."""
+        count, low, high = changes.agg(F.count("*"), F.min(by[0]), F.max(by[0])).first()
+        if not count:
+            return None
+        if self.spec.columns[by[0]] == "timestamp_ntz":
+            # As a plain literal, a time would be taken to lie in this machine's zone.
+            low, high = (F.lit(str(time)).try_cast("timestamp_ntz") for time in (low, high))
+        touched = self.partitions_of(changes)
+        nearby = self._located(self.read(touched)).where(F.col(by[0]).between(low, high))
+        values = nearby.select(*dict.fromkeys([*by, *self.spec.partition_by]), "_file")
+        if len(by) < len(self.spec.key):
+            values, changes = values.distinct(), changes.select(by).distinct()
+        return values.join(changes, by, "left_semi") if touched else values.limit(0)
+
     def _rewrite(self, files: list[str], rows: DataFrame, progress: Progress | None) -> None:
         """Replace files by rows in key order, so that later changes meet few files again."""
         with cached(rows):
@@ -362,6 +388,10 @@ class Table:
             load = self.stage(ordered, whole=False)
         self._amend(load, load.files, files, progress)
 
+    def _replace(self, files: list[str], rows: DataFrame, progress: Progress | None) -> None:
+        load = self.stage(rows, whole=False)
+        self._amend(load, load.files, files, progress)
+
     def _amend(
         self, load: Load, arriving: list[str], leaving: list[str], progress: Progress | None
     ) -> None:

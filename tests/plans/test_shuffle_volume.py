@@ -9,8 +9,10 @@ from tallyhouse.catalog import all_jobs
 from tallyhouse.operators import quality, skew
 from tallyhouse.operators.graph import pairs
 from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING
-from tallyhouse.plans.graph.model import player_edges
-from tallyhouse.sources.tables import Table
+from tallyhouse.plans.graph.model import EDGES, player_edges
+from tallyhouse.plans.graph.revisions import revise_player_edges
+from tallyhouse.sources.raw import read_source
+from tallyhouse.sources.tables import Table, Warehouse
 from tests.support import assert_same_rows, plan_of, run_sql, sql_of
 
 JOBS = all_jobs()
@@ -85,3 +87,12 @@ def test_the_edges_of_a_hub_are_divided_by_both_ends(spark, salting_spark):
     by_edge = re.compile(r"hashpartitioning\(src#\w+, dst#")
     assert by_edge.search(plan_of(divided)) and not by_edge.search(plan_of(plain))
     assert_same_rows(divided, plain)
+
+
+def test_revised_edges_are_shuffled_once(merging_spark, awkward_source, warehouse, staged):
+    details = read_source(merging_spark, awkward_source, "game_details")
+    edges = Warehouse(merging_spark, warehouse).table(EDGES)
+    revise_player_edges(edges, details.where("game_id % 2 = 0"))
+    revise_player_edges(edges, details)
+    assert shuffles_of("src_measured", staged["edges"][1:]) == [1]
+    assert_same_rows(edges.read(), player_edges(details).select(*EDGES.columns))
