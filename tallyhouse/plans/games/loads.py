@@ -12,9 +12,16 @@ from tallyhouse.catalog import Job, load_job
 from tallyhouse.operators.layout import clustered
 from tallyhouse.operators.quality import key_report
 from tallyhouse.operators.rows import top_rows_per_key
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import colocated, lookup_join
 from tallyhouse.plans.games import reports
-from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, LINE_RANKING, best_lines, game_fact
+from tallyhouse.plans.games.model import (
+    GAME_FACT,
+    LINE_KEY,
+    LINE_RANKING,
+    best_lines,
+    game_fact,
+    in_game_order,
+)
 from tallyhouse.session import concurrently
 from tallyhouse.sources.raw import check_sources, read_source
 from tallyhouse.sources.tables import Table, TableSpec, Warehouse
@@ -29,11 +36,12 @@ def game_fact_load(
     """Deduplicate box-score lines, add their game, derive flags and minutes, and store the fact."""
     details, games = read_source(spark, source, "game_details"), read_source(spark, source, "games")
     fact = Warehouse(spark, warehouse).table(GAME_FACT)
+    by_game = colocated(details, ["game_id"])
     # A key repeats if it has a runner-up, so these are counted as the duplicates are left out.
-    ranked = top_rows_per_key(details, LINE_KEY, [*map(F.desc, LINE_RANKING)], 2)
+    ranked = top_rows_per_key(by_game, LINE_KEY, [*map(F.desc, LINE_RANKING)], 2)
     seen, place = Observation(), F.col("position")
     lines = ranked.observe(seen, F.count_if(place == 2).alias("repeated_keys")).where(place == 1)
-    load = fact.stage(clustered(game_fact(lines, games, null_flags=null_flags), ["dim_season"]))
+    load = fact.stage(in_game_order(game_fact(lines, games, 1, null_flags, details)))
     # Spark drops the counting along with the rest of a plan that turns out to give no rows.
     keys = seen.get if load.files else key_report(details, LINE_KEY).first()
     log.info("%d keys of game_details repeat; each keeps its greatest row", keys["repeated_keys"])

@@ -67,12 +67,17 @@ def _attribute_rule(players: Table, career: Cumulation) -> Progress:
 
 
 def _store_history(
-    table: Table, rows: DataFrame, seasons: DataFrame, rebuilt: Spans, rule: Progress
+    table: Table,
+    rows: DataFrame,
+    seasons: DataFrame,
+    rebuilt: Spans,
+    rule: Progress,
+    in_buckets: bool = False,
 ) -> None:
     def progress() -> Progress:
         return {**rule, **backfill_progress(table, seasons, "season", rebuilt)}
 
-    table.replace_partitions(rows, [[rebuilt.last]], progress)
+    table.replace_partitions(rows, [[rebuilt.last]], progress, in_buckets)
 
 
 def start_snapshots(players: Table, seasons: DataFrame, career: Cumulation, season: int) -> None:
@@ -99,8 +104,9 @@ def snapshots_in_buckets(seasons: DataFrame, through: int, buckets: Buckets | No
 
 def backfill_snapshots(players: Table, seasons: DataFrame, through: int) -> None:
     """Build every snapshot up to a season from all history."""
-    rows = classified(cumulate_backfill(seasons, CAREER, through))
-    _store_history(players, rows, seasons, Spans.through(through), _attribute_rule(players, CAREER))
+    rule = _attribute_rule(players, CAREER)
+    rows = snapshots_in_buckets(seasons, through, players.buckets_for(whole=False))
+    _store_history(players, rows, seasons, Spans.through(through), rule, in_buckets=True)
 
 
 def backfill_versions(scd: Table, seasons: DataFrame, season: int) -> None:

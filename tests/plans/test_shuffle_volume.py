@@ -96,3 +96,9 @@ def test_revised_edges_are_shuffled_once(merging_spark, awkward_source, warehous
     revise_player_edges(edges, details)
     assert shuffles_of("src_measured", staged["edges"][1:]) == [1]
     assert_same_rows(edges.read(), player_edges(details).select(*EDGES.columns))
+
+
+def test_a_backfill_shuffles_no_histories(spark, salting_spark, awkward_source, staged):
+    for session in (spark, salting_spark):
+        run_checked("players_snapshot_backfill", session, awkward_source)
+    assert shuffles_of("seasons", staged["players"]) == [0, 0]
