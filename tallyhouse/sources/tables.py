@@ -21,6 +21,7 @@ from tallyhouse.filesystem import FileSystem
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.quality import Check, require_constraints, require_same_rows
 from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.scratch import cached, scratch_folder
 from tallyhouse.session import concurrently
 from tallyhouse.sources.bucketed import (
@@ -332,6 +333,36 @@ class Table:
         rows = combine(self._scan(self.folder.path, files), changes)
         (self._replace if arranged else self._rewrite)(files, rows, progress)
 
+    def patch(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        progress: Progress | None = None,
+    ) -> None:
+        """``merge`` whole rows, unique by key, where ``combine`` only settles keys on both sides.
+
+        While these keys are few enough to broadcast, no other row is shuffled: stored ones are
+        copied from file to file, and new ones are written as they are arranged.
+        """
+        key = list(self.spec.key)
+        holders = self._holders(changes, key)
+        if holders is None:
+            self.note(progress)
+            return
+        with cached(holders):
+            files, shared = self._files_of(holders), Lookup.measured(holders.select(key))
+            sides = self._scan(self.folder.path, files), changes
+            if not files:
+                rows = changes
+            elif shared.is_small:
+                settled = combine(*[side.join(shared.hinted, key, "left_semi") for side in sides])
+                others = [side.join(shared.hinted, key, "left_anti") for side in sides]
+                rows = union_all([*others, settled])
+            else:
+                rows = combine(*sides)
+            load = self.stage(rows.sortWithinPartitions(*self.spec.partition_by, *key), whole=False)
+        self._amend(load, load.files, files, progress)
+
     def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
         """Join the files below ``small_bytes`` in each partition that has several of them."""
         small = self._located(self.read().where(F.col("_metadata.file_size") < small_bytes))

@@ -10,7 +10,7 @@ from tallyhouse.catalog import load_job
 from tallyhouse.operators.graph.pairs import large_sides, same_side_edges
 from tallyhouse.operators.rows import dedup_by_key
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, LINE_RANKING, game_fact
+from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, LINE_RANKING, fact_of_details
 from tallyhouse.plans.graph.model import ROSTERS
 from tallyhouse.scratch import cached
 from tallyhouse.sources.changelog import TURN, ChangeLog, LogSpec, next_turn
@@ -56,9 +56,11 @@ def game_fact_writer(
         highest = fact.progress.get("load_no", 0)
         number = load_no or highest + (fact.progress.get("stream_load_no") != highest)
         progress = {"load_no": max(number, highest), "stream_load_no": number}
-        fact.merge(arrivals, partial(combine, number=number), progress)
+        numbered = arrivals.withColumn("load_no", F.lit(number))
+        fact.patch(numbered, partial(combine, number=number), progress)
 
-    return batch_writer(details, warehouse, GAME_FACT.name, partial(game_fact, games=games), store)
+    prepare = partial(fact_of_details, games=games)
+    return batch_writer(details, warehouse, GAME_FACT.name, prepare, store)
 
 
 def teammate_edges_writer(details: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -6,12 +6,12 @@ from contextlib import contextmanager, nullcontext
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import load_job
-from tallyhouse.operators.rows import dedup_by_key, union_all
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.skew import colocated, lookup_join
 from tallyhouse.plans.games.loads import add_games
 from tallyhouse.plans.games.model import GAME_FACT, LINE_KEY, LINE_RANKING
 from tallyhouse.plans.warehouse.views import PLAYER_TOTALS, register_tables
@@ -38,6 +38,29 @@ def _readers_figures(spark: SparkSession, database: str, load_no: int) -> DataFr
     return materialize(figures)
 
 
+def _dealt_to_loads(details: DataFrame, batches: DataFrame) -> DataFrame:
+    """The rows with the ``load_no`` that delivers them, given that of the games in ``batches``.
+
+    Load 1 takes the greatest row of a line and load 2 the least, each once. Load 3 gets the others.
+    """
+    line = F.struct(*LINE_RANKING)
+    versions = Window.partitionBy(*LINE_KEY).orderBy(*LINE_RANKING)
+    whole = versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = colocated(details, ["game_id"]).select(
+        "*",
+        (line == F.last(line).over(whole)).alias("is_greatest"),
+        (F.rank().over(versions) == 1).alias("is_least"),
+        (F.rank().over(versions) < F.row_number().over(versions)).alias("is_copy"),
+    )
+    is_taken = "load_no = 1 AND is_greatest OR load_no = 2 AND is_least"
+    return (
+        lookup_join(ranked, batches, ["game_id"], "left", keys_from=details)
+        .withColumn("load_no", F.expr(f"if({is_taken}, load_no, 3)"))
+        .where("load_no = 3 OR NOT is_copy")
+        .select(*details.columns, "load_no")
+    )
+
+
 @contextmanager
 def _passing_database(spark: SparkSession) -> Iterator[str]:
     """A new database for the time of the block. It owns no files, so only names go with it."""
@@ -67,23 +90,22 @@ def game_fact_stream_handover(
     """
     details, games = read_source(spark, source, "game_details"), read_source(spark, source, "games")
     tables, day = Warehouse(spark, warehouse), F.col("game_date_est")
+    is_final = day < final_before
+    played = {1: games.where(is_final), 2: games.where(~is_final & (day < provisional_before))}
+    batches = union_all(own.selectExpr("game_id", f"{n} AS load_no") for n, own in played.items())
+    dealt = materialize(_dealt_to_loads(details, batches))
 
-    def load(number: int, played: DataFrame, least: bool) -> DataFrame:
-        rows = lookup_join(details, played.select("game_id"), ["game_id"], "left_semi")
-        lines = materialize(dedup_by_key(rows, LINE_KEY, LINE_RANKING, least))
-        add_games(tables.table(GAME_FACT), lines, played, number)
-        return lines.select(F.struct(*details.columns).alias("line"))
+    def delivered(number: int) -> DataFrame:
+        return dealt.where(F.col("load_no") == number).drop("load_no")
 
     with nullcontext(database) if database else _passing_database(spark) as names:
-        final = load(1, games.where(day < final_before), least=False)
+        add_games(tables.table(GAME_FACT), delivered(1), played[1], 1)
         register_tables(spark, tables.folder, names, [GAME_FACT])
         figures = [_readers_figures(spark, names, 1)]
-        newer = games.where((day >= final_before) & (day < provisional_before))
-        provisional = load(2, newer, least=True)
+        add_games(tables.table(GAME_FACT), delivered(2), played[2], 2)
         figures.append(_readers_figures(spark, names, 2))
 
-        lines = details.select(F.struct("*").alias("line"))
-        rest = lines.join(final.union(provisional), "line", "left_anti").select("line.*")
+        rest = delivered(3)
         writer = partial(game_fact_writer, games=games, load_no=3)
         replay(rest, in_any_order(rest, deliveries), tables, GAME_FACT.name, writer)
         return union_all([*figures, _readers_figures(spark, names, 3)])

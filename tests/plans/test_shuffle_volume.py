@@ -102,3 +102,8 @@ def test_a_backfill_shuffles_no_histories(spark, salting_spark, awkward_source,
     for session in (spark, salting_spark):
         run_checked("players_snapshot_backfill", session, awkward_source)
     assert shuffles_of("seasons", staged["players"]) == [0, 0]
+
+
+def test_a_handover_never_sorts_the_whole_fact(merging_spark, awkward_source, staged):
+    run_checked("game_fact_stream_handover", merging_spark, awkward_source, deliveries=2)
+    assert not any("rangepartitioning" in plan for plan in staged["fct_game_details"])
