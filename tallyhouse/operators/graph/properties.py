@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import json_object
-from tallyhouse.operators.skew import Lookup
+from tallyhouse.operators.skew import Lookup, colocated
+from tallyhouse.scratch import materialize
 
 Properties = Sequence[Column | str]
 
@@ -42,12 +43,17 @@ def as_edges(
 
 
 def outgoing_edges(
-    vertices: DataFrame, edges: DataFrame, object_type: str, described_by: Mapping[str, Column]
+    vertices: DataFrame,
+    edges: DataFrame,
+    object_type: str,
+    described_by: Mapping[str, Column],
+    are_stored: bool = False,
 ) -> DataFrame:
     """Edges that lead to ``object_type``, each with columns that describe its subject.
 
     ``described_by`` is evaluated on the vertices before the join, so a vertex's JSON is read once
     and not once per edge. Where the vertices are too many to broadcast, a hub's edges are salted.
+    Finding hubs reads the edges again, so they are then materialized unless they ``are_stored``.
     """
     subjects = vertices.select(
         F.col("identifier").alias("subject_identifier"),
@@ -55,8 +61,12 @@ def outgoing_edges(
         *[value.alias(name) for name, value in described_by.items()],
     )
     leading_there = edges.where(F.col("object_type") == object_type)
-    subject = ["subject_identifier", "subject_type"]
-    return Lookup.stored(subjects).join_to(leading_there, subject, varying=["object_identifier"])
+    subject, lookup = ["subject_identifier", "subject_type"], Lookup.stored(subjects)
+    if lookup.is_small:
+        return lookup.join_to(leading_there, subject)
+    stored = leading_there if are_stored else materialize(leading_there)
+    placed = colocated(stored, subject)
+    return lookup.join_to(placed, subject, varying=["object_identifier"], keys_from=stored)
 
 
 def dangling_ends(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def graph_neighbour_report(
         "games_to_points_ratio": games / F.when(points == 0, 1).otherwise(points),
     }
     figures = ("subject_points", "num_games")
-    return outgoing_edges(vertices, edges, "player", subject).select(
+    return outgoing_edges(vertices, edges, "player", subject, are_stored=bool(warehouse)).select(
         "subject_identifier",
         "player_name",
         "object_identifier",

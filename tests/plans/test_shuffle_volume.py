@@ -107,3 +107,8 @@ def test_a_backfill_shuffles_no_histories(spark, salting_spark, awkward_source,
 def test_a_handover_never_sorts_the_whole_fact(merging_spark, awkward_source, staged):
     run_checked("game_fact_stream_handover", merging_spark, awkward_source, deliveries=2)
     assert not any("rangepartitioning" in plan for plan in staged["fct_game_details"])
+
+
+def test_a_join_to_many_vertices_does_not_pair_the_games_again(merging_spark, awkward_source):
+    report = run_checked("graph_neighbour_report", merging_spark, awkward_source)
+    assert "collect_list" not in plan_of(report)
