@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import load_job
 from tallyhouse.operators.rows import dedup_by_key
-from tallyhouse.operators.skew import Lookup, lookup_join
+from tallyhouse.operators.skew import Lookup, colocated, lookup_join
 from tallyhouse.plans.graph.listings import LISTED_TURN, revise_graph
 from tallyhouse.plans.graph.model import (
     APPEARANCE_RANKING,
@@ -25,6 +25,8 @@ from tallyhouse.scratch import materialize
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Table, Warehouse
 
+EDGE_FIGURES = ("num_games", "subject_points", "object_points")
+
 
 def _replace_types(table: Table, rows: DataFrame, types: Iterable[str]) -> DataFrame:
     partitions = [[kind] for kind in types]
@@ -65,6 +67,40 @@ def load_edges(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
     return edges.read(zip(PLAYER_EDGE_TYPES))
 
 
+def _edge_figures(edges: Table) -> DataFrame:
+    """The stored player edges as numbers, which take far less room in a shuffle than their text."""
+    figures = F.from_json("properties", ", ".join(f"{name} bigint" for name in EDGE_FIGURES))
+    parsed = edges.read(zip(PLAYER_EDGE_TYPES)).withColumn("figures", figures)
+    return parsed.select(
+        F.col("subject_identifier").cast("long").alias("src"),
+        F.col("object_identifier").cast("long").alias("dst"),
+        "edge_type",
+        "figures.*",
+    )
+
+
+def _edge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each edge of two states of ``_edge_figures``, with its later figures and its ``action``."""
+    both = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
+    states = [
+        F.struct(*[F.max(F.when(own, F.col(name))).alias(name) for name in EDGE_FIGURES]).alias(age)
+        for age, own in (("old", ~F.col("is_new")), ("new", F.col("is_new")))
+    ]
+    action = (
+        F.when(F.isnull("old.num_games"), "inserted")
+        .when(F.isnull("new.num_games"), "deleted")
+        .when(F.col("old") == F.col("new"), "kept")
+    )
+    compared = colocated(both, ["src"]).groupBy("src", "dst", "edge_type").agg(*states)
+    return compared.select(
+        F.col("src").cast("string").alias("subject_identifier"),
+        F.col("dst").cast("string").alias("object_identifier"),
+        "edge_type",
+        "new.*",
+        action.otherwise("updated").alias("action"),
+    )
+
+
 @load_job
 def graph_edges_incremental_load(
     spark: SparkSession, source: str, cutoff: date = date(2023, 1, 1), warehouse: str | None = None
@@ -83,18 +119,9 @@ def graph_edges_incremental_load(
         provisional = materialize(dedup_by_key(early, ["game_id", "player_id"], least=True))
         revise_player_edges(edges, provisional)
 
-    key = ["subject_identifier", "object_identifier", "edge_type"]
-
-    def state(name: str) -> DataFrame:
-        return edges.read(zip(PLAYER_EDGE_TYPES)).select(*key, F.col("properties").alias(name))
-
-    before = materialize(state("old"))
+    before = materialize(_edge_figures(edges))
     revise_player_edges(edges, details)
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(old == new, "kept")
-    figures = F.from_json(new, "num_games bigint, subject_points bigint, object_points bigint")
-    compared = before.join(state("new"), key, "full").withColumn("figures", figures)
-    return compared.select(*key, "figures.*", action.otherwise("updated").alias("action"))
+    return _edge_actions(before, _edge_figures(edges))
 
 
 def load_graph(

@@ -112,3 +112,8 @@ def test_a_handover_never_sorts_the_whole_fact(merging_spark, awkward_source, st
 def test_a_join_to_many_vertices_does_not_pair_the_games_again(merging_spark, awkward_source):
     report = run_checked("graph_neighbour_report", merging_spark, awkward_source)
     assert "collect_list" not in plan_of(report)
+
+
+def test_two_states_of_the_edges_are_compared_as_numbers(merging_spark, awkward_source):
+    actions = run_checked("graph_edges_incremental_load", merging_spark, awkward_source)
+    assert shuffles_of("identifier", [detailed_plan(actions)]) == [0]
