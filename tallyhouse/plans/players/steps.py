@@ -21,7 +21,7 @@ from tallyhouse.operators.cumulative import (
 from tallyhouse.operators.quality import require_same_rows
 from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.scd import scd2_restate, scd2_step
-from tallyhouse.operators.skew import as_lookup, count_and_skew
+from tallyhouse.operators.skew import JoinKind, Lookup, count_and_skew
 from tallyhouse.plans.players.model import (
     CAREER,
     PLAYERS,
@@ -34,7 +34,7 @@ from tallyhouse.plans.players.model import (
     player_versions,
 )
 from tallyhouse.scratch import materialize
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, sortable_splits
 from tallyhouse.sources.bucketed import Buckets, fitting_bucket_count
 from tallyhouse.sources.coverage import (
     Coverage,
@@ -276,6 +276,15 @@ def load_season(
         yield scd
 
 
+def _snapshots_by_name(players: Table, since: int, names: Lookup, how: JoinKind) -> DataFrame:
+    """The snapshots from a season on, joined to ``names`` without leaving their buckets."""
+    touched = [season for season in snapshot_periods(players) if season >= since]
+    if names.is_small or not touched:
+        return players.read(zip(touched)).join(names.hinted, "player_name", how)
+    hashed = names.rows.hint("shuffle_hash")
+    return union_all(players.partition(as_of).join(hashed, "player_name", how) for as_of in touched)
+
+
 def restate_careers(players: Table, scd: Table, corrections: DataFrame) -> None:
     """Carry corrections into the snapshots and dimensions from the first corrected season on.
 
@@ -289,20 +298,24 @@ def restate_careers(players: Table, scd: Table, corrections: DataFrame) -> None:
         return
     snapshots, as_of = snapshot_periods(players), F.col("current_season")
     latest = players.partition(max(snapshots + snapshot_periods(scd)))
-    names = as_lookup(corrections.select("player_name").distinct())
-    careers = unnest_history(latest.join(names, "player_name", "left_semi"), CAREER)
+    names = Lookup.stored(corrections.select("player_name").distinct())
+    careers = unnest_history(latest.join(names.hinted, "player_name", "left_semi"), CAREER)
     seasons = materialize(corrected(careers, corrections))
 
     def restate_snapshots() -> None:
-        wanted, touched = as_of.isin(snapshots), players.read().where(as_of >= since)
+        wanted = as_of.isin(snapshots)
         if latest.where(F.col("seasons")[0]["season"] < snapshots[0]).isEmpty():
             wanted |= as_of < snapshots[0]
         rebuilt = classified(cumulate_backfill(seasons, SEASON_HISTORY, snapshots[-1]))
-        attributes = touched.join(names, "player_name", "left_semi")
+        attributes = _snapshots_by_name(players, since, names, "left_semi")
         restated = rebuilt.where(wanted & (as_of >= since)).join(
             attributes.select(*PLAYERS.key, *PLAYER_ATTRIBUTES), list(PLAYERS.key), "left"
         )
-        others = touched.join(names, "player_name", "left_anti")
-        players.replace_partitions(others.unionByName(restated.select(*PLAYERS.columns)))
+        restated = restated.select(*PLAYERS.columns)
+        if buckets := players.buckets:
+            restated = buckets.gathered(restated, PLAYERS.partition_by)
+        others = _snapshots_by_name(players, since, names, "left_anti")
+        with sortable_splits(players.spark):
+            players.replace_partitions(others.unionByName(restated), in_buckets=True)
 
     concurrently(players.spark, restate_snapshots, partial(_restate_versions, scd, seasons, since))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# The bytes of Parquet files whose rows, some ten times as large in memory, one task can sort.
+SORTED_SPLIT_BYTES = 32 * 1024**2
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,6 +60,11 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, str | int | bool])
             spark.conf.unset(name)
 
 
+def sortable_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let tasks that read files during the block take no more than they can sort in memory."""
+    return with_defaults(spark, {"spark.sql.files.maxPartitionBytes": SORTED_SPLIT_BYTES})
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle.
 

@@ -117,3 +117,10 @@ def test_a_join_to_many_vertices_does_not_pair_the_games_again(merging_spark, aw
 def test_two_states_of_the_edges_are_compared_as_numbers(merging_spark, awkward_source):
     actions = run_checked("graph_edges_incremental_load", merging_spark, awkward_source)
     assert shuffles_of("identifier", [detailed_plan(actions)]) == [0]
+
+
+@pytest.mark.parametrize("session", ["spark", "merging_spark"])
+def test_uncorrected_histories_stay_in_their_buckets(request, session, awkward_source, staged):
+    run_checked("players_history_restatement", request.getfixturevalue(session), awkward_source)
+    above, union, _ = staged["players"][1].partition("Union")
+    assert union and "Exchange" not in above
