@@ -23,7 +23,7 @@ from tallyhouse.operators.quality import Check, require_constraints, require_sam
 from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.skew import Lookup
 from tallyhouse.scratch import cached, scratch_folder
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, sortable_splits
 from tallyhouse.sources.bucketed import (
     BUCKET_BYTES,
     BUCKET_BYTES_SETTING,
@@ -294,7 +294,8 @@ class Table:
         if stored == buckets:
             return False
         rows = self._scan(self.folder.path, [""] if self.exists else [])
-        load = self.stage(rows, False, bool(stored) and stored.key == buckets.key, buckets)
+        with sortable_splits(self.spark):
+            load = self.stage(rows, False, bool(stored) and stored.key == buckets.key, buckets)
         with self.checking(load) as staged:
             require_same_rows(rows, staged, f"{self.spec.name} would change with its buckets")
         self._add_partitions(load, self.partitions)

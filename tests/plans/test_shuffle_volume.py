@@ -11,6 +11,7 @@ from tallyhouse.operators.graph import pairs
 from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING
 from tallyhouse.plans.graph.model import EDGES, player_edges
 from tallyhouse.plans.graph.revisions import revise_player_edges
+from tallyhouse.session import SORTED_SPLIT_BYTES
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Table, Warehouse
 from tests.support import assert_same_rows, plan_of, run_sql, sql_of
@@ -124,3 +125,23 @@ def test_uncorrected_histories_stay_in_their_buckets(request, session, awkward_s
     run_checked("players_history_restatement", request.getfixturevalue(session), awkward_source)
     above, union, _ = staged["players"][1].partition("Union")
     assert union and "Exchange" not in above
+
+
+@pytest.fixture
+def split_sizes(spark, monkeypatch):
+    """The most that a task reads of a file, for each load that is written."""
+    stage, sizes, setting = Table.stage, [], "spark.sql.files.maxPartitionBytes"
+
+    def noting_size(table, *arguments, **options):
+        sizes.append(spark.conf.get(setting))
+        return stage(table, *arguments, **options)
+
+    monkeypatch.setattr(Table, "stage", noting_size)
+    yield sizes
+    assert spark.conf.get(setting, None) is None
+
+
+def test_new_buckets_are_sorted_in_small_tasks(spark, awkward_source, staged, split_sizes):
+    run_checked("snapshots_rebucket", spark, awkward_source)
+    assert shuffles_of("seasons", staged["players"]) == [0, 0, 0]
+    assert split_sizes.count(str(SORTED_SPLIT_BYTES)) == 1
