@@ -11,10 +11,12 @@ from tallyhouse.functions.dates import microseconds
 from tallyhouse.functions.json import json_object
 from tallyhouse.functions.text import ascii_lower
 from tallyhouse.operators.journeys import funnel, sessions
+from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.skew import count_and_skew, tasks_for
 from tallyhouse.plans.activity.model import read_hits
-from tallyhouse.scratch import materialize, materialize_and_count
+from tallyhouse.scratch import materialize_and_count
 from tallyhouse.sources.raw import SOURCE_COLUMNS, read_source
-from tallyhouse.sources.tables import TableSpec, Warehouse
+from tallyhouse.sources.tables import Arranging, TableSpec, Warehouse
 from tallyhouse.spans import Spans
 
 # Rows that agree in all of these are deliveries of one hit.
@@ -55,19 +57,22 @@ USER_SESSIONS = TableSpec(
 )
 
 
-def _deliveries(events: DataFrame) -> DataFrame:
-    """A fact row for each hit and each time at which it was received."""
+def _described(hits: DataFrame) -> DataFrame:
+    """Add the columns of the fact that follow from the ``HIT_FIELDS``."""
     exact = [microseconds(F.col(name)) if name == "event_time" else name for name in HIT_FIELDS]
     derived = {
         "hit_id": F.unhex(F.sha2(json_object(*exact), 256).substr(1, 32)),
         "dim_event_date": F.to_date("event_time"),
         "dim_host": ascii_lower(F.col("host")),
         "dim_path": F.regexp_extract("url", "^[^?#]*", 0),
-        "first_received_at": F.col("received_at"),
-        "last_received_at": F.col("received_at"),
     }
-    copies = events.groupBy(*HIT_FIELDS, "received_at").agg(F.count("*").alias("m_deliveries"))
-    return copies.withColumns(derived).select(*HIT_FACT.columns)
+    return hits.withColumns(derived)
+
+
+def _deliveries(events: DataFrame) -> DataFrame:
+    """A fact row for each received row. Nothing is shuffled, so they are cheap to read again."""
+    times = [f"received_at AS {end}_received_at" for end in ("first", "last")]
+    return _described(events.selectExpr(*HIT_FIELDS, *times, "1L AS m_deliveries"))
 
 
 def _receipt_spans(events: DataFrame) -> Spans:
@@ -78,15 +83,30 @@ def _receipt_spans(events: DataFrame) -> Spans:
 
 
 def _add_deliveries(stored: DataFrame, deliveries: DataFrame, loaded: Spans) -> DataFrame:
-    """Count deliveries into their hits, except those that a hit has from a ``loaded`` span."""
-    counted = stored.selectExpr("hit_id", "first_received_at AS since", "last_received_at AS until")
+    """Count deliveries into their hits, except those that a hit has from a ``loaded`` span.
+
+    One shuffle by ranges of time serves to count and to write. Derived columns are added after it.
+    """
+    counted = stored.selectExpr(
+        "hit_id AS counted_id", "first_received_at AS since", "last_received_at AS until"
+    )
     received = F.col("first_received_at")
-    known = received.between(F.col("since"), F.col("until")) & loaded.holds(microseconds(received))
-    compared = deliveries.join(counted, "hit_id", "left")
-    unseen = compared.where(~known.eqNullSafe(True)).select(*stored.columns)
+    is_covered = loaded.holds(microseconds(received)).eqNullSafe(True)
+    is_known = F.expr("hit_id = counted_id AND first_received_at BETWEEN since AND until")
+    missed = deliveries.where(is_covered).join(counted, is_known, "left_anti")
     totals = {"first_received_at": F.min, "last_received_at": F.max, "m_deliveries": F.sum}
-    hits = stored.unionByName(unseen).groupBy(stored.drop(*totals).columns)
-    return hits.agg(*[total(name).alias(name) for name, total in totals.items()])
+    rows = union_all([stored, missed, deliveries.where(~is_covered)]).select(*HIT_FIELDS, *totals)
+
+    def summed(parts: DataFrame) -> DataFrame:
+        sums = [total(name).alias(name) for name, total in totals.items()]
+        return parts.groupBy(*HIT_FIELDS).agg(*sums)
+
+    # A hit with too many rows for one task shows in its minute, and is summed in place first.
+    minute = F.floor(microseconds(F.col("event_time")) / 60_000_000)
+    count, is_skewed = count_and_skew(stored.unionByName(deliveries), [minute])
+    tasks, order = tasks_for(rows.sparkSession, count), dict.fromkeys(["event_time", *HIT_FIELDS])
+    hits = summed((summed(rows) if is_skewed else rows).repartitionByRange(tasks, *order))
+    return _described(hits).sortWithinPartitions(*HIT_FACT.partition_by, *HIT_FACT.key)
 
 
 def load_hits(events: DataFrame, warehouse: Warehouse) -> None:
@@ -103,8 +123,8 @@ def load_hits(events: DataFrame, warehouse: Warehouse) -> None:
     fact, arriving = warehouse.table(HIT_FACT), _receipt_spans(events)
     loaded = Spans.from_text(fact.progress.get("received", []), int)
     fact.merge(
-        materialize(_deliveries(events.where(timed))),
-        partial(_add_deliveries, loaded=arriving & loaded),
+        _deliveries(events.where(timed)),
+        Arranging(partial(_add_deliveries, loaded=arriving & loaded)),
         {"received": (loaded | arriving).as_text()},
     )
 

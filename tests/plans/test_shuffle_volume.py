@@ -9,6 +9,7 @@ from tallyhouse.catalog import all_jobs
 from tallyhouse.operators import quality, skew
 from tallyhouse.operators.graph import pairs
 from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING
+from tallyhouse.plans.activity.journeys import HIT_FACT, load_hits
 from tallyhouse.plans.graph.model import EDGES, player_edges
 from tallyhouse.plans.graph.revisions import revise_player_edges
 from tallyhouse.session import SORTED_SPLIT_BYTES
@@ -145,3 +146,18 @@ def test_new_buckets_are_sorted_in_small_tasks(spark, awkward_source, staged, sp
     run_checked("snapshots_rebucket", spark, awkward_source)
     assert shuffles_of("seasons", staged["players"]) == [0, 0, 0]
     assert split_sizes.count(str(SORTED_SPLIT_BYTES)) == 1
+
+
+def test_a_much_repeated_hit_is_summed_before_it_is_shuffled(salting_spark, warehouse, staged):
+    events = salting_spark.range(40).selectExpr(
+        "CAST(7 AS decimal(38,0)) AS user_id",
+        "make_timestamp_ntz(2023, 1, 1, 0, 0, int(id = 0)) AS event_time",
+        "make_timestamp_ntz(2023, 1, 1, 1, id % 20, 0) AS received_at",
+        *[f"'x' AS {name}" for name in ("host", "url", "referrer")],
+    )
+    tables = Warehouse(salting_spark, warehouse)
+    load_hits(events.where("minute(received_at) < 10"), tables)
+    load_hits(events, tables)
+    assert_same_rows(tables.table(HIT_FACT).read().select("m_deliveries"), [(1,), (39,)])
+    assert shuffles_of("dim_path", staged["fct_hits"]) == [0, 0]
+    assert all("partial_sum" in plan.partition("rangepart")[0] for plan in staged["fct_hits"])
