@@ -161,3 +161,9 @@ def test_a_much_repeated_hit_is_summed_before_it_is_shuffled(salting_spark, ware
     assert_same_rows(tables.table(HIT_FACT).read().select("m_deliveries"), [(1,), (39,)])
     assert shuffles_of("dim_path", staged["fct_hits"]) == [0, 0]
     assert all("partial_sum" in plan.partition("rangepart")[0] for plan in staged["fct_hits"])
+
+
+def test_each_load_of_hits_shuffles_them_once(merging_spark, awkward_source, staged):
+    run_checked("hit_fact_load", merging_spark, awkward_source)
+    assert shuffles_of("referrer", staged["fct_hits"])[0] == 1
+    assert not any(shuffles_of("dim_path", staged["fct_hits"]))
