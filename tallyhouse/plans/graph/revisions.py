@@ -122,7 +122,8 @@ def revise_player_edges(edges: Table, details: DataFrame, all_games: bool = Fals
     if not has_ledger(edges):
         if not all_games and not edges.read(types).isEmpty():
             raise LoadOrderError(f"the games behind {EDGES.name} are unknown; load them all once")
-        edges.replace_partitions(player_edges(details), types, lambda: open_ledger(edges, details))
+        rows = in_subject_order(player_edges(details))
+        edges.replace_partitions(rows, types, lambda: open_ledger(edges, details))
         return
     lines = materialize(_compared(edges, details, all_games))
     changed, count = materialize_and_count(lines.where("sign <> 0"))

@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.catalog import all_jobs
@@ -15,7 +16,7 @@ from tallyhouse.plans.graph.revisions import revise_player_edges
 from tallyhouse.session import SORTED_SPLIT_BYTES
 from tallyhouse.sources.raw import read_source
 from tallyhouse.sources.tables import Table, Warehouse
-from tests.support import assert_same_rows, plan_of, run_sql, sql_of
+from tests.support import assert_same_rows, data_files, plan_of, run_sql, sql_of
 
 JOBS = all_jobs()
 
@@ -167,3 +168,11 @@ def test_each_load_of_hits_shuffles_them_once(merging_spark, awkward_source, sta
     run_checked("hit_fact_load", merging_spark, awkward_source)
     assert shuffles_of("referrer", staged["fct_hits"])[0] == 1
     assert not any(shuffles_of("dim_path", staged["fct_hits"]))
+
+
+def test_a_subject_has_its_edges_side_by_side_in_one_file(spark, awkward_source, warehouse):
+    run_checked("graph_player_edges_load", spark, awkward_source, warehouse=warehouse)
+    paths = data_files(f"{warehouse}/edges/edge_type=plays_against")
+    files = [pq.read_table(path)["subject_identifier"].to_pylist() for path in paths]
+    assert files and all(subjects == sorted(subjects) for subjects in files)
+    assert sum(len(set(subjects)) for subjects in files) == len(set().union(*files))
