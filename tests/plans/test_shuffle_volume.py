@@ -176,3 +176,8 @@ def test_a_subject_has_its_edges_side_by_side_in_one_file(spark, awkward_source,
     files = [pq.read_table(path)["subject_identifier"].to_pylist() for path in paths]
     assert files and all(subjects == sorted(subjects) for subjects in files)
     assert sum(len(set(subjects)) for subjects in files) == len(set().union(*files))
+
+
+def test_the_fact_behind_the_reports_is_shuffled_once(merging_spark, awkward_source, staged):
+    run_checked("fact_reports_refresh", merging_spark, awkward_source)
+    assert shuffles_of("fgm", staged["fct_game_details"]) == [1]
