@@ -181,3 +181,9 @@ def test_a_subject_has_its_edges_side_by_side_in_one_file(spark, awkward_source,
 def test_the_fact_behind_the_reports_is_shuffled_once(merging_spark, awkward_source, staged):
     run_checked("fact_reports_refresh", merging_spark, awkward_source)
     assert shuffles_of("fgm", staged["fct_game_details"]) == [1]
+
+
+def test_lines_that_a_batch_does_not_revise_are_copied_unshuffled(spark, awkward_source, staged):
+    run_checked("stream_game_fact_upsert", spark, awkward_source)
+    above, join, _ = staged["fct_game_details"][-1].partition("BroadcastHashJoin LeftAnti")
+    assert join and "Exchange" not in above
