@@ -95,8 +95,10 @@ def _combinations(rows: DataFrame, prefix: Sequence[str], names: Sequence[str])
     columns = hashable_columns(rows)
     narrow = rows.select(row_hash([F.lit(0), *map(columns.get, prefix)]), *map(columns.get, names))
     shared, *own = positions = [f"c{position}" for position in range(len(names) + 1)]
-    sketches = [F.hll_sketch_agg(row_hash([shared, column]), SKETCH_BITS) for column in own]
-    estimates = narrow.toDF(*positions).agg(*map(F.hll_sketch_estimate, sketches)).first()
+    # Spark compiles a projection, but would interpret the same hashes within a sketch's aggregate.
+    hashes = narrow.toDF(*positions).select([row_hash([shared, name]).alias(name) for name in own])
+    sketches = [F.hll_sketch_agg(column, SKETCH_BITS) for column in own]
+    estimates = hashes.agg(*map(F.hll_sketch_estimate, sketches)).first()
     return dict(zip(names, estimates))
 
 

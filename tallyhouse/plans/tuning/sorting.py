@@ -11,7 +11,7 @@ from tallyhouse.functions.text import quoted
 from tallyhouse.operators.quality import require_same_rows
 from tallyhouse.operators.rows import union_labelled
 from tallyhouse.operators.sketches import compressing_order
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, sortable_splits
 from tallyhouse.sources.files import folder_size
 from tallyhouse.sources.schemas import columns_of
 from tallyhouse.sources.tables import Load, TableSpec, Warehouse
@@ -89,5 +89,6 @@ def auto_sorted_write(
         rows = spark.read.parquet(f"{source}/{name}.parquet")
         return write_sorted(rows, target, f"{name}_sorted", stop_share, (), only_if_smaller)
 
-    reports = concurrently(spark, *[partial(stored, name) for name in tables])
+    with sortable_splits(spark):
+        reports = concurrently(spark, *[partial(stored, name) for name in tables])
     return union_labelled(dict(zip(tables, reports)), "table_name")

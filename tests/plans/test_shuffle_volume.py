@@ -187,3 +187,8 @@ def test_lines_that_a_batch_does_not_revise_are_copied_unshuffled(spark, awkward
     run_checked("stream_game_fact_upsert", spark, awkward_source)
     above, join, _ = staged["fct_game_details"][-1].partition("BroadcastHashJoin LeftAnti")
     assert join and "Exchange" not in above
+
+
+def test_a_table_is_sorted_in_small_tasks(spark, awkward_source, split_sizes):
+    JOBS["auto_sorted_write"](spark, awkward_source, ("teams",))
+    assert split_sizes == [str(SORTED_SPLIT_BYTES)] * 2
