@@ -9,16 +9,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import Job, load_job
-from tallyhouse.operators.layout import clustered
 from tallyhouse.operators.quality import key_report
-from tallyhouse.operators.rows import top_rows_per_key
-from tallyhouse.operators.skew import colocated, lookup_join
+from tallyhouse.operators.rows import dedup_by_key, top_rows_per_key
+from tallyhouse.operators.skew import Lookup, colocated
 from tallyhouse.plans.games import reports
 from tallyhouse.plans.games.model import (
     GAME_FACT,
     LINE_KEY,
     LINE_RANKING,
-    best_lines,
     game_fact,
     in_game_order,
 )
@@ -53,13 +51,17 @@ def add_games(fact: Table, details: DataFrame, games: DataFrame, load_no: int |
     """Append the lines of ``games`` that the fact lacks, as its next load or as ``load_no``."""
     highest = fact.progress.get("load_no", 0)
     number = highest + 1 if load_no is None else load_no
-    details = lookup_join(details, games.select("game_id"), ["game_id"], "left_semi")
+    ids = F.col("game_id").between(*games.agg(F.min("game_id"), F.max("game_id")).first())
+    offered = details.select(*LINE_KEY, *LINE_RANKING).where(ids)
+    # Beyond a broadcast this would take a shuffle, and the join to the games drops the same rows.
+    if (wanted := Lookup.measured(games.select("game_id"))).is_small:
+        offered = wanted.join_to(offered, ["game_id"], "left_semi")
     # A game may have moved to another season since it was stored, so keys are sought by id.
-    ids = F.col("dim_game_id").between(*games.agg(F.min("game_id"), F.max("game_id")).first())
-    unseen = game_fact(best_lines(details), games, number).join(
-        fact.read().where(ids), list(GAME_FACT.key), "left_anti"
-    )
-    rows = clustered(unseen, ["dim_season"], ["dim_game_id"])
+    stored = fact.read().select(*GAME_FACT.key, F.lit(True)).toDF(*LINE_KEY, "is_stored")
+    rivals = offered.unionByName(stored.where(ids), allowMissingColumns=True)
+    # A stored key outranks all rows of its line, so one shuffle both chooses and skips lines.
+    best = dedup_by_key(colocated(rivals, ["game_id"]), LINE_KEY, ["is_stored", *LINE_RANKING])
+    rows = in_game_order(game_fact(best.where("is_stored IS NULL"), games, number, details=offered))
     fact.append(rows, {"load_no": max(number, highest)})
 
 

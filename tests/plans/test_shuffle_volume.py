@@ -192,3 +192,8 @@ def test_lines_that_a_batch_does_not_revise_are_copied_unshuffled(spark, awkward
 def test_a_table_is_sorted_in_small_tasks(spark, awkward_source, split_sizes):
     JOBS["auto_sorted_write"](spark, awkward_source, ("teams",))
     assert split_sizes == [str(SORTED_SPLIT_BYTES)] * 2
+
+
+def test_one_shuffle_chooses_new_lines_and_skips_stored_ones(merging_spark, awkward_source, staged):
+    run_checked("game_fact_incremental_load", merging_spark, awkward_source)
+    assert max(shuffles_of("fgm", staged["fct_game_details"])) == 1
