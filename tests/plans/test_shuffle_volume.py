@@ -197,3 +197,8 @@ def test_a_table_is_sorted_in_small_tasks(spark, awkward_source, split_sizes):
 def test_one_shuffle_chooses_new_lines_and_skips_stored_ones(merging_spark, awkward_source, staged):
     run_checked("game_fact_incremental_load", merging_spark, awkward_source)
     assert max(shuffles_of("fgm", staged["fct_game_details"])) == 1
+
+
+def test_a_fact_load_shuffles_its_lines_once(merging_spark, awkward_source, staged):
+    run_checked("game_fact_load", merging_spark, awkward_source)
+    assert shuffles_of("fgm", staged["fct_game_details"]) == [1]
