@@ -343,7 +343,8 @@ class Table:
         """``merge`` whole rows, unique by key, where ``combine`` only settles keys on both sides.
 
         While these keys are few enough to broadcast, no other row is shuffled: stored ones are
-        copied from file to file, and new ones are written as they are arranged.
+        copied from file to file, and new ones are written as they are arranged. A task copies no
+        more rows than it can sort in memory, so the tasks grow in number with the table.
         """
         key = list(self.spec.key)
         holders = self._holders(changes, key)
@@ -361,7 +362,9 @@ class Table:
                 rows = union_all([*others, settled])
             else:
                 rows = combine(*sides)
-            load = self.stage(rows.sortWithinPartitions(*self.spec.partition_by, *key), whole=False)
+            ordered = rows.sortWithinPartitions(*self.spec.partition_by, *key)
+            with sortable_splits(self.spark):
+                load = self.stage(ordered, whole=False)
         self._amend(load, load.files, files, progress)
 
     def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tallyhouse.filesystem import FileSystem
-from tallyhouse.session import SHUFFLE_PARTITIONS, task_count, with_defaults
+from tallyhouse.session import SHUFFLE_PARTITIONS, sortable_splits, task_count, with_defaults
 from tallyhouse.sources.publishing import unique_name
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.sinks import ORIGIN
@@ -73,7 +73,9 @@ def replay(
         landed = spark.read.schema(rows.schema).parquet(*earlier, recursiveFileLookup=True)
         rows = rows.exceptAll(landed)
     draft = f"{files.temporary_folder(home, 'landing')}/rows"
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
+    # To write a folder per delivery, each task sorts all the rows that it reads.
+    with sortable_splits(spark):
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
     files.move(draft, f"{waiting}/{unique_name()}")
     files.make_folder(inbox)
 

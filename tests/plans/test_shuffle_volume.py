@@ -15,10 +15,13 @@ from tallyhouse.plans.graph.model import EDGES, player_edges
 from tallyhouse.plans.graph.revisions import revise_player_edges
 from tallyhouse.session import SORTED_SPLIT_BYTES
 from tallyhouse.sources.raw import read_source
-from tallyhouse.sources.tables import Table, Warehouse
+from tallyhouse.sources.tables import Table, TableSpec, Warehouse
+from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.sinks import batch_writer
 from tests.support import assert_same_rows, data_files, plan_of, run_sql, sql_of
 
 JOBS = all_jobs()
+SCORES = TableSpec("scores", {"id": "bigint", "pts": "int"}, key=("id",))
 
 
 @pytest.fixture(scope="module")
@@ -202,3 +205,42 @@ def test_one_shuffle_chooses_new_lines_and_skips_stored_ones(merging_spark, awkw
 def test_a_fact_load_shuffles_its_lines_once(merging_spark, awkward_source, staged):
     run_checked("game_fact_load", merging_spark, awkward_source)
     assert shuffles_of("fgm", staged["fct_game_details"]) == [1]
+
+
+@pytest.fixture
+def packing_spark(spark, monkeypatch):
+    """A session that would give all files to one task, though a task can sort only one of them."""
+    monkeypatch.setattr("tallyhouse.session.SORTED_SPLIT_BYTES", 1024**2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", 1024**2)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    return session
+
+
+@pytest.fixture
+def scores(packing_spark, warehouse):
+    """A table of four files with ten rows each."""
+    table = Warehouse(packing_spark, warehouse).table(SCORES)
+    table.overwrite(packing_spark.range(40, numPartitions=4).selectExpr("id", "0 AS pts"))
+    return table
+
+
+def rows_per_file(folder):
+    return [pq.read_metadata(path).num_rows for path in data_files(folder)]
+
+
+def test_the_rows_beside_revised_ones_are_copied_in_small_tasks(packing_spark, scores):
+    revised = packing_spark.range(0, 40, 10).selectExpr("id", "1 AS pts")
+    scores.patch(revised, lambda _, changes: changes)
+    assert_same_rows(scores.read(), [(key, int(key % 10 == 0)) for key in range(40)])
+    assert max(rows_per_file(scores.folder.path)) == 9
+
+
+def test_deliveries_are_landed_in_small_tasks(packing_spark, scores, tmp_path):
+    def writer(stream, tables):
+        return batch_writer(stream, tables, "copy", lambda rows: rows, tables.table(SCORES).append)
+
+    rows, target = scores.read(), Warehouse(packing_spark, str(tmp_path / "target"))
+    replay(rows, rows["id"] % 2, target, "copy", writer)
+    assert_same_rows(target.stored(SCORES).read(), rows)
+    assert rows_per_file(f"{target.folder}/streams/copy/inbox") == [5] * 8
